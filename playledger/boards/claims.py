@@ -1,11 +1,12 @@
 """Requests to put a piece on a saved board: do they fit, and who gets the cells."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.grid import BOARD, stamped
+from playledger.functions.grid import BOARD
 from playledger.operators import slots
 from playledger.operators.ranking import top_per_group
 from playledger.operators.records import first_per_key
@@ -20,16 +21,24 @@ CLAIM_ORDER = ("ts", "claim_id")
 _CLAIMS_PER_PASS = 999
 
 
-def _against_saved_boards(operator, spark: SparkSession, data_dir: str) -> DataFrame:
+def _against_saved_boards(
+    operator: Callable[..., DataFrame], spark: SparkSession, data_dir: str, *keep: str
+) -> DataFrame:
+    claims = PIECE_CLAIMS.load(spark, data_dir).select("claim_id", *CELL, "shape", *keep)
     packed = slots.pack_lanes(BOARD_CELLS.load(spark, data_dir), "board_id")
-    return operator(PIECE_CLAIMS.load(spark, data_dir), packed, "board_id")
+    return operator(claims, packed, "board_id")
+
+
+def _timed_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    wanted = _against_saved_boards(slots.footprints, spark, data_dir, "ts")
+    return materialize(wanted.select("board_id", *CLAIM_ORDER, "footprint"))
 
 
 def cells_on_board(claims: DataFrame) -> DataFrame:
     """``claim_id, ts, board_id, pos, lane`` for each claimed cell that a board can store."""
-    cells = slots.explode_matrix(claims, "shape", F.col("pos"), F.col("lane"))
     pos, lane = F.col("cell_pos"), F.col("cell_lane")
-    return cells.where(BOARD.contains(pos, lane)).select(
+    cells = slots.explode_matrix(claims).where(BOARD.contains(pos, lane))
+    return cells.select(
         "claim_id",
         "ts",
         "board_id",
@@ -41,44 +50,44 @@ def cells_on_board(claims: DataFrame) -> DataFrame:
 def claimed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that each claim covers, on the board or not."""
     claims = PIECE_CLAIMS.load(spark, data_dir).select("claim_id", *CELL, "shape").distinct()
-    cells = slots.explode_matrix(claims, "shape", F.col("pos"), F.col("lane"))
-    return cells.select("claim_id", "board_id", "cell_pos", "cell_lane")
+    return slots.explode_matrix(claims).select("claim_id", "board_id", "cell_pos", "cell_lane")
 
 
 def claim_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each claim fits its saved board."""
-    checked = _against_saved_boards(slots.check_claims, spark, data_dir)
-    return checked.select("claim_id", "ok").distinct()
+    return _against_saved_boards(slots.check_claims, spark, data_dir).select("claim_id", "ok")
 
 
 def claim_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sideways shift at which each claim fits, or null."""
-    shifted = _against_saved_boards(slots.first_fit, spark, data_dir)
-    return shifted.select("claim_id", "lane_shift").distinct()
+    return _against_saved_boards(slots.first_fit, spark, data_dir).select("claim_id", "lane_shift")
 
 
 def claim_slack(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each fitting claim could drop, and where it would land."""
     dropped = _against_saved_boards(slots.next_blocker, spark, data_dir)
-    distinct = dropped.select("claim_id", "slack", "pos").distinct()
-    return distinct.select("claim_id", "slack", (F.col("pos") + F.col("slack")).alias("landing_pos"))
+    return dropped.select("claim_id", "slack", (F.col("pos") + F.col("slack")).alias("landing_pos"))
 
 
 def claims_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim judged against its board as the writes up to its own time had left it."""
     claims = PIECE_CLAIMS.load(spark, data_dir)
-    history = slots.within(
-        CELL_WRITES.load(spark, data_dir).unionByName(
-            BOARD_CELLS.load(spark, data_dir), allowMissingColumns=True
-        )
-    ).withColumn("blocked", F.col("kind").isNotNull())
+    saved, writes = BOARD_CELLS.load(spark, data_dir), CELL_WRITES.load(spark, data_dir)
+    history = slots.within(writes.unionByName(saved, allowMissingColumns=True))
+    history = history.withColumn("blocked", F.col("kind").isNotNull())
     cells = as_of_join(cells_on_board(claims), "claim_id", history, "write_id", CELL, "blocked")
-    outside = F.filter(slots.claimed_cells(), lambda cell: BOARD.is_outside(cell.pos, cell.lane))
+    outside = (
+        slots.explode_matrix(claims)
+        .where(BOARD.is_outside(F.col("cell_pos"), F.col("cell_lane")))
+        .select("claim_id", F.struct("cell_pos", "cell_lane").alias("outside"))
+        .distinct()
+    )
     return (
-        claims.select("claim_id", F.size(outside).cast("long").alias("n_outside"))
+        claims.select("claim_id")
+        .unionByName(outside, allowMissingColumns=True)
         .unionByName(cells.where("blocked").select("claim_id", "blocked"), allowMissingColumns=True)
         .groupBy("claim_id")
-        .agg(F.max("n_outside").alias("n_outside"), F.count("blocked").alias("n_blocked"))
+        .agg(F.count("outside").alias("n_outside"), F.count("blocked").alias("n_blocked"))
         .withColumn("ok", F.col("n_outside") + F.col("n_blocked") == 0)
     )
 
@@ -88,18 +97,18 @@ def claim_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each cell's first claimant is enough to tell, so rival claims are never paired up.
     """
-    fitting = _against_saved_boards(slots.check_claims, spark, data_dir).where("ok")
-    cells = materialize(cells_on_board(fitting))
+    cells = slots.unpack_lanes(_timed_footprints(spark, data_dir), "footprint")
     place = F.struct(*CLAIM_ORDER)
-    firsts = cells.groupBy(*CELL).agg(F.min(place).alias("first"))
+    contested = (
+        cells.groupBy(*CELL)
+        .agg(F.min(place).alias("first"), F.count("*").alias("n_claims"))
+        .where(F.col("n_claims") > 1)
+    )
     return (
-        spread_join(cells, firsts, CELL, "inner")
+        spread_join(cells, contested, CELL, "inner")
         .where(F.col("first") < place)
         .groupBy("claim_id", "board_id")
-        .agg(
-            F.count_distinct("pos", "lane").alias("n_contested"),
-            F.min("first").claim_id.alias("first_rival_id"),
-        )
+        .agg(F.count("*").alias("n_contested"), F.min("first").claim_id.alias("first_rival_id"))
     )
 
 
@@ -124,23 +133,19 @@ def _serve(queues: DataFrame) -> DataFrame:
     return served.select("board_id", "n_served", "result.*")
 
 
-def grant_claims(checked: DataFrame, per_pass: int = _CLAIMS_PER_PASS) -> DataFrame:
-    """Allocate cells first come, first served to claims that `check_claims` has judged.
+def grant_claims(claims: DataFrame, per_pass: int = _CLAIMS_PER_PASS) -> DataFrame:
+    """Allocate cells first come, first served to claims that have their `slots.footprints`.
 
     Of the claims for exactly the same cells only the first can win, which reduces even the
     busiest board to a short queue. A pass serves ``per_pass`` claims of each queue and drops
     all later ones that these block. Every pass takes a cell, so the passes are few.
     """
-    footprint = F.when(F.col("ok"), stamped(BOARD.empty(), slots.claimed_cells()))
-    claims = materialize(
-        checked.select("claim_id", "board_id", "ts", footprint.alias("footprint")).distinct()
-    )
     wants_cells = F.array_max("footprint") > 0
     waiting = first_per_key(claims.where(wants_cells), ["board_id", "footprint"], CLAIM_ORDER)
     winners = []
     while True:
         served = materialize(_serve(top_per_group(waiting, ["board_id"], CLAIM_ORDER, per_pass)))
-        winners.append(served.select(F.explode("winners").alias("claim_id"), F.lit(True).alias("won")))
+        winners.append(served.select(F.explode("winners").alias("claim_id")))
         unfinished = served.where(F.col("n_served") == per_pass).select("board_id", "taken")
         if unfinished.isEmpty():
             break
@@ -153,10 +158,11 @@ def grant_claims(checked: DataFrame, per_pass: int = _CLAIMS_PER_PASS) -> DataFr
         .when(wants_cells & F.col("won").isNull(), "lost")
         .otherwise("granted")
     )
-    decided = claims.join(reduce(DataFrame.unionByName, winners), "claim_id", "left")
+    won = reduce(DataFrame.unionByName, winners).withColumn("won", F.lit(True))
+    decided = claims.join(won, "claim_id", "left")
     return decided.select("claim_id", "board_id", outcome.alias("outcome"))
 
 
 def claim_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each claim is ``granted``, ``lost`` to an earlier one, or ``unfit``."""
-    return grant_claims(_against_saved_boards(slots.check_claims, spark, data_dir))
+    return grant_claims(_timed_footprints(spark, data_dir))

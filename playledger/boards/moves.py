@@ -4,11 +4,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions import bits
-from playledger.functions.grid import BOARD, covered_cells, full_rows, moved, stamped
+from playledger.functions.grid import BOARD, covered_cells, full_rows, moved, rotated, stamped
 from playledger.operators import slots
 from playledger.sources.tables import BOARD_CELLS, BOARDS
 
 
+def rotation_kicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a clockwise turn does to each board's piece: ``turned``, ``kicked`` or ``blocked``.
+
+    A piece without room to turn in place is kicked sideways to the first shift that fits.
+    ``lane`` and ``shape``, as JSON, are the piece afterwards; a blocked one is unchanged.
+    """
+    turned, shift = rotated(F.col("shape")), F.col("lane_shift")
+    turns = BOARDS.load(spark, data_dir).select(
+        "board_id",
+        "pos",
+        "lane",
+        F.to_json("shape").alias("before"),
+        F.to_json(turned).alias("after"),
+        turned.alias("shape"),
+    )
+    packed = slots.pack_lanes(BOARD_CELLS.load(spark, data_dir), "board_id")
+    outcome = F.when(shift == 0, "turned").when(shift != 0, "kicked").otherwise("blocked")
+    return slots.first_fit(turns, packed, "board_id").select(
+        "board_id",
+        outcome.alias("outcome"),
+        shift,
+        (F.col("lane").cast("long") + F.coalesce(shift, F.lit(0))).alias("lane"),
+        F.when(shift.isNull(), F.col("before")).otherwise(F.col("after")).alias("shape"),
+    )
+
+
 def best_drop_lane(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lane from which dropping the piece completes most rows; then deepest, then leftmost."""
     boards = BOARDS.load(spark, data_dir).select(
@@ -77,9 +103,8 @@ def reachable_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     reached = F.aggregate("rooms", F.array(bits.only(left)), _descend)
     stuck = F.zip_with(reached, "rooms", bits.without)
     landings = (
-        BOARDS.load(spark, data_dir)
-        .join(packed, "board_id", "left")
-        .withColumn("piece", slots.claimed_cells())
+        slots.join_contents(BOARDS.load(spark, data_dir), packed, "board_id")
+        .withColumn("piece", slots.piece_cells())
         .withColumns(extent)
         .withColumn("rooms", rooms)
         .select("*", F.posexplode(F.slice(stuck, 2, BOARD.n_pos + 1)).alias("depth", "edges"))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from playledger import settings
 from playledger.functions import bits
 from playledger.functions.grid import BOARD
-from playledger.operators.sequences import tiered_earnings
-from playledger.operators.slots import claimed_cells
+from playledger.operators.sequences import holds, tiered_earnings
+from playledger.operators.slots import mask_entries
 from playledger.plans.fold import Machine, fold
 from playledger.plans.timeline import Timeline
 from playledger.sources.scratch import materialize, scratch_folder
@@ -64,28 +64,31 @@ _PLACEMENT = Machine(
 )
 
 
-def _word(cells: Column, index: int) -> Column:
-    """The piece's bits within one stretch of cell numbers."""
+def _as_bits(moves: DataFrame) -> DataFrame:
+    """Replace each move's mask and origin by the inputs of `_place`, without moving the rows."""
+    pos, lane = F.col("cell_pos"), F.col("cell_lane")
 
-    def add(word: Column, cell: Column) -> Column:
-        bit = BOARD.cell_number(cell.pos, cell.lane) - index * _WORD_BITS
-        return F.when(bit.between(0, _WORD_BITS - 1), word.bitwiseOR(bits.only(bit))).otherwise(word)
+    def word(index: int) -> Column:
+        bit = BOARD.cell_number(pos, lane) - index * _WORD_BITS
+        return F.bit_or(F.when(bit.between(0, _WORD_BITS - 1), bits.only(bit)).otherwise(0))
 
-    return F.aggregate(cells, bits.mask_of(0), add)
+    return (
+        mask_entries(moves)
+        .groupBy(*moves.drop("shape", "pos", "lane").columns)
+        .agg(
+            F.bool_or(holds(BOARD.is_outside(pos, lane))).alias("outside"),
+            *(word(index).alias(name) for index, name in enumerate(_WORDS)),
+        )
+    )
 
 
 def replay_moves(locks: DataFrame) -> DataFrame:
-    """Each distinct move with its ``outcome``; a recording's last has its cells as ``final_state``."""
-    piece = F.col("piece")
-    placements = locks.withColumn("piece", claimed_cells()).select(
-        "recording_id",
-        *MOVE_ORDER,
-        F.exists(piece, lambda cell: BOARD.is_outside(cell.pos, cell.lane)).alias("outside"),
-        *(_word(piece, index).alias(name) for index, name in enumerate(_WORDS)),
-    )
+    """Each distinct move with its ``outcome``; a recording's last also has its ``final_state``."""
+    moves = locks.select("recording_id", *MOVE_ORDER, "shape", "pos", "lane")
     slice_rows = _SLICE_FACTOR * settings.slice_rows(locks.sparkSession)
-    timeline = Timeline.of(placements, ["recording_id"], MOVE_ORDER, slice_rows=slice_rows)
-    return fold(timeline, _PLACEMENT, F.array().cast("array<int>"), keep=MOVE_ORDER)
+    timeline = Timeline.of(moves, ["recording_id"], MOVE_ORDER, slice_rows=slice_rows)
+    empty_board = F.array().cast("array<int>")
+    return fold(timeline.transform(_as_bits), _PLACEMENT, empty_board, keep=MOVE_ORDER)
 
 
 def _final_boards(moves: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def drop_pieces(boards: DataFrame, cells: DataFrame, kinds: DataFrame) -> DataFr
     saved = lookup_default(boards, _entering_pieces(kinds), ["next_kind"], {})
     played = (
         slots.with_lanes(saved, cells, "board_id")
-        .withColumn("piece", slots.claimed_cells())
+        .withColumn("piece", slots.piece_cells())
         .withColumn("slack", F.when(BOARD.holds(piece, lanes), BOARD.slack(piece, lanes)))
         .withColumn("landed", F.when(slack.isNotNull(), moved(piece, down=slack)))
         .withColumn("filled", stamped(lanes, F.col("landed")))

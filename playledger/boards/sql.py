@@ -270,3 +270,47 @@ SELECT board_id, landing_pos, cleared,
        lines_total + cleared AS new_lines_total, cells, game_over
 FROM boards LEFT JOIN results USING (board_id)
 """
+
+ROTATION_KICKS = f"""
+WITH {_CELLS},
+pieces AS (
+    SELECT *, len(shape) AS height, list_max([len(line) FOR line IN shape]) AS width FROM boards
+),
+turned AS (
+    SELECT board_id, pos - i + j AS pos, lane - j + height - 1 - i AS lane,
+           unnest([0, -1, 1, -2, 2]) AS shift
+    FROM {COVERED.format(source="pieces")}
+),
+blocked AS (
+    SELECT t.board_id, list(shift) AS shifts
+    FROM turned t
+    LEFT JOIN cells b ON b.board_id = t.board_id AND b.pos = t.pos AND b.lane = t.lane + shift
+    WHERE b.kind IS NOT NULL OR t.pos > 19 OR t.lane + shift NOT BETWEEN 0 AND 9
+    GROUP BY t.board_id
+),
+kicks AS (
+    SELECT *, [s FOR s IN [0, -1, 1, -2, 2] IF s NOT IN coalesce(shifts, [])][1] AS lane_shift,
+           [[coalesce(shape[height - i][j + 1], 0) FOR i IN range(height)]
+            FOR j IN range(coalesce(width, 0))] AS turned_shape
+    FROM pieces LEFT JOIN blocked USING (board_id)
+)
+SELECT board_id, lane_shift, lane::BIGINT + coalesce(lane_shift, 0) AS lane,
+       CASE WHEN lane_shift IS NULL THEN 'blocked' WHEN lane_shift = 0 THEN 'turned'
+            ELSE 'kicked' END AS outcome,
+       lower(replace(if(lane_shift IS NULL, shape, turned_shape)::VARCHAR, ' ', '')) AS shape
+FROM kicks
+"""
+
+SAVED_SCORE_AUDIT = """
+WITH tiers AS (
+    SELECT *, (lines_total // 10)::HUGEINT AS passed,
+           5 * passed * (passed + 1) + lines_total % 10 * (passed + 1) AS tier_sum
+    FROM boards
+)
+SELECT board_id, player_id, score, lines_total,
+       CASE WHEN score < 100 * (tier_sum - 3 * passed) THEN 'too_low'
+            WHEN score > 200 * tier_sum THEN 'too_high'
+            WHEN score % 100 <> 0 THEN 'off_step'
+            ELSE 'plausible' END AS verdict
+FROM tiers
+"""

@@ -17,3 +17,9 @@ def constant_table(
 ) -> DataFrame:
     """The same rows as a one-partition DataFrame."""
     return spark.range(1, numPartitions=1).select(constant_rows(names, rows))
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    no_rows = F.lit(None).cast(f"array<struct<{schema}>>")
+    return spark.range(0).select(F.inline(no_rows)).limit(0)

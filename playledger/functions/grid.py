@@ -28,6 +28,16 @@ def covered_cells(shape: Column, pos: Column, lane: Column) -> Column:
     return F.coalesce(cells, F.array())
 
 
+def rotated(shape: Column) -> Column:
+    """A mask turned a quarter clockwise. Null and missing entries become zero."""
+    width = F.greatest(F.array_max(F.transform(shape, F.array_size)), F.lit(0))
+
+    def read_upwards(_: Column, j: Column) -> Column:
+        return F.transform(F.reverse(shape), lambda row: F.coalesce(F.get(row, j), F.lit(0)))
+
+    return F.transform(F.array_repeat(F.lit(0), width), read_upwards)
+
+
 def moved(cells: Column, down: Column | int = 0, right: Column | int = 0) -> Column:
     """The same piece somewhere else."""
     return F.transform(
@@ -89,18 +99,23 @@ class Grid:
         """Whether a cell is beyond a wall or the floor."""
         return ~lane.between(0, self.n_lanes - 1) | (pos >= self.n_pos)
 
-    def fits(self, cells: Column, lanes: Column, right: Column | int = 0) -> Column:
-        """Whether every cell, moved ``right`` lanes, is within bounds and free."""
+    def is_free(self, pos: Column, lane: Column, lanes: Column) -> Column:
+        """Whether a piece may cover a cell: it is within bounds and not occupied."""
+        return (
+            F.when(self.is_outside(pos, lane), False)
+            .when(pos < 0, True)
+            .otherwise(~bits.has(F.get(lanes, lane.cast("int")), pos))
+        )
 
-        def is_free(cell: Column) -> Column:
-            pos, lane = cell.pos, cell.lane + right
-            return (
-                F.when(self.is_outside(pos, lane), False)
-                .when(pos < 0, True)
-                .otherwise(~bits.has(F.get(lanes, lane.cast("int")), pos))
-            )
+    def room_below(self, pos: Column, lane: Column, lanes: Column) -> Column:
+        """The number of free cells between a free cell and the next occupied one or the floor."""
+        blockers = F.get(lanes, lane.cast("int")).bitwiseOR(1 << self.n_pos)
+        top = F.greatest(pos, F.lit(0))
+        return top + bits.smallest(bits.shift_right(blockers, top)) - pos - 1
 
-        return F.forall(cells, is_free)
+    def fits(self, cells: Column, lanes: Column, right: Column | int = 0) -> Column:
+        """Whether every cell of a piece, moved ``right`` lanes, is free."""
+        return F.forall(cells, lambda cell: self.is_free(cell.pos, cell.lane + right, lanes))
 
     def holds(self, cells: Column, lanes: Column) -> Column:
         """Whether a piece covers something and fits, so that it can be dropped."""
@@ -108,13 +123,7 @@ class Grid:
 
     def slack(self, cells: Column, lanes: Column) -> Column:
         """How far a piece that fits can move down before it meets a cell or the floor."""
-
-        def room_below(cell: Column) -> Column:
-            blockers = F.get(lanes, cell.lane.cast("int")).bitwiseOR(1 << self.n_pos)
-            top = F.greatest(cell.pos, F.lit(0))
-            return top + bits.smallest(bits.shift_right(blockers, top)) - cell.pos - 1
-
-        return F.array_min(F.transform(cells, room_below))
+        return F.array_min(F.transform(cells, lambda c: self.room_below(c.pos, c.lane, lanes)))
 
     def heights(self, lanes: Column) -> Column:
         """Each lane's height: the distance from the floor to the top of its highest cell."""

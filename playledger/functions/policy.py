@@ -22,7 +22,8 @@ PASSWORD_CLASSES = {
 
 def as_typed(candidate: Column) -> Column:
     """A submitted string without the one line feed that may have ended it."""
-    return F.regexp_replace(candidate, r"\n\z", "")
+    shortened = F.left(candidate, F.length(candidate) - 1)
+    return F.when(candidate.endswith("\n"), shortened).otherwise(candidate)
 
 
 @dataclass(frozen=True)

@@ -27,6 +27,11 @@ def is_type(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types)
 
 
+def is_deal() -> Column:
+    """Whether an event is the lock of one of the seven pieces."""
+    return is_type("lock") & F.col("kind").isin(*KINDS)
+
+
 def cleared_rows() -> Column:
     """The rows that an event cleared: only locks clear any, and never a negative number."""
     return non_negative(F.when(is_type("lock"), F.col("cleared")))

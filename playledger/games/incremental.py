@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from playledger.games.events import SCORING_SCHEMA, in_games, player_timeline, scoring_events
 from playledger.games.scoring import game_totals
-from playledger.plans.skew import spread_join
 from playledger.sources.loads import weekly_loads
 from playledger.sources.scratch import scratch_folder
 from playledger.sources.store import KeyedTable, Store
@@ -26,11 +25,12 @@ SCORES = KeyedTable(
     keys=["player_id", "game_no"],
 )
 
+_TOTALS = ("total_units", "points")
 
-def read_scores(store: Store, players: DataFrame | None = None) -> DataFrame:
+
+def read_scores(store: Store) -> DataFrame:
     """Each game's ``total_units`` and ``points`` as of the last finished load."""
-    scores = SCORES.read(store, among=players).where(F.col("points").isNotNull())
-    return scores.select(*SCORES.keys, "total_units", "points")
+    return SCORES.read(store).dropna(subset="points").select(*SCORES.keys, *_TOTALS)
 
 
 def read_change_log(store: Store) -> DataFrame:
@@ -38,15 +38,26 @@ def read_change_log(store: Store) -> DataFrame:
     return store.appended(SCORES.name, SCORES.schema)
 
 
-def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    score = F.struct("total_units", "points")
-    old, new = F.col("old"), F.col("new")
-    both = before.select(*SCORES.keys, score.alias("old")).join(
-        after.select(*SCORES.keys, score.alias("new")), list(SCORES.keys), "full"
+def _restated(history: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The games of the players in ``arrived``, with null totals for one that does not exist."""
+    players = arrived.select("player_id")
+    timeline = player_timeline(history.unionByName(arrived), "event_type", "cleared")
+    totals = game_totals(in_games(timeline.attach(players.distinct(), "left_semi")))
+    # Resets are only ever added, so game 0 is the only game that can vanish.
+    return (
+        totals.unionByName(players.withColumn("game_no", F.lit(0)), allowMissingColumns=True)
+        .groupBy(*SCORES.keys)
+        .agg(*(F.max(column).alias(column) for column in _TOTALS))
     )
+
+
+def _changes(stored: DataFrame, restated: DataFrame) -> DataFrame:
+    score, old = F.struct(*_TOTALS), F.col("old")
+    new = F.when(F.col("points").isNotNull(), score)
+    both = restated.join(stored.select(*SCORES.keys, score.alias("old")), SCORES.keys, "left")
     change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     changed = both.where(~old.eqNullSafe(new))
-    return changed.select(*SCORES.keys, change_type.alias("change_type"), "new.*")
+    return changed.select(*SCORES.keys, change_type.alias("change_type"), *_TOTALS)
 
 
 def apply_load(store: Store, load_week: date, events: DataFrame) -> bool:
@@ -55,11 +66,8 @@ def apply_load(store: Store, load_week: date, events: DataFrame) -> bool:
         return False
     with store.publish(load_week.isoformat()) as version:
         arrived = version.write("events", scoring_events(events))
-        players = arrived.select("player_id").distinct()
-        known = store.appended("events", SCORING_SCHEMA).unionByName(arrived)
-        theirs = spread_join(known, players, ["player_id"], "left_semi")
-        games = in_games(player_timeline(theirs, "event_type", "cleared", sized_like=known))
-        changes = _differences(read_scores(store, players), game_totals(games))
+        restated = _restated(store.appended("events", SCORING_SCHEMA), arrived)
+        changes = _changes(read_scores(store), restated)
         SCORES.merge(store, version, changes.withColumn("load_week", F.lit(load_week)))
     return True
 

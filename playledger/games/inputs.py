@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import MICROSECOND, elapsed
-from playledger.games.events import INPUTS, KINDS, RESETS, is_type, player_timeline
+from playledger.games.events import INPUTS, RESETS, is_deal, is_type, player_timeline
 from playledger.operators.ranking import top_per_group
 from playledger.operators.sequences import with_next
 from playledger.plans.timeline import upcoming
@@ -54,7 +54,7 @@ def _joined_in_order(place: Column, text: Column) -> Column:
 def _sequence_parts(events: DataFrame) -> DataFrame:
     """The inputs that led to each lock of a known piece; a part per slice that they span."""
     relevant = events.where(is_type("lock", *RESETS, *INPUTS))
-    placed = F.when(is_type("lock") & F.col("kind").isin(*KINDS), F.col("kind"))
+    placed = F.when(is_deal(), F.col("kind"))
     boundary = F.when(~is_type(*INPUTS), F.struct("event_id", placed.alias("kind")))
     timeline = player_timeline(relevant, "event_type", "kind").scan(ahead=upcoming(boundary))
     closer = F.coalesce(boundary, "ahead")

@@ -12,15 +12,17 @@ from playledger.games.events import (
     KINDS,
     RESETS,
     STOPS,
+    affects_score,
     cleared_rows,
     in_games,
+    is_deal,
     is_type,
     player_timeline,
     scoring_games,
 )
 from playledger.games.scoring import game_totals
 from playledger.operators.ranking import lower_median, top_per_group
-from playledger.plans.timeline import lowest, total
+from playledger.plans.timeline import lowest, previous, total, upcoming
 from playledger.sources.scratch import materialize
 from playledger.sources.tables import GAME_EVENTS, PLAYERS
 
@@ -29,6 +31,9 @@ LEADERBOARD_SIZE = 10
 # The chi-square value, at six degrees of freedom, that a fair deal exceeds once in a thousand.
 BIAS_THRESHOLD = 22.458
 
+# A drought is this many pieces in a row without one kind.
+DROUGHT_PIECES = 20
+
 
 def daily_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten best players, by the best game that they began on that day."""
@@ -84,7 +89,7 @@ def clear_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chi-square test, per client release, of whether all pieces are dealt equally often."""
-    deals = GAME_EVENTS.load(spark, data_dir).where(is_type("lock") & F.col("kind").isin(*KINDS))
+    deals = GAME_EVENTS.load(spark, data_dir).where(is_deal())
     counts = (
         deals.select("event_id", "app_version", "kind")
         .distinct()
@@ -104,3 +109,59 @@ def piece_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
         rarest.kind.alias("rarest_kind"),
         (chi_square > BIAS_THRESHOLD).alias("biased"),
     )
+
+
+def piece_droughts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind, how many other pieces come between two of it, and how often that is a drought.
+
+    Equal counts do not show that deals are independent. If they are, ``drought_share`` is
+    near ``expected_share``; a dealer that shuffles bags of seven would have no droughts.
+    """
+    kind, wait = F.col("kind"), F.col("wait")
+    deals = GAME_EVENTS.load(spark, data_dir).where(is_deal())
+    last_deals = {f"last_{k}": previous(F.when(kind == k, F.col("deal_no"))) for k in KINDS}
+    numbered = player_timeline(deals, "kind").scan(deal_no=total(F.lit(1))).scan(**last_deals)
+    last_of_kind = F.coalesce(*(F.when(kind == k, F.col(f"last_{k}")) for k in KINDS))
+    return (
+        numbered.rows.withColumn("wait", F.col("deal_no") - last_of_kind - 1)
+        .dropna(subset="wait")
+        .groupBy("kind")
+        .agg(
+            F.count("*").alias("n_waits"),
+            F.avg(wait).alias("mean_wait"),
+            F.max(wait).alias("longest_wait"),
+            (F.count_if(wait >= DROUGHT_PIECES) / F.count("*")).alias("drought_share"),
+        )
+        .withColumn("expected_share", F.lit((1 - 1 / len(KINDS)) ** DROUGHT_PIECES))
+    )
+
+
+def release_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client release, the games begun with it, their mean points and how they ended.
+
+    A game that just stops, neither lost nor quit nor restarted, points to a crash or to
+    lost events. Games whose beginning was never reported are left out.
+    """
+    events = GAME_EVENTS.load(spark, data_dir).where(affects_score())
+    opens = is_type(*RESETS)
+    games = in_games(player_timeline(events, "event_type", "cleared", "app_version")).scan(
+        next_opening=upcoming(F.when(opens, F.col("event_type")))
+    )
+    ending = (
+        F.when(F.bool_or(is_type("game_over")), "lost")
+        .when(F.bool_or(is_type("quit")), "quit")
+        .when(F.bool_or(F.col("next_opening") == "restart"), "restarted")
+        .otherwise("cut_off")
+    )
+    release = F.max(F.when(opens, F.col("app_version"))).alias("app_version")
+    counts = (
+        F.count_if(F.col("ending") == name).alias(f"n_{name}")
+        for name in ("lost", "quit", "restarted", "cut_off")
+    )
+    return (
+        game_totals(games, release, ending.alias("ending"))
+        .where(F.col("game_no") > 0)
+        .groupBy("app_version")
+        .agg(F.count("*").alias("n_games"), F.avg("points").alias("mean_points"), *counts)
+        .withColumn("cut_off_share", F.col("n_cut_off") / F.col("n_games"))
+    )

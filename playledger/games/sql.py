@@ -198,3 +198,39 @@ WHERE kind IN ('I', 'J', 'L', 'O', 'S', 'T', 'Z')
 GROUP BY kind, inputs
 QUALIFY place <= 10
 """
+
+PIECE_DROUGHTS = f"""
+WITH deals AS (
+    SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY ts, event_id) AS deal_no
+    FROM {_LOCKS}
+    WHERE kind IN ('I', 'J', 'L', 'O', 'S', 'T', 'Z')
+),
+waits AS (
+    SELECT kind, deal_no - lag(deal_no) OVER same_kind - 1 AS wait
+    FROM deals
+    WINDOW same_kind AS (PARTITION BY player_id, kind ORDER BY deal_no)
+)
+SELECT kind, count(*) AS n_waits, avg(wait) AS mean_wait, max(wait) AS longest_wait,
+       count(*) FILTER (wait >= 20) / n_waits AS drought_share, pow(1 - 1 / 7, 20) AS expected_share
+FROM waits
+WHERE wait IS NOT NULL
+GROUP BY kind
+"""
+
+RELEASE_HEALTH = f"""
+WITH {ALL_GAMES_CTE},
+openings AS (
+    SELECT player_id, game_no, app_version,
+           lead(event_type, 1, 'none') OVER (PARTITION BY player_id ORDER BY game_no) AS followed_by
+    FROM numbered
+    WHERE event_type IN ('start', 'restart')
+)
+SELECT app_version, count(*) AS n_games, avg(points) AS mean_points,
+       count(*) FILTER (ended_by = 'game_over') AS n_lost,
+       count(*) FILTER (ended_by = 'quit') AS n_quit,
+       count(*) FILTER (ended_by IS NULL AND followed_by = 'restart') AS n_restarted,
+       count(*) FILTER (ended_by IS NULL AND followed_by <> 'restart') AS n_cut_off,
+       n_cut_off / n_games AS cut_off_share
+FROM games JOIN openings USING (player_id, game_no)
+GROUP BY app_version
+"""

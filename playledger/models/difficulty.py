@@ -5,9 +5,10 @@ of playing again on one of the next days. Only skilled players reach the short i
 both allow for skill, measured on the player's *other* games. Candidate schedules are then
 scored by the games that the models expect under them.
 
-All games were played under one schedule, so the interval's effect cannot be told apart from
-that of having played for long. The ranking says what to try in an experiment, and its
-candidates stay within the intervals that have been observed.
+All games were played under one schedule, so the speed at which a game ended is just its length
+in other words, and as a feature it would take the credit for long games. The interval is
+therefore taken to affect returning only through how long games last and whether they are lost.
+The ranking says what to try in an experiment; its candidates stay within observed intervals.
 """
 
 from dataclasses import astuple
@@ -83,7 +84,7 @@ def fit_losing(spells: DataFrame) -> LogisticModel:
 def _games(spells: DataFrame) -> DataFrame:
     return spells.groupBy(*_GAME).agg(
         *(F.sum(name).alias(name) for name in ("pieces", "rows")),
-        *(F.max(name).alias(name) for name in ("speed", "lost", "day", "skill")),
+        *(F.max(name).alias(name) for name in ("lost", "day", "skill")),
     )
 
 
@@ -99,7 +100,7 @@ def fit_returning(spells: DataFrame) -> LogisticModel:
     decided = visits.where(F.datediff(last_day, "day") >= RETURN_DAYS)
     examples = spread_join(_games(spells), decided, ["player_id", "day"], "inner")
     examples = materialize(examples.withColumn("log_pieces", F.log1p("pieces")))
-    return LogisticModel.fit(examples, ["speed", "skill", "lost", "log_pieces"], "returned", _PENALTY)
+    return LogisticModel.fit(examples, ["skill", "lost", "log_pieces"], "returned", _PENALTY)
 
 
 def project_schedules(spells: DataFrame, losing: LogisticModel, returning: LogisticModel) -> DataFrame:
@@ -149,7 +150,8 @@ def run_difficulty_fit(spark: SparkSession, events: str, players: str, output: s
     losing, returning = fit_losing(spells), fit_returning(spells)
     effects = {
         "speed_effect_on_loss": F.lit(losing.weights["speed"]),
-        "speed_effect_on_return": F.lit(returning.weights["speed"]),
+        "loss_effect_on_return": F.lit(returning.weights["lost"]),
+        "length_effect_on_return": F.lit(returning.weights["log_pieces"]),
     }
     with Store(spark, output).publish() as version:
         losing.write(version, "losing")

@@ -2,8 +2,8 @@
 
 ``slots`` has a row ``(key, pos, lane, ...)`` for each occupied cell of the grid named by
 ``key``; repeated rows and cells outside the grid are ignored. ``claims`` has a row
-``(key, shape, pos, lane, ...)`` for each request: a mask and its origin. Claims are judged
-independently of each other, and a key without slots is an empty grid.
+``(id, key, shape, pos, lane, ...)`` for each request: a mask and its origin. Claims are judged
+independently of each other, repeated ones once, and a key without slots is an empty grid.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,59 +19,102 @@ from playledger.plans.skew import spread_join
 SHIFTS = (0, -1, 1, -2, 2)
 
 
-def explode_matrix(rows: DataFrame, column: str, pos: Column, lane: Column) -> DataFrame:
-    """One row, with ``cell_pos`` and ``cell_lane``, per non-zero entry of a mask at an origin."""
-    lines = rows.select("*", F.posexplode(column).alias("_i", "_line"))
-    entries = lines.select("*", F.posexplode("_line").alias("_j", "_entry"))
-    return entries.where(F.col("_entry") != 0).select(
+def mask_entries(
+    rows: DataFrame, column: str = "shape", pos: str = "pos", lane: str = "lane"
+) -> DataFrame:
+    """`explode_matrix` that loses no row: unset entries and empty masks give a null cell."""
+    lines = rows.select("*", F.posexplode_outer(column).alias("_i", "_line"))
+    entries = lines.select("*", F.posexplode_outer("_line").alias("_j", "_entry"))
+    is_set = F.col("_entry") != 0
+    return entries.select(
         *rows.columns,
-        (pos.cast("long") + F.col("_i")).alias("cell_pos"),
-        (lane.cast("long") + F.col("_j")).alias("cell_lane"),
+        F.when(is_set, F.col(pos).cast("long") + F.col("_i")).alias("cell_pos"),
+        F.when(is_set, F.col(lane).cast("long") + F.col("_j")).alias("cell_lane"),
     )
 
 
+def explode_matrix(
+    rows: DataFrame, column: str = "shape", pos: str = "pos", lane: str = "lane"
+) -> DataFrame:
+    """One row, with ``cell_pos`` and ``cell_lane``, per non-zero entry of a mask at an origin."""
+    return mask_entries(rows, column, pos, lane).where(F.col("cell_pos").isNotNull())
+
+
 def within(slots: DataFrame, grid: Grid = BOARD) -> DataFrame:
     """The rows whose cell is on the grid."""
     return slots.where(grid.contains(F.col("pos"), F.col("lane")))
 
 
-def _sets(index: str, member: str, n_sets: int) -> Column:
+def _sets(index: Column, member: Column, n_sets: int) -> Column:
     """An aggregate: for each value of ``index``, the set of ``member`` values that occur."""
-    bit = bits.only(F.col(member))
-    sets = (F.bit_or(F.when(F.col(index) == i, bit).otherwise(0)) for i in range(n_sets))
-    return F.array(*sets)
+    bit = bits.only(member)
+    return F.array(*(F.bit_or(F.when(index == i, bit).otherwise(0)) for i in range(n_sets)))
+
+
+def _lanes(grid: Grid) -> Column:
+    return _sets(F.col("lane"), F.col("pos"), grid.n_lanes)
 
 
 def pack_lanes(slots: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
     """One row per grid with ``lanes``, the occupied positions of each lane."""
-    return within(slots, grid).groupBy(key).agg(_sets("lane", "pos", grid.n_lanes).alias("lanes"))
+    return within(slots, grid).groupBy(key).agg(_lanes(grid).alias("lanes"))
 
 
 def pack_rows(slots: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
     """One row per grid with ``rows``, the occupied lanes of each position."""
-    return within(slots, grid).groupBy(key).agg(_sets("pos", "lane", grid.n_pos).alias("rows"))
+    rows = _sets(F.col("pos"), F.col("lane"), grid.n_pos)
+    return within(slots, grid).groupBy(key).agg(rows.alias("rows"))
+
+
+def unpack_lanes(packed: DataFrame, column: str, grid: Grid = BOARD) -> DataFrame:
+    """Replace a column of packed lanes by one row, with ``pos`` and ``lane``, per cell in it."""
+    others = packed.drop(column, "pos", "lane").columns
+    lanes = packed.select(*others, F.posexplode(column).alias("lane", "_positions"))
+    cells = lanes.where(F.col("_positions") != 0).withColumn("pos", F.explode(grid.positions()))
+    return cells.where(bits.has(F.col("_positions"), F.col("pos"))).drop("_positions")
+
+
+def join_contents(grids: DataFrame, contents: DataFrame, key: str) -> DataFrame:
+    """Left join two frames with one row per grid.
+
+    Both grow with the data but compress so well that Spark would take them for small.
+    The hint keeps it from broadcasting one and working on all grids in a few scan tasks.
+    """
+    return grids.join(contents.hint("merge"), key, "left")
 
 
 def with_lanes(grids: DataFrame, slots: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
     """Add ``lanes`` to a frame with one row per grid."""
-    joined = grids.join(pack_lanes(slots, key, grid), key, "left")
+    joined = join_contents(grids, pack_lanes(slots, key, grid), key)
     return joined.withColumn("lanes", F.coalesce("lanes", grid.empty()))
 
 
-def claimed_cells() -> Column:
-    """The cells that a claim covers."""
+def piece_cells() -> Column:
+    """The cells that a row's ``shape`` covers at its origin."""
     return covered_cells(F.col("shape"), F.col("pos"), F.col("lane"))
 
 
-def _on_their_grids(claims: DataFrame, packed: DataFrame, key: str, grid: Grid) -> DataFrame:
-    joined = spread_join(claims, packed, [key])
-    return joined.withColumns({"lanes": F.coalesce("lanes", grid.empty()), "_cells": claimed_cells()})
+def _over_cells(
+    claims: DataFrame, packed: DataFrame, key: str, grid: Grid, answer: Column
+) -> DataFrame:
+    """Replace each claim's mask by ``answer``, an aggregate over its cells and their grid.
+
+    A claim's cells are combined again where they were generated, so one row per claim
+    is shuffled, and that shuffle also drops the repeated claims.
+    """
+    placed = spread_join(claims, packed, [key])
+    placed = placed.withColumn("lanes", F.coalesce("lanes", grid.empty()))
+    return mask_entries(placed).groupBy(*claims.drop("shape").columns).agg(answer)
+
+
+def _all_free(grid: Grid, shift: int = 0) -> Column:
+    is_free = grid.is_free(F.col("cell_pos"), F.col("cell_lane") + shift, F.col("lanes"))
+    return F.coalesce(F.bool_and(is_free), F.lit(True))
 
 
 def check_claims(claims: DataFrame, packed: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
-    """Add ``ok``: whether all claimed cells are in bounds and free. See `pack_lanes`."""
-    ok = grid.fits(F.col("_cells"), F.col("lanes"))
-    return _on_their_grids(claims, packed, key, grid).select(*claims.columns, ok.alias("ok"))
+    """Each claim with ``ok``: whether all its cells are in bounds and free. See `pack_lanes`."""
+    return _over_cells(claims, packed, key, grid, _all_free(grid).alias("ok"))
 
 
 def first_fit(
@@ -81,17 +124,25 @@ def first_fit(
     grid: Grid = BOARD,
     shifts: Sequence[int] = SHIFTS,
 ) -> DataFrame:
-    """Add ``lane_shift``: the first of ``shifts`` at which the claim fits, or null."""
-    tries = (F.when(grid.fits(F.col("_cells"), F.col("lanes"), s), s) for s in shifts)
-    found = F.coalesce(*tries).alias("lane_shift")
-    return _on_their_grids(claims, packed, key, grid).select(*claims.columns, found)
+    """Each claim with ``lane_shift``: the first of ``shifts`` at which it fits, or null."""
+    found = F.coalesce(*(F.when(_all_free(grid, shift), shift) for shift in shifts))
+    return _over_cells(claims, packed, key, grid, found.alias("lane_shift"))
 
 
 def next_blocker(claims: DataFrame, packed: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
     """The claims that cover something and fit, with the ``slack`` to their first blocker."""
-    cells, lanes = F.col("_cells"), F.col("lanes")
-    fitting = _on_their_grids(claims, packed, key, grid).where(grid.holds(cells, lanes))
-    return fitting.select(*claims.columns, grid.slack(cells, lanes).alias("slack"))
+    cell = F.col("cell_pos"), F.col("cell_lane"), F.col("lanes")
+    least_room = F.min(F.when(grid.is_free(*cell), grid.room_below(*cell)))
+    slack = F.when(_all_free(grid), least_room).alias("slack")
+    return _over_cells(claims, packed, key, grid, slack).dropna(subset="slack")
+
+
+def footprints(claims: DataFrame, packed: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
+    """Each claim with its ``footprint``: its cells as packed lanes, or null if it does not fit."""
+    pos, lane = F.col("cell_pos"), F.col("cell_lane")
+    wanted = _sets(F.when(grid.contains(pos, lane), lane), pos, grid.n_lanes)
+    footprint = F.when(_all_free(grid), wanted).alias("footprint")
+    return _over_cells(claims, packed, key, grid, footprint)
 
 
 def complete_groups(grids: DataFrame, slots: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
@@ -102,7 +153,7 @@ def complete_groups(grids: DataFrame, slots: DataFrame, key: str, grid: Grid = B
 
 def evict_and_compact(slots: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
     """Remove complete positions and close those gaps; ``old_pos`` says where a cell was."""
-    full = full_rows(_sets("lane", "pos", grid.n_lanes)).alias("_full")
+    full = full_rows(_lanes(grid)).alias("_full")
     one_row_per_cell = F.collect_set(F.struct(*slots.drop(key).columns)).alias("_contents")
     grids = within(slots, grid).groupBy(key).agg(full, one_row_per_cell)
     cells = grids.select(key, "_full", F.inline("_contents"))
@@ -122,7 +173,7 @@ def densify(
     by_number = F.map_from_entries(F.collect_set(F.struct(number, F.struct(*fill))))
     sparse = within(slots, grid).groupBy(key).agg(by_number.alias("_cells"))
     dense = (
-        grids.join(sparse, key, "left")
+        join_contents(grids, sparse, key)
         .withColumn("pos", F.explode(grid.positions()))
         .withColumn("lane", F.explode(grid.lane_numbers()))
     )

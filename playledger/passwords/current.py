@@ -17,12 +17,13 @@ from playledger.sources.scratch import scratch_folder
 from playledger.sources.store import KeyedTable, Store
 from playledger.sources.tables import PASSWORD_ATTEMPTS
 
-# In both tables, a null attempt_id marks a row that is gone.
+# ``displaced`` is the player whose attempt the prompt had accepted before, if any.
 ACCEPTED = KeyedTable(
     "accepted",
-    "player_id bigint, prompt_id bigint, ts timestamp_ntz, attempt_id bigint",
-    keys=["player_id", "prompt_id"],
+    "prompt_id bigint, player_id bigint, ts timestamp_ntz, attempt_id bigint, displaced bigint",
+    keys=["prompt_id"],
 )
+# A null ``attempt_id`` marks a player whose only accepted attempt was displaced.
 CURRENT = KeyedTable(
     "current",
     "player_id bigint, attempt_id bigint, set_at timestamp_ntz, n_changes bigint",
@@ -30,22 +31,37 @@ CURRENT = KeyedTable(
 )
 
 
-def _changed_choices(store: Store, attempts: DataFrame) -> DataFrame:
-    """The load's attempts that a prompt now accepts, and the rows of players they displace."""
-    candidates = valid(attempts).select("player_id", "prompt_id", *ATTEMPT_ORDER)
-    offered = first_per_key(candidates, ["prompt_id"], ATTEMPT_ORDER)
+def _changed_choices(accepted: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The attempts of a load that their prompts accept, for the first time or instead."""
+    candidates = valid(attempts).select("prompt_id", "player_id", *ATTEMPT_ORDER)
     place = F.struct(*ATTEMPT_ORDER)
-    held = (
-        ACCEPTED.read(store, among=offered.select("prompt_id"))
-        .where(F.col("attempt_id").isNotNull())
-        .select("prompt_id", place.alias("held"), F.col("player_id").alias("holder"))
+    held = accepted.select("prompt_id", place.alias("held"), F.col("player_id").alias("displaced"))
+    return (
+        first_per_key(candidates, ["prompt_id"], ATTEMPT_ORDER)
+        .join(held, "prompt_id", "left")
+        .where(F.col("held").isNull() | (place < F.col("held")))
+        .drop("held")
     )
-    won = offered.join(held, "prompt_id", "left").where(
-        F.col("held").isNull() | (place < F.col("held"))
-    )
-    displaced = won.where(F.col("holder") != F.col("player_id"))
-    return won.select(*offered.columns).unionByName(
-        displaced.select(F.col("holder").alias("player_id"), "prompt_id"), allowMissingColumns=True
+
+
+def _changed_players(accepted: DataFrame, changed: DataFrame) -> DataFrame:
+    """The current password of each player who gained or lost one of the ``changed`` prompts."""
+    affected = changed.select(
+        F.explode(F.array("player_id", "displaced")).alias("player_id"),
+        F.lit(True).alias("affected"),
+    ).dropna()
+    latest = F.max(F.struct(*ATTEMPT_ORDER))
+    return (
+        accepted.unionByName(affected, allowMissingColumns=True)
+        .groupBy("player_id")
+        .agg(
+            latest.attempt_id.alias("attempt_id"),
+            latest.ts.alias("set_at"),
+            F.count("attempt_id").alias("n_changes"),
+            F.bool_or("affected").alias("affected"),
+        )
+        .where("affected")
+        .drop("affected")
     )
 
 
@@ -54,19 +70,9 @@ def apply_load(store: Store, load_week: date, attempts: DataFrame) -> bool:
     if store.holds(load_week.isoformat()):
         return False
     with store.publish(load_week.isoformat()) as version:
-        changed = ACCEPTED.merge(store, version, _changed_choices(store, attempts))
-        affected = changed.select("player_id").distinct()
-        latest = F.max(F.struct(*ATTEMPT_ORDER))
-        current = (
-            ACCEPTED.read(store, among=affected, pending=version)
-            .groupBy("player_id")
-            .agg(
-                latest.attempt_id.alias("attempt_id"),
-                latest.ts.alias("set_at"),
-                F.count("attempt_id").alias("n_changes"),
-            )
-        )
-        CURRENT.merge(store, version, current)
+        changed = ACCEPTED.merge(store, version, _changed_choices(ACCEPTED.read(store), attempts))
+        accepted = ACCEPTED.read(store, pending=version)
+        CURRENT.merge(store, version, _changed_players(accepted, changed))
     return True
 
 

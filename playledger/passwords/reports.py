@@ -13,6 +13,7 @@ from playledger.operators.temporal import count_covering
 from playledger.operators.validation import policy_report
 from playledger.passwords.attempts import ATTEMPT_ORDER, judged, prompt_timeline, tries
 from playledger.plans.timeline import Timeline
+from playledger.sources.scratch import materialize
 from playledger.sources.tables import PASSWORD_ATTEMPTS
 
 TRIAL_LENGTHS = (6, 8, 10, 12, 14, 16)
@@ -121,8 +122,8 @@ def rejection_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected attempts that make `BURST_SIZE` or more by one player within `BURST_WINDOW`."""
     attempts = PASSWORD_ATTEMPTS.load(spark, data_dir)
     rejected = attempts.where(~PASSWORD_POLICY.accepts(F.col("candidate")))
-    rejected = rejected.select("attempt_id", "player_id", "ts")
-    start, end = F.col("ts"), F.col("ts") + BURST_WINDOW
-    counted = count_covering(rejected, "attempt_id", rejected, "attempt_id", ["player_id"], start, end)
+    rejected = materialize(rejected.select("attempt_id", "player_id", "ts"))
+    span = F.col("ts"), F.col("ts") + BURST_WINDOW
+    counted = count_covering(rejected, "attempt_id", rejected, "attempt_id", ["player_id"], *span)
     recent = counted.select(*rejected.columns, F.col("n_covering").alias("n_recent"))
     return recent.where(F.col("n_recent") >= BURST_SIZE)

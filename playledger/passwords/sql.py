@@ -44,6 +44,11 @@ FROM (SELECT channel, unnest(if(is_valid, ['ok'], broken)) AS rule FROM attempts
 GROUP BY ALL
 """
 
+REJECTED_TRIES = f"""
+WITH {_VERDICTS}
+SELECT prompt_id, ts, attempt_id, violations FROM tries WHERE NOT is_valid
+"""
+
 PROMPT_OUTCOMES = f"""
 WITH {_VERDICTS}
 SELECT prompt_id,

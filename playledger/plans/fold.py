@@ -26,7 +26,6 @@ from playledger.sources.scratch import scratch_folder
 
 _ENTRY = "_entry"
 _CLOSES = "_closes"
-_ROWS_BETWEEN_MERGES = 256
 
 
 def _unchanged(state: Any) -> Any:
@@ -113,6 +112,12 @@ def _trace(
     return _in_runs(rows, run, order, [*keep, *machine.inputs]).mapInArrow(walk, schema)
 
 
+def _growing_chunks(values: list) -> Iterator[list]:
+    """``values`` in consecutive chunks of one, two, four and so on."""
+    for power in range(len(values).bit_length()):
+        yield values[2**power - 1 : 2 ** (power + 1) - 1]
+
+
 def _chained_entries(
     heavy: DataFrame, keys: list[str], order: list[str], machine: Machine
 ) -> DataFrame:
@@ -129,8 +134,7 @@ def _chained_entries(
         for batch in batches:
             for begin, values, closes in _stretches(batch, machine.inputs):
                 # Paths that have met stay together, so only the distinct states are followed.
-                for at in range(0, len(values), _ROWS_BETWEEN_MERGES):
-                    chunk = values[at : at + _ROWS_BETWEEN_MERGES]
+                for chunk in _growing_chunks(values):
                     moved = {state: advance(state, chunk) for state in set(exits)}
                     exits = [moved[state] for state in exits]
                 if closes:

@@ -183,14 +183,14 @@ class Timeline:
         """Remove columns."""
         return self.transform(lambda rows: rows.drop(*columns))
 
-    def attach(self, per_key: DataFrame) -> Self:
-        """Left join a frame with at most one row per key, without moving the rows again."""
+    def attach(self, per_key: DataFrame, how: str = "left") -> Self:
+        """Join a frame with at most one row per key, without moving the rows again."""
         keys = list(self.keys)
-        light = self.light.join(per_key, keys, "left")
+        light = self.light.join(per_key, keys, how)
         if self.heavy is None:
             return replace(self, light=light)
         of_heavy_keys = join_bounded(per_key, self.heavy_keys, keys, "left_semi")
-        heavy = self.heavy.join(F.broadcast(of_heavy_keys), keys, "left")
+        heavy = self.heavy.join(F.broadcast(of_heavy_keys), keys, how)
         return replace(self, light=light, heavy=heavy)
 
     def scan(self, *, within: str | None = None, **running: Running) -> Self:

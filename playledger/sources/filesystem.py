@@ -3,6 +3,10 @@
 They go through Hadoop's ``FileSystem``, so they work on every store Spark can read.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -16,12 +20,6 @@ def _resolve(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    system, resolved = _resolve(spark, path)
-    return system.exists(resolved)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is one file rather than a folder or a pattern."""
     system, resolved = _resolve(spark, path)
@@ -46,3 +44,15 @@ def make_empty_file(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if one is already there."""
     system, resolved = _resolve(spark, path)
     system.create(resolved, False).close()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a random name below ``parent``, and remove it after the block."""
+    path = join(parent, f"temporary-{uuid.uuid4().hex}")
+    system, created = _resolve(spark, path)
+    system.mkdirs(created)
+    try:
+        yield path
+    finally:
+        system.delete(created, True)

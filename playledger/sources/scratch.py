@@ -22,10 +22,19 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return filesystem.join(_shared_folder(spark), f"playledger-{spark.sparkContext.applicationId}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, grouped by application for easy expiry."""
-    application = f"playledger-{spark.sparkContext.applicationId}"
-    return filesystem.join(_shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
+    return filesystem.join(_application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, and return them as stored."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,9 +43,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike ``DataFrame.checkpoint``, the result has a true size for the optimizer,
     and supports column pruning and cheap counts.
     """
-    path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a ``with`` block, after which the table is removed."""
+    spark = rows.sparkSession
+    with filesystem.temporary_folder(spark, _application_folder(spark)) as folder:
+        yield written(rows, filesystem.join(folder, "rows"))
 
 
 @contextmanager

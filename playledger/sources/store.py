@@ -19,8 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.plans.skew import spread_join
+from playledger.functions.constants import empty_table
 from playledger.sources import filesystem
+from playledger.sources.scratch import written
 
 _MARKERS = "_published"
 _LABEL = re.compile(r"[A-Za-z0-9.-]+")
@@ -41,8 +42,7 @@ class Version:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Add a Parquet table to this version, and return it as stored."""
-        rows.write.parquet(self.path(table))
-        return self.spark.read.schema(rows.schema).parquet(self.path(table))
+        return written(rows, self.path(table))
 
     def read(self, table: str) -> DataFrame:
         """Read one of this version's Parquet tables."""
@@ -91,9 +91,7 @@ class Store:
 
 
 def _read_all(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    if not paths:
-        return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
 def _checked(label: str) -> str:
@@ -137,13 +135,13 @@ class KeyedTable:
     ) -> DataFrame:
         """The current rows, with those already merged into a ``pending`` version.
 
-        ``among`` narrows them to the distinct values that it lists for some key columns.
+        ``among`` narrows them to the distinct keys that it lists.
         """
         paths = self._paths(store) + ([pending.path(self.name)] if pending else [])
         stored = _read_all(store.spark, paths, f"{self.schema}, _version int")
         columns = stored.columns[:-1]
         if paths and among is not None:
-            stored = spread_join(stored, among, among.columns, "left_semi")
+            stored = stored.join(among, list(self.keys), "left_semi")
         if len(paths) > 1:
             values = [F.max_by(c, "_version").alias(c) for c in columns if c not in self.keys]
             stored = stored.groupBy(*self.keys).agg(*values)

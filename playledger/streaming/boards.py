@@ -12,6 +12,7 @@ from playledger.functions.clock import is_late
 from playledger.operators.records import last_per_key
 from playledger.operators.slots import first_fit, pack_lanes, within
 from playledger.operators.temporal import count_covering
+from playledger.plans.skew import spread_join
 from playledger.sources.scratch import materialize
 from playledger.sources.store import KeyedTable, Version
 from playledger.sources.tables import BOARD_CELLS, CELL_WRITES, PIECE_CLAIMS
@@ -27,7 +28,7 @@ class LiveCells(LiveJob):
 
     inputs = (CELL_WRITES,)
 
-    def __init__(self, spark: SparkSession, output: str, cells: str) -> None:
+    def __init__(self, spark: SparkSession, cells: str, output: str) -> None:
         super().__init__(spark, output)
         self.cells = cells
 
@@ -56,18 +57,19 @@ class LiveClaimChecks(LiveJob):
 
     inputs = (PIECE_CLAIMS,)
 
-    def __init__(self, spark: SparkSession, output: str, cells: str) -> None:
+    def __init__(self, spark: SparkSession, cells: str, output: str) -> None:
         super().__init__(spark, output)
         self.cells = cells
 
     def writer(self, claims: DataFrame) -> DataStreamWriter:
         packed = materialize(pack_lanes(BOARD_CELLS.read(self.spark, self.cells), "board_id"))
         shift = F.col("lane_shift")
-        verdict = F.when(shift == 0, "accepted").when(shift.isNull(), "refused").otherwise("shifted")
+        verdict = F.when(shift == 0, "accepted").when(shift != 0, "shifted").otherwise("refused")
 
         def answer(version: Version, batch: DataFrame) -> None:
-            shifted = first_fit(batch, packed, "board_id")
-            version.write("answers", shifted.select("claim_id", shift, verdict.alias("verdict")))
+            shifts = first_fit(batch, packed, "board_id").select("claim_id", shift)
+            per_delivery = spread_join(batch.select("claim_id"), shifts, ["claim_id"])
+            version.write("answers", per_delivery.withColumn("verdict", verdict))
 
         return self.into_store(claims.select("claim_id", *CELL, "shape"), answer)
 

@@ -1,20 +1,29 @@
 """Loading the raw event stream into a clean table and a quarantine table."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from playledger.functions.constants import empty_table
 from playledger.functions.tiers import ROW_POINTS
 from playledger.games.events import EVENT_TYPES, is_type
 from playledger.operators.records import lookup_default
 from playledger.operators.sequences import holds
 from playledger.sources import filesystem
-from playledger.sources.scratch import cached
 from playledger.sources.tables import GAME_EVENTS, PIECE_KINDS
 from playledger.streaming.job import LiveJob
 
 CLEAN, QUARANTINE = "events", "quarantine"
 
+_STORED_SCHEMA = f"{GAME_EVENTS.schema}, status string, destination string, event_day date"
+
+# With this committer each task publishes its own files. The default one would let a later
+# micro-batch publish what a killed one had left staged, after the check for repeats.
+_COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def with_status(events: DataFrame, kinds: DataFrame) -> DataFrame:
     """Add ``status``: ``ok``, or the first reason why the game cannot have produced the event."""
@@ -31,49 +40,58 @@ def with_status(events: DataFrame, kinds: DataFrame) -> DataFrame:
 
 
 class EventIngest(LiveJob):
-    """Stores each event once, in ``events`` or ``quarantine``; both are partitioned by day.
+    """Stores each event once, in ``tables/destination=<events or quarantine>/event_day=<day>``.
 
     A redelivery can come any time later, so no watermark could bound a store of seen ids.
     Instead, a micro-batch is checked against the days of the tables that it touches. That
-    also makes it safe to repeat a micro-batch that was cut off halfway through its writes.
+    also makes it safe to repeat a micro-batch that was cut off halfway through its write.
     """
 
     inputs = (GAME_EVENTS,)
 
-    def __init__(self, spark: SparkSession, output: str, kinds: str) -> None:
+    def __init__(self, spark: SparkSession, kinds: str, output: str) -> None:
         super().__init__(spark, output)
         self.kinds = kinds
 
-    def table(self, name: str) -> DataFrame:
-        """One of the two tables."""
-        filesystem.make_folder(self.spark, self.path(name))
-        schema = f"{GAME_EVENTS.schema}, status string, event_day date"
-        return self.spark.read.schema(schema).parquet(self.path(name))
+    def table(self, destination: str = "*", days: Sequence[date] | None = None) -> DataFrame:
+        """The stored events of one table or both; with ``days``, only those are even listed."""
+        day = "*" if days is None else "{" + ",".join(map(date.isoformat, days)) + "}"
+        root = self.path("tables")
+        folders = filesystem.join(root, f"destination={destination}", f"event_day={day}")
+        if not filesystem.matching_names(self.spark, folders, last=1):
+            return empty_table(self.spark, _STORED_SCHEMA)
+        return self.spark.read.schema(_STORED_SCHEMA).option("basePath", root).parquet(folders)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         return events.writeStream.foreachBatch(lambda batch, _: self.load(batch))
 
     def load(self, events: DataFrame) -> None:
         """Append the events that are not stored yet."""
-        judged = with_status(events.distinct(), PIECE_KINDS.read(self.spark, self.kinds))
-        judged = judged.withColumn("event_day", F.col("ts").cast("date"))
-        is_ok = F.col("status") == "ok"
-        with cached(judged):
-            days = [row.event_day for row in judged.select("event_day").distinct().collect()]
-            for name, belongs in ((CLEAN, is_ok), (QUARANTINE, ~is_ok)):
-                stored = self.table(name).where(F.col("event_day").isin(days))
-                new = judged.where(belongs).join(stored, "event_id", "left_anti")
-                by_day = new.hint("rebalance", "event_day").write.partitionBy("event_day")
-                by_day.mode("append").parquet(self.path(name))
+        dated = events.withColumn("event_day", F.col("ts").cast("date"))
+        days = [row.event_day for row in dated.select("event_day").distinct().collect()]
+        if not days:
+            return
+        new = dated.distinct().join(self.table(days=days), "event_id", "left_anti")
+        destination = F.when(F.col("status") == "ok", CLEAN).otherwise(QUARANTINE)
+        (
+            with_status(new, PIECE_KINDS.read(self.spark, self.kinds))
+            .withColumn("destination", destination)
+            .hint("rebalance", "destination", "event_day")
+            .write.partitionBy("destination", "event_day")
+            .options(**_COMMIT_PER_TASK)
+            .mode("append")
+            .parquet(self.path("tables"))
+        )
 
     def results(self) -> DataFrame:
         """The stored events and their distinct players, per day and status."""
-        stored = self.table(CLEAN).unionByName(self.table(QUARANTINE))
-        return stored.groupBy("event_day", "status").agg(
-            F.count("*").alias("n_events"), F.count_distinct("player_id").alias("n_players")
+        return (
+            self.table()
+            .groupBy("event_day", "status")
+            .agg(F.count("*").alias("n_events"), F.count_distinct("player_id").alias("n_players"))
         )
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What `EventIngest` has stored, per day and status, after the event log is replayed through it."""
+    """The clean and the quarantined events per day, after the whole log has been ingested."""
     return EventIngest.replay(spark, data_dir, PIECE_KINDS.path(data_dir))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from playledger import settings
 from playledger.functions.clock import SECOND, as_instant
 from playledger.sources import filesystem
-from playledger.sources.scratch import cached, scratch_folder
+from playledger.sources.scratch import scratch_folder, staged
 from playledger.sources.store import Store, Version
 from playledger.sources.tables import Table
 
@@ -85,9 +85,9 @@ class LiveJob(ABC):
         return self.catch_up(*archives)
 
     @classmethod
-    def replay(cls, spark: SparkSession, data_dir: str, *arguments: object) -> DataFrame:
+    def replay(cls, spark: SparkSession, data_dir: str, *lookups: str) -> DataFrame:
         """The results of a backfill, into a scratch folder, of the logs in a data folder."""
-        job = cls(spark, scratch_folder(spark, cls.__name__), *arguments)
+        job = cls(spark, *lookups, scratch_folder(spark, cls.__name__))
         return job.backfill(*(table.path(data_dir) for table in cls.inputs)).results()
 
     def into_store(
@@ -97,11 +97,11 @@ class LiveJob(ABC):
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             label = f"batch-{batch_id}"
-            with cached(batch):
-                # Counting runs every partition, which stateful operators need even on a retry.
-                if batch.count() and not self.store.holds(label):
+            # Stateful operators must run exactly once per micro-batch, even on a retry.
+            with staged(batch) as rows:
+                if not (self.store.holds(label) or rows.isEmpty()):
                     with self.store.publish(label) as version:
-                        write(version, batch)
+                        write(version, rows)
 
         return stream.writeStream.foreachBatch(publish)
 
