@@ -12,15 +12,16 @@ from playledger.sources.store import Store, Version
 from playledger.sources.tables import CONSOLE_FILES, CONSOLE_LINES, CONVERSATIONS
 
 
-def _input_files(spark: SparkSession, source: str, text_folder: bool) -> DataFrame:
-    return text.text_files(spark, source) if text_folder else CONSOLE_FILES.read(spark, source)
+def _read(spark: SparkSession, source: str, is_folder: bool, until: str | None = None) -> text.Text:
+    if is_folder:
+        return text.read_folder(spark, source, until)
+    return text.read_lines(CONSOLE_FILES.read(spark, source), until)
 
 
-def echo_files(files: DataFrame) -> DataFrame:
-    """``file_id, out_no, out_line``: each line before a file's sentinel, echoed and ruled off."""
-    echoed = text.read_lines(files, until=SENTINEL)
+def echo_lines(lines: DataFrame) -> DataFrame:
+    """``file_id, out_no, out_line``: each numbered line echoed, and then a rule line."""
     answer = F.array(fill(ECHO_TEMPLATE, F.col("line_text")), rule_line())
-    written = echoed.select("file_id", "line_no", F.posexplode(answer).alias("part", "out_line"))
+    written = lines.select("file_id", "line_no", F.posexplode(answer).alias("part", "out_line"))
     out_no = 2 * F.col("line_no") + F.col("part")
     return written.select("file_id", out_no.alias("out_no"), "out_line")
 
@@ -32,11 +33,11 @@ def run_echo(spark: SparkSession, source: str, output: str, text_folder: bool =
     ``transcripts``, UTF-8 text with the file and the line's number before each line, and
     the table ``unreadable``.
     """
-    files = _input_files(spark, source, text_folder)
+    lines, unreadable = _read(spark, source, text_folder, until=SENTINEL)
+    transcripts = echo_lines(lines).select(F.concat_ws("\t", "file_id", "out_no", "out_line"))
     with Store(spark, output).publish() as version:
-        lines = echo_files(files).select(F.concat_ws("\t", "file_id", "out_no", "out_line"))
-        lines.write.text(version.path("transcripts"))
-        version.write("unreadable", text.unreadable_files(files))
+        transcripts.write.text(version.path("transcripts"))
+        version.write("unreadable", unreadable)
     return version
 
 
@@ -57,15 +58,15 @@ def run_line_import(
 
     ``source`` is as for `run_echo`. Publishes the tables ``lines`` and ``unreadable``.
     """
-    files = _input_files(spark, source, text_folder)
+    lines, unreadable = _read(spark, source, text_folder)
     with Store(spark, output).publish() as version:
-        version.write("lines", text.read_lines(files))
-        version.write("unreadable", text.unreadable_files(files))
+        version.write("lines", lines)
+        version.write("unreadable", unreadable)
     return version
 
 
 def run_line_export(spark: SparkSession, lines: str, output: str) -> Version:
-    """Export the distinct console lines as plain text, setting aside those that cannot be a line."""
+    """Export the distinct console lines as plain text, and set aside what cannot be one line."""
     distinct = CONSOLE_LINES.read(spark, lines).select("line_id", "line_text").distinct()
     return text.write_lines(distinct, "line_text", output, ids=["line_id"])
 
@@ -85,7 +86,7 @@ def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def exported_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each text stands in the files that `run_line_export` writes."""
     version = run_line_export(spark, CONSOLE_LINES.path(data_dir), scratch_folder(spark, "export"))
-    written = text.read_lines(text.text_files(spark, version.path("lines")))
+    written = text.read_folder(spark, version.path("lines")).lines
     return written.groupBy("line_text").agg(F.count("*").alias("n_lines"))
 
 

@@ -11,35 +11,34 @@ from pyspark.sql import functions as F
 
 from playledger.functions import bits
 from playledger.plans.skew import spread_join
+from playledger.sources.scratch import materialize
 from playledger.sources.store import Version
 
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _BITS_SET_PER_WORD = 2
 _VALUES_PER_BLOCK = 10
 
-_SKETCHES_MERGED_LAST = 64
+_N_SKETCHES = 256
 
 
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     """The non-null values that make up at least ``min_share`` of a column, with their ``count``.
 
-    A fixed-size frequent-items sketch of the values' hashes names the candidates; its error
-    is under a quarter of ``min_share``, so it misses none. Only those are then counted.
+    The rows are dealt to a fixed number of fixed-size frequent-items sketches. A frequent value
+    has its share in at least one of them, and their error is under a quarter of that share, so
+    they miss none. Only the candidates that they name, a bounded number, are then counted.
     """
-    values = rows.where(F.col(column).isNotNull()).select(column, F.xxhash64(column).alias("_hash"))
-    n_candidates, n_tracked = ceil(2 / min_share), ceil(16 / min_share)
-    partial = values.groupBy(F.spark_partition_id() % _SKETCHES_MERGED_LAST).agg(
-        F.expr(f"approx_top_k_accumulate(_hash, {n_tracked})").alias("sketch"),
+    values = rows.where(F.col(column).isNotNull()).select(column, F.xxhash64(column).alias("item"))
+    n_named, n_tracked = ceil(2 / min_share), ceil(16 / min_share)
+    sketches = values.groupBy(F.spark_partition_id() % _N_SKETCHES).agg(
+        F.expr(f"approx_top_k(item, {n_named}, {n_tracked})").alias("top"),
         F.count("*").alias("n_rows"),
     )
-    sketch = f"approx_top_k_combine(sketch, {n_tracked})"
-    merged = partial.agg(
-        F.expr(f"approx_top_k_estimate({sketch}, {n_candidates})").alias("top"),
-        F.sum("n_rows").alias("_n_rows"),
-    )
-    candidates = merged.select(F.explode("top.item").alias("_hash"), "_n_rows")
-    counted = values.join(F.broadcast(candidates), "_hash").groupBy(column, "_n_rows").count()
-    return counted.where(F.col("count") / F.col("_n_rows") >= min_share).drop("_n_rows")
+    sketches = materialize(sketches.select("top", "n_rows"))
+    named = sketches.select(F.inline("top"), "n_rows")
+    candidates = named.where(F.col("count") / F.col("n_rows") >= min_share / 2).select("item")
+    counted = values.join(F.broadcast(candidates), "item", "left_semi").groupBy(column).count()
+    return counted.where(F.col("count") / sketches.agg(F.sum("n_rows")).scalar() >= min_share)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ They go through Hadoop's ``FileSystem``, so they work on every store Spark can r
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +34,13 @@ def matching_names(spark: SparkSession, pattern: str, last: int | None = None) -
     return [found[index].getPath().getName() for index in range(first, len(found))]
 
 
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether the file at ``path`` begins with these bytes."""
+    system, resolved = _resolve(spark, path)
+    with closing(system.open(resolved)) as stream:
+        return bytes(stream.readNBytes(len(prefix))) == prefix
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, resolved = _resolve(spark, path)

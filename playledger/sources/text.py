@@ -1,50 +1,99 @@
-"""Plain UTF-8 text as a source and a sink of lines."""
+"""Plain UTF-8 text as a source and a sink of lines.
 
+LF, CRLF and a lone CR end a line. Empty lines are kept and nothing is trimmed, not even a
+byte order mark. A file that is invalid anywhere gives no lines at all.
+"""
+
+from codecs import BOM_UTF8
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.plans.timeline import Timeline, total
+from playledger.sources import filesystem
+from playledger.sources.scratch import materialize
 from playledger.sources.store import Store, Version
 
+MAX_WHOLE_FILE_BYTES = 64 * 2**20
+
 _TERMINATOR = r"\r\n|\r|\n"
+_INVALID = "invalid_utf8"
 
 
-def text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder`` as ``file_id`` (the URI) and ``body`` (the bytes).
+class Text(NamedTuple):
+    """``lines`` has ``file_id, line_no, line_text``; ``unreadable`` has ``file_id, reason``."""
 
-    Files are read as bytes because Spark's line reader drops a byte order mark and
-    does not number lines. Spark limits such a file to 2 GB and skips empty ones.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select("_metadata.file_path", "content").toDF("file_id", "body")
+    lines: DataFrame
+    unreadable: DataFrame
 
 
-def _is_readable() -> Column:
-    return F.col("body").isNotNull() & F.is_valid_utf8(F.col("body").cast("string"))
+def read_lines(files: DataFrame, until: str | None = None) -> Text:
+    """The lines of a table of files, each a ``file_id`` and the bytes of its ``body``.
 
-
-def read_lines(files: DataFrame, until: str | None = None) -> DataFrame:
-    """``file_id, line_no, line_text`` for each line of each readable file.
-
-    LF, CRLF and a lone CR end a line. Empty lines are kept and nothing is trimmed. With
-    ``until``, a file ends before its first line equal to that. Lines are numbered and cut
-    where their file is read, without a shuffle.
+    With ``until``, a file ends before its first line equal to that. Lines are numbered and
+    cut where their file is read, without a shuffle.
     """
-    parts = F.split(F.col("body").cast("string"), _TERMINATOR)
-    split = files.where(_is_readable()).select("file_id", parts.alias("parts"))
+    content = F.col("body").cast("string")
+    reason = F.when(content.isNull(), "no_body").when(~F.is_valid_utf8(content), _INVALID)
+    split = files.where(reason.isNull()).withColumn("parts", F.split(content, _TERMINATOR))
     n_lines = F.size("parts") - (F.element_at("parts", -1) == "").cast("int")
     if until is not None:
         n_lines = F.least(n_lines, F.nullif(F.array_position("parts", until), F.lit(0)) - 1)
     lines = F.posexplode(F.slice("parts", 1, n_lines.cast("int"))).alias("line_no", "line_text")
-    return split.select("file_id", lines).withColumn("line_no", F.col("line_no").cast("long"))
+    return Text(
+        split.select("file_id", lines).withColumn("line_no", F.col("line_no").cast("long")),
+        files.select("file_id", reason.alias("reason")).dropna(subset="reason"),
+    )
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """``file_id, reason, n_bytes`` for the files from which `read_lines` takes nothing."""
-    reason = F.when(F.col("body").isNull(), "no_body").otherwise("invalid_utf8")
-    return files.where(~_is_readable()).select(
-        "file_id", reason.alias("reason"), F.octet_length("body").cast("long").alias("n_bytes")
+def read_folder(
+    spark: SparkSession,
+    folder: str,
+    until: str | None = None,
+    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
+) -> Text:
+    """`read_lines` for the files below a folder, with their URIs as ``file_id``.
+
+    Small files are read whole. Larger ones, of any size, are read in parallel splits.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    is_large, uri = F.col("length") > max_whole_bytes, F.col("_metadata.file_path")
+    whole = read_lines(files.where(~is_large).select(uri, "content").toDF("file_id", "body"), until)
+    large_files = files.where(is_large).select(uri, "path").collect()
+    if not large_files:
+        return whole
+
+    # Spark's line reader drops a byte order mark, so it is put back where there was one.
+    marked = [name for name, path in large_files if filesystem.starts_with(spark, path, BOM_UTF8)]
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    split = _numbered(lines.where(F.col("_metadata.file_size") > max_whole_bytes), marked, until)
+    return Text(whole.lines.union(split.lines), whole.unreadable.union(split.unreadable))
+
+
+def _numbered(lines: DataFrame, marked: Sequence[str], until: str | None) -> Text:
+    """Number the lines of a text source by their split and their place in it."""
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
+    )
+    placed, text = materialize(placed), F.col("line_text")
+    invalid = placed.where(~F.is_valid_utf8(text)).select("file_id").distinct()
+    lost_mark = (F.col("n_read") == 1) & F.col("file_id").isin(*marked)
+    numbered = (
+        Timeline.of(placed, ["file_id"], ["split", "place"], repeats="absent")
+        .attach(invalid, "left_anti")
+        .scan(n_read=total(F.lit(1)))
+        .with_columns(line_text=F.concat_ws("", F.when(lost_mark, BOM_UTF8.decode()), text))
+    )
+    if until is not None:
+        numbered = numbered.scan(n_ends=total(text == until)).where(F.col("n_ends") == 0)
+    return Text(
+        numbered.rows.select("file_id", (F.col("n_read") - 1).alias("line_no"), "line_text"),
+        invalid.withColumn("reason", F.lit(_INVALID)),
     )
 
 

@@ -78,6 +78,11 @@ def test_frequent_values_are_found_among_far_more_than_the_sketch_holds(spark):
     assert dict(found.collect()) == dict.fromkeys(range(-30, 0), 4000)
 
 
+def test_a_column_of_nulls_has_no_frequent_values(spark):
+    nulls = spark.range(10).select(F.when(F.col("id") < 0, "never").alias("value"))
+    assert frequent_values(nulls, "value", 0.01).collect() == []
+
+
 def test_the_reuse_screen_misses_nothing(spark, data_dir):
     attempts = [row for row in read_rows(data_dir, PASSWORD_ATTEMPTS) if row["candidate"] is not None]
     since = max(row["ts"] for row in attempts).date() - timedelta(days=6)

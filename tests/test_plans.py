@@ -13,6 +13,7 @@ from playledger.games.reports import daily_leaderboard
 from playledger.passwords import exposure
 from playledger.passwords import reports as password_reports
 from playledger.sources.tables import CONSOLE_FILES, GAME_EVENTS, PIECE_LOCKS
+from playledger.sources.text import read_lines
 
 
 @pytest.fixture
@@ -42,7 +43,8 @@ def test_replaying_moves_shuffles_once(spark, odd_dir, plan_of):
 
 
 def test_echoing_files_needs_no_shuffle(spark, odd_dir, plan_of):
-    assert "Exchange" not in plan_of(transcripts.echo_files(CONSOLE_FILES.load(spark, odd_dir)))
+    lines, _ = read_lines(CONSOLE_FILES.load(spark, odd_dir), until="!quit")
+    assert "Exchange" not in plan_of(transcripts.echo_lines(lines))
 
 
 def test_the_event_type_filter_reaches_the_scan(spark, odd_dir, plan_of):
