@@ -38,7 +38,7 @@ def rejection_features(attempts: DataFrame) -> DataFrame:
         tries_again=upcoming(F.lit(True)),
     )
     pause = F.coalesce(elapsed(before.ts, F.col("ts"), SECOND), F.lit(0))
-    channel = ascii_lower(F.col("channel"))
+    channel, rules = ascii_lower(F.col("channel")), PASSWORD_POLICY.rule_names
     return scanned.rows.where(F.col("n_valid") == 0).select(
         "attempt_id",
         is_held_out(F.col("prompt_id")).alias("held_out"),
@@ -46,7 +46,7 @@ def rejection_features(attempts: DataFrame) -> DataFrame:
         (try_no == 1).alias("first_try"),
         F.least(try_no, F.lit(_HUMAN_TRIES)).alias("early_tries"),
         F.log(F.greatest(try_no - _HUMAN_TRIES + 1, F.lit(1))).alias("log_later_tries"),
-        *(F.array_contains(broken, rule).alias(f"breaks_{rule}") for rule in PASSWORD_POLICY.rule_names),
+        *(F.array_contains(broken, rule).alias(f"breaks_{rule}") for rule in rules),
         (F.col("violations") == "alphabet").alias("breaks_only_alphabet"),
         holds(F.size(broken) > before.n_broken).alias("got_worse"),
         holds(F.size(broken) < before.n_broken).alias("got_better"),
@@ -63,7 +63,7 @@ def run_abandonment_training(spark: SparkSession, attempts: str, output: str) ->
 
 
 def score_rejections(trained: Version, attempts: DataFrame) -> DataFrame:
-    """``attempt_id, risk`` for new attempts, by the model that `run_abandonment_training` stored."""
+    """``attempt_id, risk`` for new attempts, by a model from `run_abandonment_training`."""
     risk = LogisticModel.read(trained).score()
     return rejection_features(attempts).select("attempt_id", risk.alias("risk"))
 

@@ -2,44 +2,59 @@
 
 There are no labels. A game is described by a few signals of timing and scoring, and each is
 compared with all games by median and spread, which the outliers themselves cannot move.
+Every signal is an average of bounded values, so one garbled event does not look like a cheat.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import MILLISECOND, elapsed
-from playledger.functions.tiers import non_negative
-from playledger.games.events import INPUTS, RESETS, cleared_rows, in_games, is_type, player_timeline
-from playledger.models.bots import log_input_gap
-from playledger.plans.timeline import Timeline, total
+from playledger.functions.tiers import ROW_POINTS
+from playledger.games.events import INPUTS, in_games, is_type, player_timeline
+from playledger.plans.timeline import Timeline, previous, total
 from playledger.sources.scratch import materialize
 from playledger.sources.tables import GAME_EVENTS
 
-SIGNALS = ("key_pace", "key_rhythm", "keys_per_piece", "rows_per_piece", "largest_clear", "clock_drift")
+SIGNALS = (
+    "key_pace",
+    "key_rhythm",
+    "keys_per_piece",
+    "rows_per_piece",
+    "best_clear_share",
+    "clock_drift",
+)
+
+# A longer time before a key press is a pause and says nothing about pace.
+_PAUSE_MS = 5_000
 
 # A game of this many pieces has half the weight of a very long one; short games vary by chance.
 _HALF_WEIGHT_LOCKS = 10
 
-# The 5th and 95th percentiles of a normal distribution are this many deviations apart.
+# The outer two percentiles of a normal distribution are this many deviations apart.
+_PERCENTILES = [0.05, 0.5, 0.95]
 _DEVIATIONS_IN_RANGE = 3.29
 _MIN_DEVIATION = 0.05
 
 
 def game_signals(events: DataFrame) -> DataFrame:
     """One row per game with its ``n_locks`` and `SIGNALS`; a signal without evidence is null."""
-    games = in_games(player_timeline(events, "event_type", "dt_ms", "cleared")).rows
+    games = in_games(player_timeline(events, "event_type", "dt_ms", "cleared"))
+    timed = games.scan(within="game_no", ts_before=previous(F.col("ts"))).rows
+
+    client_ms, wall_ms = F.col("dt_ms"), elapsed(F.col("ts_before"), F.col("ts"), MILLISECOND)
+    drift = F.tanh(F.log1p(client_ms) - F.log1p(wall_ms))
+    log_gap = F.when(is_type(*INPUTS) & client_ms.between(0, _PAUSE_MS), F.log1p(client_ms))
+    rows = F.when(is_type("lock") & F.col("cleared").isin(0, *ROW_POINTS), F.col("cleared"))
     n_locks = F.count_if(is_type("lock"))
-    client_ms = F.sum(non_negative(F.when(is_type(*RESETS), 0).otherwise(F.col("dt_ms"))))
-    wall_ms = elapsed(F.min("ts"), F.max("ts"), MILLISECOND)
-    return games.groupBy("player_id", "game_no").agg(
+    return timed.groupBy("player_id", "game_no").agg(
         F.min("ts").alias("started_at"),
         n_locks.alias("n_locks"),
-        F.avg(log_input_gap()).alias("key_pace"),
-        F.stddev(log_input_gap()).alias("key_rhythm"),
+        F.avg(log_gap).alias("key_pace"),
+        F.stddev(log_gap).alias("key_rhythm"),
         F.log1p(F.try_divide(F.count_if(is_type(*INPUTS)), n_locks)).alias("keys_per_piece"),
-        F.try_divide(F.sum(cleared_rows()), n_locks).alias("rows_per_piece"),
-        F.max(cleared_rows()).cast("double").alias("largest_clear"),
-        F.log((client_ms + 1000) / (wall_ms + 1000)).alias("clock_drift"),
+        F.avg(rows).alias("rows_per_piece"),
+        F.avg((rows == max(ROW_POINTS)).cast("int")).alias("best_clear_share"),
+        F.avg(drift).alias("clock_drift"),
     )
 
 
@@ -52,18 +67,22 @@ def _deviation(signal: str, percentiles: list[float] | None) -> Column:
     return F.coalesce(F.asinh(F.abs(F.col(signal) - median) / deviation), F.lit(0.0))
 
 
-def rank_games(events: DataFrame) -> DataFrame:
-    """All games with their ``place`` from the most unusual down, a ``score`` and its main ``reason``."""
-    signals = materialize(game_signals(events))
-    usual = signals.agg(*(F.percentile_approx(s, [0.05, 0.5, 0.95]).alias(s) for s in SIGNALS)).first()
+def _scored(signals: DataFrame) -> DataFrame:
+    usual = signals.agg(*(F.percentile_approx(s, _PERCENTILES).alias(s) for s in SIGNALS)).first()
     deviations = {signal: _deviation(signal, usual[signal]) for signal in SIGNALS}
     evidence = F.col("n_locks") / (F.col("n_locks") + _HALF_WEIGHT_LOCKS)
-    score = F.round(F.sqrt(evidence * sum(size**2 for size in deviations.values())), 6)
-    reasons = (F.struct(size.alias("size"), F.lit(s).alias("signal")) for s, size in deviations.items())
-    scored = signals.withColumns(
-        {"score": score, "reason": F.greatest(*reasons).signal, "_queue": F.lit(0), "_usualness": -score}
-    )
-    queue = Timeline.of(scored, ["_queue"], ["_usualness", "player_id", "game_no"], repeats="absent")
+    score = F.sqrt(evidence * sum(size**2 for size in deviations.values()))
+    named = (F.struct(size.alias("size"), F.lit(s).alias("name")) for s, size in deviations.items())
+    return signals.withColumns({"score": F.round(score, 6), "reason": F.greatest(*named)["name"]})
+
+
+def rank_games(events: DataFrame) -> DataFrame:
+    """All games by ``place`` from the most unusual down, with a ``score`` and its ``reason``."""
+    signals = game_signals(events)
+    # All games share one key, which the timeline cuts into slices like any other large key.
+    keyed = materialize(signals.withColumn("_all", F.lit(0)))
+    scored = _scored(keyed).withColumn("_usualness", -F.col("score"))
+    queue = Timeline.of(scored, ["_all"], ["_usualness", "player_id", "game_no"], repeats="absent")
     ranked = queue.scan(place=total(F.lit(1))).rows
     return ranked.select("place", "score", "reason", *signals.columns)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.hashing import is_held_out
-from playledger.games.events import INPUTS, cleared_rows, is_type
+from playledger.games.events import DROPS, INPUTS, cleared_rows, is_type
 from playledger.models.logistic import LogisticModel, train_classifier
 from playledger.sources.scratch import scratch_folder
 from playledger.sources.store import Version
@@ -27,6 +27,7 @@ def log_input_gap() -> Column:
 def player_features(events: DataFrame) -> DataFrame:
     """Each player's rhythm, mix of keys and success, from two aggregations and no sort."""
     gap = log_input_gap()
+    timed = gap.isNotNull()
 
     def rate(what: Column, per: Column) -> Column:
         return F.count_if(what) / (F.count_if(per) + 1)
@@ -35,8 +36,8 @@ def player_features(events: DataFrame) -> DataFrame:
     return distinct.groupBy("player_id").agg(
         F.coalesce(F.avg(gap), F.lit(_USUAL_LOG_GAP)).alias("log_gap"),
         F.coalesce(F.stddev(gap), F.lit(_USUAL_LOG_GAP_SPREAD)).alias("log_gap_spread"),
-        rate(gap.isNotNull() & (F.col("dt_ms") < _REFLEX_MS), gap.isNotNull()).alias("reflex_share"),
-        *(rate(is_type(key), is_type(*INPUTS)).alias(f"{key}_share") for key in INPUTS[2:]),
+        rate(timed & (F.col("dt_ms") < _REFLEX_MS), timed).alias("reflex_share"),
+        *(rate(is_type(key), is_type(*INPUTS)).alias(f"{key}_share") for key in ("rotate", *DROPS)),
         rate(cleared_rows() > 0, is_type("lock")).alias("clear_share"),
         F.log1p(rate(is_type(*INPUTS), is_type("lock"))).alias("log_inputs_per_lock"),
     )

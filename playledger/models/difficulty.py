@@ -1,14 +1,15 @@
 """What the fall interval does to losing and to coming back, and which schedule would do better.
 
-Two models are fitted to people's games: the chance of losing with each piece, and the chance
-of playing again on one of the next days. Only skilled players reach the short intervals, so
-both allow for skill, measured on the player's *other* games. Candidate schedules are then
-scored by the games that the models expect under them.
-
-All games were played under one schedule, so the speed at which a game ended is just its length
-in other words, and as a feature it would take the credit for long games. The interval is
-therefore taken to affect returning only through how long games last and whether they are lost.
-The ranking says what to try in an experiment; its candidates stay within observed intervals.
+Only good players reach the short intervals, so a plain comparison finds that speed *prevents*
+losses. But that selection grows smoothly with the rows cleared, while speed jumps at each new
+tier. The losing model therefore gets smooth measures of progress, one of them the speed curve
+without its steps, and ``extra_speed``, what the steps add. Its weight is the effect of speed.
+
+The speed at which a game ended is just its length in other words, so the interval is taken to
+affect returning only through how long games last and whether they are lost.
+
+Candidate schedules are scored by the games that the two models expect under them. The ranking
+says what to try in an experiment, and ``conclusive`` whether the effect behind it is clear.
 """
 
 from dataclasses import astuple
@@ -21,14 +22,16 @@ from playledger.functions.constants import constant_rows
 from playledger.functions.tiers import GAME_SCHEME, ROW_POINTS, Schedule
 from playledger.games.events import RESETS, STOPS, cleared_rows, in_games, is_type, player_timeline
 from playledger.models.logistic import LogisticModel
-from playledger.operators.sequences import tiered_earnings
+from playledger.operators.sequences import holds
 from playledger.plans.skew import spread_join
+from playledger.plans.timeline import total
 from playledger.sources.scratch import materialize, scratch_folder
 from playledger.sources.store import Store, Version
 from playledger.sources.tables import GAME_EVENTS, PLAYERS
 
 RETURN_DAYS = 7
 
+# The candidates stay within the intervals that have been observed.
 SCHEDULE = ("start_ms", "step_ms", "floor_ms")
 CANDIDATES = tuple(product((600, 700, 800), (30, 50, 70, 90), (100, 200, 300)))
 
@@ -37,28 +40,49 @@ _PENALTY = 1e-4
 _PROJECTED_TIERS = 50
 _SKILL_BANDS_PER_UNIT = 4
 
-# Every rate of rows per piece starts from this much made-up play, so that none is zero.
+# A board hardly ever fills with this few pieces, whatever the speed.
+_SAFE_PIECES = 9
+
+# The middle of the first tier whose interval is at the floor; later rows are all alike.
+_ROWS_AT_FLOOR = 105
+
+# Every rate of rows per piece starts from this much assumed play, so that none is zero.
 _PRIOR_ROWS, _PRIOR_PIECES = 2, 10
 
 
-def _speed(interval_ms: Column) -> Column:
-    return F.log(GAME_SCHEME.schedule.start_ms / interval_ms)
+def _pace(total_rows: Column, schedule: Schedule = GAME_SCHEME.schedule) -> dict[str, Column]:
+    """The features of the losing model that follow from the number of rows cleared."""
+    in_use, tier_size = GAME_SCHEME.schedule, GAME_SCHEME.tier_size
+    # This curve goes through the middle of each step, so that the steps add nothing on average.
+    without_steps = in_use.interval_ms((total_rows + 0.5) / tier_size + 0.5)
+    interval_ms = schedule.interval_ms(GAME_SCHEME.tier(total_rows))
+    return {
+        "extra_speed": F.log(without_steps / interval_ms),
+        "smooth_speed": F.log(in_use.start_ms / without_steps),
+        "progress": F.least(total_rows / _ROWS_AT_FLOOR, F.lit(1)),
+        "at_floor": total_rows >= _ROWS_AT_FLOOR,
+    }
 
 
 def _rows_per_piece(rows: Column, pieces: Column) -> Column:
     return (rows + _PRIOR_ROWS) / (pieces + _PRIOR_PIECES)
 
 
-def tier_spells(events: DataFrame, players: DataFrame) -> DataFrame:
-    """One row per tier of each game by someone not known as a bot, with that player's ``skill``."""
-    relevant = events.where(is_type("lock", *RESETS, *STOPS))
-    games = in_games(player_timeline(relevant, "event_type", "cleared"))
-    running = tiered_earnings(games, cleared_rows(), within="game_no").rows
-    played_at = GAME_SCHEME.standing(F.col("total_units") - F.col("units"))
+def game_spells(events: DataFrame, players: DataFrame) -> DataFrame:
+    """One row per game and total of rows that it stood at, for players not known as bots.
+
+    ``skill`` is measured on the player's other games.
+    """
+    relevant, is_lock = events.where(is_type("lock", *RESETS, *STOPS)), is_type("lock")
+    running = in_games(player_timeline(relevant, "event_type", "cleared")).scan(
+        within="game_no", total_rows=total(cleared_rows()), piece_no=total(is_lock)
+    )
+    total_rows = F.least("total_rows", F.lit(_ROWS_AT_FLOOR)).alias("total_rows")
     spells = materialize(
-        running.groupBy(*_GAME, _speed(played_at["interval_ms"]).alias("speed")).agg(
-            F.count_if(is_type("lock")).alias("pieces"),
-            F.sum(F.least("units", F.lit(max(ROW_POINTS)))).alias("rows"),
+        running.rows.groupBy(*_GAME, total_rows).agg(
+            F.count_if(is_lock).alias("pieces"),
+            F.count_if(is_lock & (F.col("piece_no") > _SAFE_PIECES)).alias("risky_pieces"),
+            F.sum(F.least(cleared_rows(), F.lit(max(ROW_POINTS)))).alias("rows"),
             F.bool_or(is_type("game_over")).alias("lost"),
             F.max("ts").cast("date").alias("day"),
         )
@@ -74,11 +98,20 @@ def tier_spells(events: DataFrame, players: DataFrame) -> DataFrame:
     return spread_join(spells, people, ["player_id"], "inner").select(*spells.columns, skill)
 
 
-def fit_losing(spells: DataFrame) -> LogisticModel:
-    """The chance that a piece ends the game, by ``speed`` and ``skill``."""
-    outcomes = F.stack(F.lit(2), F.lit(True), F.col("lost").cast("long"), F.lit(False), "pieces")
-    trials = spells.select("speed", "skill", outcomes.alias("lost", "n")).where(F.col("n") > 0)
-    return LogisticModel.fit(trials, ["speed", "skill"], "lost", _PENALTY, weight=F.col("n"))
+def fit_losing(spells: DataFrame) -> tuple[LogisticModel, float | None]:
+    """The chance that a piece ends the game, and the standard error of speed's effect on it."""
+    n_lost, n, pace = F.col("lost").cast("long"), F.col("n"), _pace(F.col("total_rows"))
+    outcomes = F.stack(F.lit(2), F.lit(True), n_lost, F.lit(False), F.col("risky_pieces") - n_lost)
+    trials = materialize(
+        spells.where(F.col("risky_pieces") > 0)
+        .select("total_rows", F.round("skill", 1).alias("skill"), outcomes.alias("lost", "n"))
+        .groupBy("total_rows", "skill", "lost")
+        .agg(F.sum(n).alias("n"))
+        .where(n > 0)
+        .withColumns(pace)
+    )
+    model = LogisticModel.fit(trials, [*pace, "skill"], "lost", _PENALTY, n)
+    return model, model.standard_errors(trials, n).get("extra_speed")
 
 
 def _games(spells: DataFrame) -> DataFrame:
@@ -88,46 +121,60 @@ def _games(spells: DataFrame) -> DataFrame:
     )
 
 
-def fit_returning(spells: DataFrame) -> LogisticModel:
+def fit_returning(games: DataFrame) -> LogisticModel:
     """The chance of playing on one of the `RETURN_DAYS` after a game, by how that game ended.
 
     Games too close to the end of the log to tell are left out.
     """
-    last_day = F.lit(spells.agg(F.max("day")).first()[0]).cast("date")
-    days_away = F.datediff(F.lead("day").over(Window.partitionBy("player_id").orderBy("day")), "day")
-    returned = F.coalesce(days_away <= RETURN_DAYS, F.lit(False))
-    visits = spells.select("player_id", "day").distinct().withColumn("returned", returned)
+    last_day = F.lit(games.agg(F.max("day")).first()[0]).cast("date")
+    next_visit = F.lead("day").over(Window.partitionBy("player_id").orderBy("day"))
+    returned = holds(F.datediff(next_visit, "day") <= RETURN_DAYS)
+    visits = games.select("player_id", "day").distinct().withColumn("returned", returned)
     decided = visits.where(F.datediff(last_day, "day") >= RETURN_DAYS)
-    examples = spread_join(_games(spells), decided, ["player_id", "day"], "inner")
+    examples = spread_join(games, decided, ["player_id", "day"], "inner")
     examples = materialize(examples.withColumn("log_pieces", F.log1p("pieces")))
     return LogisticModel.fit(examples, ["skill", "lost", "log_pieces"], "returned", _PENALTY)
 
 
-def project_schedules(spells: DataFrame, losing: LogisticModel, returning: LogisticModel) -> DataFrame:
-    """Each candidate's expected ``mean_pieces``, ``loss_rate`` and ``return_rate`` per game."""
-    bands = _games(spells).groupBy(F.rint(F.col("skill") * _SKILL_BANDS_PER_UNIT).alias("band")).agg(
+def _skill_bands(games: DataFrame) -> DataFrame:
+    """Per band of skill: its games, the pieces that a tier lasts, and the chance of leaving."""
+    rows, pieces = F.sum("rows"), F.sum("pieces")
+    return games.groupBy(F.rint(F.col("skill") * _SKILL_BANDS_PER_UNIT).alias("band")).agg(
         F.count("*").alias("n_games"),
         F.avg("skill").alias("skill"),
-        (GAME_SCHEME.tier_size / _rows_per_piece(F.sum("rows"), F.sum("pieces"))).alias("tier_pieces"),
-        ((F.count_if(~F.col("lost")) + 1) / (F.sum("pieces") + _PRIOR_PIECES)).alias("leave_rate"),
+        (GAME_SCHEME.tier_size / _rows_per_piece(rows, pieces)).alias("tier_pieces"),
+        ((F.count_if(~F.col("lost")) + 1) / (pieces + _PRIOR_PIECES)).alias("leave_rate"),
     )
-    tier, tier_pieces = F.col("tier"), F.col("tier_pieces")
+
+
+def project_schedules(
+    games: DataFrame, losing: LogisticModel, returning: LogisticModel
+) -> DataFrame:
+    """Each candidate's expected ``mean_pieces``, ``loss_rate`` and ``return_rate`` per game.
+
+    After its safe opening a game ends at a steady rate per piece and tier, by a loss or by
+    leaving. That gives the share of games ending in each tier, over which outcomes are averaged.
+    """
+    tier, tier_pieces, end_rate = F.col("tier"), F.col("tier_pieces"), F.col("end_rate")
+    mid_tier = tier * GAME_SCHEME.tier_size - GAME_SCHEME.tier_size // 2
     tiers = (
-        bands.select("*", constant_rows(SCHEDULE, CANDIDATES))
+        _skill_bands(games)
+        .select("*", constant_rows(SCHEDULE, CANDIDATES))
         .withColumn("tier", F.explode(F.sequence(F.lit(1), F.lit(_PROJECTED_TIERS))))
-        .withColumn("speed", _speed(Schedule(*map(F.col, SCHEDULE)).interval_ms(tier)))
+        .withColumns(_pace(mid_tier, Schedule(*map(F.col, SCHEDULE))))
         .withColumn("end_rate", losing.probability() + F.col("leave_rate"))
     )
-    exposure = F.col("end_rate") * tier_pieces
+    risky_pieces = F.least(tier_pieces, F.greatest(tier * tier_pieces - _SAFE_PIECES, F.lit(0)))
+    exposure = end_rate * risky_pieces
     exposure_so_far = F.sum(exposure).over(Window.partitionBy(*SCHEDULE, "band").orderBy(tier))
     ending = F.col("n_games") * (F.exp(exposure - exposure_so_far) - F.exp(-exposure_so_far))
-    by_loss = 1 - F.col("leave_rate") / F.col("end_rate")
+    by_loss = 1 - F.col("leave_rate") / end_rate
     after_loss, after_leaving = (
         returning.probability(lost=F.lit(lost), log_pieces=F.log1p((tier - 0.5) * tier_pieces))
         for lost in (True, False)
     )
     outcomes = {
-        "mean_pieces": 1 / F.col("end_rate"),
+        "mean_pieces": _SAFE_PIECES + 1 / end_rate,
         "loss_rate": by_loss,
         "return_rate": by_loss * after_loss + (1 - by_loss) * after_leaving,
     }
@@ -146,22 +193,26 @@ def _ranked(projected: DataFrame) -> DataFrame:
 
 def run_difficulty_fit(spark: SparkSession, events: str, players: str, output: str) -> Version:
     """Publish the models ``losing`` and ``returning``, and the ranked candidate ``schedules``."""
-    spells = materialize(tier_spells(GAME_EVENTS.read(spark, events), PLAYERS.read(spark, players)))
-    losing, returning = fit_losing(spells), fit_returning(spells)
-    effects = {
-        "speed_effect_on_loss": F.lit(losing.weights["speed"]),
+    spells = materialize(game_spells(GAME_EVENTS.read(spark, events), PLAYERS.read(spark, players)))
+    games = _games(spells)
+    (losing, error), returning = fit_losing(spells), fit_returning(games)
+    effect = losing.weights["extra_speed"]
+    findings = {
+        "speed_effect_on_loss": F.lit(effect),
+        "speed_effect_error": F.lit(error).cast("double"),
+        "conclusive": F.lit(error is not None and abs(effect) > 2 * error),
         "loss_effect_on_return": F.lit(returning.weights["lost"]),
         "length_effect_on_return": F.lit(returning.weights["log_pieces"]),
     }
     with Store(spark, output).publish() as version:
         losing.write(version, "losing")
         returning.write(version, "returning")
-        schedules = _ranked(project_schedules(spells, losing, returning))
-        version.write("schedules", schedules.withColumns(effects))
+        schedules = _ranked(project_schedules(games, losing, returning))
+        version.write("schedules", schedules.withColumns(findings))
     return version
 
 
 def schedule_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schedules that `run_difficulty_fit` writes."""
+    """Other fall schedules, ranked by how many players they are expected to bring back."""
     inputs = GAME_EVENTS.path(data_dir), PLAYERS.path(data_dir)
     return run_difficulty_fit(spark, *inputs, scratch_folder(spark, "difficulty")).read("schedules")

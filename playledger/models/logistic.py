@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import log
+from itertools import product
+from math import log, sqrt
 from typing import Self
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -63,6 +65,18 @@ class LogisticModel:
         """`probability`, to as many digits as are the same on every run."""
         return F.round(self.probability(), _SCORE_DIGITS)
 
+    def standard_errors(self, examples: DataFrame, weight: Column) -> dict[str, float]:
+        """The standard error of each weight that the examples determine at all."""
+        terms = [F.lit(1.0), *(F.col(name).cast("double") for name in self.weights)]
+        variance = weight * self.probability() * (1 - self.probability())
+        sums = (F.sum(F.col("_variance") * a * b) for a, b in product(terms, terms))
+        summed = examples.withColumn("_variance", variance).agg(*sums).first()
+        information = np.reshape([value or 0.0 for value in summed], (len(terms), len(terms)))
+        covariance = np.linalg.pinv(information, rtol=1e-12)
+        determined = np.isclose((covariance @ information).diagonal(), 1)
+        numbered = enumerate(self.weights, start=1)
+        return {name: sqrt(covariance[i, i]) for i, name in numbered if determined[i]}
+
     def write(self, version: Version, table: str = "model") -> None:
         """Store the model in a version that is being published."""
         rows = [(_INTERCEPT, self.intercept), *self.weights.items()]
@@ -76,7 +90,7 @@ class LogisticModel:
 
 
 def held_out_quality(scored: DataFrame, label: str, score: str) -> DataFrame:
-    """One row on the labelled held-out examples: counts, Brier score and area under the ROC curve."""
+    """Counts, Brier score and area under the ROC curve of the labelled held-out examples."""
     tested = scored.where("held_out").dropna(subset=label)
     tested = tested.select(F.col(label).cast("double").alias("label"), score)
     area = BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(tested)

@@ -5,7 +5,7 @@ One that was seen too rarely falls back to a shorter one. Unknown types share on
 the model has under a thousand rows however large the log is, and can be broadcast.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.hashing import is_held_out
@@ -41,7 +41,7 @@ def event_contexts(events: DataFrame) -> DataFrame:
     )
 
 
-def _context_keys() -> list:
+def _context_keys() -> list[Column]:
     """The context and each of its fallbacks as a string, longest first."""
     return [F.concat_ws(" ", *_CONTEXT[:n]) for n in range(len(_CONTEXT), 0, -1)]
 
@@ -85,7 +85,8 @@ def _quality(predictions: DataFrame) -> DataFrame:
 
 def run_next_event_training(spark: SparkSession, events: str, output: str) -> Version:
     """Publish the ``model``, its ``predictions`` for all events and its held-out ``quality``."""
-    examples = materialize(event_contexts(GAME_EVENTS.read(spark, events)).dropna(subset="next_type"))
+    contexts = event_contexts(GAME_EVENTS.read(spark, events))
+    examples = materialize(contexts.dropna(subset="next_type"))
     with Store(spark, output).publish() as version:
         model = version.write("model", fit(examples.where(~F.col("held_out"))))
         predictions = version.write("predictions", predict(model, examples).drop(*_CONTEXT))

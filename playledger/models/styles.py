@@ -31,7 +31,7 @@ _SEEDS = (1, 2, 3, 4)
 def key_shares(events: DataFrame) -> DataFrame:
     """Each player's ``n_inputs`` and the shares of them that the kinds of key take."""
     inputs = events.where(is_type(*INPUTS)).select("event_id", "player_id", "event_type").distinct()
-    shares = ((F.count_if(is_type(*keys)) / F.count("*")).alias(name) for name, keys in SHARES.items())
+    shares = (F.avg(is_type(*keys).cast("int")).alias(name) for name, keys in SHARES.items())
     return inputs.groupBy("player_id").agg(F.count("*").alias("n_inputs"), *shares)
 
 

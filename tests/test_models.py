@@ -4,6 +4,8 @@ from datetime import datetime, timedelta
 from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,53 +103,83 @@ def test_styles_are_tight_clusters_around_their_stored_centres(spark, medium, tm
     assert centres == pytest.approx(means, abs=0.001)
 
 
-def played_game(dice, player_id, day, loss_chance, key_gaps_ms=(150, 400)):
-    """A made-up game that is lost with a chance per piece that depends on its fall interval."""
-    steps, units = [("start", 0, None)], 0
-    while len(steps) < 20 or dice.random() > loss_chance(max(100, 800 - 70 * (units // 10))):
-        cleared = dice.choice([0, 1, 2])
-        steps += [("left", dice.randint(*key_gaps_ms), None), ("lock", 100, cleared)]
-        units += cleared
-    ts = NOON + timedelta(days=day)
+def played_game(dice, player_id, key_gaps_ms=(150, 400), clock_rate=1):
+    """The events of a made-up game."""
+    steps = [("start", 0, None)]
+    while len(steps) < 20 or dice.random() > 0.03:
+        steps += [("left", dice.randint(*key_gaps_ms), None), ("lock", 100, dice.randrange(3))]
+    ts = NOON
     for event_type, dt_ms, cleared in [*steps, ("game_over", 1, None)]:
-        ts += timedelta(milliseconds=dt_ms)
+        ts += timedelta(milliseconds=dt_ms / clock_rate)
         what = {"event_type": event_type, "dt_ms": dt_ms, "cleared": cleared}
         yield {"event_id": dice.getrandbits(60), "player_id": player_id, "ts": ts, **what}
 
 
 @pytest.mark.usefixtures("small_slices")
-def test_a_planted_cheat_is_the_most_unusual_game(spark, tmp_path):
+def test_planted_cheats_rank_above_a_garbled_event(spark, tmp_path):
     dice = Random(2)
-    events = [e for player in range(80) for e in played_game(dice, player, 0, lambda _: 0.03)]
-    events += played_game(dice, 99, 0, lambda _: 0.03, key_gaps_ms=(16, 17))
+    events = [event for player_id in range(80) for event in played_game(dice, player_id)]
+    events[1]["dt_ms"], events[2]["cleared"] = 2**31 - 1, 99
+    events += played_game(dice, 98, clock_rate=0.5)
+    events += played_game(dice, 99, key_gaps_ms=(16, 17))
     ranked = anomalies.unusual_games(spark, write_tables(tmp_path, {t.GAME_EVENTS: events}))
     queue = ranked.sort("place").collect()
 
-    assert [game.place for game in queue] == list(range(1, 82))
+    assert [game.place for game in queue] == list(range(1, 83))
     assert [game.score for game in queue] == sorted((game.score for game in queue), reverse=True)
-    assert (queue[0].player_id, queue[0].reason) == (99, "key_pace")
+    reasons = {game.player_id: game.reason for game in queue[:2]}
+    assert reasons == {98: "clock_drift", 99: "key_pace"}
+
+
+def write_world(folder, effect_of_speed, ace_share):
+    """Made-up games whose chance of a loss is speed to a power; returns their mean length.
+
+    Aces lose far less often than others, and people come back the next day after long games.
+    """
+    dice, n_games, n_pieces = np.random.default_rng(4), 40_000, 250
+    cleared = dice.integers(3, size=(n_games, n_pieces), dtype=np.int32)
+    speed = 800 / np.maximum(100, 800 - 70 * (cleared.cumsum(axis=1) // 10))
+    care = np.where(dice.random((n_games, 1)) < ace_share, 0.004, 0.03)
+    loses = dice.random(speed.shape) < care * speed**effect_of_speed
+    loses[:, :9], loses[:, -1] = False, True
+    lengths = loses.argmax(axis=1) + 1
+    returns = dice.random(n_games) < lengths / 150
+    players = np.append(0, (~returns).cumsum()[:-1])
+    days = np.arange(n_games) - np.searchsorted(players, players) + players % 20
+
+    # Step 0 is the start, and the step after the last piece is the end.
+    game, step = np.nonzero(np.arange(n_pieces + 2) <= lengths[:, None] + 1)
+    ending = np.where(lengths[game] == n_pieces, "quit", "game_over")
+    events = {
+        "event_id": np.arange(len(game)),
+        "player_id": players[game],
+        "ts": np.datetime64(NOON) + (days[game] * 86_400 + step).astype("timedelta64[s]"),
+        "event_type": np.where(step == 0, "start", np.where(step > lengths[game], ending, "lock")),
+        "cleared": cleared[game, (step - 1) % n_pieces],
+    }
+    pq.write_table(pa.table(events), t.GAME_EVENTS.path(write_tables(folder, {t.PLAYERS: []})))
+    return lengths.mean()
 
 
 def test_a_planted_effect_of_speed_is_recovered(spark, tmp_path):
-    dice, events = Random(4), []
-    for player_id in range(250):
-        for day in range(0, 21, 3):
-            game = list(played_game(dice, player_id, day, lambda interval: 0.01 * 800 / interval))
-            events += game
-            # In this made-up world, people come back after long games.
-            if dice.random() > len(game) / 150:
-                break
-    data_dir = write_tables(tmp_path, {t.GAME_EVENTS: events, t.PLAYERS: []})
-    schedules = difficulty.schedule_proposals(spark, data_dir).collect()
+    mean_pieces = write_world(tmp_path, effect_of_speed=1, ace_share=0)
+    schedules = difficulty.schedule_proposals(spark, str(tmp_path)).collect()
     [in_use], [proposed] = ([s for s in schedules if s[flag]] for flag in ("in_use", "proposed"))
 
-    types = [event["event_type"] for event in events]
     assert in_use.speed_effect_on_loss == pytest.approx(1.1, abs=0.3)
-    assert in_use.mean_pieces == pytest.approx(types.count("lock") / types.count("start"), rel=0.1)
+    assert in_use.conclusive
+    assert in_use.mean_pieces == pytest.approx(mean_pieces, rel=0.1)
     assert proposed.mean_pieces > in_use.mean_pieces
     assert proposed.return_rate > in_use.return_rate
 
 
+def test_that_only_aces_get_far_is_not_taken_for_an_effect_of_speed(spark, tmp_path):
+    write_world(tmp_path, effect_of_speed=0, ace_share=0.2)
+    found = difficulty.schedule_proposals(spark, str(tmp_path)).first()
+    assert found.speed_effect_error < 0.25
+    assert not found.conclusive
+
+
 @pytest.mark.parametrize(
     ("query", "is_sound"),
     [
