@@ -33,7 +33,9 @@ def _audited(cells: DataFrame, boards: DataFrame, kinds: DataFrame) -> DataFrame
     return checked.select(*cells.columns, status.alias("status"), "count")
 
 
-def run_board_audit(spark: SparkSession, cells: str, boards: str, kinds: str, output: str) -> Version:
+def run_board_audit(
+    spark: SparkSession, cells: str, boards: str, kinds: str, output: str
+) -> Version:
     """Separate exported cells that a real grid could hold from those it could not.
 
     Publishes ``cells``, the clean ones, and ``quarantine``, the others with a ``status``
@@ -44,7 +46,9 @@ def run_board_audit(spark: SparkSession, cells: str, boards: str, kinds: str, ou
     )
     is_ok, copies = F.col("status") == "ok", F.col("count")
     faulty = audited.where(~is_ok).withColumn("n_rows", F.lit(1))
-    repeats = audited.where(copies > 1).withColumns({"status": F.lit("repeated"), "n_rows": copies - 1})
+    repeats = audited.where(copies > 1).withColumns(
+        {"status": F.lit("repeated"), "n_rows": copies - 1}
+    )
     with cached(audited), Store(spark, output).publish() as version:
         version.write("cells", audited.where(is_ok).drop("status", "count"))
         version.write("quarantine", faulty.unionByName(repeats).drop("count"))
@@ -78,7 +82,7 @@ def validity_intervals(cells: DataFrame, writes: DataFrame) -> DataFrame:
 
 
 def run_cell_history(spark: SparkSession, cells: str, writes: str, output: str) -> Version:
-    """Publish ``history``, the `validity_intervals` in which any cell can be looked up at any time."""
+    """Publish ``history``, the `validity_intervals` that say what any cell held at any time."""
     history = validity_intervals(BOARD_CELLS.read(spark, cells), CELL_WRITES.read(spark, writes))
     with Store(spark, output).publish() as version:
         version.write("history", history)

@@ -40,9 +40,10 @@ def compacted_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_profile(boards: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add ``n_cells``, ``max_height``, ``total_height``, ``n_holes`` and ``bumpiness`` to boards."""
+    """Add ``n_cells``, ``max_height``, ``total_height``, ``n_holes`` and ``bumpiness``."""
     heights, pairs = F.col("heights"), BOARD.n_lanes - 1
-    steps = F.zip_with(F.slice(heights, 1, pairs), F.slice(heights, 2, pairs), lambda a, b: F.abs(a - b))
+    neighbours = F.slice(heights, 1, pairs), F.slice(heights, 2, pairs)
+    steps = F.zip_with(*neighbours, lambda left, right: F.abs(left - right))
     measured = slots.with_lanes(boards, cells, "board_id").withColumns(
         {
             "heights": BOARD.heights(F.col("lanes")),
@@ -87,10 +88,11 @@ def free_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch of free lanes in a partly filled row, and whether it is open to the top."""
     packed = slots.pack_rows(BOARD_CELLS.load(spark, data_dir), "board_id")
     row, lane = F.col("row"), F.col("first_lane")
+    rows_above = F.slice("rows", 1, F.col("pos"))
     rows = (
         packed.select("*", F.posexplode("rows").alias("pos", "row"))
         .where(row != 0)
-        .select("board_id", "pos", "row", bits.union(F.slice("rows", 1, F.col("pos"))).alias("roof"))
+        .select("board_id", "pos", "row", bits.union(rows_above).alias("roof"))
     )
     starts = bits.without(F.shiftleft(row, 1).bitwiseOR(1), row)
     n_lanes = bits.smallest(bits.shift_right(row.bitwiseOR(1 << BOARD.n_lanes), lane))

@@ -67,7 +67,9 @@ def _settled_cells(dropped: DataFrame, cells: DataFrame) -> DataFrame:
     return compacted.join(landed, "board_id", "left_semi").drop("old_pos")
 
 
-def run_board_settle(spark: SparkSession, boards: str, cells: str, kinds: str, output: str) -> Version:
+def run_board_settle(
+    spark: SparkSession, boards: str, cells: str, kinds: str, output: str
+) -> Version:
     """Drop every saved board's piece, remove full rows, score them and test the next piece.
 
     Publishes ``scores`` and ``cells``, and quarantines ``unfit_boards`` and ``outside_cells``.
@@ -75,10 +77,11 @@ def run_board_settle(spark: SparkSession, boards: str, cells: str, kinds: str, o
     """
     saved, stored = BOARDS.read(spark, boards), BOARD_CELLS.read(spark, cells)
     dropped = drop_pieces(saved, stored, PIECE_KINDS.read(spark, kinds))
+    unfit = dropped.where(F.col("landed").isNull()).select(*saved.columns)
     with cached(dropped), Store(spark, output).publish() as version:
         version.write("scores", dropped.select(*_SCORE_COLUMNS))
         version.write("cells", _settled_cells(dropped, stored))
-        version.write("unfit_boards", dropped.where(F.col("landed").isNull()).select(*saved.columns))
+        version.write("unfit_boards", unfit)
         version.write("outside_cells", stored.where(~BOARD.contains(F.col("pos"), F.col("lane"))))
     return version
 

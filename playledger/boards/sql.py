@@ -6,7 +6,8 @@ These work on one row per cell, where the library works on packed boards.
 ON_BOARD = "pos BETWEEN 0 AND 19 AND lane BETWEEN 0 AND 9"
 
 COVERED = """(
-    SELECT * EXCLUDE (shape, line, entry, pos, lane), pos::BIGINT + i AS pos, lane::BIGINT + j AS lane
+    SELECT * EXCLUDE (shape, line, entry, pos, lane),
+           pos::BIGINT + i AS pos, lane::BIGINT + j AS lane
     FROM (
         SELECT *, generate_subscripts(line, 1) - 1 AS j, unnest(line) AS entry
         FROM (
@@ -24,7 +25,8 @@ dense AS (
     SELECT board_id, pos, lane, kind IS NOT NULL AS occupied, coalesce(kind, '.') AS kind
     FROM (
         SELECT board_id, (n // 10)::INT AS pos, (n % 10)::INT AS lane
-        FROM (SELECT board_id, unnest(range(200)) AS n FROM (SELECT DISTINCT board_id FROM {{source}}))
+        FROM (SELECT board_id, unnest(range(200)) AS n
+              FROM (SELECT DISTINCT board_id FROM {{source}}))
     ) LEFT JOIN cells USING (board_id, pos, lane)
 )"""
 
@@ -40,13 +42,16 @@ blocked AS (
     GROUP BY claim_id
 ),
 answers AS (
-    SELECT *, list_filter([0, -1, 1, -2, 2], lambda s: s NOT IN coalesce(shifts, []))[1] AS lane_shift
+    SELECT *, [s FOR s IN [0, -1, 1, -2, 2] IF s NOT IN coalesce(shifts, [])][1] AS lane_shift
     FROM piece_claims LEFT JOIN blocked USING (claim_id)
 ),
-fitting AS (SELECT * FROM covered WHERE claim_id IN (SELECT claim_id FROM answers WHERE lane_shift = 0))"""
+fitting AS (
+    SELECT * FROM covered WHERE claim_id IN (SELECT claim_id FROM answers WHERE lane_shift = 0)
+)"""
 
 CLAIMED_CELLS = f"""
-SELECT claim_id, board_id, pos AS cell_pos, lane AS cell_lane FROM {COVERED.format(source="piece_claims")}
+SELECT claim_id, board_id, pos AS cell_pos, lane AS cell_lane
+FROM {COVERED.format(source="piece_claims")}
 """
 
 CLAIM_VERDICTS = f"""
@@ -57,7 +62,8 @@ CLAIM_SHIFTS = f"WITH {CLAIMS_CTE} SELECT DISTINCT claim_id, lane_shift FROM ans
 
 CLAIM_SLACK = f"""
 WITH {CLAIMS_CTE}
-SELECT claim_id, min(coalesce(b.pos, 20) - c.pos - 1) AS slack, min(c.pos - i) + slack AS landing_pos
+SELECT claim_id, min(coalesce(b.pos, 20) - c.pos - 1) AS slack,
+       min(c.pos - i) + slack AS landing_pos
 FROM fitting c LEFT JOIN cells b ON b.board_id = c.board_id AND b.lane = c.lane AND b.pos > c.pos
 GROUP BY claim_id
 """
@@ -178,7 +184,8 @@ WITH {_SAVED_DENSE},
 platforms AS (
     SELECT board_id,
            coalesce(nullif(translate(trim(platform, ' '),
-               'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ''), 'unknown') AS platform
+               'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+           ), ''), 'unknown') AS platform
     FROM boards LEFT JOIN players USING (player_id)
 )
 SELECT platform, pos, lane, count(*) AS n_boards, count(*) FILTER (occupied) AS n_occupied,
@@ -196,7 +203,8 @@ marked AS (
     FROM dense
     QUALIFY bool_or(occupied) OVER (PARTITION BY board_id, pos) AND NOT occupied
 )
-SELECT board_id, pos, min(lane) AS first_lane, count(*)::INT AS n_lanes, NOT bool_or(roofed) AS open_above
+SELECT board_id, pos, min(lane) AS first_lane, count(*)::INT AS n_lanes,
+       NOT bool_or(roofed) AS open_above
 FROM marked
 GROUP BY board_id, pos, run
 """
@@ -221,7 +229,8 @@ piece AS (
     SELECT board_id, kind, origin, i AS pos, origin + j AS lane
     FROM (
         SELECT *, unnest(range(-widest, 10)) AS origin
-        FROM (SELECT *, max(j) OVER (PARTITION BY board_id) AS widest FROM {COVERED.format(source="boards")})
+        FROM (SELECT *, max(j) OVER (PARTITION BY board_id) AS widest
+              FROM {COVERED.format(source="boards")})
     )
 ), {_DROPS},
 options AS (
@@ -245,7 +254,9 @@ SETTLED_CELLS = f"WITH {_SETTLED} SELECT board_id, pos, lane::INT AS lane, kind
 
 SETTLED_BOARDS = f"""
 WITH {_SETTLED},
-entering AS (SELECT kind, shape, 0 AS pos, 5 - coalesce(len(shape[1]), 0) // 2 AS lane FROM piece_kinds),
+entering AS (
+    SELECT kind, shape, 0 AS pos, 5 - coalesce(len(shape[1]), 0) // 2 AS lane FROM piece_kinds
+),
 can_enter AS (
     SELECT b.board_id
     FROM boards b

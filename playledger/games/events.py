@@ -19,7 +19,9 @@ EVENT_TYPES = (*RESETS, *INPUTS, "other_key", "lock", *STOPS)
 KINDS = ("I", "J", "L", "O", "S", "T", "Z")
 
 EVENT_ORDER = ("ts", "event_id")
-SCORING_SCHEMA = "player_id bigint, ts timestamp_ntz, event_id bigint, event_type string, cleared int"
+SCORING_SCHEMA = (
+    "player_id bigint, ts timestamp_ntz, event_id bigint, event_type string, cleared int"
+)
 
 
 def is_type(*event_types: str) -> Column:
@@ -42,7 +44,9 @@ def affects_score() -> Column:
     return is_type(*RESETS, *STOPS) | (is_type("lock") & (F.col("cleared") > 0))
 
 
-def player_timeline(events: DataFrame, *columns: str, sized_like: DataFrame | None = None) -> Timeline:
+def player_timeline(
+    events: DataFrame, *columns: str, sized_like: DataFrame | None = None
+) -> Timeline:
     """Each player's distinct events in order, with only the given columns beside the keys."""
     narrow = events.select("player_id", *EVENT_ORDER, *columns)
     return Timeline.of(narrow, ["player_id"], EVENT_ORDER, sized_like=sized_like)
@@ -59,7 +63,8 @@ def scoring_events(events: DataFrame) -> DataFrame:
     A player's first event is kept whatever it is, because it opens game 0 unless it is a reset.
     """
     narrow = events.select("player_id", *EVENT_ORDER, "event_type", "cleared")
-    return narrow.where(affects_score()).unionByName(first_per_key(narrow, ["player_id"], EVENT_ORDER))
+    first_events = first_per_key(narrow, ["player_id"], EVENT_ORDER)
+    return narrow.where(affects_score()).unionByName(first_events)
 
 
 def scoring_games(events: DataFrame) -> Timeline:

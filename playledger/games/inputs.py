@@ -23,13 +23,11 @@ def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how quickly each event type follows each other, within a run of the program."""
     typed = GAME_EVENTS.load(spark, data_dir).where(F.col("event_type").isNotNull())
     paired = with_next(player_timeline(typed, "event_type"), ["event_type", "ts"]).rows
+    gap_us = elapsed(F.col("ts"), F.col("next_ts"), MICROSECOND)
     pairs = (
         paired.where(F.col("next_event_type") != "start")
         .groupBy(F.col("event_type").alias("from_type"), F.col("next_event_type").alias("to_type"))
-        .agg(
-            F.count("*").alias("n_pairs"),
-            (F.avg(elapsed(F.col("ts"), F.col("next_ts"), MICROSECOND)) / 1000).alias("mean_gap_ms"),
-        )
+        .agg(F.count("*").alias("n_pairs"), (F.avg(gap_us) / 1000).alias("mean_gap_ms"))
     )
     share = F.col("n_pairs") / F.sum("n_pairs").over(Window.partitionBy("from_type"))
     return pairs.select("from_type", "to_type", "n_pairs", share.alias("share"), "mean_gap_ms")
@@ -59,10 +57,11 @@ def _sequence_parts(events: DataFrame) -> DataFrame:
     timeline = player_timeline(relevant, "event_type", "kind").scan(ahead=upcoming(boundary))
     closer = F.coalesce(boundary, "ahead")
     assigned = timeline.with_columns(lock_id=closer.event_id, piece=closer.kind)
+    pressed = F.when(is_type(*INPUTS), F.col("event_type"))
     return assigned.where(F.col("piece").isNotNull()).per_slice(
         ["lock_id", "piece"],
-        F.count_if(is_type(*INPUTS)).alias("length"),
-        _joined_in_order(timeline.place, F.when(is_type(*INPUTS), F.col("event_type"))).alias("part"),
+        F.count(pressed).alias("length"),
+        _joined_in_order(timeline.place, pressed).alias("part"),
     )
 
 

@@ -55,8 +55,8 @@ earlier AS (
     WHERE next_week IS NOT NULL
 )
 SELECT load_week, player_id, game_no,
-       CASE WHEN e.points IS NULL THEN 'insert' WHEN g.points IS NULL THEN 'delete' ELSE 'update' END
-           AS change_type,
+       CASE WHEN e.points IS NULL THEN 'insert' WHEN g.points IS NULL THEN 'delete'
+            ELSE 'update' END AS change_type,
        g.total_units, g.points
 FROM games g FULL JOIN earlier e USING (load_week, player_id, game_no)
 WHERE g.points IS DISTINCT FROM e.points OR g.total_units IS DISTINCT FROM e.total_units
@@ -68,7 +68,8 @@ COUNTED_EVENTS = f"WITH {ALL_GAMES_CTE} SELECT event_id, player_id, ts, event_ty
 
 ENRICHED_LOCKS = f"""
 SELECT event_id, k.kind IS NOT NULL AS known_kind,
-       coalesce(colour.r, 40) AS red, coalesce(colour.g, 40) AS green, coalesce(colour.b, 40) AS blue,
+       coalesce(colour.r, 40) AS red, coalesce(colour.g, 40) AS green,
+       coalesce(colour.b, 40) AS blue,
        {_RATE.format("cleared")}::BIGINT AS base_points
 FROM {_LOCKS} l LEFT JOIN piece_kinds k ON l.kind = k.kind
 """
@@ -99,7 +100,9 @@ WINDOW player AS (PARTITION BY player_id ORDER BY ts, event_id)
 
 DAILY_LEADERBOARD = f"""
 WITH {ALL_GAMES_CTE},
-best AS (SELECT started_at::DATE AS game_day, player_id, max(points) AS points FROM games GROUP BY ALL)
+best AS (
+    SELECT started_at::DATE AS game_day, player_id, max(points) AS points FROM games GROUP BY ALL
+)
 SELECT game_day,
        (row_number() OVER (PARTITION BY game_day ORDER BY points DESC, player_id))::INT AS place,
        player_id, points, handle
@@ -130,7 +133,8 @@ locks AS (
     FROM counted WHERE event_type = 'lock'
 ),
 clears AS (
-    SELECT *, lock_no - row_number() OVER (PARTITION BY player_id, game_no ORDER BY lock_no) AS island
+    SELECT *,
+           lock_no - row_number() OVER (PARTITION BY player_id, game_no ORDER BY lock_no) AS island
     FROM locks WHERE units > 0
 )
 SELECT arg_min(event_id, lock_no) AS first_event_id, arg_max(event_id, lock_no) AS last_event_id,

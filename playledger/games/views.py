@@ -22,10 +22,12 @@ def _locks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_locks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lock with its piece's colour and its base points; unknown pieces are grey."""
-    catalogue = PIECE_KINDS.load(spark, data_dir).select("kind", F.lit(True), "colour.*")
+    catalogue = PIECE_KINDS.load(spark, data_dir).selectExpr(
+        "kind", "true AS known_kind", "colour.r AS red", "colour.g AS green", "colour.b AS blue"
+    )
     defaults = {"known_kind": False, **DEFAULT_COLOUR}
-    locks = _locks(spark, data_dir).select("event_id", "kind", "cleared")
-    enriched = lookup_default(locks.distinct(), catalogue.toDF("kind", *defaults), ["kind"], defaults)
+    locks = _locks(spark, data_dir).select("event_id", "kind", "cleared").distinct()
+    enriched = lookup_default(locks, catalogue, ["kind"], defaults)
     base_points = GAME_SCHEME.rate(F.col("cleared")).alias("base_points")
     return enriched.select("event_id", *defaults, base_points)
 
@@ -47,7 +49,9 @@ def counted_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifetime_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each lock, the player's rows, points, tier and interval if games never reset them."""
     accrued = tiered_accrual(player_timeline(_locks(spark, data_dir), "cleared"), F.col("cleared"))
-    return accrued.rows.select("event_id", "player_id", "total_units", "points", "tier", "interval_ms")
+    return accrued.rows.select(
+        "event_id", "player_id", "total_units", "points", "tier", "interval_ms"
+    )
 
 
 def next_locks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ def _if_few(states: range) -> range | None:
     return states if states.stop - states.start <= _MAX_TABULATED_STATES else None
 
 
-def bounded_balance(timeline: Timeline, delta: Column, start: int, low: int, high: int) -> DataFrame:
+def bounded_balance(
+    timeline: Timeline, delta: Column, start: int, low: int, high: int
+) -> DataFrame:
     """Apply each key's changes in order, refusing whole any that would leave ``low..high``.
 
     Returns the keys with ``balance``, ``n_applied`` and ``n_refused``. A null ``delta`` is no

@@ -62,7 +62,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(F.max_by, rows, keys, order)
 
 
-def upsert(base: DataFrame, updates: DataFrame, on: Sequence[str], order: Sequence[str]) -> DataFrame:
+def upsert(
+    base: DataFrame, updates: DataFrame, on: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """``base`` after a log of keyed writes: new keys are inserted and the last write wins.
 
     A written null overwrites like any other value. One aggregation does it, with no join.

@@ -32,7 +32,7 @@ def prompt_timeline(attempts: DataFrame, *columns: str) -> Timeline:
 
 
 def tries(timeline: Timeline) -> Timeline:
-    """The attempts that a prompt reads, which end with its first valid one, and their ``try_no``."""
+    """The attempts that a prompt reads, up to its first valid one, with their ``try_no``."""
     is_valid = F.col("is_valid")
     counted = timeline.scan(try_no=total(F.lit(1)), _n_valid=total(is_valid))
     return counted.where(F.col("_n_valid") == is_valid.cast("long")).drop("_n_valid")

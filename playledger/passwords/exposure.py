@@ -25,7 +25,8 @@ RECENT_DAYS = 7
 
 def _passwords(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts = valid(PASSWORD_ATTEMPTS.load(spark, data_dir))
-    return attempts.select(digest(F.col("candidate")).alias("digest"), "player_id", "attempt_id", "ts")
+    password = digest(F.col("candidate")).alias("digest")
+    return attempts.select(password, "player_id", "attempt_id", "ts")
 
 
 def reused_passwords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def run_password_setup(spark: SparkSession, attempts: str, output: str) -> Versi
 
 
 def run_policy_split(spark: SparkSession, attempts: str, output: str) -> Version:
-    """Route every row, repeats included, to ``accepted`` or, with its broken rules, ``rejected``."""
+    """Route every row, repeats too, to ``accepted`` or, with its broken rules, ``rejected``."""
     accepted, rejected = split_by_policy(PASSWORD_ATTEMPTS.read(spark, attempts), "candidate")
     with Store(spark, output).publish() as version:
         version.write("accepted", accepted.drop("candidate"))

@@ -68,11 +68,16 @@ def violation_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each rule, how often the next try fixes it, still breaks it or newly breaks it."""
     timeline = prompt_timeline(PASSWORD_ATTEMPTS.load(spark, data_dir), "violations")
     rejected = take_until(with_next(timeline, ["violations"]), F.col("is_valid")).rows
-    pairs = rejected.dropna(subset="next_violations").groupBy("violations", "next_violations").count()
+    both_tries = ["violations", "next_violations"]
+    pairs = rejected.dropna(subset=both_tries).groupBy(*both_tries).count()
 
     def tally(rule: str) -> Column:
-        before, after = (F.array_contains(F.split(c, ","), rule) for c in pairs.columns[:2])
-        cases = {"n_fixed": before & ~after, "n_kept": before & after, "n_introduced": ~before & after}
+        before, after = (F.array_contains(F.split(c, ","), rule) for c in both_tries)
+        cases = {
+            "n_fixed": before & ~after,
+            "n_kept": before & after,
+            "n_introduced": ~before & after,
+        }
         counts = (
             F.coalesce(F.sum(F.when(case, F.col("count"))), F.lit(0)).alias(name)
             for name, case in cases.items()

@@ -99,7 +99,9 @@ pairs AS (
     SELECT a.broken AS earlier, b.broken AS later
     FROM tries a JOIN tries b ON a.prompt_id = b.prompt_id AND a.try_no + 1 = b.try_no
 ),
-rules AS (SELECT unnest(['length', 'lower', 'upper', 'digit', 'special', 'alphabet', 'null']) AS rule)
+rules AS (
+    SELECT unnest(['length', 'lower', 'upper', 'digit', 'special', 'alphabet', 'null']) AS rule
+)
 SELECT rule,
        count(*) FILTER (rule IN earlier AND rule NOT IN later) AS n_fixed,
        count(*) FILTER (rule IN earlier AND rule IN later) AS n_kept,
@@ -156,7 +158,8 @@ words AS (
     FROM lines WHERE echoed
 ),
 own AS (
-    SELECT player_id, password, min(attempt_id) AS attempt_id FROM attempts WHERE is_valid GROUP BY ALL
+    SELECT player_id, password, min(attempt_id) AS attempt_id
+    FROM attempts WHERE is_valid GROUP BY ALL
 )
 SELECT line_id, player_id, count(*) AS n_hits, min(attempt_id) AS min_attempt_id
 FROM words JOIN own USING (player_id, password)

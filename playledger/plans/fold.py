@@ -170,7 +170,8 @@ def _relayed_entries(
         paths.append(filesystem.join(folder, f"entries-{number}"))
         states.withColumn(SLICE, F.lit(number)).write.parquet(paths[-1])
         entries = spark.read.schema(states.schema).parquet(paths[-1])
-        rows = join_bounded(stored.where(F.col(SLICE) == number).drop(_ENTRY), entries, keys, "left")
+        this_slice = stored.where(F.col(SLICE) == number).drop(_ENTRY)
+        rows = join_bounded(this_slice, entries, keys, "left")
         exits = _trace(rows, keys, order, machine, keys).where(F.col("final_state").isNotNull())
         states = join_bounded(entries, exits, keys, "left").select(
             *keys, F.coalesce("final_state", _ENTRY).alias(_ENTRY)

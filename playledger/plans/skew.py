@@ -36,7 +36,7 @@ def _sample(rows: DataFrame, slice_rows: int | None) -> tuple[DataFrame, int] |
 
 def _pinned(rows: DataFrame) -> DataFrame | None:
     """Fix what a sample found, so that every use and every retry sees the same layout."""
-    found = rows.toArrow().slice(0, MAX_SLICES)
+    found = rows.limit(MAX_SLICES).toArrow()
     return rows.sparkSession.createDataFrame(found, rows.schema) if len(found) else None
 
 

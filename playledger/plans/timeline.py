@@ -133,21 +133,20 @@ class Timeline:
         keys, order = tuple(keys), tuple(order)
         cuts = cut_points(rows if sized_like is None else sized_like, keys, order, slice_rows)
         if cuts is None:
-            return cls(keys, order, _collapse(rows.repartition(*keys), repeats))
+            return cls(keys, order, _whole_keys(rows, keys, order, repeats))
 
         places = F.sort_array(F.collect_list(F.struct(*order)))
         cuts_by_key = cuts.coalesce(1).groupBy(*keys).agg(places.alias("_cuts"))
         most_cuts, cut_twice = cuts_by_key.agg(
             F.max(F.size("_cuts")), F.bool_or(F.size(F.array_distinct("_cuts")) < F.size("_cuts"))
         ).first()
-        light = join_bounded(rows, cuts, keys, "left_anti")
+        light = _whole_keys(join_bounded(rows, cuts, keys, "left_anti"), keys, order, repeats)
         heavy = _number_slices(join_bounded(rows, cuts_by_key, keys, "inner"), order, most_cuts)
         if cut_twice:
             # The copies of one row fill a slice and no cut can part them: combine them first.
             heavy = _collapse(heavy, repeats).repartition(*keys, SLICE)
         else:
             heavy = _collapse(heavy.repartition(*keys, SLICE), repeats)
-        light = _collapse(light.repartition(*keys), repeats)
         return cls(keys, order, light, heavy, cuts_by_key.select(*keys))
 
     @property
@@ -216,7 +215,7 @@ class Timeline:
 
     def per_slice(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
         """Aggregate by key, ``slice_no`` and ``by``: groups no larger than a slice, in place."""
-        light = self.light.groupBy(*self.keys, *by).agg(*aggregates).withColumn("slice_no", F.lit(0))
+        light = self.light.groupBy(*self.keys, *by).agg(*aggregates, F.lit(0).alias("slice_no"))
         if self.heavy is None:
             return light
         heavy = self.heavy.groupBy(*self.keys, SLICE, *by).agg(*aggregates)
@@ -244,6 +243,17 @@ def _collapse(rows: DataFrame, repeats: Repeats) -> DataFrame:
     return rows.distinct() if repeats == "drop" else rows
 
 
+def _whole_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], repeats: Repeats
+) -> DataFrame:
+    """Bring each key's rows together. Copies are dropped in the sort that scans need anyway."""
+    if repeats != "drop":
+        return _collapse(rows.repartition(*keys), repeats)
+    window = Window.partitionBy(*keys).orderBy(*order)
+    is_first_copy = F.rank().over(window) == F.row_number().over(window)
+    return rows.withColumn("_first_copy", is_first_copy).where("_first_copy").drop("_first_copy")
+
+
 def _number_slices(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Number each row's slice by a binary search in its key's sorted ``_cuts``.
 

@@ -60,7 +60,7 @@ def daily_peaks(events: DataFrame, timeout: timedelta = IDLE_TIMEOUT) -> DataFra
         .withColumns({"peak": F.col("net"), "second": ticks(F.col("at"), SECOND)})
     )
     days = _combine_peaks(_combine_peaks(instants, "active_day", "second"), "active_day")
-    return days.select("active_day", F.col("peak").alias("peak_players"), F.col("at").alias("peak_at"))
+    return days.selectExpr("active_day", "peak AS peak_players", "at AS peak_at")
 
 
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +75,11 @@ def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     events = GAME_EVENTS.load(spark, data_dir)
     weeks = events.select("player_id", monday_of(F.col("ts")).alias("week")).distinct()
+    week_no = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no")
     active = (
         weeks.join(members, "player_id")
         .where(F.col("week") >= F.col("cohort_week"))
-        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
+        .groupBy("cohort_week", week_no)
         .agg(F.count("*").alias("n_active"))
     )
     sizes = members.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))

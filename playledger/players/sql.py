@@ -24,7 +24,8 @@ GROUP BY arm
 
 PEAK_CONCURRENCY = """
 WITH spells AS (
-    SELECT ts, least(ts + INTERVAL 30 SECOND, lead(ts) OVER (PARTITION BY player_id ORDER BY ts)) AS ends
+    SELECT ts, least(ts + INTERVAL 30 SECOND,
+                     lead(ts) OVER (PARTITION BY player_id ORDER BY ts)) AS ends
     FROM game_events
 ),
 edges AS (

@@ -148,7 +148,7 @@ class KeyedTable:
         return stored.select(*columns)
 
     def merge(self, store: Store, version: Version, changes: DataFrame) -> DataFrame:
-        """Write changed rows, one per key, into a version being published; return them as stored."""
+        """Write changed rows, one per key, into a pending version, and return them as stored."""
         stamp = F.lit(version.number)
         stored = version.write(self.name, changes.withColumn("_version", stamp))
         if self._is_snapshot(version):

@@ -16,8 +16,7 @@ from playledger.plans.skew import spread_join
 from playledger.sources.scratch import materialize
 from playledger.sources.store import KeyedTable, Version
 from playledger.sources.tables import BOARD_CELLS, CELL_WRITES, PIECE_CLAIMS
-from playledger.streaming.job import EventTimeJob, LiveJob
-from playledger.streaming.ordered import once_when_due
+from playledger.streaming.job import EventTimeJob, LiveJob, once_when_due
 
 # A freed cell keeps its row, with a null kind, so that an older write cannot revive it.
 CELLS = KeyedTable("cells", f"{BOARD_CELLS.schema}, write_id bigint, ts timestamp_ntz", CELL)
@@ -67,7 +66,8 @@ class LiveClaimChecks(LiveJob):
         verdict = F.when(shift == 0, "accepted").when(shift != 0, "shifted").otherwise("refused")
 
         def answer(version: Version, batch: DataFrame) -> None:
-            shifts = first_fit(batch, packed, "board_id").select("claim_id", shift)
+            asked_about = packed.join(batch.select("board_id").distinct(), "board_id", "left_semi")
+            shifts = first_fit(batch, asked_about, "board_id").select("claim_id", shift)
             per_delivery = spread_join(batch.select("claim_id"), shifts, ["claim_id"])
             version.write("answers", per_delivery.withColumn("verdict", verdict))
 

@@ -26,7 +26,8 @@ class LiveTakeUntil(OrderedJob):
 
     def present(self, lines: DataFrame) -> DataFrame:
         """The output rows for the lines that were passed."""
-        return lines.select("line_id", "session_id", "line_text", is_sentinel().alias("is_sentinel"))
+        flag = is_sentinel().alias("is_sentinel")
+        return lines.select("line_id", "session_id", "line_text", flag)
 
     def advance(self, version: Version, timeline: Timeline) -> None:
         still_open = timeline.where(F.col("carried").isNull())

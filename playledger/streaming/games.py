@@ -8,7 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playledger.functions.clock import MILLISECOND, as_wall_clock, is_late
 from playledger.functions.tiers import GAME_SCHEME
-from playledger.games.events import DROPS, EVENT_ORDER, RESETS, STOPS, cleared_rows, in_games, is_type
+from playledger.games.events import (
+    DROPS,
+    EVENT_ORDER,
+    RESETS,
+    STOPS,
+    cleared_rows,
+    in_games,
+    is_type,
+)
 from playledger.operators.folds import run_timer
 from playledger.operators.records import last_per_key
 from playledger.operators.sequences import holds, tiered_accrual, tiered_earnings
@@ -16,7 +24,7 @@ from playledger.plans.timeline import Timeline
 from playledger.sources.scratch import cached
 from playledger.sources.store import KeyedTable, Version
 from playledger.sources.tables import GAME_EVENTS
-from playledger.streaming.job import DUE, EventTimeJob
+from playledger.streaming.job import DUE, EventTimeJob, once_when_due
 from playledger.streaming.ordered import OrderedJob
 
 _CURRENT_GAME = "player_id bigint, game_no bigint, is_over boolean, total_units bigint"
@@ -67,7 +75,8 @@ class LiveScores(OrderedJob):
         with cached(accrued):
             locks = accrued.where(is_type("lock"))
             version.write(self.output, locks.select("event_id", *totals, "tier", "interval_ms"))
-            latest = last_per_key(accrued.select(*totals, "is_over", *self.order), ["player_id"], self.order)
+            standings = accrued.select(*totals, "is_over", *self.order)
+            latest = last_per_key(standings, ["player_id"], self.order)
             self.state.merge(self.store, version, latest.drop(*self.order))
 
 
@@ -102,8 +111,10 @@ class LiveGravity(OrderedJob):
             keep=["event_id", "interval_ms", *progress],
         ).dropna(how="all", subset=["fired_with", "residual"])
         with cached(steps):
-            fired = steps.dropna(subset="fired_with").withColumnRenamed("fired_with", "elapsed_ms")
-            version.write(self.output, fired.select("event_id", "player_id", "elapsed_ms", "interval_ms"))
+            triggers = steps.dropna(subset="fired_with").select(
+                "event_id", "player_id", F.col("fired_with").alias("elapsed_ms"), "interval_ms"
+            )
+            version.write(self.output, triggers)
             latest = steps.dropna(subset="residual").select("player_id", *progress, "residual")
             self.state.merge(self.store, version, latest)
 
@@ -121,8 +132,7 @@ class LiveIdleTimeouts(EventTimeJob):
     def writer(self, events: DataFrame) -> DataStreamWriter:
         on_time = events.where(~is_late(self.delay)).select("event_id", "player_id", "ts")
         bursts = (
-            self.watermarked(on_time, F.col("ts"))
-            .dropDuplicates(["event_id", DUE])
+            once_when_due(self.watermarked(on_time, F.col("ts")))
             .groupBy("player_id", F.session_window(DUE, f"{self.gap // MILLISECOND} milliseconds"))
             .agg(F.count("*").alias("n_events"))
         )

@@ -77,7 +77,7 @@ class LiveJob(ABC):
         query.awaitTermination()
         operators = (op for batch in query.recentProgress for op in batch.stateOperators)
         if n_dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-            _log.warning("%d rows were dropped: they did not arrive in received_at order", n_dropped)
+            _log.warning("dropped %d rows that did not arrive in received_at order", n_dropped)
         return self
 
     def backfill(self, *archives: str) -> Self:
@@ -93,7 +93,7 @@ class LiveJob(ABC):
     def into_store(
         self, stream: DataFrame, write: Callable[[Version, DataFrame], None]
     ) -> DataStreamWriter:
-        """A sink that publishes one version per micro-batch with rows, however often it is retried."""
+        """A sink that publishes each micro-batch with rows once, however often it is retried."""
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             label = f"batch-{batch_id}"
@@ -118,7 +118,9 @@ class EventTimeJob(LiveJob):
         super().__init__(spark, output)
         self.delay = delay
 
-    def watermarked(self, stream: DataFrame, due: Column, ahead: timedelta = timedelta()) -> DataFrame:
+    def watermarked(
+        self, stream: DataFrame, due: Column, ahead: timedelta = timedelta()
+    ) -> DataFrame:
         """Add the event time `DUE`, which may be up to ``ahead`` later than a row's arrival.
 
         The watermark also follows the job's end-of-input signal, which is never emitted.
@@ -144,8 +146,9 @@ class EventTimeJob(LiveJob):
         """
         logs = [table.read(self.spark, path) for table, path in zip(self.inputs, archives)]
         deliveries = list(_deliveries(logs, settings.delivery_rows(self.spark)))
-        one_store_per_core = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
-        with settings.overridden(self.spark, one_store_per_core):
+        # Every shuffle partition opens a state store, and one per core is enough for a delivery.
+        n_cores = self.spark.sparkContext.defaultParallelism
+        with settings.overridden(self.spark, {"spark.sql.shuffle.partitions": n_cores}):
             if len(deliveries) == 1:
                 return self.finish(*archives)
             inboxes = [scratch_folder(self.spark, table.name) for table in self.inputs]
@@ -157,6 +160,19 @@ class EventTimeJob(LiveJob):
             return self.finish(*inboxes)
 
 
+def once_when_due(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a watermarked stream, emitted when the watermark passes it.
+
+    Unlike ``dropDuplicates``, an aggregation combines copies before they are shuffled.
+    """
+    # The state's schema must be the same at every restart, so all of it is made nullable.
+    is_due = F.col(DUE).isNotNull()
+    nullable = (F.when(is_due, F.col(name)).alias(name) for name in stream.drop(DUE).columns)
+    held = stream.groupBy(*nullable, DUE).agg(F.count("*").alias("_copies"))
+    # The filter keeps the optimizer from dropping the count and with it the state's value.
+    return held.where(F.col("_copies") > 0).drop("_copies")
+
+
 def _deliveries(logs: list[DataFrame], n_rows: int) -> Iterator[Column]:
     """Consecutive ranges of ``received_at`` that hold about ``n_rows`` rows of the logs each."""
     received = F.col("received_at")

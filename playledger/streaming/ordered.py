@@ -19,12 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from playledger.functions.clock import is_late
 from playledger.plans.timeline import Timeline
 from playledger.sources.store import KeyedTable, Version
-from playledger.streaming.job import DUE, EventTimeJob
-
-
-def once_when_due(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a watermarked stream, emitted when the watermark passes it."""
-    return stream.groupBy(*stream.columns).agg(F.max(F.lit(True)).alias("_held")).where("_held")
+from playledger.streaming.job import DUE, EventTimeJob, once_when_due
 
 
 class OrderedJob(EventTimeJob):
@@ -63,7 +58,7 @@ class OrderedJob(EventTimeJob):
         )
         # A late row is due on arrival, so that it passes through to be set aside.
         in_order = once_when_due(self.watermarked(held, F.coalesce("late_at", "ts")))
-        return self.into_store(in_order.drop(DUE, "_held"), self._write)
+        return self.into_store(in_order.drop(DUE), self._write)
 
     def _write(self, version: Version, batch: DataFrame) -> None:
         keys, late = list(self.state.keys), F.col("late_at").isNotNull()

@@ -12,7 +12,7 @@ from playledger.passwords.attempts import ATTEMPT_ORDER, judged, tries
 from playledger.plans.timeline import Timeline
 from playledger.sources.store import KeyedTable, Version
 from playledger.sources.tables import PASSWORD_ATTEMPTS
-from playledger.streaming.job import DUE, EventTimeJob, LiveJob
+from playledger.streaming.job import DUE, EventTimeJob, LiveJob, once_when_due
 from playledger.streaming.ordered import OrderedJob
 
 WINDOW_LENGTH = "1 hour"
@@ -61,7 +61,7 @@ class LivePasswordSetup(OrderedJob):
 
 
 class LiveRejectionRates(EventTimeJob):
-    """Appends each channel's rejection rate for every sliding window once the window is complete."""
+    """Appends each channel's rejection rate for every sliding window, once that is complete."""
 
     inputs = (PASSWORD_ATTEMPTS,)
 
@@ -69,10 +69,12 @@ class LiveRejectionRates(EventTimeJob):
         on_time = attempts.where(~is_late(self.delay))
         verdicts = judged(on_time, "attempt_id", "ts", "channel", "is_valid")
         counts = (
-            self.watermarked(verdicts, F.col("ts"))
-            .dropDuplicates(["attempt_id", DUE])
+            once_when_due(self.watermarked(verdicts, F.col("ts")))
             .groupBy(F.window(DUE, WINDOW_LENGTH, WINDOW_SLIDE), "channel")
-            .agg(F.count("*").alias("n_attempts"), F.count_if(~F.col("is_valid")).alias("n_rejected"))
+            .agg(
+                F.count("*").alias("n_attempts"),
+                F.count_if(~F.col("is_valid")).alias("n_rejected"),
+            )
         )
         windows = counts.select(
             as_wall_clock(F.col("window.start")).alias("window_start"),

@@ -25,7 +25,9 @@ WITH {VERDICTS_CTE.format(source="password_attempts")}
 SELECT attempt_id, is_valid, violations FROM verdicts
 """
 
-LIVE_TRIES = f"WITH {_VERDICTS} SELECT attempt_id, prompt_id, try_no, is_valid AS accepted FROM tries"
+LIVE_TRIES = f"""
+WITH {_VERDICTS} SELECT attempt_id, prompt_id, try_no, is_valid AS accepted FROM tries
+"""
 
 LIVE_REJECTION_RATES = f"""
 WITH {_VERDICTS}
@@ -47,11 +49,14 @@ WHERE event_type = 'lock'
 
 LIVE_IDLE_TIMEOUTS = f"""
 WITH gaps AS (
-    SELECT *, ts > lag(ts) OVER (PARTITION BY player_id ORDER BY ts) + INTERVAL 800 MILLISECOND AS opens
+    SELECT *,
+           ts > lag(ts) OVER (PARTITION BY player_id ORDER BY ts) + INTERVAL '800 ms' AS opens
     FROM {_ON_TIME.format("game_events")}
 )
 SELECT player_id, max(ts) + INTERVAL 800 MILLISECOND AS fired_at, count(*) AS n_events
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY player_id ORDER BY ts) AS burst FROM gaps)
+FROM (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY player_id ORDER BY ts) AS burst FROM gaps
+)
 GROUP BY player_id, burst
 """
 

@@ -8,6 +8,10 @@ from playledger import settings
 from playledger.sources import filesystem
 from tests.support import made_up
 from tests.support.files import write_tables
+from tests.support.sessions import CONDITIONS, SMALL_SLICES
+
+# The inputs are small, so the JVM would spend longer optimising code than running it.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
 
 
 @pytest.fixture(scope="session")
@@ -20,9 +24,11 @@ def spark(tmp_path_factory):
         .config(settings.CHECKPOINT_DIR, str(tmp_path_factory.mktemp("checkpoints")))
         # Tiny Arrow batches make every fold carry its state from batch to batch.
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
-        # The inputs are small, so compiling and building plans is most of the time.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # These two let all sessions share their generated code.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -47,24 +53,24 @@ def odd_dir(spark, odd_rows, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_rows)
 
 
+@pytest.fixture(scope="session")
+def folders(sample_data, odd_dir) -> dict[str, str]:
+    return {"sample": str(sample_data / "sf0.001"), "odd": odd_dir}
+
+
+@pytest.fixture(params=CONDITIONS)
+def data_dir(request, spark, folders):
+    """Each set of tables in turn, under its session settings."""
+    with settings.overridden(spark, CONDITIONS[request.param]):
+        yield folders[request.param]
+
+
 @pytest.fixture
 def small_slices(spark):
-    """Make a few dozen rows a heavy key, so that small inputs take the paths of huge ones."""
-    with settings.overridden(spark, {settings.SLICE_ROWS: 25}):
+    with settings.overridden(spark, SMALL_SLICES):
         yield
 
 
-@pytest.fixture(params=["sample", "odd"])
-def data_dir(request, spark, sample_data):
-    """The sample tables as they are, then the made-up ones in slices and a zone with DST."""
-    if request.param == "sample":
-        yield str(sample_data / "sf0.001")
-        return
-    request.getfixturevalue("small_slices")
-    with settings.overridden(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        yield request.getfixturevalue("odd_dir")
-
-
 @pytest.fixture
 def stopped_before_publishing(monkeypatch):
     """A ``with`` block in which a job writes its tables and is then cut off."""

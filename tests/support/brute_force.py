@@ -118,7 +118,8 @@ def _replay(locks: list[dict]) -> Iterator[tuple[dict, set[Cell], int | None]]:
             continue
         filled = board | (piece & GRID)
         full = [pos for pos, n in Counter(pos for pos, _ in filled).items() if n == 10]
-        board = {(pos + sum(f > pos for f in full), lane) for pos, lane in filled if pos not in full}
+        survivors = ((pos, lane) for pos, lane in filled if pos not in full)
+        board = {(pos + sum(row > pos for row in full), lane) for pos, lane in survivors}
         yield lock, board, len(full)
 
 

@@ -19,8 +19,8 @@ def _bag(rows: Iterable[dict]) -> Counter:
     return Counter(tuple((name, comparable(row[name])) for name in sorted(row)) for row in rows)
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[dict]) -> None:
-    found, wanted = _bag(records(frame)), _bag(expected)
+def assert_rows(rows: DataFrame | list[dict], expected: Iterable[dict]) -> None:
+    found, wanted = _bag(rows if isinstance(rows, list) else records(rows)), _bag(expected)
     unexpected, missing = list(found - wanted)[:3], list(wanted - found)[:3]
     assert not (unexpected or missing), f"unexpected: {unexpected}\nmissing: {missing}"
 

@@ -42,20 +42,21 @@ _EVENT_TYPES = [
     *["start", "restart", "soft_drop", "hard_drop", "other_key", "game_over", "quit"],
     *[None, "LOCK", "start ", ""],
 ]
+_PLATFORMS = [None, "", " ", "Desktop ", "desktop", "\tkiosk", "KİOSK", "unknown"]
 _VALID = ["Spark#42", "Spark#42\n", "Spark#x٣", "Other!77x", "Aa1!" * 50, "Wide#ab\U0001d7d8"]
 _INVALID = [
     *[None, "", "\n", "Spa#42", "Spar#42\n", "spark#42", "SPARK#42", "Spark#xy", "Spark942"],
     *["Spark #42", "Spark#42\r\n", "Spark#42\n\n", "Spark#42가", "Spa#4\U0001f600\U0001f600"],
 ]
 _TEXTS = [
-    *[None, "", " ", "hello", "안녕", "%s {0} \\n", "a\rb", "a\nb", "a b", "﻿mark", "a\tb"],
-    *["!QUIT", " !quit", "! q u\ti t", "quit", "！quit", "!quİt", "é", "é", "\x00"],
+    *[None, "", " ", "hello", "안녕", "%s {0} \\n", "a\rb", "a\nb", "a\u2028b", "\ufeffmark", "a\tb"],
+    *["!QUIT", " !quit", "! q u\ti t", "quit", "！quit", "!quİt", "e\u0301", "é", "\x00"],
     *["my Spark#42", "Spark#42\tSpark#42 Other!77x\n", "Spark#42,", "\U0001f600"] * 3,
 ]
 _BODIES = [
     *[None, b"", b"\n", b"\r\n\r", b"a", b"a\n\nb\r\nc\rd", b"!quit", b"a\n!quit\r\nb\n!quit\n"],
     *[b"\xef\xbb\xbf!quit\nx", b"\xff", b"!quit\n\xc3", b"\xed\xa0\x80", b"\xc0\x80", b"\x00\t\n"],
-    "가\u0085나 다\x0b\n !quit\n".encode(),
+    "가\u0085나\u2028다\x0b\n !quit\n".encode(),
 ]
 
 # Just before midnight at the end of a week, in an hour that some zones skip, and a week on.
@@ -132,7 +133,7 @@ def _line(dice: _Dice) -> dict:
 
 def _claim(dice: _Dice) -> dict:
     if dice.random() < 0.2:
-        return {"board_id": 1, "kind": None, "shape": SHAPES["O"], "pos": 1, "lane": dice.randrange(3)}
+        return {"board_id": 1, "shape": SHAPES["O"], "pos": 1, "lane": dice.randrange(3)}
     return {"board_id": dice.key(50), **dice.piece()}
 
 
@@ -175,7 +176,7 @@ def _player(dice: _Dice, player_id: int) -> dict:
     return {
         "player_id": player_id,
         "handle": dice.choice([None, "ann", "bo"]),
-        "platform": dice.choice([None, "", " ", "Desktop ", "desktop", "\tkiosk", "KİOSK", "unknown"]),
+        "platform": dice.choice(_PLATFORMS),
         "joined_at": dice.choice([*_MOMENTS, datetime(1969, 12, 31, 23)]),
         "is_bot": dice.choice([None, True, False, False]),
     }

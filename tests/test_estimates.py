@@ -31,7 +31,8 @@ def about(players):
 
 
 def test_daily_and_weekly_players(spark, data_dir):
-    players, estimates = players_by_day(data_dir), activity.active_players(spark, data_dir).collect()
+    players = players_by_day(data_dir)
+    estimates = activity.active_players(spark, data_dir).collect()
     assert sorted(row.active_day for row in estimates) == sorted(players)
     for day, day_players, week_players in estimates:
         week = (players.get(day - timedelta(days), set()) for days in range(7))
@@ -84,7 +85,7 @@ def test_a_column_of_nulls_has_no_frequent_values(spark):
 
 
 def test_the_reuse_screen_misses_nothing(spark, data_dir):
-    attempts = [row for row in read_rows(data_dir, PASSWORD_ATTEMPTS) if row["candidate"] is not None]
+    attempts = [a for a in read_rows(data_dir, PASSWORD_ATTEMPTS) if a["candidate"] is not None]
     since = max(row["ts"] for row in attempts).date() - timedelta(days=6)
     history = {row["candidate"] for row in attempts if row["ts"].date() < since}
     recent = {row["attempt_id"]: row["candidate"] for row in attempts if row["ts"].date() >= since}

@@ -28,14 +28,14 @@ def week(number):
 def test_echo_reads_a_folder_of_text_files(spark, tmp_path):
     folder = tmp_path / "in"
     (folder / "nested").mkdir(parents=True)
-    (folder / "a b.txt").write_bytes("﻿hi\r\n\r가\t나\n!quit\nunseen\n".encode())
+    (folder / "a b.txt").write_bytes("\ufeffhi\r\n\r가\t나\n!quit\nunseen\n".encode())
     # Deliberately corrupted for the test.
     (folder / "nested" / "broken.txt").write_bytes(b"fine\n\xff")
 
     version = transcripts.run_echo(spark, str(folder), str(tmp_path / "out"), text_folder=True)
 
     written = [r["out_line"] for r in records(transcripts.read_transcripts(version).sort("out_no"))]
-    assert written[::2] == [f"출력된 문장: {line}" for line in ("﻿hi", "", "가\t나")]
+    assert written[::2] == [f"출력된 문장: {line}" for line in ("\ufeffhi", "", "가\t나")]
     assert written[1::2] == ["-" * 30] * 3
     [unreadable] = records(version.read("unreadable"))
     assert unreadable["file_id"].endswith("broken.txt")

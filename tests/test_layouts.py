@@ -25,7 +25,8 @@ def rows(spark):
 
 
 def layouts(rows, **options):
-    whole, cut = (Timeline.of(rows, ["key"], ["ts", "id"], slice_rows=n, **options) for n in (999, 20))
+    whole = Timeline.of(rows, ["key"], ["ts", "id"], **options)
+    cut = Timeline.of(rows, ["key"], ["ts", "id"], slice_rows=20, **options)
     assert whole.heavy is None and cut.heavy is not None
     return whole, cut
 
@@ -33,8 +34,8 @@ def layouts(rows, **options):
 def test_scans_do_not_depend_on_the_layout(rows):
     def running(suffix):
         step, rare = F.col("step"), F.col("rare")
-        scans = {"sum": total(step), "min": lowest(rare), "last": previous(rare), "next": upcoming(rare)}
-        return {name + suffix: scan for name, scan in scans.items()}
+        scans = [total(step), lowest(rare), previous(rare), upcoming(rare)]
+        return {f"scan_{number}{suffix}": scan for number, scan in enumerate(scans)}
 
     whole, cut = (
         timeline.scan(session=total(F.col("id") % 41 == 0), **running("_ever"))

@@ -65,7 +65,7 @@ def test_another_policy_has_its_own_rules(spark):
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("aZ9٣#@\n\r_é\U0001f600", max_size=4), min_size=60, max_size=60))
 def test_a_split_sends_each_row_to_exactly_the_right_side(spark, endings):
-    candidates = [start + ending for start in ("Spark#", "Spark#4", "spark42") for ending in endings]
+    candidates = [start + end for start in ("Spark#", "Spark#4", "spark42") for end in endings]
     accepted, rejected = split_by_policy(frame(spark, candidates), "candidate")
     for side, verdict in ((accepted, True), (rejected, False)):
         expected = [text for text in candidates if is_acceptable(text) == verdict]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from playledger import stock
+from playledger import settings, stock
 from playledger.boards import cavities, cells, claims, moves, rebuild, settle
 from playledger.boards import reports as board_reports
 from playledger.boards import sql as board_sql
@@ -20,7 +20,8 @@ from playledger.players import sql as player_sql
 from playledger.streaming import lateness
 from playledger.streaming import sql as live_sql
 from tests.support import brute_force
-from tests.support.compare import assert_rows, sql_rows
+from tests.support.compare import assert_rows, records, sql_rows
+from tests.support.sessions import CONDITIONS, started_together
 
 SQL = {
     transcripts.file_transcripts: console_sql.FILE_TRANSCRIPTS,
@@ -94,14 +95,25 @@ BRUTE_FORCE = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    def compute(session, query, tables):
+        with settings.overridden(session, CONDITIONS[tables]):
+            return records(query(session, folders[tables]))
+
+    yield from started_together(request, spark, compute)
+
+
+@pytest.mark.parametrize("tables", CONDITIONS)
 @pytest.mark.parametrize("query", SQL)
-def test_agrees_with_sql(spark, data_dir, query):
-    assert_rows(query(spark, data_dir), sql_rows(data_dir, SQL[query]))
+def test_agrees_with_sql(request, results, folders, query, tables):
+    assert_rows(results[request.node].result(), sql_rows(folders[tables], SQL[query]))
 
 
+@pytest.mark.parametrize("tables", CONDITIONS)
 @pytest.mark.parametrize("query", BRUTE_FORCE)
-def test_agrees_with_brute_force(spark, data_dir, query):
-    assert_rows(query(spark, data_dir), BRUTE_FORCE[query](data_dir))
+def test_agrees_with_brute_force(request, results, folders, query, tables):
+    assert_rows(results[request.node].result(), BRUTE_FORCE[query](folders[tables]))
 
 
 def test_the_made_up_tables_give_every_query_something_to_find(odd_dir):

@@ -105,6 +105,7 @@ def test_an_as_of_join_sees_changes_up_to_and_including_its_time(spark):
 
 
 def test_a_span_covers_its_start_but_not_its_end(spark):
-    rows = spark.createDataFrame([(1, 1, 0), (1, 2, 0), (1, 3, 9), (1, 4, 10)], "key int, id int, ts int")
+    times = [(1, 1, 0), (1, 2, 0), (1, 3, 9), (1, 4, 10)]
+    rows = spark.createDataFrame(times, "key int, id int, ts int")
     counted = count_covering(rows, "id", rows, "id", ["key"], F.col("ts"), F.col("ts") + 10)
     assert dict(counted.select("id", "n_covering").collect()) == {1: 2, 2: 2, 3: 3, 4: 2}

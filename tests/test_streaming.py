@@ -20,6 +20,7 @@ from playledger.streaming.ordered import OrderedJob
 from tests.support import brute_force
 from tests.support.compare import assert_rows, records, sql_rows
 from tests.support.files import write_rows
+from tests.support.sessions import CONDITIONS, started_together
 
 # Each job's query and the SQL for its result; the timer has a brute-force version instead.
 JOBS = {
@@ -43,7 +44,7 @@ LOOKUPS = {
 }
 
 # Each cut puts the watermark, an hour behind, in the middle of a burst of made-up rows.
-CUTS = [datetime.min, datetime(2025, 3, 9, 3, 16, 33), datetime(2025, 3, 10, 1, 0, 33), datetime.max]
+CUTS = [datetime(2025, 3, 9, 3, 16, 33), datetime(2025, 3, 10, 1, 0, 33)]
 
 NOON = datetime(2025, 3, 3, 12)
 
@@ -61,31 +62,49 @@ def forget_last_commit(job):
         (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("job_type", JOBS)
-def test_replay_of_the_sample_tables(spark, sample_data, job_type):
-    data_dir = str(sample_data / "sf0.001")
-    query, _ = JOBS[job_type]
-    assert_rows(query(spark, data_dir), expected(job_type, data_dir))
+@pytest.fixture(scope="module")
+def replays(request, spark, folders):
+    def replay(session, job_type):
+        query, _ = JOBS[job_type]
+        return query(session, folders["sample"])
+
+    yield from started_together(request, spark, replay)
 
 
 @pytest.mark.parametrize("job_type", JOBS)
-@pytest.mark.usefixtures("small_slices")
-def test_deliveries_restarts_and_a_repeated_batch(spark, odd_rows, odd_dir, tmp_path, job_type):
-    lookups = [table.path(odd_dir) for table in LOOKUPS.get(job_type, [])]
-    inboxes = [str(tmp_path / table.name) for table in job_type.inputs]
-
-    def restarted_after_delivery(number):
-        start, end = CUTS[number : number + 2]
-        for table in job_type.inputs:
-            rows = [row for row in odd_rows[table] if start < row["received_at"] <= end]
-            write_rows(tmp_path / table.name / f"{number}.parquet", table, rows)
-        return job_type(spark, *lookups, str(tmp_path / "output"))
-
-    restarted_after_delivery(0).catch_up(*inboxes)
-    forget_last_commit(restarted_after_delivery(1).catch_up(*inboxes))
-    job = restarted_after_delivery(2)
-    (job.finish if isinstance(job, EventTimeJob) else job.catch_up)(*inboxes)
+def test_replay_of_the_sample_tables(request, replays, folders, job_type):
+    assert_rows(replays[request.node].result(), expected(job_type, folders["sample"]))
+
+
+@pytest.fixture(scope="module")
+def interrupted_jobs(request, spark, odd_rows, odd_dir, tmp_path_factory):
+    """Jobs that got the made-up logs in three deliveries and were restarted for each."""
+    root = tmp_path_factory.mktemp("interrupted")
+
+    def run(session, job_type):
+        folder = root / job_type.__name__
+        lookups = [table.path(odd_dir) for table in LOOKUPS.get(job_type, [])]
+        inboxes = [str(folder / table.name) for table in job_type.inputs]
 
+        def restarted_after_delivery(number):
+            start, end = [datetime.min, *CUTS, datetime.max][number : number + 2]
+            for table in job_type.inputs:
+                rows = [row for row in odd_rows[table] if start < row["received_at"] <= end]
+                write_rows(folder / table.name / f"{number}.parquet", table, rows)
+            return job_type(session, *lookups, str(folder / "output"))
+
+        with settings.overridden(session, CONDITIONS["odd"]):
+            restarted_after_delivery(0).catch_up(*inboxes)
+            forget_last_commit(restarted_after_delivery(1).catch_up(*inboxes))
+            job = restarted_after_delivery(2)
+            return (job.finish if isinstance(job, EventTimeJob) else job.catch_up)(*inboxes)
+
+    yield from started_together(request, spark, run)
+
+
+@pytest.mark.parametrize("job_type", JOBS)
+def test_deliveries_restarts_and_a_repeated_batch(request, interrupted_jobs, odd_dir, job_type):
+    job = interrupted_jobs[request.node].result()
     assert_rows(job.results(), expected(job_type, odd_dir))
     if isinstance(job, OrderedJob):
         columns, log = ", ".join(job.late_rows().columns), job.inputs[0].name
@@ -123,7 +142,8 @@ def test_lines_wait_for_stragglers_and_sessions_stay_closed(spark, tmp_path):
         }
         write_rows(tmp_path / "inbox" / f"{line_id}.parquet", CONSOLE_LINES, [line])
         job = console.LiveTakeUntil(spark, str(tmp_path / "output"))
-        return sorted(r["line_id"] for r in records(job.catch_up(str(tmp_path / "inbox")).results()))
+        job.catch_up(str(tmp_path / "inbox"))
+        return sorted(row["line_id"] for row in records(job.results()))
 
     assert passed_after(1, 7, "typed after quitting", minute=10, received_minute=10) == []
     assert passed_after(2, 7, "!quit", minute=5, received_minute=65) == []

@@ -27,7 +27,7 @@ def test_files_of_any_size(spark, odd_rows, tmp_path, until, max_whole_bytes):
     long = "".join(f"줄 {n}" + dice.choice(["\n", "\r\n", "\r", "\n\n"]) for n in range(300))
     bodies = [file["body"] for file in odd_rows[CONSOLE_FILES] if file["body"] is not None]
     # The last one is deliberately corrupted for the test.
-    bodies += [f"﻿{long}!quit\n{long}".encode(), long.encode() + b"\xff"]
+    bodies += [f"\ufeff{long}!quit\n{long}".encode(), long.encode() + b"\xff"]
     expected = {}
     for number, body in enumerate(bodies):
         path = tmp_path / f"file {number}.txt"
