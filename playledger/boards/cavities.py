@@ -60,5 +60,5 @@ def find_cavities(cells: DataFrame) -> DataFrame:
 
 
 def sealed_cavities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`find_cavities` for every board with cells."""
+    """The regions of free cells that are cut off from the top of their board."""
     return find_cavities(BOARD_CELLS.load(spark, data_dir))

@@ -99,12 +99,12 @@ def audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def updated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells that `run_cell_upsert` writes."""
+    """The occupied cells of all boards after the whole write log has been applied."""
     inputs = BOARD_CELLS.path(data_dir), CELL_WRITES.path(data_dir)
     return run_cell_upsert(spark, *inputs, scratch_folder(spark, "cells")).read("cells")
 
 
 def cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history that `run_cell_history` writes."""
+    """Every period in which a cell held one kind, numbered per cell."""
     inputs = BOARD_CELLS.path(data_dir), CELL_WRITES.path(data_dir)
     return run_cell_history(spark, *inputs, scratch_folder(spark, "cell-history")).read("history")

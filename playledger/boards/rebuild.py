@@ -15,7 +15,7 @@ from playledger.operators.sequences import holds, tiered_earnings
 from playledger.operators.slots import mask_entries
 from playledger.plans.fold import Machine, fold
 from playledger.plans.timeline import Timeline
-from playledger.sources.scratch import materialize, scratch_folder
+from playledger.sources.scratch import scratch_folder, staged
 from playledger.sources.store import Store, Version
 from playledger.sources.tables import PIECE_LOCKS
 
@@ -119,16 +119,16 @@ def run_board_rebuild(spark: SparkSession, locks: str, output: str) -> Version:
     Publishes ``boards``, each recording's final cells and score, and ``refused``, the
     placements that were impossible, with the reason.
     """
-    moves = materialize(replay_moves(PIECE_LOCKS.read(spark, locks)))
+    replayed = replay_moves(PIECE_LOCKS.read(spark, locks))
     reason = F.when(F.col("outcome") == _OUTSIDE, "outside").otherwise("overlap").alias("reason")
-    refused = moves.where(F.col("outcome") < 0).select("recording_id", *MOVE_ORDER, reason)
-    with Store(spark, output).publish() as version:
+    with staged(replayed) as moves, Store(spark, output).publish() as version:
         version.write("boards", _final_boards(moves))
-        version.write("refused", refused)
+        refused = moves.where(F.col("outcome") < 0)
+        version.write("refused", refused.select("recording_id", *MOVE_ORDER, reason))
     return version
 
 
 def rebuilt_boards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boards that `run_board_rebuild` writes."""
+    """Each recording's final cells and score, and how many of its placements were refused."""
     output = scratch_folder(spark, "rebuilt")
     return run_board_rebuild(spark, PIECE_LOCKS.path(data_dir), output).read("boards")

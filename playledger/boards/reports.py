@@ -61,7 +61,7 @@ def with_profile(boards: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def board_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`with_profile` for every saved board."""
+    """How full, high, holed and uneven each saved board is."""
     return with_profile(_board_ids(spark, data_dir), BOARD_CELLS.load(spark, data_dir))
 
 

@@ -87,6 +87,6 @@ def run_board_settle(
 
 
 def settled_boards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores that `run_board_settle` writes."""
+    """Each saved board's cells and score after its piece lands, and whether the game is over."""
     inputs = (table.path(data_dir) for table in (BOARDS, BOARD_CELLS, PIECE_KINDS))
     return run_board_settle(spark, *inputs, scratch_folder(spark, "settled")).read("scores")

@@ -51,6 +51,6 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts that make up at least `FREQUENT_SHARE` of all typed lines."""
+    """The texts that make up at least 0.2% of all typed lines."""
     frequent = frequent_values(CONSOLE_LINES.load(spark, data_dir), "line_text", FREQUENT_SHARE)
     return frequent.withColumnRenamed("count", "est_rows")

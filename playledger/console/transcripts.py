@@ -72,7 +72,7 @@ def run_line_export(spark: SparkSession, lines: str, output: str) -> Version:
 
 
 def file_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transcript lines that `run_echo` writes for the uploaded files."""
+    """The echo transcript of every uploaded file, read back from what `run_echo` writes."""
     version = run_echo(spark, CONSOLE_FILES.path(data_dir), scratch_folder(spark, "transcripts"))
     return read_transcripts(version).withColumn("file_id", F.col("file_id").cast("long"))
 

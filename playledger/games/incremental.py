@@ -75,12 +75,12 @@ def apply_load(store: Store, load_week: date, events: DataFrame) -> bool:
 def run_incremental_scores(spark: SparkSession, events: str, output: str) -> Store:
     """Merge each week of events that the store does not hold yet, oldest first."""
     store = Store(spark, output)
-    for load_week, load in weekly_loads(GAME_EVENTS.read(spark, events)):
+    for load_week, load in weekly_loads(GAME_EVENTS.read(spark, events)).items():
         apply_load(store, load_week, load)
     return store
 
 
 def score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change log that `run_incremental_scores` leaves after the last load."""
+    """The game scores that each weekly load inserted, updated or deleted."""
     output = scratch_folder(spark, "incremental-scores")
     return read_change_log(run_incremental_scores(spark, GAME_EVENTS.path(data_dir), output))

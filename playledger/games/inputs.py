@@ -94,5 +94,5 @@ def top_input_sequences(events: DataFrame, max_length: int = _USUAL_SEQUENCE_LEN
 
 
 def frequent_input_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`top_input_sequences` of the whole event log."""
+    """The ten commonest key sequences for each kind of piece, with their counts."""
     return top_input_sequences(GAME_EVENTS.load(spark, data_dir))

@@ -41,6 +41,6 @@ def run_game_scoring(spark: SparkSession, events: str, output: str) -> Version:
 
 
 def game_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The games that `run_game_scoring` writes."""
+    """Every game's times, ending and final score, as `run_game_scoring` publishes them."""
     output = scratch_folder(spark, "game-scores")
     return run_game_scoring(spark, GAME_EVENTS.path(data_dir), output).read("games")

@@ -69,6 +69,6 @@ def score_rejections(trained: Version, attempts: DataFrame) -> DataFrame:
 
 
 def abandonment_risks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores that `run_abandonment_training` writes."""
+    """After each rejected try, the chance that the person gives up, learnt from past prompts."""
     output = scratch_folder(spark, "abandonment-model")
     return run_abandonment_training(spark, PASSWORD_ATTEMPTS.path(data_dir), output).read("scores")

@@ -88,5 +88,5 @@ def rank_games(events: DataFrame) -> DataFrame:
 
 
 def unusual_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`rank_games` for the whole event log."""
+    """All games, ranked for review by how unusual their timing and scoring are."""
     return rank_games(GAME_EVENTS.load(spark, data_dir))

@@ -58,7 +58,7 @@ def score_players(trained: Version, events: DataFrame) -> DataFrame:
 
 
 def bot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores that `run_bot_training` writes."""
+    """How likely each account with events is to be a bot, learnt from the labelled accounts."""
     inputs = GAME_EVENTS.path(data_dir), PLAYERS.path(data_dir)
     trained = run_bot_training(spark, *inputs, scratch_folder(spark, "bot-model"))
     return trained.read("scores").drop("is_bot")

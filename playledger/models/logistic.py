@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.constants import constant_table
-from playledger.sources.scratch import materialize
+from playledger.sources.scratch import staged
 from playledger.sources.store import Store, Version
 
 _INTERCEPT = "(intercept)"
@@ -109,11 +109,10 @@ def train_classifier(
 
     Publishes the ``model``, the ``scores`` of all examples and the model's held-out ``quality``.
     """
-    examples = materialize(examples)
     features = examples.drop(key, label, "held_out").columns
-    model = LogisticModel.fit(examples.where(~F.col("held_out")), features, label, penalty)
-    with Store(examples.sparkSession, output).publish() as version:
+    with staged(examples) as rows, Store(examples.sparkSession, output).publish() as version:
+        model = LogisticModel.fit(rows.where(~F.col("held_out")), features, label, penalty)
         model.write(version)
-        scored = examples.select(key, "held_out", label, model.score().alias(score))
+        scored = rows.select(key, "held_out", label, model.score().alias(score))
         version.write("quality", held_out_quality(version.write("scores", scored), label, score))
     return version

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playledger.functions.hashing import is_held_out
 from playledger.games.events import EVENT_TYPES, is_type, player_timeline
 from playledger.plans.timeline import previous, total, upcoming
-from playledger.sources.scratch import materialize, scratch_folder
+from playledger.sources.scratch import scratch_folder, staged
 from playledger.sources.store import Store, Version
 from playledger.sources.tables import GAME_EVENTS
 
@@ -85,9 +85,8 @@ def _quality(predictions: DataFrame) -> DataFrame:
 
 def run_next_event_training(spark: SparkSession, events: str, output: str) -> Version:
     """Publish the ``model``, its ``predictions`` for all events and its held-out ``quality``."""
-    contexts = event_contexts(GAME_EVENTS.read(spark, events))
-    examples = materialize(contexts.dropna(subset="next_type"))
-    with Store(spark, output).publish() as version:
+    labelled = event_contexts(GAME_EVENTS.read(spark, events)).dropna(subset="next_type")
+    with staged(labelled) as examples, Store(spark, output).publish() as version:
         model = version.write("model", fit(examples.where(~F.col("held_out"))))
         predictions = version.write("predictions", predict(model, examples).drop(*_CONTEXT))
         version.write("quality", _quality(predictions))
@@ -95,6 +94,6 @@ def run_next_event_training(spark: SparkSession, events: str, output: str) -> Ve
 
 
 def next_event_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions that `run_next_event_training` writes."""
+    """For each event, the type predicted to come next and the one that did."""
     output = scratch_folder(spark, "next-event-model")
     return run_next_event_training(spark, GAME_EVENTS.path(data_dir), output).read("predictions")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.constants import constant_table
 from playledger.games.events import INPUTS, is_type
-from playledger.sources.scratch import materialize, scratch_folder
+from playledger.sources.scratch import scratch_folder, staged
 from playledger.sources.store import Store, Version
 from playledger.sources.tables import GAME_EVENTS
 
@@ -64,15 +64,15 @@ def assign_styles(centres: DataFrame, shares: DataFrame) -> DataFrame:
 
 def run_style_clustering(spark: SparkSession, events: str, output: str) -> Version:
     """Publish the ``centres`` of the styles and each player's shares and style, ``players``."""
-    shares = materialize(key_shares(GAME_EVENTS.read(spark, events)))
-    numbered = [(style_no, *centre) for style_no, centre in enumerate(fit_centres(shares))]
-    with Store(spark, output).publish() as version:
+    players = key_shares(GAME_EVENTS.read(spark, events))
+    with staged(players) as shares, Store(spark, output).publish() as version:
+        numbered = [(style_no, *centre) for style_no, centre in enumerate(fit_centres(shares))]
         centres = version.write("centres", constant_table(spark, ["style_no", *SHARES], numbered))
         version.write("players", assign_styles(centres, shares))
     return version
 
 
 def play_styles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players that `run_style_clustering` writes."""
+    """Each player's shares of the kinds of key, and the style that they belong to."""
     output = scratch_folder(spark, "play-styles")
     return run_style_clustering(spark, GAME_EVENTS.path(data_dir), output).read("players")

@@ -42,7 +42,7 @@ def score_boards(trained: Version, boards: DataFrame, cells: DataFrame) -> DataF
 
 
 def topout_risks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores that `run_topout_training` writes."""
+    """The chance that each saved game is lost soon, learnt from the labelled boards."""
     inputs = BOARDS.path(data_dir), BOARD_CELLS.path(data_dir)
     trained = run_topout_training(spark, *inputs, scratch_folder(spark, "topout-model"))
     return trained.read("scores").drop("topped_out")

@@ -84,12 +84,12 @@ def read_current(store: Store) -> DataFrame:
 def run_password_merge(spark: SparkSession, attempts: str, output: str) -> Store:
     """Merge each week of attempts that the store does not hold yet, oldest first."""
     store = Store(spark, output)
-    for load_week, load in weekly_loads(PASSWORD_ATTEMPTS.read(spark, attempts)):
+    for load_week, load in weekly_loads(PASSWORD_ATTEMPTS.read(spark, attempts)).items():
         apply_load(store, load_week, load)
     return store
 
 
 def current_passwords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table that `run_password_merge` leaves after the last load."""
+    """Each player's last accepted attempt, after all weekly loads have been merged."""
     output = scratch_folder(spark, "current-passwords")
     return read_current(run_password_merge(spark, PASSWORD_ATTEMPTS.path(data_dir), output))

@@ -98,7 +98,7 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_reuse_screen(spark: SparkSession, attempts: str, output: str) -> Version:
-    """Screen the last `RECENT_DAYS` of submissions against all earlier ones.
+    """Screen the last seven days of submissions against all earlier ones.
 
     Publishes ``history``, a `BloomTable` of the earlier candidates that later submissions
     can be screened against as well, and ``screened``, the answer for each recent attempt.
@@ -115,6 +115,6 @@ def run_reuse_screen(spark: SparkSession, attempts: str, output: str) -> Version
 
 
 def screened_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers that `run_reuse_screen` writes."""
+    """Whether each of the last week's submissions has probably been submitted before."""
     output = scratch_folder(spark, "reuse-screen")
     return run_reuse_screen(spark, PASSWORD_ATTEMPTS.path(data_dir), output).read("screened")

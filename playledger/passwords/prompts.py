@@ -42,7 +42,7 @@ def run_policy_split(spark: SparkSession, attempts: str, output: str) -> Version
 
 
 def prompt_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcomes that `run_password_setup` writes."""
+    """Per prompt: the attempt it accepted, the tries that took, and the attempts ignored."""
     output = scratch_folder(spark, "password-setup")
     return run_password_setup(spark, PASSWORD_ATTEMPTS.path(data_dir), output).read("outcomes")
 

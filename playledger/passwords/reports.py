@@ -124,7 +124,7 @@ def policy_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejection_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected attempts that make `BURST_SIZE` or more by one player within `BURST_WINDOW`."""
+    """Rejected attempts that make five or more by one player within a minute."""
     attempts = PASSWORD_ATTEMPTS.load(spark, data_dir)
     rejected = attempts.where(~PASSWORD_POLICY.accepts(F.col("candidate")))
     rejected = materialize(rejected.select("attempt_id", "player_id", "ts"))

@@ -64,7 +64,7 @@ def daily_peaks(events: DataFrame, timeout: timedelta = IDLE_TIMEOUT) -> DataFra
 
 
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`daily_peaks` of the whole event log."""
+    """Each day's peak of players who were active within the last 30 seconds."""
     return daily_peaks(GAME_EVENTS.load(spark, data_dir))
 
 

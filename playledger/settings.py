@@ -47,4 +47,6 @@ def session_builder(app_name: str) -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Recording where each expression was built doubles the calls to the JVM in every batch.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

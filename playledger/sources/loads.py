@@ -1,21 +1,48 @@
-"""Cutting a log into the loads in which it was collected."""
+"""Cutting a stored log into the loads in which it was collected.
 
-from collections.abc import Iterator
-from datetime import date, timedelta
+Spark cannot skip Parquet data by a ``timestamp_ntz`` filter, so each load would scan the whole
+log. One pass therefore notes when the files with each load's rows were written, and a load
+opens only the files from that span of time.
+"""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from typing import Any
+
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.clock import monday_of
+from playledger.functions.clock import MILLISECOND, monday_of, ticks
+
+_LOAD = "_load"
+
+
+def _split(labelled: DataFrame) -> dict[Any, DataFrame]:
+    written = F.unix_micros("_metadata.file_modification_time")
+    spans = labelled.groupBy(_LOAD).agg(F.min(written), F.max(written)).collect()
+    return {
+        label: labelled.where(written.between(first, last) & (F.col(_LOAD) == label)).drop(_LOAD)
+        for label, first, last in sorted(spans)
+    }
+
 
+def weekly_loads(log: DataFrame) -> dict[date, DataFrame]:
+    """The rows of each week of ``received_at`` that has any, by its Monday, oldest first."""
+    return _split(log.withColumn(_LOAD, monday_of(F.col("received_at"))))
 
-def weekly_loads(log: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each week of ``received_at`` that has rows, oldest first, as its Monday and its rows.
 
-    A load is a plain range filter, so the scan skips the row groups of other weeks.
-    """
-    received = F.col("received_at")
-    weeks = log.select(monday_of(received).alias("monday")).distinct().collect()
-    for monday in sorted(week.monday for week in weeks):
-        start, end = (F.lit(day).cast("timestamp_ntz") for day in (monday, monday + timedelta(7)))
-        yield monday, log.where((received >= start) & (received < end))
+def even_loads(logs: Sequence[DataFrame], n_rows: int) -> list[list[DataFrame]]:
+    """Consecutive stretches of ``received_at`` with about ``n_rows`` rows, as a part per log."""
+    timed = [log.withColumn("_arrival", ticks(F.col("received_at"), MILLISECOND)) for log in logs]
+    arrivals = reduce(DataFrame.union, (log.select("_arrival") for log in timed))
+    n_loads = -(-arrivals.count() // n_rows)
+    if n_loads <= 1:
+        return [list(logs)]
+    cutter = QuantileDiscretizer(
+        numBuckets=n_loads, relativeError=0.05 / n_loads, inputCol="_arrival", outputCol=_LOAD
+    ).fit(arrivals)
+    parts = [_split(cutter.transform(log).drop("_arrival")) for log in timed]
+    labels = sorted(set().union(*parts))
+    return [[part.get(label, log.limit(0)) for part, log in zip(parts, logs)] for label in labels]

@@ -3,13 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.settings import CHECKPOINT_DIR
+from playledger.settings import CHECKPOINT_DIR, overridden
 from playledger.sources import filesystem
 
+_COALESCE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -31,6 +33,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.join(_application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared folder, for the length of a ``with`` block."""
+    return filesystem.temporary_folder(spark, _application_folder(spark))
+
+
 def written(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table, and return them as stored."""
     rows.write.parquet(path)
@@ -47,11 +54,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a ``with`` block, after which the table is removed."""
-    spark = rows.sparkSession
-    with filesystem.temporary_folder(spark, _application_folder(spark)) as folder:
-        yield written(rows, filesystem.join(folder, "rows"))
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """`materialize` for the length of a ``with`` block, after which the table is removed.
+
+    It is read back in the session ``reader``, if one is given.
+    """
+    spark = reader or rows.sparkSession
+    with temporary_folder(spark) as folder:
+        path = filesystem.join(folder, "rows")
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -59,7 +71,8 @@ def cached(*frames: DataFrame) -> Iterator[None]:
     """Persist frames for a ``with`` block. Their lineage stays, so lost blocks are recomputed."""
     try:
         for frame in frames:
-            frame.persist()
+            with overridden(frame.sparkSession, _COALESCE_CACHED_PARTITIONS):
+                frame.persist()
         yield
     finally:
         for frame in frames:

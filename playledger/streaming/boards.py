@@ -122,15 +122,15 @@ class LiveInvalidations(EventTimeJob):
 
 
 def live_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The occupied cells after the write log is replayed through `LiveCells`."""
+    """The occupied cells and their winning writes, by a replay through `LiveCells`."""
     return LiveCells.replay(spark, data_dir, BOARD_CELLS.path(data_dir))
 
 
 def live_claim_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What `LiveClaimChecks` writes when the claim log is replayed through it."""
+    """The verdict on each delivered request, by a replay through `LiveClaimChecks`."""
     return LiveClaimChecks.replay(spark, data_dir, BOARD_CELLS.path(data_dir))
 
 
 def live_invalidations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What `LiveInvalidations` writes when the claim and write logs are replayed through it."""
+    """How often and how soon each request lost a cell, by a replay through `LiveInvalidations`."""
     return LiveInvalidations.replay(spark, data_dir)

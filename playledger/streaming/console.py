@@ -50,10 +50,10 @@ class LiveEcho(LiveTakeUntil):
 
 
 def live_lines_until_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What `LiveTakeUntil` passes when the console log is replayed through it."""
+    """Each session's on-time lines up to its sentinel, by a replay through `LiveTakeUntil`."""
     return LiveTakeUntil.replay(spark, data_dir)
 
 
 def live_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What `LiveEcho` writes when the console log is replayed through it."""
+    """The echo of each on-time line before a sentinel, by a replay through `LiveEcho`."""
     return LiveEcho.replay(spark, data_dir)

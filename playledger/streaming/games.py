@@ -145,15 +145,15 @@ class LiveIdleTimeouts(EventTimeJob):
 
 
 def live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What `LiveScores` writes when the event log is replayed through it."""
+    """A game's standing after each on-time lock, by a replay through `LiveScores`."""
     return LiveScores.replay(spark, data_dir)
 
 
 def live_gravity_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What `LiveGravity` writes when the event log is replayed through it."""
+    """The events at which a fall timer ran out, by a replay through `LiveGravity`."""
     return LiveGravity.replay(spark, data_dir)
 
 
 def live_idle_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What `LiveIdleTimeouts` writes when the event log is replayed through it."""
+    """When each burst of a player's events timed out, by a replay through `LiveIdleTimeouts`."""
     return LiveIdleTimeouts.replay(spark, data_dir)

@@ -2,10 +2,8 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from datetime import timedelta
-from functools import reduce
-from itertools import pairwise
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from playledger import settings
 from playledger.functions.clock import SECOND, as_instant
 from playledger.sources import filesystem
-from playledger.sources.scratch import scratch_folder, staged
+from playledger.sources.loads import even_loads
+from playledger.sources.scratch import scratch_folder, staged, temporary_folder
 from playledger.sources.store import Store, Version
 from playledger.sources.tables import Table
 
@@ -98,7 +97,8 @@ class LiveJob(ABC):
         def publish(batch: DataFrame, batch_id: int) -> None:
             label = f"batch-{batch_id}"
             # Stateful operators must run exactly once per micro-batch, even on a retry.
-            with staged(batch) as rows:
+            # What follows runs in the job's own session, where adaptive execution is on.
+            with staged(batch, reader=self.spark) as rows:
                 if not (self.store.holds(label) or rows.isEmpty()):
                     with self.store.publish(label) as version:
                         write(version, rows)
@@ -145,18 +145,19 @@ class EventTimeJob(LiveJob):
         so that the state holds one delivery rather than the whole log.
         """
         logs = [table.read(self.spark, path) for table, path in zip(self.inputs, archives)]
-        deliveries = list(_deliveries(logs, settings.delivery_rows(self.spark)))
+        deliveries = even_loads(logs, settings.delivery_rows(self.spark))
         # Every shuffle partition opens a state store, and one per core is enough for a delivery.
         n_cores = self.spark.sparkContext.defaultParallelism
         with settings.overridden(self.spark, {"spark.sql.shuffle.partitions": n_cores}):
-            if len(deliveries) == 1:
-                return self.finish(*archives)
-            inboxes = [scratch_folder(self.spark, table.name) for table in self.inputs]
-            for number, is_delivered in enumerate(deliveries):
-                if number:
-                    self.catch_up(*inboxes)
-                for log, inbox in zip(logs, inboxes):
-                    log.where(is_delivered).write.mode("append").parquet(inbox)
+            return self.finish(*archives) if len(deliveries) == 1 else self._deliver(deliveries)
+
+    def _deliver(self, deliveries: list[list[DataFrame]]) -> Self:
+        with temporary_folder(self.spark) as folder:
+            inboxes = [filesystem.join(folder, table.name) for table in self.inputs]
+            for parts in deliveries:
+                for part, inbox in zip(parts, inboxes):
+                    part.write.mode("append").parquet(inbox)
+                self.catch_up(*inboxes)
             return self.finish(*inboxes)
 
 
@@ -171,19 +172,3 @@ def once_when_due(stream: DataFrame) -> DataFrame:
     held = stream.groupBy(*nullable, DUE).agg(F.count("*").alias("_copies"))
     # The filter keeps the optimizer from dropping the count and with it the state's value.
     return held.where(F.col("_copies") > 0).drop("_copies")
-
-
-def _deliveries(logs: list[DataFrame], n_rows: int) -> Iterator[Column]:
-    """Consecutive ranges of ``received_at`` that hold about ``n_rows`` rows of the logs each."""
-    received = F.col("received_at")
-    arrivals = reduce(DataFrame.union, (log.select(received) for log in logs))
-    n_deliveries = -(-arrivals.count() // n_rows)
-    cuts = []
-    if n_deliveries > 1:
-        shares = [number / n_deliveries for number in range(1, n_deliveries)]
-        quantiles = F.percentile_approx(received, shares, 20 * n_deliveries)
-        times = arrivals.agg(F.array_distinct(quantiles).cast("array<string>")).first()[0]
-        cuts = [F.lit(time).cast("timestamp_ntz") for time in times]
-    for start, end in pairwise([None, *cuts, None]):
-        after_start = F.lit(True) if start is None else received > start
-        yield after_start if end is None else after_start & (received <= end)

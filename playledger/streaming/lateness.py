@@ -46,7 +46,7 @@ def lateness_profile(log: DataFrame, row_id: str, key: str) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`lateness_profile` of the three logs that the ordered live jobs read."""
+    """The rows and sequences of each log that would be late under each choice of delay."""
     profiles = (
         lateness_profile(table.load(spark, data_dir), row_id, key).select(
             F.lit(table.name).alias("source_table"), "*"

@@ -90,15 +90,15 @@ class LiveRejectionRates(EventTimeJob):
 
 
 def live_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What `LiveValidation` writes when the attempt log is replayed through it."""
+    """The rules that each delivered attempt breaks, by a replay through `LiveValidation`."""
     return LiveValidation.replay(spark, data_dir)
 
 
 def live_tries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What `LivePasswordSetup` writes when the attempt log is replayed through it."""
+    """The numbered tries that each prompt read, by a replay through `LivePasswordSetup`."""
     return LivePasswordSetup.replay(spark, data_dir)
 
 
 def live_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What `LiveRejectionRates` writes when the attempt log is replayed through it."""
+    """The rejection rate per channel and window, by a replay through `LiveRejectionRates`."""
     return LiveRejectionRates.replay(spark, data_dir)

@@ -55,7 +55,7 @@ WITH gaps AS (
 )
 SELECT player_id, max(ts) + INTERVAL 800 MILLISECOND AS fired_at, count(*) AS n_events
 FROM (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY player_id ORDER BY ts) AS burst FROM gaps
+    SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY player_id ORDER BY ts) AS burst FROM gaps
 )
 GROUP BY player_id, burst
 """

@@ -25,7 +25,6 @@ def spark(tmp_path_factory):
         # Tiny Arrow batches make every fold carry its state from batch to batch.
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
         .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # These two let all sessions share their generated code.
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
