@@ -93,6 +93,12 @@ def run_next_event_training(spark: SparkSession, events: str, output: str) -> Ve
     return version
 
 
+def predict_events(trained: Version, events: DataFrame) -> DataFrame:
+    """``event_id, predicted_type`` for new events, by a model from `run_next_event_training`."""
+    predicted = predict(trained.read("model"), event_contexts(events))
+    return predicted.select("event_id", "predicted_type")
+
+
 def next_event_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event, the type predicted to come next and the one that did."""
     output = scratch_folder(spark, "next-event-model")

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.plans.skew import heavy_keys, join_around, spread_join
+from playledger.plans.skew import heavy_keys, join_around
 from playledger.sources.scratch import materialize
 
 
@@ -23,13 +23,13 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return edges.groupBy("a").agg(leader.alias("leader")).withColumnRenamed("a", "node")
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    hubs = heavy_keys(edges, ["a"])
-    for end in ("a", "b"):
-        heavy = None if hubs is None else hubs.toDF(end)
-        led = join_around(edges, leaders.toDF(end, "leader"), [end], "inner", heavy)
-        edges = led.drop(end).withColumnRenamed("leader", end)
-    return _both_ways(edges)
+def _relabelled(
+    rows: DataFrame, column: str, labels: DataFrame, hubs: DataFrame | None
+) -> DataFrame:
+    """Replace the nodes in ``column`` that ``labels`` lists. Only ``hubs`` can be heavy there."""
+    heavy = None if hubs is None else hubs.toDF(column)
+    joined = join_around(rows, labels.toDF(column, "_label"), [column], "left", heavy)
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,13 +42,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _both_ways(edges)
     merges = []
     for seed in count():
-        merges.append(_leaders(edges, seed))
-        edges = _contract(edges, merges[-1])
+        leaders, hubs = _leaders(edges, seed), heavy_keys(edges, ["a"])
+        for end in ("a", "b"):
+            edges = _relabelled(edges, end, leaders, hubs)
+        edges = _both_ways(edges)
         if edges.isEmpty():
             break
+        merges.append((leaders, hubs))
 
-    components = merges.pop().toDF("node", "component")
-    for leaders in reversed(merges):
-        followed = spread_join(leaders, components.toDF("leader", "component"), ["leader"])
-        components = followed.select("node", F.coalesce("component", "leader").alias("component"))
-    return components
+    for earlier_leaders, hubs in reversed(merges):
+        leaders = _relabelled(earlier_leaders, "leader", leaders, hubs)
+    return leaders.withColumnRenamed("leader", "component")

@@ -85,7 +85,7 @@ def test_the_next_event_is_predicted_from_the_past_alone(spark, medium, tmp_path
 
     place = F.expr("dense_rank() OVER (PARTITION BY player_id ORDER BY ts, event_id)")
     beginnings = t.GAME_EVENTS.load(spark, medium).withColumn("place", place).where("place <= 30")
-    early = next_event.predict(trained.read("model"), next_event.event_contexts(beginnings))
+    early = next_event.predict_events(trained, beginnings)
     both = early.toPandas().merge(predictions, on="event_id")
     assert len(both) and both.predicted_type_x.equals(both.predicted_type_y)
 
