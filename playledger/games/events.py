@@ -60,11 +60,11 @@ def in_games(timeline: Timeline) -> Timeline:
 def scoring_events(events: DataFrame) -> DataFrame:
     """The small part of a log that decides which games there are, when they begin and their scores.
 
-    A player's first event is kept whatever it is, because it opens game 0 unless it is a reset.
+    Of a player's other events the first is kept, because it opens game 0 if no reset precedes it.
     """
-    narrow = events.select("player_id", *EVENT_ORDER, "event_type", "cleared")
-    first_events = first_per_key(narrow, ["player_id"], EVENT_ORDER)
-    return narrow.where(affects_score()).unionByName(first_events)
+    own_group = F.when(affects_score(), F.col("event_id")).alias("_group")
+    narrow = events.select("player_id", *EVENT_ORDER, "event_type", "cleared", own_group)
+    return first_per_key(narrow, ["player_id", "_group"], EVENT_ORDER).drop("_group")
 
 
 def scoring_games(events: DataFrame) -> Timeline:

@@ -20,12 +20,17 @@ _LOAD = "_load"
 
 
 def _split(labelled: DataFrame) -> dict[Any, DataFrame]:
-    written = F.unix_micros("_metadata.file_modification_time")
-    spans = labelled.groupBy(_LOAD).agg(F.min(written), F.max(written)).collect()
-    return {
-        label: labelled.where(written.between(first, last) & (F.col(_LOAD) == label)).drop(_LOAD)
-        for label, first, last in sorted(spans)
-    }
+    """The rows of each load, oldest first. Labels must not fall as ``received_at`` rises."""
+    received, written = F.col("received_at"), F.unix_micros("_metadata.file_modification_time")
+    spans = labelled.groupBy(_LOAD).agg(
+        F.array(F.min(received), F.max(received)).cast("array<string>"),
+        F.array(F.min(written), F.max(written)),
+    )
+    log, loads = labelled.drop(_LOAD), {}
+    for label, times, file_times in sorted(spans.collect()):
+        first, last = (F.lit(time).cast("timestamp_ntz") for time in times)
+        loads[label] = log.where(written.between(*file_times) & received.between(first, last))
+    return loads
 
 
 def weekly_loads(log: DataFrame) -> dict[date, DataFrame]:
