@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger import settings
 
 MAX_SLICES = 32_768
+MAX_BROADCAST_IDS = 2_000_000
 
 _SAMPLES_PER_SLICE = 64
 _SAMPLE_SEED = 7
@@ -92,3 +93,31 @@ def spread_join(
     to them. All other facts take an ordinary join.
     """
     return join_around(facts, lookup, keys, how, heavy_keys(facts, keys))
+
+
+def with_summary(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    having: Column | None = None,
+    **aggregates: Column,
+) -> DataFrame:
+    """Add its group's ``aggregates`` to each row, keeping the groups that satisfy ``having``.
+
+    This is a window over ``keys`` that never gathers a group. Groups are aggregated before the
+    shuffle. Their rows are salted by ``spread_by``, and a summary is sent only to the salts
+    that its group uses. ``rows`` are read twice, and those with a null key are left out.
+    """
+    n_salts = settings.shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(n_salts)))
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    groups = salted.groupBy(*keys).agg(*named, F.collect_set("_salt").alias("_salt"))
+    if having is not None:
+        groups = groups.where(having)
+    addressed = groups.withColumn("_salt", F.explode("_salt"))
+    return salted.join(addressed, [*keys, "_salt"]).drop("_salt")
+
+
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Mark a stored table of fixed-width ids for broadcast, if a count shows it to be small."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids

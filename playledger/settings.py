@@ -18,6 +18,11 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def delivery_rows(spark: SparkSession) -> int:
     """How many archived rows a backfill hands to a live job at a time."""
     default = _DEFAULT_DELIVERY_ROWS_PER_CORE * spark.sparkContext.defaultParallelism

@@ -26,6 +26,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(resolved)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    system, resolved = _resolve(spark, path)
+    return system.makeQualified(resolved).toUri().toASCIIString()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, resolved = _resolve(spark, path)
+    return system.getContentSummary(resolved).getLength()
+
+
 def matching_names(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
     """The sorted names of the files that match a glob, or only the ``last`` few of them."""
     system, resolved = _resolve(spark, pattern)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return written(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` whose tables are all removed at the end of a ``with`` block."""
+    with temporary_folder(spark) as folder:
+        yield lambda rows: written(rows, filesystem.join(folder, uuid.uuid4().hex))
+
+
 @contextmanager
 def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """`materialize` for the length of a ``with`` block, after which the table is removed.
