@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.settings import CHECKPOINT_DIR, overridden
 from playledger.sources import filesystem
 
+Stored = Callable[[DataFrame], DataFrame]
+
 _COALESCE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
@@ -54,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession) -> Iterator[Stored]:
     """A `materialize` whose tables are all removed at the end of a ``with`` block."""
     with temporary_folder(spark) as folder:
         yield lambda rows: written(rows, filesystem.join(folder, uuid.uuid4().hex))
