@@ -1,9 +1,9 @@
 """Finding toxic sentences with labels for whole documents, by multiple-instance learning.
 
-A sentence is toxic with the chance ``sigmoid(bias + the weights of its words)``. A document is
-toxic if any of its sentences is, so its chance is their noisy-or, ``1 - prod(1 - p)``. Fitting
-that to the documents' labels moves the blame to the sentences that toxic documents have and
-clean ones lack.
+A sentence is toxic with the chance ``sigmoid(bias + the weights of its terms)``, which are its
+words and their stems. A document is toxic if any of its sentences is, so its chance is their
+noisy-or, ``1 - prod(1 - p)``. Fitting that to the documents' labels moves the blame to the
+sentences that toxic documents have and clean ones lack.
 """
 
 from collections.abc import Iterable, Iterator
@@ -27,16 +27,21 @@ MAX_DOCUMENTS = 200_000
 MAX_CUES = 20_000
 MAX_MENTIONS = 2_000_000
 
-# The G statistic that a word unrelated to the label exceeds once in a hundred.
-_MIN_EVIDENCE = 6.63
+# A word's beginnings of these lengths are its stems, through which its inflections share weight.
+_STEM_BYTES = (4, 5, 6, 7)
 
-# The price of a unit of weight, and the mean and precision of the bias before any data is seen.
-_SPARSITY = 0.3
-_PRIOR_BIAS, _PRIOR_PRECISION = -10.0, 4.0
+# The G statistic that a term unrelated to the label exceeds once in a thousand.
+_MIN_EVIDENCE = 10.83
 
-_N_STEPS, _FIRST_STEP = 300, 0.5
+# The ridge on a cue with the least evidence. It falls with the evidence, so that a clear cue
+# keeps its weight even where other cues already explain its documents.
+_RIDGE = 0.00125
+_PRIOR_BIAS, _PRIOR_PRECISION = -10.0, 10.0
 
-_WORD_COUNTS = "word bigint, n_toxic bigint, n_all bigint"
+_N_STEPS = 300
+_GENTLE_SLOPE = 0.02
+
+_TERM_COUNTS = "term bigint, n_toxic bigint, n_all bigint"
 _BAGS = "n_sentences int, sentences array<int>, cues array<int>"
 _SCORES = "score double, sentences array<struct<start:bigint,end:bigint,score:double>>"
 
@@ -55,16 +60,27 @@ class _Sentences:
         self.edges = edges[run_starts(edges)]
         self.bounds = np.searchsorted(self.edges, words.bounds)
 
+    def terms(self) -> tuple[np.ndarray, np.ndarray]:
+        """The place of a word and a hash, for each word and each of its stems, in order."""
+        starts, ends = self.words.starts, self.words.ends
+        cuts = np.array([ends, *(starts + n_bytes for n_bytes in _STEM_BYTES)])
+        hashes = self.words.hashes_up_to(np.minimum(cuts, ends)).view(np.int64)
+        # A whole word is another term than the same letters as a stem.
+        hashes[1:] = ~hashes[1:]
+        exists = (cuts <= ends).T
+        return np.repeat(np.arange(len(starts)), exists.sum(axis=1)), hashes.T[exists]
+
     def mentions(self, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sentence and the cue's number for each word that is one of ``cues``."""
-        numbers = pc.index_in(self.words.hashes().view(np.int64), cues)
-        places = np.flatnonzero(numbers.is_valid())
+        """The sentence and the cue's number for each term that is one of ``cues``."""
+        places, hashes = self.terms()
+        numbers = pc.index_in(hashes, cues)
+        places = places[np.flatnonzero(numbers.is_valid())]
         return np.searchsorted(self.edges, places, "right") - 1, numbers.drop_null().to_numpy()
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weight`` of each hashed ``word`` that has one, and the log odds without any."""
+    """The ``weight`` of each hashed ``term`` that has one, and the log odds without any."""
 
     table: pa.Table
     bias: float
@@ -80,7 +96,7 @@ class ToxicityModel:
 
     def _scores(self, texts: list[bytes], threshold: float) -> list:
         found = _Sentences(texts)
-        sentences, cues = found.mentions(self.table["word"].combine_chunks())
+        sentences, cues = found.mentions(self.table["term"].combine_chunks())
         weights = self.table["weight"].to_numpy()[cues]
         hazards = np.logaddexp(0, self.bias + np.bincount(sentences, weights, found.bounds[-1]))
         owners = np.repeat(np.arange(len(texts)), np.diff(found.bounds))
@@ -109,28 +125,32 @@ class ToxicityModel:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _word_counts(labelled: DataFrame) -> DataFrame:
-    """The number of toxic documents, and of all, in which each word occurs."""
-    fields = arrow_schema(_WORD_COUNTS)
+def _term_counts(labelled: DataFrame) -> DataFrame:
+    """The number of toxic documents, and of all, in which each term occurs."""
+    fields = arrow_schema(_TERM_COUNTS)
+
+    def of_block(texts: list[bytes], labels: np.ndarray) -> pa.RecordBatch:
+        found = _Sentences(texts)
+        places, hashes = found.terms()
+        coded = pa.array(hashes).dictionary_encode()
+        pairs = np.sort(found.words.owners()[places] << 32 | coded.indices.to_numpy())
+        owners, numbers = np.divmod(pairs[run_starts(pairs)], 2**32)
+        n_toxic = np.bincount(numbers, labels[owners]).astype(np.int64)
+        return batch_of([coded.dictionary, n_toxic, np.bincount(numbers)], fields)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch["toxic"].to_numpy()
             for texts in blocks(batch["text"]):
-                words = _Sentences(texts).words
-                coded = pa.array(words.hashes().view(np.int64)).dictionary_encode()
-                pairs = np.sort(words.owners() << 32 | coded.indices.to_numpy())
-                owners, numbers = np.divmod(pairs[run_starts(pairs)], 2**32)
-                n_toxic = np.bincount(numbers, labels[owners]).astype(np.int64)
-                yield batch_of([coded.dictionary, n_toxic, np.bincount(numbers)], fields)
+                yield of_block(texts, labels)
                 labels = labels[len(texts) :]
 
     sums = (F.sum(name).alias(name) for name in ("n_toxic", "n_all"))
-    return labelled.mapInArrow(count, _WORD_COUNTS).groupBy("word").agg(*sums)
+    return labelled.mapInArrow(count, _TERM_COUNTS).groupBy("term").agg(*sums)
 
 
-def _cues(labelled: DataFrame, max_cues: int) -> pa.Array:
-    """The words that most clearly occur in more than their share of toxic documents."""
+def _cues(labelled: DataFrame, max_cues: int) -> pa.Table:
+    """``term, evidence`` for those most clearly in more than their share of toxic documents."""
     share = labelled.agg(F.avg("toxic")).first()[0] or 0.0
     n_toxic, n_all = F.col("n_toxic"), F.col("n_all")
 
@@ -138,8 +158,14 @@ def _cues(labelled: DataFrame, max_cues: int) -> pa.Array:
         return F.when(seen > 0, 2 * seen * F.log(F.try_divide(seen, expected))).otherwise(0.0)
 
     evidence = surprise(n_toxic, share * n_all) + surprise(n_all - n_toxic, (1 - share) * n_all)
-    telling = _word_counts(labelled).where((n_toxic > share * n_all) & (evidence >= _MIN_EVIDENCE))
-    return telling.sort(evidence.desc(), "word").limit(max_cues).toArrow()["word"].combine_chunks()
+    return (
+        _term_counts(labelled)
+        .where((n_toxic > share * n_all) & (evidence >= _MIN_EVIDENCE))
+        .select("term", evidence.alias("evidence"))
+        .sort(F.desc("evidence"), "term")
+        .limit(max_cues)
+        .toArrow()
+    )
 
 
 def _bags(labelled: DataFrame, cues: pa.Array) -> DataFrame:
@@ -174,23 +200,25 @@ class _Sample(NamedTuple):
         return cls(bags["toxic"].to_numpy() == 1, n_plain, owners, is_new.cumsum() - 1, cues)
 
     def gradient(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        """The slope of the noisy-or's log loss and the priors, for each weight and the bias."""
+        """The slope of the noisy-or's log loss, for each weight and then the bias."""
         logits = bias + np.bincount(self.sentences, weights[self.cues], len(self.owners))
         hazards, plain = np.logaddexp(0, logits), np.logaddexp(0, bias)
         totals = np.bincount(self.owners, hazards, len(self.toxic)) + self.n_plain * plain
         by_total = np.where(self.toxic, -1 / np.expm1(totals.clip(1e-12, 50)), 1.0)
         by_logit = by_total[self.owners] * -np.expm1(-hazards)
-        by_weight = np.bincount(self.cues, by_logit[self.sentences], len(weights)) + _SPARSITY
+        by_weight = np.bincount(self.cues, by_logit[self.sentences], len(weights))
         by_bias = by_logit.sum() - by_total @ self.n_plain * np.expm1(-plain)
-        return np.append(by_weight, by_bias + _PRIOR_PRECISION * (bias - _PRIOR_BIAS))
+        return np.append(by_weight, by_bias)
 
 
-def _fit(sample: _Sample, n_cues: int) -> tuple[np.ndarray, float]:
+def _fit(sample: _Sample, evidence: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights of at least zero and a bias, by gradient descent with bounded, shrinking steps."""
-    point = np.append(np.zeros(n_cues), _PRIOR_BIAS)
+    prior = np.append(np.zeros(len(evidence)), _PRIOR_BIAS)
+    precisions = np.append(_RIDGE * (_MIN_EVIDENCE / evidence) ** 2, _PRIOR_PRECISION)
+    point = prior.copy()
     for step in range(_N_STEPS):
-        slope = sample.gradient(point[:-1], point[-1])
-        point -= _FIRST_STEP * (1 - step / _N_STEPS) * slope / (np.abs(slope) + 4)
+        slope = sample.gradient(point[:-1], point[-1]) + precisions * (point - prior)
+        point -= (1 - step / _N_STEPS) * slope / (np.abs(slope) + _GENTLE_SLOPE)
         point[:-1] = point[:-1].clip(0)
     return point[:-1], float(point[-1])
 
@@ -204,12 +232,12 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    At most ``max_documents`` labels are used, chosen by hash. Spark counts the words of their
+    At most ``max_documents`` labels are used, chosen by hash. Spark counts the terms of their
     documents, picks at most ``max_cues``, and reduces each document to its mentions of these. The
     weights are fitted locally, on as many of the documents as hold about ``max_mentions``.
 
     Labels with a null id or value are ignored, and of conflicting ones toxic wins. A repeated
-    document counts each time. Without labels of both kinds, no word gets a weight.
+    document counts each time. Without labels of both kinds, no term gets a weight.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     per_id = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -217,9 +245,9 @@ def train_toxicity(
         chosen = stored(per_id.sort(F.xxhash64("doc_id")).limit(max_documents))
         texts = docs.select("doc_id", whole_text().alias("text"))
         labelled = texts.join(F.broadcast(chosen), "doc_id").drop("doc_id")
-        cues = _cues(labelled, max_cues)
+        cues, evidence = (column.combine_chunks() for column in _cues(labelled, max_cues).columns)
         bags = stored(_bags(labelled, cues))
         share = max_mentions / (bags.agg(F.sum(F.size("cues"))).first()[0] or 1)
         sample = _Sample.of(bags.where(F.col("draw") < share).toArrow().sort_by("draw"))
-    weights, bias = _fit(sample, len(cues))
-    return ToxicityModel(pa.table({"word": cues, "weight": weights}).filter(weights > 0), bias)
+    weights, bias = _fit(sample, evidence.to_numpy())
+    return ToxicityModel(pa.table({"term": cues, "weight": weights}).filter(weights > 0), bias)

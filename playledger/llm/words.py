@@ -81,11 +81,16 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word: a polynomial in its bytes, moved back to the origin."""
-        terms = _powers(_GOLDEN, len(self.data))
-        terms *= self._letters
-        sums = np.add.reduceat(terms, self.starts)
-        return mix(sums * _powers(pow(_GOLDEN, -1, 2**64), len(self.data))[self.starts])
+        """A 64-bit hash of each word."""
+        return self.hashes_up_to(self.ends)
+
+    def hashes_up_to(self, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the words' beginnings: polynomials in their bytes, moved to one origin."""
+        sums = _powers(_GOLDEN, len(self.data) + 1)
+        sums[1:] *= self._letters
+        np.cumsum(sums, out=sums)
+        back = _powers(pow(_GOLDEN, -1, 2**64), len(self.data))[self.starts]
+        return mix((sums[ends] - sums[self.starts]) * back)
 
     def code_points(self, places: np.ndarray) -> np.ndarray:
         """Byte offsets into ``data`` as code point offsets into their own texts."""
