@@ -9,20 +9,27 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from playledger.llm.tasks import blocks, per_worker
+from playledger.llm.tasks import per_worker, stretches
 
 ID = np.dtype("<u4")
 
 Tokenize = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[int | None, bytes]]]
+Encode = Callable[[pa.Array], pa.Array]
 
-_MAX_REMEMBERED_WORDS = 690_000
-_MAX_REMEMBERED_BYTES = 32
+_BLOCK_BYTES = 8 * 2**20
+_WORDS_PER_CALL = 256
+
+# The letters of Latin-1, which normalising leaves as they are but for their case.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 
 # The steps of a tokenizer that lowers case, drops white space and splits letters from marks.
 _WORD_NORMALIZERS = [
@@ -47,46 +54,76 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _encodes_words_alone(definition: dict) -> bool:
-    """Whether a text's ids are known to be those of its words, one after another."""
+    """Whether a text's ids are known to be those of its words, each of which shows its end."""
+    model, added = definition["model"], definition["added_tokens"]
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
-        and not definition["model"].get("dropout")
-        and all(re.fullmatch(r"<\S+>", added["content"]) for added in definition["added_tokens"])
+        and (model.get("end_of_word_suffix"), model.get("dropout")) == ("</w>", None)
+        and all(f"{byte}</w>" in model["vocab"] for byte in ByteLevel.alphabet())
+        and all(re.fullmatch(r"<\S+>", t["content"]) and not t["single_word"] for t in added)
     )
 
 
-class _WordIds(dict):
-    """The ids of the words met so far. Prose repeats its words, so most are encoded only once."""
+def _each_whole(tokenizer: Tokenizer) -> Encode:
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        return pa.array([np.array(each, ID).tobytes() for each in ids], pa.binary())
+
+    return encode
 
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
-        self._encode = encode
 
-    def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in b".,;:!?" and word[-2:-1].isalpha():
-            return self[word[:-1]] + self[word[-1:]]
-        if word.isalpha() and not word.islower():
-            return self[word.lower()]
-        ids = self._encode(word)
-        if len(self) >= _MAX_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
+def _once_each(encode: Encode, texts: pa.Array) -> pa.Array:
+    distinct = texts.dictionary_encode()
+    return encode(distinct.dictionary).take(distinct.indices)
 
 
-def _encoder(definition: str) -> Callable[[bytes], bytes]:
+class _WordEncoder:
+    """Encodes the distinct words of many texts once, and strings their ids together.
+
+    Most words are Latin letters and perhaps some punctuation. Their letters need no normalising
+    and no splitting, which take most of the time, so they go straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._of_anything = _each_whole(tokenizer)
+        self._bare = Tokenizer(tokenizer.model)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bare.pre_tokenizer = Sequence([WhitespaceSplit(), as_bytes])
+        self._word_ends = [n for token, n in self._bare.get_vocab().items() if token.endswith("</w>")]
+
+    def _of_letters(self, words: pa.Array) -> pa.Array:
+        listed, firsts = words.to_numpy(False), range(0, len(words), _WORDS_PER_CALL)
+        lines = (" ".join(listed[first : first + _WORDS_PER_CALL]) for first in firsts)
+        parts = (self._bare.encode_batch_fast([line])[0].ids for line in lines)
+        ids = np.fromiter(chain.from_iterable(parts), ID)
+        ends = np.append(0, np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1)
+        n_before = np.append(0, np.cumsum(pc.binary_length(words).to_numpy() > 0))
+        offsets = (ends[n_before] * ID.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, (offsets, ids))])
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        letters, marks = pc.ascii_rtrim(words, punctuation), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.binary_join_element_wise(letters, marks, ""), words)
+        return pc.binary_join_element_wise(
+            _once_each(self._of_letters, pc.utf8_lower(pc.if_else(is_plain, letters, ""))),
+            _once_each(self._of_anything, pc.if_else(is_plain, marks, words)),
+            b"",
+        )
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        ids = _once_each(self._of_words, words.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+
+def _encoder(definition: str) -> Encode:
+    # A task has one core, and the library would otherwise start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        return np.array(tokenizer.encode(text.decode(), add_special_tokens=False).ids, ID).tobytes()
-
-    if not _encodes_words_alone(json.loads(definition)):
-        return encode
-    ids_of = _WordIds(encode).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
+    return (_WordEncoder if _encodes_words_alone(json.loads(definition)) else _each_whole)(tokenizer)
 
 
 def tokenizing(spark: SparkSession, tokenizer_path: str, end_id: int) -> Tokenize:
@@ -101,8 +138,8 @@ def tokenizing(spark: SparkSession, tokenizer_path: str, end_id: int) -> Tokeniz
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
         encode = encoder()
         for batch in batches:
-            texts = chain.from_iterable(blocks(batch["text"]))
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), texts):
-                yield doc_id, encode(text) + end
+            for block in stretches(pc.binary_length(batch["text"]).to_numpy(), _BLOCK_BYTES):
+                ids = pc.binary_join_element_wise(encode(batch["text"][block]), end, b"")
+                yield from zip(batch["doc_id"][block].to_pylist(), ids.to_pylist())
 
     return tokenize
