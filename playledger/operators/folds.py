@@ -1,21 +1,50 @@
 """Running values whose next step depends on the last outcome, so that no sum can give them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.tiers import non_negative
 from playledger.operators.sequences import holds
-from playledger.plans.fold import Machine, fold
-from playledger.plans.timeline import COPIES, Timeline
+from playledger.plans.fold import CLOSES, ENTRY, Machine, fold, in_runs
+from playledger.plans.skew import join_bounded
+from playledger.plans.tabulated import Rule, Runs, chained_slices, fold_totals, run_blocks, stepwise
+from playledger.plans.timeline import COPIES, SLICE, Timeline
 
-# With more states than this, relaying the state is cheaper than tabulating every entry.
-_MAX_TABULATED_STATES = 10_000
+# With more states than these, relaying one row by row is cheaper than tabulating all.
+_MAX_TABULATED_BALANCES = 1_024
+_MAX_TABULATED_TIMES = 100_000
 
 
-def _if_few(states: range) -> range | None:
-    return states if states.stop - states.start <= _MAX_TABULATED_STATES else None
+def _tabulated_balance(changes: Timeline, start: int, balances: range) -> DataFrame:
+    def run(runs: Runs, entries: np.ndarray) -> tuple[np.ndarray, ...]:
+        change, tries = runs.column("_change"), runs.column("_tries")
+        wall = np.where(change > 0, balances[-1], balances[0])
+        stride, free = np.where(change == 0, 1, change), np.where(change == 0, tries, 0)
+
+        def step(balance: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            applied = np.minimum(np.maximum((wall[at] - balance) // stride[at], free[at]), tries[at])
+            return balance + change[at] * applied, applied
+
+        exits, n_applied = stepwise(step, balances, runs, entries)
+        return exits, n_applied, np.add.reduceat(tries, runs.bounds[:-1])[:, None] - n_applied
+
+    rule = Rule(run, ["_change", "_tries"], ["n_applied", "n_refused"], balances)
+    return fold_totals(changes, rule, F.lit(start))
+
+
+def _relayed_balance(changes: Timeline, start: int, low: int, high: int) -> DataFrame:
+    def step(balance: int, change: int, tries: int) -> tuple[int, int]:
+        applied = min(((high if change > 0 else low) - balance) // change, tries) if change else tries
+        return balance + change * applied, applied
+
+    steps = fold(changes, Machine(step, ["_change", "_tries"]), F.lit(start).cast("long"), ["_tries"])
+    return steps.groupBy(*changes.keys).agg(
+        F.max("final_state"), F.sum("outcome"), F.sum(F.col("_tries") - F.col("outcome"))
+    )
 
 
 def bounded_balance(
@@ -28,26 +57,112 @@ def bounded_balance(
     """
     if not low <= start <= high:
         raise ValueError(f"the opening balance {start} is outside {low}..{high}")
-
-    def step(balance: int, change: int, tries: int) -> tuple[int, int]:
-        after = balance + change * tries
-        if low <= after <= high:
-            return after, 0
-        applied = ((high if change > 0 else low) - balance) // change
-        return balance + change * applied, tries - applied
-
     copies = F.col(COPIES) if COPIES in timeline.light.columns else F.lit(1)
     changes = timeline.with_columns(
         _change=F.coalesce(delta.cast("long"), F.lit(0)),
-        _tries=F.when(delta.isNull(), 0).otherwise(copies),
-    )
-    machine = Machine(step, ["_change", "_tries"], _if_few(range(low, high + 1)))
-    steps = fold(changes, machine, F.lit(start).cast("long"), keep=["_tries"])
-    return steps.groupBy(*timeline.keys).agg(
-        F.max("final_state").alias("balance"),
-        F.sum(F.col("_tries") - F.col("outcome")).alias("n_applied"),
-        F.sum("outcome").alias("n_refused"),
+        _tries=F.when(delta.isNull(), 0).otherwise(copies).cast("long"),
     )
+    if high - low < _MAX_TABULATED_BALANCES:
+        results = _tabulated_balance(changes, start, range(low, high + 1))
+    else:
+        results = _relayed_balance(changes, start, low, high)
+    return results.toDF(*timeline.keys, "balance", "n_applied", "n_refused")
+
+
+class _Timers:
+    """Where the timers of some runs are emptied, found by binary search in a running sum.
+
+    A reset counts as an amount that fills the timer, so that it empties it without a trigger.
+    """
+
+    def __init__(self, runs: Runs, entries: np.ndarray) -> None:
+        limits, self._fires = runs.column("_limit"), ~runs.column("_resets")
+        amounts = np.where(self._fires, np.minimum(runs.column("_added"), limits), limits)
+        self._overshoot = runs.column("_added") - amounts
+        self._firsts, self._ends = runs.bounds[:-1], runs.bounds[1:, None]
+        self._owners = np.repeat(np.arange(len(entries)), np.diff(runs.bounds))
+        # The sum leaps between runs, so that no entry reaches back into the run before.
+        self._sums = amounts.cumsum() + self._owners * entries.max()
+        self._origins = (self._sums - amounts)[self._firsts, None] - entries
+        reach = np.maximum.accumulate(self._sums - limits)
+        self._first = np.searchsorted(reach, self._origins)
+        after = np.searchsorted(reach, self._sums)
+        self._next = np.where(after < self._ends[self._owners, 0], after, np.arange(len(after)))
+
+    def _leaps(self) -> Iterator[np.ndarray]:
+        """From each row, where the timer is emptied one, two, four... times later, or last."""
+        leap, further = None, self._next
+        while not np.array_equal(leap, further):
+            leap, further = further, further[further]
+            yield leap
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The residual and the number of triggers for each entry."""
+        ahead = (self._fires[self._next] & (self._next > np.arange(len(self._next)))).astype(int)
+        for last in self._leaps():
+            ahead += ahead[last]
+        is_emptied, first = self._first < self._ends, np.minimum(self._first, self._ends - 1)
+        emptied_at = np.where(is_emptied, self._sums[last[first]], self._origins)
+        return self._sums[self._ends - 1] - emptied_at, is_emptied * (self._fires + ahead)[first]
+
+    def trace(self) -> tuple[np.ndarray, np.ndarray]:
+        """With one entry per run: the total at which each row fired or 0, and its residual."""
+        emptied = np.zeros(len(self._sums), bool)
+        emptied[self._first[self._first < self._ends]] = True
+        for leap in self._leaps():
+            emptied[leap[emptied]] = True
+        marks = np.where(emptied, self._sums, self._origins[self._owners, 0])
+        since = np.maximum.accumulate(marks)
+        before = np.roll(since, 1)
+        before[self._firsts] = self._origins[:, 0]
+        return (emptied & self._fires) * (self._sums - before + self._overshoot), self._sums - since
+
+
+def _timer_rule(max_threshold: int) -> Rule:
+    def run(runs: Runs, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _Timers(runs, entries).totals()
+
+    return Rule(run, ["_added", "_limit", "_resets"], ["n_triggers"], range(max_threshold))
+
+
+def _timed(timeline: Timeline, amount: Column, threshold: Column, reset: Column) -> Timeline:
+    limit = threshold.cast("long")
+    return timeline.with_columns(_added=non_negative(amount), _limit=limit, _resets=holds(reset))
+
+
+def _triggers(rows: DataFrame, run: list[str], order: list[str], keep: list[str]) -> DataFrame:
+    """`run_timer` for runs whose entries are known."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = None
+        for runs in run_blocks(batches):
+            entries, closes = runs.column(ENTRY)[runs.bounds[:-1], None], runs.column(CLOSES)
+            if unfinished is not None:
+                entries[0] = unfinished
+            fired, residuals = _Timers(runs, entries).trace()
+            unfinished = residuals[-1] if runs.goes_on else None
+            result = runs.rows.select(keep).append_column("fired_with", pa.array(fired, mask=fired == 0))
+            result = result.append_column("residual", pa.array(residuals, mask=~closes))
+            yield from result.filter(closes | (fired > 0)).to_batches()
+
+    added = (F.lit(None).cast("long").alias(name) for name in ("fired_with", "residual"))
+    sorted_rows = in_runs(rows, run, order, [*keep, "_added", "_limit", "_resets"])
+    return sorted_rows.mapInArrow(walk, rows.select(*keep, *added).schema)
+
+
+def _relayed_timer(timed: Timeline, start: Column, keep: Sequence[str]) -> DataFrame:
+    def step(timer: int, added: int, limit: int, resets: bool) -> tuple[int, int]:
+        timer = 0 if resets else timer + added
+        return (0, timer) if timer >= limit else (timer, 0)
+
+    steps = fold(timed, Machine(step, ["_added", "_limit", "_resets"]), start, keep)
+    results = {"fired_with": F.nullif("outcome", F.lit(0)), "residual": F.col("final_state")}
+    named = steps.withColumns(results).select(*timed.keys, *keep, *results)
+    return named.dropna(how="all", subset=list(results))
+
+
+def _is_too_wide(timeline: Timeline, max_threshold: int) -> bool:
+    return timeline.heavy is not None and max_threshold > _MAX_TABULATED_TIMES
 
 
 def run_timer(
@@ -63,19 +178,21 @@ def run_timer(
 
     Firing discards the overshoot. A reset empties the timer after its amount was added, so
     it never fires. Thresholds run from 1 to ``max_threshold``. Returns the keys and ``keep``
-    columns of each row with ``fired_with``, the total at which it fired or null, and, on a
-    key's last row only, the ``residual`` left in the timer.
+    columns of the rows that fire, with the total ``fired_with``, and of each key's last row,
+    with the ``residual`` left in the timer.
     """
-
-    def step(timer: int, added: int, limit: int, resets: bool) -> tuple[int, int]:
-        timer = 0 if resets else timer + added
-        return (0, timer) if timer >= limit else (timer, 0)
-
-    inputs = {"_added": non_negative(amount), "_limit": threshold, "_resets": holds(reset)}
-    machine = Machine(step, list(inputs), _if_few(range(max_threshold)))
-    steps = fold(timeline.with_columns(**inputs), machine, F.lit(opening).cast("long"), keep)
-    fired_with = F.nullif("outcome", F.lit(0)).alias("fired_with")
-    return steps.select(*timeline.keys, *keep, fired_with, F.col("final_state").alias("residual"))
+    keys, order, start = list(timeline.keys), list(timeline.order), F.lit(opening).cast("long")
+    timed = _timed(timeline, amount, threshold, reset)
+    if _is_too_wide(timed, max_threshold):
+        return _relayed_timer(timed, start, keep)
+    light = _triggers(timed.light.withColumn(ENTRY, start), keys, order, [*keys, *keep])
+    if timed.heavy is None:
+        return light
+    slices = chained_slices(timed, _timer_rule(max_threshold), start)
+    entered = join_bounded(timed.heavy, slices, [*keys, SLICE], "left")
+    heavy = _triggers(entered, [*keys, SLICE], order, [*keys, *keep, "final_state"])
+    heavy = heavy.withColumn("residual", F.when(F.col("residual").isNotNull(), F.col("final_state")))
+    return light.union(heavy.drop("final_state").dropna(how="all", subset=light.columns[-2:]))
 
 
 def threshold_triggers(
@@ -84,7 +201,10 @@ def threshold_triggers(
     """Per key, ``n_triggers`` and the final ``residual`` of `run_timer` with a fixed threshold."""
     if threshold < 1:
         raise ValueError("the threshold must be positive")
-    steps = run_timer(timeline, amount, F.lit(threshold), threshold, reset)
-    return steps.groupBy(*timeline.keys).agg(
-        F.count("fired_with").alias("n_triggers"), F.max("residual").alias("residual")
-    )
+    if _is_too_wide(timeline, threshold):
+        steps = run_timer(timeline, amount, F.lit(threshold), threshold, reset)
+        totals = F.count("fired_with").alias("n_triggers"), F.max("residual").alias("residual")
+        return steps.groupBy(*timeline.keys).agg(*totals)
+    timed = _timed(timeline, amount, F.lit(threshold), reset)
+    totals = fold_totals(timed, _timer_rule(threshold), F.lit(0))
+    return totals.select(*timeline.keys, "n_triggers", F.col("final_state").alias("residual"))

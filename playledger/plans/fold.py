@@ -1,19 +1,15 @@
 """Ordered folds in which each step depends on the outcome of the one before.
 
 No window expresses such a fold, so Spark sorts the rows and streams them through a small
-step function in Arrow batches; memory use does not grow with the length of a key.
-
-The slices of a heavy key are folded in parallel once it is known in which state each is
-entered. If the states are few, every slice works out its exit for every possible entry,
-and those tables are chained. Otherwise the state is relayed from slice to slice.
+step function in Arrow batches; memory use does not grow with the length of a key. The state can
+be anything, so it has to be relayed from one slice of a heavy key to the next. Where it is a
+small integer, `tabulated` folds all slices at once and without a call per row.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,10 +18,9 @@ from pyspark.sql.types import StructType
 from playledger.plans.skew import join_bounded
 from playledger.plans.timeline import SLICE, Timeline
 from playledger.sources import filesystem
-from playledger.sources.scratch import scratch_folder
+from playledger.sources.scratch import scratch_folder, temporary_folder, written
 
-_ENTRY = "_entry"
-_CLOSES = "_closes"
+ENTRY, CLOSES = "_entry", "_closes"
 
 
 def _unchanged(state: Any) -> Any:
@@ -36,15 +31,15 @@ def _unchanged(state: Any) -> Any:
 class Machine:
     """A fold's rule: ``step(state, *inputs)`` gives the next state and an integer outcome.
 
-    ``inputs`` names non-null columns. ``states`` is the range that the state stays in, if
-    it is a small integer. ``load`` and ``dump`` convert it from and to its Spark value.
+    ``inputs`` names non-null columns. ``load`` and ``dump`` convert the state from and to its
+    Spark value. If ``traced``, every row reports the state that it met.
     """
 
     step: Callable[..., tuple[Any, int]]
     inputs: Sequence[str]
-    states: range | None = None
     load: Callable[[Any], Any] = _unchanged
     dump: Callable[[Any], Any] = _unchanged
+    traced: bool = False
 
 
 def fold(
@@ -52,37 +47,25 @@ def fold(
 ) -> DataFrame:
     """Fold each key's rows from ``start``, which must be the same on all of a key's rows.
 
-    Returns the keys and ``keep`` columns of each row with its ``outcome``, and
-    ``final_state``, which is null except on a key's last row.
+    Returns the keys and ``keep`` columns of each row with its ``outcome``, its ``state_before``
+    if the machine is traced, and ``final_state``, which is null except on a key's last row.
     """
     keys, order = list(timeline.keys), list(timeline.order)
-    light = _trace(timeline.light.withColumn(_ENTRY, start), keys, order, machine, [*keys, *keep])
+
+    def trace(rows: DataFrame) -> DataFrame:
+        return _trace(rows, keys, order, machine, [*keys, *keep])
+
+    light = trace(timeline.light.withColumn(ENTRY, start))
     if timeline.heavy is None:
         return light
-
-    find_entries = _relayed_entries if machine.states is None else _chained_entries
-    entries = find_entries(timeline.heavy.withColumn(_ENTRY, start), keys, order, machine)
-    entries = entries.withColumn("_last_slice", F.max(SLICE).over(Window.partitionBy(*keys)))
-    entered = join_bounded(timeline.heavy, entries, [*keys, SLICE], "left")
-    heavy = _trace(entered, [*keys, SLICE], order, machine, [*keys, *keep, SLICE, "_last_slice"])
-    final_state = F.when(F.col(SLICE) == F.col("_last_slice"), F.col("final_state"))
-    return light.unionByName(heavy.withColumn("final_state", final_state).select(*light.columns))
+    return light.unionByName(_relayed(timeline.heavy.withColumn(ENTRY, start), keys, trace))
 
 
-def _in_runs(rows: DataFrame, run: list[str], order: list[str], columns: list[str]) -> DataFrame:
-    """The rows sorted into runs, with a flag on the last row of each."""
+def in_runs(rows: DataFrame, run: list[str], order: list[str], columns: list[str]) -> DataFrame:
+    """The rows sorted into runs, with their `ENTRY` and a flag `CLOSES` on the last of each."""
     closes = F.lead(F.lit(False), default=True).over(Window.partitionBy(*run).orderBy(*order))
-    ordered = rows.withColumn(_CLOSES, closes).sortWithinPartitions(*run, *order)
-    return ordered.select(*dict.fromkeys([*columns, _ENTRY, _CLOSES]))
-
-
-def _stretches(batch: pa.RecordBatch, inputs: Sequence[str]) -> Iterator[tuple[int, list, bool]]:
-    """Each run's part of a batch: where it begins, its inputs, and whether the run ends there."""
-    values = list(zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs)))
-    closes = batch[_CLOSES].to_numpy(zero_copy_only=False)
-    bounds = sorted({0, len(batch), *(np.flatnonzero(closes) + 1).tolist()})
-    for begin, end in pairwise(bounds):
-        yield begin, values[begin:end], closes[end - 1]
+    ordered = rows.withColumn(CLOSES, closes).sortWithinPartitions(*run, *order)
+    return ordered.select(*dict.fromkeys([*columns, ENTRY, CLOSES]))
 
 
 def _trace(
@@ -91,89 +74,54 @@ def _trace(
     """Fold each run from the entry state on its first row."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step, state, closed = machine.step, None, True
+        step, dump, state, closed = machine.step, machine.dump, None, True
         for batch in batches:
-            entries = batch[_ENTRY]
-            outcomes, exits = [], [None] * len(batch)
-            for begin, values, closes in _stretches(batch, machine.inputs):
+            entries, outcomes, met, exits = batch[ENTRY], [], [], []
+            columns = (batch[name].to_numpy(False).tolist() for name in [CLOSES, *machine.inputs])
+            for closes, *inputs in zip(*columns):
                 if closed:
-                    state = machine.load(entries[begin].as_py())
-                for inputs in values:
-                    state, outcome = step(state, *inputs)
-                    outcomes.append(outcome)
+                    state = machine.load(entries[len(outcomes)].as_py())
+                met.append(dump(state) if machine.traced else None)
+                state, outcome = step(state, *inputs)
+                outcomes.append(outcome)
+                exits.append(dump(state) if closes else None)
                 closed = closes
-                if closed:
-                    exits[len(outcomes) - 1] = machine.dump(state)
-            result = batch.select(keep).append_column("outcome", pa.array(outcomes, pa.int64()))
-            yield result.append_column("final_state", pa.array(exits, entries.type))
+            states = (pa.array(values, entries.type) for values in (met, exits))
+            results = [*batch.select(keep).columns, pa.array(outcomes, pa.int64()), *states]
+            yield pa.record_batch(results, schema.names)
 
-    schema = StructType([rows.schema[name] for name in keep])
-    schema = schema.add("outcome", "long").add("final_state", rows.schema[_ENTRY].dataType)
-    return _in_runs(rows, run, order, [*keep, *machine.inputs]).mapInArrow(walk, schema)
+    schema = StructType([rows.schema[name] for name in keep]).add("outcome", "long")
+    for name in ("state_before", "final_state"):
+        schema.add(name, rows.schema[ENTRY].dataType)
+    return in_runs(rows, run, order, [*keep, *machine.inputs]).mapInArrow(walk, schema)
 
 
-def _growing_chunks(values: list) -> Iterator[list]:
-    """``values`` in consecutive chunks of one, two, four and so on."""
-    for power in range(len(values).bit_length()):
-        yield values[2**power - 1 : 2 ** (power + 1) - 1]
-
-
-def _chained_entries(
-    heavy: DataFrame, keys: list[str], order: list[str], machine: Machine
-) -> DataFrame:
-    """Each slice's entry state, from a table per slice that maps every entry to its exit."""
-    run, states = [*keys, SLICE], machine.states
-
-    def advance(state: int, values: list) -> int:
-        for inputs in values:
-            state = machine.step(state, *inputs)[0]
-        return state
-
-    def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        exits = list(states)
-        for batch in batches:
-            for begin, values, closes in _stretches(batch, machine.inputs):
-                # Paths that have met stay together, so only the distinct states are followed.
-                for chunk in _growing_chunks(values):
-                    moved = {state: advance(state, chunk) for state in set(exits)}
-                    exits = [moved[state] for state in exits]
-                if closes:
-                    row = batch.select([*run, _ENTRY]).slice(begin, 1)
-                    yield row.append_column("_exits", pa.array([exits], pa.list_(pa.int64())))
-                    exits = list(states)
-
-    schema = heavy.select(*run, _ENTRY, F.lit(None).cast("array<long>").alias("_exits")).schema
-    tables = _in_runs(heavy, run, order, [*run, *machine.inputs]).mapInArrow(tabulate, schema)
-    chain = Machine(lambda state, exits: (int(exits[state - states.start]), state), ["_exits"])
-    return _trace(tables, keys, [SLICE], chain, run).select(*run, F.col("outcome").alias(_ENTRY))
-
-
-def _relayed_entries(
-    heavy: DataFrame, keys: list[str], order: list[str], machine: Machine
+def _relayed(
+    heavy: DataFrame, keys: list[str], trace: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Each slice's entry state, found by folding one slice of every heavy key per job.
+    """Fold one slice of every heavy key per job, each once, and keep its rows.
 
     This cannot shorten a key's chain of steps, but no task reads more than a slice and
     a lost executor costs only the slice it was working on.
     """
-    spark, run = heavy.sparkSession, [*keys, SLICE]
-    folder = scratch_folder(spark, "relay")
-    heavy.write.partitionBy(SLICE).parquet(filesystem.join(folder, "rows"))
-    stored = spark.read.schema(heavy.schema).parquet(filesystem.join(folder, "rows"))
-    slices = stored.select(*run, _ENTRY).distinct()
-    numbers = sorted(row[SLICE] for row in slices.select(SLICE).distinct().collect())
-    if not numbers:
-        return slices
-
-    states, paths = slices.drop(SLICE).distinct(), []
-    for number in numbers:
-        paths.append(filesystem.join(folder, f"entries-{number}"))
-        states.withColumn(SLICE, F.lit(number)).write.parquet(paths[-1])
-        entries = spark.read.schema(states.schema).parquet(paths[-1])
-        this_slice = stored.where(F.col(SLICE) == number).drop(_ENTRY)
-        rows = join_bounded(this_slice, entries, keys, "left")
-        exits = _trace(rows, keys, order, machine, keys).where(F.col("final_state").isNotNull())
-        states = join_bounded(entries, exits, keys, "left").select(
-            *keys, F.coalesce("final_state", _ENTRY).alias(_ENTRY)
-        )
-    return join_bounded(spark.read.parquet(*paths), slices.select(*run), run, "left_semi")
+    spark, folded = heavy.sparkSession, scratch_folder(heavy.sparkSession, "relay")
+    with temporary_folder(spark) as folder:
+        heavy.write.partitionBy(SLICE).parquet(filesystem.join(folder, "rows"))
+        stored = spark.read.schema(heavy.schema).parquet(filesystem.join(folder, "rows"))
+        states = stored.groupBy(*keys, ENTRY).agg(F.max(SLICE).alias("_last"))
+        paths = []
+        for (number,) in sorted(stored.select(SLICE).distinct().collect()):
+            states = written(states, filesystem.join(folder, f"states-{number}"))
+            this_slice = stored.where(F.col(SLICE) == number).drop(ENTRY)
+            steps = trace(join_bounded(this_slice, states, keys, "left"))
+            steps = join_bounded(steps, states.drop(ENTRY), keys, "left")
+            paths.append(filesystem.join(folded, str(number)))
+            steps = written(steps.withColumn("_last", F.col("_last") == number), paths[-1])
+            exits = steps.select(*keys, "final_state").dropna(subset="final_state")
+            states = join_bounded(states, exits, keys, "left").select(
+                *keys, F.coalesce("final_state", ENTRY).alias(ENTRY), "_last"
+            )
+    if not paths:
+        return trace(heavy)
+    final_state = F.when(F.col("_last"), F.col("final_state"))
+    return spark.read.parquet(*paths).withColumn("final_state", final_state).drop("_last")
