@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playledger.console.sessions import ECHO_TEMPLATE, SENTINEL
 from playledger.functions.text import fill, rule_line
 from playledger.operators.records import format_records
-from playledger.sources import text
+from playledger.sources import filesystem, text
 from playledger.sources.scratch import scratch_folder
 from playledger.sources.store import Store, Version
 from playledger.sources.tables import CONSOLE_FILES, CONSOLE_LINES, CONVERSATIONS
@@ -85,8 +85,9 @@ def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exported_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each text stands in the files that `run_line_export` writes."""
-    version = run_line_export(spark, CONSOLE_LINES.path(data_dir), scratch_folder(spark, "export"))
-    written = text.read_folder(spark, version.path("lines")).lines
+    output = scratch_folder(spark, "export")
+    run_line_export(spark, CONSOLE_LINES.path(data_dir), output)
+    written = text.read_folder(spark, filesystem.join(output, "lines")).lines
     return written.groupBy("line_text").agg(F.count("*").alias("n_lines"))
 
 

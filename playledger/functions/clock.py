@@ -2,8 +2,9 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
@@ -21,18 +22,24 @@ def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
 
 def ticks(time: Column, unit: timedelta) -> Column:
     """The number of the ``unit``-long period since 1970 in which ``time`` falls."""
-    micros, width = elapsed(_epoch(), time, MICROSECOND), F.lit(unit // MICROSECOND)
-    return F.call_function("div", micros - F.pmod(micros, width), width)
+    width = F.lit(unit // MICROSECOND)
+    return F.call_function("div", micros(time) - F.pmod(micros(time), width), width)
 
 
-def as_instant(time: Column) -> Column:
-    """A UTC wall-clock time as a ``timestamp``, which watermarks require."""
-    return F.timestamp_micros(elapsed(_epoch(), time, MICROSECOND))
+def micros(time: Column) -> Column:
+    """The microseconds since 1970, which Parquet readers can skip by."""
+    return elapsed(_epoch(), time, MICROSECOND)
 
 
-def as_wall_clock(instant: Column) -> Column:
-    """The inverse of `as_instant`."""
-    return _epoch() + F.lit(MICROSECOND) * F.unix_micros(instant)
+def micros_of(rows: DataFrame, column: str) -> Column:
+    """`micros` for a column of either timestamp type."""
+    is_instant = isinstance(rows.schema[column].dataType, TimestampType)
+    return F.unix_micros(column) if is_instant else micros(F.col(column))
+
+
+def from_micros(count: Column) -> Column:
+    """The inverse of `micros`."""
+    return _epoch() + F.lit(MICROSECOND) * count
 
 
 def monday_of(time: Column) -> Column:

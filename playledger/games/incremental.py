@@ -1,8 +1,9 @@
 """Game scores kept up to date load by load.
 
 A late reset renumbers all of a player's later games, and a late lock changes the tier at
-which later ones are paid. A load therefore restates the players that it mentions, from the
-few events that matter to a score, which the store keeps. Raw events are read only once.
+which later ones are paid. A load therefore restates each player that it mentions, from the game
+in which their earliest new event falls. It works from the few events that matter to a score,
+which the store keeps. Raw events are read only once, and older games are never shuffled.
 """
 
 from datetime import date
@@ -10,10 +11,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.games.events import SCORING_SCHEMA, in_games, player_timeline, scoring_events
+from playledger.games.events import (
+    EVENT_ORDER,
+    RESETS,
+    SCORING_SCHEMA,
+    in_games,
+    is_type,
+    player_timeline,
+    scoring_events,
+)
 from playledger.games.scoring import game_totals
+from playledger.operators.sequences import holds
+from playledger.plans.skew import broadcast_if_few
 from playledger.sources.loads import weekly_loads
-from playledger.sources.scratch import scratch_folder
+from playledger.sources.scratch import scratch_folder, workspace
 from playledger.sources.store import KeyedTable, Store
 from playledger.sources.tables import GAME_EVENTS
 
@@ -25,12 +36,15 @@ SCORES = KeyedTable(
     keys=["player_id", "game_no"],
 )
 
+# Every event is stored once, by the load that brings it first.
+EVENTS = KeyedTable("events", SCORING_SCHEMA, keys=["player_id", "event_id"])
+
 _TOTALS = ("total_units", "points")
 
 
-def read_scores(store: Store) -> DataFrame:
+def read_scores(store: Store, among: DataFrame | None = None) -> DataFrame:
     """Each game's ``total_units`` and ``points`` as of the last finished load."""
-    return SCORES.read(store).dropna(subset="points").select(*SCORES.keys, *_TOTALS)
+    return SCORES.read(store, among).dropna(subset="points").select(*SCORES.keys, *_TOTALS)
 
 
 def read_change_log(store: Store) -> DataFrame:
@@ -38,14 +52,34 @@ def read_change_log(store: Store) -> DataFrame:
     return store.appended(SCORES.name, SCORES.schema)
 
 
-def _restated(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The games of the players in ``arrived``, with null totals for one that does not exist."""
-    players = arrived.select("player_id")
-    timeline = player_timeline(history.unionByName(arrived), "event_type", "cleared")
-    totals = game_totals(in_games(timeline.attach(players.distinct(), "left_semi")))
+def _reopened(history: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each player's stored events from the last reset before their earliest new one.
+
+    ``n_skipped`` counts the resets before that one, and is null if all events are reopened.
+    """
+    place, n_players_at_most = F.struct(*EVENT_ORDER), arrived.count()
+    earliest = arrived.groupBy("player_id").agg(F.min(place).alias("earliest"))
+    resumptions = (
+        history.where(is_type(*RESETS))
+        .join(broadcast_if_few(earliest, n_players_at_most), "player_id")
+        .where(place < F.col("earliest"))
+        .groupBy("player_id")
+        .agg(F.max(place).alias("resumed"), (F.count("*") - 1).alias("n_skipped"))
+    )
+    resumed = history.join(broadcast_if_few(resumptions, n_players_at_most), "player_id", "left")
+    return resumed.where(~holds(place < F.col("resumed"))).drop("resumed")
+
+
+def _restated(events: DataFrame) -> DataFrame:
+    """The games that the events make up, with null totals for a game 0 that does not exist."""
+    timeline = player_timeline(events, "event_type", "cleared")
     # Resets are only ever added, so game 0 is the only game that can vanish.
+    openings = events.groupBy("player_id").agg(F.max("n_skipped").alias("n_skipped"))
+    unsure = openings.where(F.col("n_skipped").isNull()).withColumn("game_no", F.lit(0))
     return (
-        totals.unionByName(players.withColumn("game_no", F.lit(0)), allowMissingColumns=True)
+        game_totals(in_games(timeline).attach(openings), F.max("n_skipped").alias("n_skipped"))
+        .withColumn("game_no", F.col("game_no") + F.coalesce("n_skipped", F.lit(0)))
+        .unionByName(unsure, allowMissingColumns=True)
         .groupBy(*SCORES.keys)
         .agg(*(F.max(column).alias(column) for column in _TOTALS))
     )
@@ -64,10 +98,13 @@ def apply_load(store: Store, load_week: date, events: DataFrame) -> bool:
     """Merge one load into the store. Returns False, changing nothing, if it is already in."""
     if store.holds(load_week.isoformat()):
         return False
-    with store.publish(load_week.isoformat()) as version:
-        arrived = version.write("events", scoring_events(events))
-        restated = _restated(store.appended("events", SCORING_SCHEMA), arrived)
-        changes = _changes(read_scores(store), restated)
+    with store.publish(load_week.isoformat()) as version, workspace(store.spark) as stored:
+        arrived = stored(scoring_events(events))
+        history = EVENTS.changes(store, among=arrived.select("player_id")).select(*arrived.columns)
+        reopened = stored(_reopened(history, arrived))
+        EVENTS.merge(store, version, arrived.join(reopened, "event_id", "left_anti"))
+        restated = stored(_restated(reopened.unionByName(arrived, allowMissingColumns=True)))
+        changes = _changes(read_scores(store, among=restated.select(*SCORES.keys)), restated)
         SCORES.merge(store, version, changes.withColumn("load_week", F.lit(load_week)))
     return True
 

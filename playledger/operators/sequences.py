@@ -51,17 +51,28 @@ def sessionize(timeline: Timeline, reset: Column, name: str = "session_no") -> T
     return timeline.scan(**{name: total(reset)})
 
 
-def gate_after_stop(
-    timeline: Timeline, stop: Column, reset: Column, session: str | None = None
+def mark_gated(
+    timeline: Timeline,
+    stop: Column,
+    reset: Column,
+    session: str | None = None,
+    starts_shut: Column | bool = False,
 ) -> Timeline:
-    """Drop the rows between a stop and the next reset; both of those are kept.
+    """Add ``counted``, which is false between a stop and the next reset but true on both.
 
     ``session`` names a column to fill as `sessionize` does, in the same pass.
     """
     numbering = {session: total(reset)} if session else {}
-    shut = previous(F.when(stop, True).when(reset, False))
-    gated = timeline.scan(_shut=shut, **numbering)
-    return gated.where(holds(reset) | ~holds(F.col("_shut"))).drop("_shut")
+    gated = timeline.scan(_shut=previous(F.when(stop, True).when(reset, False)), **numbering)
+    counted = holds(reset) | ~F.coalesce("_shut", F.lit(starts_shut))
+    return gated.with_columns(counted=counted).drop("_shut")
+
+
+def gate_after_stop(
+    timeline: Timeline, stop: Column, reset: Column, session: str | None = None
+) -> Timeline:
+    """Keep only the rows that `mark_gated` counts."""
+    return mark_gated(timeline, stop, reset, session).where(F.col("counted")).drop("counted")
 
 
 def with_next(timeline: Timeline, columns: Sequence[str]) -> Timeline:

@@ -2,7 +2,7 @@
 
 A prompt accepts its first valid attempt, so a late attempt can displace an earlier load's
 choice. The store therefore keeps each prompt's choice next to each player's current one,
-and a load rewrites only the prompts and players that it affects.
+and a load shuffles and rewrites only the prompts and players that it affects.
 """
 
 from datetime import date
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from playledger.operators.records import first_per_key
 from playledger.passwords.attempts import ATTEMPT_ORDER, valid
 from playledger.sources.loads import weekly_loads
-from playledger.sources.scratch import scratch_folder
-from playledger.sources.store import KeyedTable, Store
+from playledger.sources.scratch import materialize, scratch_folder, staged
+from playledger.sources.store import KeyedTable, Store, Version
 from playledger.sources.tables import PASSWORD_ATTEMPTS
 
 # ``displaced`` is the player whose attempt the prompt had accepted before, if any.
@@ -31,37 +31,35 @@ CURRENT = KeyedTable(
 )
 
 
-def _changed_choices(accepted: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The attempts of a load that their prompts accept, for the first time or instead."""
-    candidates = valid(attempts).select("prompt_id", "player_id", *ATTEMPT_ORDER)
+def _changed_choices(store: Store, offered: DataFrame) -> DataFrame:
+    """The first valid attempts of a load that their prompts accept, anew or instead."""
     place = F.struct(*ATTEMPT_ORDER)
+    accepted = ACCEPTED.read(store, among=offered.select("prompt_id"))
     held = accepted.select("prompt_id", place.alias("held"), F.col("player_id").alias("displaced"))
-    return (
-        first_per_key(candidates, ["prompt_id"], ATTEMPT_ORDER)
-        .join(held, "prompt_id", "left")
-        .where(F.col("held").isNull() | (place < F.col("held")))
-        .drop("held")
-    )
-
-
-def _changed_players(accepted: DataFrame, changed: DataFrame) -> DataFrame:
-    """The current password of each player who gained or lost one of the ``changed`` prompts."""
-    affected = changed.select(
-        F.explode(F.array("player_id", "displaced")).alias("player_id"),
-        F.lit(True).alias("affected"),
-    ).dropna()
-    latest = F.max(F.struct(*ATTEMPT_ORDER))
-    return (
-        accepted.unionByName(affected, allowMissingColumns=True)
-        .groupBy("player_id")
-        .agg(
-            latest.attempt_id.alias("attempt_id"),
-            latest.ts.alias("set_at"),
-            F.count("attempt_id").alias("n_changes"),
-            F.bool_or("affected").alias("affected"),
-        )
-        .where("affected")
-        .drop("affected")
+    is_earlier = F.col("held").isNull() | (place < F.col("held"))
+    return offered.join(held, "prompt_id", "left").where(is_earlier).drop("held")
+
+
+def _changed_players(store: Store, version: Version, changed: DataFrame) -> DataFrame:
+    """The current password of each player who gained or lost one of the ``changed`` prompts.
+
+    A gain is added to the player's stored row. Only a loss, which is rare, makes it necessary
+    to look at all the prompts that the player holds.
+    """
+    columns = "player_id", "attempt_id", F.col("ts").alias("set_at"), F.lit(1).alias("n_changes")
+    known = changed.select(*columns).union(CURRENT.read(store, among=changed.select("player_id")))
+    losers = changed.select(F.col("displaced").alias("player_id")).dropna()
+    if not losers.isEmpty():
+        ever_held = ACCEPTED.changes(store, among=losers, pending=version).select("prompt_id")
+        prompts = ACCEPTED.read(store, among=materialize(ever_held), pending=version)
+        held = prompts.join(losers, "player_id", "left_semi").select(*columns)
+        recounted = held.unionByName(losers, allowMissingColumns=True).fillna({"n_changes": 0})
+        known = known.join(losers, "player_id", "left_anti").union(recounted)
+    latest = F.max(F.struct("set_at", "attempt_id"))
+    return known.groupBy("player_id").agg(
+        latest.attempt_id.alias("attempt_id"),
+        latest.set_at.alias("set_at"),
+        F.sum("n_changes").alias("n_changes"),
     )
 
 
@@ -69,10 +67,11 @@ def apply_load(store: Store, load_week: date, attempts: DataFrame) -> bool:
     """Merge one load into the store. Returns False, changing nothing, if it is already in."""
     if store.holds(load_week.isoformat()):
         return False
-    with store.publish(load_week.isoformat()) as version:
-        changed = ACCEPTED.merge(store, version, _changed_choices(ACCEPTED.read(store), attempts))
-        accepted = ACCEPTED.read(store, pending=version)
-        CURRENT.merge(store, version, _changed_players(accepted, changed))
+    candidates = valid(attempts).select("prompt_id", "player_id", *ATTEMPT_ORDER)
+    firsts = first_per_key(candidates, ["prompt_id"], ATTEMPT_ORDER)
+    with store.publish(load_week.isoformat()) as version, staged(firsts) as offered:
+        changed = ACCEPTED.merge(store, version, _changed_choices(store, offered))
+        CURRENT.merge(store, version, _changed_players(store, version, changed))
     return True
 
 

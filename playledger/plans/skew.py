@@ -118,6 +118,10 @@ def with_summary(
     return salted.join(addressed, [*keys, "_salt"]).drop("_salt")
 
 
-def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Mark a stored table of fixed-width ids for broadcast, if a count shows it to be small."""
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+def broadcast_if_few(ids: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark rows of a few fixed-width values for broadcast, if they are few.
+
+    They are counted, unless the caller knows that there are at most ``n_rows``.
+    """
+    n_rows = ids.count() if n_rows is None else n_rows
+    return F.broadcast(ids) if n_rows <= MAX_BROADCAST_IDS else ids

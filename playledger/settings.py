@@ -8,9 +8,11 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SLICE_ROWS = "spark.playledger.sliceRows"
 DELIVERY_ROWS = "spark.playledger.deliveryRows"
+TRIGGER_BYTES = "spark.playledger.triggerBytes"
 
 _DEFAULT_SLICE_ROWS = 100_000
-_DEFAULT_DELIVERY_ROWS_PER_CORE = 1_000_000
+_DEFAULT_DELIVERY_ROWS_PER_CORE = 5_000_000
+_DEFAULT_TRIGGER_BYTES_PER_CORE = 256 * 2**20
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -24,11 +26,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def delivery_rows(spark: SparkSession) -> int:
-    """How many archived rows a backfill hands to a live job at a time."""
+    """About how many waiting rows a live job releases at a time."""
     default = _DEFAULT_DELIVERY_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
     return int(spark.conf.get(DELIVERY_ROWS, str(default)))
 
 
+def trigger_bytes(spark: SparkSession) -> int:
+    """About how many bytes of new files one micro-batch reads; the rest wait for the next."""
+    default = _DEFAULT_TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(TRIGGER_BYTES, str(default)))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and put the old ones back."""

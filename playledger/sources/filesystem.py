@@ -3,10 +3,13 @@
 They go through Hadoop's ``FileSystem``, so they work on every store Spark can read.
 """
 
+import atexit
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 
@@ -15,8 +18,13 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literally(path: str) -> str:
+    """A glob that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def _resolve(spark: SparkSession, path: str):
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
@@ -38,19 +46,25 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(resolved).getLength()
 
 
-def matching_names(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
-    """The sorted names of the files that match a glob, or only the ``last`` few of them."""
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder matches a glob."""
     system, resolved = _resolve(spark, pattern)
-    found = system.globStatus(resolved) or []
-    first = 0 if last is None else max(0, len(found) - last)
-    return [found[index].getPath().getName() for index in range(first, len(found))]
+    return bool(system.globStatus(resolved))
 
 
-def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
-    """Whether the file at ``path`` begins with these bytes."""
-    system, resolved = _resolve(spark, path)
-    with closing(system.open(resolved)) as stream:
-        return bytes(stream.readNBytes(len(prefix))) == prefix
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob, fetched from the JVM in one piece."""
+    system, resolved = _resolve(spark, pattern)
+    if not (found := system.globStatus(resolved)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return sequence.mkString("\0").split("\0")
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of `matching_paths`."""
+    return [path.rpartition("/")[2] for path in matching_paths(spark, pattern)]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -61,17 +75,39 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def make_empty_file(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if one is already there."""
+    write_text(spark, path, "")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file; it is an error if one is already there."""
     system, resolved = _resolve(spark, path)
-    system.create(resolved, False).close()
+    with closing(system.create(resolved, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, resolved = _resolve(spark, path)
+    with closing(system.open(resolved)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, parent: str, prefix: str = "temporary") -> Iterator[str]:
     """Create a folder with a random name below ``parent``, and remove it after the block."""
-    path = join(parent, f"temporary-{uuid.uuid4().hex}")
+    path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
     system, created = _resolve(spark, path)
     system.mkdirs(created)
     try:
         yield path
     finally:
-        system.delete(created, True)
+        # A folder that cannot be removed, as when the JVM has gone, must not fail the job.
+        with suppress(Py4JError, ConnectionError):
+            system.delete(created, True)
+
+
+def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
+    """A `temporary_folder` that lasts until this Python process ends."""
+    lifetime = ExitStack()
+    atexit.register(lifetime.close)
+    return lifetime.enter_context(temporary_folder(spark, parent, prefix))

@@ -1,53 +1,26 @@
 """Cutting a stored log into the loads in which it was collected.
 
 Spark cannot skip Parquet data by a ``timestamp_ntz`` filter, so each load would scan the whole
-log. One pass therefore notes when the files with each load's rows were written, and a load
-opens only the files from that span of time.
+log. One pass therefore notes when the files with each load's rows were written and how they are
+named. A load opens only the files within both spans; the names still tell after a bulk copy.
 """
 
-from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from typing import Any
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.clock import MILLISECOND, monday_of, ticks
-
-_LOAD = "_load"
-
-
-def _split(labelled: DataFrame) -> dict[Any, DataFrame]:
-    """The rows of each load, oldest first. Labels must not fall as ``received_at`` rises."""
-    received, written = F.col("received_at"), F.unix_micros("_metadata.file_modification_time")
-    spans = labelled.groupBy(_LOAD).agg(
-        F.array(F.min(received), F.max(received)).cast("array<string>"),
-        F.array(F.min(written), F.max(written)),
-    )
-    log, loads = labelled.drop(_LOAD), {}
-    for label, times, file_times in sorted(spans.collect()):
-        first, last = (F.lit(time).cast("timestamp_ntz") for time in times)
-        loads[label] = log.where(written.between(*file_times) & received.between(first, last))
-    return loads
+from playledger.functions.clock import monday_of
 
 
 def weekly_loads(log: DataFrame) -> dict[date, DataFrame]:
     """The rows of each week of ``received_at`` that has any, by its Monday, oldest first."""
-    return _split(log.withColumn(_LOAD, monday_of(F.col("received_at"))))
-
-
-def even_loads(logs: Sequence[DataFrame], n_rows: int) -> list[list[DataFrame]]:
-    """Consecutive stretches of ``received_at`` with about ``n_rows`` rows, as a part per log."""
-    timed = [log.withColumn("_arrival", ticks(F.col("received_at"), MILLISECOND)) for log in logs]
-    arrivals = reduce(DataFrame.union, (log.select("_arrival") for log in timed))
-    n_loads = -(-arrivals.count() // n_rows)
-    if n_loads <= 1:
-        return [list(logs)]
-    cutter = QuantileDiscretizer(
-        numBuckets=n_loads, relativeError=0.05 / n_loads, inputCol="_arrival", outputCol=_LOAD
-    ).fit(arrivals)
-    parts = [_split(cutter.transform(log).drop("_arrival")) for log in timed]
-    labels = sorted(set().union(*parts))
-    return [[part.get(label, log.limit(0)) for part, log in zip(parts, logs)] for label in labels]
+    received = F.col("received_at")
+    marks = F.unix_micros("_metadata.file_modification_time"), F.col("_metadata.file_path")
+    spans = log.groupBy(monday_of(received)).agg(*(F.array(F.min(m), F.max(m)) for m in marks))
+    return {
+        week: log.where(
+            marks[0].between(*written) & marks[1].between(*named) & (monday_of(received) == week)
+        )
+        for week, written, named in sorted(spans.collect())
+    }

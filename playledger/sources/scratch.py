@@ -14,6 +14,8 @@ Stored = Callable[[DataFrame], DataFrame]
 
 _COALESCE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -27,11 +29,14 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    return filesystem.join(_shared_folder(spark), f"playledger-{spark.sparkContext.applicationId}")
+    place = _shared_folder(spark), f"playledger-{spark.sparkContext.applicationId}"
+    if place not in _application_folders:
+        _application_folders.setdefault(place, filesystem.folder_until_exit(spark, *place))
+    return _application_folders[place]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, grouped by application for easy expiry."""
+    """An unused path in the shared folder. What is written there goes when this process ends."""
     return filesystem.join(_application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 

@@ -4,27 +4,37 @@ A run, load or micro-batch writes its tables to a new folder and then creates on
 marker file. Readers follow the markers, so a stopped write is never seen, a retry never
 doubles rows, and nothing has to be deleted or renamed::
 
-    <root>/_published/00000003_<label>_<token>    the marker
-    <root>/00000003_<label>_<token>/<table>/      plain Parquet or text
+    <root>/00000003_<label>_<token>/<table>/              plain Parquet or text
+    <root>/_published/00000003/00000003_<label>_<token>   the marker
+    <root>/_labelled/<label>/00000003_<label>_<token>     where to look for a label's marker
 
+Finding the newest versions or a label therefore never lists the earlier ones.
 A store has one writer at a time.
 """
 
+import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.constants import empty_table
 from playledger.sources import filesystem
 from playledger.sources.scratch import written
 
-_MARKERS = "_published"
-_LABEL = re.compile(r"[A-Za-z0-9.-]+")
+_MARKERS, _LABELS = "_published", "_labelled"
+_LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9.-]*")
+_UNLABELLED = "run"
+
+_N_PARTS = 65_536
+_MAX_PARTS_PICKED = 4_096
 
 
 @dataclass(frozen=True)
@@ -48,6 +58,14 @@ class Version:
         """Read one of this version's Parquet tables."""
         return self.spark.read.parquet(self.path(table))
 
+    def write_note(self, **values: Any) -> None:
+        """Keep a few plain values with this version."""
+        filesystem.write_text(self.spark, self.path("note.json"), json.dumps(values))
+
+    def read_note(self) -> dict[str, Any]:
+        """The values of `write_note`."""
+        return json.loads(filesystem.read_text(self.spark, self.path("note.json")))
+
 
 @dataclass(frozen=True)
 class Store:
@@ -60,40 +78,61 @@ class Store:
         number, label, _ = name.split("_")
         return Version(self.spark, filesystem.join(self.root, name), int(number), label)
 
-    def versions(self, label: str = "*", last: int | None = None) -> list[Version]:
-        """The published versions, oldest first."""
-        pattern = filesystem.join(self.root, _MARKERS, f"[0-9]*_{label}_*")
-        return [self._version(n) for n in filesystem.matching_names(self.spark, pattern, last)]
+    def _listed(self, *folders: str) -> list[Version]:
+        pattern = filesystem.join(filesystem.literally(self.root), *folders, "[0-9]*_*_*")
+        return [self._version(name) for name in filesystem.matching_names(self.spark, pattern)]
+
+    def numbered(self, number: int) -> Version | None:
+        """The published version with this number; they count from 1 without gaps."""
+        return next(iter(self._listed(_MARKERS, f"{number:08d}")), None)
+
+    def n_versions(self) -> int:
+        """The number of published versions, found by doubling and then halving."""
+        beyond = next(2**power for power in count() if not self.numbered(2**power))
+        numbers, known = range(beyond), beyond // 2 + 1
+        return bisect_left(numbers, True, known, key=lambda n: not self.numbered(n)) - 1
+
+    def versions(self) -> list[Version]:
+        """All published versions, oldest first."""
+        return self._listed(_MARKERS, "*")
 
     def holds(self, label: str) -> bool:
         """Whether the load or micro-batch with this label has been published."""
-        return bool(self.versions(_checked(label), last=1))
+        attempts = self._listed(_LABELS, _checked(label))
+        return any(self.numbered(attempt.number) == attempt for attempt in attempts)
 
     def latest(self) -> Version:
         """The newest version, which replaces the earlier ones for jobs that rerun in full."""
-        newest = self.versions(last=1)
-        if not newest:
+        if not (newest := self.numbered(self.n_versions())):
             raise FileNotFoundError(f"nothing has been published in {self.root}")
-        return newest[0]
+        return newest
 
     def appended(self, table: str, schema: str) -> DataFrame:
         """A table to which every version adds rows; empty until the first is published."""
         paths = [version.path(table) for version in self.versions()]
-        return _read_all(self.spark, paths, schema)
+        return read_all(self.spark, paths, schema)
 
     @contextmanager
-    def publish(self, label: str = "run") -> Iterator[Version]:
+    def publish(self, label: str = _UNLABELLED) -> Iterator[Version]:
         """Open a new version, and publish it if the ``with`` block ends without an error."""
-        number = max((version.number for version in self.versions(last=1)), default=0) + 1
-        name = f"{number:08d}_{_checked(label)}_{uuid.uuid4().hex[:12]}"
+        number = f"{self.n_versions() + 1:08d}"
+        name = f"{number}_{_checked(label)}_{uuid.uuid4().hex[:12]}"
         yield self._version(name)
-        filesystem.make_empty_file(self.spark, filesystem.join(self.root, _MARKERS, name))
+        if label != _UNLABELLED:
+            filesystem.write_text(self.spark, filesystem.join(self.root, _LABELS, label, name), "")
+        filesystem.make_empty_file(self.spark, filesystem.join(self.root, _MARKERS, number, name))
 
 
-def _read_all(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+def read_all(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """The rows of any number of Parquet tables."""
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
+def schema_of(rows: DataFrame) -> str:
+    """A frame's schema in the form that stores and keyed tables take."""
+    return rows.schema.toNullable().toDDL()
+
+
 def _checked(label: str) -> str:
     if not _LABEL.fullmatch(label):
         raise ValueError(f"a label may hold only letters, digits, dots and hyphens: {label!r}")
@@ -104,54 +143,71 @@ def _checked(label: str) -> str:
 class KeyedTable:
     """A table in a store into which every version merges the rows that it changed.
 
-    A version writes only its changes, and a reader takes each key's newest row. Every
-    ``snapshot_every``-th version also writes the whole table, which bounds what a reader
-    opens. To delete a key, merge a row that marks it as gone.
+    A version writes only its changes, and a reader takes each key's newest row. With a
+    ``fan_in`` of 16, every 16th version also combines the last 16, every 256th the last 256,
+    and so on. A row is thus rewritten only a logarithmic number of times, and a reader opens
+    few tables. Combined tables are clustered by a hash of the first key, so that a reader of
+    some keys skips the rest. To delete a key, merge a row that marks it as gone.
     """
 
     name: str
     schema: str
     keys: Sequence[str]
-    snapshot_every: int = 16
+    fan_in: int = 16
 
-    @property
-    def _snapshot(self) -> str:
-        return f"{self.name}.snapshot"
+    def _span(self, number: int) -> int:
+        """How many versions' changes the version with this number holds."""
+        return next(self.fan_in**k for k in count() if number % self.fan_in ** (k + 1))
 
-    def _is_snapshot(self, version: Version) -> bool:
-        return version.number % self.snapshot_every == 0
-
-    def _paths(self, store: Store) -> list[str]:
+    def _paths(self, store: Store, last: int, after: int = 0) -> list[str]:
         paths = []
-        for version in store.versions(last=self.snapshot_every):
-            if self._is_snapshot(version):
-                paths = [version.path(self._snapshot)]
-            else:
-                paths.append(version.path(self.name))
+        while last > after:
+            table = self.name if self._span(last) == 1 else f"{self.name}.combined"
+            paths.append(store.numbered(last).path(table))
+            last -= self._span(last)
         return paths
 
+    def _part(self) -> Column:
+        return F.pmod(F.hash(F.col(self.keys[0]).cast("string")), F.lit(_N_PARTS))
+
+    def _stored(self, store: Store, paths: list[str]) -> DataFrame:
+        return read_all(store.spark, paths, f"{self.schema}, _version int, _part int")
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        values = (F.max_by(c, "_version").alias(c) for c in stored.drop(*self.keys).columns)
+        return stored.groupBy(*self.keys).agg(*values).select(*stored.columns)
+
+    def changes(
+        self, store: Store, among: DataFrame | None = None, pending: Version | None = None
+    ) -> DataFrame:
+        """What `read` chooses from, for tables in which no key is ever written twice."""
+        n_published = pending.number - 1 if pending else store.n_versions()
+        paths = self._paths(store, n_published) + ([pending.path(self.name)] if pending else [])
+        stored = self._stored(store, paths)
+        if not paths or among is None:
+            return stored
+        if n_published >= self.fan_in and self.keys[0] in among.columns:
+            parts = among.select(self._part()).distinct().take(_MAX_PARTS_PICKED + 1)
+            if len(parts) <= _MAX_PARTS_PICKED:
+                stored = stored.where(f"_part IN ({', '.join(str(p) for p, in [(-1,), *parts])})")
+        return stored.join(among, among.columns, "left_semi").select(*stored.columns)
+
     def read(
         self, store: Store, among: DataFrame | None = None, pending: Version | None = None
     ) -> DataFrame:
         """The current rows, with those already merged into a ``pending`` version.
 
-        ``among`` narrows them to the distinct keys that it lists.
+        ``among`` lists values of some key columns, and narrows the rows to these before they
+        are shuffled. Spark broadcasts it if the files that it comes from are small.
         """
-        paths = self._paths(store) + ([pending.path(self.name)] if pending else [])
-        stored = _read_all(store.spark, paths, f"{self.schema}, _version int")
-        columns = stored.columns[:-1]
-        if paths and among is not None:
-            stored = stored.join(among, list(self.keys), "left_semi")
-        if len(paths) > 1:
-            values = [F.max_by(c, "_version").alias(c) for c in columns if c not in self.keys]
-            stored = stored.groupBy(*self.keys).agg(*values)
-        return stored.select(*columns)
+        return self._newest(self.changes(store, among, pending)).drop("_version", "_part")
 
     def merge(self, store: Store, version: Version, changes: DataFrame) -> DataFrame:
         """Write changed rows, one per key, into a pending version, and return them as stored."""
-        stamp = F.lit(version.number)
-        stored = version.write(self.name, changes.withColumn("_version", stamp))
-        if self._is_snapshot(version):
-            whole = self.read(store, pending=version)
-            version.write(self._snapshot, whole.withColumn("_version", stamp))
-        return stored.drop("_version")
+        stamps = {"_version": F.lit(version.number), "_part": self._part()}
+        stored = version.write(self.name, changes.withColumns(stamps))
+        if (span := self._span(version.number)) > 1:
+            earlier = self._paths(store, version.number - 1, after=version.number - span)
+            combined = self._newest(self._stored(store, [*earlier, version.path(self.name)]))
+            version.write(f"{self.name}.combined", combined.sort("_part", *self.keys))
+        return stored.drop(*stamps)

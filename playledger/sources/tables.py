@@ -4,8 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger import settings
 from playledger.sources import filesystem
 
+# By default Spark ignores a file that is a week older than the newest, as a copied one can be.
+_ANY_AGE = "100000d"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -27,12 +31,13 @@ class Table:
         return self.read(spark, self.path(data_dir))
 
     def stream(self, spark: SparkSession, path: str) -> DataFrame:
-        """The rows of the Parquet files that appear at ``path``, as a stream."""
+        """The rows of the Parquet files that appear at ``path``, however old, as a stream."""
         if filesystem.is_file(spark, path):
             # The file source wants a folder or a pattern, so name the file by a pattern.
             folder, _, name = path.rpartition("/")
             path = f"{folder or '.'}/{{{name}}}"
-        return spark.readStream.schema(self.schema).parquet(path)
+        limits = {"maxFileAge": _ANY_AGE, "maxBytesPerTrigger": settings.trigger_bytes(spark)}
+        return spark.readStream.schema(self.schema).options(**limits).parquet(path)
 
 
 _TIMES = "ts timestamp_ntz, received_at timestamp_ntz"
@@ -78,6 +83,7 @@ PIECE_KINDS = Table(
 CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
 LINEITEM = Table(
     "lineitem",
-    "l_orderkey bigint, l_partkey bigint, l_linenumber int, l_quantity double, "
-    "l_returnflag string, l_shipdate timestamp_ntz",
+    "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double, "
+    "l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz",
 )
+SHOP_EVENTS = Table("events", "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string")

@@ -4,13 +4,20 @@ LF, CRLF and a lone CR end a line. Empty lines are kept and nothing is trimmed,
 byte order mark. A file that is invalid anywhere gives no lines at all.
 """
 
+import re
 from codecs import BOM_UTF8
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import zip_longest
+from shutil import copyfileobj
 from typing import NamedTuple
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.constants import empty_table
 from playledger.plans.timeline import Timeline, total
 from playledger.sources import filesystem
 from playledger.sources.scratch import materialize
@@ -21,6 +28,11 @@ MAX_WHOLE_FILE_BYTES = 64 * 2**20
 _TERMINATOR = r"\r\n|\r|\n"
 _INVALID = "invalid_utf8"
 
+# The file names that Hadoop would decompress, those that Spark skips, and what a URI may hold.
+_COMPRESSED_NAMES = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_HIDDEN_NAMES = "{[._]*,[^._]*._COPYING_}"
+_URI_MARKS = "/:@!$&'()*+,;="
+
 
 class Text(NamedTuple):
     """``lines`` has ``file_id, line_no, line_text``; ``unreadable`` has ``file_id, reason``."""
@@ -48,6 +60,28 @@ def read_lines(files: DataFrame, until: str | None = None) -> Text:
     )
 
 
+def _hidden(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_id, reason`` for the files and folders that Spark's readers pass over."""
+    level, found = filesystem.literally(folder), []
+    while filesystem.any_match(spark, filesystem.join(level, "*")):
+        found += filesystem.matching_paths(spark, filesystem.join(level, _HIDDEN_NAMES))
+        level = filesystem.join(level, "[^._]*")
+    # A name such as ``_day=1`` is that of a partition, which Spark does read.
+    ids = [quote(path, _URI_MARKS) for path in found if not re.search(r"/_[^/]*=[^/]*$", path)]
+    if not ids:
+        return empty_table(spark, "file_id string, reason string")
+    return spark.createDataFrame(pa.table({"file_id": ids})).withColumn("reason", F.lit("hidden"))
+
+
+def _has_byte_order_mark(uris: pa.Array) -> pa.Array:
+    def begins_with_mark(uri: str) -> bool:
+        store, path = FileSystem.from_uri(quote(uri, f"%{_URI_MARKS}"))
+        with store.open_input_file(path) as file:
+            return file.read(len(BOM_UTF8)) == BOM_UTF8
+
+    return pa.array(map(begins_with_mark, uris.to_pylist()), pa.bool_())
+
+
 def read_folder(
     spark: SparkSession,
     folder: str,
@@ -56,23 +90,30 @@ def read_folder(
 ) -> Text:
     """`read_lines` for the files below a folder, with their URIs as ``file_id``.
 
-    Small files are read whole. Larger ones, of any size, are read in parallel splits.
+    Small files are read whole. Larger ones, of any size, are read in parallel splits. Whatever
+    its size, a file is either read or reported: as ``compressed`` if its name says so, and as
+    ``hidden`` if it, or a folder reported in its place, begins with a dot or an underscore.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    is_large, uri = F.col("length") > max_whole_bytes, F.col("_metadata.file_path")
-    whole = read_lines(files.where(~is_large).select(uri, "content").toDF("file_id", "body"), until)
-    large_files = files.where(is_large).select(uri, "path").collect()
-    if not large_files:
-        return whole
+    uri, size = F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_size")
+    is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED_NAMES)
+    is_small, is_large = is_plain & (size <= max_whole_bytes), is_plain & (size > max_whole_bytes)
+    pattern = filesystem.literally(folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    skipped = files.where(~is_plain).select(uri, F.lit("compressed")).union(_hidden(spark, folder))
+    small_files = files.where(is_small).select(uri, F.col("content").alias("body"))
+    lines, unreadable = read_lines(small_files, until)
+    large_files = files.where(is_large).select(uri)
+    if large_files.isEmpty():
+        return Text(lines, unreadable.union(skipped))
 
     # Spark's line reader drops a byte order mark, so it is put back where there was one.
-    marked = [name for name, path in large_files if filesystem.starts_with(spark, path, BOM_UTF8)]
-    lines = spark.read.text(folder, recursiveFileLookup=True)
-    split = _numbered(lines.where(F.col("_metadata.file_size") > max_whole_bytes), marked, until)
-    return Text(whole.lines.union(split.lines), whole.unreadable.union(split.unreadable))
+    marked = large_files.withColumn("marked", F.arrow_udf(_has_byte_order_mark, "boolean")("file_id"))
+    in_splits = spark.read.text(pattern, recursiveFileLookup=True).where(is_large)
+    split = _numbered(in_splits, materialize(marked), until)
+    return Text(lines.union(split.lines), unreadable.union(split.unreadable).union(skipped))
 
 
-def _numbered(lines: DataFrame, marked: Sequence[str], until: str | None) -> Text:
+def _numbered(lines: DataFrame, marked: DataFrame, until: str | None) -> Text:
     """Number the lines of a text source by their split and their place in it."""
     placed = lines.select(
         F.col("_metadata.file_path").alias("file_id"),
@@ -82,10 +123,11 @@ def _numbered(lines: DataFrame, marked: Sequence[str], until: str | None) -> Tex
     )
     placed, text = materialize(placed), F.col("line_text")
     invalid = placed.where(~F.is_valid_utf8(text)).select("file_id").distinct()
-    lost_mark = (F.col("n_read") == 1) & F.col("file_id").isin(*marked)
+    lost_mark = (F.col("n_read") == 1) & F.col("marked")
     numbered = (
         Timeline.of(placed, ["file_id"], ["split", "place"], repeats="absent")
         .attach(invalid, "left_anti")
+        .attach(marked)
         .scan(n_read=total(F.lit(1)))
         .with_columns(line_text=F.concat_ws("", F.when(lost_mark, BOM_UTF8.decode()), text))
     )
@@ -97,11 +139,40 @@ def _numbered(lines: DataFrame, marked: Sequence[str], until: str | None) -> Tex
     )
 
 
+def _mirror(spark: SparkSession, source: str, target: str) -> None:
+    """Give the numbered parts in ``target`` the content of those in ``source``, in tasks.
+
+    Parts are rewritten under fixed names, and surplus ones are left empty; none is removed.
+    """
+    filesystem.make_folder(spark, target)
+    sources, earlier = (
+        filesystem.matching_names(spark, filesystem.join(filesystem.literally(folder), names))
+        for folder, names in ((source, "part-*"), (target, f"part-{'[0-9]' * 6}.txt"))
+    )
+    numbered = {f"part-{number:06d}.txt" for number in range(len(sources))}
+    copies = list(zip_longest(sorted({*earlier, *numbered}), sources))
+    folders = [filesystem.qualified(spark, folder) for folder in (source, target)]
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (store, source_root), (_, target_root) = map(FileSystem.from_uri, folders)
+        for batch in batches:
+            for name, original in (copies[number] for number in batch["id"].to_pylist()):
+                with store.open_output_stream(filesystem.join(target_root, name)) as part:
+                    if original:
+                        with store.open_input_stream(filesystem.join(source_root, original)) as text:
+                            copyfileobj(text, part)
+            yield batch
+
+    tasks = spark.range(len(copies))
+    tasks.mapInArrow(copy, tasks.schema).count()
+
+
 def write_lines(rows: DataFrame, column: str, output: str, ids: Sequence[str] = ()) -> Version:
-    """Publish a string column as ``lines``, a folder of text files with LF line ends.
+    """Write a string column to ``<output>/lines``, a folder of text files with LF line ends.
 
-    Values that are null or hold a line break cannot be one line. They go, with their
-    ``ids``, to the table ``set_aside``. A rerun replaces both for readers of the store.
+    Values that are null or hold a line break cannot be one line. They go, with their ``ids``,
+    to the table ``set_aside``. A rerun replaces the folder's content. Readers that must never see
+    a rerun half done take the ``lines`` of the published version instead.
     """
     text = F.col(column)
     reason = F.when(text.isNull(), "null").when(text.rlike(r"[\r\n]"), "line_break")
@@ -109,4 +180,5 @@ def write_lines(rows: DataFrame, column: str, output: str, ids: Sequence[str] =
     with Store(rows.sparkSession, output).publish() as version:
         judged.where(F.col("reason").isNull()).select(column).write.text(version.path("lines"))
         version.write("set_aside", judged.where(F.col("reason").isNotNull()))
+        _mirror(rows.sparkSession, version.path("lines"), filesystem.join(output, "lines"))
     return version

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playledger.boards.cells import WRITE_ORDER
 from playledger.boards.claims import CELL, cells_on_board
-from playledger.functions.clock import is_late
+from playledger.functions.clock import MICROSECOND, micros
 from playledger.operators.records import last_per_key
 from playledger.operators.slots import first_fit, pack_lanes, within
 from playledger.operators.temporal import count_covering
@@ -16,7 +16,9 @@ from playledger.plans.skew import spread_join
 from playledger.sources.scratch import materialize
 from playledger.sources.store import KeyedTable, Version
 from playledger.sources.tables import BOARD_CELLS, CELL_WRITES, PIECE_CLAIMS
-from playledger.streaming.job import EventTimeJob, LiveJob, once_when_due
+from playledger.streaming import steps
+from playledger.streaming.event_time import Delivery, EventTimeJob
+from playledger.streaming.job import LiveJob
 
 # A freed cell keeps its row, with a null kind, so that an older write cannot revive it.
 CELLS = KeyedTable("cells", f"{BOARD_CELLS.schema}, write_id bigint, ts timestamp_ntz", CELL)
@@ -88,21 +90,20 @@ class LiveInvalidations(EventTimeJob):
     inputs = (PIECE_CLAIMS, CELL_WRITES)
     horizon = timedelta(seconds=60)
 
-    def writer(self, claims: DataFrame, writes: DataFrame) -> DataStreamWriter:
-        on_time, ts = ~is_late(self.delay), F.col("ts")
-        claims = claims.where(on_time).select("claim_id", "ts", *CELL, "shape")
-        writes = within(writes).where(on_time).dropna(subset="kind").select("write_id", "ts", *CELL)
-        both = self.watermarked(claims, ts + self.horizon, ahead=self.horizon).unionByName(
-            self.watermarked(writes, ts), allowMissingColumns=True
-        )
-        return self.into_store(once_when_due(both), self._match)
-
-    def _match(self, version: Version, batch: DataFrame) -> None:
-        ts = F.col("ts")
+    def held(self, claims: DataFrame, writes: DataFrame) -> DataFrame:
+        times = happened, _ = micros(F.col("ts")), micros(F.col("received_at"))
+        after_horizon = self.timing(*times, due=happened + self.horizon // MICROSECOND)
+        claims = claims.select("claim_id", "ts", *CELL, "shape", *after_horizon)
+        writes = within(writes).dropna(subset="kind")
+        writes = writes.select("write_id", "ts", *CELL, *self.timing(*times))
+        return claims.unionByName(writes, allowMissingColumns=True)
+
+    def deliver(self, delivery: Delivery) -> None:
+        ts, version = F.col("ts"), delivery.version
+        batch = steps.kept(delivery, delivery.rows.distinct())
         claims = batch.dropna(subset="claim_id")
         writes = batch.dropna(subset="write_id").select("write_id", "ts", *CELL)
-        for earlier in self.store.versions(last=1):
-            writes = writes.unionByName(earlier.read("recent_writes"))
+        writes = writes.union(delivery.carried_over("recent_writes", writes))
 
         cells = cells_on_board(claims)
         counted = count_covering(cells, "claim_id", writes, "write_id", CELL, ts - self.horizon, ts)
@@ -113,8 +114,7 @@ class LiveInvalidations(EventTimeJob):
         )
         outcomes = claims.select("claim_id").join(hits, "claim_id", "left")
         version.write("outcomes", outcomes.fillna({"n_hits": 0}))
-        newest = writes.agg(F.max(ts)).scalar()
-        version.write("recent_writes", writes.where(ts > newest - self.horizon))
+        version.write("recent_writes", writes.where(micros(ts + self.horizon) > delivery.frontier))
 
     def results(self) -> DataFrame:
         schema = "claim_id bigint, n_hits bigint, first_hit_at timestamp_ntz"

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from playledger.console.sessions import ECHO_TEMPLATE, LINE_ORDER, is_sentinel
 from playledger.operators.records import format_records
-from playledger.operators.sequences import take_until
 from playledger.plans.timeline import Timeline
-from playledger.sources.store import KeyedTable, Version
 from playledger.sources.tables import CONSOLE_LINES
+from playledger.streaming import steps
+from playledger.streaming.event_time import Delivery
 from playledger.streaming.ordered import OrderedJob
 
 
@@ -16,26 +16,17 @@ class LiveTakeUntil(OrderedJob):
     """Passes each session's lines up to and including its sentinel, then closes it for good."""
 
     inputs = (CONSOLE_LINES,)
-    order = LINE_ORDER
-    state = KeyedTable("closed", "session_id bigint, closed_at timestamp_ntz", ["session_id"])
+    keys, order = ("session_id",), LINE_ORDER
     output = "lines"
     output_schema = "line_id bigint, session_id bigint, line_text string, is_sentinel boolean"
 
     def payload(self) -> list[Column | str]:
         return ["line_text"]
 
-    def present(self, lines: DataFrame) -> DataFrame:
-        """The output rows for the lines that were passed."""
+    def advance(self, delivery: Delivery, timeline: Timeline) -> DataFrame:
+        passed = steps.cut(delivery, timeline, is_sentinel(), inclusive=True).rows.where("taken")
         flag = is_sentinel().alias("is_sentinel")
-        return lines.select("line_id", "session_id", "line_text", flag)
-
-    def advance(self, version: Version, timeline: Timeline) -> None:
-        still_open = timeline.where(F.col("carried").isNull())
-        passed = take_until(still_open, is_sentinel(), inclusive=True)
-        version.write(self.output, self.present(passed.rows))
-        sentinels = still_open.rows.where(is_sentinel())
-        closed = sentinels.groupBy("session_id").agg(F.min("ts").alias("closed_at"))
-        self.state.merge(self.store, version, closed)
+        return passed.select("line_id", "session_id", "line_text", flag)
 
 
 class LiveEcho(LiveTakeUntil):
@@ -44,8 +35,9 @@ class LiveEcho(LiveTakeUntil):
     output = "transcript"
     output_schema = "line_id bigint, session_id bigint, rendered string"
 
-    def present(self, lines: DataFrame) -> DataFrame:
-        echoed = format_records(lines.where(~is_sentinel()), ECHO_TEMPLATE, ["line_text"])
+    def advance(self, delivery: Delivery, timeline: Timeline) -> DataFrame:
+        lines = super().advance(delivery, timeline).where(~is_sentinel())
+        echoed = format_records(lines, ECHO_TEMPLATE, ["line_text"])
         return echoed.select("line_id", "session_id", "rendered")
 
 

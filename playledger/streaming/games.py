@@ -4,53 +4,30 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from playledger.functions.clock import MILLISECOND, as_wall_clock, is_late
 from playledger.functions.tiers import GAME_SCHEME
-from playledger.games.events import (
-    DROPS,
-    EVENT_ORDER,
-    RESETS,
-    STOPS,
-    cleared_rows,
-    in_games,
-    is_type,
-)
+from playledger.games.events import DROPS, EVENT_ORDER, RESETS, STOPS, cleared_rows, is_type
 from playledger.operators.folds import run_timer
-from playledger.operators.records import last_per_key
-from playledger.operators.sequences import holds, tiered_accrual, tiered_earnings
 from playledger.plans.timeline import Timeline
-from playledger.sources.scratch import cached
-from playledger.sources.store import KeyedTable, Version
 from playledger.sources.tables import GAME_EVENTS
-from playledger.streaming.job import DUE, EventTimeJob, once_when_due
+from playledger.streaming import steps
+from playledger.streaming.event_time import Delivery
 from playledger.streaming.ordered import OrderedJob
 
-_CURRENT_GAME = "player_id bigint, game_no bigint, is_over boolean, total_units bigint"
 
-
-def _carried(field: str) -> Column:
-    return F.coalesce(F.col("carried")[field], F.lit(0))
+class _PlayerJob(OrderedJob):
+    inputs = (GAME_EVENTS,)
+    keys, order = ("player_id",), EVENT_ORDER
 
 
-def _resumed_games(timeline: Timeline) -> Timeline:
-    """A micro-batch's counted events; only those of a game already begun keep ``carried``."""
-    continues = F.col("game_no") == 0
-    counted = in_games(timeline).where(~(continues & holds(F.col("carried.is_over"))))
-    return counted.with_columns(
-        game_no=F.col("game_no") + _carried("game_no"),
-        carried=F.when(continues, F.col("carried")),
-        is_over=holds(is_type(*STOPS)),
-    )
+def _game_rules() -> dict:
+    stop, reset = is_type(*STOPS), is_type(*RESETS)
+    return {"units": cleared_rows(), "scheme": GAME_SCHEME, "stop": stop, "reset": reset}
 
 
-class LiveScores(OrderedJob):
+class LiveScores(_PlayerJob):
     """Appends the points, tier and fall interval of a player's current game after every lock."""
 
-    inputs = (GAME_EVENTS,)
-    order = EVENT_ORDER
-    state = KeyedTable("games", f"{_CURRENT_GAME}, points bigint", ["player_id"])
     output = "scores"
     output_schema = (
         "event_id bigint, player_id bigint, game_no bigint, total_units bigint, "
@@ -63,85 +40,55 @@ class LiveScores(OrderedJob):
     def matters(self) -> Column:
         return is_type("lock", *RESETS, *STOPS)
 
-    def advance(self, version: Version, timeline: Timeline) -> None:
-        accrued = tiered_accrual(
-            _resumed_games(timeline),
-            cleared_rows(),
-            within="game_no",
-            opening_units=_carried("total_units"),
-            opening_points=_carried("points"),
-        ).rows.drop("carried")
-        totals = ["player_id", "game_no", "total_units", "points"]
-        with cached(accrued):
-            locks = accrued.where(is_type("lock"))
-            version.write(self.output, locks.select("event_id", *totals, "tier", "interval_ms"))
-            standings = accrued.select(*totals, "is_over", *self.order)
-            latest = last_per_key(standings, ["player_id"], self.order)
-            self.state.merge(self.store, version, latest.drop(*self.order))
-
-
-class LiveGravity(OrderedJob):
+    def advance(self, delivery: Delivery, timeline: Timeline) -> DataFrame:
+        accrued = steps.accrue(delivery, timeline, **_game_rules()).rows
+        game = "player_id", F.col("session_no").alias("game_no")
+        locks = accrued.where(F.col("counted") & is_type("lock"))
+        return locks.select("event_id", *game, "total_units", "points", "tier", "interval_ms")
+
+
+class LiveGravity(_PlayerJob):
     """Appends a trigger whenever a game's fall timer reaches the interval of its current tier."""
 
-    inputs = (GAME_EVENTS,)
-    order = EVENT_ORDER
-    state = KeyedTable("games", f"{_CURRENT_GAME}, residual bigint", ["player_id"])
     output = "triggers"
     output_schema = "event_id bigint, player_id bigint, elapsed_ms bigint, interval_ms bigint"
 
     def payload(self) -> list[Column | str]:
         return ["event_type", "cleared", "dt_ms"]
 
-    def advance(self, version: Version, timeline: Timeline) -> None:
-        games = tiered_earnings(
-            _resumed_games(timeline),
-            cleared_rows(),
-            within="game_no",
-            opening_units=_carried("total_units"),
-        ).with_columns(**GAME_SCHEME.standing(F.col("total_units")))
-        progress = ["game_no", "is_over", "total_units"]
-        # A stop must not fire, and only a reset can follow it, so it may as well reset too.
-        steps = run_timer(
-            games,
+    def advance(self, delivery: Delivery, timeline: Timeline) -> DataFrame:
+        fields = f"{steps.SESSION_FIELDS}, residual bigint"
+        state = steps.KeyState(delivery, timeline, "games", fields)
+        progress = ["session_no", "frozen", "total_units"]
+        # Nothing fires from a stop until the next reset, so those rows may as well reset too.
+        timed = run_timer(
+            steps.resumed_earnings(state.attach(timeline), **_game_rules()),
             F.col("dt_ms"),
             threshold=F.col("interval_ms"),
             max_threshold=GAME_SCHEME.schedule.start_ms,
-            reset=is_type(*RESETS, *DROPS, *STOPS),
-            opening=_carried("residual"),
+            reset=F.col("frozen") | is_type(*RESETS, *DROPS),
+            opening=steps.carried("residual"),
             keep=["event_id", "interval_ms", *progress],
-        ).dropna(how="all", subset=["fired_with", "residual"])
-        with cached(steps):
-            triggers = steps.dropna(subset="fired_with").select(
-                "event_id", "player_id", F.col("fired_with").alias("elapsed_ms"), "interval_ms"
-            )
-            version.write(self.output, triggers)
-            latest = steps.dropna(subset="residual").select("player_id", *progress, "residual")
-            self.state.merge(self.store, version, latest)
-
+        )
+        timed = steps.kept(delivery, timed)
+        state.store(timed.dropna(subset="residual").select("player_id", *progress, "residual"))
+        return timed.dropna(subset="fired_with").select(
+            "event_id", "player_id", F.col("fired_with").alias("elapsed_ms"), "interval_ms"
+        )
 
-class LiveIdleTimeouts(EventTimeJob):
-    """Appends one row for each silence of a player that lasts longer than ``gap``.
 
-    Bursts are merged in every partition before the shuffle, so even the busiest player
-    sends on at most one row per partition and ``gap``.
-    """
+class LiveIdleTimeouts(_PlayerJob):
+    """Appends one row for each silence of a player that lasts longer than ``gap``."""
 
-    inputs = (GAME_EVENTS,)
     gap = timedelta(milliseconds=GAME_SCHEME.schedule.start_ms)
+    output = "timeouts"
+    output_schema = "player_id bigint, fired_at timestamp_ntz, n_events bigint"
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
-        on_time = events.where(~is_late(self.delay)).select("event_id", "player_id", "ts")
-        bursts = (
-            once_when_due(self.watermarked(on_time, F.col("ts")))
-            .groupBy("player_id", F.session_window(DUE, f"{self.gap // MILLISECOND} milliseconds"))
-            .agg(F.count("*").alias("n_events"))
-        )
-        fired_at = as_wall_clock(F.col("session_window.end")).alias("fired_at")
-        timeouts = bursts.select("player_id", fired_at, "n_events")
-        return timeouts.writeStream.format("parquet").option("path", self.path("timeouts"))
+    def payload(self) -> list[Column | str]:
+        return []
 
-    def results(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("timeouts"))
+    def advance(self, delivery: Delivery, timeline: Timeline) -> DataFrame:
+        return steps.ended_bursts(delivery, timeline, self.gap)
 
 
 def live_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Loading the raw event stream into a clean table and a quarantine table."""
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,6 +15,7 @@ from playledger.functions.tiers import ROW_POINTS
 from playledger.games.events import EVENT_TYPES, is_type
 from playledger.operators.records import lookup_default
 from playledger.operators.sequences import holds
+from playledger.plans.skew import MAX_BROADCAST_IDS
 from playledger.sources import filesystem
 from playledger.sources.tables import GAME_EVENTS, PIECE_KINDS
 from playledger.streaming.job import LiveJob
@@ -58,20 +62,41 @@ class EventIngest(LiveJob):
         day = "*" if days is None else "{" + ",".join(map(date.isoformat, days)) + "}"
         root = self.path("tables")
         folders = filesystem.join(root, f"destination={destination}", f"event_day={day}")
-        if not filesystem.matching_names(self.spark, folders, last=1):
+        if not filesystem.any_match(self.spark, folders):
             return empty_table(self.spark, _STORED_SCHEMA)
         return self.spark.read.schema(_STORED_SCHEMA).option("basePath", root).parquet(folders)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         return events.writeStream.foreachBatch(lambda batch, _: self.load(batch))
 
+    def _stored_ids(self, dated: DataFrame, spans: list[Row]) -> DataFrame:
+        """The stored ids that could repeat in a batch, given its rows and id range per day.
+
+        Days with a few stragglers are searched for just those ids, which are counted and
+        broadcast. Only days on which the batch has more are shuffled, within its range of ids.
+        """
+        n_sparse = bisect_right(list(accumulate(n for _, n, _, _ in spans)), MAX_BROADCAST_IDS)
+
+        def stored(some: list[Row]) -> DataFrame:
+            days, _, lows, highs = zip(*some)
+            in_range = F.col("event_id").between(min(lows), max(highs))
+            return self.table(days=days).select("event_id").where(in_range)
+
+        parts = [stored(spans[n_sparse:])] if spans[n_sparse:] else []
+        if sparse := spans[:n_sparse]:
+            stragglers = dated.where(F.col("event_day").isin([day for day, *_ in sparse]))
+            ids = F.broadcast(stragglers.select("event_id"))
+            parts.append(stored(sparse).join(ids, "event_id", "left_semi"))
+        return reduce(DataFrame.union, parts)
+
     def load(self, events: DataFrame) -> None:
         """Append the events that are not stored yet."""
         dated = events.withColumn("event_day", F.col("ts").cast("date"))
-        days = [row.event_day for row in dated.select("event_day").distinct().collect()]
-        if not days:
+        days = dated.groupBy("event_day").agg(F.count("*"), F.min("event_id"), F.max("event_id"))
+        spans = sorted(days.collect(), key=lambda day: day[1])
+        if not spans:
             return
-        new = dated.distinct().join(self.table(days=days), "event_id", "left_anti")
+        new = dated.distinct().join(self._stored_ids(dated, spans), "event_id", "left_anti")
         destination = F.when(F.col("status") == "ok", CLEAN).otherwise(QUARANTINE)
         (
             with_status(new, PIECE_KINDS.read(self.spark, self.kinds))

@@ -1,41 +1,17 @@
-"""What all live jobs share: how they are started, resumed, finished and backfilled."""
+"""What all live jobs share: how they are started, resumed and backfilled."""
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from datetime import timedelta
 from typing import ClassVar, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from playledger import settings
-from playledger.functions.clock import SECOND, as_instant
 from playledger.sources import filesystem
-from playledger.sources.loads import even_loads
-from playledger.sources.scratch import scratch_folder, staged, temporary_folder
+from playledger.sources.scratch import scratch_folder, staged
 from playledger.sources.store import Store, Version
 from playledger.sources.tables import Table
 
-ALLOWED_DELAY = timedelta(hours=1)
-
-DUE = "due"
-
-_END_OF_TIME = "9999-12-31"
-
-# State lives on disk rather than on the heap, unless the session says otherwise.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-_log = logging.getLogger(__name__)
-
 
 class LiveJob(ABC):
     """A streaming job whose tables and checkpoint all lie in one ``output`` folder.
@@ -62,25 +38,26 @@ class LiveJob(ABC):
         """A folder inside the job's output."""
         return filesystem.join(self.store.root, name)
 
+    def streams(self, *paths: str) -> list[DataFrame]:
+        """The job's inputs as streams."""
+        return [table.stream(self.spark, at) for table, at in zip(self.inputs, paths, strict=True)]
+
+    def launch(self, writer: DataStreamWriter, **trigger: object) -> StreamingQuery:
+        """Start a query on the job's checkpoint."""
+        writer = writer.option("checkpointLocation", self.path("_checkpoint"))
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
     def start(self, *paths: str, **trigger: object) -> StreamingQuery:
         """Start the job; ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
-        streams = (t.stream(self.spark, path) for t, path in zip(self.inputs, paths, strict=True))
-        writer = self.writer(*streams).option("checkpointLocation", self.path("_checkpoint"))
-        unset = {k: v for k, v in _STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
-        with settings.overridden(self.spark, unset):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return self.launch(self.writer(*self.streams(*paths)), **trigger)
 
     def catch_up(self, *paths: str) -> Self:
         """Process the files that have arrived, then stop."""
-        query = self.start(*paths, availableNow=True)
-        query.awaitTermination()
-        operators = (op for batch in query.recentProgress for op in batch.stateOperators)
-        if n_dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-            _log.warning("dropped %d rows that did not arrive in received_at order", n_dropped)
+        self.start(*paths, availableNow=True).awaitTermination()
         return self
 
     def backfill(self, *archives: str) -> Self:
-        """Run a new job over logs that are complete."""
+        """Run the job over logs that are complete. Calling it again resumes a stopped run."""
         return self.catch_up(*archives)
 
     @classmethod
@@ -92,83 +69,14 @@ class LiveJob(ABC):
     def into_store(
         self, stream: DataFrame, write: Callable[[Version, DataFrame], None]
     ) -> DataStreamWriter:
-        """A sink that publishes each micro-batch with rows once, however often it is retried."""
+        """A sink that publishes each micro-batch once, however often it is retried."""
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             label = f"batch-{batch_id}"
-            # Stateful operators must run exactly once per micro-batch, even on a retry.
-            # What follows runs in the job's own session, where adaptive execution is on.
-            with staged(batch, reader=self.spark) as rows:
-                if not (self.store.holds(label) or rows.isEmpty()):
-                    with self.store.publish(label) as version:
-                        write(version, rows)
+            if self.store.holds(label):
+                return
+            # The batch is read back in the job's own session, where its size is known.
+            with staged(batch, reader=self.spark) as rows, self.store.publish(label) as version:
+                write(version, rows)
 
         return stream.writeStream.foreachBatch(publish)
-
-
-class EventTimeJob(LiveJob):
-    """A live job that waits ``delay`` for rows that are out of order, and ignores later ones.
-
-    A row is late if it was received more than ``delay`` after it happened. That is a property
-    of the row, so the results do not depend on where micro-batches end. As long as files
-    arrive in ``received_at`` order, no other row can be behind the watermark.
-    """
-
-    def __init__(self, spark: SparkSession, output: str, delay: timedelta = ALLOWED_DELAY) -> None:
-        super().__init__(spark, output)
-        self.delay = delay
-
-    def watermarked(
-        self, stream: DataFrame, due: Column, ahead: timedelta = timedelta()
-    ) -> DataFrame:
-        """Add the event time `DUE`, which may be up to ``ahead`` later than a row's arrival.
-
-        The watermark also follows the job's end-of-input signal, which is never emitted.
-        """
-        filesystem.make_folder(self.spark, self.path("end_of_input"))
-        end = self.spark.readStream.schema(f"{DUE} timestamp").parquet(self.path("end_of_input"))
-        timed = stream.withColumn(DUE, as_instant(due)).unionByName(end, allowMissingColumns=True)
-        # Spark drops a row that is exactly on the watermark, hence the extra second.
-        return timed.withWatermark(DUE, f"{(self.delay + ahead) // SECOND + 1} seconds")
-
-    def finish(self, *paths: str) -> Self:
-        """Process the last files and release all rows still waiting. The job then takes no more."""
-        signal = self.spark.range(1, numPartitions=1)
-        signal = signal.select(F.lit(_END_OF_TIME).cast("timestamp").alias(DUE))
-        signal.write.mode("append").parquet(self.path("end_of_input"))
-        return self.catch_up(*paths)
-
-    def backfill(self, *archives: str) -> Self:
-        """Run a new job over logs that are complete, and `finish` it.
-
-        Large logs are delivered a stretch of ``received_at`` at a time, as they once arrived,
-        so that the state holds one delivery rather than the whole log.
-        """
-        logs = [table.read(self.spark, path) for table, path in zip(self.inputs, archives)]
-        deliveries = even_loads(logs, settings.delivery_rows(self.spark))
-        # Every shuffle partition opens a state store, and one per core is enough for a delivery.
-        n_cores = self.spark.sparkContext.defaultParallelism
-        with settings.overridden(self.spark, {"spark.sql.shuffle.partitions": n_cores}):
-            return self.finish(*archives) if len(deliveries) == 1 else self._deliver(deliveries)
-
-    def _deliver(self, deliveries: list[list[DataFrame]]) -> Self:
-        with temporary_folder(self.spark) as folder:
-            inboxes = [filesystem.join(folder, table.name) for table in self.inputs]
-            for parts in deliveries:
-                for part, inbox in zip(parts, inboxes):
-                    part.write.mode("append").parquet(inbox)
-                self.catch_up(*inboxes)
-            return self.finish(*inboxes)
-
-
-def once_when_due(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a watermarked stream, emitted when the watermark passes it.
-
-    Unlike ``dropDuplicates``, an aggregation combines copies before they are shuffled.
-    """
-    # The state's schema must be the same at every restart, so all of it is made nullable.
-    is_due = F.col(DUE).isNotNull()
-    nullable = (F.when(is_due, F.col(name)).alias(name) for name in stream.drop(DUE).columns)
-    held = stream.groupBy(*nullable, DUE).agg(F.count("*").alias("_copies"))
-    # The filter keeps the optimizer from dropping the count and with it the state's value.
-    return held.where(F.col("_copies") > 0).drop("_copies")

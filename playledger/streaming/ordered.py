@@ -1,77 +1,58 @@
 """Live jobs that need each key's rows in order, for keys of any size.
 
-The work is divided so that no task has to hold a busy key:
-
-1. A streaming aggregation, keyed by the whole row, holds each row until the watermark has
-   passed it. That drops repeats, and every micro-batch that it emits is later in event
-   time than the one before.
-2. Each such micro-batch goes through the same `Timeline` operators as a batch job. They
-   start from one stored row per key, which is published together with the batch's output.
+Every delivery is later in event time than the one before, and goes through the same `Timeline`
+operators as a batch job. They start from one stored row per key, so no task holds a busy key.
 """
 
 from abc import abstractmethod
-from typing import ClassVar
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from playledger.functions.clock import is_late
+from playledger.functions.clock import micros_of
 from playledger.plans.timeline import Timeline
-from playledger.sources.store import KeyedTable, Version
-from playledger.streaming.job import DUE, EventTimeJob, once_when_due
+from playledger.sources.store import schema_of
+from playledger.streaming.event_time import DUE, Delivery, EventTimeJob
 
 
 class OrderedJob(EventTimeJob):
-    """A live job that continues each key's sequence from where the last micro-batch left it.
+    """A live job that continues each key's sequence from where the last delivery left it.
 
-    It appends to the table named by ``output``, and sets late rows aside in ``late``.
+    ``order`` begins with the time of a row, and rows equal in ``keys`` and ``order`` count once.
+    ``arrival`` is the time by which the stream is ordered. The job appends to the table ``output``.
     """
 
-    order: ClassVar[tuple[str, ...]]
-    state: ClassVar[KeyedTable]
-    output: ClassVar[str]
-    output_schema: ClassVar[str]
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    arrival: str = "received_at"
+    output: str
+    output_schema: str | None = None
 
     @abstractmethod
     def payload(self) -> list[Column | str]:
-        """What the job needs of a row besides its key and order; nothing else is stored."""
+        """What the job needs of a row besides its key and order."""
 
     def matters(self) -> Column:
         """Whether a row can affect the output. Others are not held back."""
         return F.lit(True)
 
     @abstractmethod
-    def advance(self, version: Version, timeline: Timeline) -> None:
-        """Write a micro-batch's output and merge the changed state.
-
-        Each row has its key's earlier state as the struct ``carried``, null for a new key.
-        """
+    def advance(self, delivery: Delivery, timeline: Timeline) -> DataFrame:
+        """Store the state that a delivery changes, and return its output."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        late = is_late(self.delay)
-        held = stream.where(late | self.matters()).select(
-            *self.state.keys,
-            *self.order,
-            *self.payload(),
-            F.when(late, F.col("received_at")).alias("late_at"),
-        )
-        # A late row is due on arrival, so that it passes through to be set aside.
-        in_order = once_when_due(self.watermarked(held, F.coalesce("late_at", "ts")))
-        return self.into_store(in_order.drop(DUE), self._write)
+    def held(self, stream: DataFrame) -> DataFrame:
+        happened, arrived = micros_of(stream, self.order[0]), micros_of(stream, self.arrival)
+        has_key = reduce(and_, (F.col(key).isNotNull() for key in self.keys))
+        *_, fault = timing = self.timing(happened, arrived, complete=has_key)
+        needed = stream.where(self.matters() | fault.isNotNull())
+        return needed.select(*self.keys, *self.order, *self.payload(), *timing)
 
-    def _write(self, version: Version, batch: DataFrame) -> None:
-        keys, late = list(self.state.keys), F.col("late_at").isNotNull()
-        version.write("late", batch.where(late).withColumnRenamed("late_at", "received_at"))
-        rows = batch.where(~late).drop("late_at")
-        state = self.state.read(self.store, among=rows.select(*keys).distinct())
-        carried = state.select(*keys, F.struct(*state.drop(*keys).columns).alias("carried"))
-        self.advance(version, Timeline.of(rows, keys, self.order, repeats="absent").attach(carried))
+    def deliver(self, delivery: Delivery) -> None:
+        produced = self.advance(delivery, Timeline.of(delivery.rows, self.keys, self.order))
+        delivery.version.write(self.output, produced.drop(DUE))
 
     def results(self) -> DataFrame:
-        return self.store.appended(self.output, self.output_schema)
-
-    def late_rows(self) -> DataFrame:
-        """The keys, order and ``received_at`` of the distinct rows that were set aside."""
-        columns = [*self.state.keys, *self.order, "received_at"]
-        return self.store.appended("late", self.inputs[0].schema).select(*columns)
+        schema = self.output_schema or schema_of(self.store.latest().read(self.output))
+        return self.store.appended(self.output, schema)

@@ -4,15 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playledger.functions.clock import as_wall_clock, is_late
+from playledger.functions.clock import from_micros, micros
 from playledger.functions.policy import PASSWORD_POLICY
 from playledger.operators.sequences import holds
 from playledger.operators.validation import check_policy
 from playledger.passwords.attempts import ATTEMPT_ORDER, judged, tries
 from playledger.plans.timeline import Timeline
-from playledger.sources.store import KeyedTable, Version
 from playledger.sources.tables import PASSWORD_ATTEMPTS
-from playledger.streaming.job import DUE, EventTimeJob, LiveJob, once_when_due
+from playledger.streaming import steps
+from playledger.streaming.event_time import DUE, Delivery, EventTimeJob
+from playledger.streaming.job import LiveJob
 from playledger.streaming.ordered import OrderedJob
 
 WINDOW_LENGTH = "1 hour"
@@ -38,26 +39,22 @@ class LivePasswordSetup(OrderedJob):
     """Numbers and judges each prompt's tries, and closes the prompt when it accepts one."""
 
     inputs = (PASSWORD_ATTEMPTS,)
-    order = ATTEMPT_ORDER
-    state = KeyedTable("prompts", "prompt_id bigint, n_tries bigint, closed boolean", ["prompt_id"])
+    keys, order = ("prompt_id",), ATTEMPT_ORDER
     output = "verdicts"
     output_schema = "attempt_id bigint, prompt_id bigint, try_no bigint, accepted boolean"
 
     def payload(self) -> list[Column | str]:
         return [PASSWORD_POLICY.accepts(F.col("candidate")).alias("is_valid")]
 
-    def advance(self, version: Version, timeline: Timeline) -> None:
-        read = tries(timeline.where(~holds(F.col("carried.closed")))).rows
-        try_no = F.col("try_no") + F.coalesce("carried.n_tries", F.lit(0))
-        verdicts = read.select(
-            "attempt_id", "prompt_id", try_no.alias("try_no"), F.col("is_valid").alias("accepted")
-        )
-        prompts = (
-            version.write(self.output, verdicts)
-            .groupBy("prompt_id")
-            .agg(F.max("try_no").alias("n_tries"), F.bool_or("accepted").alias("closed"))
-        )
-        self.state.merge(self.store, version, prompts)
+    def advance(self, delivery: Delivery, timeline: Timeline) -> DataFrame:
+        state = steps.KeyState(delivery, timeline, "prompts", "n_tries bigint, closed boolean")
+        read = tries(state.attach(timeline).where(~holds(F.col("_carried.closed")))).rows
+        try_no = (F.col("try_no") + steps.carried("n_tries")).alias("try_no")
+        accepted = F.col("is_valid").alias("accepted")
+        verdicts = steps.kept(delivery, read.select("attempt_id", "prompt_id", try_no, accepted))
+        standing = F.max("try_no").alias("n_tries"), F.bool_or("accepted").alias("closed")
+        state.store(verdicts.groupBy("prompt_id").agg(*standing))
+        return verdicts
 
 
 class LiveRejectionRates(EventTimeJob):
@@ -65,28 +62,34 @@ class LiveRejectionRates(EventTimeJob):
 
     inputs = (PASSWORD_ATTEMPTS,)
 
-    def writer(self, attempts: DataFrame) -> DataStreamWriter:
-        on_time = attempts.where(~is_late(self.delay))
-        verdicts = judged(on_time, "attempt_id", "ts", "channel", "is_valid")
+    def held(self, attempts: DataFrame) -> DataFrame:
+        timing = self.timing(micros(F.col("ts")), micros(F.col("received_at")))
+        return judged(attempts, "attempt_id", "ts", "channel", "is_valid", *timing)
+
+    def deliver(self, delivery: Delivery) -> None:
+        window = F.window(F.timestamp_micros(DUE), WINDOW_LENGTH, WINDOW_SLIDE).alias("window")
         counts = (
-            once_when_due(self.watermarked(verdicts, F.col("ts")))
-            .groupBy(F.window(DUE, WINDOW_LENGTH, WINDOW_SLIDE), "channel")
-            .agg(
-                F.count("*").alias("n_attempts"),
-                F.count_if(~F.col("is_valid")).alias("n_rejected"),
-            )
+            delivery.rows.distinct()
+            .groupBy(window, "channel")
+            .agg(F.count("*").alias("n_attempts"), F.count_if(~F.col("is_valid")).alias("n_rejected"))
         )
-        windows = counts.select(
-            as_wall_clock(F.col("window.start")).alias("window_start"),
+        sums = (F.sum(name).alias(name) for name in ("n_attempts", "n_rejected"))
+        both = counts.union(delivery.carried_over("open", counts))
+        windows = steps.kept(delivery, both.groupBy("window", "channel").agg(*sums))
+        is_open = F.unix_micros("window.end") > delivery.frontier
+        delivery.version.write("open", windows.where(is_open))
+        complete = windows.where(~is_open).select(
+            from_micros(F.unix_micros("window.start")).alias("window_start"),
             "channel",
             "n_attempts",
             "n_rejected",
             (F.col("n_rejected") / F.col("n_attempts")).alias("reject_rate"),
         )
-        return windows.writeStream.format("parquet").option("path", self.path("windows"))
+        delivery.version.write("windows", complete)
 
     def results(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("windows"))
+        counts = "n_attempts bigint, n_rejected bigint, reject_rate double"
+        return self.store.appended("windows", f"window_start timestamp_ntz, channel string, {counts}")
 
 
 def live_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

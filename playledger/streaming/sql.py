@@ -116,3 +116,43 @@ SELECT source_table, delay_s, count(id) AS n_rows,
 FROM trials LEFT JOIN arrivals USING (source_table)
 GROUP BY ALL
 """
+
+LIVE_VISITS = """
+WITH known AS (
+    SELECT DISTINCT user_id, ts, event_id, event_type
+    FROM events
+    WHERE user_id IS NOT NULL AND ts IS NOT NULL
+),
+placed AS (
+    SELECT *, row_number() OVER so_far AS place,
+           count(*) FILTER (event_type = 'signup') OVER so_far AS n_signups,
+           count(*) FILTER (event_type = 'purchase') OVER so_far AS n_purchases,
+           ts > lag(ts) OVER so_far + INTERVAL 12 HOUR AS opens
+    FROM known
+    WINDOW so_far AS (PARTITION BY user_id ORDER BY ts, event_id, event_type NULLS FIRST)
+),
+valued AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY place) AS visit_no,
+           CASE WHEN count(*) FILTER (event_type = 'error') OVER account > 0 THEN 0
+                WHEN event_type = 'view' THEN 1 WHEN event_type = 'click' THEN 2
+                WHEN event_type = 'purchase' THEN 4 ELSE 0 END AS units
+    FROM placed
+    WINDOW account AS (PARTITION BY user_id, n_signups ORDER BY place)
+),
+summed AS (
+    SELECT *, (sum(units) OVER (PARTITION BY user_id, n_signups ORDER BY place))::BIGINT AS total
+    FROM valued
+),
+paid AS (
+    SELECT *, sum(CASE units WHEN 1 THEN 100 WHEN 2 THEN 300 WHEN 4 THEN 800 ELSE 0 END
+                  * ((total - units) // 10 + 1))
+              OVER (PARTITION BY user_id, n_signups ORDER BY place) AS earned
+    FROM summed
+)
+SELECT user_id, max(ts) + INTERVAL 12 HOUR AS fired_at, count(*) AS n_events,
+       count(*) FILTER (n_purchases = 0) AS n_before_purchase,
+       arg_max(total, place) AS total_units, arg_max(earned, place)::BIGINT AS points,
+       total_units // 10 + 1 AS tier
+FROM paid
+GROUP BY user_id, visit_no
+"""

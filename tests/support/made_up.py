@@ -194,10 +194,34 @@ def _movement(dice: _Dice) -> dict:
     }
 
 
+def _booking_fields(dice: _Dice) -> dict:
+    suppliers, statuses = [None, *[dice.key(6)] * 9], ["F", "O", "O", "O", "f", None]
+    return {"l_suppkey": dice.choice(suppliers), "l_linestatus": dice.choice(statuses)}
+
+
+def _booking(dice: _Dice) -> dict:
+    day = datetime(2024, 12, 31) - timedelta(dice.choice([0, 1, 2, 58, 59, 60, 120, 303, 304, 365]))
+    size = dice.choice([1.0, 2.0, 3.0, 3.0, 7.0, 20.0] * 9 + [96.0, 97.0, 200.0])
+    run = {"l_partkey": dice.randrange(192), "l_quantity": size, "l_shipdate": day}
+    return _movement(dice) | _booking_fields(dice) | run | {"l_suppkey": dice.choice([7, 8])}
+
+
+def _shop_event(dice: _Dice) -> dict:
+    pause = timedelta(hours=12) * dice.randrange(30) + timedelta(microseconds=dice.randrange(2))
+    return {
+        "event_id": dice.randrange(20),
+        "ts": dice.choice([None, *[_MOMENTS[1] - timedelta(days=4) + pause] * 30]),
+        "user_id": dice.choice([None, *[dice.key(30)] * 30]),
+        "event_type": dice.choice(
+            [*["view", "click"] * 8, *["purchase"] * 3, "signup", "signup", "error", "View", None]
+        ),
+    }
+
+
 def tables(seed: int) -> dict[t.Table, list[dict]]:
     dice = _Dice(seed)
     colours = [{"r": 1, "g": 2, "b": 3}, {"r": None, "g": 0, "b": None}]
-    return {
+    made = {
         t.GAME_EVENTS: dice.log("event_id", 1200, _event),
         t.PASSWORD_ATTEMPTS: dice.log("attempt_id", 500, _attempt),
         t.CONSOLE_LINES: dice.log("line_id", 400, _line),
@@ -222,3 +246,7 @@ def tables(seed: int) -> dict[t.Table, list[dict]]:
             for text in _TEXTS
         ],
     }
+    made[t.LINEITEM] = [row | _booking_fields(dice) for row in made[t.LINEITEM]]
+    made[t.LINEITEM] += dice.with_repeats([_booking(dice) for _ in range(600)])
+    made[t.SHOP_EVENTS] = dice.with_repeats([_shop_event(dice) for _ in range(900)])
+    return made

@@ -1,36 +1,84 @@
 """Cutting a log into loads."""
 
 import os
+import uuid
 from datetime import date, datetime, timedelta
-from itertools import pairwise
 
-from playledger.sources.loads import even_loads, weekly_loads
-from playledger.sources.tables import CELL_WRITES, CONSOLE_LINES, PIECE_CLAIMS
+import pytest
+
+from playledger.games import incremental
+from playledger.passwords import current
+from playledger.sources.loads import weekly_loads
+from playledger.sources.store import Store
+from playledger.sources.tables import CONSOLE_LINES, PIECE_KINDS
+from playledger.streaming.ingest import EventIngest
 from tests.support.compare import records
 from tests.support.files import write_rows
 
 MONDAY = datetime(2025, 3, 3)
 
 
-def test_a_weekly_load_opens_only_its_own_files(spark, tmp_path):
-    for number, days in enumerate([(0, 6), (6, 7), (21, 22)]):
+@pytest.mark.parametrize(
+    ("names", "seconds"), [("acb", (0, 1, 2)), ("abc", (0, 0, 0))], ids=["by time", "by name"]
+)
+def test_a_weekly_load_opens_only_its_own_files(spark, tmp_path, names, seconds):
+    for name, second, days in zip(names, seconds, [(0, 6), (6, 7), (21, 22)]):
         rows = [{"line_id": day, "received_at": MONDAY + timedelta(day)} for day in days]
-        os.utime(write_rows(tmp_path / f"{number}.parquet", CONSOLE_LINES, rows), (0, 1e9 + number))
+        os.utime(write_rows(tmp_path / f"{name}.parquet", CONSOLE_LINES, rows), (0, 1e9 + second))
     loads = weekly_loads(CONSOLE_LINES.read(spark, str(tmp_path)))
     assert list(loads) == [date(2025, 3, 3), date(2025, 3, 10), date(2025, 3, 24)]
 
     # Deliberately corrupted for the test: opening this file would now fail.
-    (tmp_path / "2.parquet").write_bytes(b"not a table")
+    (tmp_path / f"{names[-1]}.parquet").write_bytes(b"not a table")
     first, second, _ = loads.values()
     assert sorted(row["line_id"] for row in records(first)) == [0, 6, 6]
     assert [row["line_id"] for row in records(second)] == [7]
 
 
-def test_even_loads_of_two_logs_lose_nothing_and_follow_each_other(spark, odd_rows, odd_dir):
-    tables = PIECE_CLAIMS, CELL_WRITES
-    loads = even_loads([table.load(spark, odd_dir) for table in tables], n_rows=500)
-    arrivals = [[row["received_at"] for part in load for row in records(part)] for load in loads]
+def made_up_log(spark, first, end):
+    """Events and attempts in one, a second apart; the password is made up for the test."""
+    return spark.range(first, end, numPartitions=2).selectExpr(
+        "id AS event_id",
+        "id AS attempt_id",
+        "id AS prompt_id",
+        "if(id % 3 = 0, 1, id % 50) AS player_id",
+        "TIMESTAMP_NTZ '2025-03-03' + id * INTERVAL 1 SECOND AS ts",
+        "ts AS received_at",
+        "if(id % 7 = 0, 'restart', 'lock') AS event_type",
+        "1 AS dt_ms",
+        "'I' AS kind",
+        "1 AS cleared",
+        "'1' AS app_version",
+        "'Spark#42' AS candidate",
+    )
+
+
+def rows_shuffled(spark, action):
+    """The rows that the stages of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    ran = filter(tracker.getStageInfo, stages)
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
+
+
+@pytest.mark.parametrize("job", ["scores", "passwords", "ingest"])
+def test_a_load_shuffles_no_more_after_ten_times_the_history(spark, odd_dir, tmp_path, job):
+    def cost_after(n_stored):
+        store = Store(spark, str(tmp_path / str(n_stored)))
+        loader = EventIngest(spark, PIECE_KINDS.path(odd_dir), store.root)
+        apply = {
+            "scores": incremental.apply_load,
+            "passwords": current.apply_load,
+            "ingest": lambda _store, _week, rows: loader.load(rows),
+        }[job]
+        apply(store, date(2025, 3, 3), made_up_log(spark, 40_000 - n_stored, 40_000))
+        load = made_up_log(spark, 39_990, 40_100)
+        return rows_shuffled(spark, lambda: apply(store, date(2025, 3, 10), load))
 
-    assert sum(map(len, arrivals)) == sum(len(odd_rows[table]) for table in tables)
-    assert max(map(len, arrivals)) < 600
-    assert all(max(earlier) < min(later) for earlier, later in pairwise(arrivals))
+    assert 0 < cost_after(40_000) <= 1.1 * cost_after(4_000)

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from playledger import settings
+from playledger.sources import filesystem
 from playledger.sources.scratch import materialize, scratch_folder, staged
 from playledger.sources.store import KeyedTable, Store
 
@@ -37,18 +38,32 @@ def test_a_label_cannot_reach_outside_its_store(spark, tmp_path):
         Store(spark, str(tmp_path)).holds("../other")
 
 
-def test_a_keyed_table_gives_each_keys_newest_row_across_snapshots(spark, tmp_path):
+def test_a_keyed_table_gives_each_keys_newest_row_across_combined_tables(spark, tmp_path):
     store, held = Store(spark, str(tmp_path)), {}
-    table = KeyedTable("rows", "key int, value string", ["key"], snapshot_every=3)
-    for changes in ({1: "a", 2: "b"}, {1: None}, {3: "c"}, {}, {2: "d"}, {3: "e"}, {1: "f"}):
+    table = KeyedTable("rows", "key int, value string", ["key"], fan_in=3)
+    loads = [{1: "a", 2: "b"}, {1: None}, {3: "c"}, {}, {2: "d"}, {3: "e"}, {1: "f"}, {4: "g"}, {}, {}]
+    for changes in loads:
         with store.publish() as version:
             table.merge(store, version, spark.createDataFrame(changes.items(), table.schema))
         held |= changes
         assert dict(table.read(store).collect()) == held
     assert len({Path(path).parent for path in table.read(store).inputFiles()}) == 2
+    assert store.numbered(6).read("rows.combined").count() == 2
     assert table.read(store, among=spark.createDataFrame([(2,)], "key int")).collect() == [(2, "d")]
 
 
+def test_publishing_lists_few_of_the_earlier_versions(spark, tmp_path, monkeypatch):
+    store, listed, names = Store(spark, str(tmp_path / "odd [name]")), [], filesystem.matching_names
+    for number in range(100):
+        with store.publish(f"batch-{number}"):
+            assert store.n_versions() == number
+    monkeypatch.setattr(filesystem, "matching_names", lambda *a: listed.extend(names(*a)) or names(*a))
+    assert store.holds("batch-50") and not store.holds("batch-100")
+    with store.publish("batch-100") as version:
+        assert version.number == 101
+    assert len(listed) < 15
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(settings.CHECKPOINT_DIR)
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())

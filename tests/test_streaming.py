@@ -1,25 +1,28 @@
 """Live jobs give their batch results however the input is delivered, stopped and resumed."""
 
+import os
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from playledger import settings
-from playledger.sources.scratch import scratch_folder
+from playledger.functions.tiers import Scheme
 from playledger.sources.tables import (
     BOARD_CELLS,
     CONSOLE_LINES,
     GAME_EVENTS,
     PASSWORD_ATTEMPTS,
     PIECE_KINDS,
+    Table,
 )
-from playledger.streaming import boards, console, games, ingest, passwords, sql
-from playledger.streaming.job import EventTimeJob
+from playledger.streaming import boards, console, games, ingest, loyalty, operators, passwords, sql
+from playledger.streaming.event_time import EventTimeJob
 from playledger.streaming.ordered import OrderedJob
 from tests.support import brute_force
 from tests.support.compare import assert_rows, records, sql_rows
-from tests.support.files import write_rows
+from tests.support.files import write_rows, write_tables
 from tests.support.sessions import CONDITIONS, started_together
 
 # Each job's query and the SQL for its result; the timer has a brute-force version instead.
@@ -36,14 +39,16 @@ JOBS = {
     boards.LiveCells: (boards.live_cells, sql.LIVE_CELLS),
     boards.LiveClaimChecks: (boards.live_claim_answers, sql.LIVE_CLAIM_ANSWERS),
     boards.LiveInvalidations: (boards.live_invalidations, sql.LIVE_INVALIDATIONS),
+    loyalty.LiveLoyalty: (loyalty.live_visits, sql.LIVE_VISITS),
 }
+EVENT_TIME_JOBS = [job_type for job_type in JOBS if issubclass(job_type, EventTimeJob)]
 LOOKUPS = {
     ingest.EventIngest: [PIECE_KINDS],
     boards.LiveCells: [BOARD_CELLS],
     boards.LiveClaimChecks: [BOARD_CELLS],
 }
 
-# Each cut puts the watermark, an hour behind, in the middle of a burst of made-up rows.
+# Each cut puts the frontier, an hour behind, in the middle of a burst of made-up rows.
 CUTS = [datetime(2025, 3, 9, 3, 16, 33), datetime(2025, 3, 10, 1, 0, 33)]
 
 NOON = datetime(2025, 3, 3, 12)
@@ -54,6 +59,15 @@ def expected(job_type, data_dir):
     return sql_rows(data_dir, statement) if statement else brute_force.live_gravity_ticks(data_dir)
 
 
+def arrival(row):
+    return row.get("received_at") or row["ts"] or NOON
+
+
+def line_at(line_id, ts, received_at=None, session_id=7):
+    times = {"ts": ts, "received_at": received_at or ts}
+    return {"line_id": line_id, "session_id": session_id, "line_text": "hi", **times}
+
+
 def forget_last_commit(job):
     """Leave the checkpoint as if the job had died between writing and recording a micro-batch."""
     commits = Path(job.path("_checkpoint")) / "commits"
@@ -89,7 +103,7 @@ def interrupted_jobs(request, spark, odd_rows, odd_dir, tmp_path_factory):
         def restarted_after_delivery(number):
             start, end = [datetime.min, *CUTS, datetime.max][number : number + 2]
             for table in job_type.inputs:
-                rows = [row for row in odd_rows[table] if start < row["received_at"] <= end]
+                rows = [row for row in odd_rows[table] if start < arrival(row) <= end]
                 write_rows(folder / table.name / f"{number}.parquet", table, rows)
             return job_type(session, *lookups, str(folder / "output"))
 
@@ -107,18 +121,139 @@ def test_deliveries_restarts_and_a_repeated_batch(request, interrupted_jobs, odd
     job = interrupted_jobs[request.node].result()
     assert_rows(job.results(), expected(job_type, odd_dir))
     if isinstance(job, OrderedJob):
-        columns, log = ", ".join(job.late_rows().columns), job.inputs[0].name
-        late = f"SELECT DISTINCT {columns} FROM {log} WHERE received_at > ts + INTERVAL 1 HOUR"
-        assert_rows(job.late_rows(), sql_rows(odd_dir, late))
+        columns, [key] = list(dict.fromkeys([*job.keys, *job.order, job.arrival])), job.keys
+        aside = f"""
+            SELECT DISTINCT {", ".join(columns)},
+                   CASE WHEN {key} IS NULL OR ts IS NULL THEN 'incomplete'
+                        WHEN {job.arrival} > ts + INTERVAL 1 HOUR THEN 'late' END AS reason
+            FROM {job.inputs[0].name} WHERE reason IS NOT NULL"""
+        assert_rows(job.late_rows().select(*columns, "reason"), sql_rows(odd_dir, aside))
 
 
-def test_a_large_backfill_is_delivered_in_stretches(spark, odd_dir, tmp_path):
-    job = console.LiveEcho(spark, str(tmp_path))
-    with settings.overridden(spark, {settings.DELIVERY_ROWS: 200}):
-        job.backfill(CONSOLE_LINES.path(odd_dir))
+@pytest.fixture(scope="module")
+def stopped_backfills(request, spark, odd_rows, odd_dir, tmp_path_factory):
+    """Backfills that were stopped inside their second delivery, and then just before their third."""
+    root = tmp_path_factory.mktemp("backfills")
+
+    def run(session, job_type):
+        class Stopping(job_type):
+            def deliver(self, delivery):
+                if self.stop != ("before", delivery.version.number):
+                    super().deliver(delivery)
+                if self.stop[1] == delivery.version.number:
+                    raise InterruptedError
+
+        output, logs = str(root / job_type.__name__), [t.path(odd_dir) for t in job_type.inputs]
+        n_rows = sum(len(odd_rows[table]) for table in job_type.inputs)
+        n_parts = 6 if job_type in (games.LiveScores, boards.LiveInvalidations) else 3
+        with settings.overridden(session, {settings.DELIVERY_ROWS: n_rows // n_parts}):
+            for stop in (("inside", 2), ("before", 3)):
+                Stopping.stop = stop
+                with pytest.raises(InterruptedError):
+                    Stopping(session, output).backfill(*logs)
+            return job_type(session, output).backfill(*logs).backfill(*logs)
+
+    yield from started_together(request, spark, run)
+
+
+@pytest.mark.parametrize("job_type", EVENT_TIME_JOBS)
+def test_a_backfill_of_several_deliveries_resumes(request, stopped_backfills, odd_dir, job_type):
+    job = stopped_backfills[request.node].result()
     assert len(job.store.versions()) > 2
+    assert_rows(job.results(), expected(job_type, odd_dir))
+
+
+def test_a_backlog_in_any_order_is_read_in_bounded_batches(spark, odd_rows, odd_dir, tmp_path):
+    newest_first = sorted(odd_rows[CONSOLE_LINES], key=arrival, reverse=True)
+    for first in range(0, len(newest_first), 200):
+        part = newest_first[first : first + 200]
+        path = write_rows(tmp_path / "in" / f"{first}.parquet", CONSOLE_LINES, part)
+        os.utime(path, (0, 1e9 + first))
+    with settings.overridden(spark, {settings.TRIGGER_BYTES: 1}):
+        job = console.LiveEcho(spark, str(tmp_path / "out")).finish(str(tmp_path / "in"))
+    assert job.arrivals.n_versions() == 3
     assert_rows(job.results(), expected(console.LiveEcho, odd_dir))
-    assert not list(Path(scratch_folder(spark, "any")).parent.glob("temporary-*"))
+
+
+def test_a_file_that_looks_nine_days_old_is_still_read(spark, tmp_path):
+    job, inbox = passwords.LiveValidation(spark, str(tmp_path / "out")), tmp_path / "in"
+    for number, days_old in enumerate([0, 9]):
+        path = write_rows(inbox / f"{number}.parquet", PASSWORD_ATTEMPTS, [{"attempt_id": number}])
+        os.utime(path, (0, os.path.getmtime(path) - days_old * 86_400))
+        job.catch_up(str(inbox))
+    assert sorted(row["attempt_id"] for row in records(job.results())) == [0, 1]
+
+
+def test_every_row_counts_or_is_set_aside(spark, tmp_path):
+    job, inbox = console.LiveEcho(spark, str(tmp_path / "out")), tmp_path / "in"
+    unset_clocks = [line_at(1, datetime(1969, 12, 31)), line_at(2, datetime(1970, 1, 1))]
+    write_rows(inbox / "0.parquet", CONSOLE_LINES, [*unset_clocks, line_at(3, NOON)])
+    running = job.start(str(inbox))
+    running.processAllAvailable()
+    assert job.results().count() == 2
+    yesterday = NOON - timedelta(days=1)
+    behind = [line_at(4, yesterday), line_at(5, yesterday, NOON), line_at(6, NOON, session_id=None)]
+    staged_file = write_rows(tmp_path / "1.parquet", CONSOLE_LINES, [*behind, line_at(7, NOON)])
+    os.link(staged_file, inbox / "1.parquet")
+    running.processAllAvailable()
+    running.stop()
+
+    assert sorted(row.line_id for row in job.finish(str(inbox)).results().collect()) == [1, 2, 3, 7]
+    aside = dict(job.late_rows().select("line_id", "reason").collect())
+    assert aside == {4: "out_of_order", 5: "late", 6: "incomplete"}
+
+
+def test_a_gap_of_exactly_800_ms_joins_across_slices_and_deliveries(spark, tmp_path):
+    def event(number, extra=timedelta()):
+        ts = NOON + number * timedelta(milliseconds=800) + extra
+        return {"event_id": number, "player_id": 1, "ts": ts, "received_at": ts}
+
+    events = [*map(event, range(300)), event(300, timedelta(microseconds=1))]
+    with settings.overridden(spark, {settings.SLICE_ROWS: 25, settings.DELIVERY_ROWS: 110}):
+        timeouts = games.live_idle_timeouts(spark, write_tables(tmp_path, {GAME_EVENTS: events}))
+    assert sorted(timeouts.collect()) == [
+        (1, NOON + timedelta(seconds=240), 300),
+        (1, NOON + timedelta(seconds=240.8, microseconds=1), 1),
+    ]
+
+
+@pytest.fixture
+def readings(spark, tmp_path):
+    """A stream of another shape, with two keys and a zoned time, released a few rows at a time."""
+    table = Table("readings", "site string, meter int, at timestamp, signal string, amount int")
+    signals = [(0, "on", 2), (1, "on", 2), (2, "trip", 1), (9, "on", 2), (10, "clear", 1)]
+    rows = [("a", 1, NOON + timedelta(minutes=minute), *rest) for minute, *rest in signals * 2]
+    rows += [("a", 2, NOON, None, None), (None, 1, NOON, "on", 1)]
+    spark.createDataFrame(rows, table.schema).coalesce(1).write.parquet(str(tmp_path / "in"))
+    with settings.overridden(spark, {settings.DELIVERY_ROWS: 4}):
+        yield table.stream(spark, str(tmp_path / "in")), ["site", "meter"], ["at"]
+
+
+@pytest.mark.parametrize(("inclusive", "passed"), [(False, ["on", "on"]), (True, ["on", "on", "trip"])])
+def test_any_stream_can_be_cut(readings, tmp_path, inclusive, passed):
+    stop, output = F.col("signal") == "trip", str(tmp_path / "out")
+    job = operators.stream_take_until(*readings, stop, output, inclusive).finish()
+    assert [row.signal for row in job.results().sort("meter", "at").collect()] == [*passed, None]
+    assert job.late_rows().select("site", "reason").collect() == [(None, "incomplete")]
+
+
+def test_any_stream_can_accrue(readings, tmp_path):
+    rules = Scheme({1: 5, 2: 20}, tier_size=2), F.col("signal") == "trip", F.col("signal") == "clear"
+    job = operators.stream_accrual(*readings, F.col("amount"), *rules, str(tmp_path / "out"))
+    totals = job.finish().results().where("meter = 1").sort("at")
+    assert totals.select("counted", "total_units", "points", "tier").collect() == [
+        (True, 2, 20, 2),
+        (True, 4, 60, 3),
+        (True, 5, 75, 3),
+        (False, 5, 75, 3),
+        (True, 1, 5, 1),
+    ]
+
+
+def test_any_stream_can_time_out(readings, tmp_path):
+    job = operators.stream_idle_timeouts(*readings, timedelta(minutes=1), str(tmp_path / "out"))
+    fired = [(row.meter, row.fired_at.minute, row.n_events) for row in job.finish().results().collect()]
+    assert sorted(fired) == [(1, 3, 3), (1, 11, 2), (2, 1, 1)]
 
 
 def test_a_batch_cut_off_before_publishing_is_redone(
@@ -151,7 +286,11 @@ def test_lines_wait_for_stragglers_and_sessions_stay_closed(spark, tmp_path):
     assert passed_after(4, 8, "another session", minute=20_000, received_minute=20_000) == [2]
 
 
-def test_ingest_completes_a_half_written_batch_and_reads_by_day(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("max_broadcast_ids", [0, 600, 10**6])
+def test_ingest_completes_a_half_written_batch_and_reads_by_day(
+    spark, odd_dir, tmp_path, monkeypatch, max_broadcast_ids
+):
+    monkeypatch.setattr(ingest, "MAX_BROADCAST_IDS", max_broadcast_ids)
     job = ingest.EventIngest(spark, PIECE_KINDS.path(odd_dir), str(tmp_path))
     events = GAME_EVENTS.load(spark, odd_dir)
     job.load(events.where("player_id = 1"))

@@ -1,12 +1,13 @@
 """A text file reads the same whole and in splits."""
 
+import gzip
 from random import Random
 
 import pytest
 
 from playledger import settings
 from playledger.sources.tables import CONSOLE_FILES
-from playledger.sources.text import read_folder
+from playledger.sources.text import read_folder, write_lines
 from tests.support.compare import assert_rows
 
 
@@ -45,3 +46,32 @@ def test_files_of_any_size(spark, odd_rows, tmp_path, until, max_whole_bytes):
     assert_rows(lines, numbered)
     broken = [uri for uri, texts in expected.items() if texts is None]
     assert_rows(unreadable, [{"file_id": uri, "reason": "invalid_utf8"} for uri in broken])
+
+
+@pytest.mark.parametrize("max_whole_bytes", [0, 10**6])
+def test_every_file_is_read_or_reported(spark, tmp_path, max_whole_bytes):
+    aside = {
+        "_b 1.txt": "hidden",
+        "sub/.c.txt": "hidden",
+        "sub/e._COPYING_": "hidden",
+        "d.txt.gz": "compressed",
+    }
+    for name in ["a.txt", "_day=1/f.txt", "_old/g.txt", *aside]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(gzip.compress(b"x\n") if name.endswith(".gz") else b"x\n")
+    lines, unreadable = read_folder(spark, str(tmp_path), max_whole_bytes=max_whole_bytes)
+
+    def uri(name):
+        return (tmp_path / name).as_uri().replace("://", ":")
+
+    assert sorted(lines.collect()) == [(f"file:{tmp_path}/_day=1/f.txt", 0, "x"), (uri("a.txt"), 0, "x")]
+    assert dict(unreadable.collect()) == {uri(n): why for n, why in (aside | {"_old": "hidden"}).items()}
+
+
+def test_a_rerun_replaces_the_exported_lines_for_a_plain_reader(spark, tmp_path):
+    for n_rows, n_parts in ((400, 5), (3, 2), (0, 1)):
+        rows = spark.range(n_rows, numPartitions=n_parts).selectExpr(f"'{n_parts}-' || id AS text")
+        write_lines(rows, "text", str(tmp_path))
+        written = b"".join(path.read_bytes() for path in (tmp_path / "lines").iterdir())
+        assert sorted(written.decode().splitlines()) == sorted(row.text for row in rows.collect())
+        assert spark.read.text(str(tmp_path / "lines")).count() == n_rows
