@@ -1,11 +1,13 @@
 """Occupancy grids and the pieces placed on them.
 
 A grid has positions from 0 at the top and lanes from 0 at the left. Its content is carried
-as ``lanes``: an array with one set of occupied positions per lane. That is one short value
-however often the cells were reported, so a piece is tested after a single equi-join.
+as ``lanes``: an array with each lane's set of occupied positions among the first 62, then among
+the next 62, and so on. That is one value of a bit per cell however often the cells were
+reported, so a piece is tested after a single equi-join.
 A piece is carried as ``cells``: an array of ``(pos, lane)``.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 
 from playledger.functions import bits
 
+BAND = 62
+
 
 def covered_cells(shape: Column, pos: Column, lane: Column) -> Column:
     """The cells under the non-zero entries of a mask, which may be null, empty or ragged."""
@@ -38,6 +42,15 @@ def rotated(shape: Column) -> Column:
     return F.transform(F.array_repeat(F.lit(0), width), read_upwards)
 
 
+def turns(shape: Column) -> Column:
+    """A mask after each of one to four quarter turns."""
+
+    def add_turn(so_far: Column, _: Column) -> Column:
+        return F.array_append(so_far, rotated(F.element_at(so_far, -1)))
+
+    return F.slice(F.aggregate(F.sequence(F.lit(1), F.lit(4)), F.array(shape), add_turn), 2, 4)
+
+
 def moved(cells: Column, down: Column | int = 0, right: Column | int = 0) -> Column:
     """The same piece somewhere else."""
     return F.transform(
@@ -46,7 +59,7 @@ def moved(cells: Column, down: Column | int = 0, right: Column | int = 0) -> Col
 
 
 def stamped(lanes: Column, cells: Column) -> Column:
-    """The grid with a piece that fits it added. Cells above the top are not stored."""
+    """A `Board` with a piece that fits it added. Cells above the top are not stored."""
 
     def add(content: Column, cell: Column) -> Column:
         def of_lane(occupied: Column, lane: Column) -> Column:
@@ -59,15 +72,10 @@ def stamped(lanes: Column, cells: Column) -> Column:
 
 
 def full_rows(lanes: Column) -> Column:
-    """The set of positions that are occupied in every lane."""
+    """The set of positions that are occupied in every lane of a `Board`."""
     return F.aggregate(lanes, bits.mask_of(-1), lambda full, lane: full.bitwiseAND(lane))
 
 
-def compacted_pos(pos: Column, full: Column) -> Column:
-    """Where a surviving row ends up once the ``full`` rows are gone."""
-    return pos + F.bit_count(bits.shift_right(full, pos))
-
-
 @dataclass(frozen=True)
 class Grid:
     """The bounds of a grid. Above the top there is unlimited free room."""
@@ -76,8 +84,29 @@ class Grid:
     n_lanes: int = 10
 
     def __post_init__(self) -> None:
-        if not (0 < self.n_pos <= 62 and 0 < self.n_lanes <= 62):
-            raise ValueError("a grid has from 1 to 62 positions and lanes")
+        if self.n_pos < 1 or self.n_lanes < 1:
+            raise ValueError("a grid needs a position and a lane")
+
+    @property
+    def n_bands(self) -> int:
+        """The number of sets that one lane's positions take."""
+        return -(-self.n_pos // BAND)
+
+    def _of_bands(self, value: Callable[[Column], Column], combine: Callable) -> Column:
+        """``combine`` of an array with a ``value`` per band; plain code if there is only one."""
+        if self.n_bands == 1:
+            return value(F.lit(0))
+        return combine(F.transform(F.sequence(F.lit(0), F.lit(self.n_bands - 1)), value))
+
+    def banded(self, pos: Column) -> tuple[Column, Column]:
+        """The band of a position on the grid, and its place in that band."""
+        if self.n_bands == 1:
+            return F.lit(0), pos
+        return F.call_function("div", pos, F.lit(BAND)).cast("int"), pos % BAND
+
+    def set_number(self, band: Column, lane: Column) -> Column:
+        """The place in ``lanes`` of a lane's set for one band."""
+        return (band * self.n_lanes + lane).cast("int")
 
     def positions(self) -> Column:
         """All positions as an array."""
@@ -89,7 +118,7 @@ class Grid:
 
     def empty(self) -> Column:
         """The content of a grid without cells."""
-        return F.array_repeat(bits.mask_of(0), self.n_lanes)
+        return F.array_repeat(bits.mask_of(0), self.n_bands * self.n_lanes)
 
     def contains(self, pos: Column, lane: Column) -> Column:
         """Whether a cell is one that the grid can store."""
@@ -99,19 +128,28 @@ class Grid:
         """Whether a cell is beyond a wall or the floor."""
         return ~lane.between(0, self.n_lanes - 1) | (pos >= self.n_pos)
 
+    def is_occupied(self, pos: Column, lane: Column, lanes: Column) -> Column:
+        """Whether a cell on the grid is occupied."""
+        band, place = self.banded(pos)
+        return bits.has(F.get(lanes, self.set_number(band, lane)), place)
+
     def is_free(self, pos: Column, lane: Column, lanes: Column) -> Column:
         """Whether a piece may cover a cell: it is within bounds and not occupied."""
         return (
             F.when(self.is_outside(pos, lane), False)
             .when(pos < 0, True)
-            .otherwise(~bits.has(F.get(lanes, lane.cast("int")), pos))
+            .otherwise(~self.is_occupied(pos, lane, lanes))
         )
 
     def room_below(self, pos: Column, lane: Column, lanes: Column) -> Column:
         """The number of free cells between a free cell and the next occupied one or the floor."""
-        blockers = F.get(lanes, lane.cast("int")).bitwiseOR(1 << self.n_pos)
-        top = F.greatest(pos, F.lit(0))
-        return top + bits.smallest(bits.shift_right(blockers, top)) - pos - 1
+
+        def first_blocker(band: Column) -> Column:
+            top = F.least(F.greatest(pos - band * BAND, F.lit(0)), F.lit(BAND))
+            below = bits.shift_right(F.get(lanes, self.set_number(band, lane)), top)
+            return F.when(below != 0, band * BAND + top + bits.smallest(below))
+
+        return F.coalesce(self._of_bands(first_blocker, F.array_min), F.lit(self.n_pos)) - pos - 1
 
     def fits(self, cells: Column, lanes: Column, right: Column | int = 0) -> Column:
         """Whether every cell of a piece, moved ``right`` lanes, is free."""
@@ -125,6 +163,42 @@ class Grid:
         """How far a piece that fits can move down before it meets a cell or the floor."""
         return F.array_min(F.transform(cells, lambda c: self.room_below(c.pos, c.lane, lanes)))
 
+    def cell_number(self, pos: Column, lane: Column) -> Column:
+        """A cell's number, counting row by row from the top left."""
+        return pos * self.n_lanes + lane
+
+    def full_positions(self, lanes: Column) -> Column:
+        """The positions that are occupied in every lane, as a set per band."""
+        firsts = F.sequence(F.lit(1), F.lit(self.n_bands * self.n_lanes), F.lit(self.n_lanes))
+        return F.transform(firsts, lambda first: full_rows(F.slice(lanes, first, self.n_lanes)))
+
+    def is_among(self, pos: Column, positions: Column) -> Column:
+        """Whether a position on the grid is one of `full_positions`."""
+        band, place = self.banded(pos)
+        return bits.has(F.get(positions, band), place)
+
+    def count_from(self, pos: Column, positions: Column) -> Column:
+        """How many of `full_positions` are at ``pos`` or below it."""
+
+        def in_band(band: Column) -> Column:
+            top = F.least(F.greatest(pos - band * BAND, F.lit(0)), F.lit(BAND))
+            return F.bit_count(bits.shift_right(F.get(positions, band), top))
+
+        return self._of_bands(in_band, lambda ns: F.aggregate(ns, F.lit(0), lambda a, b: a + b))
+
+    def compacted_pos(self, pos: Column, full: Column) -> Column:
+        """Where a surviving row ends up once the `full_positions` are gone."""
+        return pos + self.count_from(pos, full)
+
+
+@dataclass(frozen=True)
+class Board(Grid):
+    """A grid so small that a lane or a row is one set, which dropping pieces relies on."""
+
+    def __post_init__(self) -> None:
+        if not (0 < self.n_pos <= BAND and 0 < self.n_lanes <= BAND):
+            raise ValueError(f"a board has from 1 to {BAND} positions and lanes")
+
     def heights(self, lanes: Column) -> Column:
         """Each lane's height: the distance from the floor to the top of its highest cell."""
         floor = 1 << self.n_pos
@@ -141,10 +215,6 @@ class Grid:
         closed = F.transform(lanes, lambda lane: F.aggregate(gaps, lane, close_gap))
         return F.when(full == 0, lanes).otherwise(closed)
 
-    def cell_number(self, pos: Column, lane: Column) -> Column:
-        """A cell's number, counting row by row from the top left."""
-        return pos * self.n_lanes + lane
-
     def cell_numbers(self, lanes: Column) -> Column:
         """The numbers of the occupied cells, ascending."""
 
@@ -155,4 +225,4 @@ class Grid:
         return F.filter(F.sequence(F.lit(0), F.lit(self.n_pos * self.n_lanes - 1)), is_occupied)
 
 
-BOARD = Grid()
+BOARD = Board()

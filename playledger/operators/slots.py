@@ -4,6 +4,7 @@
 ``key``; repeated rows and cells outside the grid are ignored. ``claims`` has a row
 ``(id, key, shape, pos, lane, ...)`` for each request: a mask and its origin. Claims are judged
 independently of each other, repeated ones once, and a key without slots is an empty grid.
+A `Grid` may have any bounds.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions import bits
-from playledger.functions.grid import BOARD, Grid, compacted_pos, covered_cells, full_rows
+from playledger.functions.grid import BOARD, Board, Grid, covered_cells
 from playledger.plans.skew import spread_join
 
 # The sideways shifts offered to a request that does not fit, in order of preference.
 SHIFTS = (0, -1, 1, -2, 2)
 
+# A grid with more sets than this is packed in two steps, rather than with an aggregate per set.
+_MAX_SETS_AS_COLUMNS = 32
+
 
 def mask_entries(
     rows: DataFrame, column: str = "shape", pos: str = "pos", lane: str = "lane"
@@ -51,22 +55,37 @@ def _sets(index: Column, member: Column, n_sets: int) -> Column:
     return F.array(*(F.bit_or(F.when(index == i, bit).otherwise(0)) for i in range(n_sets)))
 
 
-def _lanes(grid: Grid) -> Column:
-    return _sets(F.col("lane"), F.col("pos"), grid.n_lanes)
+def _scattered(entries: Column, length: int) -> Column:
+    """An array with the ``members`` of each entry at its ``number``, and empty sets elsewhere."""
+    ordered = F.sort_array(entries)
+    before = F.slice(F.array_prepend(ordered.number, -1), 1, F.size(ordered))
+
+    def padded(entry: Column, last: Column) -> Column:
+        return F.array_append(F.array_repeat(bits.mask_of(0), entry.number - last - 1), entry.members)
+
+    rest = F.array_repeat(bits.mask_of(0), length - 1 - F.array_max(entries.number))
+    return F.concat(F.flatten(F.zip_with(ordered, before, padded)), rest)
 
 
 def pack_lanes(slots: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
     """One row per grid with ``lanes``, the occupied positions of each lane."""
-    return within(slots, grid).groupBy(key).agg(_lanes(grid).alias("lanes"))
+    band, place = grid.banded(F.col("pos"))
+    number, n_sets = grid.set_number(band, F.col("lane")), grid.n_bands * grid.n_lanes
+    cells = within(slots, grid)
+    if n_sets <= _MAX_SETS_AS_COLUMNS:
+        return cells.groupBy(key).agg(_sets(number, place, n_sets).alias("lanes"))
+    sets = cells.groupBy(key, number.alias("number")).agg(F.bit_or(bits.only(place)).alias("members"))
+    lanes = _scattered(F.collect_list(F.struct("number", "members")), n_sets)
+    return sets.groupBy(key).agg(lanes.alias("lanes"))
 
 
-def pack_rows(slots: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
+def pack_rows(slots: DataFrame, key: str, grid: Board = BOARD) -> DataFrame:
     """One row per grid with ``rows``, the occupied lanes of each position."""
     rows = _sets(F.col("pos"), F.col("lane"), grid.n_pos)
     return within(slots, grid).groupBy(key).agg(rows.alias("rows"))
 
 
-def unpack_lanes(packed: DataFrame, column: str, grid: Grid = BOARD) -> DataFrame:
+def unpack_lanes(packed: DataFrame, column: str, grid: Board = BOARD) -> DataFrame:
     """Replace a column of packed lanes by one row, with ``pos`` and ``lane``, per cell in it."""
     others = packed.drop(column, "pos", "lane").columns
     lanes = packed.select(*others, F.posexplode(column).alias("lane", "_positions"))
@@ -137,7 +156,26 @@ def next_blocker(claims: DataFrame, packed: DataFrame, key: str, grid: Grid = BO
     return _over_cells(claims, packed, key, grid, slack).dropna(subset="slack")
 
 
-def footprints(claims: DataFrame, packed: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
+def answer_claims(
+    claims: DataFrame,
+    packed: DataFrame,
+    key: str,
+    grid: Grid = BOARD,
+    shifts: Sequence[int] = SHIFTS,
+) -> DataFrame:
+    """`first_fit` and `next_blocker` in one pass, for every row of ``claims``, repeated or not."""
+    cells, lanes = F.col("_cells"), F.col("lanes")
+    shift = F.coalesce(*(F.when(grid.fits(cells, lanes, shift), shift) for shift in shifts))
+    return (
+        spread_join(claims, packed.hint("merge"), [key])
+        .withColumns({"lanes": F.coalesce(lanes, grid.empty()), "_cells": piece_cells()})
+        .withColumn("lane_shift", shift)
+        .withColumn("slack", F.when(F.col("lane_shift") == 0, grid.slack(cells, lanes)))
+        .drop("shape", "lanes", "_cells")
+    )
+
+
+def footprints(claims: DataFrame, packed: DataFrame, key: str, grid: Board = BOARD) -> DataFrame:
     """Each claim with its ``footprint``: its cells as packed lanes, or null if it does not fit."""
     pos, lane = F.col("cell_pos"), F.col("cell_lane")
     wanted = _sets(F.when(grid.contains(pos, lane), lane), pos, grid.n_lanes)
@@ -147,18 +185,18 @@ def footprints(claims: DataFrame, packed: DataFrame, key: str, grid: Grid = BOAR
 
 def complete_groups(grids: DataFrame, slots: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
     """Add to each row of ``grids`` the number ``n_complete`` of positions with no free lane."""
-    n_complete = F.bit_count(full_rows(F.col("lanes"))).cast("long").alias("n_complete")
-    return with_lanes(grids, slots, key, grid).select(*grids.columns, n_complete)
+    full = with_lanes(grids, slots, key, grid).withColumn("_full", grid.full_positions(F.col("lanes")))
+    n_complete = grid.count_from(F.lit(0), F.col("_full")).cast("long").alias("n_complete")
+    return full.select(*grids.columns, n_complete)
 
 
 def evict_and_compact(slots: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
     """Remove complete positions and close those gaps; ``old_pos`` says where a cell was."""
-    full = full_rows(_lanes(grid)).alias("_full")
-    one_row_per_cell = F.collect_set(F.struct(*slots.drop(key).columns)).alias("_contents")
-    grids = within(slots, grid).groupBy(key).agg(full, one_row_per_cell)
-    cells = grids.select(key, "_full", F.inline("_contents"))
-    survivors = cells.where(~bits.has(F.col("_full"), F.col("pos")))
-    moves = {"pos": compacted_pos(F.col("pos"), F.col("_full")), "old_pos": F.col("pos")}
+    full = grid.full_positions(F.col("lanes")).alias("_full")
+    cells, pos = within(slots, grid).distinct().repartition(key), F.col("pos")
+    marked = join_contents(cells, pack_lanes(cells, key, grid).select(key, full), key)
+    survivors = marked.where(~grid.is_among(pos, F.col("_full")))
+    moves = {"pos": grid.compacted_pos(pos, F.col("_full")), "old_pos": pos}
     return survivors.withColumns(moves).select(*slots.columns, "old_pos")
 
 
@@ -167,14 +205,13 @@ def densify(
 ) -> DataFrame:
     """Every cell of every grid, with ``occupied`` and the ``fill`` columns or their defaults.
 
-    The grids are joined while they are still sparse; the dense rows are never shuffled.
+    Each position is joined while it is still sparse; the dense rows are never shuffled.
     """
-    number = grid.cell_number(F.col("pos"), F.col("lane"))
-    by_number = F.map_from_entries(F.collect_set(F.struct(number, F.struct(*fill))))
-    sparse = within(slots, grid).groupBy(key).agg(by_number.alias("_cells"))
+    by_lane = F.map_from_entries(F.collect_set(F.struct(F.col("lane").cast("int"), F.struct(*fill))))
+    sparse = within(slots, grid).groupBy(key, "pos").agg(by_lane.alias("_cells"))
     dense = (
-        join_contents(grids, sparse, key)
-        .withColumn("pos", F.explode(grid.positions()))
+        grids.withColumn("pos", F.explode(grid.positions()))
+        .join(sparse.hint("merge"), [key, "pos"], "left")
         .withColumn("lane", F.explode(grid.lane_numbers()))
     )
     occupied = F.col("_cell").isNotNull()
@@ -182,6 +219,6 @@ def densify(
         F.when(occupied, F.col("_cell")[name]).otherwise(default).alias(name)
         for name, default in fill.items()
     )
-    return dense.withColumn("_cell", F.try_element_at("_cells", number)).select(
+    return dense.withColumn("_cell", F.try_element_at("_cells", "lane")).select(
         *grids.columns, "pos", "lane", occupied.alias("occupied"), *payload
     )

@@ -1,16 +1,25 @@
-"""The occupancy operators on a grid small enough to follow by hand."""
+"""The occupancy operators on a grid small enough to follow by hand, and on a large one."""
+
+from itertools import count
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from playledger.boards.claims import grant_claims
-from playledger.functions.grid import Grid, rotated
+from playledger.bookings import run_booking_calendars
+from playledger.functions.grid import Board, Grid, rotated
 from playledger.operators import slots
 from playledger.sources.scratch import materialize
+from playledger.sources.store import Store
+from tests.support import brute_force
 
 SMALL = Grid(n_pos=6, n_lanes=3)
 PICTURE = ["...", "...", "X..", "XXX", ".X.", "XXX"]
 
+LARGE = Grid(n_pos=500, n_lanes=100)
+FULL_DAYS = (0, 61, 62, 124, 310)
+
 CLAIM_SCHEMA = "claim_id bigint, board_id int, shape array<array<int>>, pos int, lane int"
 CLAIMS = [
     (1, 1, [[1, 1]], 0, 0),
@@ -81,6 +90,74 @@ def test_a_chain_of_overlapping_claims_is_granted_in_several_passes(spark, occup
     assert [row.outcome for row in outcomes] == ["granted", "lost"] * 4 + ["granted"]
 
 
-def test_a_grid_must_fit_its_bit_sets():
+def test_only_a_board_for_dropping_pieces_must_fit_one_bit_set():
     with pytest.raises(ValueError, match="62"):
-        Grid(n_pos=63)
+        Board(n_pos=63)
+
+
+@pytest.fixture(scope="module")
+def calendar(spark):
+    """The cells of a large grid, sparse but for some full rows, and the same as a table."""
+    dice = Random(5)
+    cells = {(dice.randrange(500), dice.randrange(100)) for _ in range(1500)}
+    cells |= {(pos, lane) for pos in FULL_DAYS for lane in range(100)}
+    rows = [(1, *cell, "X") for cell in [*cells, (0, 0), (500, 0), (3, 100)]]
+    return cells, materialize(spark.createDataFrame(rows, "board_id int, pos int, lane int, mark string"))
+
+
+def test_claims_on_a_large_grid_match_brute_force(spark, calendar):
+    (cells, occupied), dice = calendar, Random(6)
+    shapes = [[[1]], [[1] * 70], [[1]] * 65, [[1, 0, 1], [1, 1, 1]]]
+    rows = [
+        (n, dice.choice([1, 1, 2]), dice.choice(shapes), dice.randrange(-70, 502), dice.randrange(-2, 101))
+        for n in range(600)
+    ]
+
+    def fits(board_id, shape, pos, lane):
+        wanted = brute_force.covered(shape, pos, lane)
+        is_inside = all(p < 500 and 0 <= across < 100 for p, across in wanted)
+        return is_inside and (board_id == 2 or wanted.isdisjoint(cells))
+
+    shifts, slacks = {}, {}
+    for n, board_id, shape, pos, lane in rows:
+        shifts[n] = next((s for s in slots.SHIFTS if fits(board_id, shape, pos, lane + s)), None)
+        if shifts[n] == 0:
+            slacks[n] = next(d for d in count() if not fits(board_id, shape, pos + d + 1, lane))
+    claims = spark.createDataFrame(rows, CLAIM_SCHEMA)
+    inputs = claims, slots.pack_lanes(occupied, "board_id", LARGE), "board_id", LARGE
+
+    def answers(operator, column):
+        return dict(operator(*inputs).select("claim_id", column).collect())
+
+    assert answers(slots.check_claims, "ok") == {n: shift == 0 for n, shift in shifts.items()}
+    assert answers(slots.first_fit, "lane_shift") == answers(slots.answer_claims, "lane_shift") == shifts
+    assert answers(slots.next_blocker, "slack") == slacks
+    assert answers(slots.answer_claims, "slack") == dict.fromkeys(shifts) | slacks
+
+
+def test_rows_of_a_large_grid_match_brute_force(spark, calendar):
+    (cells, occupied), grids = calendar, spark.createDataFrame([(1,), (2,)], "board_id int")
+    counts = slots.complete_groups(grids, occupied, "board_id", LARGE)
+    assert dict(counts.collect()) == {1: len(FULL_DAYS), 2: 0}
+
+    moved = slots.evict_and_compact(occupied, "board_id", LARGE).select("old_pos", "lane", "pos")
+    survivors = (cell for cell in sorted(cells) if cell[0] not in FULL_DAYS)
+    assert sorted(moved.collect()) == [(p, n, p + sum(f > p for f in FULL_DAYS)) for p, n in survivors]
+
+    dense = slots.densify(grids, occupied, "board_id", {"mark": "."}, LARGE)
+    assert dense.distinct().count() == dense.count() == 2 * 500 * 100
+    assert set(dense.where("occupied OR mark = 'X'").select("pos", "lane").collect()) == cells
+
+
+def test_a_booking_job_publishes_answers_availability_and_compacted_days(spark, occupied, tmp_path):
+    requests = spark.createDataFrame([CLAIMS[0], CLAIMS[0], CLAIMS[1], CLAIMS[6]], CLAIM_SCHEMA)
+    run_booking_calendars(occupied, requests.limit(1), "board_id", SMALL, str(tmp_path))
+    run_booking_calendars(occupied, requests, "board_id", SMALL, str(tmp_path))
+    version = Store(spark, str(tmp_path)).latest()
+
+    answers = version.read("answers").select("claim_id", "lane_shift", "slack").sort("claim_id")
+    assert answers.collect() == [(1, 0, 1), (1, 0, 1), (2, 1, None), (7, 0, 5)]
+    days = version.read("availability").sort("board_id", "pos").collect()
+    assert [day.free_lanes for day in days[:6]] == [[0, 1, 2], [0, 1, 2], [1, 2], [], [0, 2], []]
+    assert [day.compact_pos for day in days] == [2, 3, 4, None, 5, None, *range(6)]
+    assert sorted(version.read("calendars").collect()) == [(1, 4, [0], 2), (1, 5, [1], 4)]
