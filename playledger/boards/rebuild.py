@@ -2,9 +2,12 @@
 
 Whether a placement is possible depends on every one before it, so this is an ordered fold.
 Spark works out the pieces' cells, drops repeats, sorts and scores. The fold itself only
-carries the board, as one integer with a bit for each cell number.
+carries the board, as one integer with a bit for each cell.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +27,13 @@ MOVE_ORDER = ("move_no", "lock_id")
 # A move's outcome is the number of rows it removed, or one of these.
 _OUTSIDE, _OVERLAP = -1, -2
 
-_WIDTH = BOARD.n_lanes
-_N_CELLS = BOARD.n_pos * _WIDTH
-_FIRST_LANE = sum(1 << cell for cell in range(0, _N_CELLS, _WIDTH))
-_LAST_LANE = _FIRST_LANE << (_WIDTH - 1)
-
-_WORDS = ("word_0", "word_1", "word_2", "word_3")
-_WORD_BITS = _N_CELLS // len(_WORDS)
+# A lane's positions follow each other in the board's bits, and a word holds a few whole lanes.
+_HEIGHT = BOARD.n_pos
+_LANE_STARTS = range(0, BOARD.n_lanes * _HEIGHT, _HEIGHT)
+_ONE_LANE = (1 << _HEIGHT) - 1
+_TOP_ROW = sum(1 << start for start in _LANE_STARTS)
+_WORD_BITS = 62 // _HEIGHT * _HEIGHT
+_WORDS = [f"word_{start}" for start in range(0, _LANE_STARTS.stop, _WORD_BITS)]
 
 # The slices of one recording run one after another, so larger ones save jobs.
 _SLICE_FACTOR = 20
@@ -44,37 +47,37 @@ def _place(board: int, outside: bool, *words: int) -> tuple[int, int]:
         piece = piece << _WORD_BITS | word
     if board & piece:
         return board, _OVERLAP
-    board |= piece
-    # Adding one to a row carries into its last lane only if all other lanes are occupied.
-    full = ((board & ~_LAST_LANE) + _FIRST_LANE) & board & _LAST_LANE
+    board, full = board | piece, _ONE_LANE
+    for start in _LANE_STARTS:
+        full &= board >> start
     n_full = full.bit_count()
     while full:
-        row_end = (full & -full).bit_length()
-        above = board & ((1 << (row_end - _WIDTH)) - 1)
-        board = board >> row_end << row_end | above << _WIDTH
-        full &= full - 1
+        row = full & -full
+        above = board & _TOP_ROW * (row - 1)
+        board = board - _TOP_ROW * row - above | above << 1
+        full -= row
     return board, n_full
 
 
 _PLACEMENT = Machine(
     _place,
     ["outside", *_WORDS],
-    load=lambda cells: sum(1 << cell for cell in cells),
-    dump=lambda board: [cell for cell in range(_N_CELLS) if board >> cell & 1],
+    load=lambda lanes: sum(lane << start for lane, start in zip(lanes, _LANE_STARTS)),
+    dump=lambda board: [board >> start & _ONE_LANE for start in _LANE_STARTS],
 )
 
 
 def _as_bits(moves: DataFrame) -> DataFrame:
-    """Replace each move's mask and origin by the inputs of `_place`, without moving the rows."""
+    """Add the inputs of `_place` to each move, without moving the rows."""
     pos, lane = F.col("cell_pos"), F.col("cell_lane")
 
     def word(index: int) -> Column:
-        bit = BOARD.cell_number(pos, lane) - index * _WORD_BITS
+        bit = F.when(BOARD.contains(pos, lane), lane * _HEIGHT + pos - index * _WORD_BITS)
         return F.bit_or(F.when(bit.between(0, _WORD_BITS - 1), bits.only(bit)).otherwise(0))
 
     return (
         mask_entries(moves)
-        .groupBy(*moves.drop("shape", "pos", "lane").columns)
+        .groupBy(*moves.columns)
         .agg(
             F.bool_or(holds(BOARD.is_outside(pos, lane))).alias("outside"),
             *(word(index).alias(name) for index, name in enumerate(_WORDS)),
@@ -82,13 +85,16 @@ def _as_bits(moves: DataFrame) -> DataFrame:
     )
 
 
-def replay_moves(locks: DataFrame) -> DataFrame:
-    """Each distinct move with its ``outcome``; a recording's last also has its ``final_state``."""
-    moves = locks.select("recording_id", *MOVE_ORDER, "shape", "pos", "lane")
+def replay_moves(locks: DataFrame, keep: Sequence[str] = (), traced: bool = False) -> DataFrame:
+    """Each distinct move with its ``outcome``; a recording's last also has its ``final_state``.
+
+    Boards are packed lanes. If ``traced``, each move has the one that it met as ``state_before``.
+    """
+    moves = locks.select(*dict.fromkeys(["recording_id", *MOVE_ORDER, "shape", "pos", "lane", *keep]))
     slice_rows = _SLICE_FACTOR * settings.slice_rows(locks.sparkSession)
     timeline = Timeline.of(moves, ["recording_id"], MOVE_ORDER, slice_rows=slice_rows)
-    empty_board = F.array().cast("array<int>")
-    return fold(timeline.transform(_as_bits), _PLACEMENT, empty_board, keep=MOVE_ORDER)
+    machine = replace(_PLACEMENT, traced=traced)
+    return fold(timeline.transform(_as_bits), machine, BOARD.empty(), [*MOVE_ORDER, *keep])
 
 
 def _final_boards(moves: DataFrame) -> DataFrame:
@@ -105,10 +111,11 @@ def _final_boards(moves: DataFrame) -> DataFrame:
         F.min(F.when(outcome < 0, F.struct(*MOVE_ORDER))).lock_id.alias("first_refused_id"),
         F.max("final_state").alias("final_state"),
     )
+    cells = BOARD.cell_numbers(F.col("final_state"))
     return (
         counts.join(scores, "recording_id", "left")
         .fillna({"total_units": 0, "points": 0})
-        .withColumn("cells", F.array_join(F.col("final_state").cast("array<string>"), ","))
+        .withColumn("cells", F.array_join(cells.cast("array<string>"), ","))
         .drop("final_state")
     )
 
