@@ -1,14 +1,12 @@
 """Reports on saved boards: how full, holed and uneven they are, and whether scores add up."""
 
-from math import gcd
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions import bits
+from playledger.functions.earnable import score_verdict
 from playledger.functions.grid import BOARD
 from playledger.functions.text import ascii_lower
-from playledger.functions.tiers import GAME_SCHEME
 from playledger.operators import slots
 from playledger.plans.skew import spread_join
 from playledger.sources.tables import BOARD_CELLS, BOARDS, PLAYERS
@@ -106,14 +104,7 @@ def free_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved score against what its cleared rows can have earned, to find edited saves."""
-    score = F.col("score")
-    least, most = GAME_SCHEME.points_range(F.col("lines_total"))
-    verdict = (
-        F.when(score < least, "too_low")
-        .when(score > most, "too_high")
-        .when(score % gcd(*GAME_SCHEME.rates.values()) != 0, "off_step")
-        .otherwise("plausible")
-    )
+    verdict = score_verdict(F.col("score"), F.col("lines_total"))
     return BOARDS.load(spark, data_dir).select(
         "board_id", "player_id", "score", "lines_total", verdict.alias("verdict")
     )

@@ -311,17 +311,3 @@ SELECT board_id, lane_shift, lane::BIGINT + coalesce(lane_shift, 0) AS lane,
        lower(replace(if(lane_shift IS NULL, shape, turned_shape)::VARCHAR, ' ', '')) AS shape
 FROM kicks
 """
-
-SAVED_SCORE_AUDIT = """
-WITH tiers AS (
-    SELECT *, (lines_total // 10)::HUGEINT AS passed,
-           5 * passed * (passed + 1) + lines_total % 10 * (passed + 1) AS tier_sum
-    FROM boards
-)
-SELECT board_id, player_id, score, lines_total,
-       CASE WHEN score < 100 * (tier_sum - 3 * passed) THEN 'too_low'
-            WHEN score > 200 * tier_sum THEN 'too_high'
-            WHEN score % 100 <> 0 THEN 'off_step'
-            ELSE 'plausible' END AS verdict
-FROM tiers
-"""

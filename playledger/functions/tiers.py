@@ -49,16 +49,6 @@ class Scheme:
         """The points for ``units``. They are paid at the tier held before them."""
         return self.rate(units) * self.tier(units_before)
 
-    def points_range(self, total_units: Column) -> tuple[Column, Column]:
-        """Bounds on the points for ``total_units`` collected in rated amounts."""
-        units, tier = total_units.cast("double"), self.tier(total_units)
-        per_unit = [points / count for count, points in self.rates.items()]
-        # Each unit is paid at no more than its own tier, and at no less than the tier of the
-        # first unit that came with it, which is at most ``lag`` units earlier.
-        at_own_tiers = (units + units % self.tier_size) * tier / 2
-        lag = max(self.rates) - 1
-        return min(per_unit) * (at_own_tiers - lag * (tier - 1)), max(per_unit) * at_own_tiers
-
     def standing(self, total_units: Column) -> dict[str, Column]:
         """The columns ``tier`` and ``interval_ms`` that go with a total."""
         tier = self.tier(total_units)

@@ -8,7 +8,7 @@ from playledger.games.events import INPUTS, RESETS, is_deal, is_type, player_tim
 from playledger.operators.ranking import top_per_group
 from playledger.operators.sequences import with_next
 from playledger.plans.timeline import upcoming
-from playledger.sources.scratch import materialize
+from playledger.sources.scratch import materialize, staged
 from playledger.sources.tables import GAME_EVENTS
 
 TOP_SEQUENCES = 10
@@ -84,13 +84,13 @@ def top_input_sequences(events: DataFrame, max_length: int = _USUAL_SEQUENCE_LEN
     at first, and are ranked as high as they could possibly be. Only if one of them then
     makes the list is the ranking repeated with those spelled out, so the result is exact.
     """
-    parts = _sequence_parts(events)
-    while True:
-        leaders = materialize(_leading_sequences(parts, max_length))
-        longest = leaders.agg(F.max("n_inputs")).first()[0] or 0
-        if longest <= max_length:
-            return leaders.select("kind", "place", "inputs", "n_locks")
-        max_length = 2 * longest
+    with staged(_sequence_parts(events)) as parts:
+        while True:
+            leaders = materialize(_leading_sequences(parts, max_length))
+            longest = leaders.agg(F.max("n_inputs")).first()[0] or 0
+            if longest <= max_length:
+                return leaders.select("kind", "place", "inputs", "n_locks")
+            max_length = 2 * longest
 
 
 def frequent_input_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

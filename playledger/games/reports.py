@@ -112,27 +112,33 @@ def piece_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_droughts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per kind, how many other pieces come between two of it, and how often that is a drought.
+    """Per kind, how many other pieces follow one of it, and how often that is a drought.
 
     Equal counts do not show that deals are independent. If they are, ``drought_share`` is
     near ``expected_share``; a dealer that shuffles bags of seven would have no droughts.
+
+    A wait that the end of a player's log cuts short tends to be a long one, so it must count.
+    The share is taken over the ``n_observed`` deals that enough others follow to tell, and
+    ``mean_wait`` is all pieces waited through per wait that ended.
     """
-    kind, wait = F.col("kind"), F.col("wait")
+    kind, deal_no = F.col("kind"), F.col("deal_no")
     deals = GAME_EVENTS.load(spark, data_dir).where(is_deal())
-    last_deals = {f"last_{k}": previous(F.when(kind == k, F.col("deal_no"))) for k in KINDS}
-    numbered = player_timeline(deals, "kind").scan(deal_no=total(F.lit(1))).scan(**last_deals)
-    last_of_kind = F.coalesce(*(F.when(kind == k, F.col(f"last_{k}")) for k in KINDS))
-    return (
-        numbered.rows.withColumn("wait", F.col("deal_no") - last_of_kind - 1)
-        .dropna(subset="wait")
-        .groupBy("kind")
-        .agg(
-            F.count("*").alias("n_waits"),
-            F.avg(wait).alias("mean_wait"),
-            F.max(wait).alias("longest_wait"),
-            (F.count_if(wait >= DROUGHT_PIECES) / F.count("*")).alias("drought_share"),
-        )
-        .withColumn("expected_share", F.lit((1 - 1 / len(KINDS)) ** DROUGHT_PIECES))
+    next_deals = {f"next_{k}": upcoming(F.when(kind == k, deal_no)) for k in KINDS}
+    numbered = (
+        player_timeline(deals, "kind")
+        .scan(deal_no=total(F.lit(1)), followed=upcoming(F.lit(True)))
+        .scan(last_no=upcoming(F.when(F.col("followed").isNull(), deal_no)), **next_deals)
+    )
+    n_later = F.coalesce("last_no", deal_no) - deal_no
+    next_of_kind = F.coalesce(*(F.when(kind == k, F.col(f"next_{k}")) for k in KINDS))
+    wait = F.coalesce(next_of_kind - deal_no - 1, n_later)
+    n_observed = F.count_if(n_later >= DROUGHT_PIECES)
+    return numbered.rows.groupBy("kind").agg(
+        n_observed.alias("n_observed"),
+        F.try_divide(F.sum(wait), F.count(next_of_kind)).alias("mean_wait"),
+        F.max(wait).alias("longest_wait"),
+        F.try_divide(F.count_if(wait >= DROUGHT_PIECES), n_observed).alias("drought_share"),
+        F.lit((1 - 1 / len(KINDS)) ** DROUGHT_PIECES).alias("expected_share"),
     )
 
 

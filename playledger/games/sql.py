@@ -210,14 +210,16 @@ WITH deals AS (
     WHERE kind IN ('I', 'J', 'L', 'O', 'S', 'T', 'Z')
 ),
 waits AS (
-    SELECT kind, deal_no - lag(deal_no) OVER same_kind - 1 AS wait
+    SELECT kind, max(deal_no) OVER (PARTITION BY player_id) - deal_no AS n_later,
+           lead(deal_no) OVER same_kind AS next_no, coalesce(next_no - deal_no - 1, n_later) AS wait
     FROM deals
     WINDOW same_kind AS (PARTITION BY player_id, kind ORDER BY deal_no)
 )
-SELECT kind, count(*) AS n_waits, avg(wait) AS mean_wait, max(wait) AS longest_wait,
-       count(*) FILTER (wait >= 20) / n_waits AS drought_share, pow(1 - 1 / 7, 20) AS expected_share
+SELECT kind, count(*) FILTER (n_later >= 20) AS n_observed,
+       sum(wait) / nullif(count(next_no), 0) AS mean_wait, max(wait) AS longest_wait,
+       count(*) FILTER (wait >= 20) / nullif(n_observed, 0) AS drought_share,
+       pow(1 - 1 / 7, 20) AS expected_share
 FROM waits
-WHERE wait IS NOT NULL
 GROUP BY kind
 """
 

@@ -3,6 +3,8 @@
 There are no labels. A game is described by a few signals of timing and scoring, and each is
 compared with all games by median and spread, which the outliers themselves cannot move.
 Every signal is an average of bounded values, so one garbled event does not look like a cheat.
+A key pressed more than five seconds after the event before follows a pause. It says nothing about
+``key_pace`` and ``key_rhythm`` and is left out of those two signals, but counts in all others.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

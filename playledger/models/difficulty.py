@@ -9,14 +9,23 @@ The speed at which a game ended is just its length in other words, so the interv
 affect returning only through how long games last and whether they are lost.
 
 Candidate schedules are scored by the games that the two models expect under them. The ranking
-says what to try in an experiment, and ``conclusive`` whether the effect behind it is clear.
+says what to try in an experiment. A schedule is ``proposed`` over the one in use only if the effect
+of speed is ``conclusive`` and the schedule's ``gain`` is more than twice its ``gain_error``.
+
+Every game counts. Those that end within their opening pieces, before a board could fill by
+falling, are taken to do so at their observed rate under any schedule. From 105 rows on the
+interval in use no longer changes, so all later pieces are pooled into one stage of the fit.
 """
 
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from itertools import product
+from math import ceil, hypot
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from playledger.functions.constants import constant_rows
 from playledger.functions.tiers import GAME_SCHEME, ROW_POINTS, Schedule
@@ -37,11 +46,17 @@ CANDIDATES = tuple(product((600, 700, 800), (30, 50, 70, 90), (100, 200, 300)))
 
 _GAME = ("player_id", "game_no")
 _PENALTY = 1e-4
-_PROJECTED_TIERS = 50
 _SKILL_BANDS_PER_UNIT = 4
+_RANKING = (
+    "place int, start_ms int, step_ms int, floor_ms int, mean_pieces double, loss_rate double, "
+    "return_rate double, gain double, gain_error double, in_use boolean, proposed boolean"
+)
+
+# From this tier on every candidate is at its floor, so it stands for all later ones.
+_LAST_TIER = max(ceil((start - floor) / step) for start, step, floor in CANDIDATES) + 1
 
 # A board hardly ever fills with this few pieces, whatever the speed.
-_SAFE_PIECES = 9
+_OPENING_PIECES = 9
 
 # The middle of the first tier whose interval is at the floor; later rows are all alike.
 _ROWS_AT_FLOOR = 105
@@ -81,7 +96,7 @@ def game_spells(events: DataFrame, players: DataFrame) -> DataFrame:
     spells = materialize(
         running.rows.groupBy(*_GAME, total_rows).agg(
             F.count_if(is_lock).alias("pieces"),
-            F.count_if(is_lock & (F.col("piece_no") > _SAFE_PIECES)).alias("risky_pieces"),
+            F.count_if(is_lock & (F.col("piece_no") > _OPENING_PIECES)).alias("risky_pieces"),
             F.sum(F.least(cleared_rows(), F.lit(max(ROW_POINTS)))).alias("rows"),
             F.bool_or(is_type("game_over")).alias("lost"),
             F.max("ts").cast("date").alias("day"),
@@ -99,7 +114,7 @@ def game_spells(events: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def fit_losing(spells: DataFrame) -> tuple[LogisticModel, float | None]:
-    """The chance that a piece ends the game, and the standard error of speed's effect on it."""
+    """The chance that a piece after the opening loses, and the error of speed's effect on it."""
     n_lost, n, pace = F.col("lost").cast("long"), F.col("n"), _pace(F.col("total_rows"))
     outcomes = F.stack(F.lit(2), F.lit(True), n_lost, F.lit(False), F.col("risky_pieces") - n_lost)
     trials = materialize(
@@ -121,10 +136,10 @@ def _games(spells: DataFrame) -> DataFrame:
     )
 
 
-def fit_returning(games: DataFrame) -> LogisticModel:
+def fit_returning(games: DataFrame) -> tuple[LogisticModel, dict[str, float]]:
     """The chance of playing on one of the `RETURN_DAYS` after a game, by how that game ended.
 
-    Games too close to the end of the log to tell are left out.
+    Games too close to the end of the log to tell are left out. Also gives the standard errors.
     """
     last_day = F.lit(games.agg(F.max("day")).first()[0]).cast("date")
     next_visit = F.lead("day").over(Window.partitionBy("player_id").orderBy("day"))
@@ -133,82 +148,121 @@ def fit_returning(games: DataFrame) -> LogisticModel:
     decided = visits.where(F.datediff(last_day, "day") >= RETURN_DAYS)
     examples = spread_join(games, decided, ["player_id", "day"], "inner")
     examples = materialize(examples.withColumn("log_pieces", F.log1p("pieces")))
-    return LogisticModel.fit(examples, ["skill", "lost", "log_pieces"], "returned", _PENALTY)
+    model = LogisticModel.fit(examples, ["skill", "lost", "log_pieces"], "returned", _PENALTY)
+    return model, model.standard_errors(examples, F.lit(1))
 
 
-def _skill_bands(games: DataFrame) -> DataFrame:
-    """Per band of skill: its games, the pieces that a tier lasts, and the chance of leaving."""
-    rows, pieces = F.sum("rows"), F.sum("pieces")
+def skill_bands(games: DataFrame) -> DataFrame:
+    """Per band of skill: how its short games end, and for the others their pace and leaving."""
+    pieces, lost = F.col("pieces"), F.col("lost")
+    is_short = pieces <= _OPENING_PIECES
+    at_risk = F.sum(F.greatest(pieces - _OPENING_PIECES, F.lit(0)))
+    pace = _rows_per_piece(F.sum("rows"), F.sum(pieces))
     return games.groupBy(F.rint(F.col("skill") * _SKILL_BANDS_PER_UNIT).alias("band")).agg(
-        F.count("*").alias("n_games"),
         F.avg("skill").alias("skill"),
-        (GAME_SCHEME.tier_size / _rows_per_piece(rows, pieces)).alias("tier_pieces"),
-        ((F.count_if(~F.col("lost")) + 1) / (pieces + _PRIOR_PIECES)).alias("leave_rate"),
+        F.count_if(is_short).alias("n_short"),
+        F.avg(F.when(is_short, pieces)).alias("short_pieces"),
+        F.avg(F.when(is_short, lost.cast("int"))).alias("short_loss_rate"),
+        F.count_if(~is_short).alias("n_long"),
+        (GAME_SCHEME.tier_size / pace).alias("tier_pieces"),
+        ((F.count_if(~is_short & ~lost) + 1) / (at_risk + _PRIOR_PIECES)).alias("leave_rate"),
     )
 
 
 def project_schedules(
-    games: DataFrame, losing: LogisticModel, returning: LogisticModel
-) -> DataFrame:
+    bands: DataFrame, losing: LogisticModel, returning: LogisticModel
+) -> dict[tuple[int, ...], Row]:
     """Each candidate's expected ``mean_pieces``, ``loss_rate`` and ``return_rate`` per game.
 
-    After its safe opening a game ends at a steady rate per piece and tier, by a loss or by
+    After its opening, tier 0, a game ends at a steady rate per piece and tier, by a loss or by
     leaving. That gives the share of games ending in each tier, over which outcomes are averaged.
+    All games that reach `_LAST_TIER` end there, after one over that rate more pieces on average.
     """
     tier, tier_pieces, end_rate = F.col("tier"), F.col("tier_pieces"), F.col("end_rate")
-    mid_tier = tier * GAME_SCHEME.tier_size - GAME_SCHEME.tier_size // 2
+    mid_tier = F.greatest(tier, F.lit(1)) * GAME_SCHEME.tier_size - GAME_SCHEME.tier_size // 2
     tiers = (
-        _skill_bands(games)
-        .select("*", constant_rows(SCHEDULE, CANDIDATES))
-        .withColumn("tier", F.explode(F.sequence(F.lit(1), F.lit(_PROJECTED_TIERS))))
+        bands.select("*", constant_rows(SCHEDULE, CANDIDATES))
+        .withColumn("tier", F.explode(F.sequence(F.lit(0), F.lit(_LAST_TIER))))
         .withColumns(_pace(mid_tier, Schedule(*map(F.col, SCHEDULE))))
         .withColumn("end_rate", losing.probability() + F.col("leave_rate"))
     )
-    risky_pieces = F.least(tier_pieces, F.greatest(tier * tier_pieces - _SAFE_PIECES, F.lit(0)))
+
+    def by_stage(opening: Column, middle: Column, tail: Column) -> Column:
+        return F.when(tier == 0, opening).when(tier < _LAST_TIER, middle).otherwise(tail)
+
+    risky_pieces = F.least(tier_pieces, F.greatest(tier * tier_pieces - _OPENING_PIECES, F.lit(0)))
     exposure = end_rate * risky_pieces
     exposure_so_far = F.sum(exposure).over(Window.partitionBy(*SCHEDULE, "band").orderBy(tier))
-    ending = F.col("n_games") * (F.exp(exposure - exposure_so_far) - F.exp(-exposure_so_far))
-    by_loss = 1 - F.col("leave_rate") / end_rate
+    reaching = F.col("n_long") * F.exp(exposure - exposure_so_far)
+    ending = by_stage(F.col("n_short"), reaching * -F.expm1(-exposure), reaching)
+    played = (tier - 1) * tier_pieces
+    length = by_stage(F.col("short_pieces"), played + tier_pieces / 2, played + 1 / end_rate)
+    later_pieces, later_losses = _OPENING_PIECES + 1 / end_rate, 1 - F.col("leave_rate") / end_rate
+    by_loss = by_stage(F.col("short_loss_rate"), later_losses, later_losses)
     after_loss, after_leaving = (
-        returning.probability(lost=F.lit(lost), log_pieces=F.log1p((tier - 0.5) * tier_pieces))
-        for lost in (True, False)
+        returning.probability(lost=F.lit(lost), log_pieces=F.log1p(length)) for lost in (True, False)
     )
     outcomes = {
-        "mean_pieces": _SAFE_PIECES + 1 / end_rate,
+        "mean_pieces": by_stage(F.col("short_pieces"), later_pieces, later_pieces),
         "loss_rate": by_loss,
         "return_rate": by_loss * after_loss + (1 - by_loss) * after_leaving,
     }
     means = ((F.sum(F.col("ending") * v) / F.sum("ending")).alias(n) for n, v in outcomes.items())
-    return tiers.withColumn("ending", ending).groupBy(*SCHEDULE).agg(*means)
+    candidates = tiers.withColumn("ending", ending).groupBy(*SCHEDULE).agg(*means)
+    return {row[: len(SCHEDULE)]: row for row in candidates.collect()}
+
+
+def _nudged(model: LogisticModel, feature: str, error: float | None) -> LogisticModel:
+    return replace(model, weights={**model.weights, feature: model.weights[feature] + (error or 0)})
+
+
+def _ranked(projected: dict, nudged: list[dict], conclusive: bool) -> list[dict]:
+    """The candidates from the best ``return_rate`` down, with their gains over the one in use.
+
+    Each of the ``nudged`` projections has one weight moved by its standard error.
+    """
+    in_use = astuple(GAME_SCHEME.schedule)
 
+    def gain(schedule: tuple[int, ...], projection: dict = projected) -> float:
+        return projection[schedule].return_rate - projection[in_use].return_rate
 
-def _ranked(projected: DataFrame) -> DataFrame:
-    """The candidates, a fixed few, from the best ``return_rate`` down."""
-    entries = F.collect_list(F.struct((-F.col("return_rate")).alias("_order"), *projected.columns))
-    listed = projected.agg(F.sort_array(entries).alias("entries")).select(F.posexplode("entries"))
-    in_use = F.array(*SCHEDULE) == F.lit(list(astuple(GAME_SCHEME.schedule)))
-    ranked = listed.select((F.col("pos") + 1).alias("place"), "col.*").drop("_order")
-    return ranked.withColumns({"in_use": in_use, "proposed": F.col("place") == 1})
+    order = sorted(projected, key=lambda schedule: (-gain(schedule), schedule))
+    errors = {s: hypot(*(gain(s, other) - gain(s) for other in nudged)) for s in order}
+    choice = next((s for s in order if conclusive and gain(s) > 2 * errors[s]), in_use)
+    return [
+        projected[s].asDict()
+        | {"place": place, "gain": gain(s), "gain_error": errors[s]}
+        | {"in_use": s == in_use, "proposed": s == choice}
+        for place, s in enumerate(order, start=1)
+    ]
 
 
 def run_difficulty_fit(spark: SparkSession, events: str, players: str, output: str) -> Version:
     """Publish the models ``losing`` and ``returning``, and the ranked candidate ``schedules``."""
     spells = materialize(game_spells(GAME_EVENTS.read(spark, events), PLAYERS.read(spark, players)))
     games = _games(spells)
-    (losing, error), returning = fit_losing(spells), fit_returning(games)
-    effect = losing.weights["extra_speed"]
+    (losing, error), (returning, errors) = fit_losing(spells), fit_returning(games)
+    effect, bands = losing.weights["extra_speed"], materialize(skill_bands(games))
+    conclusive = error is not None and abs(effect) > 2 * error
+    variants = [
+        (losing, returning),
+        (_nudged(losing, "extra_speed", error), returning),
+        *((losing, _nudged(returning, name, errors.get(name))) for name in ("lost", "log_pieces")),
+    ]
+    projected, *nudged = (project_schedules(bands, *models) for models in variants)
+    schema = to_arrow_schema(StructType.fromDDL(_RANKING))
+    ranking = pa.Table.from_pylist(_ranked(projected, nudged, conclusive), schema)
     findings = {
         "speed_effect_on_loss": F.lit(effect),
         "speed_effect_error": F.lit(error).cast("double"),
-        "conclusive": F.lit(error is not None and abs(effect) > 2 * error),
+        "conclusive": F.lit(conclusive),
         "loss_effect_on_return": F.lit(returning.weights["lost"]),
         "length_effect_on_return": F.lit(returning.weights["log_pieces"]),
     }
     with Store(spark, output).publish() as version:
         losing.write(version, "losing")
         returning.write(version, "returning")
-        schedules = _ranked(project_schedules(games, losing, returning))
-        version.write("schedules", schedules.withColumns(findings))
+        version.write("schedules", spark.createDataFrame(ranking).withColumns(findings))
     return version
 
 

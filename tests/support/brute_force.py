@@ -108,19 +108,20 @@ def live_gravity_ticks(data_dir: str) -> Iterator[dict]:
                 timer = 0
 
 
+def _placed(piece: set[Cell], board: set[Cell]) -> tuple[set[Cell], int]:
+    filled = board | (piece & GRID)
+    full = [pos for pos, n in Counter(pos for pos, _ in filled).items() if n == 10]
+    survivors = ((pos, lane) for pos, lane in filled if pos not in full)
+    return {(pos + sum(row > pos for row in full), lane) for pos, lane in survivors}, len(full)
+
+
 def _replay(locks: list[dict]) -> Iterator[tuple[dict, set[Cell], int | None]]:
     """Each lock, the board after it, and the rows it removed, or None if it was refused."""
     board = set()
     for lock in locks:
         piece = covered(lock["shape"], lock["pos"], lock["lane"])
-        if not fits(piece, board):
-            yield lock, board, None
-            continue
-        filled = board | (piece & GRID)
-        full = [pos for pos, n in Counter(pos for pos, _ in filled).items() if n == 10]
-        survivors = ((pos, lane) for pos, lane in filled if pos not in full)
-        board = {(pos + sum(row > pos for row in full), lane) for pos, lane in survivors}
-        yield lock, board, len(full)
+        board, removed = _placed(piece, board) if fits(piece, board) else (board, None)
+        yield lock, board, removed
 
 
 def _recordings(data_dir: str):
@@ -189,3 +190,122 @@ def reachable_landings(data_dir: str) -> Iterator[dict]:
         start = max(board["pos"], -100), board["lane"]
         for pos, lane in _resting_places(board["shape"], start, cells[board["board_id"]]):
             yield {"board_id": board["board_id"], "landing_pos": pos, "landing_lane": lane}
+
+
+def _lowered(piece: set[Cell], board: set[Cell]) -> set[Cell]:
+    lower = {(pos + 1, lane) for pos, lane in piece}
+    return _lowered(lower, board) if fits(lower, board) else piece
+
+
+def _moves_with_boards(data_dir: str) -> Iterator[tuple[dict, set[Cell], int]]:
+    """Each lock that covers something and fits, the board before it, and the refusals so far."""
+    for _, locks in _recordings(data_dir):
+        before, n_refused = set(), 0
+        for lock, board, removed in _replay(locks):
+            if removed is not None and covered(lock["shape"], 0, 0):
+                yield lock, before, n_refused
+            before, n_refused = board, n_refused + (removed is None)
+
+
+def floating_placements(data_dir: str) -> Iterator[dict]:
+    for lock, board, n_refused in _moves_with_boards(data_dir):
+        rest = _lowered(covered(lock["shape"], max(lock["pos"], -100), lock["lane"]), board)
+        if slack := min(rest)[0] - min(covered(lock["shape"], lock["pos"], 0))[0]:
+            ids = {name: lock[name] for name in ("lock_id", "recording_id", "player_id", "move_no")}
+            yield {**ids, "slack": slack, "n_refused_before": n_refused}
+
+
+def _turned(shape) -> tuple:
+    return tuple(zip(*(row or () for row in reversed(shape))))
+
+
+def _merit(piece: set[Cell], board: set[Cell]) -> tuple[int, int]:
+    after, cleared = _placed(piece, board)
+    roofs = {lane: pos for pos, lane in sorted(after, reverse=True)}
+    return cleared, -sum(pos > roofs.get(lane, 20) for pos, lane in GRID - after)
+
+
+def reviewed_moves(data_dir: str) -> Iterator[dict]:
+    rotations = defaultdict(set)
+    for kind in read_rows(data_dir, t.PIECE_KINDS):
+        shape = kind["shape"]
+        rotations[kind["kind"]] = {shape := _turned(shape) for _ in range(4)}
+    for lock, board, _ in _moves_with_boards(data_dir):
+        entries = (covered(s, 0, lane) for s in rotations[lock["kind"]] for lane in range(-4, 10))
+        options = [_merit(_lowered(piece, board), board) for piece in entries if fits(piece, board)]
+        own = _merit(covered(lock["shape"], lock["pos"], lock["lane"]), board)
+        yield {
+            "lock_id": lock["lock_id"],
+            "recording_id": lock["recording_id"],
+            "cleared": own[0],
+            "n_holes": -own[1],
+            "n_options": len(options),
+            "best_cleared": max(options)[0] if options else None,
+            "n_better": sum(option > own for option in options),
+        }
+
+
+def _landings(start: tuple, board: set[Cell], n_skipped: int) -> dict[tuple[Cell, ...], int]:
+    """The fewest moves to each landing; leaving the first level takes ``n_skipped`` more."""
+
+    def has_room(state: tuple) -> bool:
+        return bool(covered(*state)) and fits(covered(*state), board)
+
+    landings, seen, frontier, n_moves = {}, set(), set(filter(has_room, [start])), 0
+    while frontier:
+        seen, following = seen | frontier, set()
+        for shape, pos, lane in frontier:
+            rest = tuple(sorted(_lowered(covered(shape, pos, lane), board)))
+            cost = n_moves + n_skipped * (pos > start[1])
+            landings[rest] = min(cost, landings.get(rest, cost))
+            kicks = [(_turned(shape), pos, lane + kick) for kick in (0, -1, 1, -2, 2)]
+            steps = [(shape, pos, lane - 1), (shape, pos, lane + 1), (shape, pos + 1, lane)]
+            following |= {*filter(has_room, steps), *list(filter(has_room, kicks))[:1]}
+        frontier, n_moves = following - seen, n_moves + 1
+    return landings
+
+
+def move_advice(data_dir: str) -> Iterator[dict]:
+    cells = saved_cells(data_dir)
+    for saved in read_rows(data_dir, t.BOARDS):
+        board, pos = cells[saved["board_id"]], max(saved["pos"], -100)
+        shape = tuple(tuple(row or ()) for row in saved["shape"] or ())
+        landings = _landings((shape, pos, saved["lane"]), board, pos - saved["pos"])
+        merits = [(-_placed(set(at), board)[1], -sum(p for p, _ in at), at) for at in landings]
+        for shortfall, _, best in sorted(merits)[:1]:
+            yield {
+                "board_id": saved["board_id"],
+                "n_landings": len(landings),
+                "n_complete": -shortfall,
+                "cells": ",".join(str(pos * 10 + lane) for pos, lane in best),
+                "n_moves": landings[best],
+            }
+
+
+def earnable_scores(n_totals: int) -> list[int]:
+    """For each total of rows, its possible scores in hundreds, as the bits of an integer."""
+    scores = [1, *[0] * (n_totals + 3)]
+    for before in range(n_totals):
+        for rows, points in POINTS.items():
+            scores[before + rows] |= scores[before] << points // 100 * (before // 10 + 1)
+    return scores[:n_totals]
+
+
+def score_verdict(score: int, possible: int) -> str:
+    if score < 100 * ((possible & -possible).bit_length() - 1):
+        return "too_low"
+    if score > 100 * (possible.bit_length() - 1):
+        return "too_high"
+    if score % 100:
+        return "off_step"
+    return "plausible" if possible >> score // 100 & 1 else "in_a_gap"
+
+
+def saved_score_audit(data_dir: str) -> Iterator[dict]:
+    possible = earnable_scores(2000)
+    for board in read_rows(data_dir, t.BOARDS):
+        saved = {name: board[name] for name in ("board_id", "player_id", "score", "lines_total")}
+        # Even single rows earn more than five times the square of their number.
+        is_hopeless = board["score"] < 5 * board["lines_total"] ** 2
+        earnable = None if is_hopeless else possible[board["lines_total"]]
+        yield saved | {"verdict": score_verdict(board["score"], earnable) if earnable else "too_low"}

@@ -1,6 +1,9 @@
 """The models are good on rows they have not seen, and use no evidence that they must not."""
 
+from collections import Counter
 from datetime import datetime, timedelta
+from hashlib import md5
+from itertools import pairwise, takewhile
 from random import Random
 
 import numpy as np
@@ -10,8 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.models import abandonment, anomalies, bots, difficulty, next_event, styles, topout
+from playledger.models.logistic import LogisticModel
+from playledger.passwords import sql as password_sql
 from playledger.sources import tables as t
-from tests.support.compare import assert_rows, records
+from tests.support.brute_force import sequences
+from tests.support.compare import assert_rows, records, sql_rows
 from tests.support.files import read_rows, write_rows, write_tables
 
 NOON = datetime(2025, 3, 3, 12)
@@ -171,13 +177,62 @@ def test_a_planted_effect_of_speed_is_recovered(spark, tmp_path):
     assert in_use.mean_pieces == pytest.approx(mean_pieces, rel=0.1)
     assert proposed.mean_pieces > in_use.mean_pieces
     assert proposed.return_rate > in_use.return_rate
+    assert proposed.gain > 2 * proposed.gain_error > 0
 
 
 def test_that_only_aces_get_far_is_not_taken_for_an_effect_of_speed(spark, tmp_path):
     write_world(tmp_path, effect_of_speed=0, ace_share=0.2)
-    found = difficulty.schedule_proposals(spark, str(tmp_path)).first()
+    [found] = difficulty.schedule_proposals(spark, str(tmp_path)).where("proposed").collect()
     assert found.speed_effect_error < 0.25
     assert not found.conclusive
+    assert found.in_use
+
+
+def test_the_projection_keeps_very_short_and_very_long_games(spark):
+    band = {"band": 0, "skill": 0.0, "n_short": 1, "short_pieces": 3.0, "short_loss_rate": 1.0}
+    band |= {"n_long": 3, "tier_pieces": 10.0, "leave_rate": 0.0005}
+    losing, returning = LogisticModel(np.log(0.0005 / 0.9995).item(), {}), LogisticModel(0.0, {})
+    projected = difficulty.project_schedules(spark.createDataFrame([band]), losing, returning)
+    assert projected[800, 70, 100].mean_pieces == pytest.approx((3 + 3 * (9 + 1000)) / 4)
+    assert projected[800, 70, 100].loss_rate == pytest.approx((1 + 3 / 2) / 4)
+
+
+def is_held_out(key):
+    return md5(f"42:{key}".encode()).hexdigest()[0] in "0123"
+
+
+def test_the_exact_columns_of_the_player_models(spark, odd_rows, odd_dir):
+    played = dict(sequences(odd_rows[t.GAME_EVENTS], "player_id", "ts", "event_id"))
+    known = played.keys() & {player["player_id"] for player in odd_rows[t.PLAYERS]}
+    folds = bots.bot_scores(spark, odd_dir).select("player_id", "held_out")
+    assert sorted(folds.collect()) == [(key, is_held_out(key)) for key in sorted(known)]
+
+    successions, mixes = [], []
+    for player_id, events in played.items():
+        for event, following in pairwise(e for e in events if e["event_type"] is not None):
+            successions.append((event["event_id"], is_held_out(player_id), following["event_type"]))
+        n = Counter(event["event_type"] for event in events)
+        presses = [n["left"] + n["right"], n["rotate"], n["soft_drop"], n["hard_drop"]]
+        if sum(presses):
+            mixes.append((player_id, sum(presses), *(count / sum(presses) for count in presses)))
+    predictions = next_event.next_event_predictions(spark, odd_dir)
+    assert sorted(predictions.select("event_id", "held_out", "next_type").collect()) == sorted(successions)
+    shares = "side_share", "rotate_share", "soft_share", "hard_share"
+    found = styles.play_styles(spark, odd_dir).select("player_id", "n_inputs", *shares)
+    assert sorted(found.collect()) == sorted(mixes)
+
+
+def test_the_exact_columns_of_the_prompt_and_board_models(spark, odd_rows, odd_dir):
+    verdicts = sql_rows(odd_dir, password_sql.ATTEMPT_VERDICTS)
+    invalid, rejections = {row["attempt_id"] for row in verdicts if not row["is_valid"]}, []
+    for prompt_id, tries in sequences(odd_rows[t.PASSWORD_ATTEMPTS], "prompt_id", "ts", "attempt_id"):
+        ids = [attempt["attempt_id"] for attempt in tries]
+        rejections += [(n, is_held_out(prompt_id), n == ids[-1]) for n in takewhile(invalid.__contains__, ids)]
+    risks = abandonment.abandonment_risks(spark, odd_dir).select("attempt_id", "held_out", "gave_up")
+    assert sorted(risks.collect()) == sorted(rejections)
+
+    folds = topout.topout_risks(spark, odd_dir).select("board_id", "held_out")
+    assert sorted(folds.collect()) == [(b["board_id"], is_held_out(b["board_id"])) for b in odd_rows[t.BOARDS]]
 
 
 @pytest.mark.parametrize(

@@ -2,8 +2,8 @@
 
 import pytest
 
-from playledger import settings, stock
-from playledger.boards import cavities, cells, claims, moves, rebuild, settle
+from playledger import bookings, settings, stock
+from playledger.boards import advice, cavities, cells, claims, moves, rebuild, review, settle
 from playledger.boards import reports as board_reports
 from playledger.boards import sql as board_sql
 from playledger.console import reports as console_reports
@@ -80,7 +80,7 @@ SQL = {
     board_reports.free_runs: board_sql.FREE_RUNS,
     moves.best_drop_lane: board_sql.BEST_DROP_LANE,
     moves.rotation_kicks: board_sql.ROTATION_KICKS,
-    board_reports.saved_score_audit: board_sql.SAVED_SCORE_AUDIT,
+    bookings.supplier_calendars: bookings.SUPPLIER_CALENDARS,
     lateness.late_arrival_profile: live_sql.LATE_ARRIVAL_PROFILE,
 }
 
@@ -92,6 +92,10 @@ BRUTE_FORCE = {
     claims.claim_outcomes: brute_force.claim_outcomes,
     cavities.sealed_cavities: brute_force.sealed_cavities,
     moves.reachable_landings: brute_force.reachable_landings,
+    review.floating_placements: brute_force.floating_placements,
+    review.reviewed_moves: brute_force.reviewed_moves,
+    advice.move_advice: brute_force.move_advice,
+    board_reports.saved_score_audit: brute_force.saved_score_audit,
 }
 
 
