@@ -11,8 +11,8 @@ from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
-from playledger import settings, stock
-from playledger.boards import cavities, cells, claims, moves, rebuild, settle
+from playledger import bookings, settings, stock
+from playledger.boards import advice, cavities, cells, claims, moves, rebuild, review, settle
 from playledger.boards import reports as board_reports
 from playledger.console import reports as console_reports
 from playledger.console import transcripts
@@ -25,10 +25,12 @@ from playledger.players import activity, experiments
 from playledger.sources.store import Store
 from playledger.streaming.boards import LiveCells, LiveClaimChecks, LiveInvalidations
 from playledger.streaming.console import LiveEcho, LiveTakeUntil
+from playledger.streaming.event_time import ALLOWED_DELAY, EventTimeJob
 from playledger.streaming.games import LiveGravity, LiveIdleTimeouts, LiveScores
 from playledger.streaming.ingest import EventIngest
-from playledger.streaming.job import ALLOWED_DELAY, EventTimeJob, LiveJob
+from playledger.streaming.job import LiveJob
 from playledger.streaming.lateness import late_arrival_profile
+from playledger.streaming.loyalty import LiveLoyalty
 from playledger.streaming.passwords import LivePasswordSetup, LiveRejectionRates, LiveValidation
 
 JOBS = {
@@ -47,6 +49,8 @@ JOBS = {
     "cell-history": cells.run_cell_history,
     "settle-boards": settle.run_board_settle,
     "rebuild-boards": rebuild.run_board_rebuild,
+    "advise-moves": advice.run_move_advice,
+    "review-moves": review.run_move_review,
     "train-bots": bots.run_bot_training,
     "train-abandonment": abandonment.run_abandonment_training,
     "train-topout": topout.run_topout_training,
@@ -110,8 +114,10 @@ REPORTS = (
     moves.best_drop_lane,
     moves.reachable_landings,
     moves.rotation_kicks,
+    review.floating_placements,
     late_arrival_profile,
     stock.stock_balance,
+    bookings.supplier_calendars,
 )
 
 LIVE_JOBS = {
@@ -127,6 +133,7 @@ LIVE_JOBS = {
     "cells": LiveCells,
     "claim-checks": LiveClaimChecks,
     "invalidations": LiveInvalidations,
+    "loyalty": LiveLoyalty,
 }
 
 
@@ -152,8 +159,9 @@ def _run_report(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _call(spark, arguments)
-    for newest in Store(spark, arguments.output).versions(last=1):
-        print(newest.folder)
+    store = Store(spark, arguments.output)
+    if store.n_versions():
+        print(store.latest().folder)
 
 
 def _run_live(spark: SparkSession, arguments: argparse.Namespace) -> None:
