@@ -98,7 +98,7 @@ def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     docs = load_documents(spark, sf_dir)
     for name, stage in STAGES:
         store = Store(spark, filesystem.join(output, name))
-        if not store.versions(last=1):
+        if not store.n_versions():
             with store.publish() as version:
                 version.write("rows", stage(spark, docs, sf_dir))
         docs = store.latest().read("rows")
