@@ -105,7 +105,8 @@ def _with_more_hits(found: DataFrame, scans: Sequence[DataFrame]) -> DataFrame:
         return F.array_union(f"found.{name}", F.coalesce(f"more.{name}", f"found.{name}"))
 
     row = F.struct("found.*").withField("passages", _merged(both("passages")))
-    return joined.select(F.inline(F.array(row.withField("item_ids", F.sort_array(both("item_ids"))))))
+    row = row.withField("item_ids", F.sort_array(both("item_ids")))
+    return joined.select(F.inline(F.array(row)))
 
 
 def find_contamination(

@@ -114,6 +114,7 @@ def private_key(data: bytes) -> tuple[str, int] | None:
 def is_signed_token(header: str, signature: str) -> bool:
     """Whether a JSON header names an algorithm whose signatures have this one's length."""
     try:
-        return len(from_base64(signature)) in _SIGNATURE_BYTES[json.loads(from_base64(header))["alg"]]
+        algorithm = json.loads(from_base64(header))["alg"]
+        return len(from_base64(signature)) in _SIGNATURE_BYTES[algorithm]
     except (ValueError, KeyError, TypeError, RecursionError):
         return False

@@ -104,21 +104,20 @@ class Grams:
         def suffix(length: int) -> Column:
             return F.col("gram").bitwiseAND(self._mask(min(length, self.order)))
 
-        suffixes = [
-            F.struct(F.lit(k).alias("length"), suffix(k).alias("gram"), suffix(k + 1).alias("longer"))
-            for k in range(1, self.order + 1)
-        ]
-        mass = F.when(F.col("length") == self.order, F.sum("n")).otherwise(F.count_distinct("longer"))
+        suffixes = (F.struct(F.lit(k), suffix(k), suffix(k + 1)) for k in range(1, self.order + 1))
+        each_length = F.inline(F.array(*suffixes)).alias("length", "gram", "longer")
+        is_longest = F.col("length") == self.order
+        mass = F.when(is_longest, F.sum("n")).otherwise(F.count_distinct("longer"))
         same_context = Window.partitionBy("lang", F.shiftright("gram", self.bits))
         return (
-            counts.select("lang", "n", F.inline(F.array(*suffixes)))
+            counts.select("lang", "n", each_length)
             .groupBy("lang", "length", "gram")
             .agg(F.sum("n").alias("n"), mass.alias("mass"))
             .withColumn("total", F.sum("mass").over(same_context))
         )
 
     def estimate(self, counts: DataFrame, max_grams: int) -> pa.Table:
-        """``lang, gram, own`` for at most ``max_grams`` grams, sorted.
+        """``lang, gram, own`` for at most ``max_grams`` grams, sorted by gram.
 
         If there are more, the rarest within their languages are pruned. Their share of a context
         goes to its backoff weight, so every distribution still adds up to one.
@@ -141,7 +140,7 @@ class Grams:
                 steps = rated.groupBy("rarity").count().withColumn("n_kept", n_kept)
                 too_rare = steps.where(F.col("n_kept") > max_grams).agg(F.min("rarity")).first()[0]
                 rated = rated.where(F.col("rarity") < too_rare)
-            return rated.drop("rarity").toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
+            return rated.drop("rarity").toArrow().sort_by("gram")
 
     def tables(self, estimated: pa.Table, lang: str) -> tuple[Table, Table]:
         """One language's ``own`` shares by gram and backoff weights by context."""

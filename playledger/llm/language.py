@@ -105,7 +105,7 @@ class LanguageModel:
             }
         )
 
-    def _calibrated(self, docs: DataFrame, reject_share: float) -> Self:
+    def calibrated(self, docs: DataFrame, reject_share: float) -> Self:
         """Fit the sharpness by log loss, and the margin as a quantile, on unseen labelled texts."""
         own = F.array_position(F.lit(self.languages).cast("array<string>"), F.col("lang")) - 1
         scored = self._with_entropies(docs).withColumn("own", own.cast("int"))
@@ -144,4 +144,5 @@ def train_languages(
         table = grams.estimate(counts.where(~F.col("held_back")), max_grams)
         trial = LanguageModel(table, order, languages, [None] * len(languages))
         unseen = labelled.where(F.col("held_back") & F.col("lang").isin(fitted))
-        return replace(trial._calibrated(unseen, reject_share), table=grams.estimate(counts, max_grams))
+        calibrated = trial.calibrated(unseen, reject_share)
+        return replace(calibrated, table=grams.estimate(counts, max_grams))

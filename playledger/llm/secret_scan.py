@@ -5,7 +5,9 @@ hexadecimal digits is decoded, and is reported only if its structure confirms it
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,6 +44,12 @@ _HEX_RUN = re.compile(rf"[0-9A-Fa-f]{{32,}}(?:{_BREAK}[0-9A-Fa-f]+)*")
 _LINE_OF_RUN = re.compile(rf"(?:{_BREAK})?([^\s\\]+)")
 _TOKEN = re.compile(r"(?<![\w-])(?=([\w-]{16,}+)\.[\w-]*+\.([\w-]{43,}))", re.ASCII)
 
+# How an ASN.1 sequence and an OpenSSH key begin in base64 and in hexadecimal, in lower case.
+_KEY_OPENINGS = ("m", "b3bl", "30", "6f70")
+
+# Several times the digits of a 16,384-bit RSA key, the largest kind in use.
+_MAX_KEY_DIGITS = 2**16
+
 # Every finding holds one of these, and a finite automaton rules out most texts at once.
 _ANY_SIGN = rf"{_NAME}|AKIA|{_HEX.pattern}|[\w+/-]{{24}}"
 
@@ -64,33 +72,42 @@ def _matched(text: str) -> Iterator[Secret]:
     yield from (Secret("hex", *match.span()) for match in _HEX.finditer(text))
 
 
-def _place_after(lines: list[re.Match], n_digits: int) -> int:
-    """Where the first ``n_digits`` digits of a run end in the text."""
-    for line in lines:
-        if n_digits <= len(line[1]):
-            return line.start(1) + n_digits
-        n_digits -= len(line[1])
-    return lines[-1].end()
+class _Run:
+    """A run of base64 or hexadecimal digits, without its line breaks."""
+
+    def __init__(self, match: re.Match, is_hex: bool) -> None:
+        self._lines = list(_LINE_OF_RUN.finditer(match.string, *match.span()))
+        self._firsts = list(accumulate((len(line[1]) for line in self._lines[:-1]), initial=0))
+        self._digits = "".join(line[1] for line in self._lines)
+        self._span, self._is_hex = match.span(), is_hex
+
+    def _decoded(self, digits: str) -> bytes:
+        return bytes.fromhex(digits[: len(digits) & ~1]) if self._is_hex else from_base64(digits)
 
+    def _place_after(self, n_digits: int) -> int:
+        number = bisect_left(self._firsts, n_digits) - 1
+        return min(self._lines[number].start(1) + n_digits - self._firsts[number], self._span[1])
 
-def _confirmed(run: re.Match) -> Secret | None:
-    """Decode a run, and report it if it is a private key or a text that holds a secret."""
-    lines = list(_LINE_OF_RUN.finditer(run.string, *run.span()))
-    digits, is_hex = "".join(line[1] for line in lines), run.re.pattern == _HEX_RUN.pattern
-    data = bytes.fromhex(digits[: len(digits) // 2 * 2]) if is_hex else from_base64(digits)
-    if key := private_key(data):
-        kind, n_bytes = key
-        n_digits = 2 * n_bytes if is_hex else 4 * -(-n_bytes // 3)
-        return Secret(kind, run.start(), _place_after(lines, n_digits))
-    if any(secret.kind != "hex" for secret in secrets_in(data.decode("latin-1"))):
-        return Secret("encoded_secret", *run.span())
-    return None
+    def confirmed(self) -> Iterator[Secret]:
+        """The private keys that begin on any line, and the whole run if it encodes a secret."""
+        for line, first in zip(self._lines, self._firsts):
+            if not line[1].lower().startswith(_KEY_OPENINGS):
+                continue
+            if key := private_key(self._decoded(self._digits[first : first + _MAX_KEY_DIGITS])):
+                kind, n_bytes = key
+                n_digits = 2 * n_bytes if self._is_hex else 4 * -(-n_bytes // 3)
+                yield Secret(kind, line.start(1), self._place_after(first + n_digits))
+        inner = secrets_in(self._decoded(self._digits).decode("latin-1"))
+        if any(secret.kind != "hex" for secret in inner):
+            yield Secret("encoded_secret", *self._span)
 
 
 def secrets_in(text: str) -> list[Secret]:
     """All findings in one text, by start and then in the order in which the kinds are listed."""
-    runs = (run for pattern in (_BASE64_RUN, _HEX_RUN) for run in pattern.finditer(text))
-    found = {*_matched(text), *filter(None, map(_confirmed, runs))}
+    found = set(_matched(text))
+    for pattern, is_hex in ((_BASE64_RUN, False), (_HEX_RUN, True)):
+        for match in pattern.finditer(text):
+            found.update(_Run(match, is_hex).confirmed())
     for match in _TOKEN.finditer(text):
         if is_signed_token(*match.groups()):
             found.add(Secret("signed_token", match.start(), match.end(2)))

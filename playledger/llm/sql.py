@@ -53,6 +53,7 @@ reached(doc_id, partner) AS (
     UNION SELECT reached.doc_id, links.partner
     FROM reached JOIN links ON links.doc_id = reached.partner)
 SELECT doc_id, class_id, count(*) - 1 AS n_links, count(*) FILTER (similarity = 1) - 1 AS n_copies
-FROM links JOIN (SELECT doc_id, min(partner) AS class_id FROM reached GROUP BY doc_id) USING (doc_id)
+FROM links
+JOIN (SELECT doc_id, min(partner) AS class_id FROM reached GROUP BY doc_id) USING (doc_id)
 GROUP BY doc_id, class_id
 """

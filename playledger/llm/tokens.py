@@ -90,7 +90,8 @@ class _WordEncoder:
         self._bare = Tokenizer(tokenizer.model)
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self._bare.pre_tokenizer = Sequence([WhitespaceSplit(), as_bytes])
-        self._word_ends = [n for token, n in self._bare.get_vocab().items() if token.endswith("</w>")]
+        vocabulary = self._bare.get_vocab()
+        self._word_ends = [n for token, n in vocabulary.items() if token.endswith("</w>")]
 
     def _of_letters(self, words: pa.Array) -> pa.Array:
         listed, firsts = words.to_numpy(False), range(0, len(words), _WORDS_PER_CALL)
@@ -100,7 +101,8 @@ class _WordEncoder:
         ends = np.append(0, np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1)
         n_before = np.append(0, np.cumsum(pc.binary_length(words).to_numpy() > 0))
         offsets = (ends[n_before] * ID.itemsize).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, (offsets, ids))])
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
     def _of_words(self, words: pa.Array) -> pa.Array:
         letters, marks = pc.ascii_rtrim(words, punctuation), pc.utf8_ltrim(words, _LETTERS)
@@ -123,7 +125,9 @@ def _encoder(definition: str) -> Encode:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return (_WordEncoder if _encodes_words_alone(json.loads(definition)) else _each_whole)(tokenizer)
+    if _encodes_words_alone(json.loads(definition)):
+        return _WordEncoder(tokenizer)
+    return _each_whole(tokenizer)
 
 
 def tokenizing(spark: SparkSession, tokenizer_path: str, end_id: int) -> Tokenize:

@@ -52,7 +52,8 @@ def words(text: str | None) -> tuple[str, ...]:
 def table(spark: SparkSession, rows, schema: str = "doc_id bigint, text string") -> DataFrame:
     fields = arrow_schema(schema)
     records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields)).repartition(3, fields.names[0])
+    made = spark.createDataFrame(pa.Table.from_pylist(records, fields))
+    return made.repartition(3, fields.names[0])
 
 
 def with_clashes(docs: DataFrame, *names: str) -> DataFrame:

@@ -8,7 +8,13 @@ import pytest
 
 from playledger.llm import queries
 from playledger.llm.corpus import DOCUMENTS, LABELS
-from playledger.llm.quality import QualityModel, fit_preferences, preferences_from, train_quality, with_features
+from playledger.llm.quality import (
+    QualityModel,
+    fit_preferences,
+    preferences_from,
+    train_quality,
+    with_features,
+)
 from playledger.llm.text_features import FEATURES, text_features
 from playledger.llm.toxicity import ToxicityModel, train_toxicity
 from tests.llm.made_up import ODD_TEXTS, prose, sentence, table, very_long, with_clashes
@@ -29,8 +35,13 @@ def junk(dice):
 @pytest.fixture(scope="module")
 def toxicity(spark):
     dice = Random(5)
-    texts = [f"{prose(dice, 3, 'south')} {insult(dice) * (n % 4 == 0)}. {prose(dice)}" for n in range(400)]
-    labels = [*((n, None, int(n % 4 == 0)) for n in range(400)), (None, 1, 1), (0, 1, 0), (1, 1, None)]
+    texts = [
+        f"{prose(dice, 3, 'south')} {insult(dice) * (n % 4 == 0)}. {prose(dice)}"
+        for n in range(400)
+    ]
+    labels = [
+        *((n, None, int(n % 4 == 0)) for n in range(400)), (None, 1, 1), (0, 1, 0), (1, 1, None)
+    ]
     docs = with_clashes(table(spark, [*enumerate(texts), (3, None), (None, "x")]), "toxic", "cues")
     return train_toxicity(docs, table(spark, labels, LABELS.schema))
 
@@ -39,16 +50,25 @@ def toxicity(spark):
 def quality(spark):
     dice = Random(6)
     texts = [junk(dice) if n % 5 == 0 else prose(dice, dice.randint(1, 30)) for n in range(300)]
-    labels = [*((n, int(n % 5 > 0), None) for n in range(300)), (None, 0, 0), (1, 0, 0), (2, None, 0)]
-    docs = with_clashes(table(spark, [*enumerate(texts), (3, None), (None, "x")]), "quality", "winner")
+    labels = [
+        *((n, int(n % 5 > 0), None) for n in range(300)), (None, 0, 0), (1, 0, 0), (2, None, 0)
+    ]
+    docs = with_clashes(
+        table(spark, [*enumerate(texts), (3, None), (None, "x")]), "quality", "winner"
+    )
     return train_quality(with_features(docs), table(spark, labels, LABELS.schema))
 
 
 def test_offending_sentences_are_located_from_document_labels(spark, dice, toxicity, tmp_path):
     toxicity.save(spark, str(tmp_path / "model"))
     planted = [[insult(dice) for _ in range(n % 3)] for n in range(30)]
-    texts = ["".join(f"{prose(dice, 2, 'east')} {one}! " for one in some) + prose(dice) for some in planted]
-    scored = ToxicityModel.load(spark, str(tmp_path / "model")).score(table(spark, enumerate(texts)))
+    texts = [
+        "".join(f"{prose(dice, 2, 'east')} {one}! " for one in some) + prose(dice)
+        for some in planted
+    ]
+    scored = ToxicityModel.load(spark, str(tmp_path / "model")).score(
+        table(spark, enumerate(texts))
+    )
     for row in scored.collect():
         assert [row.text[found.start : found.end] for found in row.sentences] == planted[row.doc_id]
         assert row.predicted == bool(planted[row.doc_id])
@@ -63,8 +83,12 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, toxicity):
 
 def test_odd_rows_get_sound_scores(spark, dice, toxicity, quality):
     long = very_long(dice)
-    rows = [*enumerate(ODD_TEXTS), (-1, f"{long} {insult(dice)}"), (None, "skorn"), (1, "x"), (1, "x")]
-    docs = with_clashes(table(spark, rows), "score", "predicted", "features", "sentences", "strength")
+    rows = [
+        *enumerate(ODD_TEXTS), (-1, f"{long} {insult(dice)}"), (None, "skorn"), (1, "x"), (1, "x")
+    ]
+    docs = with_clashes(
+        table(spark, rows), "score", "predicted", "features", "sentences", "strength"
+    )
     for score in (toxicity.score, lambda some: quality.score(with_features(some))):
         scored = score(docs).collect()
         assert len(scored) == len(rows) and score(table(spark, [])).isEmpty()
@@ -76,16 +100,22 @@ def test_odd_rows_get_sound_scores(spark, dice, toxicity, quality):
 
 @pytest.mark.parametrize("labels", [[], [(1, 0, 1), (2, 0, 1)], [(1, 1, 0), (2, 1, 0)]])
 def test_without_labels_of_both_kinds_nothing_is_flagged(spark, labels):
-    docs, labels = table(spark, [(1, "Some words."), (2, "More!")]), table(spark, labels, LABELS.schema)
+    docs, labels = (
+        table(spark, [(1, "Some words."), (2, "More!")]), table(spark, labels, LABELS.schema)
+    )
     assert {row.predicted for row in train_toxicity(docs, labels).score(docs).collect()} == {0}
     measured = with_features(docs)
-    assert {row.predicted for row in train_quality(measured, labels).score(measured).collect()} == {1}
+    assert (
+        {row.predicted for row in train_quality(measured, labels).score(measured).collect()} == {1}
+    )
 
 
 def test_features_worked_by_hand():
     rows = text_features([b"go", b"Go go GO | elsewhere", b"elsewhere"]) ** 2
     shares = dict(zip(FEATURES, rows[1]))
-    wanted = {"upper_bytes": 3 / 21, "bar_bytes": 1 / 21, "short_words": 3 / 4, "doubled_words": 2 / 4}
+    wanted = {
+        "upper_bytes": 3 / 21, "bar_bytes": 1 / 21, "short_words": 3 / 4, "doubled_words": 2 / 4
+    }
     wanted |= {"commonest_1_grams": 2 / 4, "repeated_2_grams": 1 / 4, "repeated_3_grams": 0}
     assert {name: shares[name] for name in wanted} == pytest.approx(wanted)
 
@@ -124,9 +154,12 @@ def is_held_out(doc_id):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least_recall"), [(queries.toxicity_scores, "toxic", 0.85), (queries.quality_scores, "quality", 0.97)]
+    ("query", "label", "least_recall"),
+    [(queries.toxicity_scores, "toxic", 0.85), (queries.quality_scores, "quality", 0.97)],
 )
-def test_held_out_documents_of_both_kinds_are_recognised(spark, sample_data, query, label, least_recall):
+def test_held_out_documents_of_both_kinds_are_recognised(
+    spark, sample_data, query, label, least_recall
+):
     data_dir = str(sample_data / "sf0.1")
     scored = {row.doc_id: row for row in query(spark, data_dir).collect()}
     assert all(row.held_out == is_held_out(doc_id) for doc_id, row in scored.items())
@@ -139,10 +172,12 @@ def test_held_out_documents_of_both_kinds_are_recognised(spark, sample_data, que
 @pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])
 def test_held_out_labels_change_no_score(spark, small, tmp_path, query):
     flipped = [
-        row | {"quality": 1 - row["quality"], "toxic": 1 - row["toxic"]} if is_held_out(row["doc_id"]) else row
+        row | {name: row[name] ^ is_held_out(row["doc_id"]) for name in ("quality", "toxic")}
         for row in read_rows(small, LABELS)
     ]
     bare = [{"doc_id": doc["doc_id"], "text": doc["text"]} for doc in read_rows(small, DOCUMENTS)]
     other = write_tables(tmp_path, {DOCUMENTS: bare, LABELS: flipped})
-    before, after = (dict(query(spark, at).select("doc_id", "score").collect()) for at in (small, other))
+    before, after = (
+        dict(query(spark, at).select("doc_id", "score").collect()) for at in (small, other)
+    )
     assert after == pytest.approx(before)

@@ -5,7 +5,15 @@ import pytest
 from playledger.llm import queries
 from playledger.llm.corpus import BENCHMARK, DOCUMENTS
 from playledger.llm.decontamination import find_contamination
-from tests.llm.made_up import ODD_TEXTS, sentence, table, very_long, with_clashes, word_matches, words
+from tests.llm.made_up import (
+    ODD_TEXTS,
+    sentence,
+    table,
+    very_long,
+    with_clashes,
+    word_matches,
+    words,
+)
 from tests.support.compare import assert_rows
 from tests.support.files import read_rows
 
@@ -36,12 +44,16 @@ def test_hits_match_brute_force_on_odd_rows(spark, dice, max_bytes):
     rows = [*enumerate(texts), (None, long), (1, other), (1, other)]
     docs = with_clashes(table(spark, rows), "n_words", "passages", "item_id", "Contaminated")
 
-    found = find_contamination(docs, table(spark, items, ITEMS), max_automaton_bytes=max_bytes).collect()
+    found = find_contamination(
+        docs, table(spark, items, ITEMS), max_automaton_bytes=max_bytes
+    ).collect()
 
     assert len(found) == len(rows)
     for row in found:
         n_words, hit, item_ids = brute_force(row.text, items)
-        assert (row.n_words, row.n_hit, row.item_ids, row.key) == (n_words, len(hit), item_ids, "extra")
+        assert (row.n_words, row.n_hit, row.item_ids, row.key) == (
+            n_words, len(hit), item_ids, "extra"
+        )
         assert row.contaminated == (0 < n_words <= 20 * len(hit))
         places = word_matches(row.text)
         starts = [places[at].start() for at in sorted(hit) if at - 1 not in hit]
@@ -50,7 +62,9 @@ def test_hits_match_brute_force_on_odd_rows(spark, dice, max_bytes):
 
 
 def test_questions_and_answers_are_found_on_their_own(spark):
-    benchmark = table(spark, [("q1", "Who sang?", "A wren")], "item_id string, question string, answer string")
+    benchmark = table(
+        spark, [("q1", "Who sang?", "A wren")], "item_id string, question string, answer string"
+    )
     docs = table(spark, enumerate(["a WREN did", "who sang", "sang a"]))
     found = find_contamination(docs, benchmark, ["question", "answer"]).sort("doc_id")
     assert [row.item_ids for row in found.collect()] == [["q1"], ["q1"], []]
@@ -69,7 +83,12 @@ def test_the_query_matches_brute_force(spark, small):
     for doc in read_rows(small, DOCUMENTS):
         n_words, hit, item_ids = brute_force(doc["text"], items)
         expected.append(
-            {"doc_id": doc["doc_id"], "n_words": n_words, "n_hit": len(hit), "n_items": len(item_ids)}
+            {
+                "doc_id": doc["doc_id"],
+                "n_words": n_words,
+                "n_hit": len(hit),
+                "n_items": len(item_ids),
+            }
             | {"items_sha256": sha256(",".join(item_ids).encode()).hexdigest()}
             | {"contaminated": 0 < n_words <= 20 * len(hit)}
         )

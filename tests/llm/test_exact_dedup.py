@@ -52,7 +52,9 @@ def test_an_index_follows_insertions_and_deletions(spark, tmp_path):
 
 def test_texts_whose_digests_collide_are_told_apart_by_content(spark, monkeypatch):
     colliding = F.lit(bytes(32))
-    monkeypatch.setattr(exact_dedup, "with_digest", lambda docs: docs.withColumn("digest", colliding))
+    monkeypatch.setattr(
+        exact_dedup, "with_digest", lambda docs: docs.withColumn("digest", colliding)
+    )
     found = find_exact_duplicates(table(spark, [(1, "same"), (2, "other"), (3, "SAME")]))
     assert dict(found.select("doc_id", "keep_id").collect()) == {1: 3, 2: 2, 3: 3}
 

@@ -49,7 +49,8 @@ def test_entropies_equal_the_textbook_formula(spark, corpus, model):
     levels = {3: Counter(g for text, lang in corpus if lang == "south" for g in trigrams(text))}
     for length in (2, 1):
         levels[length] = Counter(gram[1:] for gram in levels[length + 1])
-    for row in model.identify(table(spark, enumerate(["Lami ÑOQUE, zzz é!", "skorn 가나"]))).collect():
+    docs = table(spark, enumerate(["Lami ÑOQUE, zzz é!", "skorn 가나"]))
+    for row in model.identify(docs).collect():
         bits = np.mean([-log2(textbook_chance(gram, levels)) for gram in trigrams(row.text)])
         assert row.entropies[model.languages.index("south")] == pytest.approx(bits)
 
@@ -65,7 +66,9 @@ def test_a_pruned_model_is_bounded_and_still_adds_up_to_one(spark, corpus):
 
 def test_known_languages_are_named_and_others_rejected(spark, dice, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
-    known = [(prose(dice, dice.randint(1, 6), lang), lang) for lang in SYLLABLES for _ in range(100)]
+    known = [
+        (prose(dice, dice.randint(1, 6), lang), lang) for lang in SYLLABLES for _ in range(100)
+    ]
     foreign = [("Почему бы и нет, сказал кот.", None), ("Why would a jumpy fox box?", None)]
     loaded = LanguageModel.load(spark, str(tmp_path / "model"))
     named = loaded.identify(table(spark, known + foreign, LABELLED)).collect()
@@ -87,7 +90,9 @@ def test_odd_rows(spark, dice, model):
 
 
 @pytest.mark.parametrize(
-    ("rows", "answer"), [([], ("und", 0)), ([("same", "b"), ("same", "a")], ("a", 0.5))], ids=["empty", "tie"]
+    ("rows", "answer"),
+    [([], ("und", 0)), ([("same", "b"), ("same", "a")], ("a", 0.5))],
+    ids=["empty", "tie"],
 )
 def test_too_little_to_learn_from(spark, rows, answer):
     named = train_languages(table(spark, rows, LABELLED)).identify(table(spark, [(1, "same")]))
@@ -98,6 +103,10 @@ def test_the_query_is_accurate_without_the_held_out_labels(spark, medium, tmp_pa
     docs = read_rows(medium, DOCUMENTS)
     held_out = {doc["doc_id"]: doc["lang"] for doc in docs if crc32(b"%d" % doc["doc_id"]) % 4 == 2}
     hidden = [doc | {"lang": "hidden"} if doc["doc_id"] in held_out else doc for doc in docs]
-    named = queries.predicted_languages(spark, write_tables(tmp_path, {DOCUMENTS: hidden})).collect()
-    assert {row.doc_id for row in named if row.held_out} == held_out.keys() and len(named) == len(docs)
+    named = queries.predicted_languages(
+        spark, write_tables(tmp_path, {DOCUMENTS: hidden})
+    ).collect()
+    assert (
+        {row.doc_id for row in named if row.held_out} == held_out.keys() and len(named) == len(docs)
+    )
     assert np.mean([row.lang_pred == held_out[row.doc_id] for row in named if row.held_out]) > 0.98

@@ -25,7 +25,14 @@ def test_cases_worked_by_hand(spark):
 
 
 def test_null_ids_repeated_rows_and_extra_columns(spark):
-    rows = [(None, "a\nb\nc"), (None, "a\nb\nc"), (1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc"), (2, None)]
+    rows = [
+        (None, "a\nb\nc"),
+        (None, "a\nb\nc"),
+        (1, "a\nb\nc"),
+        (1, "a\nb\nc"),
+        (2, "a\nb\nc"),
+        (2, None),
+    ]
     cut = remove_repeated_lines(with_clashes(table(spark, rows), "n_lines", "kept", "firsts"))
     assert cut.sort("doc_id").select("doc_id", "text", "n_lines", "lines", "kept").collect() == [
         *[(None, "a\nb\nc", 3, "extra", "extra")] * 2,
@@ -41,10 +48,17 @@ def test_a_passage_in_a_third_of_the_documents_matches_sql(spark, dice, tmp_path
 
     long = very_long(dice)
     texts = [*ODD_TEXTS, long, f"new\n{long}", "same\n" * 5000]
-    texts += [lines(dice.randrange(9)) + "\nhot\nshared\npassage" * (n % 3 == 0) for n in range(600)]
-    rows = [{"doc_id": n, "text": t} for n, t in zip(dice.sample(range(-900, 900), len(texts)), texts)]
+    texts += [
+        lines(dice.randrange(9)) + "\nhot\nshared\npassage" * (n % 3 == 0) for n in range(600)
+    ]
+    rows = [
+        {"doc_id": n, "text": t} for n, t in zip(dice.sample(range(-900, 900), len(texts)), texts)
+    ]
     data_dir = write_tables(tmp_path, {DOCUMENTS: rows})
-    assert_rows(queries.texts_without_repeats(spark, data_dir), sql_rows(data_dir, sql.TEXTS_WITHOUT_REPEATS))
+    assert_rows(
+        queries.texts_without_repeats(spark, data_dir),
+        sql_rows(data_dir, sql.TEXTS_WITHOUT_REPEATS),
+    )
 
 
 def test_the_query_matches_sql_and_stays_in_the_jvm(spark, medium, capsys):

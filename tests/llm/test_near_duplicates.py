@@ -21,7 +21,9 @@ def brute_force(rows):
     for doc_id, text in rows:
         own = words(text)
         sets[doc_id] = {own[at : at + 5] or text or "" for at in range(max(len(own) - 4, 1))}
-    classes, n_links, n_copies = {key: key for key in sets}, *(dict.fromkeys(sets, 0) for _ in range(2))
+    classes, n_links, n_copies = (
+        {key: key for key in sets}, *(dict.fromkeys(sets, 0) for _ in range(2))
+    )
     for a, b in combinations(sets, 2):
         n_shared = len(sets[a] & sets[b])
         if 5 * n_shared >= 4 * (len(sets[a]) + len(sets[b]) - n_shared):
@@ -55,7 +57,9 @@ def test_links_and_classes_match_brute_force(spark, dice, block_sets):
 
 def test_pairs_exactly_at_the_threshold_are_met_as_often_as_promised():
     dice, forest = np.random.default_rng(2), Forest(recall=0.99, n_trees=16)
-    larger = [dice.integers(2**63, size=5 * dice.integers(1, 40)).view(np.uint64) for _ in range(3000)]
+    larger = [
+        dice.integers(2**63, size=5 * dice.integers(1, 40)).view(np.uint64) for _ in range(3000)
+    ]
     smaller = [shingles[len(shingles) // 5 :] for shingles in larger]
     agree = signatures(larger, forest.n_labels) == signatures(smaller, forest.n_labels)
     prefixes = agree.reshape(-1, forest.n_trees, DEPTH)[:, :, : forest.required_depth()]
@@ -73,11 +77,15 @@ def test_prefixes_shorten_with_the_target_and_further_where_there_is_room(spark)
     paths = [b"aaaaa000", b"aaaaa111", b"bbbbb000", b"bbbbb011", b"bbbbb222", *[b"cccccccc"] * 3]
     sets = table(spark, enumerate(paths), "set_id bigint, signature binary")
     stops = Forest(recall=0.2, n_trees=1, crowd=2).settle(sets, materialize)
-    assert dict(stops.select("set_id", "least").collect()) == {0: 0, 1: 0, 2: 2, 3: 2, 5: 5, 6: 5, 7: 5}
+    assert dict(stops.select("set_id", "least").collect()) == {
+        0: 0, 1: 0, 2: 2, 3: 2, 5: 5, 6: 5, 7: 5
+    }
 
 
 def test_null_ids_and_repeated_rows(spark):
-    docs = table(spark, [(None, "a b"), (2, "a b"), (2, "a b"), (1, "A, b!"), (3, "other"), (3, None)])
+    docs = table(
+        spark, [(None, "a b"), (2, "a b"), (2, "a b"), (1, "A, b!"), (3, "other"), (3, None)]
+    )
     found = find_near_duplicates(docs).sort("doc_id")
     assert found.collect() == [(None, None, 0, 0), (1, 1, 1, 1), (2, 1, 1, 1), (3, 3, 0, 0)]
     kept = drop_near_duplicates(docs).sort("doc_id")
@@ -89,4 +97,6 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_matches_sql(spark, medium):
-    assert_rows(queries.near_duplicate_classes(spark, medium), sql_rows(medium, sql.NEAR_DUPLICATE_CLASSES))
+    assert_rows(
+        queries.near_duplicate_classes(spark, medium), sql_rows(medium, sql.NEAR_DUPLICATE_CLASSES)
+    )

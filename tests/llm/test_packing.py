@@ -22,7 +22,9 @@ def test_every_length_is_cut_into_a_few_pieces_that_fill_their_class():
 
 
 @pytest.mark.parametrize(("capacity", "max_padding"), [(128, 0.04), (100, 0.5)])
-def test_odd_rows_are_packed_once_and_by_class(spark, dice, vocabulary, ids_of, capacity, max_padding):
+def test_odd_rows_are_packed_once_and_by_class(
+    spark, dice, vocabulary, ids_of, capacity, max_padding
+):
     texts = [*ODD_TEXTS, very_long(dice), *(prose(dice, dice.randint(1, 6)) for _ in range(300))]
     rows = [*enumerate(texts), (None, "no id"), (-1, "twice"), (-1, "twice")]
     docs = with_clashes(table(spark, rows), "sequence_id", "ids")
@@ -33,14 +35,20 @@ def test_odd_rows_are_packed_once_and_by_class(spark, dice, vocabulary, ids_of,
     for sequence in sequences:
         ids, n = np.frombuffer(sequence.ids, ID).tolist(), sequence.n_tokens
         lengths = [piece.length for piece in sequence.pieces]
-        assert [*(piece.offset for piece in sequence.pieces), n] == list(accumulate(lengths, initial=0))
+        assert [*(piece.offset for piece in sequence.pieces), n] == list(
+            accumulate(lengths, initial=0)
+        )
         assert n <= capacity and ids[n:] == ([] if n.bit_count() == 1 else [7] * (capacity - n))
         if k := sequence.size_class:
             assert [capacity // length for length in lengths] == [k] * k
         for p in sequence.pieces:
-            packed.update((p.doc_id, p.doc_tokens, p.start + i, ids[p.offset + i]) for i in range(p.length))
+            packed.update(
+                (p.doc_id, p.doc_tokens, p.start + i, ids[p.offset + i]) for i in range(p.length)
+            )
     whole = [(doc_id, [*ids_of(text), 1]) for doc_id, text in rows]
-    assert packed == Counter((key, len(ids), *token) for key, ids in whole for token in enumerate(ids))
+    assert packed == Counter(
+        (key, len(ids), *token) for key, ids in whole for token in enumerate(ids)
+    )
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     assert sum(sequence.size_class is None for sequence in sequences) < 0.05 * len(sequences)
 
@@ -51,7 +59,9 @@ def test_an_empty_table_gives_no_sequences(spark, vocabulary):
 
 def test_the_query_covers_every_document_with_little_padding(spark, small, ids_of):
     pieces, covered = queries.packed_pieces(spark, small).sort("start").collect(), defaultdict(int)
-    whole = {d["doc_id"]: np.array([*ids_of(d["text"]), 1], ID) for d in read_rows(small, DOCUMENTS)}
+    whole = {
+        d["doc_id"]: np.array([*ids_of(d["text"]), 1], ID) for d in read_rows(small, DOCUMENTS)
+    }
     for piece in pieces:
         assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(whole[piece.doc_id]))
         assert piece.ids_crc32 == crc32(whole[piece.doc_id][piece.start :][: piece.length])

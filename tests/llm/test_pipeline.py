@@ -3,6 +3,7 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from playledger.llm.__main__ import main
 from playledger.llm.corpus import BENCHMARK, DOCUMENTS, LABELS
 from playledger.sources.store import Store
 from tests.llm.made_up import ODD_TEXTS, prose, sentence, table, very_long, with_clashes
@@ -20,13 +21,22 @@ def texts():
     made = [text if n % 5 else text.replace(" ", " | ") for n, text in enumerate(made)]
     made[1:4] = (prose(dice, 8) for _ in range(3))
     near_copy = made[3].replace(".\n", ";\n") + " Holm."
-    return [*made, made[4].replace(" ", " | "), made[1], f"{prose(dice)}\n{made[2]}", near_copy, prose(dice)]
+    return [
+        *made,
+        made[4].replace(" ", " | "),
+        made[1],
+        f"{prose(dice)}\n{made[2]}",
+        near_copy,
+        prose(dice),
+    ]
 
 
 @pytest.fixture(scope="module")
 def data_dir(texts, tmp_path_factory):
     tables = {
-        DOCUMENTS: [{"doc_id": n, "text": text, "n_chars": len(text)} for n, text in enumerate(texts)],
+        DOCUMENTS: [
+            {"doc_id": n, "text": text, "n_chars": len(text)} for n, text in enumerate(texts)
+        ],
         LABELS: [{"doc_id": n, "quality": int(n % 5 > 0)} for n in range(100)],
         BENCHMARK: [{"item_id": 1, "text": texts[LEAK][:200]}],
     }
@@ -55,9 +65,15 @@ def test_each_stage_removes_its_case_and_a_rerun_resumes(spark, texts, data_dir,
     ("name", "n_repeated", "n_blank"),
     [("quality", 2, 0), ("line_dedup", 1, 4), ("near_duplicates", 1, 1), ("decontamination", 2, 4)],
 )
-def test_a_stage_takes_odd_rows_and_keeps_every_column(spark, dice, data_dir, name, n_repeated, n_blank):
-    rows = [*enumerate([*ODD_TEXTS, very_long(dice)]), (None, prose(dice)), *[(-1, prose(dice))] * 2]
-    docs = with_clashes(table(spark, rows), "score", "features", "n_removed", "class_id", "contaminated")
+def test_a_stage_takes_odd_rows_and_keeps_every_column(
+    spark, dice, data_dir, name, n_repeated, n_blank
+):
+    rows = [
+        *enumerate([*ODD_TEXTS, very_long(dice)]), (None, prose(dice)), *[(-1, prose(dice))] * 2
+    ]
+    docs = with_clashes(
+        table(spark, rows), "score", "features", "n_removed", "class_id", "contaminated"
+    )
     result = STAGES[name](spark, docs, data_dir)
     kept = result.collect()
     assert result.dtypes == docs.dtypes and {row[2:] for row in kept} == {docs.first()[2:]}
@@ -67,9 +83,19 @@ def test_a_stage_takes_odd_rows_and_keeps_every_column(spark, dice, data_dir, na
 
 def test_the_last_stage_packs_odd_rows(spark, dice, data_dir, ids_of):
     rows = [*enumerate([*ODD_TEXTS, sentence(dice, 5000)]), (None, "no id"), (-1, "a"), (-1, "a")]
-    pieces = STAGES["packing"](spark, with_clashes(table(spark, rows), "length"), data_dir).collect()
+    pieces = STAGES["packing"](
+        spark, with_clashes(table(spark, rows), "length"), data_dir
+    ).collect()
     assert sum(piece.length for piece in pieces) == sum(len(ids_of(text)) + 1 for _, text in rows)
 
 
 def test_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(tmp_path, {DOCUMENTS: [], LABELS: [], BENCHMARK: []})).isEmpty()
+    assert corpus_pipeline.run(
+        spark, write_tables(tmp_path, {DOCUMENTS: [], LABELS: [], BENCHMARK: []})
+    ).isEmpty()
+
+
+def test_the_command_line_publishes_one_query(spark, data_dir, tmp_path, capsys):
+    main(["contamination", data_dir, "--output", str(tmp_path)])
+    report = spark.read.parquet(f"{capsys.readouterr().out.strip()}/report")
+    assert [row.doc_id for row in report.where("contaminated").collect()] == [LEAK]

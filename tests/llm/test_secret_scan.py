@@ -42,13 +42,14 @@ def token(header, n_signature_bytes):
 ZERO, ONE = der(2, b"\0"), der(2, b"\1")
 PBES2 = der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")))
 RSA = der(0x30, ZERO, *(der(2, noise(130)) for _ in range(8)))
+OPENSSH_HEAD = b"openssh-key-v1\0" + strings(b"none", b"none", b"") + b"\0\0\0\1"
 KEYS = {
     "rsa_key": RSA,
     "dsa_key": der(0x30, ZERO, *(der(2, noise(40)) for _ in range(5))),
     "ec_key": der(0x30, ONE, der(4, noise(32)), der(0xA0, der(6, noise(8)))),
     "pkcs8_key": der(0x30, ZERO, der(0x30, der(6, noise(9)), der(5)), der(4, RSA)),
     "encrypted_key": der(0x30, PBES2, der(4, noise(200))),
-    "openssh_key": b"openssh-key-v1\0" + strings(b"none", b"none", b"") + b"\0\0\0\1" + strings(noise(51), noise(136)),
+    "openssh_key": OPENSSH_HEAD + strings(noise(51), noise(136)),
 }
 LOOKALIKES = {
     "random bytes": b64(noise(300)),
@@ -60,16 +61,25 @@ LOOKALIKES = {
     "header that is no object": token(["alg", "HS256"], 32),
     "encoded prose": b64(b"nothing but an ordinary sentence in here"),
 }
-FRAGMENTS = ["token", "Api_Key", "paſſword", "=", ": ", '"', "AKIA", "A1B2C3D", "0123abcd", "\n", "é", " "]
+FRAGMENTS = [
+    "token", "Api_Key", "paſſword", "=", ": ", '"', "AKIA", "A1B2C3D", "0123abcd", "\n", "é", " "
+]
 
 
 def confirmed(text):
-    return [(kind, text[start:end]) for kind, start, end in secrets_in(text) if kind not in PATTERN_KINDS]
+    return [
+        (kind, text[start:end])
+        for kind, start, end in secrets_in(text) if kind not in PATTERN_KINDS
+    ]
 
 
 def plain_matches(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    assign = (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    )
+    rules = [
+        ("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)
+    ]
     found = [
         (kind, *match.span())
         for kind, pattern, group, least in rules
@@ -86,13 +96,21 @@ def test_a_private_key_is_confirmed_in_any_encoding(kind):
         assert confirmed(f"é\U0001f600 -----\n{encoded}\nand then some prose") == [(kind, encoded)]
 
 
+def test_keys_are_found_in_a_list_with_one_value_per_line():
+    listed = [b64(noise(31))[:-2], b64(RSA).rstrip("="), b64(KEYS["ec_key"])]
+    found = [(kind, digits[:40]) for kind, digits in confirmed("\n".join(listed))]
+    assert found == [("rsa_key", listed[1][:40]), ("ec_key", listed[2][:40])]
+
+
 @pytest.mark.parametrize("name", LOOKALIKES)
 def test_a_lookalike_is_not_confirmed(name):
     assert confirmed(f"see {LOOKALIKES[name]} here") == []
 
 
 def test_signed_tokens_and_nested_encodings_are_confirmed():
-    signed, nested = token({"alg": "RS256"}, 256), b64(b64(b"password=correct-horse-battery").encode())
+    signed, nested = (
+        token({"alg": "RS256"}, 256), b64(b64(b"password=correct-horse-battery").encode())
+    )
     assert confirmed(f"Bearer {signed}.") == [("signed_token", signed)]
     assert confirmed(f"data: {nested}") == [("encoded_secret", nested)]
 
@@ -100,7 +118,9 @@ def test_signed_tokens_and_nested_encodings_are_confirmed():
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join))
 def test_pattern_findings_equal_the_plain_patterns(text):
-    assert [found for found in secrets_in(text) if found.kind in PATTERN_KINDS] == plain_matches(text)
+    assert (
+        [found for found in secrets_in(text) if found.kind in PATTERN_KINDS] == plain_matches(text)
+    )
 
 
 def test_odd_rows(spark, dice):
@@ -110,7 +130,9 @@ def test_odd_rows(spark, dice):
     found = find_secrets(with_clashes(table(spark, rows), "secrets")).collect()
     assert len(found) == len(rows)
     assert all(row.secrets == secrets_in(row.text or "") for row in found)
-    assert {secret.kind for row in found for secret in row.secrets} == {"access", "hex", "rsa_key", "signed_token"}
+    assert {secret.kind for row in found for secret in row.secrets} == {
+        "access", "hex", "rsa_key", "signed_token"
+    }
     assert find_secrets(table(spark, [])).isEmpty()
 
 

@@ -40,10 +40,14 @@ def test_a_rare_large_id_is_escaped_and_does_not_widen_its_word():
 def test_any_range_of_a_shard_is_read_from_its_blocks():
     ids = np.random.default_rng(1).zipf(1.3, 700_000).clip(max=2**32 - 1).astype(ID)
     sink = pa.BufferOutputStream()
-    assert write_shard(sink, enumerate(part.tobytes() for part in np.split(ids, 7))) == (7, len(ids))
+    assert (
+        write_shard(sink, enumerate(part.tobytes() for part in np.split(ids, 7))) == (7, len(ids))
+    )
     content = sink.getvalue()
     shard = Shard(pa.BufferReader(content))
-    for start, end in [(0, 1), (1023, 1025), (1024, 2048), (599_990, 600_010), (5, 5), (9, len(ids))]:
+    for start, end in [
+        (0, 1), (1023, 1025), (1024, 2048), (599_990, 600_010), (5, 5), (9, len(ids))
+    ]:
         assert shard.ids(start, end).tolist() == ids[start:end].tolist()
     with pytest.raises(ValueError, match="cut short"):
         Shard(pa.BufferReader(content[:-1]))
@@ -69,7 +73,11 @@ def test_a_vocabulary_that_keeps_white_space_gets_whole_texts(spark):
 
 def test_odd_rows_come_back_in_order(spark, dice, vocabulary, ids_of, tmp_path):
     texts = [*ODD_TEXTS, very_long(dice), *(prose(dice) for _ in range(30))]
-    rows = [*zip(dice.sample(range(-50, 50), len(texts)), texts), (None, "no id"), *[(2**62, "twice")] * 2]
+    rows = [
+        *zip(dice.sample(range(-50, 50), len(texts)), texts),
+        (None, "no id"),
+        *[(2**62, "twice")] * 2,
+    ]
     folder = str(tmp_path / "a corpus")
     docs = with_clashes(table(spark, rows), "ids", "start")
     manifest = write_tokens(docs, folder, vocabulary, end_id=2, shard_ids=1000)
@@ -82,7 +90,9 @@ def test_odd_rows_come_back_in_order(spark, dice, vocabulary, ids_of, tmp_path):
     rows.sort(key=lambda row: (row[0] is not None, row[0]))
     found = [(row.doc_id, np.frombuffer(row.ids, ID).tolist()) for row in stored]
     assert found == [(doc_id, [*ids_of(text), 2]) for doc_id, text in rows]
-    assert [row.start + row.n_tokens for row in stored] == list(accumulate(len(i) for _, i in found))
+    assert [row.start + row.n_tokens for row in stored] == list(
+        accumulate(len(i) for _, i in found)
+    )
 
 
 def test_an_empty_corpus(spark, vocabulary, tmp_path):
