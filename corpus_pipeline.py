@@ -28,7 +28,7 @@ from playledger.sources.store import Store
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` and the whole ``row``, where no column that an operator adds can touch it."""
+    """``doc_id, text`` and the whole ``row``, safe from the columns that operators add."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
