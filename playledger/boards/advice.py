@@ -57,7 +57,9 @@ def _falls(places: int, room: int, passed: int) -> tuple[int, int]:
     return resting, passed
 
 
-def _search(levels: list[list[int]], lefts: list[int], edge: int, n_skipped: int) -> Iterator[tuple]:
+def _search(
+    levels: list[list[int]], lefts: list[int], edge: int, n_skipped: int
+) -> Iterator[tuple[int, int, int, int]]:
     """Each landing with the fewest moves to it: from the first level, and from any lower one."""
     rooms = [reduce(or_, (int(at) << n * _STRIDE for n, at in enumerate(own))) for own in levels]
     lefts, first_level = list(map(int, lefts)), (1 << _STRIDE) - 1
@@ -125,7 +127,7 @@ def advise(boards: DataFrame, cells: DataFrame) -> DataFrame:
         .withColumn("outlines", _outlines(F.col("shape")))
         .withColumns({"lefts": lefts, "top": F.greatest(F.col("pos").cast("long"), -reach - 2)})
         .withColumn("n_full", F.coalesce(F.array_size(full), F.lit(0)))
-        # A generator keeps these lambdas out of the search's arguments, where Spark cannot run them.
+        # A generator keeps these lambdas out of the search's arguments, where Spark rejects them.
         .withColumn("rooms", F.explode(F.array(F.zip_with("outlines", "lefts", _room))))
     )
     found = search("rooms", "lefts", F.col("lane") + F.col("lefts")[0], F.col("top") - F.col("pos"))

@@ -90,7 +90,8 @@ def replay_moves(locks: DataFrame, keep: Sequence[str] = (), traced: bool = Fals
 
     Boards are packed lanes. If ``traced``, each move has the one that it met as ``state_before``.
     """
-    moves = locks.select(*dict.fromkeys(["recording_id", *MOVE_ORDER, "shape", "pos", "lane", *keep]))
+    needed = ["recording_id", *MOVE_ORDER, "shape", "pos", "lane"]
+    moves = locks.select(*dict.fromkeys([*needed, *keep]))
     slice_rows = _SLICE_FACTOR * settings.slice_rows(locks.sparkSession)
     timeline = Timeline.of(moves, ["recording_id"], MOVE_ORDER, slice_rows=slice_rows)
     machine = replace(_PLACEMENT, traced=traced)

@@ -82,7 +82,8 @@ def _supplier_bookings(items: DataFrame) -> tuple[DataFrame, DataFrame]:
 def supplier_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per supplier and day of the year: its free slots, and how its requests were answered."""
     bookings = _supplier_bookings(LINEITEM.load(spark, data_dir))
-    version = run_booking_calendars(*bookings, "l_suppkey", YEAR, scratch_folder(spark, "calendars"))
+    output = scratch_folder(spark, "calendars")
+    version = run_booking_calendars(*bookings, "l_suppkey", YEAR, output)
     shift = F.col("lane_shift")
     counts = {
         "n_accepted": F.count_if(shift == 0),

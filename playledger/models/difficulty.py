@@ -200,7 +200,8 @@ def project_schedules(
     later_pieces, later_losses = _OPENING_PIECES + 1 / end_rate, 1 - F.col("leave_rate") / end_rate
     by_loss = by_stage(F.col("short_loss_rate"), later_losses, later_losses)
     after_loss, after_leaving = (
-        returning.probability(lost=F.lit(lost), log_pieces=F.log1p(length)) for lost in (True, False)
+        returning.probability(lost=F.lit(lost), log_pieces=F.log1p(length))
+        for lost in (True, False)
     )
     outcomes = {
         "mean_pieces": by_stage(F.col("short_pieces"), later_pieces, later_pieces),

@@ -26,7 +26,7 @@ def _tabulated_balance(changes: Timeline, start: int, balances: range) -> DataFr
         stride, free = np.where(change == 0, 1, change), np.where(change == 0, tries, 0)
 
         def step(balance: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            applied = np.minimum(np.maximum((wall[at] - balance) // stride[at], free[at]), tries[at])
+            applied = np.clip((wall[at] - balance) // stride[at], free[at], tries[at])
             return balance + change[at] * applied, applied
 
         exits, n_applied = stepwise(step, balances, runs, entries)
@@ -38,10 +38,12 @@ def _tabulated_balance(changes: Timeline, start: int, balances: range) -> DataFr
 
 def _relayed_balance(changes: Timeline, start: int, low: int, high: int) -> DataFrame:
     def step(balance: int, change: int, tries: int) -> tuple[int, int]:
-        applied = min(((high if change > 0 else low) - balance) // change, tries) if change else tries
+        wall = high if change > 0 else low
+        applied = min((wall - balance) // change, tries) if change else tries
         return balance + change * applied, applied
 
-    steps = fold(changes, Machine(step, ["_change", "_tries"]), F.lit(start).cast("long"), ["_tries"])
+    machine = Machine(step, ["_change", "_tries"])
+    steps = fold(changes, machine, F.lit(start).cast("long"), keep=["_tries"])
     return steps.groupBy(*changes.keys).agg(
         F.max("final_state"), F.sum("outcome"), F.sum(F.col("_tries") - F.col("outcome"))
     )
@@ -141,9 +143,13 @@ def _triggers(rows: DataFrame, run: list[str], order: list[str], keep: list[str]
                 entries[0] = unfinished
             fired, residuals = _Timers(runs, entries).trace()
             unfinished = residuals[-1] if runs.goes_on else None
-            result = runs.rows.select(keep).append_column("fired_with", pa.array(fired, mask=fired == 0))
-            result = result.append_column("residual", pa.array(residuals, mask=~closes))
-            yield from result.filter(closes | (fired > 0)).to_batches()
+            yield from (
+                runs.rows.select(keep)
+                .append_column("fired_with", pa.array(fired, mask=fired == 0))
+                .append_column("residual", pa.array(residuals, mask=~closes))
+                .filter(closes | (fired > 0))
+                .to_batches()
+            )
 
     added = (F.lit(None).cast("long").alias(name) for name in ("fired_with", "residual"))
     sorted_rows = in_runs(rows, run, order, [*keep, "_added", "_limit", "_resets"])
@@ -191,8 +197,9 @@ def run_timer(
     slices = chained_slices(timed, _timer_rule(max_threshold), start)
     entered = join_bounded(timed.heavy, slices, [*keys, SLICE], "left")
     heavy = _triggers(entered, [*keys, SLICE], order, [*keys, *keep, "final_state"])
-    heavy = heavy.withColumn("residual", F.when(F.col("residual").isNotNull(), F.col("final_state")))
-    return light.union(heavy.drop("final_state").dropna(how="all", subset=light.columns[-2:]))
+    at_very_end = F.when(F.col("residual").isNotNull(), F.col("final_state"))
+    heavy = heavy.withColumn("residual", at_very_end).drop("final_state")
+    return light.union(heavy.dropna(how="all", subset=["fired_with", "residual"]))
 
 
 def threshold_triggers(

@@ -61,7 +61,8 @@ def _scattered(entries: Column, length: int) -> Column:
     before = F.slice(F.array_prepend(ordered.number, -1), 1, F.size(ordered))
 
     def padded(entry: Column, last: Column) -> Column:
-        return F.array_append(F.array_repeat(bits.mask_of(0), entry.number - last - 1), entry.members)
+        skipped = F.array_repeat(bits.mask_of(0), entry.number - last - 1)
+        return F.array_append(skipped, entry.members)
 
     rest = F.array_repeat(bits.mask_of(0), length - 1 - F.array_max(entries.number))
     return F.concat(F.flatten(F.zip_with(ordered, before, padded)), rest)
@@ -74,7 +75,8 @@ def pack_lanes(slots: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
     cells = within(slots, grid)
     if n_sets <= _MAX_SETS_AS_COLUMNS:
         return cells.groupBy(key).agg(_sets(number, place, n_sets).alias("lanes"))
-    sets = cells.groupBy(key, number.alias("number")).agg(F.bit_or(bits.only(place)).alias("members"))
+    members = F.bit_or(bits.only(place)).alias("members")
+    sets = cells.groupBy(key, number.alias("number")).agg(members)
     lanes = _scattered(F.collect_list(F.struct("number", "members")), n_sets)
     return sets.groupBy(key).agg(lanes.alias("lanes"))
 
@@ -185,7 +187,8 @@ def footprints(claims: DataFrame, packed: DataFrame, key: str, grid: Board = BOA
 
 def complete_groups(grids: DataFrame, slots: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
     """Add to each row of ``grids`` the number ``n_complete`` of positions with no free lane."""
-    full = with_lanes(grids, slots, key, grid).withColumn("_full", grid.full_positions(F.col("lanes")))
+    packed = with_lanes(grids, slots, key, grid)
+    full = packed.withColumn("_full", grid.full_positions(F.col("lanes")))
     n_complete = grid.count_from(F.lit(0), F.col("_full")).cast("long").alias("n_complete")
     return full.select(*grids.columns, n_complete)
 
@@ -207,7 +210,8 @@ def densify(
 
     Each position is joined while it is still sparse; the dense rows are never shuffled.
     """
-    by_lane = F.map_from_entries(F.collect_set(F.struct(F.col("lane").cast("int"), F.struct(*fill))))
+    entry = F.struct(F.col("lane").cast("int"), F.struct(*fill))
+    by_lane = F.map_from_entries(F.collect_set(entry))
     sparse = within(slots, grid).groupBy(key, "pos").agg(by_lane.alias("_cells"))
     dense = (
         grids.withColumn("pos", F.explode(grid.positions()))

@@ -10,7 +10,7 @@ from playledger.plans.timeline import Timeline, total
 ATTEMPT_ORDER = ("ts", "attempt_id")
 
 
-def judged(attempts: DataFrame, *columns: str) -> DataFrame:
+def judged(attempts: DataFrame, *columns: Column | str) -> DataFrame:
     """The given columns of each attempt, where ``violations`` and ``is_valid`` are on offer too."""
     return check_policy(attempts, "candidate").select(*columns)
 

@@ -147,10 +147,11 @@ def stepwise(
     entries, totals = _lockstep(step, runs.bounds[:-1], lengths.clip(max=_CHUNK_ROWS), entries)
 
     n_chunks = (lengths - 1) // _CHUNK_ROWS
-    owners, first_chunks = np.repeat(np.arange(len(lengths)), n_chunks), n_chunks.cumsum() - n_chunks
+    owners = np.repeat(np.arange(len(lengths)), n_chunks)
+    first_chunks = n_chunks.cumsum() - n_chunks
     offsets = (np.arange(len(owners)) - first_chunks[owners] + 1) * _CHUNK_ROWS
-    sizes, every = (lengths[owners] - offsets).clip(max=_CHUNK_ROWS), np.tile(states, (len(owners), 1))
-    exits, sums = _lockstep(step, runs.bounds[owners] + offsets, sizes, every)
+    firsts, sizes = runs.bounds[owners] + offsets, (lengths[owners] - offsets).clip(max=_CHUNK_ROWS)
+    exits, sums = _lockstep(step, firsts, sizes, np.tile(states, (len(owners), 1)))
 
     def leap(at: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return exits[chunks, at - states.start], sums[chunks, at - states.start]

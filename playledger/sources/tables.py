@@ -86,4 +86,6 @@ LINEITEM = Table(
     "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double, "
     "l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz",
 )
-SHOP_EVENTS = Table("events", "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string")
+SHOP_EVENTS = Table(
+    "events", "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string"
+)

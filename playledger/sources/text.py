@@ -107,7 +107,8 @@ def read_folder(
         return Text(lines, unreadable.union(skipped))
 
     # Spark's line reader drops a byte order mark, so it is put back where there was one.
-    marked = large_files.withColumn("marked", F.arrow_udf(_has_byte_order_mark, "boolean")("file_id"))
+    has_mark = F.arrow_udf(_has_byte_order_mark, "boolean")
+    marked = large_files.withColumn("marked", has_mark("file_id"))
     in_splits = spark.read.text(pattern, recursiveFileLookup=True).where(is_large)
     split = _numbered(in_splits, materialize(marked), until)
     return Text(lines.union(split.lines), unreadable.union(split.unreadable).union(skipped))
@@ -153,14 +154,17 @@ def _mirror(spark: SparkSession, source: str, target: str) -> None:
     copies = list(zip_longest(sorted({*earlier, *numbered}), sources))
     folders = [filesystem.qualified(spark, folder) for folder in (source, target)]
 
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rewrite(name: str, original: str | None) -> None:
         (store, source_root), (_, target_root) = map(FileSystem.from_uri, folders)
+        with store.open_output_stream(filesystem.join(target_root, name)) as part:
+            if original:
+                with store.open_input_stream(filesystem.join(source_root, original)) as text:
+                    copyfileobj(text, part)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, original in (copies[number] for number in batch["id"].to_pylist()):
-                with store.open_output_stream(filesystem.join(target_root, name)) as part:
-                    if original:
-                        with store.open_input_stream(filesystem.join(source_root, original)) as text:
-                            copyfileobj(text, part)
+            for number in batch["id"].to_pylist():
+                rewrite(*copies[number])
             yield batch
 
     tasks = spark.range(len(copies))

@@ -39,7 +39,7 @@ _BEGINNING, _END = -(2**63) + 1, 2**63 - 1
 
 @dataclass(frozen=True)
 class Delivery:
-    """The ``rows`` whose turn has come, copies together. No later one is due before ``frontier``."""
+    """The ``rows`` whose turn has come, with all their copies: those due before ``frontier``."""
 
     rows: DataFrame
     frontier: int
@@ -85,7 +85,7 @@ class EventTimeJob(LiveJob):
         due: Column | None = None,
         complete: Column | bool = True,
     ) -> list[Column]:
-        """A row's place in time, from microseconds. It is due when it happened unless told later."""
+        """A row's place in time, from microseconds. By default it is due when it happened."""
         fault = F.when(~(happened.isNotNull() & arrived.isNotNull() & complete), "incomplete")
         fault = fault.when(arrived - happened > self.delay // MICROSECOND, "late")
         due = happened if due is None else due
@@ -117,7 +117,10 @@ class EventTimeJob(LiveJob):
         return self
 
     def _progress(self) -> dict[str, int]:
-        """The ``frontier``, and the delivery ``rest_in`` that holds what is left of ``n_merged``."""
+        """The ``frontier``, and where the waiting rows are.
+
+        What is left of the first ``n_merged`` arrivals lies with the delivery number ``rest_in``.
+        """
         last = self.store.numbered(self.store.n_versions())
         return last.read_note() if last else {"frontier": _BEGINNING, "rest_in": 0, "n_merged": 0}
 

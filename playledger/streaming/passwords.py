@@ -61,6 +61,10 @@ class LiveRejectionRates(EventTimeJob):
     """Appends each channel's rejection rate for every sliding window, once that is complete."""
 
     inputs = (PASSWORD_ATTEMPTS,)
+    output_schema = (
+        "window_start timestamp_ntz, channel string, "
+        "n_attempts bigint, n_rejected bigint, reject_rate double"
+    )
 
     def held(self, attempts: DataFrame) -> DataFrame:
         timing = self.timing(micros(F.col("ts")), micros(F.col("received_at")))
@@ -68,11 +72,9 @@ class LiveRejectionRates(EventTimeJob):
 
     def deliver(self, delivery: Delivery) -> None:
         window = F.window(F.timestamp_micros(DUE), WINDOW_LENGTH, WINDOW_SLIDE).alias("window")
-        counts = (
-            delivery.rows.distinct()
-            .groupBy(window, "channel")
-            .agg(F.count("*").alias("n_attempts"), F.count_if(~F.col("is_valid")).alias("n_rejected"))
-        )
+        n_rejected = F.count_if(~F.col("is_valid")).alias("n_rejected")
+        groups = delivery.rows.distinct().groupBy(window, "channel")
+        counts = groups.agg(F.count("*").alias("n_attempts"), n_rejected)
         sums = (F.sum(name).alias(name) for name in ("n_attempts", "n_rejected"))
         both = counts.union(delivery.carried_over("open", counts))
         windows = steps.kept(delivery, both.groupBy("window", "channel").agg(*sums))
@@ -88,8 +90,7 @@ class LiveRejectionRates(EventTimeJob):
         delivery.version.write("windows", complete)
 
     def results(self) -> DataFrame:
-        counts = "n_attempts bigint, n_rejected bigint, reject_rate double"
-        return self.store.appended("windows", f"window_start timestamp_ntz, channel string, {counts}")
+        return self.store.appended("windows", self.output_schema)
 
 
 def live_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

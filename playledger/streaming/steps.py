@@ -50,7 +50,7 @@ def kept(delivery: Delivery, rows: DataFrame) -> DataFrame:
 
 
 def cut(delivery: Delivery, timeline: Timeline, stop: Column, inclusive: bool) -> Timeline:
-    """Add ``taken``: whether a row is before its key's first stop ever, or that one if inclusive."""
+    """Add ``taken``: whether a row is before its key's first stop, or is it if ``inclusive``."""
     state = KeyState(delivery, timeline, "closed", "closed boolean")
     stopping = delivery.rows.where(stop).select(*timeline.keys).distinct()
     state.store(stopping.withColumn("closed", F.lit(True)))
@@ -125,7 +125,8 @@ def ended_bursts(
     counted = timeline.scan(
         _before=previous(time), _after=upcoming(time), **{n: total(v) for n, v in sums.items()}
     )
-    opens, closes = ~holds(time - F.col("_before") <= gap_us), ~holds(F.col("_after") - time <= gap_us)
+    opens = ~holds(time - F.col("_before") <= gap_us)
+    closes = ~holds(F.col("_after") - time <= gap_us)
     ends = counted.where(opens | closes).scan(
         _opened=previous(F.when(opens, time)), _earlier=previous(F.when(closes, F.struct(*sums)))
     )
@@ -140,7 +141,8 @@ def ended_bursts(
     )
     bursts = kept(delivery, bursts)
     if delivery.version.number > 1:
-        bursts = kept(delivery, _stitched(delivery.carried_over("open", bursts), bursts, keys, sums))
+        still_open = delivery.carried_over("open", bursts)
+        bursts = kept(delivery, _stitched(still_open, bursts, keys, sums))
     delivery.version.write("open", bursts.where(F.col("_fires") >= delivery.frontier))
     return bursts.where(F.col("_fires") < delivery.frontier).drop("_first", "_fires", "_leads")
 

@@ -308,4 +308,6 @@ def saved_score_audit(data_dir: str) -> Iterator[dict]:
         # Even single rows earn more than five times the square of their number.
         is_hopeless = board["score"] < 5 * board["lines_total"] ** 2
         earnable = None if is_hopeless else possible[board["lines_total"]]
-        yield saved | {"verdict": score_verdict(board["score"], earnable) if earnable else "too_low"}
+        yield saved | {
+            "verdict": score_verdict(board["score"], earnable) if earnable else "too_low"
+        }

@@ -68,14 +68,22 @@ def test_long_keys_fold_like_a_plain_loop(spark, monkeypatch, slice_rows, scale)
     dice, limit = Random(8), 20 * scale
     keys = [1] * 900 + [2] * 280 + [dice.randrange(3, 40) for _ in range(300)]
     made = [
-        (key, n, dice.randrange(-3, 4) * scale, dice.choice([2, 9, 20]) * scale, dice.random() < 0.02)
+        (
+            key,
+            n,
+            dice.randrange(-3, 4) * scale,
+            dice.choice([2, 9, 20]) * scale,
+            dice.random() < 0.02,
+        )
         for n, key in enumerate(keys)
     ]
     balances, timers, fired = dict.fromkeys(keys, (0, 0, 0)), dict.fromkeys(keys, 0), {}
     for key, n, amount, threshold, resets in made:
         balance, n_applied, n_refused = balances[key]
         is_allowed = -scale <= balance + amount <= limit
-        balances[key] = balance + amount * is_allowed, n_applied + is_allowed, n_refused + (not is_allowed)
+        balances[key] = (
+            balance + amount * is_allowed, n_applied + is_allowed, n_refused + (not is_allowed)
+        )
         timers[key] = 0 if resets else timers[key] + max(amount, 0)
         if timers[key] >= threshold:
             fired[n], timers[key] = timers[key], 0
@@ -83,10 +91,16 @@ def test_long_keys_fold_like_a_plain_loop(spark, monkeypatch, slice_rows, scale)
     rows = spark.createDataFrame(made, "key int, id int, amount int, threshold int, resets boolean")
     timeline = Timeline.of(rows, ["key"], ["id"], slice_rows=slice_rows)
     amount, threshold, resets = map(F.col, rows.columns[2:])
-    assert {r[0]: r[1:] for r in bounded_balance(timeline, amount, 0, -scale, limit).collect()} == balances
+    assert {
+        r[0]: r[1:] for r in bounded_balance(timeline, amount, 0, -scale, limit).collect()
+    } == balances
     steps = run_timer(timeline, amount, threshold, limit, resets, keep=["id"]).collect()
     assert {step.id: step.fired_with for step in steps if step.fired_with} == fired
-    assert sorted((s.key, s.residual) for s in steps if s.residual is not None) == sorted(timers.items())
+    assert (
+        sorted(
+            (s.key, s.residual) for s in steps if s.residual is not None
+        ) == sorted(timers.items())
+    )
 
 
 def test_a_key_with_a_third_of_the_rows_and_one_timestamp_is_cut_evenly(spark):

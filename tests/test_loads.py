@@ -61,7 +61,9 @@ def rows_shuffled(spark, action):
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+    stages = {
+        s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds
+    }
     # Spark soon forgets the stages that it skipped.
     ran = filter(tracker.getStageInfo, stages)
     return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)

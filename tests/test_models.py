@@ -216,7 +216,11 @@ def test_the_exact_columns_of_the_player_models(spark, odd_rows, odd_dir):
         if sum(presses):
             mixes.append((player_id, sum(presses), *(count / sum(presses) for count in presses)))
     predictions = next_event.next_event_predictions(spark, odd_dir)
-    assert sorted(predictions.select("event_id", "held_out", "next_type").collect()) == sorted(successions)
+    assert (
+        sorted(
+            predictions.select("event_id", "held_out", "next_type").collect()
+        ) == sorted(successions)
+    )
     shares = "side_share", "rotate_share", "soft_share", "hard_share"
     found = styles.play_styles(spark, odd_dir).select("player_id", "n_inputs", *shares)
     assert sorted(found.collect()) == sorted(mixes)
@@ -225,14 +229,22 @@ def test_the_exact_columns_of_the_player_models(spark, odd_rows, odd_dir):
 def test_the_exact_columns_of_the_prompt_and_board_models(spark, odd_rows, odd_dir):
     verdicts = sql_rows(odd_dir, password_sql.ATTEMPT_VERDICTS)
     invalid, rejections = {row["attempt_id"] for row in verdicts if not row["is_valid"]}, []
-    for prompt_id, tries in sequences(odd_rows[t.PASSWORD_ATTEMPTS], "prompt_id", "ts", "attempt_id"):
+    for prompt_id, tries in sequences(
+        odd_rows[t.PASSWORD_ATTEMPTS], "prompt_id", "ts", "attempt_id"
+    ):
         ids = [attempt["attempt_id"] for attempt in tries]
-        rejections += [(n, is_held_out(prompt_id), n == ids[-1]) for n in takewhile(invalid.__contains__, ids)]
-    risks = abandonment.abandonment_risks(spark, odd_dir).select("attempt_id", "held_out", "gave_up")
+        rejections += [
+            (n, is_held_out(prompt_id), n == ids[-1]) for n in takewhile(invalid.__contains__, ids)
+        ]
+    risks = abandonment.abandonment_risks(spark, odd_dir).select(
+        "attempt_id", "held_out", "gave_up"
+    )
     assert sorted(risks.collect()) == sorted(rejections)
 
     folds = topout.topout_risks(spark, odd_dir).select("board_id", "held_out")
-    assert sorted(folds.collect()) == [(b["board_id"], is_held_out(b["board_id"])) for b in odd_rows[t.BOARDS]]
+    assert sorted(folds.collect()) == [
+        (b["board_id"], is_held_out(b["board_id"])) for b in odd_rows[t.BOARDS]
+    ]
 
 
 @pytest.mark.parametrize(

@@ -102,14 +102,23 @@ def calendar(spark):
     cells = {(dice.randrange(500), dice.randrange(100)) for _ in range(1500)}
     cells |= {(pos, lane) for pos in FULL_DAYS for lane in range(100)}
     rows = [(1, *cell, "X") for cell in [*cells, (0, 0), (500, 0), (3, 100)]]
-    return cells, materialize(spark.createDataFrame(rows, "board_id int, pos int, lane int, mark string"))
+    return (
+        cells,
+        materialize(spark.createDataFrame(rows, "board_id int, pos int, lane int, mark string")),
+    )
 
 
 def test_claims_on_a_large_grid_match_brute_force(spark, calendar):
     (cells, occupied), dice = calendar, Random(6)
     shapes = [[[1]], [[1] * 70], [[1]] * 65, [[1, 0, 1], [1, 1, 1]]]
     rows = [
-        (n, dice.choice([1, 1, 2]), dice.choice(shapes), dice.randrange(-70, 502), dice.randrange(-2, 101))
+        (
+            n,
+            dice.choice([1, 1, 2]),
+            dice.choice(shapes),
+            dice.randrange(-70, 502),
+            dice.randrange(-2, 101),
+        )
         for n in range(600)
     ]
 
@@ -130,7 +139,9 @@ def test_claims_on_a_large_grid_match_brute_force(spark, calendar):
         return dict(operator(*inputs).select("claim_id", column).collect())
 
     assert answers(slots.check_claims, "ok") == {n: shift == 0 for n, shift in shifts.items()}
-    assert answers(slots.first_fit, "lane_shift") == answers(slots.answer_claims, "lane_shift") == shifts
+    assert answers(slots.first_fit, "lane_shift") == answers(
+        slots.answer_claims, "lane_shift"
+    ) == shifts
     assert answers(slots.next_blocker, "slack") == slacks
     assert answers(slots.answer_claims, "slack") == dict.fromkeys(shifts) | slacks
 
@@ -142,7 +153,9 @@ def test_rows_of_a_large_grid_match_brute_force(spark, calendar):
 
     moved = slots.evict_and_compact(occupied, "board_id", LARGE).select("old_pos", "lane", "pos")
     survivors = (cell for cell in sorted(cells) if cell[0] not in FULL_DAYS)
-    assert sorted(moved.collect()) == [(p, n, p + sum(f > p for f in FULL_DAYS)) for p, n in survivors]
+    assert sorted(moved.collect()) == [
+        (p, n, p + sum(f > p for f in FULL_DAYS)) for p, n in survivors
+    ]
 
     dense = slots.densify(grids, occupied, "board_id", {"mark": "."}, LARGE)
     assert dense.distinct().count() == dense.count() == 2 * 500 * 100

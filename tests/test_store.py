@@ -41,7 +41,9 @@ def test_a_label_cannot_reach_outside_its_store(spark, tmp_path):
 def test_a_keyed_table_gives_each_keys_newest_row_across_combined_tables(spark, tmp_path):
     store, held = Store(spark, str(tmp_path)), {}
     table = KeyedTable("rows", "key int, value string", ["key"], fan_in=3)
-    loads = [{1: "a", 2: "b"}, {1: None}, {3: "c"}, {}, {2: "d"}, {3: "e"}, {1: "f"}, {4: "g"}, {}, {}]
+    loads = [
+        {1: "a", 2: "b"}, {1: None}, {3: "c"}, {}, {2: "d"}, {3: "e"}, {1: "f"}, {4: "g"}, {}, {}
+    ]
     for changes in loads:
         with store.publish() as version:
             table.merge(store, version, spark.createDataFrame(changes.items(), table.schema))
@@ -57,7 +59,9 @@ def test_publishing_lists_few_of_the_earlier_versions(spark, tmp_path, monkeypat
     for number in range(100):
         with store.publish(f"batch-{number}"):
             assert store.n_versions() == number
-    monkeypatch.setattr(filesystem, "matching_names", lambda *a: listed.extend(names(*a)) or names(*a))
+    monkeypatch.setattr(
+        filesystem, "matching_names", lambda *a: listed.extend(names(*a)) or names(*a)
+    )
     assert store.holds("batch-50") and not store.holds("batch-100")
     with store.publish("batch-100") as version:
         assert version.number == 101

@@ -132,7 +132,7 @@ def test_deliveries_restarts_and_a_repeated_batch(request, interrupted_jobs, odd
 
 @pytest.fixture(scope="module")
 def stopped_backfills(request, spark, odd_rows, odd_dir, tmp_path_factory):
-    """Backfills that were stopped inside their second delivery, and then just before their third."""
+    """Backfills stopped inside their second delivery, and again just before their third."""
     root = tmp_path_factory.mktemp("backfills")
 
     def run(session, job_type):
@@ -229,7 +229,9 @@ def readings(spark, tmp_path):
         yield table.stream(spark, str(tmp_path / "in")), ["site", "meter"], ["at"]
 
 
-@pytest.mark.parametrize(("inclusive", "passed"), [(False, ["on", "on"]), (True, ["on", "on", "trip"])])
+@pytest.mark.parametrize(
+    ("inclusive", "passed"), [(False, ["on", "on"]), (True, ["on", "on", "trip"])]
+)
 def test_any_stream_can_be_cut(readings, tmp_path, inclusive, passed):
     stop, output = F.col("signal") == "trip", str(tmp_path / "out")
     job = operators.stream_take_until(*readings, stop, output, inclusive).finish()
@@ -238,7 +240,9 @@ def test_any_stream_can_be_cut(readings, tmp_path, inclusive, passed):
 
 
 def test_any_stream_can_accrue(readings, tmp_path):
-    rules = Scheme({1: 5, 2: 20}, tier_size=2), F.col("signal") == "trip", F.col("signal") == "clear"
+    rules = (
+        Scheme({1: 5, 2: 20}, tier_size=2), F.col("signal") == "trip", F.col("signal") == "clear"
+    )
     job = operators.stream_accrual(*readings, F.col("amount"), *rules, str(tmp_path / "out"))
     totals = job.finish().results().where("meter = 1").sort("at")
     assert totals.select("counted", "total_units", "points", "tier").collect() == [
@@ -252,7 +256,9 @@ def test_any_stream_can_accrue(readings, tmp_path):
 
 def test_any_stream_can_time_out(readings, tmp_path):
     job = operators.stream_idle_timeouts(*readings, timedelta(minutes=1), str(tmp_path / "out"))
-    fired = [(row.meter, row.fired_at.minute, row.n_events) for row in job.finish().results().collect()]
+    fired = [
+        (row.meter, row.fired_at.minute, row.n_events) for row in job.finish().results().collect()
+    ]
     assert sorted(fired) == [(1, 3, 3), (1, 11, 2), (2, 1, 1)]
 
 

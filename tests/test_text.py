@@ -64,8 +64,12 @@ def test_every_file_is_read_or_reported(spark, tmp_path, max_whole_bytes):
     def uri(name):
         return (tmp_path / name).as_uri().replace("://", ":")
 
-    assert sorted(lines.collect()) == [(f"file:{tmp_path}/_day=1/f.txt", 0, "x"), (uri("a.txt"), 0, "x")]
-    assert dict(unreadable.collect()) == {uri(n): why for n, why in (aside | {"_old": "hidden"}).items()}
+    assert sorted(lines.collect()) == [
+        (f"file:{tmp_path}/_day=1/f.txt", 0, "x"), (uri("a.txt"), 0, "x")
+    ]
+    assert dict(unreadable.collect()) == {
+        uri(n): why for n, why in (aside | {"_old": "hidden"}).items()
+    }
 
 
 def test_a_rerun_replaces_the_exported_lines_for_a_plain_reader(spark, tmp_path):

@@ -71,7 +71,9 @@ def test_earnable_scores_equal_an_enumeration_far_beyond_the_table(spark):
             wanted = brute_force.score_verdict(score, possible)
             cases.append({"n_rows": n_rows, "score": score, "wanted": wanted})
     found = score_verdict(F.col("score"), F.col("n_rows"))
-    assert spark.createDataFrame(pa.Table.from_pylist(cases)).where(found != F.col("wanted")).isEmpty()
+    assert spark.createDataFrame(pa.Table.from_pylist(cases)).where(
+        found != F.col("wanted")
+    ).isEmpty()
 
 
 def test_a_wait_that_never_ends_is_a_drought_too(spark, tmp_path):
@@ -86,7 +88,9 @@ def test_a_fair_dealer_has_the_expected_droughts_and_a_bag_has_none(spark, tmp_p
         return piece_droughts(spark, data_dir).agg(F.avg("drought_share")).first()[0]
 
     dice, kinds = Random(1), list(SHAPES)
-    assert mean_share("fair", lambda: dice.choices(kinds, k=35)) == pytest.approx((6 / 7) ** 20, rel=0.06)
+    assert mean_share("fair", lambda: dice.choices(kinds, k=35)) == pytest.approx(
+        (6 / 7) ** 20, rel=0.06
+    )
     assert mean_share("bag", lambda: [k for _ in range(5) for k in dice.sample(kinds, 7)]) == 0
 
 
@@ -95,7 +99,9 @@ def test_how_the_games_of_each_release_end(spark, tmp_path):
         return {"event_type": event_type, "app_version": release}
 
     double = {"event_type": "lock", "cleared": 2}
-    first = [double, opening("start", "a"), double, "game_over", double, opening("restart", "a"), "quit"]
+    first = [
+        double, opening("start", "a"), double, "game_over", double, opening("restart", "a"), "quit"
+    ]
     second = [opening("start", "a"), opening("restart", "a"), double, opening("start", "b")]
     health = release_health(spark, with_events(tmp_path, first, second))
     assert sorted(health.collect()) == [("a", 4, 150, 1, 1, 1, 1, 0.25), ("b", 1, 0, 0, 0, 0, 1, 1)]
