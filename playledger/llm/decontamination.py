@@ -128,8 +128,9 @@ def find_contamination(
     - ``contaminated``: there are hits, and they make at least ``min_percent`` of the words.
 
     Rows are judged by their text alone, so repeated rows and null ids are like any other. Null
-    and empty texts have no words and are clean. Repeated items count once, items without words
-    match nothing, and an item without an id causes hits but is not listed.
+    and empty texts have no words and are clean, and long ones are scanned whole. Input columns
+    with the names above are replaced, and an empty table gives no rows. Repeated items count once,
+    items without words match nothing, and an item without an id causes hits but is not listed.
 
     One automaton holds about ``max_automaton_bytes`` of windows, and takes some 50 times that in
     memory. A larger benchmark is dealt over several, at one scan each, with the same result.

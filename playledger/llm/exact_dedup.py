@@ -96,8 +96,9 @@ def _counted(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DigestIndex:
-    """How many live documents have each text. Methods take rows from `with_digest`.
+    """How many live documents have each text.
 
+    Methods take rows from `with_digest`, best stored ones, because they may be read twice.
     An index never changes: `insert` and `delete` return a new one.
     """
 
@@ -184,8 +185,8 @@ def find_exact_duplicates(docs: DataFrame, bucket_digests: int = BUCKET_DIGESTS)
     their texts shuffled, and these are compared in full, so no group rests on a hash alone.
 
     Null and empty texts are equal. Rows that share an id count once (see `one_row_per_id`). A row
-    with a null id cannot be referred to, so it is kept, as a group of its own. Other columns
-    are ignored, and an empty table gives no rows.
+    with a null id cannot be referred to, so it is kept, as a group of its own. Long texts are
+    compared whole, other columns are ignored, and an empty table gives no rows.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"))
     with workspace(docs.sparkSession) as stored:

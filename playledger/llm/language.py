@@ -90,7 +90,8 @@ class LanguageModel:
 
         Null texts and those without a letter are `UNDETERMINED`, with score 0, and rejected. So
         is every text if no language was learned. Rows are judged by their text alone, so repeated
-        rows and null ids are like any other. An empty table gives no rows.
+        rows and null ids are like any other. Long texts are scored whole, input columns with the
+        names above are replaced, and an empty table gives no rows.
         """
         best = F.array_position("entropies", F.array_min("entropies")).cast("int") - 1
         best = F.when(_has_letter(), best)

@@ -192,7 +192,7 @@ def find_near_duplicates(
 
     Texts without words link only to identical ones, and null equals empty. Rows that share an
     id count once (see `one_row_per_id`). A row with a null id has no links and a null class.
-    Other columns are ignored, and an empty table gives no rows.
+    Long texts are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"))
     named = docs.dropna(subset="doc_id")

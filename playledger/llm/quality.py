@@ -2,7 +2,7 @@
 
 A document's *strength* is a weighted sum of its `FEATURES`, and one document is preferred to
 another with the chance ``sigmoid(strength - other strength)``. Preferences fix no zero point, so
-the bar for keeping a document is set afterwards, as a quantile of strengths.
+the bar for keeping a document is set afterwards, as a quantile of the whole corpus's strengths.
 """
 
 from dataclasses import dataclass, replace
@@ -39,6 +39,12 @@ def with_features(docs: DataFrame) -> DataFrame:
     return annotate(docs, features, "features array<float>")
 
 
+def _bars(strengths: np.ndarray) -> np.ndarray:
+    """A bar below, between and above sorted strengths."""
+    between = (strengths[1:] + strengths[:-1]) / 2
+    return np.concatenate([strengths[:1] - 1, between, strengths[-1:] + 1])
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """The ``weight`` of each ``feature``, and the strength ``bar`` from which documents are kept.
@@ -62,28 +68,48 @@ class QualityModel:
         weights = enumerate(self.table["weight"].to_pylist())
         return sum(F.col("features")[place] * weight for place, weight in weights)
 
+    def _histogram(self, measured: DataFrame, *conditions: Column) -> list[np.ndarray]:
+        """The strengths that occur, in order, and per condition the rows below each and in all.
+
+        Features are bounded and so are strengths, which are counted in steps of 0.001.
+        """
+        step = ((F.floor(self._strength() / _STRENGTH_STEP) + 0.5) * _STRENGTH_STEP).alias("step")
+        counted = measured.groupBy(step).agg(*map(F.count_if, conditions)).dropna(subset="step")
+        strengths, *counts = (c.to_numpy() for c in counted.toArrow().sort_by("step").columns)
+        return [strengths, *(np.append(0, each.cumsum()) for each in counts)]
+
     def rejecting(self, share: float, measured: DataFrame) -> Self:
         """The model with its bar at the quantile ``share`` of the strengths of all these rows.
 
         The bar lies midway between the last row rejected and the first one kept. Rows that tie
-        with the quantile are kept. Strengths are bounded, and are counted in steps of 0.001.
+        with the quantile are kept.
         """
-        step = F.floor(self._strength() / _STRENGTH_STEP).alias("step")
-        histogram = measured.select(step).dropna().groupBy("step").count().toArrow().sort_by("step")
-        if not len(histogram):
+        strengths, n_below = self._histogram(measured, F.lit(True))
+        if not len(strengths):
             return self
-        middles = (histogram["step"].to_numpy() + 0.5) * _STRENGTH_STEP
-        n_up_to = histogram["count"].to_numpy().cumsum()
-        n_steps_rejected = np.searchsorted(n_up_to, round(share * n_up_to[-1]), "right")
-        fenced = [middles[0] - 2, *middles, middles[-1] + 2]
-        return replace(self, bar=float(np.mean(fenced[n_steps_rejected : n_steps_rejected + 2])))
+        cut = np.searchsorted(n_below, round(share * n_below[-1]), "right") - 1
+        return replace(self, bar=float(_bars(strengths)[cut]))
+
+    def share_to_reject(self, graded: DataFrame) -> float:
+        """The quantile of all rows that best parts those whose ``quality`` is 0 from better ones.
+
+        Of equally good ones it is that in the middle, and it is 0 without labels of both kinds.
+        """
+        kinds = F.lit(True), F.col("quality") <= 0, F.col("quality") > 0
+        strengths, n_below, unfit, fit = self._histogram(graded, *kinds)
+        if not (unfit[-1] and fit[-1]):
+            return 0.0
+        bars, best = _bars(strengths), np.flatnonzero(unfit - fit == (unfit - fit).max())
+        middle = best[np.abs(bars[best] - bars[best[[0, -1]]].mean()).argmin()]
+        return float(n_below[middle] / n_below[-1])
 
     def score(self, measured: DataFrame, score_at_bar: float = 0.5) -> DataFrame:
         """Add ``strength``, a ``score`` from 0 to 1 that rises with it, and ``predicted``.
 
         A document at the bar scores ``score_at_bar``, and from there on ``predicted`` is 1. A null
         or blank text has no strength and scores 0. Rows are judged by their text alone, so
-        repeated rows and null ids are like any other. An empty table gives no rows.
+        repeated rows and null ids are like any other. Long texts are measured whole, input
+        columns with the names above are replaced, and an empty table gives no rows.
         """
         logit = F.col("strength") - self.bar + log(score_at_bar / (1 - score_at_bar))
         return (
@@ -153,13 +179,15 @@ def train_quality(
 ) -> QualityModel:
     """Learn from ``labels`` of ``doc_id, quality``, where 0 is unfit and more is better.
 
-    The bar rejects as large a share of all labelled documents as the labels do. Labels with a
-    null id or value are ignored, and of conflicting ones the highest counts. If no two labels
-    differ, every document with a text is kept.
+    The bar is the quantile of all documents, labelled or not, that agrees best with the labels.
+    Labels with a null id or value are ignored, and of conflicting ones the highest counts. If no
+    two labels differ, every document with a text is kept.
     """
     known = labels.select("doc_id", "quality").dropna().groupBy("doc_id").max("quality")
-    texts = measured.select("doc_id", "features").dropna()
-    with staged(texts.join(known.toDF("doc_id", "quality"), "doc_id")) as graded:
-        model = fit_preferences(graded, preferences_from(graded), max_pairs)
-        unfit = graded.agg(F.avg((F.col("quality") <= 0).cast("int"))).first()[0]
-        return model if unfit in (None, 1) else model.rejecting(unfit, graded)
+    texts = measured.select("doc_id", "features").dropna(subset="features")
+    # Labels grow with the corpus but compress so well that Spark would broadcast them.
+    both = texts.join(known.toDF("doc_id", "quality").hint("merge"), "doc_id", "left")
+    with staged(both) as graded:
+        labelled = graded.dropna(subset="quality")
+        model = fit_preferences(labelled, preferences_from(labelled), max_pairs)
+        return model.rejecting(model.share_to_reject(graded), graded)

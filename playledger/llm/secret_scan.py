@@ -1,4 +1,4 @@
-"""Finding and masking credentials in texts.
+"""Finding credentials in texts.
 
 Three patterns report what merely looks like a secret. Beyond them, every long run of base64 or
 hexadecimal digits is decoded, and is reported only if its structure confirms it.
@@ -12,10 +12,8 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from playledger.llm.corpus import whole_text
 from playledger.llm.key_formats import from_base64, is_signed_token, private_key
 from playledger.llm.tasks import annotate
 
@@ -121,7 +119,7 @@ def _scan(texts: list[bytes]) -> list[list[list[Secret]]]:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """Add ``secrets``: each finding's ``kind``, ``start`` and ``end`` in code points, by start.
+    """Add ``secrets``: each finding's ``kind``, ``start`` and ``end`` in code points.
 
     These kinds rest on a pattern alone, and cover its whole match:
 
@@ -131,30 +129,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     The `CONFIRMED_KINDS` were decoded and parsed: private keys whose nested lengths all agree,
     tokens whose header fits their signature, and encoded text that holds a secret in turn.
-    Findings of different kinds may overlap.
+    Findings of different kinds may overlap. They are sorted by start, and ties by kind as listed.
 
     Rows are judged by their text alone, so repeated rows and null ids are like any other. Null
-    and empty texts have no findings. Other columns are kept, and an empty table gives no rows.
+    and empty texts have no findings, and long ones are scanned whole. An input column ``secrets``
+    is replaced, others are kept, and an empty table gives no rows.
     """
     return annotate(docs, _scan, _SECRETS)
-
-
-def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """`find_secrets`, with each stretch of ``text`` that findings cover replaced by ``mask``."""
-    text = whole_text()
-
-    def state(done: Column, read: Column) -> Column:
-        return F.struct(done.alias("done"), read.cast("int").alias("read"))
-
-    def skip(before: Column, secret: Column) -> Column:
-        gap = secret["start"].cast("int") - before["read"]
-        masked = F.concat(before["done"], text.substr(before["read"] + 1, gap), F.lit(mask))
-        done = F.when(gap >= 0, masked).otherwise(before["done"])
-        return state(done, F.greatest(before["read"], secret["end"]))
-
-    def finish(last: Column) -> Column:
-        return F.concat(last["done"], F.substr(text, last["read"] + 1))
-
-    redacted = F.aggregate("secrets", state(F.lit(""), F.lit(0)), skip, finish)
-    changed = F.when(F.size("secrets") > 0, redacted).otherwise(F.col("text"))
-    return find_secrets(docs).withColumn("text", changed)

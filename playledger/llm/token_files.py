@@ -123,8 +123,8 @@ def write_tokens(
     A shard ends with its task, or with the document that brings it to ``shard_ids`` ids.
 
     Every row is written, repeated ones too. Null ids come first, and rows that share an id are
-    in the order of their texts' hashes. A null or empty text is ``end_id`` alone. Other columns
-    are not stored, and an empty table gives a manifest without shards.
+    in the order of their texts' hashes. A null or empty text is ``end_id`` alone, and a long one
+    is stored whole. Other columns are ignored, and an empty table gives a manifest without shards.
     """
     spark = docs.sparkSession
     tokenize, fields = tokenizing(spark, tokenizer_path, end_id), arrow_schema(_SHARDS)

@@ -119,7 +119,8 @@ class ToxicityModel:
         that reaches it only as a whole.
 
         Null and empty texts have no sentences and score 0. Rows are judged by their text alone,
-        so repeated rows and null ids are like any other. An empty table gives no rows.
+        so repeated rows and null ids are like any other. Long texts are scored whole, input
+        columns with the names above are replaced, and an empty table gives no rows.
         """
         scored = annotate(docs, lambda texts: self._scores(texts, threshold), _SCORES)
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

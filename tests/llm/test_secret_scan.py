@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from playledger.llm import queries
 from playledger.llm.corpus import DOCUMENTS
-from playledger.llm.secret_scan import PATTERN_KINDS, find_secrets, redact_secrets, secrets_in
+from playledger.llm.secret_scan import PATTERN_KINDS, find_secrets, secrets_in
 from tests.llm.made_up import ODD_TEXTS, table, very_long, with_clashes
 from tests.support.files import read_rows
 
@@ -136,12 +136,6 @@ def test_odd_rows(spark, dice):
     assert find_secrets(table(spark, [])).isEmpty()
 
 
-def test_overlapping_findings_are_masked_once(spark):
-    texts = [f"é token = '{'0a' * 10}-x' and {'f' * 16}", "clean", None]
-    redacted = redact_secrets(table(spark, enumerate(texts)), "#").sort("doc_id").collect()
-    assert [row.text for row in redacted] == ["é #' and #", "clean", None]
-
-
 def test_the_query_matches_the_plain_patterns(spark, medium):
     expected = []
     for doc in read_rows(medium, DOCUMENTS):
