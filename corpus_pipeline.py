@@ -20,7 +20,6 @@ from playledger.llm.packing import pack, pieces_of
 from playledger.llm.quality import train_quality, with_features
 from playledger.llm.queries import PACKED_END_ID, VOCABULARY, training_labels
 from playledger.llm.tokens import tokenizer_file
-from playledger.plans.skew import broadcast_if_few
 from playledger.settings import session_builder
 from playledger.sources import filesystem
 from playledger.sources.scratch import scratch_folder
@@ -38,10 +37,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Null and blank texts are always dropped, and nothing else is if there is nothing to learn
     from. Repeated rows and rows with a null id are judged like any other.
     """
-    labels, boxed = training_labels(spark, sf_dir), _boxed(docs)
-    labelled = boxed.join(broadcast_if_few(labels.select("doc_id")), "doc_id", "left_semi")
-    model = train_quality(with_features(labelled), labels)
-    return model.score(with_features(boxed)).where(F.col("predicted") == 1).select("row.*")
+    measured = with_features(_boxed(docs))
+    model = train_quality(measured, training_labels(spark, sf_dir))
+    return model.score(measured).where(F.col("predicted") == 1).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
