@@ -10,6 +10,7 @@ from playledger.functions.text import RULE_WIDTH, fill, rule_line
 from playledger.plans.skew import spread_join
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def assign_uniform(
@@ -29,9 +30,11 @@ def lookup_default(
 ) -> DataFrame:
     """Add the columns of a table with unique keys; misses and nulls take the ``defaults``.
 
-    The table is broadcast only if it is counted as small, and joined by shuffle otherwise.
+    The table is broadcast only if its rows and bytes are few, and joined by shuffle otherwise.
     """
-    if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    sizes = F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    n_rows, n_bytes = lookup.limit(max_broadcast_rows + 1).agg(*sizes).first()
+    if n_rows <= max_broadcast_rows and (n_bytes or 0) <= MAX_BROADCAST_BYTES:
         joined = rows.join(F.broadcast(lookup), list(on), "left")
     else:
         joined = spread_join(rows, lookup, on)

@@ -196,8 +196,8 @@ def complete_groups(grids: DataFrame, slots: DataFrame, key: str, grid: Grid = B
 def evict_and_compact(slots: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
     """Remove complete positions and close those gaps; ``old_pos`` says where a cell was."""
     full = grid.full_positions(F.col("lanes")).alias("_full")
-    cells, pos = within(slots, grid).distinct().repartition(key), F.col("pos")
-    marked = join_contents(cells, pack_lanes(cells, key, grid).select(key, full), key)
+    cells, pos = within(slots, grid).distinct(), F.col("pos")
+    marked = join_contents(cells, pack_lanes(slots, key, grid).select(key, full), key)
     survivors = marked.where(~grid.is_among(pos, F.col("_full")))
     moves = {"pos": grid.compacted_pos(pos, F.col("_full")), "old_pos": pos}
     return survivors.withColumns(moves).select(*slots.columns, "old_pos")

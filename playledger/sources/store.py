@@ -190,7 +190,7 @@ class KeyedTable:
             parts = among.select(self._part()).distinct().take(_MAX_PARTS_PICKED + 1)
             if len(parts) <= _MAX_PARTS_PICKED:
                 stored = stored.where(f"_part IN ({', '.join(str(p) for p, in [(-1,), *parts])})")
-        return stored.join(among, among.columns, "left_semi").select(*stored.columns)
+        return stored.join(among.distinct(), among.columns, "left_semi").select(*stored.columns)
 
     def read(
         self, store: Store, among: DataFrame | None = None, pending: Version | None = None

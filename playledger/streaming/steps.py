@@ -29,7 +29,7 @@ class KeyState:
 
     def attach(self, timeline: Timeline) -> Timeline:
         """Add the fields as the struct ``_carried``, which is null for a new key."""
-        delivered = self._delivery.rows.select(*self._keys).distinct()
+        delivered = self._delivery.rows.select(*self._keys)
         state = self._table.read(self._delivery.store, among=delivered)
         fields = F.struct(*state.drop(*self._keys).columns)
         return timeline.attach(state.select(*self._keys, fields.alias("_carried")))
@@ -50,7 +50,10 @@ def kept(delivery: Delivery, rows: DataFrame) -> DataFrame:
 
 
 def cut(delivery: Delivery, timeline: Timeline, stop: Column, inclusive: bool) -> Timeline:
-    """Add ``taken``: whether a row is before its key's first stop, or is it if ``inclusive``."""
+    """Add ``taken``: whether a row is before its key's first stop, or is it if ``inclusive``.
+
+    ``stop`` is a condition on a row as it arrived.
+    """
     state = KeyState(delivery, timeline, "closed", "closed boolean")
     stopping = delivery.rows.where(stop).select(*timeline.keys).distinct()
     state.store(stopping.withColumn("closed", F.lit(True)))

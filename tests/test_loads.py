@@ -1,7 +1,6 @@
-"""Cutting a log into loads."""
+"""Cutting a log into loads, and what a load costs."""
 
 import os
-import uuid
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -13,6 +12,7 @@ from playledger.sources.store import Store
 from playledger.sources.tables import CONSOLE_LINES, PIECE_KINDS
 from playledger.streaming.ingest import EventIngest
 from tests.support.compare import records
+from tests.support.event_log import shuffling_of
 from tests.support.files import write_rows
 
 MONDAY = datetime(2025, 3, 3)
@@ -53,22 +53,6 @@ def made_up_log(spark, first, end):
     )
 
 
-def rows_shuffled(spark, action):
-    """The rows that the stages of an action write to shuffles."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setJobGroup(group, "measured")
-    action()
-    context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {
-        s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds
-    }
-    # Spark soon forgets the stages that it skipped.
-    ran = filter(tracker.getStageInfo, stages)
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
-
-
 @pytest.mark.parametrize("job", ["scores", "passwords", "ingest"])
 def test_a_load_shuffles_no_more_after_ten_times_the_history(spark, odd_dir, tmp_path, job):
     def cost_after(n_stored):
@@ -80,7 +64,8 @@ def test_a_load_shuffles_no_more_after_ten_times_the_history(spark, odd_dir, tmp
             "ingest": lambda _store, _week, rows: loader.load(rows),
         }[job]
         apply(store, date(2025, 3, 3), made_up_log(spark, 40_000 - n_stored, 40_000))
-        load = made_up_log(spark, 39_990, 40_100)
-        return rows_shuffled(spark, lambda: apply(store, date(2025, 3, 10), load))
+        load, log = made_up_log(spark, 39_990, 40_100), tmp_path / f"log-{n_stored}"
+        tasks = shuffling_of(spark, log, lambda: apply(store, date(2025, 3, 10), load))
+        return sum(task.rows_written for task in tasks)
 
     assert 0 < cost_after(40_000) <= 1.1 * cost_after(4_000)

@@ -22,6 +22,7 @@ from playledger.streaming.event_time import EventTimeJob
 from playledger.streaming.ordered import OrderedJob
 from tests.support import brute_force
 from tests.support.compare import assert_rows, records, sql_rows
+from tests.support.event_log import shuffling_of
 from tests.support.files import write_rows, write_tables
 from tests.support.sessions import CONDITIONS, started_together
 
@@ -217,6 +218,23 @@ def test_a_gap_of_exactly_800_ms_joins_across_slices_and_deliveries(spark, tmp_p
     ]
 
 
+def test_no_task_gets_all_bursts_of_a_player_with_a_third_of_the_events(spark, tmp_path):
+    spark.range(30_000).selectExpr(
+        "id AS event_id",
+        "if(id % 3 = 0, -1, id % 500) AS player_id",
+        "TIMESTAMP_NTZ '2025-03-03' + id * INTERVAL 1 SECOND AS ts",
+        "ts AS received_at",
+    ).write.parquet(GAME_EVENTS.path(tmp_path))
+    layout = {settings.SLICE_ROWS: 500, "spark.sql.adaptive.coalescePartitions.enabled": False}
+
+    def replay():
+        assert games.live_idle_timeouts(spark, str(tmp_path)).count() == 30_000
+
+    with settings.overridden(spark, layout):
+        tasks = shuffling_of(spark, tmp_path / "log", replay)
+    assert 0 < max(task.rows_read for task in tasks) < 5_000
+
+
 @pytest.fixture
 def readings(spark, tmp_path):
     """A stream of another shape, with two keys and a zoned time, released a few rows at a time."""
