@@ -80,7 +80,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     n_lines, n_kept = (F.coalesce(F.array_size(array), F.lit(0)) for array in (lines, kept))
     return (
         docs.select("doc_id", F.struct("*").alias("row"))
-        .join(repeats, "doc_id", "left")
+        # The lists grow with the corpus but compress so well that Spark would broadcast them.
+        .join(repeats.hint("shuffle_hash"), "doc_id", "left")
         .withColumn("lines", F.split("row.text", "\n"))
         .withColumn("kept", _uncovered(lines, F.col("firsts"), F.col("ends")))
         .withColumn("row", F.col("row").withField("text", F.array_join(kept, "\n")))
