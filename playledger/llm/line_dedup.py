@@ -20,8 +20,8 @@ def _windows(docs: DataFrame, n_lines: int) -> DataFrame:
     """Each window's ``doc_id``, the hashes ``high, low``, and its lines ``first`` up to ``end``."""
 
     def hashed(line: Column, number: Column) -> Column:
-        high, low = F.xxhash64(line), F.xxhash64(F.lit(1), line)
-        return F.when(line != "", F.struct(number.alias("at"), high.alias("high"), low.alias("low")))
+        high, low = F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low")
+        return F.when(line != "", F.struct(number.alias("at"), high, low))
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
     filled = docs.select("doc_id", F.array_compact(F.transform(trimmed, hashed)).alias("lines"))
@@ -67,8 +67,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
 
     A document that loses every line is returned with an empty text. Null texts stay null and
     have no lines. Texts too short for a window and rows with a null id are returned unchanged,
-    and rows that share an id count once (see `one_row_per_id`). Other columns are kept, and an
-    empty table gives no rows.
+    and rows that share an id count once (see `one_row_per_id`). Long texts are read whole. Other
+    columns are kept unless they have an added one's name, and an empty table gives no rows.
     """
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
