@@ -25,6 +25,9 @@ _ENCRYPTION_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a86488
 
 _OPENSSH_MAGIC = b"openssh-key-v1\x00"
 
+# A key opens with a sequence whose first field is a version or a scheme, or with OpenSSH's magic.
+KEY_OPENING = re.compile(rb"(?s)\x30.{1,4}(\x02\x01[\x00\x01]|\x30.{1,3}\x06.\x2a)|openssh-key")
+
 # The bytes in a signature of each JWS algorithm.
 _SIGNATURE_BYTES = {
     "HS256": [32],

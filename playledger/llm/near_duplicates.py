@@ -177,24 +177,7 @@ def _classes(links: DataFrame, stored: Stored) -> DataFrame:
     return joined.select("set_id", F.coalesce("class_id", "node").alias("class_id"))
 
 
-def find_near_duplicates(
-    docs: DataFrame,
-    forest: Forest = Forest(),
-    shingle_words: int = SHINGLE_WORDS,
-    block_sets: int = BLOCK_SETS,
-) -> DataFrame:
-    """``doc_id, class_id, n_links, n_copies`` for every document.
-
-    Two documents are linked if the Jaccard similarity of their `shingle_sets` is at least the
-    forest's threshold. ``n_links`` counts a document's partners, and ``n_copies`` those among
-    them with the very same shingles. ``class_id`` is the least id that links lead to. Every link
-    is verified; the forest says how unlikely it is that one is missed.
-
-    Texts without words link only to identical ones, and null equals empty. Rows that share an
-    id count once (see `one_row_per_id`). A row with a null id has no links and a null class.
-    Long texts are compared whole, other columns are ignored, and an empty table gives no rows.
-    """
-    docs = one_row_per_id(docs.select("doc_id", "text"))
+def _self_join(docs: DataFrame, forest: Forest, shingle_words: int, block_sets: int) -> DataFrame:
     named = docs.dropna(subset="doc_id")
     with workspace(docs.sparkSession) as stored:
         sketches = stored(_sketches(named, forest, shingle_words))
@@ -220,11 +203,32 @@ def find_near_duplicates(
         return materialize(classed.union(nameless.select("doc_id", "doc_id", F.lit(0), F.lit(0))))
 
 
+def find_near_duplicates(
+    docs: DataFrame,
+    forest: Forest = Forest(),
+    shingle_words: int = SHINGLE_WORDS,
+    block_sets: int = BLOCK_SETS,
+) -> DataFrame:
+    """``doc_id, class_id, n_links, n_copies`` for every document.
+
+    Two documents are linked if the Jaccard similarity of their `shingle_sets` is at least the
+    forest's threshold. ``n_links`` counts a document's partners, and ``n_copies`` those among
+    them with the very same shingles. ``class_id`` is the least id that links lead to. Every link
+    is verified; the forest says how unlikely it is that one is missed.
+
+    Texts without words link only to identical ones, and null equals empty. Rows that share an
+    id count once (see `one_row_per_id`). A row with a null id has no links and a null class.
+    Long texts are compared whole, other columns are ignored, and an empty table gives no rows.
+    """
+    docs = one_row_per_id(docs.select("doc_id", "text"))
+    return _self_join(docs, forest, shingle_words, block_sets)
+
+
 def drop_near_duplicates(
     docs: DataFrame, forest: Forest = Forest(), shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
     """The row with the least id of each class of `find_near_duplicates`, and those without id."""
     docs = one_row_per_id(docs)
-    classes = find_near_duplicates(docs, forest, shingle_words)
+    classes = _self_join(docs.select("doc_id", "text"), forest, shingle_words, BLOCK_SETS)
     surplus = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
     return docs.join(broadcast_if_few(surplus), docs["doc_id"] == surplus["doc_id"], "left_anti")

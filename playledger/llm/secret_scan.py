@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from playledger.llm.key_formats import from_base64, is_signed_token, private_key
+from playledger.llm.key_formats import KEY_OPENING, from_base64, is_signed_token, private_key
 from playledger.llm.tasks import annotate
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -42,11 +42,8 @@ _HEX_RUN = re.compile(rf"[0-9A-Fa-f]{{32,}}(?:{_BREAK}[0-9A-Fa-f]+)*")
 _LINE_OF_RUN = re.compile(rf"(?:{_BREAK})?([^\s\\]+)")
 _TOKEN = re.compile(r"(?<![\w-])(?=([\w-]{16,}+)\.[\w-]*+\.([\w-]{43,}))", re.ASCII)
 
-# How an ASN.1 sequence and an OpenSSH key begin in base64 and in hexadecimal, in lower case.
-_KEY_OPENINGS = ("m", "b3bl", "30", "6f70")
-
-# Several times the digits of a 16,384-bit RSA key, the largest kind in use.
-_MAX_KEY_DIGITS = 2**16
+# Enough digits to see how a key opens, and several times those of the largest RSA key in use.
+_OPENING_DIGITS, _MAX_KEY_DIGITS = 32, 2**16
 
 # Every finding holds one of these, and a finite automaton rules out most texts at once.
 _ANY_SIGN = rf"{_NAME}|AKIA|{_HEX.pattern}|[\w+/-]{{24}}"
@@ -79,7 +76,8 @@ class _Run:
         self._digits = "".join(line[1] for line in self._lines)
         self._span, self._is_hex = match.span(), is_hex
 
-    def _decoded(self, digits: str) -> bytes:
+    def _decoded(self, first: int, n_digits: int) -> bytes:
+        digits = self._digits[first : first + n_digits]
         return bytes.fromhex(digits[: len(digits) & ~1]) if self._is_hex else from_base64(digits)
 
     def _place_after(self, n_digits: int) -> int:
@@ -89,13 +87,13 @@ class _Run:
     def confirmed(self) -> Iterator[Secret]:
         """The private keys that begin on any line, and the whole run if it encodes a secret."""
         for line, first in zip(self._lines, self._firsts):
-            if not line[1].lower().startswith(_KEY_OPENINGS):
+            if not KEY_OPENING.match(self._decoded(first, _OPENING_DIGITS)):
                 continue
-            if key := private_key(self._decoded(self._digits[first : first + _MAX_KEY_DIGITS])):
+            if key := private_key(self._decoded(first, _MAX_KEY_DIGITS)):
                 kind, n_bytes = key
                 n_digits = 2 * n_bytes if self._is_hex else 4 * -(-n_bytes // 3)
                 yield Secret(kind, line.start(1), self._place_after(first + n_digits))
-        inner = secrets_in(self._decoded(self._digits).decode("latin-1"))
+        inner = secrets_in(self._decoded(0, len(self._digits)).decode("latin-1"))
         if any(secret.kind != "hex" for secret in inner):
             yield Secret("encoded_secret", *self._span)
 

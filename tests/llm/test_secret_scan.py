@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playledger.llm import queries
+from playledger.llm import queries, secret_scan
 from playledger.llm.corpus import DOCUMENTS
 from playledger.llm.secret_scan import PATTERN_KINDS, find_secrets, secrets_in
 from tests.llm.made_up import ODD_TEXTS, table, very_long, with_clashes
@@ -102,6 +102,12 @@ def test_keys_are_found_in_a_list_with_one_value_per_line():
     assert found == [("rsa_key", listed[1][:40]), ("ec_key", listed[2][:40])]
 
 
+def test_a_run_of_very_many_lines_is_not_parsed_from_each(monkeypatch):
+    parsed = []
+    monkeypatch.setattr(secret_scan, "private_key", parsed.append)
+    assert secrets_in("M" * 24 + "\nM" * 50_000) == parsed == []
+
+
 @pytest.mark.parametrize("name", LOOKALIKES)
 def test_a_lookalike_is_not_confirmed(name):
     assert confirmed(f"see {LOOKALIKES[name]} here") == []
@@ -115,7 +121,7 @@ def test_signed_tokens_and_nested_encodings_are_confirmed():
     assert confirmed(f"data: {nested}") == [("encoded_secret", nested)]
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join))
 def test_pattern_findings_equal_the_plain_patterns(text):
     assert (

@@ -19,7 +19,7 @@ RUNS = st.lists(st.tuples(st.integers(0, 32), st.integers(0, 700)), max_size=8)
 FRAGMENTS = [*" \t\n.,!?'sSJ1é̌́ ", "'re", "<|endoftext|>", "Word"]
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 @given(RUNS)
 def test_ids_of_any_width_come_back(runs):
     dice = np.random.default_rng(0)
@@ -56,7 +56,7 @@ def test_any_range_of_a_shard_is_read_from_its_blocks():
 def test_encoding_word_by_word_equals_encoding_whole_texts(spark, vocabulary, ids_of):
     tokenize = tokenizing(spark, vocabulary, end_id=2)
 
-    @settings(deadline=None, max_examples=500)
+    @settings(deadline=None, derandomize=True, max_examples=500)
     @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=20).map("".join))
     def agrees(text):
         [(_, ids)] = tokenize([pa.record_batch({"doc_id": [1], "text": [text]})])
