@@ -55,6 +55,23 @@ def run_booking_calendars(
     return version
 
 
+def run_bookings(
+    spark: SparkSession,
+    occupied: str,
+    requests: str,
+    key: str,
+    output: str,
+    n_days: int = YEAR.n_pos,
+    n_slots: int = YEAR.n_lanes,
+) -> Version:
+    """Answer booking requests, publish availability and remove sold-out days.
+
+    ``occupied`` is a Parquet table of ``key, pos, lane``; ``requests`` also has a ``shape``.
+    """
+    tables = spark.read.parquet(occupied), spark.read.parquet(requests)
+    return run_booking_calendars(*tables, key, Grid(n_days, n_slots), output)
+
+
 def _supplier_bookings(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Line items as runs of slots: finished ones occupy theirs, and the others ask for them."""
     quantity, is_finished = F.col("l_quantity"), F.col("l_linestatus").eqNullSafe("F")

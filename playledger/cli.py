@@ -51,6 +51,7 @@ JOBS = {
     "rebuild-boards": rebuild.run_board_rebuild,
     "advise-moves": advice.run_move_advice,
     "review-moves": review.run_move_review,
+    "book-calendars": bookings.run_bookings,
     "train-bots": bots.run_bot_training,
     "train-abandonment": abandonment.run_abandonment_training,
     "train-topout": topout.run_topout_training,
@@ -185,10 +186,13 @@ def _add_command(commands, name: str, target: Callable) -> argparse.ArgumentPars
     for table in getattr(target, "inputs", ()):
         command.add_argument(table.name, help="the folder in which this log's files arrive")
     for parameter in _parameters(target):
+        option = f"--{parameter.name.replace('_', '-')}"
         if parameter.annotation is str:
             command.add_argument(parameter.name)
         elif parameter.annotation is bool:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", action="store_true")
+            command.add_argument(option, action="store_true")
+        elif parameter.annotation is int:
+            command.add_argument(option, type=int, default=parameter.default)
     return command
 
 

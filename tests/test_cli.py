@@ -3,9 +3,10 @@
 import pytest
 
 from playledger import cli
+from playledger.boards import sql as board_sql
 from playledger.games import sql as game_sql
 from playledger.players import sql as player_sql
-from playledger.sources.tables import CONSOLE_LINES, GAME_EVENTS
+from playledger.sources.tables import BOARD_CELLS, CONSOLE_LINES, GAME_EVENTS, PIECE_CLAIMS
 from playledger.streaming.console import LiveEcho
 from tests.support.compare import assert_rows, sql_rows
 
@@ -16,6 +17,14 @@ def test_a_job_prints_where_it_published(spark, odd_dir, tmp_path, capsys):
     assert_rows(games, sql_rows(odd_dir, game_sql.GAME_SCORES))
 
 
+def test_a_job_takes_numbers_as_options(spark, odd_dir, tmp_path, capsys):
+    inputs = BOARD_CELLS.path(odd_dir), PIECE_CLAIMS.path(odd_dir), "board_id"
+    cli.main(["job", "book-calendars", *inputs, str(tmp_path), "--n-days=20", "--n-slots=10"])
+    answers = spark.read.parquet(f"{capsys.readouterr().out.strip()}/answers")
+    shifts = sql_rows(odd_dir, board_sql.CLAIM_SHIFTS)
+    assert_rows(answers.select(*shifts[0]).distinct(), shifts)
+
+
 def test_a_report_is_shown_or_published(spark, odd_dir, tmp_path, capsys):
     cli.main(["report", "experiment-arms", odd_dir])
     assert "player_id" in capsys.readouterr().out
