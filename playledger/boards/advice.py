@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playledger.functions import bits
 from playledger.functions.grid import BOARD, covered_cells, moved, turns
 from playledger.operators import slots
+from playledger.plans.skew import dealt_by
 from playledger.sources.scratch import scratch_folder
 from playledger.sources.store import Store, Version
 from playledger.sources.tables import BOARD_CELLS, BOARDS
@@ -122,8 +123,9 @@ def advise(boards: DataFrame, cells: DataFrame) -> DataFrame:
     reach = F.array_max(F.transform("outlines", lambda outline: F.array_max(outline.pos)))
     lefts = F.transform("outlines", lambda outline: F.coalesce(F.array_min(outline.lane), F.lit(0)))
     full = F.filter("rows", lambda row: F.bit_count(row) == BOARD.n_lanes)
+    packed = slots.pack_rows(cells, "board_id")
     pieces = (
-        slots.join_contents(boards, slots.pack_rows(cells, "board_id"), "board_id")
+        slots.join_contents(dealt_by(boards, "board_id"), packed, "board_id")
         .withColumn("outlines", _outlines(F.col("shape")))
         .withColumns({"lefts": lefts, "top": F.greatest(F.col("pos").cast("long"), -reach - 2)})
         .withColumn("n_full", F.coalesce(F.array_size(full), F.lit(0)))

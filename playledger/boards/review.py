@@ -11,6 +11,7 @@ from playledger.functions import bits
 from playledger.functions.grid import BOARD, covered_cells, moved, stamped, turns
 from playledger.operators.records import lookup_default
 from playledger.operators.slots import piece_cells
+from playledger.plans.skew import dealt_by
 from playledger.plans.timeline import Timeline, total
 from playledger.sources.scratch import materialize, scratch_folder
 from playledger.sources.store import Store, Version
@@ -73,12 +74,12 @@ def _with_merits(rows: DataFrame, filled: list[Column], cleared: str, holes: str
 def review_moves(locks: DataFrame, kinds: DataFrame) -> DataFrame:
     """Each move that fits, beside the straight drops of its kind that were open to the player.
 
-    An option is better if it clears more rows, or as many and leaves fewer holes. A move's
-    options are combined again where they were generated, so one row per move is shuffled.
+    An option is better if it clears more rows, or as many and leaves fewer holes. Moves are
+    spread evenly after the replay, and their options are never shuffled.
     """
     board, lane_numbers = F.col("state_before"), range(BOARD.n_lanes)
     moves = (
-        replay_moves(locks, ["kind", *_PIECE], traced=True)
+        dealt_by(replay_moves(locks, ["kind", *_PIECE], traced=True), "lock_id")
         .withColumn("piece", piece_cells())
         .where((F.col("outcome") >= 0) & (F.size("piece") > 0))
         .withColumn("after", stamped(board, F.col("piece")))

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions import bits
 from playledger.functions.grid import Grid
 from playledger.operators import slots
+from playledger.plans.skew import dealt_by
 from playledger.sources.scratch import scratch_folder, staged
 from playledger.sources.store import Store, Version
 from playledger.sources.tables import LINEITEM
@@ -14,14 +16,20 @@ YEAR = Grid(n_pos=366, n_lanes=96)
 
 
 def _availability(packed: DataFrame, key: str, grid: Grid) -> DataFrame:
-    pos, lanes, full = F.col("pos"), F.col("lanes"), F.col("full")
-    free = F.filter(grid.lane_numbers(), lambda lane: ~grid.is_occupied(pos, lane, lanes))
-    days = packed.withColumn("full", grid.full_positions(lanes))
-    return days.withColumn("pos", F.explode(grid.positions())).select(
-        key,
-        pos,
-        free.alias("free_lanes"),
-        F.when(~grid.is_among(pos, full), grid.compacted_pos(pos, full)).alias("compact_pos"),
+    pos, full = F.col("pos"), F.col("full")
+    band, place = grid.banded(pos)
+    days = (
+        dealt_by(packed, key)
+        .withColumn("full", grid.full_positions(F.col("lanes")))
+        .withColumn("pos", F.explode(grid.positions()))
+    )
+    # As a generator's output, a day's sets and bit are worked out once and not for every lane.
+    sets = F.slice("lanes", grid.set_number(band, F.lit(0)) + 1, grid.n_lanes)
+    of_day = F.inline(F.array(F.struct(sets.alias("sets"), bits.only(place).alias("bit"))))
+    free = F.filter(grid.lane_numbers(), lambda n: F.get("sets", n).bitwiseAND(F.col("bit")) == 0)
+    compact_pos = F.when(~grid.is_among(pos, full), grid.compacted_pos(pos, full))
+    return days.select(key, pos, full, of_day).select(
+        key, pos, free.alias("free_lanes"), compact_pos.alias("compact_pos")
     )
 
 
@@ -37,13 +45,13 @@ def run_booking_calendars(
       the sold-out days are gone;
     - ``calendars``: the occupied ``lanes`` of the other days at their new ``pos``.
     """
-    keys = occupied.select(key).union(requests.select(key)).distinct()
+    keys = dealt_by(occupied.select(key).union(requests.select(key)).distinct(), key)
     with (
         staged(slots.with_lanes(keys, occupied, key, grid)) as packed,
         Store(occupied.sparkSession, output).publish() as version,
     ):
         version.write("answers", slots.answer_claims(requests, packed, key, grid))
-        days = _availability(packed.repartition(key), key, grid)
+        days = _availability(packed, key, grid)
         days = version.write("availability", days.withColumn("n_free", F.size("free_lanes")))
         booked = days.where(F.col("n_free").between(1, grid.n_lanes - 1)).select(
             key,

@@ -149,7 +149,10 @@ class Grid:
             below = bits.shift_right(F.get(lanes, self.set_number(band, lane)), top)
             return F.when(below != 0, band * BAND + top + bits.smallest(below))
 
-        return F.coalesce(self._of_bands(first_blocker, F.array_min), F.lit(self.n_pos)) - pos - 1
+        # Most cells are stopped within their own band, so the others are searched only if not.
+        own_band, _ = self.banded(F.greatest(pos, F.lit(0)))
+        others = [self._of_bands(first_blocker, F.array_min)] if self.n_bands > 1 else []
+        return F.coalesce(first_blocker(own_band), *others, F.lit(self.n_pos)) - pos - 1
 
     def fits(self, cells: Column, lanes: Column, right: Column | int = 0) -> Column:
         """Whether every cell of a piece, moved ``right`` lanes, is free."""

@@ -8,21 +8,21 @@ which the store keeps. Raw events are read only once, and older games are never
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.games.events import (
     EVENT_ORDER,
     RESETS,
     SCORING_SCHEMA,
+    cleared_rows,
     in_games,
     is_type,
-    player_timeline,
     scoring_events,
 )
-from playledger.games.scoring import game_totals
-from playledger.operators.sequences import holds
+from playledger.operators.sequences import holds, tiered_earnings
 from playledger.plans.skew import broadcast_if_few
+from playledger.plans.timeline import Timeline
 from playledger.sources.loads import weekly_loads
 from playledger.sources.scratch import scratch_folder, workspace
 from playledger.sources.store import KeyedTable, Store
@@ -42,9 +42,9 @@ EVENTS = KeyedTable("events", SCORING_SCHEMA, keys=["player_id", "event_id"])
 _TOTALS = ("total_units", "points")
 
 
-def read_scores(store: Store, among: DataFrame | None = None) -> DataFrame:
+def read_scores(store: Store) -> DataFrame:
     """Each game's ``total_units`` and ``points`` as of the last finished load."""
-    return SCORES.read(store, among).dropna(subset="points").select(*SCORES.keys, *_TOTALS)
+    return SCORES.read(store).dropna(subset="points").select(*SCORES.keys, *_TOTALS)
 
 
 def read_change_log(store: Store) -> DataFrame:
@@ -53,45 +53,49 @@ def read_change_log(store: Store) -> DataFrame:
 
 
 def _reopened(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Each player's stored events from the last reset before their earliest new one.
+    """Each affected player's distinct events from the last reset before their earliest new one.
 
-    ``n_skipped`` counts the resets before that one, and is null if all events are reopened.
+    ``known`` marks those already stored, and ``n_skipped`` counts the resets before that one.
     """
     place, n_players_at_most = F.struct(*EVENT_ORDER), arrived.count()
+    known = history.select(*arrived.columns, F.lit(True).alias("known"))
+    events = known.union(arrived.withColumn("known", F.lit(False)))
     earliest = arrived.groupBy("player_id").agg(F.min(place).alias("earliest"))
+    settled_reset = F.when(is_type(*RESETS) & (place < F.col("earliest")), place)
     resumptions = (
-        history.where(is_type(*RESETS))
-        .join(broadcast_if_few(earliest, n_players_at_most), "player_id")
-        .where(place < F.col("earliest"))
+        events.join(broadcast_if_few(earliest, n_players_at_most), "player_id")
         .groupBy("player_id")
-        .agg(F.max(place).alias("resumed"), (F.count("*") - 1).alias("n_skipped"))
+        .agg(
+            F.max(settled_reset).alias("resumed"),
+            F.greatest(F.count(settled_reset) - 1, F.lit(0)).alias("n_skipped"),
+        )
     )
-    resumed = history.join(broadcast_if_few(resumptions, n_players_at_most), "player_id", "left")
-    return resumed.where(~holds(place < F.col("resumed"))).drop("resumed")
-
-
-def _restated(events: DataFrame) -> DataFrame:
-    """The games that the events make up, with null totals for a game 0 that does not exist."""
-    timeline = player_timeline(events, "event_type", "cleared")
-    # Resets are only ever added, so game 0 is the only game that can vanish.
-    openings = events.groupBy("player_id").agg(F.max("n_skipped").alias("n_skipped"))
-    unsure = openings.where(F.col("n_skipped").isNull()).withColumn("game_no", F.lit(0))
     return (
-        game_totals(in_games(timeline).attach(openings), F.max("n_skipped").alias("n_skipped"))
-        .withColumn("game_no", F.col("game_no") + F.coalesce("n_skipped", F.lit(0)))
-        .unionByName(unsure, allowMissingColumns=True)
-        .groupBy(*SCORES.keys)
-        .agg(*(F.max(column).alias(column) for column in _TOTALS))
+        events.join(broadcast_if_few(resumptions, n_players_at_most), "player_id")
+        .where(~holds(place < F.col("resumed")))
+        .groupBy(*arrived.columns, "n_skipped")
+        .agg(F.bool_or("known").alias("known"))
     )
 
 
-def _changes(stored: DataFrame, restated: DataFrame) -> DataFrame:
-    score, old = F.struct(*_TOTALS), F.col("old")
-    new = F.when(F.col("points").isNotNull(), score)
-    both = restated.join(stored.select(*SCORES.keys, score.alias("old")), SCORES.keys, "left")
-    change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-    changed = both.where(~old.eqNullSafe(new))
-    return changed.select(*SCORES.keys, change_type.alias("change_type"), *_TOTALS)
+def _changes(reopened: DataFrame) -> DataFrame:
+    """Score the reopened games without and with the new events, and keep those that differ."""
+    sides = F.when(F.col("known"), F.lit([False, True])).otherwise(F.lit([True]))
+    twice, after = reopened.withColumn("after", F.explode(sides)), F.col("after")
+    games = in_games(Timeline.of(twice, ["player_id", "after"], EVENT_ORDER, repeats="absent"))
+
+    def score(side: Column) -> Column:
+        units, points = (F.sum(F.when(side, F.col(name))) for name in ("units", "earned"))
+        return F.struct(units.alias("total_units"), points.alias("points"))
+
+    change_type = F.when(F.isnull("old.points"), "insert").when(F.isnull("new.points"), "delete")
+    return (
+        tiered_earnings(games, cleared_rows(), within="game_no")
+        .rows.groupBy("player_id", (F.col("game_no") + F.col("n_skipped")).alias("game_no"))
+        .agg(score(~after).alias("old"), score(after).alias("new"))
+        .where(F.col("old") != F.col("new"))
+        .select(*SCORES.keys, change_type.otherwise("update").alias("change_type"), "new.*")
+    )
 
 
 def apply_load(store: Store, load_week: date, events: DataFrame) -> bool:
@@ -100,12 +104,9 @@ def apply_load(store: Store, load_week: date, events: DataFrame) -> bool:
         return False
     with store.publish(load_week.isoformat()) as version, workspace(store.spark) as stored:
         arrived = stored(scoring_events(events))
-        history = EVENTS.changes(store, among=arrived.select("player_id")).select(*arrived.columns)
-        reopened = stored(_reopened(history, arrived))
-        EVENTS.merge(store, version, arrived.join(reopened, "event_id", "left_anti"))
-        restated = stored(_restated(reopened.unionByName(arrived, allowMissingColumns=True)))
-        changes = _changes(read_scores(store, among=restated.select(*SCORES.keys)), restated)
-        SCORES.merge(store, version, changes.withColumn("load_week", F.lit(load_week)))
+        reopened = stored(_reopened(EVENTS.changes(store, among=arrived), arrived))
+        EVENTS.merge(store, version, reopened.where(~F.col("known")).select(*arrived.columns))
+        SCORES.merge(store, version, _changes(reopened).withColumn("load_week", F.lit(load_week)))
     return True
 
 

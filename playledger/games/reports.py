@@ -22,7 +22,7 @@ from playledger.games.events import (
 )
 from playledger.games.scoring import game_totals
 from playledger.operators.ranking import lower_median, top_per_group
-from playledger.plans.timeline import lowest, previous, total, upcoming
+from playledger.plans.timeline import lowest, total, upcoming
 from playledger.sources.scratch import materialize
 from playledger.sources.tables import GAME_EVENTS, PLAYERS
 

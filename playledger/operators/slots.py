@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions import bits
 from playledger.functions.grid import BOARD, Board, Grid, covered_cells
-from playledger.plans.skew import spread_join
+from playledger.plans.skew import dealt_by, spread_join
 
 # The sideways shifts offered to a request that does not fit, in order of preference.
 SHIFTS = (0, -1, 1, -2, 2)
@@ -169,7 +169,7 @@ def answer_claims(
     cells, lanes = F.col("_cells"), F.col("lanes")
     shift = F.coalesce(*(F.when(grid.fits(cells, lanes, shift), shift) for shift in shifts))
     return (
-        spread_join(claims, packed.hint("merge"), [key])
+        spread_join(claims, dealt_by(packed, key).hint("merge"), [key])
         .withColumns({"lanes": F.coalesce(lanes, grid.empty()), "_cells": piece_cells()})
         .withColumn("lane_shift", shift)
         .withColumn("slack", F.when(F.col("lane_shift") == 0, grid.slack(cells, lanes)))

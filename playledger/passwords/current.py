@@ -33,11 +33,19 @@ CURRENT = KeyedTable(
 
 def _changed_choices(store: Store, offered: DataFrame) -> DataFrame:
     """The first valid attempts of a load that their prompts accept, anew or instead."""
-    place = F.struct(*ATTEMPT_ORDER)
-    accepted = ACCEPTED.read(store, among=offered.select("prompt_id"))
-    held = accepted.select("prompt_id", place.alias("held"), F.col("player_id").alias("displaced"))
-    is_earlier = F.col("held").isNull() | (place < F.col("held"))
-    return offered.join(held, "prompt_id", "left").where(is_earlier).drop("held")
+    prompts = offered.select("prompt_id")
+    stored = ACCEPTED.changes(store, among=prompts).join(prompts, "prompt_id", "left_semi")
+    # A prompt's choice only ever moves to an earlier attempt, so the earliest stored one holds.
+    choice = F.struct(*ATTEMPT_ORDER, "player_id")
+    held = F.min(F.when(F.col("is_stored"), choice))
+    return (
+        stored.select(*offered.columns, F.lit(True).alias("is_stored"))
+        .unionByName(offered, allowMissingColumns=True)
+        .groupBy("prompt_id")
+        .agg(F.min(choice).alias("first"), held.alias("held"))
+        .where(~F.col("first").eqNullSafe(F.col("held")))
+        .select("prompt_id", "first.*", F.col("held.player_id").alias("displaced"))
+    )
 
 
 def _changed_players(store: Store, version: Version, changed: DataFrame) -> DataFrame:
@@ -47,11 +55,13 @@ def _changed_players(store: Store, version: Version, changed: DataFrame) -> Data
     to look at all the prompts that the player holds.
     """
     columns = "player_id", "attempt_id", F.col("ts").alias("set_at"), F.lit(1).alias("n_changes")
-    known = changed.select(*columns).union(CURRENT.read(store, among=changed.select("player_id")))
+    gainers = changed.select("player_id").distinct()
+    known = changed.select(*columns).union(CURRENT.read(store, among=gainers))
     losers = changed.select(F.col("displaced").alias("player_id")).dropna()
     if not losers.isEmpty():
-        ever_held = ACCEPTED.changes(store, among=losers, pending=version).select("prompt_id")
-        prompts = ACCEPTED.read(store, among=materialize(ever_held), pending=version)
+        ever_held = ACCEPTED.changes(store, pending=version).join(losers, "player_id", "left_semi")
+        their_prompts = materialize(ever_held.select("prompt_id").distinct())
+        prompts = ACCEPTED.read(store, among=their_prompts, pending=version)
         held = prompts.join(losers, "player_id", "left_semi").select(*columns)
         recounted = held.unionByName(losers, allowMissingColumns=True).fillna({"n_changes": 0})
         known = known.join(losers, "player_id", "left_anti").union(recounted)

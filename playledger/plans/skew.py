@@ -125,3 +125,8 @@ def broadcast_if_few(ids: DataFrame, n_rows: int | None = None) -> DataFrame:
     """
     n_rows = ids.count() if n_rows is None else n_rows
     return F.broadcast(ids) if n_rows <= MAX_BROADCAST_IDS else ids
+
+
+def dealt_by(rows: DataFrame, key: str) -> DataFrame:
+    """Spread small rows that each take much work, which Spark would merge into a few tasks."""
+    return rows.repartition(settings.shuffle_partitions(rows.sparkSession), key)

@@ -180,27 +180,28 @@ class KeyedTable:
     def changes(
         self, store: Store, among: DataFrame | None = None, pending: Version | None = None
     ) -> DataFrame:
-        """What `read` chooses from, for tables in which no key is ever written twice."""
+        """All rows that `read` chooses from, but for the clusters that ``among`` rules out."""
         n_published = pending.number - 1 if pending else store.n_versions()
         paths = self._paths(store, n_published) + ([pending.path(self.name)] if pending else [])
         stored = self._stored(store, paths)
-        if not paths or among is None:
-            return stored
-        if n_published >= self.fan_in and self.keys[0] in among.columns:
+        if among is not None and n_published >= self.fan_in:
             parts = among.select(self._part()).distinct().take(_MAX_PARTS_PICKED + 1)
-            if len(parts) <= _MAX_PARTS_PICKED:
-                stored = stored.where(f"_part IN ({', '.join(str(p) for p, in [(-1,), *parts])})")
-        return stored.join(among.distinct(), among.columns, "left_semi").select(*stored.columns)
+            if 0 < len(parts) <= _MAX_PARTS_PICKED:
+                return stored.where(f"_part IN ({', '.join(str(part) for part, in parts)})")
+        return stored
 
     def read(
         self, store: Store, among: DataFrame | None = None, pending: Version | None = None
     ) -> DataFrame:
         """The current rows, with those already merged into a ``pending`` version.
 
-        ``among`` lists values of some key columns, and narrows the rows to these before they
-        are shuffled. Spark broadcasts it if the files that it comes from are small.
+        ``among`` lists distinct keys, and narrows the rows to these before they are shuffled.
+        Spark broadcasts it if the files that it comes from are small.
         """
-        return self._newest(self.changes(store, among, pending)).drop("_version", "_part")
+        stored = self.changes(store, among, pending)
+        if among is not None:
+            stored = stored.join(among, list(self.keys), "left_semi").select(*stored.columns)
+        return self._newest(stored).drop("_version", "_part")
 
     def merge(self, store: Store, version: Version, changes: DataFrame) -> DataFrame:
         """Write changed rows, one per key, into a pending version, and return them as stored."""

@@ -1,7 +1,6 @@
 """Live console sessions."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playledger.console.sessions import ECHO_TEMPLATE, LINE_ORDER, is_sentinel
 from playledger.operators.records import format_records

@@ -68,7 +68,7 @@ def test_clock_arithmetic_ignores_the_sessions_zone(spark):
     with settings.overridden(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         ts = F.col("ts")
         rows = spark.createDataFrame([(time,) for time in times], "ts timestamp_ntz")
-        there_and_back = clock.as_wall_clock(clock.as_instant(ts))
+        there_and_back = clock.from_micros(clock.micros(ts))
         found = rows.select(there_and_back, clock.ticks(ts, clock.SECOND))
         seconds = {time: (time - datetime(1970, 1, 1)) // timedelta(seconds=1) for time in times}
         assert dict(found.collect()) == seconds

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.functions.tiers import GAME_SCHEME, ROW_POINTS, Schedule, Scheme
+from playledger.functions.earnable import score_verdict
+from playledger.functions.tiers import ROW_POINTS, Schedule, Scheme
 from playledger.operators import sequences
 from playledger.operators.folds import bounded_balance, threshold_triggers
 from playledger.operators.temporal import as_of_join, count_covering
@@ -70,7 +71,7 @@ def test_another_scheme_has_its_own_rates_tiers_and_floor(spark):
     assert column(accrued, "interval_ms") == [30, 30, 15, 15]
 
 
-def test_the_range_of_points_holds_every_way_to_collect_the_units(spark):
+def test_the_plausible_points_are_those_of_every_way_to_collect_the_units(spark):
     scores = {0: {0}}
     for units in range(1, 46):
         scores[units] = {
@@ -78,9 +79,9 @@ def test_the_range_of_points_holds_every_way_to_collect_the_units(spark):
             for count, rate in ROW_POINTS.items()
             for score in scores.get(units - count, ())
         }
-    ranges = spark.range(46).select("id", *GAME_SCHEME.points_range(F.col("id"))).collect()
-    for units, least, most in ranges:
-        assert least <= min(scores[units]) and max(scores[units]) <= most
+    tried = spark.range(46 * 400).selectExpr("id % 46 AS units", "id div 46 * 100 AS points")
+    passed = tried.where(score_verdict(F.col("points"), F.col("units")) == "plausible").collect()
+    assert set(passed) == {(units, points) for units in scores for points in scores[units]}
 
 
 def test_a_change_out_of_range_is_refused_whole(spark):
