@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.llm.corpus import whole_text
-from playledger.llm.tasks import arrow_schema, batch_of, blocks
+from playledger.llm.tasks import arrow_schema, batch_of, blocks, limit_batches
 from playledger.llm.words import spaced
 from playledger.sources.scratch import staged
 
@@ -79,6 +79,7 @@ class Grams:
 
     def count(self, docs: DataFrame) -> DataFrame:
         """How often ``n`` each longest ``gram`` occurs, by the documents' ``lang, held_back``."""
+        limit_batches(docs.sparkSession)
         fields = arrow_schema(_COUNTS)
 
         def combined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,9 +15,21 @@ from playledger.llm.corpus import whole_text
 
 BLOCK_BYTES = 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Built = TypeVar("Built")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few blocks at a time, unless the session has chosen a size.
+
+    Spark's default suits narrow rows. With texts, the copies of one batch in the JVM and in the
+    worker take hundreds of megabytes outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 * BLOCK_BYTES)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema in DDL."""
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -52,6 +64,7 @@ def annotate(
 
     Only the text goes to Python, and it goes once however the new columns are used.
     """
+    limit_batches(docs.sparkSession)
     fields = arrow_schema(schema)
 
     @F.arrow_udf(StructType.fromDDL(schema))

@@ -18,14 +18,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from playledger.llm.tasks import per_worker, stretches
+from playledger.llm.tasks import limit_batches, per_worker, stretches
 
 ID = np.dtype("<u4")
 
 Tokenize = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[int | None, bytes]]]
 Encode = Callable[[pa.Array], pa.Array]
 
-_BLOCK_BYTES = 8 * 2**20
+_BLOCK_BYTES = 4 * 2**20
 _WORDS_PER_CALL = 256
 
 # The letters of Latin-1, which normalising leaves as they are but for their case.
@@ -136,6 +136,7 @@ def tokenizing(spark: SparkSession, tokenizer_path: str, end_id: int) -> Tokeniz
     No special token is added but ``end_id`` after each text. The vocabulary is read here and
     broadcast, so executors do not need the file.
     """
+    limit_batches(spark)
     encoder = per_worker(spark, Path(tokenizer_path).read_text("utf-8"), _encoder)
     end = np.array([end_id], ID).tobytes()
 
@@ -145,5 +146,7 @@ def tokenizing(spark: SparkSession, tokenizer_path: str, end_id: int) -> Tokeniz
             for block in stretches(pc.binary_length(batch["text"]).to_numpy(), _BLOCK_BYTES):
                 ids = pc.binary_join_element_wise(encode(batch["text"][block]), end, b"")
                 yield from zip(batch["doc_id"][block].to_pylist(), ids.to_pylist())
+                # Arrow would keep what a block freed, also while the worker runs other stages.
+                pa.default_memory_pool().release_unused()
 
     return tokenize

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm.corpus import whole_text
 from playledger.llm.model_files import load_model, save_model
-from playledger.llm.tasks import annotate, arrow_schema, batch_of, blocks
+from playledger.llm.tasks import annotate, arrow_schema, batch_of, blocks, limit_batches
 from playledger.llm.words import Words, run_starts
 from playledger.sources.scratch import workspace
 
@@ -128,6 +128,7 @@ class ToxicityModel:
 
 def _term_counts(labelled: DataFrame) -> DataFrame:
     """The number of toxic documents, and of all, in which each term occurs."""
+    limit_batches(labelled.sparkSession)
     fields = arrow_schema(_TERM_COUNTS)
 
     def of_block(texts: list[bytes], labels: np.ndarray) -> pa.RecordBatch:
