@@ -1,78 +1,40 @@
 """Finding benchmark text in a corpus with an Aho-Corasick automaton.
 
-Every window of consecutive words of a benchmark item is one pattern. A document is reduced to
-its words, scanned once for all patterns, and the hits are mapped back to its original text.
+The benchmark's questions and answers are broadcast, and each worker builds one `WindowMatcher`
+over their words. A document is scanned once, where it is read, and its hits are mapped back to
+the original text.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-import ahocorasick
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.tasks import annotate, per_worker
-from playledger.llm.words import Words, spaced, words_of
+from playledger.llm.window_matcher import WindowMatcher
 
 WINDOW_WORDS = 13
-MAX_AUTOMATON_BYTES = 4 * 2**20
+MAX_AUTOMATON_BYTES = 16 * 2**20
+
+# What an item costs beside its text, because even the shortest takes the room of a window.
+_ITEM_BYTES = 64
 
 _PASSAGES = "array<struct<start:bigint,end:bigint,first_word:bigint,end_word:bigint>>"
 _FOUND = f"n_words bigint, passages {_PASSAGES}, item_ids array<string>"
 
 
-def _windows(benchmark: DataFrame, fields: Sequence[str], n_words: int) -> DataFrame:
-    """The distinct ``item_id, pattern`` of a benchmark; patterns are in the form of `spaced`."""
-    texts = F.array(*(words_of(F.make_valid_utf8(field)) for field in fields))
-    items = benchmark.select(F.col("item_id").cast("string"), F.explode(texts).alias("words"))
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - n_words + 1, F.lit(1)))
-    placed = items.where(F.size("words") > 0).withColumn("first", F.explode(firsts))
-    pattern = F.concat_ws(" ", F.lit(""), F.slice("words", F.col("first"), n_words), F.lit(""))
-    return placed.select("item_id", pattern.cast("binary").alias("pattern")).distinct()
-
-
-class _Matcher:
-    """One automaton over a table of windows. It reads UTF-8, one byte for a character."""
-
-    def __init__(self, windows: pa.Table) -> None:
-        owners = defaultdict(set)
-        for item_id, pattern in zip(*windows.to_pydict().values()):
-            owners[pattern].add(item_id)
-        self._item_ids = [item_ids - {None} for item_ids in owners.values()]
-        self._automaton = ahocorasick.Automaton()
-        for number, pattern in enumerate(owners):
-            self._automaton.add_word(pattern.decode("latin-1"), (number, pattern.count(b" ") - 1))
-        self._automaton.make_automaton()
-
-    def scan(self, text: bytes) -> tuple[int, list[tuple], list[str]]:
-        """A text's number of words, the passages that windows cover, and those windows' items."""
-        line = spaced(text)
-        hits = list(self._automaton.iter(line.decode("latin-1"))) if self._item_ids else []
-        n_words = line.count(b" ") - 1
-        if not hits:
-            return n_words, [], []
-        last_bytes, numbers, lengths = np.array([(last, *window) for last, window in hits]).T
-        spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == ord(" "))
-        ends = np.searchsorted(spaces, last_bytes)
-        item_ids = set().union(*(self._item_ids[number] for number in np.unique(numbers)))
-        return n_words, _passages(text, ends - lengths, ends), sorted(item_ids)
-
-
-def _passages(text: bytes, firsts: np.ndarray, ends: np.ndarray) -> list[tuple]:
-    """Merge ranges of words that overlap or touch, and find them in the original text."""
-    opened = np.bincount(firsts, minlength=ends.max() + 1) - np.bincount(ends)
-    firsts, ends = np.flatnonzero(np.diff(opened.cumsum() > 0, prepend=False)).reshape(-1, 2).T
-    words = Words([text])
-    places = words.code_points(np.array([words.starts[firsts], words.ends[ends - 1]]))
-    return list(zip(*places.tolist(), firsts.tolist(), ends.tolist()))
-
-
-def _scanned(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    matcher = per_worker(docs.sparkSession, windows.toArrow(), _Matcher)
-    return annotate(docs, lambda texts: list(zip(*map(matcher().scan, texts))), _FOUND)
+def _items(benchmark: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The distinct ``item_id, text`` of a benchmark's fields, with texts as UTF-8 bytes."""
+    texts = F.array(*(F.make_valid_utf8(field).cast("binary") for field in fields))
+    items = benchmark.select(F.col("item_id").cast("string"), F.explode(texts).alias("text"))
+    return items.dropna(subset="text").distinct()
+
+
+def _scanned(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    build = partial(WindowMatcher, window_words=window_words)
+    matcher = per_worker(docs.sparkSession, items.toArrow(), build)
+    return annotate(docs, lambda texts: matcher().scan(texts), _FOUND)
 
 
 def _merged(passages: Column) -> Column:
@@ -132,14 +94,15 @@ def find_contamination(
     with the names above are replaced, and an empty table gives no rows. Repeated items count once,
     items without words match nothing, and an item without an id causes hits but is not listed.
 
-    One automaton holds about ``max_automaton_bytes`` of windows, and takes some 50 times that in
-    memory. A larger benchmark is dealt over several, at one scan each, with the same result.
+    One automaton holds about ``max_automaton_bytes`` of benchmark text, and takes some 15 times
+    that in a worker's memory. The items of a larger benchmark are dealt over several, at one scan
+    each and a shuffle to combine them, with the same result.
     """
-    windows = _windows(benchmark, fields, window_words)
-    size = F.length("pattern") + F.coalesce(F.octet_length("item_id"), F.lit(0))
-    n_parts = (windows.agg(F.sum(size)).first()[0] or 0) // max_automaton_bytes + 1
-    part = F.pmod(F.xxhash64("item_id", "pattern"), F.lit(n_parts))
-    found, *others = (_scanned(docs, windows.where(part == k)) for k in range(n_parts))
+    items = _items(benchmark, fields)
+    size = F.length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)) + _ITEM_BYTES
+    n_parts = (items.agg(F.sum(size)).first()[0] or 0) // max_automaton_bytes + 1
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+    found, *others = (_scanned(docs, items.where(part == k), window_words) for k in range(n_parts))
     if others:
         found = _with_more_hits(found, others)
 

@@ -6,11 +6,10 @@ The rule needs no decoding, so it is applied to UTF-8 bytes.
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
 _SPACE = ord(" ")
 _FOLDED = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256)).lower()
 
@@ -23,11 +22,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def words_of(text: Column) -> Column:
-    """The array of a text's words."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
-
-
 def spaced(text: bytes) -> bytes:
     """A text's words with one space before, between and after them."""
     return b" ".join([b"", *text.translate(_FOLDED).split(), b""])
@@ -80,6 +74,13 @@ class Words:
         """The number of each word's text."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
+    def spelled(self) -> pa.Array:
+        """The bytes of each word."""
+        offsets = np.append(0, np.cumsum(self.ends - self.starts))
+        letters = self._letters[self._letters > 0] + np.uint8(_SPACE)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         return self.hashes_up_to(self.ends)

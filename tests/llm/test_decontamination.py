@@ -1,10 +1,14 @@
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from playledger.llm import queries
 from playledger.llm.corpus import BENCHMARK, DOCUMENTS
 from playledger.llm.decontamination import find_contamination
+from playledger.llm.window_matcher import WindowMatcher
 from tests.llm.made_up import (
     ODD_TEXTS,
     sentence,
@@ -20,11 +24,11 @@ from tests.support.files import read_rows
 ITEMS = "item_id bigint, text string"
 
 
-def brute_force(text, items):
+def brute_force(text, items, width=13):
     """A text's number of words, the places of those that are hit, and the items that hit them."""
     own, hit, item_ids = words(text), set(), set()
     for item_id, item in items:
-        size = min(13, len(item := words(item)))
+        size = min(width, len(item := words(item)))
         windows = {item[at : at + size] for at in range(len(item) - size + 1)} - {()}
         for at in range(len(own)):
             if own[at : at + size] in windows:
@@ -33,7 +37,7 @@ def brute_force(text, items):
     return len(own), hit, sorted(map(str, item_ids - {None}))
 
 
-@pytest.mark.parametrize("max_bytes", [10**6, 1500], ids=["one automaton", "several"])
+@pytest.mark.parametrize("max_bytes", [10**6, 300], ids=["one automaton", "several"])
 def test_hits_match_brute_force_on_odd_rows(spark, dice, max_bytes):
     long, other = sentence(dice, 30, "south"), sentence(dice, 14, "east")
     items = [(2, long), (2, long), (10, long), (3, other), (4, "One two"), (5, "two two")]
@@ -61,6 +65,40 @@ def test_hits_match_brute_force_on_odd_rows(spark, dice, max_bytes):
         assert [(run.start, run.end) for run in row.passages] == list(zip(starts, ends))
 
 
+def assert_scan_matches_brute_force(texts, items, width):
+    ids, item_texts = [str(key) for key, _ in items], [text.encode() for _, text in items]
+    columns = {"item_id": pa.array(ids, pa.string()), "text": pa.array(item_texts, pa.binary())}
+    found = WindowMatcher(pa.table(columns), width).scan([text.encode() for text in texts])
+    for text, n_words, passages, item_ids in zip(texts, *found, strict=True):
+        hit = {at for *_, first, end in passages for at in range(first, end)}
+        assert (n_words, hit, item_ids) == brute_force(text, items, width)
+
+
+TEXTS_OF_FEW_WORDS = st.lists(st.lists(st.sampled_from("abÉ"), max_size=20).map(" ".join))
+
+
+@settings(max_examples=400, deadline=None, database=None)
+@given(TEXTS_OF_FEW_WORDS, TEXTS_OF_FEW_WORDS, st.integers(1, 8))
+def test_windows_of_any_width_are_found_within_texts_and_items(texts, items, width):
+    assert_scan_matches_brute_force(texts, list(enumerate(items)), width)
+
+
+def test_every_window_is_found_and_words_that_share_a_symbol_are_told_apart():
+    item = [f"w{number}" for number in range(300)]
+    pieces = [item[at : at + size] for size in (12, 13) for at in range(len(item))]
+    spoiled = [[*item[:6], word, *item[7:13]] for word in item]
+    texts = [" ".join(piece) for piece in pieces + spoiled]
+    assert_scan_matches_brute_force(texts, [(1, " ".join(item)), (2, "w0 w1")], 13)
+
+
+def test_a_benchmark_of_a_million_words_takes_one_scan(spark, dice):
+    items = [(number, sentence(dice, 100)) for number in range(10_000)]
+    docs = table(spark, enumerate([items[77][1][40:], sentence(dice, 100)]))
+    found = find_contamination(docs, table(spark, items, ITEMS)).sort("doc_id")
+    assert found._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    assert [row.item_ids for row in found.collect()] == [["77"], []]
+
+
 def test_questions_and_answers_are_found_on_their_own(spark):
     benchmark = table(
         spark, [("q1", "Who sang?", "A wren")], "item_id string, question string, answer string"
