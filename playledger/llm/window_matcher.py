@@ -51,8 +51,13 @@ class WindowMatcher:
         words = Words(items["text"].to_pylist())
         coded = words.spelled().dictionary_encode()
         self._vocabulary, self._item_ids = coded.dictionary, items["item_id"].combine_chunks()
-        self._lay_out(coded.indices.to_numpy(), words)
-        self._automaton = self._compiled(_symbols(coded.indices.to_numpy()), words.bounds)
+        ids, sizes = coded.indices.to_numpy(), np.diff(words.bounds)
+        self._lay_out(ids, words)
+        self._automaton = self._compiled(_symbols(ids), words.bounds)
+        # Short items often match by their symbols alone; the first word rules most of that out.
+        is_short = (sizes > 0) & (sizes < window_words)
+        self._opens_item = np.zeros((window_words + 1, len(self._vocabulary)), bool)
+        self._opens_item[sizes[is_short], ids[words.bounds[:-1][is_short]]] = True
 
     def _lay_out(self, ids: np.ndarray, words: Words) -> None:
         """Put the items end to end, each at least a window long, and sort the windows there."""
@@ -75,12 +80,13 @@ class WindowMatcher:
         return automaton
 
     def _candidates(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and length of each match and of the windows around anchors, in order."""
+        """The first word and length of short items and of windows around anchors, in order."""
         matches = self._automaton.iter(_symbols(ids)) if len(self._automaton) else ()
         lasts, lengths = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
         firsts, base = lasts + 1 - lengths, self._width + 1
         around = firsts[lengths == self._anchor, None] - np.arange(base - self._anchor)
-        places = np.append(firsts * base + lengths, around[around >= 0] * base + self._width)
+        short_items = (firsts * base + lengths)[self._opens_item[lengths, ids[firsts]]]
+        places = np.append(short_items, around[around >= 0] * base + self._width)
         return np.divmod(np.unique(places), base)
 
     def _occurrences(self, words: Words) -> np.ndarray:
