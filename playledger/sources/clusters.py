@@ -1,0 +1,29 @@
+"""Tables sorted by a hash of a key, so that Parquet's statistics skip what a lookup cannot need."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+PART = "_part"
+
+_N_PARTS = 65_536
+_MAX_PARTS_PICKED = 4_096
+
+
+def part_of(key: str) -> Column:
+    """The cluster of a row, which is the same for every integer type of its key."""
+    return F.pmod(F.hash(F.col(key).cast("string")), F.lit(_N_PARTS))
+
+
+def clustered(rows: DataFrame, key: str, *then_by: str) -> DataFrame:
+    """The rows with their `PART`, in the order in which to write them."""
+    return rows.withColumn(PART, part_of(key)).sort(PART, key, *then_by)
+
+
+def clusters_holding(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The clusters with the keys of ``wanted``, or all if those are too many to be worth naming."""
+    parts = wanted.select(part_of(key)).distinct().take(_MAX_PARTS_PICKED + 1)
+    if not parts:
+        return stored.limit(0)
+    if len(parts) > _MAX_PARTS_PICKED:
+        return stored
+    return stored.where(f"{PART} IN ({', '.join(str(part) for part, in parts)})")

@@ -22,20 +22,18 @@ from dataclasses import dataclass
 from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.constants import empty_table
 from playledger.sources import filesystem
+from playledger.sources.clusters import PART, clustered, clusters_holding, part_of
 from playledger.sources.scratch import written
 
 _MARKERS, _LABELS = "_published", "_labelled"
 _LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9.-]*")
 _UNLABELLED = "run"
 
-_N_PARTS = 65_536
-_MAX_PARTS_PICKED = 4_096
-
 
 @dataclass(frozen=True)
 class Version:
@@ -167,11 +165,8 @@ class KeyedTable:
             last -= self._span(last)
         return paths
 
-    def _part(self) -> Column:
-        return F.pmod(F.hash(F.col(self.keys[0]).cast("string")), F.lit(_N_PARTS))
-
     def _stored(self, store: Store, paths: list[str]) -> DataFrame:
-        return read_all(store.spark, paths, f"{self.schema}, _version int, _part int")
+        return read_all(store.spark, paths, f"{self.schema}, _version int, {PART} int")
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         values = (F.max_by(c, "_version").alias(c) for c in stored.drop(*self.keys).columns)
@@ -185,9 +180,7 @@ class KeyedTable:
         paths = self._paths(store, n_published) + ([pending.path(self.name)] if pending else [])
         stored = self._stored(store, paths)
         if among is not None and n_published >= self.fan_in:
-            parts = among.select(self._part()).distinct().take(_MAX_PARTS_PICKED + 1)
-            if 0 < len(parts) <= _MAX_PARTS_PICKED:
-                return stored.where(f"_part IN ({', '.join(str(part) for part, in parts)})")
+            return clusters_holding(stored, among, self.keys[0])
         return stored
 
     def read(
@@ -201,14 +194,14 @@ class KeyedTable:
         stored = self.changes(store, among, pending)
         if among is not None:
             stored = stored.join(among, list(self.keys), "left_semi").select(*stored.columns)
-        return self._newest(stored).drop("_version", "_part")
+        return self._newest(stored).drop("_version", PART)
 
     def merge(self, store: Store, version: Version, changes: DataFrame) -> DataFrame:
         """Write changed rows, one per key, into a pending version, and return them as stored."""
-        stamps = {"_version": F.lit(version.number), "_part": self._part()}
+        stamps = {"_version": F.lit(version.number), PART: part_of(self.keys[0])}
         stored = version.write(self.name, changes.withColumns(stamps))
         if (span := self._span(version.number)) > 1:
             earlier = self._paths(store, version.number - 1, after=version.number - span)
             combined = self._newest(self._stored(store, [*earlier, version.path(self.name)]))
-            version.write(f"{self.name}.combined", combined.sort("_part", *self.keys))
+            version.write(f"{self.name}.combined", clustered(combined, *self.keys))
         return stored.drop(*stamps)

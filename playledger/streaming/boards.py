@@ -13,8 +13,8 @@ from playledger.operators.records import last_per_key
 from playledger.operators.slots import first_fit, pack_lanes, within
 from playledger.operators.temporal import count_covering
 from playledger.plans.skew import spread_join
-from playledger.sources.scratch import materialize
-from playledger.sources.store import KeyedTable, Version
+from playledger.sources.clusters import PART, clustered, clusters_holding
+from playledger.sources.store import KeyedTable, Store, Version
 from playledger.sources.tables import BOARD_CELLS, CELL_WRITES, PIECE_CLAIMS
 from playledger.streaming import steps
 from playledger.streaming.event_time import Delivery, EventTimeJob
@@ -54,7 +54,10 @@ class LiveCells(LiveJob):
 
 
 class LiveClaimChecks(LiveJob):
-    """Answers every request against the saved ``cells``: accepted, shifted or refused."""
+    """Answers every request against the saved ``cells``: accepted, shifted or refused.
+
+    The boards are packed when the job first starts, and a batch reads only those near its own.
+    """
 
     inputs = (PIECE_CLAIMS,)
 
@@ -62,13 +65,21 @@ class LiveClaimChecks(LiveJob):
         super().__init__(spark, output)
         self.cells = cells
 
+    def _packed_boards(self) -> DataFrame:
+        boards = Store(self.spark, self.path("boards"))
+        if not boards.n_versions():
+            packed = pack_lanes(BOARD_CELLS.read(self.spark, self.cells), "board_id")
+            with boards.publish() as version:
+                version.write("packed", clustered(packed, "board_id"))
+        return boards.latest().read("packed")
+
     def writer(self, claims: DataFrame) -> DataStreamWriter:
-        packed = materialize(pack_lanes(BOARD_CELLS.read(self.spark, self.cells), "board_id"))
-        shift = F.col("lane_shift")
+        packed, shift = self._packed_boards(), F.col("lane_shift")
         verdict = F.when(shift == 0, "accepted").when(shift != 0, "shifted").otherwise("refused")
 
         def answer(version: Version, batch: DataFrame) -> None:
-            asked_about = packed.join(batch.select("board_id").distinct(), "board_id", "left_semi")
+            near = clusters_holding(packed, batch, "board_id").drop(PART)
+            asked_about = near.join(batch.select("board_id").distinct(), "board_id", "left_semi")
             shifts = first_fit(batch, asked_about, "board_id").select("claim_id", shift)
             per_delivery = spread_join(batch.select("claim_id"), shifts, ["claim_id"])
             version.write("answers", per_delivery.withColumn("verdict", verdict))

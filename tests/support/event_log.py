@@ -1,4 +1,4 @@
-"""What the tasks of a piece of work shuffled, from an event log kept just for that work."""
+"""What the tasks of a piece of work read and shuffled, from an event log kept just for it."""
 
 import json
 from collections.abc import Callable
@@ -12,6 +12,7 @@ class Task(NamedTuple):
     stage: int
     rows_read: int
     rows_written: int
+    rows_scanned: int
 
 
 def shuffling_of(spark: SparkSession, folder: Path, work: Callable[[], object]) -> list[Task]:
@@ -37,6 +38,7 @@ def shuffling_of(spark: SparkSession, folder: Path, work: Callable[[], object])
             event["Stage ID"],
             event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"],
             event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"],
+            event["Task Metrics"]["Input Metrics"]["Records Read"],
         )
         for event in events
         if "Task Metrics" in event

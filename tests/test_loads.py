@@ -9,7 +9,8 @@ from playledger.games import incremental
 from playledger.passwords import current
 from playledger.sources.loads import weekly_loads
 from playledger.sources.store import Store
-from playledger.sources.tables import CONSOLE_LINES, PIECE_KINDS
+from playledger.sources.tables import CONSOLE_LINES, PIECE_CLAIMS, PIECE_KINDS
+from playledger.streaming.boards import LiveClaimChecks
 from playledger.streaming.ingest import EventIngest
 from tests.support.compare import records
 from tests.support.event_log import shuffling_of
@@ -69,3 +70,20 @@ def test_a_load_shuffles_no_more_after_ten_times_the_history(spark, odd_dir, tmp
         return sum(task.rows_written for task in tasks)
 
     assert 0 < cost_after(40_000) <= 1.1 * cost_after(4_000)
+
+
+def test_a_batch_of_claims_reads_few_of_the_saved_boards(spark, tmp_path):
+    n_boards, cells, inbox = 300_000, str(tmp_path / "cells"), tmp_path / "inbox"
+    one_cell_each = "id AS board_id", "19 AS pos", "4 AS lane", "'I' AS kind"
+    spark.range(n_boards).selectExpr(*one_cell_each).write.parquet(cells)
+    inbox.mkdir()
+
+    def ask(lane):
+        claim = {"claim_id": lane, "board_id": 7, "shape": [[1]], "pos": 19, "lane": lane}
+        write_rows(inbox / f"{lane}.parquet", PIECE_CLAIMS, [claim])
+        return LiveClaimChecks(spark, cells, str(tmp_path / "out")).catch_up(str(inbox))
+
+    job = ask(lane=3)
+    tasks = shuffling_of(spark, tmp_path / "log", lambda: ask(lane=4))
+    assert sorted(job.results().collect()) == [(3, 0, "accepted"), (4, -1, "shifted")]
+    assert 0 < sum(task.rows_scanned for task in tasks) < n_boards / 5

@@ -37,6 +37,14 @@ def test_scoring_shuffles_once_and_stays_in_the_jvm(spark, odd_dir, plan_of):
     assert not re.search("Python|Arrow|app_version|received_at", plan)
 
 
+@pytest.mark.usefixtures("small_slices")
+def test_scoring_reads_and_shuffles_heavy_players_once(spark, odd_dir, plan_of):
+    games = scoring.score_games(GAME_EVENTS.load(spark, odd_dir))
+    games.collect()
+    executed, _ = plan_of(games).split("== Initial Plan ==")
+    assert executed.count("Scan parquet") == 2 and "ReusedExchange" in executed
+
+
 def test_replaying_moves_shuffles_once(spark, odd_dir, plan_of):
     moves = rebuild.replay_moves(PIECE_LOCKS.load(spark, odd_dir))
     assert len(shuffled_columns(plan_of(moves))) == 1
