@@ -2,29 +2,25 @@
 
 1. Documents with the same shingles become one *set*, however many they are.
 2. Sets that stop at the same node of a `Forest` are candidates, if their signatures agree enough.
-3. Sets are gathered in *blocks* of bounded size, by the least id that they met in the forest.
-   Two blocks with a candidate pair between them make a *tile*.
-4. A task compares the candidates in one tile exactly. It returns how many links each has, and
-   only enough of those links to keep them connected.
+3. In nodes too large for one task, the sets close to a common centre are linked as a clique.
+4. A `Tiling` compares the other candidates exactly, in tasks of bounded size.
 5. Connected sets form a class.
 
-No step lists pairs. A large group of near copies is cut into blocks and spread over many tasks.
+No step lists pairs. Where only classes are wanted, sets already connected are not compared.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.llm.cliques import clique_links
 from playledger.llm.corpus import one_row_per_id
 from playledger.llm.forest import Forest
-from playledger.llm.shingles import outward_pairs, overlaps, shingle_sets, signatures
-from playledger.llm.tasks import annotate, arrow_schema, batch_of, stretches
-from playledger.llm.words import run_starts
+from playledger.llm.shingles import shingle_sets, signatures
+from playledger.llm.tasks import annotate
+from playledger.llm.tiles import Tiling
 from playledger.operators.graph import connected_components
 from playledger.plans.skew import broadcast_if_few, spread_join, with_summary
 from playledger.sources.scratch import Stored, materialize, workspace
@@ -32,12 +28,6 @@ from playledger.sources.scratch import Stored, materialize, workspace
 SHINGLE_WORDS = 5
 BLOCK_SETS = 1024
 
-# A set of this many shingles takes the room of two in a block.
-_SHINGLES_PER_PLACE = 512
-
-_WANTED = "set_id bigint, block bigint, other_block bigint"
-_LINKS = "set_id bigint, root bigint, n_links bigint"
-
 
 def _sketches(docs: DataFrame, forest: Forest, n_words: int) -> DataFrame:
     def sketch(texts: list[bytes]) -> list[list]:
@@ -48,119 +38,24 @@ def _sketches(docs: DataFrame, forest: Forest, n_words: int) -> DataFrame:
     return annotate(docs, sketch, "digest binary, size int, signature binary").drop("text")
 
 
-def _part(n_parts: Column) -> Column:
-    """A set's part of its group. All groups are cut along one order, so their parts line up."""
-    return F.floor(F.pmod(F.xxhash64("set_id"), F.lit(2**32)) / 2**32 * n_parts)
-
-
-def _members(stops: DataFrame, sets: DataFrame, block_sets: int, stored: Stored) -> DataFrame:
-    """The sets that met others, each with its ``stops`` in the forest and its ``block``."""
+def _members(stops: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that met others, each with its ``stops`` and the least id there, its ``anchor``."""
     met = stops.groupBy("set_id").agg(
         F.min("least").alias("anchor"), F.collect_list(F.struct("node", "n", "path")).alias("stops")
     )
-    room = F.sum(F.col("size") + _SHINGLES_PER_PLACE) / (block_sets * _SHINGLES_PER_PLACE)
-    sized = with_summary(stored(met.join(sets, "set_id")), ["anchor"], "set_id", n=F.ceil(room))
-    return sized.withColumn("block", F.xxhash64("anchor", _part(F.col("n")))).drop("n")
-
-
-def _whole_groups(batches: Iterable[pa.RecordBatch], key: str, n_rows: int) -> Iterator[pa.Table]:
-    """Rows sorted by ``key``, about ``n_rows`` at a time, without parting a key's rows."""
-    rest = []
-    for batch in batches:
-        table = pa.concat_tables([*rest, pa.table(batch)])
-        edges = np.append(np.flatnonzero(run_starts(table[key].to_numpy())), len(table))
-        parts = [table[edges[s.start] : edges[s.stop]] for s in stretches(np.diff(edges), n_rows)]
-        yield from parts[:-1]
-        rest = parts[-1:]
-    yield from rest
-
-
-def _screened(leaves: pa.Table, forest: Forest) -> list[np.ndarray]:
-    """Walk outward from each leaf of sorted tries, noting the blocks in which it has candidates."""
-    visit, set_id, block, size, side = (
-        leaves[name].to_numpy() for name in ("visit", "set_id", "block", "size", "side")
-    )
-    labels = np.frombuffer(b"".join(leaves["signature"].to_pylist()), np.uint8)
-    labels, least_agreement = labels.reshape(len(leaves), -1), forest.least_agreement()
-    blocks, home = np.unique(block, return_inverse=True)
-    wants = np.zeros((len(leaves), len(blocks)), bool)
-    for a, b in outward_pairs(visit):
-        is_news = (side[a] + side[b] == 0) & ~(wants[a, home[b]] & wants[b, home[a]])
-        may_link = np.minimum(size[a], size[b]) / np.maximum(size[a], size[b]) >= forest.threshold
-        a, b = a[is_news & may_link], b[is_news & may_link]
-        agree = (labels[a] == labels[b]).sum(axis=1, dtype=np.int32) >= least_agreement
-        a, b = a[agree], b[agree]
-        wants[a, home[b]] = wants[b, home[a]] = True
-    leaf, other = np.nonzero(wants)
-    return [set_id[leaf], block[leaf], blocks[other]]
-
-
-def _wanted(members: DataFrame, forest: Forest, block_sets: int) -> DataFrame:
-    """Each ``set_id, block`` with every ``other_block`` in which that set has a candidate.
-
-    A node too large for one task is cut into parts, and each two parts make one visit.
-    """
-    fields = arrow_schema(_WANTED)
-
-    def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for leaves in _whole_groups(batches, "visit", 4 * block_sets):
-            yield batch_of(_screened(leaves, forest), fields)
-
-    n_parts = F.ceil(F.col("n") / block_sets)
-    own, other = _part(n_parts), F.col("other_part")
-    visit = F.xxhash64("node", F.least(own, other), F.greatest(own, other))
-    return (
-        members.select("set_id", "block", "size", "signature", F.inline("stops"))
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        .withColumns({"visit": visit, "side": F.signum(own - other).cast("byte")})
-        .drop("node", "n", "other_part")
-        .repartition("visit")
-        .sortWithinPartitions("visit", "path")
-        .mapInArrow(screen, _WANTED)
-        .distinct()
-    )
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The first row of each row's component in an adjacency matrix."""
-    roots = np.full(len(linked), -1)
-    for row in range(len(linked)):
-        frontier = [row] if roots[row] < 0 else []
-        while len(frontier):
-            roots[frontier] = row
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
-    return roots
-
-
-def _verified(tile: pa.Table, threshold: float) -> pa.Table:
-    """Compare all sets of a tile exactly. A link counts in the tile of its own two blocks."""
-    tile = tile.sort_by("set_id")
-    set_id, block, other_block, n_copies = (
-        tile[name].to_numpy() for name in ("set_id", "block", "other_block", "n_copies")
-    )
-    sizes = pc.list_value_length(tile["shingles"]).to_numpy()
-    shared = overlaps(pc.list_flatten(tile["shingles"]).to_numpy(), sizes)
-    linked = shared / (sizes[:, None] + sizes - shared).clip(1) >= threshold
-    np.fill_diagonal(linked, False)
-    n_links = np.einsum("ij,j->i", linked & (other_block[:, None] == block), n_copies)
-    found = pa.table({"set_id": set_id, "root": set_id[_roots(linked)], "n_links": n_links})
-    return found.filter(linked.any(axis=1))
+    return met.join(sets.drop("digest"), "set_id")
 
 
-def _links(docs: DataFrame, wanted: DataFrame, threshold: float, n_words: int) -> DataFrame:
-    """Per set and tile, its ``n_links`` documents there and the least set ``root`` they lead to."""
+def _in_large_nodes(tiling: Tiling, members: DataFrame) -> DataFrame:
+    """The members that stop at nodes of several parts, with only those stops."""
+    large = F.filter("stops", lambda stop: stop["n"] > tiling.block_sets)
+    return members.withColumn("stops", large).where(F.size("stops") > 0)
 
-    def shingles(texts: list[bytes]) -> list[list[np.ndarray]]:
-        return [[hashes.view(np.int64) for hashes in shingle_sets(texts, n_words)]]
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verified(tile, threshold)
-
-    needed = broadcast_if_few(wanted.select("set_id"))
-    texts = docs.withColumnRenamed("doc_id", "set_id").join(needed, "set_id", "left_semi")
-    rows = annotate(texts, shingles, "shingles array<bigint>").drop("text").join(wanted, "set_id")
-    tile = F.least("block", "other_block"), F.greatest("block", "other_block")
-    return rows.groupBy(*tile).applyInArrow(verify, _LINKS)
+def _cliques(tiling: Tiling, members: DataFrame) -> DataFrame:
+    stored = tiling.stored
+    sets = stored(tiling.in_blocks(members.drop("stops", "signature"), "anchor"))
+    return stored(clique_links(stored(tiling.with_shingles(sets)), tiling.forest.threshold, stored))
 
 
 def _classes(links: DataFrame, stored: Stored) -> DataFrame:
@@ -177,7 +72,41 @@ def _classes(links: DataFrame, stored: Stored) -> DataFrame:
     return joined.select("set_id", F.coalesce("class_id", "node").alias("class_id"))
 
 
-def _self_join(docs: DataFrame, forest: Forest, shingle_words: int, block_sets: int) -> DataFrame:
+def _all_links(tiling: Tiling, members: DataFrame) -> DataFrame:
+    """``set_id, root, n_links``, in which every link counts once for each of its ends."""
+    crowd = _in_large_nodes(tiling, members)
+    if crowd.isEmpty():
+        return tiling.links(members)
+    cliques = _cliques(tiling, crowd)
+    return cliques.union(tiling.links(members, cliques.select("set_id", "root")))
+
+
+def _connecting_links(tiling: Tiling, members: DataFrame) -> DataFrame:
+    """Enough of `_all_links` to give the same classes.
+
+    Each part of a large node first meets only its neighbours, which connects most of a group of
+    near copies. All parts then meet, except where both are in the same class by now.
+    """
+    crowd, stored = _in_large_nodes(tiling, members), tiling.stored
+    if crowd.isEmpty():
+        return tiling.links(members)
+    cliques = _cliques(tiling, crowd)
+    nearby = tiling.links(members, cliques.select("set_id", "root"), reach=1)
+    classes = stored(_classes(stored(cliques.union(nearby)), stored))
+    # Each kin takes blocks of its own, which small classes would leave almost empty.
+    is_large = 2 * F.col("n") > tiling.block_sets
+    large = with_summary(classes, ["class_id"], "set_id", is_large, n=F.count("*"))
+    rest = tiling.links(crowd, large.select("set_id", "class_id"))
+    return rest.union(classes.select("set_id", "class_id", F.lit(0)))
+
+
+def _self_join(
+    docs: DataFrame,
+    forest: Forest,
+    shingle_words: int,
+    block_sets: int,
+    find_links: Callable[[Tiling, DataFrame], DataFrame],
+) -> DataFrame:
     named = docs.dropna(subset="doc_id")
     with workspace(docs.sparkSession) as stored:
         sketches = stored(_sketches(named, forest, shingle_words))
@@ -186,10 +115,9 @@ def _self_join(docs: DataFrame, forest: Forest, shingle_words: int, block_sets:
                 F.min("doc_id").alias("set_id"), F.count("*").alias("n_copies")
             )
         )
-        members = _members(forest.settle(sets, stored), sets, block_sets, stored)
-        wanted = _wanted(members, forest, block_sets)
-        wanted = stored(wanted.join(sets.select("set_id", "n_copies"), "set_id"))
-        links = stored(_links(named, wanted, forest.threshold, shingle_words))
+        members = stored(_members(forest.settle(sets, stored), sets))
+        tiling = Tiling(named, forest, shingle_words, block_sets, stored)
+        links = stored(find_links(tiling, members))
 
         totals = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
         found = sets.join(totals.join(_classes(links, stored), "set_id"), "set_id", "left").select(
@@ -221,14 +149,18 @@ def find_near_duplicates(
     Long texts are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"))
-    return _self_join(docs, forest, shingle_words, block_sets)
+    return _self_join(docs, forest, shingle_words, block_sets, _all_links)
 
 
 def drop_near_duplicates(
-    docs: DataFrame, forest: Forest = Forest(), shingle_words: int = SHINGLE_WORDS
+    docs: DataFrame,
+    forest: Forest = Forest(),
+    shingle_words: int = SHINGLE_WORDS,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """The row with the least id of each class of `find_near_duplicates`, and those without id."""
     docs = one_row_per_id(docs)
-    classes = _self_join(docs.select("doc_id", "text"), forest, shingle_words, BLOCK_SETS)
+    texts = docs.select("doc_id", "text")
+    classes = _self_join(texts, forest, shingle_words, block_sets, _connecting_links)
     surplus = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
     return docs.join(broadcast_if_few(surplus), docs["doc_id"] == surplus["doc_id"], "left_anti")

@@ -10,12 +10,22 @@ from playledger.llm.shingles import signatures
 from playledger.sources.scratch import materialize
 from tests.llm.made_up import ODD_TEXTS, prose, table, very_long, with_clashes, words
 from tests.support.compare import assert_rows, sql_rows
+from tests.support.event_log import shuffling_of
 
 
 def numbered(first, end):
     return " ".join(f"w{number}" for number in range(first, end))
 
 
+def near_copies(dice, n_copies, most_edits, first=0):
+    """Different texts, each a few replaced words away from the same 150."""
+    for copy in range(n_copies):
+        parts = numbered(first, first + 150).split()
+        for place in dice.sample(range(150), dice.randint(1, most_edits)):
+            parts[place] = f"edit{copy}"
+        yield " ".join(parts)
+
+
 def brute_force(rows):
     sets = {}
     for doc_id, text in rows:
@@ -55,6 +65,38 @@ def test_links_and_classes_match_brute_force(spark, dice, block_sets):
     assert sorted(found.collect()) == brute_force(rows)
 
 
+@pytest.fixture
+def large_groups(dice):
+    """A tight group with stragglers and exact copies, one that overlaps it, and a loose one."""
+    texts = [*near_copies(dice, 70, 1), *near_copies(dice, 50, 4), *near_copies(dice, 60, 1, 9)]
+    texts += [*texts[:15], *texts[:5], *near_copies(dice, 90, 3, 1000)]
+    return list(zip(dice.sample(range(-999, 999), len(texts)), texts))
+
+
+def test_links_in_and_around_cliques_count_once(spark, large_groups):
+    found = find_near_duplicates(table(spark, large_groups), block_sets=12)
+    assert sorted(found.collect()) == brute_force(large_groups)
+
+
+def test_dropping_keeps_one_of_each_class_in_large_groups(spark, large_groups):
+    kept = drop_near_duplicates(table(spark, large_groups), block_sets=12).select("doc_id")
+    classes = {(class_id,) for _, class_id, *_ in brute_force(large_groups)}
+    assert sorted(kept.collect()) == sorted(classes)
+
+
+def test_a_tight_group_costs_in_proportion_to_its_size(spark, dice, tmp_path):
+    def rows_shuffled(n_copies):
+        def join():
+            found = find_near_duplicates(docs, block_sets=12).select("class_id", "n_links")
+            assert set(found.collect()) == {(0, n_copies - 1)}
+
+        docs = table(spark, enumerate(near_copies(dice, n_copies, 1)))
+        tasks = shuffling_of(spark, tmp_path / str(n_copies), join)
+        return sum(task.rows_written for task in tasks)
+
+    assert rows_shuffled(400) < 5 * rows_shuffled(100)
+
+
 def test_pairs_exactly_at_the_threshold_are_met_as_often_as_promised():
     dice, forest = np.random.default_rng(2), Forest(recall=0.99, n_trees=16)
     larger = [
