@@ -43,7 +43,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the three-line passages that occurred before, and documents that this leaves blank.
+    """Remove repeated passages of three lines or over 50 words, and documents left blank by it.
 
     ``n_chars`` follows a text that was cut. Null and empty texts and rows with a null id pass
     unchanged. Of rows that share an id, the one whose text sorts last goes on.

@@ -12,6 +12,7 @@ from playledger.plans.skew import with_summary
 from playledger.sources.scratch import materialize, staged
 
 WINDOW_LINES = 3
+PASSAGE_WORDS = 50
 
 _BLANKS = " \t\r\f\v"
 
@@ -21,20 +22,27 @@ def _windows(docs: DataFrame, n_lines: int) -> DataFrame:
 
     def hashed(line: Column, number: Column) -> Column:
         high, low = F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low")
-        return F.when(line != "", F.struct(number.alias("at"), high, low))
+        # Counting can stop once the line is a long passage by itself.
+        n_words = F.size(F.split(line, f"[{_BLANKS}]+", PASSAGE_WORDS + 1)).alias("n_words")
+        return F.when(line != "", F.struct(number.alias("at"), high, low, n_words))
+
+    def window(run: list[Column]) -> Column:
+        is_long = sum(line["n_words"] for line in run) > PASSAGE_WORDS
+        fields = F.struct(
+            F.xxhash64(*(line["high"] for line in run)).alias("high"),
+            F.xxhash64(*(line["low"] for line in run)).alias("low"),
+            run[0]["at"].alias("first"),
+            (run[-1]["at"] + 1).alias("end"),
+        )
+        return F.when(run[-1].isNotNull() & (is_long | (len(run) == n_lines)), fields)
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
     filled = docs.select("doc_id", F.array_compact(F.transform(trimmed, hashed)).alias("lines"))
-    n_windows = F.greatest(F.size("lines") - n_lines + 1, F.lit(0))
     names = [f"line_{place}" for place in range(n_lines)]
-    shifted = (F.slice("lines", place + 1, n_windows) for place in range(n_lines))
-    return filled.select("doc_id", F.inline(F.arrays_zip(*shifted)).alias(*names)).select(
-        "doc_id",
-        F.xxhash64(*(f"{name}.high" for name in names)).alias("high"),
-        F.xxhash64(*(f"{name}.low" for name in names)).alias("low"),
-        F.col(f"{names[0]}.at").alias("first"),
-        (F.col(f"{names[-1]}.at") + 1).alias("end"),
-    )
+    shifted = (F.slice("lines", place + 1, F.array_size("lines")) for place in range(n_lines))
+    runs = filled.select("doc_id", F.inline(F.arrays_zip(*shifted)).alias(*names))
+    each_length = (window([F.col(name) for name in names[: n + 1]]) for n in range(n_lines))
+    return runs.select("doc_id", F.inline(F.array(*each_length))).dropna(subset="first")
 
 
 def _repeats(windows: DataFrame) -> DataFrame:
@@ -48,7 +56,11 @@ def _repeats(windows: DataFrame) -> DataFrame:
 
 
 def _uncovered(lines: Column, firsts: Column, ends: Column) -> Column:
-    """The lines between one window's end and the next one's start; overlapping ones leave none."""
+    """The lines between one window's end and the next one's start; overlapping ones leave none.
+
+    Each list is sorted on its own, so this holds for nested windows too: a line is uncovered just
+    where as many windows have ended as have started.
+    """
     gaps = F.zip_with(
         F.array_prepend(ends, 0),
         F.array_append(firsts, F.size(lines)),
@@ -61,7 +73,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     """Rewrite ``text`` without repeated passages, and add ``n_lines`` and ``n_removed``.
 
     A line ends at a line feed. A window is ``window_lines`` consecutive lines that are not
-    blank, compared without the white space around them. Its first occurrence, by ``doc_id`` and
+    blank, or fewer that hold over `PASSAGE_WORDS` words, which white space separates. Lines are
+    compared without the white space around them. A window's first occurrence, by ``doc_id`` and
     then line, is the original. Every line that a later occurrence covers is removed, also within
     one document, together with the blank lines inside it. Other lines stay exactly as they were.
 

@@ -76,7 +76,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the three-line passages that occurred before."""
+    """Each document's text without repeated passages of three lines or over 50 words."""
     return remove_repeated_lines(load_documents(spark, data_dir).select("doc_id", "text"))
 
 

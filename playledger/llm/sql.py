@@ -16,10 +16,14 @@ WITH lines AS (
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)),
 trimmed AS (
     SELECT *, regexp_replace(line, '^[ \t\r\f\v]+|[ \t\r\f\v]+$', '', 'g') AS content FROM lines),
-windows AS (
-    SELECT doc_id, line_no, lead(line_no, 2) OVER doc AS last_no,
-        [content, lead(content) OVER doc, lead(content, 2) OVER doc] AS passage
+runs AS (
+    SELECT doc_id, line_no, [line_no, lead(line_no) OVER doc, lead(line_no, 2) OVER doc] AS numbers,
+        [content, lead(content) OVER doc, lead(content, 2) OVER doc] AS contents
     FROM trimmed WHERE content <> '' WINDOW doc AS (PARTITION BY doc_id ORDER BY line_no)),
+windows AS (
+    SELECT doc_id, line_no, numbers[n] AS last_no, contents[1 : n] AS passage
+    FROM runs, (VALUES (1), (2), (3)) AS lengths(n)
+    WHERE n = 3 OR len(regexp_extract_all(array_to_string(passage, ' '), '[^ \t\r\f\v]+')) > 50),
 covered AS (
     SELECT DISTINCT doc_id, unnest(generate_series(line_no, last_no)) AS line_no, true AS goes
     FROM (SELECT * FROM windows WHERE last_no IS NOT NULL

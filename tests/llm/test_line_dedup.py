@@ -3,7 +3,7 @@ import re
 from playledger.llm import queries, sql
 from playledger.llm.corpus import DOCUMENTS
 from playledger.llm.line_dedup import remove_repeated_lines
-from tests.llm.made_up import ODD_TEXTS, table, very_long, with_clashes
+from tests.llm.made_up import ODD_TEXTS, sentence, table, very_long, with_clashes
 from tests.support.compare import assert_rows, sql_rows
 from tests.support.files import write_tables
 
@@ -24,6 +24,28 @@ def test_cases_worked_by_hand(spark):
     assert cut.select("text", "n_removed").collect() == [case[1:] for case in cases]
 
 
+def test_long_passages_of_one_or_two_lines_go(spark, dice, tmp_path):
+    long, fifty, left, right, less = (sentence(dice, n) for n in (51, 50, 25, 26, 25))
+    cases = [
+        (long, long, 0),
+        (long, "", 1),
+        (f"x\n {long}\r\ny", "x\ny", 1),
+        (f"{left}\n{right}", f"{left}\n{right}", 0),
+        (f"{left}\n\n{right}\nz", "z", 3),
+        (f"{right}\n{left}", f"{right}\n{left}", 0),
+        *[(fifty, fifty, 0)] * 2,
+        *[(f"{left}\n{less}", f"{left}\n{less}", 0)] * 2,
+        *[(left.replace(" ", " \t "), left.replace(" ", " \t "), 0)] * 2,
+        (f"top\nx\n{long}\ny\nmiddle\n{long}\nend", "top\nmiddle\nend", 4),
+        (f"{fifty} more\n{fifty} more", f"{fifty} more", 1),
+    ]
+    rows = [{"doc_id": n, "text": text} for n, (text, *_) in enumerate(cases)]
+    data_dir = write_tables(tmp_path, {DOCUMENTS: rows})
+    cut = queries.texts_without_repeats(spark, data_dir)
+    assert cut.sort("doc_id").select("text", "n_removed").collect() == [case[1:] for case in cases]
+    assert_rows(cut, sql_rows(data_dir, sql.TEXTS_WITHOUT_REPEATS))
+
+
 def test_null_ids_repeated_rows_and_extra_columns(spark):
     rows = [
         (None, "a\nb\nc"),
