@@ -17,15 +17,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.llm.corpus import whole_text
+from playledger.llm.mapped_arrays import MappedArrays
 from playledger.llm.tasks import arrow_schema, batch_of, blocks, limit_batches
 from playledger.llm.words import spaced
-from playledger.sources.scratch import staged
+from playledger.sources.scratch import materialize, staged
+
+SHARD_GRAMS = 500_000
 
 # No character hashes to zero, so grams of different lengths differ. One pads a text's start.
 _START, _FIRST_SYMBOL = 1, 2
 _DISCOUNT_RANGE = 0.25, 0.95
 
 _COUNTS = "lang string, held_back boolean, gram bigint, n bigint"
+_ARRAYS = {"grams": "int64", "own": "float64", "contexts": "int64", "backoff": "float64"}
+_PIECES = "key string, grams binary, own binary, contexts binary, backoff binary"
 
 
 class Table(NamedTuple):
@@ -117,10 +122,10 @@ class Grams:
             .withColumn("total", F.sum("mass").over(same_context))
         )
 
-    def estimate(self, counts: DataFrame, max_grams: int) -> pa.Table:
-        """``lang, gram, own`` for at most ``max_grams`` grams, sorted by gram.
+    def estimate(self, counts: DataFrame, max_grams: int | None = None) -> DataFrame:
+        """``lang, gram, own`` for every gram, unless the caller asks for at most ``max_grams``.
 
-        If there are more, the rarest within their languages are pruned. Their share of a context
+        In that case the rarest within their languages are pruned. Their share of a context
         goes to its backoff weight, so every distribution still adds up to one.
         """
         with staged(self._all_lengths(counts)) as grams:
@@ -136,19 +141,40 @@ class Grams:
                 ((F.col("mass") - F.col("discount")) / F.col("total")).alias("own"),
                 F.ceil(4 * F.log2(F.col("n_all") / F.col("n"))).alias("rarity"),
             )
-            if grams.count() > max_grams:
+            if max_grams is not None and grams.count() > max_grams:
                 n_kept = F.sum("count").over(Window.orderBy("rarity"))
                 steps = rated.groupBy("rarity").count().withColumn("n_kept", n_kept)
                 too_rare = steps.where(F.col("n_kept") > max_grams).agg(F.min("rarity")).first()[0]
                 rated = rated.where(F.col("rarity") < too_rare)
-            return rated.drop("rarity").toArrow().sort_by("gram")
+            return materialize(rated.drop("rarity"))
+
+    def share(self, estimated: DataFrame) -> MappedArrays:
+        """Send the estimates to every executor, holding about `SHARD_GRAMS` in memory at a time.
 
-    def tables(self, estimated: pa.Table, lang: str) -> tuple[Table, Table]:
+        A shard is a range of whole contexts, so it has all that their backoff weights need.
+        """
+        fields = arrow_schema(_PIECES)
+
+        def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not (batches := list(batches)):
+                return
+            shard = pa.Table.from_batches(batches)
+            for lang in sorted(shard["lang"].unique().to_pylist()):
+                rows = shard.filter(pc.equal(shard["lang"], lang)).sort_by("gram")
+                grams, own = rows["gram"].to_numpy(), rows["own"].to_numpy()
+                contexts, members = np.unique(grams >> self.bits, return_inverse=True)
+                arrays = grams, own, contexts, 1 - np.bincount(members, own)
+                yield batch_of([[lang], *([array.tobytes()] for array in arrays)], fields)
+
+        n_shards = estimated.count() // SHARD_GRAMS + 1
+        shards = estimated.repartitionByRange(n_shards, "lang", F.shiftright("gram", self.bits))
+        pieces = shards.mapInArrow(packed, _PIECES).toLocalIterator()
+        return MappedArrays.share(estimated.sparkSession, pieces, _ARRAYS)
+
+    def tables(self, shared: MappedArrays, lang: str) -> tuple[Table, Table]:
         """One language's ``own`` shares by gram and backoff weights by context."""
-        rows = estimated.filter(pc.equal(estimated["lang"], lang))
-        own = Table(rows["gram"].to_numpy(), rows["own"].to_numpy())
-        contexts, members = np.unique(own.hashes >> self.bits, return_inverse=True)
-        return own, Table(contexts, 1 - np.bincount(members, own.values))
+        grams, own, contexts, backoff = (shared.get(lang, column) for column in _ARRAYS)
+        return Table(grams, own), Table(contexts, backoff)
 
     def probabilities(self, own: Table, backoff: Table, grams: np.ndarray) -> np.ndarray:
         """The chance of each gram's last character after the others."""

@@ -1,21 +1,22 @@
 """Naming a text's language by the character model that is least surprised by it."""
 
+import json
 from dataclasses import dataclass, replace
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm.corpus import whole_text
 from playledger.llm.kneser_ney import Grams
-from playledger.llm.model_files import load_model, save_model
+from playledger.llm.mapped_arrays import MappedArrays
 from playledger.llm.tasks import annotate, per_worker
+from playledger.sources import filesystem
 from playledger.sources.scratch import staged
 
 UNDETERMINED = "und"
-MAX_GRAMS = 2_000_000
 
+_SETTINGS = "order", "languages", "usual", "margin", "sharpness"
 _HELD_BACK_ONE_IN = 10
 _SHARPNESSES = [2 ** (step / 2) for step in range(-8, 7)]
 
@@ -47,9 +48,11 @@ class LanguageModel:
 
     ``usual`` is each language's median entropy. A text is rejected if it exceeds that by more
     than ``margin``, which is widened for short texts. Both are None where nothing was held back.
+    ``estimates`` has a row per language and gram, and ``table`` is the form that tasks look up.
     """
 
-    table: pa.Table
+    estimates: DataFrame
+    table: MappedArrays
     order: int
     languages: list[str]
     usual: list[float | None]
@@ -58,12 +61,17 @@ class LanguageModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a new Parquet table."""
-        save_model(spark, self, path)
+        self.estimates.write.parquet(filesystem.join(path, "table"))
+        settings = json.dumps({name: getattr(self, name) for name in _SETTINGS})
+        as_text = spark.range(1, numPartitions=1).select(F.lit(settings))
+        as_text.write.text(filesystem.join(path, "settings"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """A model written by `save`."""
-        return cls(**load_model(spark, path))
+        estimates = spark.read.parquet(filesystem.join(path, "table"))
+        settings = json.loads(spark.read.text(filesystem.join(path, "settings")).first()[0])
+        return cls(estimates, Grams(settings["order"]).share(estimates), **settings)
 
     def _with_entropies(self, docs: DataFrame) -> DataFrame:
         grams, languages = Grams(self.order), self.languages
@@ -126,14 +134,14 @@ class LanguageModel:
 
 
 def train_languages(
-    docs: DataFrame, order: int = 4, reject_share: float = 0.01, max_grams: int = MAX_GRAMS
+    docs: DataFrame, order: int = 4, reject_share: float = 0.01, max_grams: int | None = None
 ) -> LanguageModel:
     """Learn from the ``text`` of every row that has a ``lang`` and a letter.
 
     A tenth of the texts, chosen by their hash so that copies stay together, is first held back.
     Models of the others are calibrated on it, to reject about ``reject_share`` of genuine texts.
-    The final models count all texts. Together they keep at most ``max_grams`` grams, which bounds
-    what is collected and broadcast. A repeated row counts each time.
+    The final models count all texts and keep every gram, unless the caller asks for a smaller
+    model of at most ``max_grams``. A repeated row counts each time.
     """
     grams = Grams(order)
     held_back = F.pmod(F.xxhash64("text"), F.lit(_HELD_BACK_ONE_IN)) == 0
@@ -142,8 +150,9 @@ def train_languages(
     with staged(grams.count(labelled)) as counts:
         is_fitted = dict(counts.groupBy("lang").agg(F.bool_or(~F.col("held_back"))).collect())
         languages, fitted = sorted(is_fitted), [lang for lang in is_fitted if is_fitted[lang]]
-        table = grams.estimate(counts.where(~F.col("held_back")), max_grams)
-        trial = LanguageModel(table, order, languages, [None] * len(languages))
+        rows = grams.estimate(counts.where(~F.col("held_back")), max_grams)
+        trial = LanguageModel(rows, grams.share(rows), order, languages, [None] * len(languages))
         unseen = labelled.where(F.col("held_back") & F.col("lang").isin(fitted))
         calibrated = trial.calibrated(unseen, reject_share)
-        return replace(calibrated, table=grams.estimate(counts, max_grams))
+        rows = grams.estimate(counts, max_grams)
+        return replace(calibrated, estimates=rows, table=grams.share(rows))

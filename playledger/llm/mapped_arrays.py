@@ -1,0 +1,57 @@
+"""Arrays that every task needs but that may not fit in memory, kept as files on each executor."""
+
+import uuid
+from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import lru_cache
+from typing import Self
+
+import numpy as np
+from pyspark import SparkFiles
+from pyspark.sql import Row, SparkSession
+
+
+@lru_cache(maxsize=16)
+def _mapped(path: str) -> np.ndarray:
+    return np.asarray(np.memmap(path, np.uint8, "r"))
+
+
+@dataclass(frozen=True)
+class MappedArrays:
+    """One array per key and column. Workers share its pages, and read only those they touch."""
+
+    name: str
+    dtypes: Mapping[str, str]
+    spans: Mapping[tuple[str, str], tuple[int, int]]
+
+    @classmethod
+    def share(cls, spark: SparkSession, pieces: Iterable[Row], dtypes: Mapping[str, str]) -> Self:
+        """Join pieces, each a ``key`` and the bytes of every column, that arrive grouped by key.
+
+        The files lie in Spark's own folder, which goes when the application ends.
+        """
+        name, spans = f"arrays-{uuid.uuid4().hex}", {}
+        paths = {column: SparkFiles.get(f"{name}.{column}") for column in dtypes}
+        with ExitStack() as stack:
+            files = {column: stack.enter_context(open(paths[column], "xb")) for column in dtypes}
+            for piece in pieces:
+                for column, file in files.items():
+                    start, _ = spans.get((piece.key, column), (file.tell(), None))
+                    file.write(piece[column])
+                    spans[piece.key, column] = start, file.tell()
+        for path in paths.values():
+            spark.sparkContext.addFile(path)
+        return cls(name, dtypes, spans)
+
+    def get(self, key: str, column: str) -> np.ndarray:
+        """A read-only array, which is empty for an unknown key."""
+        start, end = self.spans.get((key, column), (0, 0))
+        if start == end:
+            return np.empty(0, self.dtypes[column])
+        return _mapped(SparkFiles.get(f"{self.name}.{column}"))[start:end].view(self.dtypes[column])
+
+    def __len__(self) -> int:
+        """The number of values in the first column, over all keys."""
+        first = next(iter(self.dtypes))
+        return sum(len(self.get(key, column)) for key, column in self.spans if column == first)

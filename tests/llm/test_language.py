@@ -6,7 +6,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from playledger.llm import queries
+from playledger.llm import kneser_ney, queries
 from playledger.llm.corpus import DOCUMENTS
 from playledger.llm.kneser_ney import Grams
 from playledger.llm.language import LanguageModel, train_languages
@@ -55,6 +55,24 @@ def test_entropies_equal_the_textbook_formula(spark, corpus, model):
         assert row.entropies[model.languages.index("south")] == pytest.approx(bits)
 
 
+def test_millions_of_grams_are_all_kept(spark, dice):
+    # Random ideographs, made up for the test: nearly every gram is new.
+    text = "".join(map(chr, dice.choices(range(0x4E00, 0x9FA0), k=680_000)))
+    trained, grams = train_languages(table(spark, [(text, "wide")], LABELLED)), Grams(4)
+    longest = grams.hashes([text.encode()])[0]
+    expected = np.unique([longest & (2 ** (grams.bits * length) - 1) for length in range(1, 5)])
+    assert len(trained.table) == len(expected) > 2_000_000
+    assert np.array_equal(grams.tables(trained.table, "wide")[0].hashes, expected)
+
+
+def test_the_size_of_shards_does_not_change_the_model(model, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "SHARD_GRAMS", len(model.table) // 7)
+    grams = Grams(model.order)
+    sharded = grams.share(model.estimates)
+    for lang in model.languages:
+        np.testing.assert_equal(grams.tables(sharded, lang), grams.tables(model.table, lang))
+
+
 def test_a_pruned_model_is_bounded_and_still_adds_up_to_one(spark, corpus):
     pruned, grams = train_languages(table(spark, corpus, LABELLED), max_grams=500), Grams(4)
     assert 250 < len(pruned.table) <= 500
