@@ -23,14 +23,17 @@ from playledger.passwords import current, exposure, prompts
 from playledger.passwords import reports as password_reports
 from playledger.players import activity, experiments
 from playledger.sources.store import Store
-from playledger.streaming.boards import LiveCells, LiveClaimChecks, LiveInvalidations
+from playledger.streaming.allocation import LiveAllocation
+from playledger.streaming.boards import LiveCells, LiveClaimChecks
 from playledger.streaming.console import LiveEcho, LiveTakeUntil
-from playledger.streaming.event_time import ALLOWED_DELAY, EventTimeJob
+from playledger.streaming.event_time import EventTimeJob
 from playledger.streaming.games import LiveGravity, LiveIdleTimeouts, LiveScores
 from playledger.streaming.ingest import EventIngest
+from playledger.streaming.invalidations import LiveInvalidations
 from playledger.streaming.job import LiveJob
 from playledger.streaming.lateness import late_arrival_profile
 from playledger.streaming.loyalty import LiveLoyalty
+from playledger.streaming.outages import LiveOutages
 from playledger.streaming.passwords import LivePasswordSetup, LiveRejectionRates, LiveValidation
 
 JOBS = {
@@ -134,7 +137,15 @@ LIVE_JOBS = {
     "cells": LiveCells,
     "claim-checks": LiveClaimChecks,
     "invalidations": LiveInvalidations,
+    "allocation": LiveAllocation,
     "loyalty": LiveLoyalty,
+    "outages": LiveOutages,
+}
+
+_DURATIONS = {
+    "delay": "how long to wait for rows that are out of order",
+    "patience": "how long an input may be silent before time passes without it",
+    "interval": "how long a source may be silent before each alarm",
 }
 
 
@@ -193,6 +204,14 @@ def _add_command(commands, name: str, target: Callable) -> argparse.ArgumentPars
             command.add_argument(option, action="store_true")
         elif parameter.annotation is int:
             command.add_argument(option, type=int, default=parameter.default)
+        elif parameter.name in _DURATIONS:
+            command.add_argument(
+                option,
+                metavar="SECONDS",
+                type=lambda seconds: timedelta(seconds=float(seconds)),
+                default=parameter.default,
+                help=_DURATIONS[parameter.name],
+            )
     return command
 
 
@@ -203,13 +222,6 @@ def _add_live_options(command: argparse.ArgumentParser, job: type[LiveJob]) -> N
     mode.add_argument("--backfill", action="store_true", help="replay logs that are complete")
     if issubclass(job, EventTimeJob):
         mode.add_argument("--finish", action="store_true", help="release all waiting rows and end")
-        command.add_argument(
-            "--delay",
-            metavar="SECONDS",
-            type=lambda seconds: timedelta(seconds=int(seconds)),
-            default=ALLOWED_DELAY,
-            help="how long to wait for rows that are out of order (default: %(default)s)",
-        )
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,6 +1,6 @@
 """Arithmetic on ``timestamp_ntz`` values that does not depend on the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,11 @@ def micros_of(rows: DataFrame, column: str) -> Column:
     return F.unix_micros(column) if is_instant else micros(F.col(column))
 
 
+def micros_at(moment: datetime) -> int:
+    """`micros` for a Python time with a zone."""
+    return (moment - datetime(1970, 1, 1, tzinfo=UTC)) // MICROSECOND
+
+
 def from_micros(count: Column) -> Column:
     """The inverse of `micros`."""
     return _epoch() + F.lit(MICROSECOND) * count

@@ -1,0 +1,90 @@
+"""Timers that fill up row by row and are emptied at a limit, in NumPy and without a loop per row."""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+
+class Timers:
+    """Where the timers of some runs are emptied, found by binary search in a running sum.
+
+    Run ``r`` has the rows from ``bounds[r]`` up to ``bounds[r + 1]``, and is entered with each
+    value in its row of ``entries``. A reset counts as an amount that fills the timer, so that it
+    empties it without a trigger.
+    """
+
+    def __init__(
+        self,
+        added: np.ndarray,
+        limits: np.ndarray,
+        resets: np.ndarray,
+        bounds: np.ndarray,
+        entries: np.ndarray,
+    ) -> None:
+        amounts = _effective(added, limits, resets)
+        self._fires, self._overshoot = ~resets, added - amounts
+        self._firsts, self._ends = bounds[:-1], bounds[1:, None]
+        self._owners = np.repeat(np.arange(len(entries)), np.diff(bounds))
+        # The sum leaps between runs, so that no entry reaches back into the run before.
+        steps = amounts.copy()
+        steps[self._firsts[1:]] += entries.max()
+        self._sums = _exact_sums(steps)
+        self._origins = (self._sums - amounts)[self._firsts, None] - entries
+        reach = np.maximum.accumulate(self._sums - limits)
+        self._first = np.searchsorted(reach, self._origins)
+        after = np.searchsorted(reach, self._sums)
+        self._next = np.where(after < self._ends[self._owners, 0], after, np.arange(len(after)))
+
+    def _leaps(self) -> Iterator[np.ndarray]:
+        """From each row, where the timer is emptied one, two, four... times later, or last."""
+        leap, further = None, self._next
+        while not np.array_equal(leap, further):
+            leap, further = further, further[further]
+            yield leap
+
+    @property
+    def is_emptied(self) -> np.ndarray:
+        """For each entry, whether the timer is emptied at all, and so forgets it."""
+        return self._first < self._ends
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The residual and the number of triggers for each entry."""
+        ahead = (self._fires[self._next] & (self._next > np.arange(len(self._next)))).astype(int)
+        for last in self._leaps():
+            ahead += ahead[last]
+        first = np.minimum(self._first, self._ends - 1)
+        emptied_at = np.where(self.is_emptied, self._sums[last[first]], self._origins)
+        residuals = (self._sums[self._ends - 1] - emptied_at).astype(np.int64)
+        return residuals, self.is_emptied * (self._fires + ahead)[first]
+
+    def trace(self) -> tuple[np.ndarray, np.ndarray]:
+        """With one entry per run: the total at which each row fired or 0, and its residual."""
+        emptied = np.zeros(len(self._sums), bool)
+        emptied[self._first[self.is_emptied]] = True
+        for leap in self._leaps():
+            emptied[leap[emptied]] = True
+        marks = np.where(emptied, self._sums, self._origins[self._owners, 0])
+        since = np.maximum.accumulate(marks)
+        before = np.roll(since, 1)
+        before[self._firsts] = self._origins[:, 0]
+        fired = (emptied & self._fires) * (self._sums - before + self._overshoot)
+        return fired.astype(np.int64), (self._sums - since).astype(np.int64)
+
+
+def _effective(added: np.ndarray, limits: np.ndarray, resets: np.ndarray) -> np.ndarray:
+    return np.where(resets, limits, np.minimum(added, limits))
+
+
+def _exact_sums(amounts: np.ndarray) -> np.ndarray:
+    """Running sums, as Python integers if 64 bits could be too few."""
+    return amounts.cumsum(dtype=np.int64 if amounts.sum(dtype=float) < 2**62 else object)
+
+
+def breakpoints(added: np.ndarray, limits: np.ndarray, resets: np.ndarray) -> np.ndarray:
+    """The entries, ascending from 0, at which a run is first emptied on another row.
+
+    All entries from one of them to the next have the same future. There is at most one per row,
+    however large the limits are.
+    """
+    lacking = limits - _exact_sums(_effective(added, limits, resets))
+    return np.union1d([0], np.maximum(np.minimum.accumulate(lacking), 0).astype(np.int64))

@@ -3,10 +3,12 @@
 A late reset renumbers all of a player's later games, and a late lock changes the tier at
 which later ones are paid. A load therefore restates each player that it mentions, from the game
 in which their earliest new event falls. It works from the few events that matter to a score,
-which the store keeps. Raw events are read only once, and older games are never shuffled.
+which the store keeps. Raw events are read only once, older games are never shuffled, and the
+buckets of other players are not opened.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,41 +25,45 @@ from playledger.games.events import (
 from playledger.operators.sequences import holds, tiered_earnings
 from playledger.plans.skew import broadcast_if_few
 from playledger.plans.timeline import Timeline
+from playledger.sources.buckets import BucketedTable
 from playledger.sources.loads import weekly_loads
 from playledger.sources.scratch import scratch_folder, workspace
-from playledger.sources.store import KeyedTable, Store
+from playledger.sources.store import Store
 from playledger.sources.tables import GAME_EVENTS
 
-# What a load merges into this table is also its change log.
-SCORES = KeyedTable(
-    "scores",
+_CHANGE_LOG = "changes"
+_CHANGE_SCHEMA = (
     "load_week date, player_id bigint, game_no bigint, change_type string, "
-    "total_units bigint, points bigint",
+    "total_units bigint, points bigint"
+)
+
+# A game that a late event has done away with keeps its row, without totals.
+SCORES = BucketedTable(
+    "scores",
+    "player_id bigint, game_no bigint, total_units bigint, points bigint",
     keys=["player_id", "game_no"],
 )
 
 # Every event is stored once, by the load that brings it first.
-EVENTS = KeyedTable("events", SCORING_SCHEMA, keys=["player_id", "event_id"])
-
-_TOTALS = ("total_units", "points")
+EVENTS = BucketedTable("events", SCORING_SCHEMA, keys=["player_id", "event_id"])
 
 
 def read_scores(store: Store) -> DataFrame:
     """Each game's ``total_units`` and ``points`` as of the last finished load."""
-    return SCORES.read(store).dropna(subset="points").select(*SCORES.keys, *_TOTALS)
+    return SCORES.read(store).dropna(subset="points")
 
 
 def read_change_log(store: Store) -> DataFrame:
     """Every insert, update and delete that a load has made to the scores."""
-    return store.appended(SCORES.name, SCORES.schema)
+    return store.appended(_CHANGE_LOG, _CHANGE_SCHEMA)
 
 
-def _reopened(history: DataFrame, arrived: DataFrame) -> DataFrame:
+def _reopened(history: DataFrame, arrived: DataFrame, n_players_at_most: int) -> DataFrame:
     """Each affected player's distinct events from the last reset before their earliest new one.
 
     ``known`` marks those already stored, and ``n_skipped`` counts the resets before that one.
     """
-    place, n_players_at_most = F.struct(*EVENT_ORDER), arrived.count()
+    place = F.struct(*EVENT_ORDER)
     known = history.select(*arrived.columns, F.lit(True).alias("known"))
     events = known.union(arrived.withColumn("known", F.lit(False)))
     earliest = arrived.groupBy("player_id").agg(F.min(place).alias("earliest"))
@@ -103,10 +109,13 @@ def apply_load(store: Store, load_week: date, events: DataFrame) -> bool:
     if store.holds(load_week.isoformat()):
         return False
     with store.publish(load_week.isoformat()) as version, workspace(store.spark) as stored:
-        arrived = stored(scoring_events(events))
-        reopened = stored(_reopened(EVENTS.changes(store, among=arrived), arrived))
-        EVENTS.merge(store, version, reopened.where(~F.col("known")).select(*arrived.columns))
-        SCORES.merge(store, version, _changes(reopened).withColumn("load_week", F.lit(load_week)))
+        arrived = EVENTS.stage(store, scoring_events(events), stored)
+        history = EVENTS.read(store, arrived.buckets)
+        reopened = stored(_reopened(history, arrived.rows, arrived.n_rows))
+        EVENTS.append(store, version, reopened.where(~F.col("known")))
+        changes = _changes(reopened).withColumn("load_week", F.lit(load_week))
+        logged = SCORES.stage(store, changes, partial(version.write, _CHANGE_LOG))
+        SCORES.upsert(store, version, logged)
     return True
 
 

@@ -2,7 +2,7 @@
 
 A prompt accepts its first valid attempt, so a late attempt can displace an earlier load's
 choice. The store therefore keeps each prompt's choice next to each player's current one,
-and a load shuffles and rewrites only the prompts and players that it affects.
+and a load reads and rewrites only the buckets of the prompts and players that it affects.
 """
 
 from datetime import date
@@ -12,59 +12,50 @@ from pyspark.sql import functions as F
 
 from playledger.operators.records import first_per_key
 from playledger.passwords.attempts import ATTEMPT_ORDER, valid
+from playledger.sources.buckets import BucketedTable, Load
 from playledger.sources.loads import weekly_loads
-from playledger.sources.scratch import materialize, scratch_folder, staged
-from playledger.sources.store import KeyedTable, Store, Version
+from playledger.sources.scratch import scratch_folder, workspace
+from playledger.sources.store import Store, Version
 from playledger.sources.tables import PASSWORD_ATTEMPTS
 
-# ``displaced`` is the player whose attempt the prompt had accepted before, if any.
-ACCEPTED = KeyedTable(
+ACCEPTED = BucketedTable(
     "accepted",
-    "prompt_id bigint, player_id bigint, ts timestamp_ntz, attempt_id bigint, displaced bigint",
+    "prompt_id bigint, player_id bigint, ts timestamp_ntz, attempt_id bigint",
     keys=["prompt_id"],
 )
 # A null ``attempt_id`` marks a player whose only accepted attempt was displaced.
-CURRENT = KeyedTable(
+CURRENT = BucketedTable(
     "current",
     "player_id bigint, attempt_id bigint, set_at timestamp_ntz, n_changes bigint",
     keys=["player_id"],
 )
 
 
-def _changed_choices(store: Store, offered: DataFrame) -> DataFrame:
-    """The first valid attempts of a load that their prompts accept, anew or instead."""
-    prompts = offered.select("prompt_id")
-    stored = ACCEPTED.changes(store, among=prompts).join(prompts, "prompt_id", "left_semi")
-    # A prompt's choice only ever moves to an earlier attempt, so the earliest stored one holds.
-    choice = F.struct(*ATTEMPT_ORDER, "player_id")
-    held = F.min(F.when(F.col("is_stored"), choice))
-    return (
-        stored.select(*offered.columns, F.lit(True).alias("is_stored"))
-        .unionByName(offered, allowMissingColumns=True)
-        .groupBy("prompt_id")
-        .agg(F.min(choice).alias("first"), held.alias("held"))
-        .where(~F.col("first").eqNullSafe(F.col("held")))
-        .select("prompt_id", "first.*", F.col("held.player_id").alias("displaced"))
-    )
+def _gains_and_losses(store: Store, offered: Load) -> DataFrame:
+    """The offers that their prompts accept, as ``n_changes`` of 1, and what they displace, as -1."""
+    choice = F.struct(F.col("ts").alias("set_at"), "attempt_id", "player_id")
+    held = ACCEPTED.matching(store, offered).select("prompt_id", choice.alias("held"))
+    rivals = offered.rows.select("prompt_id", choice.alias("offer")).join(held, "prompt_id", "left")
+    offer, held = F.col("offer"), F.col("held")
+    both = F.array(offer.withField("n_changes", F.lit(1)), held.withField("n_changes", F.lit(-1)))
+    changed = rivals.where(held.isNull() | (offer < held))
+    return changed.select("prompt_id", F.inline(F.array_compact(both)))
 
 
-def _changed_players(store: Store, version: Version, changed: DataFrame) -> DataFrame:
-    """The current password of each player who gained or lost one of the ``changed`` prompts.
+def _changed_players(store: Store, version: Version, changes: Load) -> DataFrame:
+    """The current password of each player who gained or lost a prompt.
 
     A gain is added to the player's stored row. Only a loss, which is rare, makes it necessary
     to look at all the prompts that the player holds.
     """
-    columns = "player_id", "attempt_id", F.col("ts").alias("set_at"), F.lit(1).alias("n_changes")
-    gainers = changed.select("player_id").distinct()
-    known = changed.select(*columns).union(CURRENT.read(store, among=gainers))
-    losers = changed.select(F.col("displaced").alias("player_id")).dropna()
+    known = changes.rows.drop("prompt_id").unionByName(CURRENT.matching(store, changes))
+    losers = changes.rows.where(F.col("n_changes") < 0).select("player_id")
     if not losers.isEmpty():
-        ever_held = ACCEPTED.changes(store, pending=version).join(losers, "player_id", "left_semi")
-        their_prompts = materialize(ever_held.select("prompt_id").distinct())
-        prompts = ACCEPTED.read(store, among=their_prompts, pending=version)
-        held = prompts.join(losers, "player_id", "left_semi").select(*columns)
+        held = ACCEPTED.read(store, pending=version).join(losers, "player_id", "left_semi")
+        as_changes = {"set_at": F.col("ts"), "n_changes": F.lit(1)}
+        held = held.withColumns(as_changes).select(*known.columns)
         recounted = held.unionByName(losers, allowMissingColumns=True).fillna({"n_changes": 0})
-        known = known.join(losers, "player_id", "left_anti").union(recounted)
+        known = known.join(losers, "player_id", "left_anti").unionByName(recounted)
     latest = F.max(F.struct("set_at", "attempt_id"))
     return known.groupBy("player_id").agg(
         latest.attempt_id.alias("attempt_id"),
@@ -79,9 +70,13 @@ def apply_load(store: Store, load_week: date, attempts: DataFrame) -> bool:
         return False
     candidates = valid(attempts).select("prompt_id", "player_id", *ATTEMPT_ORDER)
     firsts = first_per_key(candidates, ["prompt_id"], ATTEMPT_ORDER)
-    with store.publish(load_week.isoformat()) as version, staged(firsts) as offered:
-        changed = ACCEPTED.merge(store, version, _changed_choices(store, offered))
-        CURRENT.merge(store, version, _changed_players(store, version, changed))
+    with store.publish(load_week.isoformat()) as version, workspace(store.spark) as stored:
+        offered = ACCEPTED.stage(store, firsts, stored)
+        changes = CURRENT.stage(store, _gains_and_losses(store, offered), stored)
+        gains = changes.rows.where(F.col("n_changes") > 0).withColumnRenamed("set_at", "ts")
+        ACCEPTED.upsert(store, version, offered._replace(rows=gains))
+        players = stored(_changed_players(store, version, changes))
+        CURRENT.upsert(store, version, changes._replace(rows=players))
     return True
 
 

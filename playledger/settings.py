@@ -7,11 +7,10 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SLICE_ROWS = "spark.playledger.sliceRows"
-DELIVERY_ROWS = "spark.playledger.deliveryRows"
+BUCKETS = "spark.playledger.buckets"
 TRIGGER_BYTES = "spark.playledger.triggerBytes"
 
 _DEFAULT_SLICE_ROWS = 100_000
-_DEFAULT_DELIVERY_ROWS_PER_CORE = 5_000_000
 _DEFAULT_TRIGGER_BYTES_PER_CORE = 256 * 2**20
 
 
@@ -25,10 +24,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def delivery_rows(spark: SparkSession) -> int:
-    """About how many waiting rows a live job releases at a time."""
-    default = _DEFAULT_DELIVERY_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(DELIVERY_ROWS, str(default)))
+def buckets(spark: SparkSession) -> int:
+    """The number of hash buckets with which a stored table is created."""
+    return int(spark.conf.get(BUCKETS, str(shuffle_partitions(spark))))
 
 
 def trigger_bytes(spark: SparkSession) -> int:

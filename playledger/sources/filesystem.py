@@ -41,9 +41,10 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+    """The size of a file, of all files below a folder, or of all that a glob matches."""
     system, resolved = _resolve(spark, path)
-    return system.getContentSummary(resolved).getLength()
+    found = system.globStatus(resolved) or ()
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in found)
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
@@ -85,6 +86,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """`write_text` for a folder that a stream watches, which must never see half a file."""
+    system, hidden = _resolve(spark, join(folder, f".{name}"))
+    write_text(spark, join(folder, f".{name}"), text)
+    if not system.rename(hidden, _resolve(spark, join(folder, name))[1]):
+        raise OSError(f"could not publish {name} in {folder}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, resolved = _resolve(spark, path)

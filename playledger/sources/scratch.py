@@ -45,10 +45,10 @@ def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return filesystem.temporary_folder(spark, _application_folder(spark))
 
 
-def written(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table, and return them as stored."""
+def written(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, and read them back, in ``reader`` if given."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -64,20 +64,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 def workspace(spark: SparkSession) -> Iterator[Stored]:
     """A `materialize` whose tables are all removed at the end of a ``with`` block."""
     with temporary_folder(spark) as folder:
-        yield lambda rows: written(rows, filesystem.join(folder, uuid.uuid4().hex))
+        yield lambda rows: written(rows, filesystem.join(folder, uuid.uuid4().hex), spark)
 
 
 @contextmanager
-def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
-    """`materialize` for the length of a ``with`` block, after which the table is removed.
-
-    It is read back in the session ``reader``, if one is given.
-    """
-    spark = reader or rows.sparkSession
-    with temporary_folder(spark) as folder:
-        path = filesystem.join(folder, "rows")
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a ``with`` block, after which the table is removed."""
+    with workspace(rows.sparkSession) as stored:
+        yield stored(rows)
 
 
 @contextmanager

@@ -16,18 +16,16 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playledger.functions.constants import empty_table
 from playledger.sources import filesystem
-from playledger.sources.clusters import PART, clustered, clusters_holding, part_of
 from playledger.sources.scratch import written
 
 _MARKERS, _LABELS = "_published", "_labelled"
@@ -44,6 +42,11 @@ class Version:
     number: int
     label: str
 
+    @property
+    def name(self) -> str:
+        """The name of this version's folder, which no other attempt shares."""
+        return self.folder.rpartition("/")[2]
+
     def path(self, table: str) -> str:
         """The folder of one of this version's tables."""
         return filesystem.join(self.folder, table)
@@ -56,13 +59,13 @@ class Version:
         """Read one of this version's Parquet tables."""
         return self.spark.read.parquet(self.path(table))
 
-    def write_note(self, **values: Any) -> None:
+    def write_note(self, name: str = "note", /, **values: Any) -> None:
         """Keep a few plain values with this version."""
-        filesystem.write_text(self.spark, self.path("note.json"), json.dumps(values))
+        filesystem.write_text(self.spark, self.path(f"{name}.json"), json.dumps(values))
 
-    def read_note(self) -> dict[str, Any]:
+    def read_note(self, name: str = "note") -> dict[str, Any]:
         """The values of `write_note`."""
-        return json.loads(filesystem.read_text(self.spark, self.path("note.json")))
+        return json.loads(filesystem.read_text(self.spark, self.path(f"{name}.json")))
 
 
 @dataclass(frozen=True)
@@ -127,7 +130,7 @@ def read_all(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
 
 
 def schema_of(rows: DataFrame) -> str:
-    """A frame's schema in the form that stores and keyed tables take."""
+    """A frame's schema in the form that stores take."""
     return rows.schema.toNullable().toDDL()
 
 
@@ -135,73 +138,3 @@ def _checked(label: str) -> str:
     if not _LABEL.fullmatch(label):
         raise ValueError(f"a label may hold only letters, digits, dots and hyphens: {label!r}")
     return label
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table in a store into which every version merges the rows that it changed.
-
-    A version writes only its changes, and a reader takes each key's newest row. With a
-    ``fan_in`` of 16, every 16th version also combines the last 16, every 256th the last 256,
-    and so on. A row is thus rewritten only a logarithmic number of times, and a reader opens
-    few tables. Combined tables are clustered by a hash of the first key, so that a reader of
-    some keys skips the rest. To delete a key, merge a row that marks it as gone.
-    """
-
-    name: str
-    schema: str
-    keys: Sequence[str]
-    fan_in: int = 16
-
-    def _span(self, number: int) -> int:
-        """How many versions' changes the version with this number holds."""
-        return next(self.fan_in**k for k in count() if number % self.fan_in ** (k + 1))
-
-    def _paths(self, store: Store, last: int, after: int = 0) -> list[str]:
-        paths = []
-        while last > after:
-            table = self.name if self._span(last) == 1 else f"{self.name}.combined"
-            paths.append(store.numbered(last).path(table))
-            last -= self._span(last)
-        return paths
-
-    def _stored(self, store: Store, paths: list[str]) -> DataFrame:
-        return read_all(store.spark, paths, f"{self.schema}, _version int, {PART} int")
-
-    def _newest(self, stored: DataFrame) -> DataFrame:
-        values = (F.max_by(c, "_version").alias(c) for c in stored.drop(*self.keys).columns)
-        return stored.groupBy(*self.keys).agg(*values).select(*stored.columns)
-
-    def changes(
-        self, store: Store, among: DataFrame | None = None, pending: Version | None = None
-    ) -> DataFrame:
-        """All rows that `read` chooses from, but for the clusters that ``among`` rules out."""
-        n_published = pending.number - 1 if pending else store.n_versions()
-        paths = self._paths(store, n_published) + ([pending.path(self.name)] if pending else [])
-        stored = self._stored(store, paths)
-        if among is not None and n_published >= self.fan_in:
-            return clusters_holding(stored, among, self.keys[0])
-        return stored
-
-    def read(
-        self, store: Store, among: DataFrame | None = None, pending: Version | None = None
-    ) -> DataFrame:
-        """The current rows, with those already merged into a ``pending`` version.
-
-        ``among`` lists distinct keys, and narrows the rows to these before they are shuffled.
-        Spark broadcasts it if the files that it comes from are small.
-        """
-        stored = self.changes(store, among, pending)
-        if among is not None:
-            stored = stored.join(among, list(self.keys), "left_semi").select(*stored.columns)
-        return self._newest(stored).drop("_version", PART)
-
-    def merge(self, store: Store, version: Version, changes: DataFrame) -> DataFrame:
-        """Write changed rows, one per key, into a pending version, and return them as stored."""
-        stamps = {"_version": F.lit(version.number), PART: part_of(self.keys[0])}
-        stored = version.write(self.name, changes.withColumns(stamps))
-        if (span := self._span(version.number)) > 1:
-            earlier = self._paths(store, version.number - 1, after=version.number - span)
-            combined = self._newest(self._stored(store, [*earlier, version.path(self.name)]))
-            version.write(f"{self.name}.combined", clustered(combined, *self.keys))
-        return stored.drop(*stamps)

@@ -30,14 +30,18 @@ class Table:
         """The table's rows in a data folder."""
         return self.read(spark, self.path(data_dir))
 
-    def stream(self, spark: SparkSession, path: str) -> DataFrame:
-        """The rows of the Parquet files that appear at ``path``, however old, as a stream."""
+    def stream(self, spark: SparkSession, path: str, at_once: bool = False) -> DataFrame:
+        """The rows of the Parquet files that appear at ``path``, however old, as a stream.
+
+        A micro-batch reads a bounded number of bytes, unless all files are wanted ``at_once``.
+        """
         if filesystem.is_file(spark, path):
             # The file source wants a folder or a pattern, so name the file by a pattern.
             folder, _, name = path.rpartition("/")
             path = f"{folder or '.'}/{{{name}}}"
-        limits = {"maxFileAge": _ANY_AGE, "maxBytesPerTrigger": settings.trigger_bytes(spark)}
-        return spark.readStream.schema(self.schema).options(**limits).parquet(path)
+        limit = {} if at_once else {"maxBytesPerTrigger": settings.trigger_bytes(spark)}
+        reader = spark.readStream.schema(self.schema).options(maxFileAge=_ANY_AGE, **limit)
+        return reader.parquet(path)
 
 
 _TIMES = "ts timestamp_ntz, received_at timestamp_ntz"

@@ -1,27 +1,24 @@
 """Live requests and writes against the saved boards."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playledger.boards.cells import WRITE_ORDER
-from playledger.boards.claims import CELL, cells_on_board
-from playledger.functions.clock import MICROSECOND, micros
+from playledger.boards.claims import CELL
 from playledger.operators.records import last_per_key
 from playledger.operators.slots import first_fit, pack_lanes, within
-from playledger.operators.temporal import count_covering
 from playledger.plans.skew import spread_join
-from playledger.sources.clusters import PART, clustered, clusters_holding
-from playledger.sources.store import KeyedTable, Store, Version
+from playledger.sources.buckets import BucketedTable
+from playledger.sources.scratch import Stored
+from playledger.sources.store import Store, Version
 from playledger.sources.tables import BOARD_CELLS, CELL_WRITES, PIECE_CLAIMS
-from playledger.streaming import steps
-from playledger.streaming.event_time import Delivery, EventTimeJob
 from playledger.streaming.job import LiveJob
 
 # A freed cell keeps its row, with a null kind, so that an older write cannot revive it.
-CELLS = KeyedTable("cells", f"{BOARD_CELLS.schema}, write_id bigint, ts timestamp_ntz", CELL)
+CELLS = BucketedTable("cells", f"{BOARD_CELLS.schema}, write_id bigint, ts timestamp_ntz", CELL)
+
+PACKED_BOARDS = BucketedTable("packed", "board_id bigint, lanes array<bigint>", ["board_id"])
 
 
 class LiveCells(LiveJob):
@@ -35,19 +32,15 @@ class LiveCells(LiveJob):
 
     def writer(self, writes: DataFrame) -> DataStreamWriter:
         if not self.store.holds("saved"):
+            saved = within(BOARD_CELLS.read(self.spark, self.cells)).distinct()
             with self.store.publish("saved") as version:
-                saved = within(BOARD_CELLS.read(self.spark, self.cells)).distinct()
-                CELLS.merge(self.store, version, saved)
+                CELLS.append(self.store, version, saved)
         return self.into_store(within(writes).drop("received_at"), self.merge)
 
-    def merge(self, version: Version, writes: DataFrame) -> None:
+    def merge(self, version: Version, writes: DataFrame, stored: Stored) -> None:
         """Store the writes that are newer than what their cells hold."""
-        offered, place = last_per_key(writes, CELL, WRITE_ORDER), F.struct(*WRITE_ORDER)
-        stored = CELLS.read(self.store, among=offered.select(*CELL))
-        held = stored.select(*CELL, place.alias("held"))
-        is_newer = F.col("held").isNull() | (F.col("held") < place)
-        newer = offered.join(held, list(CELL), "left").where(is_newer)
-        CELLS.merge(self.store, version, newer.drop("held"))
+        offered = CELLS.stage(self.store, last_per_key(writes, CELL, WRITE_ORDER), stored)
+        CELLS.upsert(self.store, version, offered, WRITE_ORDER)
 
     def results(self) -> DataFrame:
         return CELLS.read(self.store).dropna(subset="kind").drop("ts")
@@ -56,82 +49,36 @@ class LiveCells(LiveJob):
 class LiveClaimChecks(LiveJob):
     """Answers every request against the saved ``cells``: accepted, shifted or refused.
 
-    The boards are packed when the job first starts, and a batch reads only those near its own.
+    The boards are packed when the job first starts, and a batch reads only the buckets of its own.
     """
 
     inputs = (PIECE_CLAIMS,)
 
     def __init__(self, spark: SparkSession, cells: str, output: str) -> None:
         super().__init__(spark, output)
-        self.cells = cells
-
-    def _packed_boards(self) -> DataFrame:
-        boards = Store(self.spark, self.path("boards"))
-        if not boards.n_versions():
-            packed = pack_lanes(BOARD_CELLS.read(self.spark, self.cells), "board_id")
-            with boards.publish() as version:
-                version.write("packed", clustered(packed, "board_id"))
-        return boards.latest().read("packed")
+        self.cells, self.boards = cells, Store(spark, self.path("boards"))
 
     def writer(self, claims: DataFrame) -> DataStreamWriter:
-        packed, shift = self._packed_boards(), F.col("lane_shift")
+        if not self.boards.n_versions():
+            packed = pack_lanes(BOARD_CELLS.read(self.spark, self.cells), "board_id")
+            with self.boards.publish() as version:
+                PACKED_BOARDS.append(self.boards, version, packed)
+        return self.into_store(claims.select("claim_id", *CELL, "shape"), self.answer)
+
+    def answer(self, version: Version, claims: DataFrame, stored: Stored) -> None:
+        """Write a verdict for each delivery of a request."""
+        asked, shift = PACKED_BOARDS.stage(self.boards, claims, stored), F.col("lane_shift")
+        shifts = first_fit(asked.rows, PACKED_BOARDS.matching(self.boards, asked), "board_id")
+        answers = spread_join(
+            asked.rows.select("claim_id"), shifts.select("claim_id", shift), ["claim_id"]
+        )
         verdict = F.when(shift == 0, "accepted").when(shift != 0, "shifted").otherwise("refused")
-
-        def answer(version: Version, batch: DataFrame) -> None:
-            near = clusters_holding(packed, batch, "board_id").drop(PART)
-            asked_about = near.join(batch.select("board_id").distinct(), "board_id", "left_semi")
-            shifts = first_fit(batch, asked_about, "board_id").select("claim_id", shift)
-            per_delivery = spread_join(batch.select("claim_id"), shifts, ["claim_id"])
-            version.write("answers", per_delivery.withColumn("verdict", verdict))
-
-        return self.into_store(claims.select("claim_id", *CELL, "shape"), answer)
+        version.write("answers", answers.withColumn("verdict", verdict))
 
     def results(self) -> DataFrame:
         return self.store.appended("answers", "claim_id bigint, lane_shift int, verdict string")
 
 
-class LiveInvalidations(EventTimeJob):
-    """Tells for each request how many writes took one of its cells within ``horizon``.
-
-    A stream-stream join would pair every request for a busy cell with every write to it.
-    Here a request is instead held until its horizon has passed, by when all its writes have
-    been released, and they are counted in one sweep. Recent writes are carried over.
-    """
-
-    inputs = (PIECE_CLAIMS, CELL_WRITES)
-    horizon = timedelta(seconds=60)
-
-    def held(self, claims: DataFrame, writes: DataFrame) -> DataFrame:
-        times = happened, _ = micros(F.col("ts")), micros(F.col("received_at"))
-        after_horizon = self.timing(*times, due=happened + self.horizon // MICROSECOND)
-        claims = claims.select("claim_id", "ts", *CELL, "shape", *after_horizon)
-        writes = within(writes).dropna(subset="kind")
-        writes = writes.select("write_id", "ts", *CELL, *self.timing(*times))
-        return claims.unionByName(writes, allowMissingColumns=True)
-
-    def deliver(self, delivery: Delivery) -> None:
-        ts, version = F.col("ts"), delivery.version
-        batch = steps.kept(delivery, delivery.rows.distinct())
-        claims = batch.dropna(subset="claim_id")
-        writes = batch.dropna(subset="write_id").select("write_id", "ts", *CELL)
-        writes = writes.union(delivery.carried_over("recent_writes", writes))
-
-        cells = cells_on_board(claims)
-        counted = count_covering(cells, "claim_id", writes, "write_id", CELL, ts - self.horizon, ts)
-        hits = (
-            counted.where(F.col("n_covering") > 0)
-            .groupBy("claim_id")
-            .agg(F.sum("n_covering").alias("n_hits"), F.min("next_end").alias("first_hit_at"))
-        )
-        outcomes = claims.select("claim_id").join(hits, "claim_id", "left")
-        version.write("outcomes", outcomes.fillna({"n_hits": 0}))
-        version.write("recent_writes", writes.where(micros(ts + self.horizon) > delivery.frontier))
-
-    def results(self) -> DataFrame:
-        schema = "claim_id bigint, n_hits bigint, first_hit_at timestamp_ntz"
-        return self.store.appended("outcomes", schema)
-
-
 def live_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupied cells and their winning writes, by a replay through `LiveCells`."""
     return LiveCells.replay(spark, data_dir, BOARD_CELLS.path(data_dir))
@@ -140,8 +87,3 @@ def live_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_claim_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each delivered request, by a replay through `LiveClaimChecks`."""
     return LiveClaimChecks.replay(spark, data_dir, BOARD_CELLS.path(data_dir))
-
-
-def live_invalidations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how soon each request lost a cell, by a replay through `LiveInvalidations`."""
-    return LiveInvalidations.replay(spark, data_dir)

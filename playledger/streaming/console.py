@@ -1,42 +1,53 @@
 """Live console sessions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
 
 from playledger.console.sessions import ECHO_TEMPLATE, LINE_ORDER, is_sentinel
 from playledger.operators.records import format_records
-from playledger.plans.timeline import Timeline
 from playledger.sources.tables import CONSOLE_LINES
-from playledger.streaming import steps
-from playledger.streaming.event_time import Delivery
-from playledger.streaming.ordered import OrderedJob
+from playledger.streaming.event_time import EventTimeJob
+from playledger.streaming.operators import stream_take_until
+from playledger.streaming.ordered import busy_keys, shards_of
+
+
+class _SessionJob(EventTimeJob):
+    inputs = (CONSOLE_LINES,)
+    keys = ("session_id",)
+
+    def needed(self, lines: DataFrame) -> list[DataFrame]:
+        return [lines.drop("player_id")]
 
+    def choose_layout(self, lines: DataFrame) -> dict[str, Any]:
+        return {"busy": busy_keys(lines, "session_id", is_sentinel())}
 
-class LiveTakeUntil(OrderedJob):
+    def until_sentinel(self, lines: DataFrame, inclusive: bool) -> DataFrame:
+        """Each session's lines before its first sentinel, or through it."""
+        lines, shards = lines.drop(self.arrival), shards_of("session_id", self.layout["busy"])
+        return stream_take_until(lines, self.keys, LINE_ORDER, is_sentinel(), inclusive, shards)
+
+
+class LiveTakeUntil(_SessionJob):
     """Passes each session's lines up to and including its sentinel, then closes it for good."""
 
-    inputs = (CONSOLE_LINES,)
-    keys, order = ("session_id",), LINE_ORDER
     output = "lines"
     output_schema = "line_id bigint, session_id bigint, line_text string, is_sentinel boolean"
 
-    def payload(self) -> list[Column | str]:
-        return ["line_text"]
-
-    def advance(self, delivery: Delivery, timeline: Timeline) -> DataFrame:
-        passed = steps.cut(delivery, timeline, is_sentinel(), inclusive=True).rows.where("taken")
-        flag = is_sentinel().alias("is_sentinel")
-        return passed.select("line_id", "session_id", "line_text", flag)
+    def transform(self, lines: DataFrame) -> DataFrame:
+        passed, flag = self.until_sentinel(lines, inclusive=True), is_sentinel()
+        return passed.select("line_id", "session_id", "line_text", flag.alias("is_sentinel"))
 
 
-class LiveEcho(LiveTakeUntil):
+class LiveEcho(_SessionJob):
     """Echoes each session's lines until its sentinel, then closes it for good."""
 
     output = "transcript"
     output_schema = "line_id bigint, session_id bigint, rendered string"
 
-    def advance(self, delivery: Delivery, timeline: Timeline) -> DataFrame:
-        lines = super().advance(delivery, timeline).where(~is_sentinel())
-        echoed = format_records(lines, ECHO_TEMPLATE, ["line_text"])
+    def transform(self, lines: DataFrame) -> DataFrame:
+        passed = self.until_sentinel(lines, inclusive=False)
+        echoed = format_records(passed, ECHO_TEMPLATE, ["line_text"])
         return echoed.select("line_id", "session_id", "rendered")
 
 

@@ -1,56 +1,39 @@
 """Live jobs that wait for rows that are out of order, and account for every row.
 
-Spark's watermark drops what falls behind it without a trace, and its state store gives each key
-to one task. These jobs therefore hold their rows in plain tables, in two steps:
-
-1. *Intake.* Each micro-batch appends its rows to ``arrivals``, as ``waiting`` or as ``late``.
-2. *Release.* The *frontier* follows the newest arrival at a distance of ``delay``. The waiting
-   rows that it passes go through ordinary batch operators, and the result is published together
-   with the new frontier.
-
-Both steps are recorded by what they publish, so either can be stopped and repeated. A backlog
-is released in several deliveries of bounded size.
+Each is one Structured Streaming query. Spark keeps a watermark per input, goes by the earliest,
+and holds all state in the query's checkpoint. The sink appends each micro-batch's results to one
+table, and the rows that could not count to another.
 """
 
+import json
 from abc import abstractmethod
-from contextlib import ExitStack
-from dataclasses import dataclass
-from datetime import timedelta
-from functools import partial
-from typing import Self
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
+from functools import partial, reduce
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playledger import settings
-from playledger.functions.clock import MICROSECOND, from_micros
-from playledger.sources.store import Store, Version, read_all, schema_of
-from playledger.streaming.job import LiveJob
-
-ALLOWED_DELAY = timedelta(hours=1)
-
-# Microseconds since 1970: when a row's turn comes, and when it was received.
-DUE, ARRIVED = "_due", "_arrived"
+from playledger.functions.clock import MICROSECOND, MILLISECOND, micros_at, micros_of
+from playledger.sources import filesystem
+from playledger.sources.scratch import cached
+from playledger.sources.store import Store, schema_of
+from playledger.streaming.arrivals import (
+    ALLOWED_DELAY,
+    EVENT_TIME,
+    REASON,
+    screen,
+    watermark_delay,
+)
+from playledger.streaming.job import CHECKPOINT, LiveJob
+from playledger.streaming.ticks import Pacemaker, Ticks
 
-_FAULT = "_fault"
-_BEGINNING, _END = -(2**63) + 1, 2**63 - 1
+PATIENCE = timedelta(minutes=1)
 
-
-@dataclass(frozen=True)
-class Delivery:
-    """The ``rows`` whose turn has come, with all their copies: those due before ``frontier``."""
-
-    rows: DataFrame
-    frontier: int
-    store: Store
-    version: Version
-    resources: ExitStack
-
-    def carried_over(self, table: str, like: DataFrame) -> DataFrame:
-        """The table that the delivery before this one wrote; empty if this is the first."""
-        before = self.store.numbered(self.version.number - 1)
-        return read_all(self.store.spark, [before.path(table)] if before else [], schema_of(like))
+_END_OF_TIME = 2**60
 
 
 class EventTimeJob(LiveJob):
@@ -58,111 +41,209 @@ class EventTimeJob(LiveJob):
 
     Every row either counts or is in `late_rows`, for one of these reasons:
 
-    - ``late``: it was received more than ``delay`` after it happened. That is a property of the
-      row, so results do not depend on where micro-batches end.
-    - ``out_of_order``: its file came after rows that were received over ``delay`` later had been
-      released. Files that are there when the job catches up may be in any order.
-    - ``incomplete``: it has no time, or no key.
+    - ``late``: its ``arrival`` is more than ``delay`` after its ``time``.
+    - ``incomplete``: it lacks one of those times, or one of the ``keys``.
+    - ``out_of_order``: it came after the watermark had passed it.
+
+    With ``patience``, a job that was started lets time pass on an input that has been silent for
+    that long. Without it, the job waits for every input.
     """
 
-    def __init__(self, spark: SparkSession, output: str, delay: timedelta = ALLOWED_DELAY) -> None:
+    output: str
+    output_schema: str | None = None
+    keys: Sequence[str] = ()
+    time, arrival = "ts", "received_at"
+    patience: timedelta | None = None
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        delay: timedelta = ALLOWED_DELAY,
+        patience: timedelta | None = None,
+    ) -> None:
         super().__init__(spark, output)
-        self.delay = delay
-        self.arrivals = Store(spark, self.path("arrivals"))
+        self.delay, self.patience = delay, patience or self.patience
+        self.ticks = Ticks(spark, self.path("ticks"))
+        self.layout: dict[str, Any] = {}
 
-    @abstractmethod
-    def held(self, *streams: DataFrame) -> DataFrame:
-        """What the job needs of each row, with the columns of `timing`; nothing else is stored."""
+    def needed(self, *streams: DataFrame) -> Sequence[DataFrame]:
+        """What the job needs of each input. Nothing else is shuffled, held or set aside."""
+        return streams
 
     @abstractmethod
-    def deliver(self, delivery: Delivery) -> None:
-        """Write a delivery's output, and whatever the next one needs, into its version."""
+    def transform(self, *on_time: DataFrame) -> DataFrame:
+        """The stream of results, from the watermarked rows of each input."""
+
+    def choose_layout(self, *logs: DataFrame) -> dict[str, Any]:
+        """How to spread the state, given the files at the first start. It is kept as `layout`."""
+        return {}
+
+    def writer(self, *streams: DataFrame, disorder: timedelta = timedelta()) -> DataStreamWriter:
+        names, rules = _input_names(streams), (self.time, self.keys, self.delay, self.arrival)
+        arrivals = [
+            screen(stream, *rules, name=name, ticks=ticks, disorder=disorder)
+            for stream, name, ticks in zip(self.needed(*streams), names, self.ticks.streams(names))
+        ]
+        results = self.transform(*(on_time for on_time, _ in arrivals))
+        combine = partial(DataFrame.unionByName, allowMissingColumns=True)
+        judged = reduce(combine, (rows for _, rows in arrivals))
+        row = F.struct(*judged.drop(EVENT_TIME, REASON).columns).alias("row")
+        arrived = micros_of(judged, self.arrival).alias("arrived")
+        both = combine(
+            results.select(F.struct("*").alias("result")),
+            judged.select(row, arrived, F.unix_micros(EVENT_TIME).alias("time"), REASON),
+        )
+        return both.writeStream.foreachBatch(self.publish)
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        """Append a micro-batch's results and the rows that it set aside, once."""
+        label, reason = f"batch-{batch_id}", F.col(REASON)
+        if self.store.holds(label):
+            # Spark commits the state of a micro-batch only as its rows are read.
+            batch.write.format("noop").mode("append").save()
+            return
+        seen, began = Observation(), micros_at(datetime.now(UTC))
+        missed = F.when(F.col("time") <= self._watermark_for_late_rows(batch_id), "out_of_order")
+        rows = (
+            batch.observe(seen, F.max(F.when(reason.isNull(), F.col("arrived"))).alias("newest"))
+            .select("result", "row", F.coalesce(reason, missed).alias(REASON))
+            .dropna(how="all", subset=["result", REASON])
+        )
+        results = rows.dropna(subset="result").select("result.*")
+        late = rows.dropna(subset=REASON).select("row.*", REASON)
+        late = late.withColumn("reason", reason).drop(REASON)
+        with cached(rows), self.store.publish(label) as version:
+            results.write.parquet(version.path(self.output))
+            late.write.parquet(version.path("late"))
+            note = self.note() | {"results": schema_of(results), "late": schema_of(late)}
+            if (newest := seen.get["newest"]) is not None:
+                for name, value in (("newest", newest), ("lead", newest - began)):
+                    note[name] = max(value, note.get(name, value))
+            version.write_note(**note)
+
+    def results(self) -> DataFrame:
+        schema = self.output_schema or self.store.latest().read_note()["results"]
+        return self.store.appended(self.output, schema)
 
-    def timing(
-        self,
-        happened: Column,
-        arrived: Column,
-        due: Column | None = None,
-        complete: Column | bool = True,
-    ) -> list[Column]:
-        """A row's place in time, from microseconds. By default it is due when it happened."""
-        fault = F.when(~(happened.isNotNull() & arrived.isNotNull() & complete), "incomplete")
-        fault = fault.when(arrived - happened > self.delay // MICROSECOND, "late")
-        due = happened if due is None else due
-        return [due.alias(DUE), arrived.alias(ARRIVED), fault.alias(_FAULT)]
-
-    def writer(self, *streams: DataFrame, release: bool = True) -> DataStreamWriter:
-        return self.held(*streams).writeStream.foreachBatch(partial(self._take_in, release))
+    def late_rows(self) -> DataFrame:
+        """The distinct rows that were set aside, with the ``reason``."""
+        return self.store.appended("late", self.store.latest().read_note()["late"]).distinct()
+
+    def start(self, *paths: str, **trigger: object) -> StreamingQuery:
+        streams = self._prepared(paths)
+        query = self.launch(self.writer(*streams), **trigger)
+        if self.patience is not None:
+            watched = query, self.ticks, _input_names(streams), self.patience
+            self.spark.streams.addListener(Pacemaker(*watched, lambda: self.note().get("lead")))
+        return query
 
     def catch_up(self, *paths: str) -> Self:
-        return self._drain(paths, final=False)
+        """Process the files that have arrived. Those of a first run may be in any order."""
+        return self._drain(paths, timedelta() if self.note() else self._disorder(paths))
 
     def finish(self, *paths: str) -> Self:
-        """Process the last files and release all rows still waiting; any more are out of order."""
-        return self._drain(paths, final=True)
+        """Process the last files, in any order, and then let time run to its `end`."""
+        # The last tick may share a micro-batch with the last files, but must not overtake them.
+        if not (paths and self._fit_one_batch(paths)):
+            self._drain(paths, self._disorder(paths))
+        margin = watermark_delay(self.delay) + MILLISECOND
+        self.ticks.add(_input_names(self.streams(*paths)), self.end() + margin // MICROSECOND)
+        return self._drain(paths)
 
     def backfill(self, *archives: str) -> Self:
         return self.finish(*archives)
 
-    def late_rows(self) -> DataFrame:
-        """The distinct rows that were set aside, with ``received_at`` and the ``reason``."""
-        rows = self.arrivals.appended("late", self.arrivals.latest().read_note()["schema"])
-        told = {"received_at": from_micros(F.col(ARRIVED)), "reason": F.col(_FAULT)}
-        return rows.withColumns(told).drop(DUE, ARRIVED, _FAULT).distinct()
-
-    def _drain(self, paths: tuple[str, ...], final: bool) -> Self:
-        intake = self.writer(*self.streams(*paths), release=False)
-        self.launch(intake, availableNow=True).awaitTermination()
-        self._release(final)
+    def end(self) -> int:
+        """The microsecond up to which `finish` lets time run."""
+        return _END_OF_TIME
+
+    def note(self) -> dict[str, Any]:
+        """The tables' schemas, the ``newest`` arrival, and its ``lead`` on the wall clock."""
+        last = self.store.numbered(self.store.n_versions())
+        return last.read_note() if last else {}
+
+    def _watermark_for_late_rows(self, batch_id: int) -> int:
+        """The microsecond up to which Spark drops rows: the watermark of the batch before."""
+        if batch_id == 0:
+            return 0
+        entry = filesystem.join(self.path(CHECKPOINT), "offsets", str(batch_id - 1))
+        _, recorded, *_ = filesystem.read_text(self.spark, entry).splitlines()
+        return json.loads(recorded)["batchWatermarkMs"] * 1000
+
+    def _logs(self, paths: Sequence[str]) -> list[DataFrame]:
+        return [table.read(self.spark, at) for table, at in zip(self.inputs, paths, strict=True)]
+
+    def _prepared(self, paths: Sequence[str]) -> list[DataFrame]:
+        """The input streams, once the layout is that of the checkpoint."""
+        kept = Store(self.spark, self.path("layout"))
+        if not kept.n_versions():
+            with kept.publish() as version:
+                version.write_note(**self.choose_layout(*self._logs(paths)))
+        self.layout = kept.latest().read_note()
+        return self.streams(*paths)
+
+    def _drain(self, paths: Sequence[str], disorder: timedelta = timedelta()) -> Self:
+        writer = self.writer(*self._prepared(paths), disorder=disorder)
+        self.launch(writer, availableNow=True).awaitTermination()
         return self
 
-    def _progress(self) -> dict[str, int]:
-        """The ``frontier``, and where the waiting rows are.
+    def _fit_one_batch(self, paths: Sequence[str]) -> bool:
+        limit = settings.trigger_bytes(self.spark)
+        return all(filesystem.total_bytes(self.spark, path) <= limit for path in paths)
 
-        What is left of the first ``n_merged`` arrivals lies with the delivery number ``rest_in``.
-        """
-        last = self.store.numbered(self.store.n_versions())
-        return last.read_note() if last else {"frontier": _BEGINNING, "rest_in": 0, "n_merged": 0}
-
-    def _take_in(self, release: bool, batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if not self.arrivals.holds(label):
-            missed = F.when(F.col(DUE) < self._progress()["frontier"], "out_of_order")
-            rows, fault = batch.withColumn(_FAULT, F.coalesce(_FAULT, missed)), F.col(_FAULT)
-            with self.arrivals.publish(label) as version:
-                rows.where(fault.isNull()).write.parquet(version.path("waiting"))
-                rows.where(fault.isNotNull()).write.parquet(version.path("late"))
-                version.write_note(schema=schema_of(rows))
-        if release:
-            self._release(final=False)
-
-    def _release(self, final: bool) -> None:
-        progress, n_arrivals, due = self._progress(), self.arrivals.n_versions(), F.col(DUE)
-        if not n_arrivals:
-            return
-        fresh = map(self.arrivals.numbered, range(progress["n_merged"] + 1, n_arrivals + 1))
-        holders = filter(None, [self.store.numbered(progress["rest_in"]), *fresh])
-        schema = self.arrivals.numbered(n_arrivals).read_note()["schema"]
-        stored = read_all(self.spark, [holder.path("waiting") for holder in holders], schema)
-        waiting = stored.where(due >= progress["frontier"])
-
-        n_rows, newest = waiting.agg(F.count("*"), F.max(ARRIVED)).first()
-        target = _END if final else newest - self.delay // MICROSECOND if n_rows else _BEGINNING
-        stops = {*self._even_cuts(waiting, n_rows), target}
-        for frontier in sorted(stop for stop in stops if progress["frontier"] < stop <= target):
-            passed = due.between(progress["frontier"], frontier - 1)
-            rows, progress["frontier"] = waiting.where(passed).drop(ARRIVED, _FAULT), frontier
-            with self.store.publish() as version, ExitStack() as resources:
-                self.deliver(Delivery(rows, frontier, self.store, version, resources))
-                if frontier == target:
-                    version.write("waiting", waiting.where(due >= frontier))
-                    progress |= {"rest_in": version.number, "n_merged": n_arrivals}
-                version.write_note(**progress)
-
-    def _even_cuts(self, waiting: DataFrame, n_rows: int) -> list[int]:
-        """The times that part the waiting rows into deliveries of the configured size."""
-        n_parts = -(-n_rows // settings.delivery_rows(self.spark))
-        if n_parts < 2:
-            return []
-        shares = [part / n_parts for part in range(1, n_parts)]
-        return waiting.agg(F.percentile_approx(DUE, shares, 20 * n_parts)).first()[0]
+    def _disorder(self, paths: Sequence[str]) -> timedelta:
+        """How far arrival times step back from file to file, if that can matter."""
+        if self._fit_one_batch(paths):
+            return timedelta()
+        steps = (_largest_step_back(log, micros_of(log, self.arrival)) for log in self._logs(paths))
+        return max(steps) * MICROSECOND
+
+
+def _input_names(streams: Sequence[DataFrame]) -> list[str]:
+    return [f"input-{number}" for number in range(len(streams))]
+
+
+def _largest_step_back(log: DataFrame, arrived: Column) -> int:
+    """Spark reads files by their modification times, and those with equal times in any order."""
+    written = F.unix_millis("_metadata.file_modification_time").alias("written")
+    files = log.groupBy(written).agg(
+        F.min(arrived).alias("oldest"),
+        F.max(arrived).alias("newest"),
+        (F.min("_metadata.file_path") < F.max("_metadata.file_path")).alias("tied"),
+    )
+    earlier = Window.orderBy("written").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.greatest(F.max("newest").over(earlier), F.when(F.col("tied"), F.col("newest")))
+    steps = files.select((reached - F.col("oldest")).alias("step"))
+    return steps.agg(F.greatest(F.max("step"), F.lit(0))).first()[0]
+
+
+class StreamJob(EventTimeJob):
+    """An `EventTimeJob` over streams of your own, whose methods therefore take no paths.
+
+    ``transform`` takes one watermarked stream for each of ``streams`` and returns the results.
+    """
+
+    inputs = ()
+    output = "results"
+
+    def __init__(
+        self,
+        streams: Sequence[DataFrame],
+        transform: Callable[..., DataFrame],
+        output: str,
+        time: str,
+        keys: Sequence[str] = (),
+        delay: timedelta = ALLOWED_DELAY,
+        arrival: str | None = None,
+        patience: timedelta | None = None,
+    ) -> None:
+        super().__init__(streams[0].sparkSession, output, delay, patience)
+        self.time, self.keys, self.arrival = time, keys, arrival or time
+        self._streams, self._transform = list(streams), transform
+
+    def streams(self) -> list[DataFrame]:
+        return self._streams
+
+    def transform(self, *on_time: DataFrame) -> DataFrame:
+        return self._transform(*on_time)

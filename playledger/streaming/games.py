@@ -1,94 +1,116 @@
 """Live scores and timers for games in progress."""
 
 from datetime import timedelta
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.tiers import GAME_SCHEME
-from playledger.games.events import DROPS, EVENT_ORDER, RESETS, STOPS, cleared_rows, is_type
-from playledger.operators.folds import run_timer
-from playledger.plans.timeline import Timeline
+from playledger.functions.timers import Timers
+from playledger.games.events import (
+    DROPS,
+    EVENT_ORDER,
+    RESETS,
+    STOPS,
+    affects_score,
+    cleared_rows,
+    is_type,
+)
 from playledger.sources.tables import GAME_EVENTS
 from playledger.streaming import steps
-from playledger.streaming.event_time import Delivery
-from playledger.streaming.ordered import OrderedJob
+from playledger.streaming.event_time import PATIENCE, EventTimeJob
+from playledger.streaming.operators import accrual_inputs, stream_accrual, stream_idle_timeouts
+from playledger.streaming.ordered import Rows, Rule, State, busy_keys, flag, in_order, shards_of
 
+_SCORED_TYPES = ("lock", *RESETS, *STOPS)
 
-class _PlayerJob(OrderedJob):
-    inputs = (GAME_EVENTS,)
-    keys, order = ("player_id",), EVENT_ORDER
 
+class _PlayerJob(EventTimeJob):
+    inputs = (GAME_EVENTS,)
+    keys = ("player_id",)
+    payload: tuple[str, ...] = ()
 
-def _game_rules() -> dict:
-    stop, reset = is_type(*STOPS), is_type(*RESETS)
-    return {"units": cleared_rows(), "scheme": GAME_SCHEME, "stop": stop, "reset": reset}
+    def needed(self, events: DataFrame) -> list[DataFrame]:
+        return [events.select(*self.keys, *EVENT_ORDER, self.arrival, *self.payload)]
 
 
 class LiveScores(_PlayerJob):
     """Appends the points, tier and fall interval of a player's current game after every lock."""
 
+    payload = ("event_type", "cleared")
     output = "scores"
     output_schema = (
         "event_id bigint, player_id bigint, game_no bigint, total_units bigint, "
         "points bigint, tier bigint, interval_ms bigint"
     )
 
-    def payload(self) -> list[Column | str]:
-        return ["event_type", "cleared"]
-
-    def matters(self) -> Column:
-        return is_type("lock", *RESETS, *STOPS)
-
-    def advance(self, delivery: Delivery, timeline: Timeline) -> DataFrame:
-        accrued = steps.accrue(delivery, timeline, **_game_rules()).rows
+    def choose_layout(self, events: DataFrame) -> dict[str, Any]:
+        scored = events.where(is_type(*_SCORED_TYPES))
+        return {"busy": busy_keys(scored, "player_id", affects_score())}
+
+    def transform(self, events: DataFrame) -> DataFrame:
+        accrued = stream_accrual(
+            events.where(is_type(*_SCORED_TYPES)).drop(self.arrival),
+            self.keys,
+            EVENT_ORDER,
+            cleared_rows(),
+            GAME_SCHEME,
+            stop=is_type(*STOPS),
+            reset=is_type(*RESETS),
+            shards=shards_of("player_id", self.layout["busy"]),
+        )
         game = "player_id", F.col("session_no").alias("game_no")
         locks = accrued.where(F.col("counted") & is_type("lock"))
         return locks.select("event_id", *game, "total_units", "points", "tier", "interval_ms")
 
 
+def _run_fall_timer(state: State, rows: Rows, now: int) -> Rows:
+    game = steps.accrue(state, rows["units"], rows["stop"], rows["reset"], GAME_SCHEME)
+    schedule, n_tiers_gained = GAME_SCHEME.schedule, game["total_units"] // GAME_SCHEME.tier_size
+    intervals = np.maximum(schedule.start_ms - schedule.step_ms * n_tiers_gained, schedule.floor_ms)
+    # Nothing fires from a stop until the next reset, so those rows may as well reset too.
+    resets = (game["counted"] == 0) | (rows["stop"] + rows["reset"] + rows["drop"] > 0)
+    run = np.array([0, len(resets)]), np.array([[state["timer"]]])
+    elapsed, residuals = Timers(rows["dt_ms"], intervals, resets, *run).trace()
+    state["timer"] = residuals[-1]
+    found = {"event_id": rows["event_id"], "elapsed_ms": elapsed, "interval_ms": intervals}
+    return {name: values[elapsed > 0] for name, values in found.items()}
+
+
 class LiveGravity(_PlayerJob):
     """Appends a trigger whenever a game's fall timer reaches the interval of its current tier."""
 
+    payload = ("event_type", "cleared", "dt_ms")
     output = "triggers"
     output_schema = "event_id bigint, player_id bigint, elapsed_ms bigint, interval_ms bigint"
 
-    def payload(self) -> list[Column | str]:
-        return ["event_type", "cleared", "dt_ms"]
-
-    def advance(self, delivery: Delivery, timeline: Timeline) -> DataFrame:
-        fields = f"{steps.SESSION_FIELDS}, residual bigint"
-        state = steps.KeyState(delivery, timeline, "games", fields)
-        progress = ["session_no", "frozen", "total_units"]
-        # Nothing fires from a stop until the next reset, so those rows may as well reset too.
-        timed = run_timer(
-            steps.resumed_earnings(state.attach(timeline), **_game_rules()),
-            F.col("dt_ms"),
-            threshold=F.col("interval_ms"),
-            max_threshold=GAME_SCHEME.schedule.start_ms,
-            reset=F.col("frozen") | is_type(*RESETS, *DROPS),
-            opening=steps.carried("residual"),
-            keep=["event_id", "interval_ms", *progress],
-        )
-        timed = steps.kept(delivery, timed)
-        state.store(timed.dropna(subset="residual").select("player_id", *progress, "residual"))
-        return timed.dropna(subset="fired_with").select(
-            "event_id", "player_id", F.col("fired_with").alias("elapsed_ms"), "interval_ms"
-        )
+    def transform(self, events: DataFrame) -> DataFrame:
+        inputs = accrual_inputs(cleared_rows(), is_type(*STOPS), is_type(*RESETS)) | {
+            "drop": flag(is_type(*DROPS)),
+            "dt_ms": F.greatest(F.col("dt_ms").cast("long"), F.lit(0)),
+            "event_id": F.col("event_id"),
+        }
+        outputs = ["event_id", "elapsed_ms", "interval_ms"]
+        rule = Rule(inputs, steps.ACCRUAL | {"timer": 0}, outputs, _run_fall_timer)
+        distinct = events.dropDuplicatesWithinWatermark(["event_id"])
+        return in_order(distinct, self.keys, ["event_id"], rule)
 
 
 class LiveIdleTimeouts(_PlayerJob):
-    """Appends one row for each silence of a player that lasts longer than ``gap``."""
+    """Appends one row for each silence of a player that lasts longer than ``gap``.
+
+    While the job runs, the last timeouts fire even if the whole stream falls silent.
+    """
 
     gap = timedelta(milliseconds=GAME_SCHEME.schedule.start_ms)
+    patience = PATIENCE
     output = "timeouts"
     output_schema = "player_id bigint, fired_at timestamp_ntz, n_events bigint"
 
-    def payload(self) -> list[Column | str]:
-        return []
-
-    def advance(self, delivery: Delivery, timeline: Timeline) -> DataFrame:
-        return steps.ended_bursts(delivery, timeline, self.gap)
+    def transform(self, events: DataFrame) -> DataFrame:
+        return stream_idle_timeouts(events.drop(self.arrival), self.keys, EVENT_ORDER, self.gap)
 
 
 def live_scores(spark: SparkSession, data_dir: str) -> DataFrame:

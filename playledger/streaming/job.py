@@ -7,11 +7,22 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from playledger import settings
 from playledger.sources import filesystem
-from playledger.sources.scratch import scratch_folder, staged
+from playledger.sources.scratch import Stored, scratch_folder, workspace
 from playledger.sources.store import Store, Version
 from playledger.sources.tables import Table
 
+CHECKPOINT = "_checkpoint"
+
+# On a mounted disk, Spark's default starts several processes for every checkpoint file.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 class LiveJob(ABC):
     """A streaming job whose tables and checkpoint all lie in one ``output`` folder.
@@ -44,8 +55,10 @@ class LiveJob(ABC):
 
     def launch(self, writer: DataStreamWriter, **trigger: object) -> StreamingQuery:
         """Start a query on the job's checkpoint."""
-        writer = writer.option("checkpointLocation", self.path("_checkpoint"))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = writer.option("checkpointLocation", self.path(CHECKPOINT))
+        is_local = filesystem.qualified(self.spark, self.store.root).startswith("file:")
+        with settings.overridden(self.spark, _LOCAL_CHECKPOINTS if is_local else {}):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def start(self, *paths: str, **trigger: object) -> StreamingQuery:
         """Start the job; ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
@@ -67,16 +80,17 @@ class LiveJob(ABC):
         return job.backfill(*(table.path(data_dir) for table in cls.inputs)).results()
 
     def into_store(
-        self, stream: DataFrame, write: Callable[[Version, DataFrame], None]
+        self, stream: DataFrame, write: Callable[[Version, DataFrame, Stored], None]
     ) -> DataStreamWriter:
-        """A sink that publishes each micro-batch once, however often it is retried."""
+        """A sink that publishes each micro-batch of a stateless stream once, however often retried.
+
+        ``write`` also gets a `workspace`, which reads a batch back in the job's own session.
+        """
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             label = f"batch-{batch_id}"
-            if self.store.holds(label):
-                return
-            # The batch is read back in the job's own session, where its size is known.
-            with staged(batch, reader=self.spark) as rows, self.store.publish(label) as version:
-                write(version, rows)
+            if not self.store.holds(label):
+                with workspace(self.spark) as stored, self.store.publish(label) as version:
+                    write(version, batch, stored)
 
         return stream.writeStream.foreachBatch(publish)

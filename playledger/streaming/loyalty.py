@@ -2,15 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.clock import MICROSECOND
 from playledger.functions.tiers import Scheme
-from playledger.plans.timeline import Timeline
 from playledger.sources.tables import SHOP_EVENTS
 from playledger.streaming import steps
-from playledger.streaming.event_time import Delivery
-from playledger.streaming.ordered import OrderedJob
+from playledger.streaming.arrivals import EventTime
+from playledger.streaming.event_time import PATIENCE, EventTimeJob
+from playledger.streaming.operators import accrual_inputs
+from playledger.streaming.ordered import TIME, Rows, Rule, State, flag, in_order
 
 # The units that each kind of event adds, and the base points for that many.
 EVENT_UNITS = {"view": 1, "click": 2, "purchase": 4}
@@ -18,8 +20,17 @@ REWARDS = Scheme(rates={1: 100, 2: 300, 4: 800}, tier_size=10)
 
 VISIT_GAP = timedelta(hours=12)
 
+_OF_A_VISIT = ("n_before_purchase", "total_units", "points")
 
-class LiveLoyalty(OrderedJob):
+
+def _close_visits(state: State, rows: Rows, now: int) -> Rows:
+    browsing = {"n_before_purchase": steps.cut(state, rows["purchase"], inclusive=False)}
+    rewards = steps.accrue(state, rows["units"], rows["stop"], rows["reset"], REWARDS)
+    totals = {name: rewards[name] for name in ("total_units", "points")}
+    return steps.bursts(state, rows[TIME], now, VISIT_GAP // MICROSECOND, browsing, totals)
+
+
+class LiveLoyalty(EventTimeJob):
     """Closes each shop visit after a silence, and appends it with the user's rewards.
 
     A signup zeroes a user's totals, and an error freezes them until the next signup. A visit also
@@ -27,25 +38,29 @@ class LiveLoyalty(OrderedJob):
     """
 
     inputs = (SHOP_EVENTS,)
-    keys, order, arrival = ("user_id",), ("ts", "event_id", "event_type"), "ts"
+    keys, arrival = ("user_id",), "ts"
+    patience = PATIENCE
     output = "visits"
     output_schema = (
         "user_id bigint, fired_at timestamp_ntz, n_events bigint, n_before_purchase bigint, "
         "total_units bigint, points bigint, tier bigint"
     )
 
-    def payload(self) -> list[Column | str]:
-        return []
-
-    def advance(self, delivery: Delivery, timeline: Timeline) -> DataFrame:
-        kind = F.col("event_type")
+    def transform(self, events: DataFrame) -> DataFrame:
+        kind, ties = F.col("event_type"), ["event_id", "event_type"]
         units = F.coalesce(*(F.when(kind == name, n) for name, n in EVENT_UNITS.items()))
-        marked = steps.cut(delivery, timeline, kind == "purchase", inclusive=False)
-        accrued = steps.accrue(delivery, marked, units, REWARDS, kind == "error", kind == "signup")
-        totals = ["total_units", "points", "tier"]
-        return steps.ended_bursts(
-            delivery, accrued, VISIT_GAP, totals, n_before_purchase=F.col("taken")
+        inputs = accrual_inputs(units, stop=kind == "error", reset=kind == "signup")
+        rule = Rule(
+            inputs | {"purchase": flag(kind == "purchase")},
+            steps.CUT | steps.ACCRUAL | steps.open_burst(*_OF_A_VISIT),
+            ["fired_at", "n_events", *_OF_A_VISIT],
+            _close_visits,
+            steps.burst_due,
         )
+        distinct = events.dropDuplicatesWithinWatermark([*self.keys, self.time, *ties])
+        fired_at = EventTime.of(events).restored(F.col("fired_at"), events.schema["ts"].dataType)
+        derived = {"fired_at": fired_at, "tier": REWARDS.tier(F.col("total_units"))}
+        return in_order(distinct, self.keys, ties, rule).withColumns(derived)
 
 
 def live_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,55 +1,38 @@
-"""The cut, the accrual and the idle timeout for a stream of your own.
+"""The cut, the accrual and the idle timeout, from a streaming DataFrame to a streaming DataFrame.
 
-Each function takes any streaming DataFrame and returns a job that appends to a table in
-``output``. Run it with ``start(processingTime=...)``, ``catch_up()`` or ``finish()``, and read it
-with ``results()`` and ``late_rows()``. Building it again on the same output resumes it.
-
-``order`` begins with a timestamp, and rows equal in ``keys`` and ``order`` count once. A row may
-come up to ``delay`` behind the newest time seen. If the stream says when each row was received,
-name that column as ``arrival``; lateness then no longer depends on where micro-batches end.
+The input needs a watermark: take the ``on_time`` rows of `screen`, or call ``withWatermark`` on
+the time with which ``order`` begins. Rows equal in ``keys`` and ``order`` count once, and in
+every condition null counts as false. Results are for the output mode ``append``, and come when
+the watermark has passed their rows. All state is in the query's checkpoint.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playledger.functions.tiers import Scheme
-from playledger.plans.timeline import Timeline
+from playledger.functions.clock import MICROSECOND
+from playledger.functions.tiers import Scheme, non_negative
 from playledger.streaming import steps
-from playledger.streaming.event_time import ALLOWED_DELAY, Delivery
-from playledger.streaming.ordered import OrderedJob
-
-Step = Callable[[Delivery, Timeline], DataFrame]
-
-
-class OrderedStream(OrderedJob):
-    """Runs ``step``, which may chain several of `steps`, over each key's rows of a stream."""
-
-    output = "results"
+from playledger.streaming.arrivals import EVENT_TIME, EventTime
+from playledger.streaming.ordered import ROW, Rows, Rule, State, flag, in_order
 
-    def __init__(
-        self,
-        stream: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        step: Step,
-        output: str,
-        delay: timedelta = ALLOWED_DELAY,
-        arrival: str | None = None,
-    ) -> None:
-        super().__init__(stream.sparkSession, output, delay)
-        self.keys, self.order, self.arrival = tuple(keys), tuple(order), arrival or order[0]
-        self._stream, self._step = stream, step
+SLICE_LENGTH = timedelta(seconds=10)
 
-    def streams(self) -> list[DataFrame]:
-        return [self._stream]
 
-    def payload(self) -> list[Column | str]:
-        return self._stream.drop(*self.keys, *self.order).columns
-
-    def advance(self, delivery: Delivery, timeline: Timeline) -> DataFrame:
-        return self._step(delivery, timeline)
+def answer_rows(
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    rule: Rule,
+    shards: Column | None = None,
+) -> DataFrame:
+    """The distinct rows that a rule returns, in their own columns, with the rule's outputs."""
+    columns = stream.drop(EVENT_TIME, *rule.outputs).columns
+    others = [name for name in columns if name not in keys]
+    distinct = stream.dropDuplicatesWithinWatermark([*keys, *order])
+    return in_order(distinct, keys, order[1:], rule, others, shards).select(*columns, *rule.outputs)
 
 
 def stream_take_until(
@@ -57,18 +40,28 @@ def stream_take_until(
     keys: Sequence[str],
     order: Sequence[str],
     stop: Column,
-    output: str,
     inclusive: bool = False,
-    delay: timedelta = ALLOWED_DELAY,
-    arrival: str | None = None,
-) -> OrderedStream:
-    """Pass each key's rows before its first stop, or through it, and close the key for good."""
+    shards: Column | None = None,
+) -> DataFrame:
+    """Pass each key's rows before its first stop, or through it, and close the key for good.
 
-    def step(delivery: Delivery, timeline: Timeline) -> DataFrame:
-        marked = steps.cut(delivery, timeline, stop, inclusive).rows
-        return marked.where("taken").select(*stream.columns)
+    The observed metrics ``cut`` count them as ``n_passed`` and ``n_cut``. A key with several
+    ``shards`` is spread over as many tasks, which share only its stops; see `busy_keys`.
+    """
 
-    return OrderedStream(stream, keys, order, step, output, delay, arrival)
+    def advance(state: State, rows: Rows, now: int) -> Rows:
+        return {ROW: rows[ROW], "_taken": steps.cut(state, rows["stop"], inclusive).astype(int)}
+
+    rule = Rule({"stop": flag(stop)}, steps.CUT, ["_taken"], advance, changes=stop)
+    taken = F.col("_taken") > 0
+    counts = F.count_if(taken).alias("n_passed"), F.count_if(~taken).alias("n_cut")
+    marked = answer_rows(stream, keys, order, rule, shards)
+    return marked.observe("cut", *counts).where(taken).drop("_taken")
+
+
+def accrual_inputs(units: Column, stop: Column, reset: Column) -> dict[str, Column]:
+    """The inputs of `steps.accrue`. Null and negative units count as none."""
+    return {"units": non_negative(units), "stop": flag(stop), "reset": flag(reset)}
 
 
 def stream_accrual(
@@ -79,16 +72,29 @@ def stream_accrual(
     scheme: Scheme,
     stop: Column,
     reset: Column,
-    output: str,
-    delay: timedelta = ALLOWED_DELAY,
-    arrival: str | None = None,
-) -> OrderedStream:
-    """Append every row with the totals of `steps.accrue`; ``scheme`` has rates and tier size."""
+    shards: Column | None = None,
+) -> DataFrame:
+    """Add ``session_no, counted, total_units, points, tier, interval_ms`` as of each row.
+
+    A reset zeroes the totals, and a stop freezes them until the next reset. The ``shards`` of a
+    key share its stops, its resets and the rows that earn something.
+    """
 
-    def step(delivery: Delivery, timeline: Timeline) -> DataFrame:
-        return steps.accrue(delivery, timeline, units, scheme, stop, reset).rows
+    def advance(state: State, rows: Rows, now: int) -> Rows:
+        totals = steps.accrue(state, rows["units"], rows["stop"], rows["reset"], scheme)
+        return {ROW: rows[ROW], **totals}
 
-    return OrderedStream(stream, keys, order, step, output, delay, arrival)
+    inputs = accrual_inputs(units, stop, reset)
+    changes = stop | reset | (inputs["units"] > 0) | (scheme.rate(inputs["units"]) != 0)
+    outputs = ["session_no", "counted", "total_units", "points"]
+    rule = Rule(inputs, steps.ACCRUAL, outputs, advance, changes=changes)
+    derived = {"counted": F.col("counted") > 0, **scheme.standing(F.col("total_units"))}
+    return answer_rows(stream, keys, order, rule, shards).withColumns(derived)
+
+
+def _duration(micros: Column) -> Column:
+    seconds = micros.cast("decimal(18,0)") / 1_000_000
+    return F.make_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def stream_idle_timeouts(
@@ -96,14 +102,38 @@ def stream_idle_timeouts(
     keys: Sequence[str],
     order: Sequence[str],
     gap: timedelta,
-    output: str,
-    delay: timedelta = ALLOWED_DELAY,
-    arrival: str | None = None,
-) -> OrderedStream:
-    """Append ``keys, fired_at, n_events`` whenever a key has been quiet for more than ``gap``."""
-
-    def step(delivery: Delivery, timeline: Timeline) -> DataFrame:
-        return steps.ended_bursts(delivery, timeline, gap)
-
-    needed = dict.fromkeys([*keys, *order, arrival or order[0]])
-    return OrderedStream(stream.select(*needed), keys, order, step, output, delay, arrival)
+    slice_length: timedelta = SLICE_LENGTH,
+) -> DataFrame:
+    """``keys, fired_at, n_events`` whenever a key has been quiet for more than ``gap``.
+
+    Session windows are first found per key and slice of time, so a busy key is spread like any
+    other. A slice has at most two that are near enough to its edges to go on beyond them, and only
+    those meet the rest of their key, in a second session window that stitches them. They wait for
+    the next slice, so their timeouts are reported up to two slices later than the others.
+    """
+    event_time, kind = EventTime.of(stream), stream.schema[order[0]].dataType
+    gap_us, slice_us = gap // MICROSECOND, slice_length // MICROSECOND
+    if min(gap_us, slice_us) < 1:
+        raise ValueError("the gap and the slice length must be positive")
+    reach, time = min(gap_us, slice_us), event_time.micros
+    in_slices = (
+        stream.dropDuplicatesWithinWatermark([*keys, *order])
+        .withColumn("_slice", time - F.pmod(time, slice_us))
+        .groupBy(*keys, "_slice", F.session_window(event_time.field.name, f"{reach} microseconds"))
+        .agg(F.min(time).alias("_first"), F.max(time + gap_us).alias("_fires"), F.count("*"))
+    )
+    first, fires, start = F.col("_first"), F.col("_fires"), F.col("_slice")
+    is_whole = (first - gap_us >= start) & (fires < start + slice_us)
+    opens = F.timestamp_micros(first + F.when(is_whole, 0).otherwise(slice_us + reach))
+    pieces = in_slices.select(
+        *keys,
+        F.when(is_whole, first).alias("_alone"),
+        event_time.derived(opens, "_opens"),
+        first,
+        fires,
+        in_slices[-1].alias("_size"),
+    )
+    stitched = pieces.groupBy(*keys, "_alone", F.session_window("_opens", _duration(fires - first)))
+    fired_at = event_time.restored(F.max(fires), kind).alias("fired_at")
+    bursts = stitched.agg(fired_at, F.sum("_size").alias("n_events"))
+    return bursts.select(*keys, "fired_at", "n_events")

@@ -1,58 +1,195 @@
-"""Live jobs that need each key's rows in order, for keys of any size.
+"""Following each key's rows in order, with its state in Spark's state store.
 
-Every delivery is later in event time than the one before, and goes through the same `Timeline`
-operators as a batch job. They start from one stored row per key, so no task holds a busy key.
+Rows reach a stateful function unsorted. They wait in their key's reorder buffer until the
+watermark passes them, and an event-time timeout wakes the keys that get no further row. A task
+holds a key's rows of one micro-batch and one allowed delay, never its history.
+
+Where most rows only *read* the state, a busy key is split into shards. Each shard gets all rows
+that change the state, and so has its own copy of it, but only its share of the others.
 """
 
-from abc import abstractmethod
-from functools import reduce
-from operator import and_
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import chain
+from typing import Any
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from playledger import settings
 from playledger.functions.clock import micros_of
-from playledger.plans.timeline import Timeline
-from playledger.sources.store import schema_of
-from playledger.streaming.event_time import DUE, Delivery, EventTimeJob
+from playledger.streaming.arrivals import EventTime
+
+Rows = dict[str, np.ndarray]
+State = dict[str, Any]
+
+TIME, ROW = "time", "row"
+
+_KEY, _SHARD = "_key", "_shard"
+
+# Keys and rows pass through Python as JSON, because pandas would turn a bigint column with a null
+# into floats, and cannot hold every timestamp.
+_JSON = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "maxStringLen": str(2**31 - 1),
+    "mode": "FAILFAST",
+}
+
+
+def _never(state: State) -> None:
+    return None
+
+
+@dataclass(frozen=True)
+class Rule:
+    """What happens to a key when its rows come up.
+
+    ``advance(state, rows, now)`` gets, sorted, the rows up to the watermark ``now``: an array each
+    for `TIME`, `ROW` and the ``inputs``, which are non-null bigints or strings. It updates
+    ``state``, which begins as ``opening``, and returns an array for each of the bigint
+    ``outputs``, and `ROW` if columns are kept. ``due(state)`` is the time at which it must run
+    even without a row. ``changes`` holds for all rows that can change the state.
+    """
+
+    inputs: Mapping[str, Column]
+    opening: Mapping[str, int | bytes]
+    outputs: Sequence[str]
+    advance: Callable[[State, Rows, int], Rows]
+    due: Callable[[State], int | None] = _never
+    changes: Column | None = None
+
+
+def flag(condition: Column) -> Column:
+    """A condition as an input: 1 if it holds, and 0 if it is false or null."""
+    return condition.eqNullSafe(True).cast("long")
+
 
+def _sortable(stream: DataFrame, name: str) -> Column:
+    """A column as non-null values that NumPy sorts as Spark does, with nulls first."""
+    column, kind = F.col(name), stream.schema[name].dataType
+    if isinstance(kind, T.TimestampType | T.TimestampNTZType):
+        return F.coalesce(micros_of(stream, name), F.lit(-(2**63)))
+    if isinstance(kind, T.IntegralType | T.BooleanType):
+        return F.coalesce(column.cast("long"), F.lit(-(2**63)))
+    if isinstance(kind, T.NumericType):
+        return F.coalesce(column.cast("double"), F.lit(-np.inf))
+    return F.coalesce(F.concat(F.lit("."), F.make_valid_utf8(column.cast("string"))), F.lit(""))
 
-class OrderedJob(EventTimeJob):
-    """A live job that continues each key's sequence from where the last delivery left it.
 
-    ``order`` begins with the time of a row, and rows equal in ``keys`` and ``order`` count once.
-    ``arrival`` is the time by which the stream is ordered. The job appends to the table ``output``.
+def _reordering(rule: Rule, buffered: T.StructType, order: Sequence[str]) -> Callable:
+    """The function for ``applyInPandasWithState``: a reorder buffer in front of the rule."""
+    advance, due, opening = rule.advance, rule.due, dict(rule.opening)
+    numeric = {T.LongType(): "int64", T.DoubleType(): "float64"}
+    dtypes = {field.name: numeric.get(field.dataType, "object") for field in buffered}
+
+    def loaded(column: bytes | list, dtype: str) -> np.ndarray:
+        return np.array(column, object) if dtype == "object" else np.frombuffer(column, dtype)
+
+    def dumped(column: np.ndarray) -> bytes | list:
+        return column.tolist() if column.dtype == object else column.tobytes()
+
+    def handle(
+        key: tuple, frames: Iterable[pd.DataFrame], stored: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        parts = [{n: frame[n].to_numpy(dtype) for n, dtype in dtypes.items()} for frame in frames]
+        state, now = dict(opening), stored.getCurrentWatermarkMs() * 1000
+        if stored.exists:
+            state, waiting = dict(zip(opening, stored.get)), stored.get[len(opening) :]
+            parts.append({name: loaded(c, dtypes[name]) for name, c in zip(dtypes, waiting)})
+        rows = {name: np.concatenate([part[name] for part in parts]) for name in dtypes}
+        ranked = np.lexsort([rows[name] for name in reversed(order)])
+        ready, early = np.split(ranked, [np.count_nonzero(rows[TIME] <= now)])
+
+        timer, results = due(state), {}
+        if len(ready) or (timer is not None and timer <= now):
+            results = advance(state, {name: column[ready] for name, column in rows.items()}, now)
+        values = (type(first)(state[name]) for name, first in opening.items())
+        stored.update((*values, *(dumped(column[early]) for column in rows.values())))
+        if wanted := [at for at in (due(state), *rows[TIME][early[:1]]) if at is not None]:
+            # A timeout fires once the watermark, in milliseconds, is beyond it.
+            stored.setTimeoutTimestamp((int(min(wanted)) - 1) // 1000)
+        if any(map(len, results.values())):
+            yield pd.DataFrame({_KEY: key[0], **results})
+
+    return handle
+
+
+def in_order(
+    stream: DataFrame,
+    keys: Sequence[str],
+    ties: Sequence[str],
+    rule: Rule,
+    keep: Sequence[str] = (),
+    shards: Column | None = None,
+) -> DataFrame:
+    """Apply a rule to each key's rows of a watermarked stream, by event time and then ``ties``.
+
+    Returns a stream of the keys, the ``keep`` columns and the rule's outputs. Null is a key like
+    any other. ``shards`` gives each key's number of shards, for a rule that names its ``changes``
+    and answers row by row. Like the keys, it must stay the same for the life of a checkpoint.
     """
+    event_time, group = EventTime.of(stream), list(keys)
+    sortable = {f"tie_{number}": _sortable(stream, name) for number, name in enumerate(ties)}
+    carried = {ROW: F.to_json(F.struct(*keep), _JSON)} if keep else {}
+    if shards is not None:
+        if rule.changes is None or not keep:
+            raise ValueError("this rule cannot be split into shards")
+        home = F.pmod(F.xxhash64(event_time.micros, *ties), shards)
+        places = F.when(rule.changes, F.sequence(F.lit(0), shards - 1)).otherwise(F.array(home))
+        stream, group = stream.withColumn(_SHARD, F.explode(places)), [*keys, _SHARD]
+        carried[ROW] = F.when(F.col(_SHARD) == home, carried[ROW])
+
+    narrow = stream.select(
+        F.to_json(F.struct(*group), _JSON).alias(_KEY),
+        event_time.derived(event_time.micros, TIME),
+        *(column.alias(name) for name, column in {**sortable, **rule.inputs, **carried}.items()),
+    )
+    buffered, stored = narrow.drop(_KEY).schema, T.StructType()
+    for name, value in rule.opening.items():
+        stored.add(name, "binary" if isinstance(value, bytes) else "long")
+    for field in buffered:
+        is_text = field.dataType == T.StringType()
+        stored.add(f"waiting_{field.name}", T.ArrayType(field.dataType) if is_text else "binary")
+    told = [*(f"{name} string" for name in [_KEY, *carried]), *(f"{o} long" for o in rule.outputs)]
+    results = narrow.groupBy(_KEY).applyInPandasWithState(
+        _reordering(rule, buffered, [TIME, *sortable]),
+        ", ".join(told),
+        stored,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+
+    packed = {_KEY: keys, **dict.fromkeys(carried, keep)}
+    parsed = {c: F.from_json(c, stream.select(*names).schema, _JSON) for c, names in packed.items()}
+    answers = results.dropna(subset=list(packed)).withColumns(parsed)
+    return answers.select(*(f"{column}.*" for column in packed), *rule.outputs)
+
+
+def busy_keys(log: DataFrame, key: str, changes: Column) -> list[tuple[Any, int]]:
+    """The keys of a stored log that are worth splitting, each with a number of shards.
+
+    They have more rows than a shuffle partition should, so there are fewer of them than
+    partitions. Copying a key's ``changes`` to its shards at most doubles its rows.
+    """
+    spark, n_rows = log.sparkSession, log.count()
+    fair_share = max(settings.slice_rows(spark), n_rows // settings.shuffle_partitions(spark))
+    if n_rows <= fair_share:
+        return []
+    size = F.count("*")
+    n_shards = F.ceil(F.least(4 * size / fair_share, size / (F.count_if(changes) + 1)))
+    sized = log.groupBy(key).agg(F.when(size > fair_share, n_shards).alias("n_shards"))
+    return [tuple(row) for row in sized.dropna().where(F.col("n_shards") > 1).collect()]
+
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    arrival: str = "received_at"
-    output: str
-    output_schema: str | None = None
-
-    @abstractmethod
-    def payload(self) -> list[Column | str]:
-        """What the job needs of a row besides its key and order."""
-
-    def matters(self) -> Column:
-        """Whether a row can affect the output. Others are not held back."""
-        return F.lit(True)
-
-    @abstractmethod
-    def advance(self, delivery: Delivery, timeline: Timeline) -> DataFrame:
-        """Store the state that a delivery changes, and return its output."""
-
-    def held(self, stream: DataFrame) -> DataFrame:
-        happened, arrived = micros_of(stream, self.order[0]), micros_of(stream, self.arrival)
-        has_key = reduce(and_, (F.col(key).isNotNull() for key in self.keys))
-        *_, fault = timing = self.timing(happened, arrived, complete=has_key)
-        needed = stream.where(self.matters() | fault.isNotNull())
-        return needed.select(*self.keys, *self.order, *self.payload(), *timing)
-
-    def deliver(self, delivery: Delivery) -> None:
-        produced = self.advance(delivery, Timeline.of(delivery.rows, self.keys, self.order))
-        delivery.version.write(self.output, produced.drop(DUE))
-
-    def results(self) -> DataFrame:
-        schema = self.output_schema or schema_of(self.store.latest().read(self.output))
-        return self.store.appended(self.output, schema)
+def shards_of(key: str, busy: Sequence[Sequence[Any]]) -> Column | None:
+    """The argument ``shards`` for the result of `busy_keys`."""
+    if not busy:
+        return None
+    sizes = F.create_map(*map(F.lit, chain.from_iterable(busy)))
+    return F.coalesce(F.try_element_at(sizes, key), F.lit(1))

@@ -1,20 +1,18 @@
 """Live password prompts. Attempts are judged on arrival, so no state or output holds their text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playledger.functions.clock import from_micros, micros
-from playledger.functions.policy import PASSWORD_POLICY
-from playledger.operators.sequences import holds
 from playledger.operators.validation import check_policy
-from playledger.passwords.attempts import ATTEMPT_ORDER, judged, tries
-from playledger.plans.timeline import Timeline
+from playledger.passwords.attempts import ATTEMPT_ORDER, judged
 from playledger.sources.tables import PASSWORD_ATTEMPTS
 from playledger.streaming import steps
-from playledger.streaming.event_time import DUE, Delivery, EventTimeJob
+from playledger.streaming.arrivals import EVENT_TIME, EventTime
+from playledger.streaming.event_time import EventTimeJob
 from playledger.streaming.job import LiveJob
-from playledger.streaming.ordered import OrderedJob
+from playledger.streaming.ordered import Rows, Rule, State, flag, in_order
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_SLIDE = "15 minutes"
@@ -35,62 +33,58 @@ class LiveValidation(LiveJob):
         return reader.parquet(self.path("attempts")).select("attempt_id", "is_valid", "violations")
 
 
-class LivePasswordSetup(OrderedJob):
+def _read_tries(state: State, rows: Rows, now: int) -> Rows:
+    was_read = steps.cut(state, rows["accepted"], inclusive=True)
+    read = {name: rows[name][was_read] for name in ("attempt_id", "accepted")}
+    return read | {"try_no": steps.running(state, "n_tries", np.ones_like(read["accepted"]))}
+
+
+class LivePasswordSetup(EventTimeJob):
     """Numbers and judges each prompt's tries, and closes the prompt when it accepts one."""
 
     inputs = (PASSWORD_ATTEMPTS,)
-    keys, order = ("prompt_id",), ATTEMPT_ORDER
+    keys = ("prompt_id",)
     output = "verdicts"
     output_schema = "attempt_id bigint, prompt_id bigint, try_no bigint, accepted boolean"
 
-    def payload(self) -> list[Column | str]:
-        return [PASSWORD_POLICY.accepts(F.col("candidate")).alias("is_valid")]
+    def needed(self, attempts: DataFrame) -> list[DataFrame]:
+        return [judged(attempts, "prompt_id", *ATTEMPT_ORDER, self.arrival, "is_valid")]
 
-    def advance(self, delivery: Delivery, timeline: Timeline) -> DataFrame:
-        state = steps.KeyState(delivery, timeline, "prompts", "n_tries bigint, closed boolean")
-        read = tries(state.attach(timeline).where(~holds(F.col("_carried.closed")))).rows
-        try_no = (F.col("try_no") + steps.carried("n_tries")).alias("try_no")
-        accepted = F.col("is_valid").alias("accepted")
-        verdicts = steps.kept(delivery, read.select("attempt_id", "prompt_id", try_no, accepted))
-        standing = F.max("try_no").alias("n_tries"), F.bool_or("accepted").alias("closed")
-        state.store(verdicts.groupBy("prompt_id").agg(*standing))
-        return verdicts
+    def transform(self, attempts: DataFrame) -> DataFrame:
+        inputs = {"attempt_id": F.col("attempt_id"), "accepted": flag(F.col("is_valid"))}
+        rule = Rule(inputs, steps.CUT | {"n_tries": 0}, [*inputs, "try_no"], _read_tries)
+        distinct = attempts.dropDuplicatesWithinWatermark(["attempt_id"])
+        tries = in_order(distinct, self.keys, ["attempt_id"], rule)
+        return tries.withColumn("accepted", F.col("accepted") > 0)
 
 
 class LiveRejectionRates(EventTimeJob):
     """Appends each channel's rejection rate for every sliding window, once that is complete."""
 
     inputs = (PASSWORD_ATTEMPTS,)
+    output = "windows"
     output_schema = (
         "window_start timestamp_ntz, channel string, "
         "n_attempts bigint, n_rejected bigint, reject_rate double"
     )
 
-    def held(self, attempts: DataFrame) -> DataFrame:
-        timing = self.timing(micros(F.col("ts")), micros(F.col("received_at")))
-        return judged(attempts, "attempt_id", "ts", "channel", "is_valid", *timing)
-
-    def deliver(self, delivery: Delivery) -> None:
-        window = F.window(F.timestamp_micros(DUE), WINDOW_LENGTH, WINDOW_SLIDE).alias("window")
-        n_rejected = F.count_if(~F.col("is_valid")).alias("n_rejected")
-        groups = delivery.rows.distinct().groupBy(window, "channel")
-        counts = groups.agg(F.count("*").alias("n_attempts"), n_rejected)
-        sums = (F.sum(name).alias(name) for name in ("n_attempts", "n_rejected"))
-        both = counts.union(delivery.carried_over("open", counts))
-        windows = steps.kept(delivery, both.groupBy("window", "channel").agg(*sums))
-        is_open = F.unix_micros("window.end") > delivery.frontier
-        delivery.version.write("open", windows.where(is_open))
-        complete = windows.where(~is_open).select(
-            from_micros(F.unix_micros("window.start")).alias("window_start"),
-            "channel",
-            "n_attempts",
-            "n_rejected",
-            (F.col("n_rejected") / F.col("n_attempts")).alias("reject_rate"),
+    def needed(self, attempts: DataFrame) -> list[DataFrame]:
+        return [judged(attempts, *ATTEMPT_ORDER, self.arrival, "channel", "is_valid")]
+
+    def transform(self, attempts: DataFrame) -> DataFrame:
+        n_attempts, n_rejected = F.count("*"), F.count_if(~F.col("is_valid"))
+        windows = (
+            attempts.dropDuplicatesWithinWatermark(["attempt_id"])
+            .groupBy(F.window(EVENT_TIME, WINDOW_LENGTH, WINDOW_SLIDE), "channel")
+            .agg(
+                n_attempts.alias("n_attempts"),
+                n_rejected.alias("n_rejected"),
+                (n_rejected / n_attempts).alias("reject_rate"),
+            )
         )
-        delivery.version.write("windows", complete)
-
-    def results(self) -> DataFrame:
-        return self.store.appended("windows", self.output_schema)
+        kind = attempts.schema[self.time].dataType
+        start = EventTime.of(attempts).restored(F.unix_micros("window.start"), kind)
+        return windows.withColumn("window_start", start).drop("window")
 
 
 def live_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,3 +156,26 @@ SELECT user_id, max(ts) + INTERVAL 12 HOUR AS fired_at, count(*) AS n_events,
 FROM paid
 GROUP BY user_id, visit_no
 """
+
+LIVE_OUTAGES = """
+WITH heard AS (
+    SELECT 'game_events' AS feed, app_version AS origin, received_at FROM game_events
+    UNION SELECT 'password_attempts', channel, received_at FROM password_attempts
+    UNION SELECT 'console_lines', NULL, received_at FROM console_lines
+),
+silences AS (
+    SELECT feed, origin, received_at AS silent_since,
+           lead(received_at) OVER (PARTITION BY feed, origin ORDER BY received_at) AS broken_at,
+           coalesce(epoch_us(broken_at) - 1, epoch_us(max(received_at) OVER () + INTERVAL 1 HOUR))
+               AS last_silent,
+           (last_silent - epoch_us(received_at)) // 900000000 AS n_alarms
+    FROM heard
+)
+SELECT feed, origin, silent_since + to_minutes(15 * number) AS signal_at, 'alarm' AS signal,
+       silent_since, number AS n_alarms
+FROM (SELECT *, unnest(range(1, n_alarms + 1)) AS number FROM silences)
+UNION ALL
+SELECT feed, origin, broken_at, 'recovery', silent_since, n_alarms
+FROM silences
+WHERE n_alarms > 0 AND broken_at IS NOT NULL
+"""

@@ -1,165 +1,77 @@
-"""The sequence operators, continued from one delivery to the next.
+"""The sequence rules on one key's sorted rows, going on from the state that Spark keeps for it.
 
-A step takes a delivery's `Timeline`, reads what it stored about those keys, and stores what has
-changed. Steps can be chained inside one `OrderedJob`, each at most once.
+Each step takes arrays, which may be empty, and updates its own fields of the state. A query can
+have only one stateful function, so steps are chained inside one `Rule`.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
+import numpy as np
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from playledger.functions.clock import MICROSECOND
 from playledger.functions.tiers import Scheme
-from playledger.operators.sequences import holds, mark_gated, mark_stopped, tiered_earnings
-from playledger.plans.timeline import Timeline, previous, total, upcoming
-from playledger.sources.scratch import staged
-from playledger.sources.store import KeyedTable, schema_of
-from playledger.streaming.event_time import DUE, Delivery
-
-
-class KeyState:
-    """A few ``fields`` that a job keeps per key, in the table ``name``."""
-
-    def __init__(self, delivery: Delivery, timeline: Timeline, name: str, fields: str) -> None:
-        self._delivery, self._keys = delivery, list(timeline.keys)
-        schema = f"{schema_of(timeline.light.select(*self._keys))}, {fields}"
-        self._table = KeyedTable(name, schema, self._keys)
-
-    def attach(self, timeline: Timeline) -> Timeline:
-        """Add the fields as the struct ``_carried``, which is null for a new key."""
-        delivered = self._delivery.rows.select(*self._keys).distinct()
-        state = self._table.read(self._delivery.store, among=delivered)
-        fields = F.struct(*state.drop(*self._keys).columns)
-        return timeline.attach(state.select(*self._keys, fields.alias("_carried")))
+from playledger.streaming.ordered import Rows, State
 
-    def store(self, changes: DataFrame) -> None:
-        """Keep the keys and fields of ``changes`` for later deliveries."""
-        self._table.merge(self._delivery.store, self._delivery.version, changes)
+# The fields with which each step begins.
+CUT = {"closed": 0}
+ACCRUAL = {"session_no": 0, "frozen": 0, "total_units": 0, "points": 0}
 
 
-def carried(field: str) -> Column:
-    """A number that `KeyState.attach` brought along, or zero."""
-    return F.coalesce(F.col("_carried")[field], F.lit(0))
+def running(state: State, field: str, amounts: np.ndarray, reset: np.ndarray | int = 0) -> np.ndarray:
+    """The sum so far at each row, which starts afresh on a reset. The last is kept as ``field``."""
+    sums = np.cumsum(np.append(state[field], amounts))
+    last_reset = np.maximum.accumulate(reset * np.arange(1, len(sums)))
+    sums[1:] -= np.append(0, sums)[last_reset]
+    state[field] = sums[-1]
+    return sums[1:]
 
 
-def kept(delivery: Delivery, rows: DataFrame) -> DataFrame:
-    """Compute rows once for both the output and the state of a delivery."""
-    return delivery.resources.enter_context(staged(rows))
+def cut(state: State, stop: np.ndarray, inclusive: bool) -> np.ndarray:
+    """Whether each row comes before the key's first stop ever, or is that stop if ``inclusive``."""
+    return running(state, "closed", stop) == inclusive * stop
 
 
-def cut(delivery: Delivery, timeline: Timeline, stop: Column, inclusive: bool) -> Timeline:
-    """Add ``taken``: whether a row is before its key's first stop, or is it if ``inclusive``.
+def accrue(
+    state: State, units: np.ndarray, stop: np.ndarray, reset: np.ndarray, scheme: Scheme
+) -> Rows:
+    """``session_no, counted, total_units, points`` as of each row.
 
-    ``stop`` is a condition on a row as it arrived.
+    A reset zeroes the totals, and after a stop no row is counted until the next reset.
     """
-    state = KeyState(delivery, timeline, "closed", "closed boolean")
-    stopping = delivery.rows.where(stop).select(*timeline.keys).distinct()
-    state.store(stopping.withColumn("closed", F.lit(True)))
-    is_open = ~F.col("stopped") & F.col("_carried").isNull()
-    taken = is_open if inclusive else is_open & ~holds(stop)
-    marked = mark_stopped(state.attach(timeline), stop)
-    return marked.with_columns(taken=taken).drop("stopped", "_carried")
+    counted = running(state, "frozen", stop, reset) == stop
+    added = units * counted
+    total_units = running(state, "total_units", added, reset)
+    rate = sum(points * (units == count) for count, points in scheme.rates.items())
+    earned = counted * rate * ((total_units - added) // scheme.tier_size + 1)
+    return {
+        "session_no": running(state, "session_no", reset),
+        "counted": counted.astype(int),
+        "total_units": total_units,
+        "points": running(state, "points", earned, reset),
+    }
 
 
-SESSION_FIELDS = "session_no bigint, frozen boolean, total_units bigint"
+def open_burst(*columns: str) -> State:
+    """The fields with which `bursts` begins, given the names of its ``sums`` and ``lasts``."""
+    return {f"burst_{name}": 0 for name in ("fired_at", "n_events", *columns)}
 
 
-def resumed_earnings(
-    timeline: Timeline, units: Column, scheme: Scheme, stop: Column, reset: Column
-) -> Timeline:
-    """`tiered_earnings` per session, going on from the `SESSION_FIELDS` in ``_carried``.
+def burst_due(state: State) -> int | None:
+    """When the open burst will end unless another row comes."""
+    return state["burst_fired_at"] if state["burst_n_events"] else None
 
-    Rows between a stop and the next reset are not ``counted``, and change nothing. Only the rows
-    of a session that had already begun keep ``_carried``.
-    """
-    gated = mark_gated(timeline, stop, reset, "session_no", holds(F.col("_carried.frozen")))
-    numbered = gated.with_columns(
-        session_no=F.col("session_no") + carried("session_no"),
-        frozen=holds(stop) | ~F.col("counted"),
-        _carried=F.when(F.col("session_no") == 0, F.col("_carried")),
-    )
-    units = F.when(F.col("counted"), units)
-    earnings = tiered_earnings(numbered, units, scheme, "session_no", carried("total_units"))
-    earned = F.when(F.col("counted"), F.col("earned")).otherwise(0)
-    return earnings.with_columns(earned=earned, **scheme.standing(F.col("total_units")))
 
+def bursts(state: State, times: np.ndarray, now: int, gap: int, sums: Rows, lasts: Rows) -> Rows:
+    """The bursts that a silence of more than ``gap`` is now known to have ended.
 
-def accrue(
-    delivery: Delivery,
-    timeline: Timeline,
-    units: Column,
-    scheme: Scheme,
-    stop: Column,
-    reset: Column,
-) -> Timeline:
-    """Add ``session_no, counted, total_units, points, tier, interval_ms`` as of each row.
-
-    A reset zeroes the totals, and a stop freezes them until the next reset.
-    """
-    state = KeyState(delivery, timeline, "totals", f"{SESSION_FIELDS}, points bigint")
-    resumed = state.attach(timeline).scan(_followed=upcoming(F.lit(True)))
-    summed = resumed_earnings(resumed, units, scheme, stop, reset).scan(
-        within="session_no", points=total(F.col("earned"))
-    )
-    accrued = summed.with_columns(points=F.col("points") + carried("points")).drop("_carried")
-    delivery.resources.enter_context(accrued.cached())
-    last_rows = accrued.rows.where(F.col("_followed").isNull())
-    state.store(last_rows.select(*timeline.keys, "session_no", "frozen", "total_units", "points"))
-    return accrued.drop("_followed", "frozen")
-
-
-def ended_bursts(
-    delivery: Delivery,
-    timeline: Timeline,
-    gap: timedelta,
-    last: Sequence[str] = (),
-    **sums: Column,
-) -> DataFrame:
-    """A row for each burst of a key that a silence of more than ``gap`` is now known to end.
-
-    It has the keys, ``fired_at``, ``n_events``, the ``sums`` over the burst, and the columns
-    ``last`` of its last row. Bursts are found slice by slice, so a busy key is spread like any
-    other. A key's burst that may still go on is carried to the next delivery as one row.
+    Each has its ``fired_at`` and ``n_events``, its ``sums``, and the ``lasts`` of its last row.
+    A burst that may still go on stays in the state, and comes first the next time.
     """
-    keys, time, gap_us = list(timeline.keys), F.col(DUE), gap // MICROSECOND
-    sums = {"n_events": F.lit(1), **sums}
-    counted = timeline.scan(
-        _before=previous(time), _after=upcoming(time), **{n: total(v) for n, v in sums.items()}
-    )
-    opens = ~holds(time - F.col("_before") <= gap_us)
-    closes = ~holds(F.col("_after") - time <= gap_us)
-    ends = counted.where(opens | closes).scan(
-        _opened=previous(F.when(opens, time)), _earlier=previous(F.when(closes, F.struct(*sums)))
-    )
-    bursts = ends.rows.where(closes).select(
-        *keys,
-        (F.col(timeline.order[0]) + F.lit(gap)).alias("fired_at"),
-        *((F.col(n) - F.coalesce(F.col("_earlier")[n], F.lit(0))).alias(n) for n in sums),
-        *last,
-        F.when(opens, time).otherwise(F.col("_opened")).alias("_first"),
-        (time + gap_us).alias("_fires"),
-        F.col("_earlier").isNull().alias("_leads"),
-    )
-    bursts = kept(delivery, bursts)
-    if delivery.version.number > 1:
-        still_open = delivery.carried_over("open", bursts)
-        bursts = kept(delivery, _stitched(still_open, bursts, keys, sums))
-    delivery.version.write("open", bursts.where(F.col("_fires") >= delivery.frontier))
-    return bursts.where(F.col("_fires") < delivery.frontier).drop("_first", "_fires", "_leads")
-
-
-def _stitched(
-    still_open: DataFrame, bursts: DataFrame, keys: list[str], sums: Sequence[str]
-) -> DataFrame:
-    """Both sets of bursts, where an open one becomes part of its key's next if that is in time."""
-    old, new = F.col("_old"), F.col("_new")
-    pairs = still_open.select(*keys, F.struct("*").alias("_old")).join(
-        bursts.where("_leads").select(*keys, F.struct("*").alias("_new")), keys, "full"
-    )
-    joined = new
-    for name in sums:
-        joined = joined.withField(name, old[name] + new[name])
-    meeting = F.when(new["_first"] <= old["_fires"], F.array(joined)).otherwise(F.array(old, new))
-    return pairs.select(F.inline(F.array_compact(meeting))).union(bursts.where(~F.col("_leads")))
+    sums, lasts = {"n_events": np.ones_like(times), **sums}, {"fired_at": times + gap, **lasts}
+    rows = sums | lasts
+    if burst_due(state) is not None:
+        rows = {name: np.append(state[f"burst_{name}"], values) for name, values in rows.items()}
+    fires = rows["fired_at"]
+    ends = np.append(np.flatnonzero(np.diff(fires) > gap), len(fires) - 1)
+    found = {name: np.diff(rows[name].cumsum()[ends], prepend=0) for name in sums}
+    found |= {name: rows[name][ends] for name in lasts}
+    is_open = int(fires[-1] > now)
+    state |= {f"burst_{name}": is_open * values[-1] for name, values in found.items()}
+    return {name: values[: len(ends) - is_open] for name, values in found.items()}

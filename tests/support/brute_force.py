@@ -12,6 +12,7 @@ Cell = tuple[int, int]
 
 GRID = {(pos, lane) for pos in range(20) for lane in range(10)}
 POINTS = {1: 100, 2: 300, 3: 500, 4: 800}
+SHIFTS = (0, -1, 1, -2, 2)
 TIMER_RESETS = ("start", "restart", "soft_drop", "hard_drop")
 
 
@@ -311,3 +312,62 @@ def saved_score_audit(data_dir: str) -> Iterator[dict]:
         yield saved | {
             "verdict": score_verdict(board["score"], earnable) if earnable else "too_low"
         }
+
+
+def _on_time(data_dir: str, table: t.Table) -> list[dict]:
+    rows = read_rows(data_dir, table)
+    return [row for row in rows if row["received_at"] - row["ts"] <= timedelta(hours=1)]
+
+
+def live_scores(data_dir: str) -> Iterator[dict]:
+    for player_id, events in _player_events(data_dir, delay=timedelta(hours=1)):
+        game_no, units, points, over = 0, 0, 0, False
+        for event in events:
+            if event["event_type"] in ("start", "restart"):
+                game_no, units, points, over = game_no + 1, 0, 0, False
+            over = over or event["event_type"] in ("game_over", "quit")
+            if event["event_type"] == "lock" and not over:
+                cleared = max(event["cleared"] or 0, 0)
+                points += POINTS.get(cleared, 0) * (units // 10 + 1)
+                units += cleared
+                yield {
+                    "event_id": event["event_id"],
+                    "player_id": player_id,
+                    "game_no": game_no,
+                    "total_units": units,
+                    "points": points,
+                    "tier": units // 10 + 1,
+                    "interval_ms": max(100, 800 - 70 * (units // 10)),
+                }
+
+
+def live_invalidations(data_dir: str) -> Iterator[dict]:
+    writes = {write["write_id"]: write for write in _on_time(data_dir, t.CELL_WRITES)}
+    for claim_id, claim in {c["claim_id"]: c for c in _on_time(data_dir, t.PIECE_CLAIMS)}.items():
+        wanted = covered(claim["shape"], claim["pos"], claim["lane"]) & GRID
+        hits = [
+            write["ts"]
+            for write in writes.values()
+            if write["board_id"] == claim["board_id"] and write["kind"] is not None
+            if (write["pos"], write["lane"]) in wanted
+            if timedelta() < write["ts"] - claim["ts"] <= timedelta(seconds=60)
+        ]
+        yield {"claim_id": claim_id, "n_hits": len(hits), "first_hit_at": min(hits, default=None)}
+
+
+def live_allocations(data_dir: str) -> Iterator[dict]:
+    boards = saved_cells(data_dir)
+    rows = [w | {"asks": False, "id": w["write_id"]} for w in _on_time(data_dir, t.CELL_WRITES)]
+    rows += [c | {"asks": True, "id": c["claim_id"]} for c in _on_time(data_dir, t.PIECE_CLAIMS)]
+    for board_id, in_order in sequences(rows, "board_id", "ts", "asks", "id"):
+        held = boards[board_id]
+        for row in in_order:
+            if not row["asks"]:
+                cell = {(row["pos"], row["lane"])} & GRID
+                held = held - cell if row["kind"] is None else held | cell
+                continue
+            tries = {s: covered(row["shape"], row["pos"], row["lane"] + s) for s in SHIFTS}
+            shift = next((s for s, cells in tries.items() if fits(cells, held)), None)
+            held = held | tries.get(shift, set()) & GRID
+            answer = {"lane_shift": shift, "n_occupied": len(held)}
+            yield {"claim_id": row["id"], "board_id": board_id, **answer}

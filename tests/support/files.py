@@ -1,5 +1,7 @@
 """Rows as lists of dicts, to and from Parquet files."""
 
+import os
+import uuid
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -26,3 +28,18 @@ def write_tables(folder: Path, tables: Mapping[Table, list[dict]]) -> str:
 
 def read_rows(data_dir: str, table: Table) -> list[dict]:
     return pq.read_table(table.path(data_dir)).to_pylist()
+
+
+def write_backlog(folder: Path, table: Table, rows: list[dict], n_files: int) -> str:
+    """Consecutive parts of ``rows`` as files that a stream reads in that order."""
+    size = -(-len(rows) // n_files)
+    for number in range(n_files):
+        path = write_rows(folder / f"{number}.parquet", table, rows[number * size :][:size])
+        os.utime(path, (0, 1e9 + number))
+    return str(folder)
+
+
+def deliver(inbox: Path, table: Table, rows: list[dict]) -> None:
+    """Add a file all at once to a folder that a running stream watches."""
+    name = f"{uuid.uuid4().hex}.parquet"
+    os.link(write_rows(inbox / f".{name}", table, rows), inbox / name)

@@ -11,6 +11,8 @@ from playledger import settings
 # A few dozen rows make a heavy key, so small inputs take the paths of huge ones.
 SMALL_SLICES = {settings.SLICE_ROWS: 25}
 
+ONE_FILE_PER_BATCH = {settings.TRIGGER_BYTES: 1}
+
 # The session settings under which each set of tables is tested.
 CONDITIONS = {
     "sample": {},

@@ -5,28 +5,37 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from playledger import settings
-from playledger.functions.tiers import Scheme
 from playledger.sources.tables import (
     BOARD_CELLS,
+    CELL_WRITES,
     CONSOLE_LINES,
     GAME_EVENTS,
     PASSWORD_ATTEMPTS,
+    PIECE_CLAIMS,
     PIECE_KINDS,
-    Table,
 )
-from playledger.streaming import boards, console, games, ingest, loyalty, operators, passwords, sql
+from playledger.streaming import (
+    allocation,
+    boards,
+    console,
+    games,
+    ingest,
+    invalidations,
+    loyalty,
+    outages,
+    passwords,
+    sql,
+)
 from playledger.streaming.event_time import EventTimeJob
-from playledger.streaming.ordered import OrderedJob
 from tests.support import brute_force
 from tests.support.compare import assert_rows, records, sql_rows
 from tests.support.event_log import shuffling_of
-from tests.support.files import write_rows, write_tables
-from tests.support.sessions import CONDITIONS, started_together
+from tests.support.files import write_backlog, write_rows
+from tests.support.sessions import CONDITIONS, ONE_FILE_PER_BATCH, started_together
 
-# Each job's query and the SQL for its result; the timer has a brute-force version instead.
+# Each job's query and the SQL for its result, if SQL can state it.
 JOBS = {
     ingest.EventIngest: (ingest.ingest_summary, sql.INGEST_SUMMARY),
     console.LiveTakeUntil: (console.live_lines_until_sentinel, sql.LIVE_LINES_UNTIL_SENTINEL),
@@ -39,17 +48,26 @@ JOBS = {
     games.LiveIdleTimeouts: (games.live_idle_timeouts, sql.LIVE_IDLE_TIMEOUTS),
     boards.LiveCells: (boards.live_cells, sql.LIVE_CELLS),
     boards.LiveClaimChecks: (boards.live_claim_answers, sql.LIVE_CLAIM_ANSWERS),
-    boards.LiveInvalidations: (boards.live_invalidations, sql.LIVE_INVALIDATIONS),
+    invalidations.LiveInvalidations: (invalidations.live_invalidations, sql.LIVE_INVALIDATIONS),
+    allocation.LiveAllocation: (allocation.live_allocations, None),
     loyalty.LiveLoyalty: (loyalty.live_visits, sql.LIVE_VISITS),
+    outages.LiveOutages: (outages.live_outages, sql.LIVE_OUTAGES),
+}
+BRUTE_FORCE = {
+    games.LiveScores: brute_force.live_scores,
+    games.LiveGravity: brute_force.live_gravity_ticks,
+    invalidations.LiveInvalidations: brute_force.live_invalidations,
+    allocation.LiveAllocation: brute_force.live_allocations,
 }
 EVENT_TIME_JOBS = [job_type for job_type in JOBS if issubclass(job_type, EventTimeJob)]
 LOOKUPS = {
     ingest.EventIngest: [PIECE_KINDS],
     boards.LiveCells: [BOARD_CELLS],
     boards.LiveClaimChecks: [BOARD_CELLS],
+    allocation.LiveAllocation: [BOARD_CELLS],
 }
 
-# Each cut puts the frontier, an hour behind, in the middle of a burst of made-up rows.
+# Each cut puts the watermark, an hour behind, in the middle of a burst of made-up rows.
 CUTS = [datetime(2025, 3, 9, 3, 16, 33), datetime(2025, 3, 10, 1, 0, 33)]
 
 NOON = datetime(2025, 3, 3, 12)
@@ -57,7 +75,11 @@ NOON = datetime(2025, 3, 3, 12)
 
 def expected(job_type, data_dir):
     _, statement = JOBS[job_type]
-    return sql_rows(data_dir, statement) if statement else brute_force.live_gravity_ticks(data_dir)
+    return sql_rows(data_dir, statement) if statement else BRUTE_FORCE[job_type](data_dir)
+
+
+def lookups_of(job_type, data_dir):
+    return [table.path(data_dir) for table in LOOKUPS.get(job_type, [])]
 
 
 def arrival(row):
@@ -77,6 +99,11 @@ def forget_last_commit(job):
         (commits / name).unlink(missing_ok=True)
 
 
+@pytest.mark.parametrize("job_type", [games.LiveScores, invalidations.LiveInvalidations])
+def test_the_sql_agrees_with_a_plain_loop(odd_dir, job_type):
+    assert_rows(expected(job_type, odd_dir), BRUTE_FORCE[job_type](odd_dir))
+
+
 @pytest.fixture(scope="module")
 def replays(request, spark, folders):
     def replay(session, job_type):
@@ -98,7 +125,7 @@ def interrupted_jobs(request, spark, odd_rows, odd_dir, tmp_path_factory):
 
     def run(session, job_type):
         folder = root / job_type.__name__
-        lookups = [table.path(odd_dir) for table in LOOKUPS.get(job_type, [])]
+        lookups = lookups_of(job_type, odd_dir)
         inboxes = [str(folder / table.name) for table in job_type.inputs]
 
         def restarted_after_delivery(number):
@@ -121,44 +148,49 @@ def interrupted_jobs(request, spark, odd_rows, odd_dir, tmp_path_factory):
 def test_deliveries_restarts_and_a_repeated_batch(request, interrupted_jobs, odd_dir, job_type):
     job = interrupted_jobs[request.node].result()
     assert_rows(job.results(), expected(job_type, odd_dir))
-    if isinstance(job, OrderedJob):
-        columns, [key] = list(dict.fromkeys([*job.keys, *job.order, job.arrival])), job.keys
+    if isinstance(job, EventTimeJob) and len(job.inputs) == 1:
+        [identifier, *_], [key] = job.inputs[0].schema.split(), job.keys or ["ts"]
+        columns = list(dict.fromkeys([key, "ts", identifier, job.arrival]))
         aside = f"""
             SELECT DISTINCT {", ".join(columns)},
                    CASE WHEN {key} IS NULL OR ts IS NULL THEN 'incomplete'
                         WHEN {job.arrival} > ts + INTERVAL 1 HOUR THEN 'late' END AS reason
             FROM {job.inputs[0].name} WHERE reason IS NOT NULL"""
-        assert_rows(job.late_rows().select(*columns, "reason"), sql_rows(odd_dir, aside))
+        found = job.late_rows().select(*columns, "reason").distinct()
+        assert_rows(found, sql_rows(odd_dir, aside))
 
 
 @pytest.fixture(scope="module")
 def stopped_backfills(request, spark, odd_rows, odd_dir, tmp_path_factory):
-    """Backfills stopped inside their second delivery, and again just before their third."""
+    """Backfills stopped after writing their second micro-batch, and again before their third."""
     root = tmp_path_factory.mktemp("backfills")
 
     def run(session, job_type):
         class Stopping(job_type):
-            def deliver(self, delivery):
-                if self.stop != ("before", delivery.version.number):
-                    super().deliver(delivery)
-                if self.stop[1] == delivery.version.number:
-                    raise InterruptedError
-
-        output, logs = str(root / job_type.__name__), [t.path(odd_dir) for t in job_type.inputs]
-        n_rows = sum(len(odd_rows[table]) for table in job_type.inputs)
-        n_parts = 6 if job_type in (games.LiveScores, boards.LiveInvalidations) else 3
-        with settings.overridden(session, {settings.DELIVERY_ROWS: n_rows // n_parts}):
-            for stop in (("inside", 2), ("before", 3)):
+            def publish(self, batch, batch_id):
+                if self.stop != ("before", batch_id):
+                    super().publish(batch, batch_id)
+                if self.stop[1] == batch_id:
+                    raise InterruptedError("stopped by the test")
+
+        folder = root / job_type.__name__
+        places = *lookups_of(job_type, odd_dir), str(folder / "output")
+        logs = [
+            write_backlog(folder / table.name, table, sorted(odd_rows[table], key=arrival), 3)
+            for table in job_type.inputs
+        ]
+        with settings.overridden(session, ONE_FILE_PER_BATCH):
+            for stop in (("after", 1), ("before", 2)):
                 Stopping.stop = stop
-                with pytest.raises(InterruptedError):
-                    Stopping(session, output).backfill(*logs)
-            return job_type(session, output).backfill(*logs).backfill(*logs)
+                with pytest.raises(Exception, match="stopped by the test"):
+                    Stopping(session, *places).backfill(*logs)
+            return job_type(session, *places).backfill(*logs).backfill(*logs)
 
     yield from started_together(request, spark, run)
 
 
 @pytest.mark.parametrize("job_type", EVENT_TIME_JOBS)
-def test_a_backfill_of_several_deliveries_resumes(request, stopped_backfills, odd_dir, job_type):
+def test_a_backfill_of_several_batches_resumes(request, stopped_backfills, odd_dir, job_type):
     job = stopped_backfills[request.node].result()
     assert len(job.store.versions()) > 2
     assert_rows(job.results(), expected(job_type, odd_dir))
@@ -166,16 +198,48 @@ def test_a_backfill_of_several_deliveries_resumes(request, stopped_backfills, od
 
 def test_a_backlog_in_any_order_is_read_in_bounded_batches(spark, odd_rows, odd_dir, tmp_path):
     newest_first = sorted(odd_rows[CONSOLE_LINES], key=arrival, reverse=True)
-    for first in range(0, len(newest_first), 200):
-        part = newest_first[first : first + 200]
-        path = write_rows(tmp_path / "in" / f"{first}.parquet", CONSOLE_LINES, part)
-        os.utime(path, (0, 1e9 + first))
-    with settings.overridden(spark, {settings.TRIGGER_BYTES: 1}):
-        job = console.LiveEcho(spark, str(tmp_path / "out")).finish(str(tmp_path / "in"))
-    assert job.arrivals.n_versions() == 3
+    inbox = write_backlog(tmp_path / "in", CONSOLE_LINES, newest_first, 3)
+    with settings.overridden(spark, ONE_FILE_PER_BATCH):
+        job = console.LiveEcho(spark, str(tmp_path / "out")).finish(inbox)
+    assert job.store.n_versions() > 3
     assert_rows(job.results(), expected(console.LiveEcho, odd_dir))
 
 
+@pytest.fixture(scope="module")
+def uneven_jobs(request, spark, odd_rows, odd_dir, tmp_path_factory):
+    """Running jobs that read all of one stream while the others were still days behind."""
+    root = tmp_path_factory.mktemp("uneven")
+
+    def run(session, job_type, ahead):
+        folder = root / f"{job_type.__name__}-{ahead}"
+        logs = [
+            write_backlog(
+                folder / table.name,
+                table,
+                sorted(odd_rows[table], key=arrival),
+                n_files=1 if number == ahead else 4,
+            )
+            for number, table in enumerate(job_type.inputs)
+        ]
+        job = job_type(session, *lookups_of(job_type, odd_dir), str(folder / "output"))
+        with settings.overridden(session, ONE_FILE_PER_BATCH):
+            running = job.start(*logs)
+            running.processAllAvailable()
+            running.stop()
+        return job.results().count(), job.finish(*logs)
+
+    yield from started_together(request, spark, run)
+
+
+@pytest.mark.parametrize("ahead", [0, 1])
+@pytest.mark.parametrize("job_type", [j for j in EVENT_TIME_JOBS if len(j.inputs) > 1])
+def test_either_stream_may_run_ahead(request, uneven_jobs, odd_dir, job_type, ahead):
+    n_while_running, job = uneven_jobs[request.node].result()
+    assert n_while_running > 0
+    assert_rows(job.results(), expected(job_type, odd_dir))
+    assert job.late_rows().where("reason != 'late'").isEmpty()
+
+
 def test_a_file_that_looks_nine_days_old_is_still_read(spark, tmp_path):
     job, inbox = passwords.LiveValidation(spark, str(tmp_path / "out")), tmp_path / "in"
     for number, days_old in enumerate([0, 9]):
@@ -204,80 +268,60 @@ def test_every_row_counts_or_is_set_aside(spark, tmp_path):
     assert aside == {4: "out_of_order", 5: "late", 6: "incomplete"}
 
 
-def test_a_gap_of_exactly_800_ms_joins_across_slices_and_deliveries(spark, tmp_path):
+def test_a_gap_of_exactly_800_ms_joins_across_slices_and_batches(spark, tmp_path):
     def event(number, extra=timedelta()):
         ts = NOON + number * timedelta(milliseconds=800) + extra
         return {"event_id": number, "player_id": 1, "ts": ts, "received_at": ts}
 
     events = [*map(event, range(300)), event(300, timedelta(microseconds=1))]
-    with settings.overridden(spark, {settings.SLICE_ROWS: 25, settings.DELIVERY_ROWS: 110}):
-        timeouts = games.live_idle_timeouts(spark, write_tables(tmp_path, {GAME_EVENTS: events}))
-    assert sorted(timeouts.collect()) == [
+    job = games.LiveIdleTimeouts(spark, str(tmp_path / "out"), delay=timedelta())
+    with settings.overridden(spark, ONE_FILE_PER_BATCH):
+        job.finish(write_backlog(tmp_path / "in", GAME_EVENTS, events, 4))
+    assert sorted(job.results().collect()) == [
         (1, NOON + timedelta(seconds=240), 300),
         (1, NOON + timedelta(seconds=240.8, microseconds=1), 1),
     ]
 
 
-def test_no_task_gets_all_bursts_of_a_player_with_a_third_of_the_events(spark, tmp_path):
-    spark.range(30_000).selectExpr(
-        "id AS event_id",
-        "if(id % 3 = 0, -1, id % 500) AS player_id",
+@pytest.fixture(scope="module")
+def skewed_dir(spark, tmp_path_factory):
+    """Logs of 30,000 rows, of which a third belong to one player, session or cell."""
+    folder = tmp_path_factory.mktemp("skewed")
+    rows = spark.range(30_000).selectExpr(
+        *(f"id AS {name}_id" for name in ("event", "line", "claim", "write", "attempt")),
+        *(f"if(id % 3 = 0, -1, id % 500) AS {name}_id" for name in ("player", "session", "board")),
         "TIMESTAMP_NTZ '2025-03-03' + id * INTERVAL 1 SECOND AS ts",
         "ts AS received_at",
-    ).write.parquet(GAME_EVENTS.path(tmp_path))
-    layout = {settings.SLICE_ROWS: 500, "spark.sql.adaptive.coalescePartitions.enabled": False}
-
-    def replay():
-        assert games.live_idle_timeouts(spark, str(tmp_path)).count() == 30_000
-
-    with settings.overridden(spark, layout):
-        tasks = shuffling_of(spark, tmp_path / "log", replay)
-    assert 0 < max(task.rows_read for task in tasks) < 5_000
-
-
-@pytest.fixture
-def readings(spark, tmp_path):
-    """A stream of another shape, with two keys and a zoned time, released a few rows at a time."""
-    table = Table("readings", "site string, meter int, at timestamp, signal string, amount int")
-    signals = [(0, "on", 2), (1, "on", 2), (2, "trip", 1), (9, "on", 2), (10, "clear", 1)]
-    rows = [("a", 1, NOON + timedelta(minutes=minute), *rest) for minute, *rest in signals * 2]
-    rows += [("a", 2, NOON, None, None), (None, 1, NOON, "on", 1)]
-    spark.createDataFrame(rows, table.schema).coalesce(1).write.parquet(str(tmp_path / "in"))
-    with settings.overridden(spark, {settings.DELIVERY_ROWS: 4}):
-        yield table.stream(spark, str(tmp_path / "in")), ["site", "meter"], ["at"]
+        "'lock' AS event_type",
+        "int(id % 10 = 0) AS cleared",
+        "if(id = 29997, '!quit', 'hi') AS line_text",
+        *("array(array(1)) AS shape", "1 AS pos", "1 AS lane", "'I' AS kind"),
+    )
+    for table in (GAME_EVENTS, CONSOLE_LINES, PIECE_CLAIMS, CELL_WRITES, PASSWORD_ATTEMPTS):
+        rows.write.parquet(table.path(folder))
+    return str(folder)
 
 
 @pytest.mark.parametrize(
-    ("inclusive", "passed"), [(False, ["on", "on"]), (True, ["on", "on", "trip"])]
+    ("query", "n_results", "most_rows"),
+    [
+        (games.live_idle_timeouts, 30_000, 5_000),
+        (games.live_scores, 30_000, 7_500),
+        (console.live_lines_until_sentinel, 30_000, 5_000),
+        (invalidations.live_invalidations, 30_000, 12_000),
+        (outages.live_outages, 12, 1_000),
+    ],
 )
-def test_any_stream_can_be_cut(readings, tmp_path, inclusive, passed):
-    stop, output = F.col("signal") == "trip", str(tmp_path / "out")
-    job = operators.stream_take_until(*readings, stop, output, inclusive).finish()
-    assert [row.signal for row in job.results().sort("meter", "at").collect()] == [*passed, None]
-    assert job.late_rows().select("site", "reason").collect() == [(None, "incomplete")]
-
-
-def test_any_stream_can_accrue(readings, tmp_path):
-    rules = (
-        Scheme({1: 5, 2: 20}, tier_size=2), F.col("signal") == "trip", F.col("signal") == "clear"
-    )
-    job = operators.stream_accrual(*readings, F.col("amount"), *rules, str(tmp_path / "out"))
-    totals = job.finish().results().where("meter = 1").sort("at")
-    assert totals.select("counted", "total_units", "points", "tier").collect() == [
-        (True, 2, 20, 2),
-        (True, 4, 60, 3),
-        (True, 5, 75, 3),
-        (False, 5, 75, 3),
-        (True, 1, 5, 1),
-    ]
-
+def test_no_task_gets_all_rows_of_a_key_with_a_third_of_them(
+    spark, skewed_dir, tmp_path, query, n_results, most_rows
+):
+    def replay():
+        assert query(spark, skewed_dir).count() == n_results
 
-def test_any_stream_can_time_out(readings, tmp_path):
-    job = operators.stream_idle_timeouts(*readings, timedelta(minutes=1), str(tmp_path / "out"))
-    fired = [
-        (row.meter, row.fired_at.minute, row.n_events) for row in job.finish().results().collect()
-    ]
-    assert sorted(fired) == [(1, 3, 3), (1, 11, 2), (2, 1, 1)]
+    layout = {settings.SLICE_ROWS: 500, "spark.sql.shuffle.partitions": 16}
+    with settings.overridden(spark, layout):
+        tasks = shuffling_of(spark, tmp_path / "log", replay)
+    assert 0 < max(task.rows_read for task in tasks) < most_rows
 
 
 def test_a_batch_cut_off_before_publishing_is_redone(
