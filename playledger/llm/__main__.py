@@ -16,6 +16,9 @@ QUERIES = (
     queries.predicted_languages,
     queries.quality_scores,
     queries.toxicity_scores,
+    queries.language_model_scores,
+    queries.source_divergences,
+    queries.vector_codes,
     queries.packed_pieces,
     queries.stored_tokens,
 )
@@ -28,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     for query in QUERIES:
         command = commands.add_parser(query.__name__.replace("_", "-"), help=query.__doc__)
         command.set_defaults(query=query)
-        command.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+        command.add_argument("data_dir", help="the folder with the corpus tables")
         command.add_argument("--output", help="publish all rows here instead of showing the first")
     arguments = parser.parse_args(argv)
 

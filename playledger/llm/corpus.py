@@ -11,6 +11,7 @@ DOCUMENTS = Table(
 )
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 BENCHMARK = Table("benchmark", "item_id bigint, text string")
+EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>, label int")
 
 _BYTES_WORTH_A_TASK = 2**20
 _SMALLEST_SPLIT_BYTES = 4 * 2**20

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm.corpus import BENCHMARK, LABELS, in_fold, load_documents
+from playledger.llm.corpus import BENCHMARK, EMBEDDINGS, LABELS, in_fold, load_documents
 from playledger.llm.decontamination import find_contamination
+from playledger.llm.divergence import audit_sources
 from playledger.llm.exact_dedup import find_exact_duplicates
 from playledger.llm.language import train_languages
 from playledger.llm.line_dedup import remove_repeated_lines
+from playledger.llm.lm_scoring import train_language_model
 from playledger.llm.near_duplicates import find_near_duplicates
 from playledger.llm.packing import pack, pieces_of
 from playledger.llm.quality import train_quality, with_features
@@ -15,6 +17,8 @@ from playledger.llm.secret_scan import PATTERN_KINDS, find_secrets
 from playledger.llm.token_files import read_tokens, write_tokens
 from playledger.llm.tokens import tokenizer_file
 from playledger.llm.toxicity import train_toxicity
+from playledger.llm.vector_codes import train_codebooks
+from playledger.plans.skew import with_summary
 from playledger.sources.scratch import materialize, scratch_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -119,3 +123,35 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_quality(measured, training_labels(spark, data_dir))
     scored = model.score(measured, _SCORE_AT_QUALITY_BAR)
     return scored.select("doc_id", _label_is_held_out(), "score", "predicted", "strength")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's code of 16 bytes, its error, and the error of all with its label."""
+    vectors = EMBEDDINGS.load(spark, data_dir)
+    books = train_codebooks(vectors)
+    # Inside a struct, a null label is a key like any other.
+    label, code = F.struct("label").alias("label"), F.lower(F.hex("code")).alias("code")
+    coded = materialize(books.encode(vectors).select("vec_id", code, "error", label))
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error"))
+    summed = with_summary(coded, ["label"], "vec_id", label_error=total)
+    return summed.drop("label").withColumn("codebooks_sha256", F.lit(books.sha256))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models learned from four fifths of them."""
+    docs, held_out = load_documents(spark, data_dir), in_fold(1, 5)
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from the others', and the terms that it overuses most."""
+    return audit_sources(load_documents(spark, data_dir))

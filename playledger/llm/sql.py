@@ -1,4 +1,4 @@
-"""What the duplicate queries return, stated plainly in DuckDB SQL."""
+"""What some of the queries return, stated plainly in DuckDB SQL."""
 
 EXACT_DUPLICATES = """
 WITH lowered AS (
@@ -61,3 +61,72 @@ FROM links
 JOIN (SELECT doc_id, min(partner) AS class_id FROM reached GROUP BY doc_id) USING (doc_id)
 GROUP BY doc_id, class_id
 """
+
+_ASSIGNED = """(
+    SELECT vec_id, part, min({{'error': error, 'entry': entry}}) AS best
+    FROM (SELECT vec_id, part, entry, sum((x - c) * (x - c)) AS error
+        FROM components JOIN {books} USING (part, place) GROUP BY vec_id, part, entry)
+    GROUP BY vec_id, part)"""
+
+_REFINED = f"""(
+    SELECT part, entry, place, coalesce((total - (total % n + n) % n) // n, c) AS c
+    FROM {{books}} LEFT JOIN (
+        SELECT part, best.entry AS entry, place, sum(x) AS total, count(*) AS n
+        FROM components JOIN {_ASSIGNED} USING (vec_id, part) GROUP BY ALL
+    ) USING (part, entry, place))"""
+
+VECTOR_CODES = f"""
+WITH kept AS (
+    SELECT *, row_number() OVER (ORDER BY vec_id) - 1 AS number, len(embedding) // 16 AS width
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+components AS (
+    SELECT vec_id, number, i // width AS part, i % width AS place,
+        floor(256 * embedding[i + 1]::DOUBLE)::BIGINT AS x
+    FROM (SELECT *, unnest(range(len(embedding))) AS i FROM kept)),
+seeds AS (SELECT part, number AS entry, place, x AS c FROM components WHERE number < 64),
+once AS {_REFINED.format(books="seeds")},
+twice AS {_REFINED.format(books="once")},
+coded AS (
+    SELECT vec_id, string_agg(printf('%02x', best.entry), '' ORDER BY part) AS code,
+        sum(best.error)::BIGINT AS error
+    FROM {_ASSIGNED.format(books="twice")} GROUP BY vec_id)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(c, ',' ORDER BY part, entry, place)) FROM twice) AS codebooks_sha256
+FROM coded JOIN kept USING (vec_id)
+"""
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS number, coalesce(lang, '') AS lang,
+        coalesce(source, '') AS source, translate(
+            coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+uses AS (
+    SELECT number, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs),
+vocabulary AS (
+    SELECT lang, term,
+        1 + 1000000000 * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT number) >= 3),
+shares AS (
+    SELECT lang, source, term, q, count(number) AS n_uses,
+        1 + 1000000000 * (n_uses + 1) // sum(n_uses + 1) OVER (PARTITION BY lang, source) AS p
+    FROM (SELECT DISTINCT lang, source FROM docs)
+    JOIN vocabulary USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY lang, source, term, q),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+valued AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0)::BIGINT AS value
+    FROM (SELECT DISTINCT lang, source FROM docs)
+    JOIN (SELECT DISTINCT lang, source AS item FROM docs) USING (lang)
+    LEFT JOIN sums USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // q)::BIGINT
+    FROM shares WHERE n_uses > 0 AND p > q)
+SELECT *,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM valued QUALIFY part = 'pair' OR rank <= 200
+"""
