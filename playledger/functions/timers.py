@@ -1,4 +1,4 @@
-"""Timers that fill up row by row and are emptied at a limit, in NumPy and without a loop per row."""
+"""Timers that fill up row by row and are emptied at a limit, without a loop over the rows."""
 
 from collections.abc import Iterator
 

@@ -32,7 +32,7 @@ CURRENT = BucketedTable(
 
 
 def _gains_and_losses(store: Store, offered: Load) -> DataFrame:
-    """The offers that their prompts accept, as ``n_changes`` of 1, and what they displace, as -1."""
+    """The offers that prompts accept, with ``n_changes`` of 1, and what they displace, with -1."""
     choice = F.struct(F.col("ts").alias("set_at"), "attempt_id", "player_id")
     held = ACCEPTED.matching(store, offered).select("prompt_id", choice.alias("held"))
     rivals = offered.rows.select("prompt_id", choice.alias("offer")).join(held, "prompt_id", "left")

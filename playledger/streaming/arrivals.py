@@ -75,7 +75,7 @@ class EventTime:
         """Microseconds on that scale as an ordinary time of either timestamp type."""
         if self.field.name == EVENT_TIME:
             micros = micros - _HEAD_START
-        return F.timestamp_micros(micros) if isinstance(like, TimestampType) else from_micros(micros)
+        return (F.timestamp_micros if isinstance(like, TimestampType) else from_micros)(micros)
 
 
 def _ahead(micros: Column) -> Column:

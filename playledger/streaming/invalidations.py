@@ -83,9 +83,9 @@ class LiveInvalidations(EventTimeJob):
             shaped(within(writes).dropna(subset="kind"), "write_id", taken)
         )
         # A write also goes to the group of the claims that were made in the minute before its own.
-        earlier = F.when(~is_claim, group(time - horizon))
+        groups = F.array_compact(F.array(group(time), F.when(~is_claim, group(time - horizon))))
         marks = both.dropDuplicatesWithinWatermark(["claim", "id"]).select(
-            F.explode(F.array_distinct(F.array_compact(F.array(group(time), earlier)))).alias("group"),
+            F.explode(F.array_distinct(groups)).alias("group"),
             event_time.derived(F.timestamp_micros(time + flag(is_claim) * horizon), EVENT_TIME),
             *("board_id", "claim", "id", "cells"),
         )

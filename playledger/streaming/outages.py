@@ -32,7 +32,7 @@ LAST_WAIT = timedelta(hours=1)
 ORIGINS = {GAME_EVENTS: "app_version", PASSWORD_ATTEMPTS: "channel", CONSOLE_LINES: None}
 
 
-def _first_and_last_per_interval(stream: DataFrame, keys: Sequence[str], interval: int) -> DataFrame:
+def _firsts_and_lasts(stream: DataFrame, keys: Sequence[str], interval: int) -> DataFrame:
     event_time = EventTime.of(stream)
     time = event_time.micros
     narrow = stream.select(*keys, (time - F.pmod(time, interval)).alias("_span"), time.alias("_at"))
@@ -68,7 +68,9 @@ def _silences(interval: int) -> Rule:
     return Rule({}, {"heard_at": 0, "n_alarms": 0}, outputs, advance, due)
 
 
-def stream_outages(stream: DataFrame, keys: Sequence[str], time: str, interval: timedelta) -> DataFrame:
+def stream_outages(
+    stream: DataFrame, keys: Sequence[str], time: str, interval: timedelta
+) -> DataFrame:
     """``keys, signal_at, signal, silent_since, n_alarms`` for a stream watermarked on ``time``.
 
     Each row starts its key's timer afresh. After every ``interval`` the timer gives an ``alarm``,
@@ -77,7 +79,7 @@ def stream_outages(stream: DataFrame, keys: Sequence[str], time: str, interval:
     event_time, step = EventTime.of(stream), interval // MICROSECOND
     if step < 1:
         raise ValueError("the interval must be positive")
-    silences = in_order(_first_and_last_per_interval(stream, keys, step), keys, [], _silences(step))
+    silences = in_order(_firsts_and_lasts(stream, keys, step), keys, [], _silences(step))
     since, n_due, until, number = map(F.col, ("_since", "_n_due", "_until", "_number"))
     numbers = F.sequence(F.col("_n_told") + 1, n_due + (until > 0).cast("long"))
     is_alarm, kind = number <= n_due, stream.schema[time].dataType

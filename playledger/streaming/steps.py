@@ -14,7 +14,9 @@ CUT = {"closed": 0}
 ACCRUAL = {"session_no": 0, "frozen": 0, "total_units": 0, "points": 0}
 
 
-def running(state: State, field: str, amounts: np.ndarray, reset: np.ndarray | int = 0) -> np.ndarray:
+def running(
+    state: State, field: str, amounts: np.ndarray, reset: np.ndarray | int = 0
+) -> np.ndarray:
     """The sum so far at each row, which starts afresh on a reset. The last is kept as ``field``."""
     sums = np.cumsum(np.append(state[field], amounts))
     last_reset = np.maximum.accumulate(reset * np.arange(1, len(sums)))

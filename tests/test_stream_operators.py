@@ -69,7 +69,8 @@ def finished(spark, tmp_path):
         inbox = write_backlog(tmp_path / "in", READINGS, rows, n_files)
         with settings.overridden(spark, ONE_FILE_PER_BATCH):
             streams = [READINGS.stream(spark, inbox)]
-        return StreamJob(streams, transform, str(tmp_path / "out"), "at", KEYS, timedelta()).finish()
+        job = StreamJob(streams, transform, str(tmp_path / "out"), "at", KEYS, delay=timedelta())
+        return job.finish()
 
     return run
 
@@ -161,7 +162,8 @@ def test_rows_of_any_type_pass_unchanged(spark, finished):
     ]
     rows = [reading(0), reading(0, 'quote " and \\ \x00 😀', meter=2)]
     job = finished(
-        lambda rows: stream_take_until(rows.selectExpr("*", *others), KEYS, ORDER, F.lit(None)), rows
+        lambda rows: stream_take_until(rows.selectExpr("*", *others), KEYS, ORDER, F.lit(None)),
+        rows,
     )
     given_rows = spark.createDataFrame(rows, READINGS.schema).selectExpr("*", *others)
     assert job.results().count() == 2 and job.results().exceptAll(given_rows).isEmpty()
