@@ -1,6 +1,7 @@
 """Running values whose next step depends on the last outcome, so that no sum can give them."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,14 +10,22 @@ from pyspark.sql import functions as F
 
 from playledger.functions.tiers import non_negative
 from playledger.operators.sequences import holds
+from playledger.plans.balances import balance_maps
 from playledger.plans.fold import CLOSES, ENTRY, Machine, fold, in_runs
+from playledger.plans.intervals import ENDLESS, IntervalMap, chained_maps
 from playledger.plans.skew import join_bounded
-from playledger.plans.tabulated import Rule, Runs, chained_slices, fold_totals, run_blocks, stepwise
+from playledger.plans.tabulated import Rule, Runs, fold_totals, run_blocks, stepwise
 from playledger.plans.timeline import COPIES, SLICE, Timeline
+from playledger.plans.timers import Timers, breakpoints
 
-# With more states than these, relaying one row by row is cheaper than tabulating all.
+# With more balances than these, a slice is summarised by intervals instead of one by one.
 _MAX_TABULATED_BALANCES = 1_024
-_MAX_TABULATED_TIMES = 100_000
+
+_TIMER_INPUTS = ("_added", "_limit", "_resets")
+
+
+def _ordinary_keys(timeline: Timeline) -> Timeline:
+    return Timeline(timeline.keys, timeline.order, timeline.light)
 
 
 def _tabulated_balance(changes: Timeline, start: int, balances: range) -> DataFrame:
@@ -36,17 +45,23 @@ def _tabulated_balance(changes: Timeline, start: int, balances: range) -> DataFr
     return fold_totals(changes, rule, F.lit(start))
 
 
-def _relayed_balance(changes: Timeline, start: int, low: int, high: int) -> DataFrame:
+def _wide_balance(changes: Timeline, start: int, low: int, high: int) -> DataFrame:
     def step(balance: int, change: int, tries: int) -> tuple[int, int]:
         wall = high if change > 0 else low
         applied = min((wall - balance) // change, tries) if change else tries
         return balance + change * applied, applied
 
-    machine = Machine(step, ["_change", "_tries"])
-    steps = fold(changes, machine, F.lit(start).cast("long"), keep=["_tries"])
-    return steps.groupBy(*changes.keys).agg(
-        F.max("final_state"), F.sum("outcome"), F.sum(F.col("_tries") - F.col("outcome"))
-    )
+    keys, inputs, tries = changes.keys, ["_change", "_tries"], F.col("_tries")
+    steps = fold(_ordinary_keys(changes), Machine(step, inputs), F.lit(start).cast("long"), inputs)
+    parts = steps.select(*keys, "final_state", "outcome", tries)
+    if changes.heavy is not None:
+        summarise = partial(balance_maps, limit=high - low)
+        slices = chained_maps(changes, inputs, summarise, F.lit(start - low))
+        parts = parts.union(slices.select(*keys, F.col("final_state") + low, "total", F.lit(0)))
+        n_idle = F.when(F.col("_change") == 0, tries)
+        parts = parts.union(changes.heavy.select(*keys, F.lit(None), n_idle, tries))
+    n_applied = F.sum("outcome")
+    return parts.groupBy(*keys).agg(F.max("final_state"), n_applied, F.sum(tries) - n_applied)
 
 
 def bounded_balance(
@@ -67,64 +82,20 @@ def bounded_balance(
     if high - low < _MAX_TABULATED_BALANCES:
         results = _tabulated_balance(changes, start, range(low, high + 1))
     else:
-        results = _relayed_balance(changes, start, low, high)
+        results = _wide_balance(changes, start, low, high)
     return results.toDF(*timeline.keys, "balance", "n_applied", "n_refused")
 
 
-class _Timers:
-    """Where the timers of some runs are emptied, found by binary search in a running sum.
+def _timers(runs: Runs, entries: np.ndarray) -> Timers:
+    return Timers(*map(runs.column, _TIMER_INPUTS), runs.bounds, entries)
 
-    A reset counts as an amount that fills the timer, so that it empties it without a trigger.
-    """
 
-    def __init__(self, runs: Runs, entries: np.ndarray) -> None:
-        limits, self._fires = runs.column("_limit"), ~runs.column("_resets")
-        amounts = np.where(self._fires, np.minimum(runs.column("_added"), limits), limits)
-        self._overshoot = runs.column("_added") - amounts
-        self._firsts, self._ends = runs.bounds[:-1], runs.bounds[1:, None]
-        self._owners = np.repeat(np.arange(len(entries)), np.diff(runs.bounds))
-        # The sum leaps between runs, so that no entry reaches back into the run before.
-        self._sums = amounts.cumsum() + self._owners * entries.max()
-        self._origins = (self._sums - amounts)[self._firsts, None] - entries
-        reach = np.maximum.accumulate(self._sums - limits)
-        self._first = np.searchsorted(reach, self._origins)
-        after = np.searchsorted(reach, self._sums)
-        self._next = np.where(after < self._ends[self._owners, 0], after, np.arange(len(after)))
-
-    def _leaps(self) -> Iterator[np.ndarray]:
-        """From each row, where the timer is emptied one, two, four... times later, or last."""
-        leap, further = None, self._next
-        while not np.array_equal(leap, further):
-            leap, further = further, further[further]
-            yield leap
-
-    def totals(self) -> tuple[np.ndarray, np.ndarray]:
-        """The residual and the number of triggers for each entry."""
-        ahead = (self._fires[self._next] & (self._next > np.arange(len(self._next)))).astype(int)
-        for last in self._leaps():
-            ahead += ahead[last]
-        is_emptied, first = self._first < self._ends, np.minimum(self._first, self._ends - 1)
-        emptied_at = np.where(is_emptied, self._sums[last[first]], self._origins)
-        return self._sums[self._ends - 1] - emptied_at, is_emptied * (self._fires + ahead)[first]
-
-    def trace(self) -> tuple[np.ndarray, np.ndarray]:
-        """With one entry per run: the total at which each row fired or 0, and its residual."""
-        emptied = np.zeros(len(self._sums), bool)
-        emptied[self._first[self._first < self._ends]] = True
-        for leap in self._leaps():
-            emptied[leap[emptied]] = True
-        marks = np.where(emptied, self._sums, self._origins[self._owners, 0])
-        since = np.maximum.accumulate(marks)
-        before = np.roll(since, 1)
-        before[self._firsts] = self._origins[:, 0]
-        return (emptied & self._fires) * (self._sums - before + self._overshoot), self._sums - since
-
-
-def _timer_rule(max_threshold: int) -> Rule:
-    def run(runs: Runs, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return _Timers(runs, entries).totals()
-
-    return Rule(run, ["_added", "_limit", "_resets"], ["n_triggers"], range(max_threshold))
+def _breakpoint_table(*inputs: np.ndarray) -> list[IntervalMap]:
+    """One piece for each row on which a timer can first be emptied, and one if it need not be."""
+    entries = breakpoints(*inputs)
+    timers = Timers(*inputs, np.array([0, len(inputs[0])]), entries[None])
+    [residuals], [n_triggers] = timers.totals()
+    return [IntervalMap(entries, residuals, n_triggers, np.where(timers.is_emptied[0], 1, ENDLESS))]
 
 
 def _timed(timeline: Timeline, amount: Column, threshold: Column, reset: Column) -> Timeline:
@@ -141,7 +112,7 @@ def _triggers(rows: DataFrame, run: list[str], order: list[str], keep: list[str]
             entries, closes = runs.column(ENTRY)[runs.bounds[:-1], None], runs.column(CLOSES)
             if unfinished is not None:
                 entries[0] = unfinished
-            fired, residuals = _Timers(runs, entries).trace()
+            fired, residuals = _timers(runs, entries).trace()
             unfinished = residuals[-1] if runs.goes_on else None
             yield from (
                 runs.rows.select(keep)
@@ -156,26 +127,10 @@ def _triggers(rows: DataFrame, run: list[str], order: list[str], keep: list[str]
     return sorted_rows.mapInArrow(walk, rows.select(*keep, *added).schema)
 
 
-def _relayed_timer(timed: Timeline, start: Column, keep: Sequence[str]) -> DataFrame:
-    def step(timer: int, added: int, limit: int, resets: bool) -> tuple[int, int]:
-        timer = 0 if resets else timer + added
-        return (0, timer) if timer >= limit else (timer, 0)
-
-    steps = fold(timed, Machine(step, ["_added", "_limit", "_resets"]), start, keep)
-    results = {"fired_with": F.nullif("outcome", F.lit(0)), "residual": F.col("final_state")}
-    named = steps.withColumns(results).select(*timed.keys, *keep, *results)
-    return named.dropna(how="all", subset=list(results))
-
-
-def _is_too_wide(timeline: Timeline, max_threshold: int) -> bool:
-    return timeline.heavy is not None and max_threshold > _MAX_TABULATED_TIMES
-
-
 def run_timer(
     timeline: Timeline,
     amount: Column,
     threshold: Column,
-    max_threshold: int,
     reset: Column,
     opening: Column | int = 0,
     keep: Sequence[str] = (),
@@ -183,18 +138,16 @@ def run_timer(
     """Accumulate ``amount`` per key and fire whenever the total reaches the row's ``threshold``.
 
     Firing discards the overshoot. A reset empties the timer after its amount was added, so
-    it never fires. Thresholds run from 1 to ``max_threshold``. Returns the keys and ``keep``
-    columns of the rows that fire, with the total ``fired_with``, and of each key's last row,
-    with the ``residual`` left in the timer.
+    it never fires. Thresholds are positive and of any size. Returns the keys and ``keep`` columns
+    of the rows that fire, with the total ``fired_with``, and of each key's last row, with the
+    ``residual`` left in the timer.
     """
     keys, order, start = list(timeline.keys), list(timeline.order), F.lit(opening).cast("long")
     timed = _timed(timeline, amount, threshold, reset)
-    if _is_too_wide(timed, max_threshold):
-        return _relayed_timer(timed, start, keep)
     light = _triggers(timed.light.withColumn(ENTRY, start), keys, order, [*keys, *keep])
     if timed.heavy is None:
         return light
-    slices = chained_slices(timed, _timer_rule(max_threshold), start)
+    slices = chained_maps(timed, _TIMER_INPUTS, _breakpoint_table, start).drop("total")
     entered = join_bounded(timed.heavy, slices, [*keys, SLICE], "left")
     heavy = _triggers(entered, [*keys, SLICE], order, [*keys, *keep, "final_state"])
     at_very_end = F.when(F.col("residual").isNotNull(), F.col("final_state"))
@@ -208,10 +161,10 @@ def threshold_triggers(
     """Per key, ``n_triggers`` and the final ``residual`` of `run_timer` with a fixed threshold."""
     if threshold < 1:
         raise ValueError("the threshold must be positive")
-    if _is_too_wide(timeline, threshold):
-        steps = run_timer(timeline, amount, F.lit(threshold), threshold, reset)
-        totals = F.count("fired_with").alias("n_triggers"), F.max("residual").alias("residual")
-        return steps.groupBy(*timeline.keys).agg(*totals)
-    timed = _timed(timeline, amount, F.lit(threshold), reset)
-    totals = fold_totals(timed, _timer_rule(threshold), F.lit(0))
-    return totals.select(*timeline.keys, "n_triggers", F.col("final_state").alias("residual"))
+    keys, timed = timeline.keys, _timed(timeline, amount, F.lit(threshold), reset)
+    rule = Rule(lambda *run: _timers(*run).totals(), _TIMER_INPUTS, ["total"], range(threshold))
+    totals = fold_totals(_ordinary_keys(timed), rule, F.lit(0))
+    if timed.heavy is not None:
+        slices = chained_maps(timed, _TIMER_INPUTS, _breakpoint_table, F.lit(0))
+        totals = totals.union(slices.groupBy(*keys).agg(F.max("final_state"), F.sum("total")))
+    return totals.select(*keys, "total", "final_state").toDF(*keys, "n_triggers", "residual")

@@ -2,8 +2,8 @@
 
 No window expresses such a fold, so Spark sorts the rows and streams them through a small
 step function in Arrow batches; memory use does not grow with the length of a key. The state can
-be anything, so it has to be relayed from one slice of a heavy key to the next. Where it is a
-small integer, `tabulated` folds all slices at once and without a call per row.
+be anything, so it has to be relayed from one slice of a heavy key to the next. Where it is an
+integer, `tabulated` and `intervals` fold all slices at once and without a call per row.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -95,7 +95,7 @@ def _tables(
     return in_runs(rows, run, order, [*run, *rule.inputs]).mapInArrow(tabulate, schema)
 
 
-def chained_slices(timeline: Timeline, rule: Rule, start: Column) -> DataFrame:
+def _chained_slices(timeline: Timeline, rule: Rule, start: Column) -> DataFrame:
     """Each heavy slice's `ENTRY` and totals, and on a key's last slice its ``final_state``."""
     keys, first = timeline.keys, rule.states.start
     entered = timeline.heavy.withColumn(ENTRY, start)
@@ -115,7 +115,7 @@ def fold_totals(timeline: Timeline, rule: Rule, start: Column) -> DataFrame:
     light = light.select(*keys, F.col("_exits")[0].alias("final_state"), *firsts)
     if timeline.heavy is None:
         return light
-    slices = chained_slices(timeline, rule, start)
+    slices = _chained_slices(timeline, rule, start)
     return light.union(slices.groupBy(*keys).agg(F.max("final_state"), *map(F.sum, rule.totals)))
 
 

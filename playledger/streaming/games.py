@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.tiers import GAME_SCHEME
-from playledger.functions.timers import Timers
 from playledger.games.events import (
     DROPS,
     EVENT_ORDER,
@@ -18,6 +17,7 @@ from playledger.games.events import (
     cleared_rows,
     is_type,
 )
+from playledger.plans.timers import Timers
 from playledger.sources.tables import GAME_EVENTS
 from playledger.streaming import steps
 from playledger.streaming.event_time import PATIENCE, EventTimeJob

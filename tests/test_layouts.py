@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from playledger.operators.folds import bounded_balance, run_timer, threshold_tri
 from playledger.plans import skew, tabulated
 from playledger.plans.timeline import SLICE, Timeline, lowest, previous, total, upcoming
 from tests.support.compare import assert_rows, records
+from tests.support.event_log import shuffling_of
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +48,7 @@ def test_scans_do_not_depend_on_the_layout(rows):
     assert_rows(cut, records(whole))
 
 
-@pytest.mark.parametrize("high", [9, 10**9], ids=["tabulated", "relayed"])
+@pytest.mark.parametrize("high", [9, 10**9], ids=["tabulated", "by intervals"])
 def test_folds_do_not_depend_on_the_layout(rows, high):
     whole, cut = (
         bounded_balance(timeline, F.col("step"), 4, -2, high)
@@ -94,7 +96,7 @@ def test_long_keys_fold_like_a_plain_loop(spark, monkeypatch, slice_rows, scale)
     assert {
         r[0]: r[1:] for r in bounded_balance(timeline, amount, 0, -scale, limit).collect()
     } == balances
-    steps = run_timer(timeline, amount, threshold, limit, resets, keep=["id"]).collect()
+    steps = run_timer(timeline, amount, threshold, resets, keep=["id"]).collect()
     assert {step.id: step.fired_with for step in steps if step.fired_with} == fired
     assert (
         sorted(
@@ -103,6 +105,30 @@ def test_long_keys_fold_like_a_plain_loop(spark, monkeypatch, slice_rows, scale)
     )
 
 
+def test_wide_folds_take_the_slices_of_a_heavy_key_side_by_side(spark, tmp_path):
+    dice, limit, results = Random(4), 10**9, []
+    amounts = [dice.randint(-limit // 3, limit // 3) for _ in range(6000)]
+    balance = n_applied = timer = n_triggers = 0
+    for amount in amounts:
+        if 0 <= balance + amount <= limit:
+            balance, n_applied = balance + amount, n_applied + 1
+        if (timer := timer + max(amount, 0)) >= limit:
+            timer, n_triggers = 0, n_triggers + 1
+    rows = spark.createDataFrame(pa.table({"key": [1] * 6000, "id": range(6000), "x": amounts}))
+    timeline = Timeline.of(rows, ["key"], ["id"], slice_rows=100)
+
+    def fold():
+        results.extend(bounded_balance(timeline, F.col("x"), 0, 0, limit).collect())
+        results.extend(threshold_triggers(timeline, F.col("x"), limit, F.lit(False)).collect())
+
+    with settings.overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        tasks = shuffling_of(spark, tmp_path / "log", fold)
+    assert results == [(1, balance, n_applied, 6000 - n_applied), (1, n_triggers, timer)]
+    n_slices = timeline.heavy.select(SLICE).distinct().count()
+    assert len({task.stage for task in tasks}) < 30 < n_slices
+    assert max(task.rows_read for task in tasks) < 2000
+
+
 def test_a_key_with_a_third_of_the_rows_and_one_timestamp_is_cut_evenly(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("key")
     log = spark.range(300_000).select(key, F.lit(0).alias("ts"), "id")
