@@ -4,7 +4,8 @@
 ``key``; repeated rows and cells outside the grid are ignored. ``claims`` has a row
 ``(id, key, shape, pos, lane, ...)`` for each request: a mask and its origin. Claims are judged
 independently of each other, repeated ones once, and a key without slots is an empty grid.
-A `Grid` may have any bounds.
+A `Grid` may have any bounds, but claims meet it as one bit per cell. For a long, sparse one, and
+for claims that list their cells, use `calendars`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from playledger.functions import bits
 from playledger.functions.grid import BOARD, Board, Grid, covered_cells
 from playledger.plans.skew import dealt_by, spread_join
+from playledger.plans.timeline import Timeline, total
+from playledger.sources.scratch import materialize
 
 # The sideways shifts offered to a request that does not fit, in order of preference.
 SHIFTS = (0, -1, 1, -2, 2)
@@ -193,14 +196,35 @@ def complete_groups(grids: DataFrame, slots: DataFrame, key: str, grid: Grid = B
     return full.select(*grids.columns, n_complete)
 
 
+def rank_index(slots: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
+    """``key, band, full, n_below`` for each band of positions that has a cell.
+
+    ``full`` is the set of the band's complete positions, and ``n_below`` counts those of all later
+    bands. One row thus tells how many complete positions lie below any position of its band.
+    """
+    band, place = grid.banded(F.col("pos"))
+    lanes = within(slots, grid).groupBy(key, band.alias("band"), "lane")
+    full = F.when(F.count("*") == grid.n_lanes, F.bit_and("members")).otherwise(0).alias("full")
+    bands = lanes.agg(F.bit_or(bits.only(place)).alias("members")).groupBy(key, "band").agg(full)
+    if grid.n_bands == 1:
+        return bands.withColumn("n_below", F.lit(0))
+    upwards, n_full = materialize(bands).withColumn("_height", -F.col("band")), F.bit_count("full")
+    counted = Timeline.of(upwards, [key], ["_height"], repeats="absent").scan(_n=total(n_full))
+    return counted.rows.select(*bands.columns, (F.col("_n") - n_full).alias("n_below"))
+
+
 def evict_and_compact(slots: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
-    """Remove complete positions and close those gaps; ``old_pos`` says where a cell was."""
-    full = grid.full_positions(F.col("lanes")).alias("_full")
-    cells, pos = within(slots, grid).distinct(), F.col("pos")
-    marked = join_contents(cells, pack_lanes(slots, key, grid).select(key, full), key)
-    survivors = marked.where(~grid.is_among(pos, F.col("_full")))
-    moves = {"pos": grid.compacted_pos(pos, F.col("_full")), "old_pos": pos}
-    return survivors.withColumns(moves).select(*slots.columns, "old_pos")
+    """Remove complete positions and close those gaps; ``old_pos`` says where a cell was.
+
+    A cell meets only its own row of the `rank_index`, however tall the grid is.
+    """
+    pos, index = F.col("pos"), rank_index(slots, key, grid).toDF(key, "_band", "_full", "_n_below")
+    band, place = grid.banded(pos)
+    cells = within(slots, grid).distinct().withColumn("_band", band)
+    marked, full = cells.join(index.hint("merge"), [key, "_band"]), F.col("_full")
+    new_pos = pos + F.col("_n_below") + F.bit_count(bits.shift_right(full, place))
+    moves = {"pos": new_pos.cast(slots.schema["pos"].dataType), "old_pos": pos}
+    return marked.where(~bits.has(full, place)).withColumns(moves).select(*slots.columns, "old_pos")
 
 
 def densify(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playledger.boards.claims import grant_claims
 from playledger.bookings import run_booking_calendars
 from playledger.functions.grid import Board, Grid, rotated
-from playledger.operators import slots
+from playledger.operators import calendars, slots
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Store
 from tests.support import brute_force
@@ -145,6 +145,14 @@ def test_claims_on_a_large_grid_match_brute_force(spark, calendar):
     assert answers(slots.next_blocker, "slack") == slacks
     assert answers(slots.answer_claims, "slack") == dict.fromkeys(shifts) | slacks
 
+    bounds, listed = calendars.Bounds.of(LARGE), slots.explode_matrix(claims)
+    listed = listed.withColumns({"pos": F.col("cell_pos"), "lane": F.col("cell_lane")})
+    runs = materialize(calendars.occupied_runs(occupied, bounds, ["board_id"]))
+    inputs = listed, "claim_id", runs, bounds, ["board_id"]
+    assert answers(calendars.check_claims, "ok") == {n: shift == 0 for n, shift in shifts.items()}
+    assert answers(calendars.first_fit, "lane_shift") == shifts
+    assert answers(calendars.next_blocker, "slack") == slacks
+
 
 def test_rows_of_a_large_grid_match_brute_force(spark, calendar):
     (cells, occupied), grids = calendar, spark.createDataFrame([(1,), (2,)], "board_id int")
@@ -162,6 +170,18 @@ def test_rows_of_a_large_grid_match_brute_force(spark, calendar):
     assert set(dense.where("occupied OR mark = 'X'").select("pos", "lane").collect()) == cells
 
 
+@pytest.mark.usefixtures("small_slices")
+def test_a_grid_of_two_billion_positions_is_compacted(spark):
+    dice, tall = Random(7), Grid(n_pos=2 * 10**9, n_lanes=2)
+    near = [dice.randrange(tall.n_pos - 130) for _ in range(60)]
+    cells = {(dice.choice(near) + dice.randrange(130), dice.randrange(2)) for _ in range(9000)}
+    full = [pos for pos, lane in cells if lane and (pos, 0) in cells]
+    occupied = spark.createDataFrame([(1, *cell) for cell in cells], "k int, pos int, lane int")
+    moved = slots.evict_and_compact(occupied, "k", tall).select("old_pos", "lane", "pos")
+    survivors = sorted(cells - {(pos, lane) for pos in full for lane in (0, 1)})
+    assert sorted(moved.collect()) == [(p, n, p + sum(f > p for f in full)) for p, n in survivors]
+
+
 def test_a_booking_job_publishes_answers_availability_and_compacted_days(spark, occupied, tmp_path):
     requests = spark.createDataFrame([CLAIMS[0], CLAIMS[0], CLAIMS[1], CLAIMS[6]], CLAIM_SCHEMA)
     run_booking_calendars(occupied, requests.limit(1), "board_id", SMALL, str(tmp_path))
