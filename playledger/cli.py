@@ -11,11 +11,11 @@ from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
-from playledger import bookings, settings, stock
+from playledger import bookings, reservations, settings, stock
 from playledger.boards import advice, cavities, cells, claims, moves, rebuild, review, settle
 from playledger.boards import reports as board_reports
+from playledger.console import archive, transcripts
 from playledger.console import reports as console_reports
-from playledger.console import transcripts
 from playledger.games import incremental, inputs, scoring, views
 from playledger.games import reports as game_reports
 from playledger.models import abandonment, anomalies, bots, difficulty, next_event, styles, topout
@@ -40,6 +40,7 @@ JOBS = {
     "echo": transcripts.run_echo,
     "import-lines": transcripts.run_line_import,
     "export-lines": transcripts.run_line_export,
+    "archive-lines": archive.run_archive,
     "password-setup": prompts.run_password_setup,
     "split-attempts": prompts.run_policy_split,
     "merge-passwords": current.run_password_merge,
@@ -55,6 +56,7 @@ JOBS = {
     "advise-moves": advice.run_move_advice,
     "review-moves": review.run_move_review,
     "book-calendars": bookings.run_bookings,
+    "reserve-cells": reservations.run_reservations,
     "train-bots": bots.run_bot_training,
     "train-abandonment": abandonment.run_abandonment_training,
     "train-topout": topout.run_topout_training,
@@ -68,6 +70,8 @@ REPORTS = (
     console_reports.lines_until_sentinel,
     console_reports.session_summary,
     console_reports.frequent_lines,
+    archive.archived_session,
+    archive.archive_mismatches,
     password_reports.attempt_verdicts,
     password_reports.violations_by_channel,
     password_reports.first_passwords,
@@ -122,6 +126,7 @@ REPORTS = (
     late_arrival_profile,
     stock.stock_balance,
     bookings.supplier_calendars,
+    reservations.order_reservations,
 )
 
 LIVE_JOBS = {

@@ -70,3 +70,22 @@ SELECT session_id,
 FROM lines
 GROUP BY session_id
 """
+
+ARCHIVE_INDEX = r"""
+WITH judged AS (
+    SELECT DISTINCT ts::DATE AS archive_day, session_id, ts, line_id,
+           if(regexp_matches(line_text, '[\r\n]'), NULL, line_text || chr(10)) AS content
+    FROM console_lines
+),
+entries AS (
+    SELECT archive_day, session_id, count(content) AS n_lines, count(*) - n_lines AS n_set_aside,
+           coalesce(string_agg(content, '' ORDER BY ts, line_id), '') AS whole
+    FROM judged
+    GROUP BY archive_day, session_id
+)
+SELECT archive_day, session_id, n_lines, n_set_aside, strlen(whole) AS n_bytes,
+       (sum(n_lines) OVER so_far - n_lines)::BIGINT AS first_line,
+       (sum(n_bytes) OVER so_far - n_bytes)::BIGINT AS first_byte, sha256(whole) AS digest
+FROM entries
+WINDOW so_far AS (PARTITION BY archive_day ORDER BY session_id)
+"""

@@ -25,7 +25,7 @@ def literally(path: str) -> str:
 
 def _resolve(spark: SparkSession, path: str):
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+    return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -94,6 +94,19 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise OSError(f"could not publish {name} in {folder}")
 
 
+def clear_text(spark: SparkSession, path: str) -> None:
+    """Rewrite a file so that it holds nothing."""
+    system, resolved = _resolve(spark, path)
+    system.create(resolved, True).close()
+
+
+def begins_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether a file of any size begins with some bytes."""
+    system, resolved = _resolve(spark, path)
+    with closing(system.open(resolved)) as stream:
+        return bytes(stream.readNBytes(len(prefix))) == prefix
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, resolved = _resolve(spark, path)

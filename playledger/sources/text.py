@@ -6,19 +6,17 @@ byte order mark. A file that is invalid anywhere gives no lines at all.
 
 import re
 from codecs import BOM_UTF8
-from collections.abc import Iterator, Sequence
-from itertools import zip_longest
-from shutil import copyfileobj
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.constants import empty_table
-from playledger.plans.timeline import Timeline, total
+from playledger.plans.skew import broadcast_if_few
 from playledger.sources import filesystem
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Store, Version
@@ -28,6 +26,12 @@ MAX_WHOLE_FILE_BYTES = 64 * 2**20
 _TERMINATOR = r"\r\n|\r|\n"
 _INVALID = "invalid_utf8"
 
+# The part of ``monotonically_increasing_id`` that counts the rows of a task.
+_ROW_IN_TASK = 2**33 - 1
+
+# The parts that `write_lines` makes bear the name of their version.
+_OWN_PARTS = f"part-{'[0-9]' * 8}_run_*.txt"
+
 # The file names that Hadoop would decompress, those that Spark skips, and what a URI may hold.
 _COMPRESSED_NAMES = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _HIDDEN_NAMES = "{[._]*,[^._]*._COPYING_}"
@@ -73,116 +77,128 @@ def _hidden(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_id": ids})).withColumn("reason", F.lit("hidden"))
 
 
-def _has_byte_order_mark(uris: pa.Array) -> pa.Array:
-    def begins_with_mark(uri: str) -> bool:
-        store, path = FileSystem.from_uri(quote(uri, f"%{_URI_MARKS}"))
-        with store.open_input_file(path) as file:
-            return file.read(len(BOM_UTF8)) == BOM_UTF8
+def read_folder(
+    spark: SparkSession,
+    folder: str,
+    until: str | None = None,
+    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
+) -> Text:
+    """`read_files` for one folder, of which every file is either read or reported.
 
-    return pa.array(map(begins_with_mark, uris.to_pylist()), pa.bool_())
+    A file is ``hidden`` if it, or a folder reported in its place, begins with a dot or an
+    underscore.
+    """
+    lines, unreadable = read_files(spark, [folder], until, max_whole_bytes)
+    return Text(lines, unreadable.union(_hidden(spark, folder)))
 
 
-def read_folder(
+def read_files(
     spark: SparkSession,
-    folder: str,
+    paths: Sequence[str],
     until: str | None = None,
     max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
 ) -> Text:
-    """`read_lines` for the files below a folder, with their URIs as ``file_id``.
+    """`read_lines` for the files at or below some paths, with their URIs as ``file_id``.
 
-    Small files are read whole. Larger ones, of any size, are read in parallel splits. Whatever
-    its size, a file is either read or reported: as ``compressed`` if its name says so, and as
-    ``hidden`` if it, or a folder reported in its place, begins with a dot or an underscore.
+    Small files are read whole, and larger ones in parallel splits, with the same result. Neither
+    are stored or shuffled. A file is reported as ``compressed`` if its name says so.
     """
-    uri, size = F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_size")
+    if not paths:
+        return read_lines(empty_table(spark, "file_id string, body binary"))
+    uri = F.col("_metadata.file_path").alias("file_id")
+    patterns = [filesystem.literally(path) for path in paths]
     is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED_NAMES)
-    is_small, is_large = is_plain & (size <= max_whole_bytes), is_plain & (size > max_whole_bytes)
-    pattern = filesystem.literally(folder)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
-    skipped = files.where(~is_plain).select(uri, F.lit("compressed")).union(_hidden(spark, folder))
-    small_files = files.where(is_small).select(uri, F.col("content").alias("body"))
+    # Spark's line reader finds no line at all in a file that is just a byte order mark.
+    is_large = is_plain & (F.col("_metadata.file_size") > max(max_whole_bytes, len(BOM_UTF8)))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(patterns)
+    small_files = files.where(is_plain & ~is_large).select(uri, F.col("content").alias("body"))
     lines, unreadable = read_lines(small_files, until)
-    large_files = files.where(is_large).select(uri)
-    if large_files.isEmpty():
-        return Text(lines, unreadable.union(skipped))
-
-    # Spark's line reader drops a byte order mark, so it is put back where there was one.
-    has_mark = F.arrow_udf(_has_byte_order_mark, "boolean")
-    marked = large_files.withColumn("marked", has_mark("file_id"))
-    in_splits = spark.read.text(pattern, recursiveFileLookup=True).where(is_large)
-    split = _numbered(in_splits, materialize(marked), until)
-    return Text(lines.union(split.lines), unreadable.union(split.unreadable).union(skipped))
-
-
-def _numbered(lines: DataFrame, marked: DataFrame, until: str | None) -> Text:
-    """Number the lines of a text source by their split and their place in it."""
-    placed = lines.select(
-        F.col("_metadata.file_path").alias("file_id"),
+    unreadable = unreadable.union(files.where(~is_plain).select(uri, F.lit("compressed")))
+    if not len(large_files := files.where(is_large).select(uri).toArrow()):
+        return Text(lines, unreadable)
+
+    in_splits = _with_fixed_splits(spark).read.text(patterns, recursiveFileLookup=True)
+    placed = in_splits.where(is_large).select(
+        uri,
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
+        F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK).alias("place"),
         F.col("value").alias("line_text"),
     )
-    placed, text = materialize(placed), F.col("line_text")
-    invalid = placed.where(~F.is_valid_utf8(text)).select("file_id").distinct()
-    lost_mark = (F.col("n_read") == 1) & F.col("marked")
-    numbered = (
-        Timeline.of(placed, ["file_id"], ["split", "place"], repeats="absent")
-        .attach(invalid, "left_anti")
-        .attach(marked)
-        .scan(n_read=total(F.lit(1)))
-        .with_columns(line_text=F.concat_ws("", F.when(lost_mark, BOM_UTF8.decode()), text))
+    large = _numbered(_with_byte_order_marks(placed, large_files), until)
+    return Text(lines.union(large.lines), unreadable.union(large.unreadable))
+
+
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session that cuts files alike in every scan, and gives each task one split."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
+def _with_byte_order_marks(placed: DataFrame, files: pa.Table) -> DataFrame:
+    """Put back the marks that Spark's line reader drops, by reading three bytes of each file."""
+    spark, paths = placed.sparkSession, map(unquote, files["file_id"].to_pylist())
+    with ThreadPoolExecutor() as pool:
+        found = pool.map(lambda path: filesystem.begins_with(spark, path, BOM_UTF8), paths)
+        marked = files.filter(list(found))
+    if not len(marked):
+        return placed
+    marks = spark.createDataFrame(marked).withColumn("mark", F.lit(BOM_UTF8.decode()))
+    mark = F.when((F.col("split") == 0) & (F.col("place") == 0), F.col("mark"))
+    joined = placed.join(broadcast_if_few(marks, len(marked)), "file_id", "left")
+    return joined.withColumn("line_text", F.concat_ws("", mark, "line_text"))
+
+
+def _numbered(placed: DataFrame, until: str | None) -> Text:
+    """Number lines in two scans, of which the first keeps one row of counts per split."""
+    text, place, n_lines, n_before = map(F.col, ("line_text", "place", "n_lines", "n_before"))
+    in_file = Window.partitionBy("file_id")
+    splits = materialize(
+        placed.groupBy("file_id", "split")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.min(F.when(text == F.lit(until), place)).alias("end"),
+            F.bool_and(F.is_valid_utf8(text)).alias("is_valid"),
+        )
+        .withColumn("n_before", F.sum(n_lines).over(in_file.orderBy("split")) - n_lines)
+        .withColumn("end", F.min(n_before + F.col("end")).over(in_file))
+        .withColumn("is_valid", F.bool_and("is_valid").over(in_file))
     )
-    if until is not None:
-        numbered = numbered.scan(n_ends=total(text == until)).where(F.col("n_ends") == 0)
+    lines = placed.join(broadcast_if_few(splits.where("is_valid")), ["file_id", "split"])
+    wanted = lines.where(F.col("end").isNull() | (n_before + place < F.col("end")))
+    invalid = splits.where(~F.col("is_valid")).select("file_id").distinct()
     return Text(
-        numbered.rows.select("file_id", (F.col("n_read") - 1).alias("line_no"), "line_text"),
+        wanted.select("file_id", (n_before + place).alias("line_no"), "line_text"),
         invalid.withColumn("reason", F.lit(_INVALID)),
     )
 
 
-def _mirror(spark: SparkSession, source: str, target: str) -> None:
-    """Give the numbered parts in ``target`` the content of those in ``source``, in tasks.
-
-    Parts are rewritten under fixed names, and surplus ones are left empty; none is removed.
-    """
-    filesystem.make_folder(spark, target)
-    sources, earlier = (
-        filesystem.matching_names(spark, filesystem.join(filesystem.literally(folder), names))
-        for folder, names in ((source, "part-*"), (target, f"part-{'[0-9]' * 6}.txt"))
-    )
-    numbered = {f"part-{number:06d}.txt" for number in range(len(sources))}
-    copies = list(zip_longest(sorted({*earlier, *numbered}), sources))
-    folders = [filesystem.qualified(spark, folder) for folder in (source, target)]
-
-    def rewrite(name: str, original: str | None) -> None:
-        (store, source_root), (_, target_root) = map(FileSystem.from_uri, folders)
-        with store.open_output_stream(filesystem.join(target_root, name)) as part:
-            if original:
-                with store.open_input_stream(filesystem.join(source_root, original)) as text:
-                    copyfileobj(text, part)
-
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                rewrite(*copies[number])
-            yield batch
-
-    tasks = spark.range(len(copies))
-    tasks.mapInArrow(copy, tasks.schema).count()
+def why_not_a_line(text: Column) -> Column:
+    """``null``, ``line_break`` or ``invalid_utf8``; null for a text that reads back unchanged."""
+    reason = F.when(text.isNull(), "null").when(text.rlike(r"[\r\n]"), "line_break")
+    return reason.when(~F.is_valid_utf8(text), _INVALID)
 
 
 def write_lines(rows: DataFrame, column: str, output: str, ids: Sequence[str] = ()) -> Version:
     """Write a string column to ``<output>/lines``, a folder of text files with LF line ends.
 
-    Values that are null or hold a line break cannot be one line. They go, with their ``ids``,
-    to the table ``set_aside``. A rerun replaces the folder's content. Readers that must never see
-    a rerun half done take the ``lines`` of the published version instead.
+    Values that cannot be one line go, with their ``ids``, to the table ``set_aside``. The text is
+    written once, and appears through Spark's commit protocol. A rerun replaces the folder's
+    content: once its own parts are there, it leaves those of earlier runs empty. No file is
+    removed, and files that this function did not write are not touched.
     """
-    text = F.col(column)
-    reason = F.when(text.isNull(), "null").when(text.rlike(r"[\r\n]"), "line_break")
-    judged = rows.select(*ids, column, reason.alias("reason"))
-    with Store(rows.sparkSession, output).publish() as version:
-        judged.where(F.col("reason").isNull()).select(column).write.text(version.path("lines"))
+    spark, folder = rows.sparkSession, filesystem.join(output, "lines")
+    judged = rows.select(*ids, column, why_not_a_line(F.col(column)).alias("reason"))
+    with Store(spark, output).publish() as version:
         version.write("set_aside", judged.where(F.col("reason").isNotNull()))
-        _mirror(rows.sparkSession, version.path("lines"), filesystem.join(output, "lines"))
+        writer = judged.where(F.col("reason").isNull()).select(column).write.mode("append")
+        writer.option("mapreduce.output.basename", f"part-{version.name}").text(folder)
+        parts = filesystem.join(filesystem.literally(folder), _OWN_PARTS)
+        for name in filesystem.matching_names(spark, parts):
+            if version.name not in name:
+                filesystem.clear_text(spark, filesystem.join(folder, name))
     return version

@@ -1,4 +1,5 @@
 import os
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -70,6 +71,15 @@ def small_slices(spark):
         yield
 
 
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """``tmp_path`` under a URI that only Hadoop's client can open."""
+    name = f"mount{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{name}.link./data"
+    spark.sparkContext._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{name}/data"
+
+
 @pytest.fixture
 def stopped_before_publishing(monkeypatch):
     """A ``with`` block in which a job writes its tables and is then cut off."""

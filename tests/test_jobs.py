@@ -1,7 +1,6 @@
 """What the batch jobs write besides their main result, and how they stop and rerun."""
 
 from datetime import date, datetime, timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -49,7 +48,7 @@ def test_exported_lines_are_plain_bytes_and_the_rest_is_set_aside(
     texts = {row["line_id"]: row["line_text"] for row in odd_rows[t.CONSOLE_LINES]}
     aside = {i for i, text in texts.items() if text is None or {"\r", "\n"} & set(text)}
 
-    content = b"".join(path.read_bytes() for path in Path(version.path("lines")).glob("part-*"))
+    content = b"".join(path.read_bytes() for path in (tmp_path / "lines").glob("part-*"))
     kept = [text.encode() for line_id, text in texts.items() if line_id not in aside]
     assert sorted(content.split(b"\n")) == sorted([*kept, b""])
     assert {row["line_id"] for row in records(version.read("set_aside"))} == aside

@@ -2,13 +2,13 @@
 
 import pytest
 
-from playledger import bookings, settings, stock
+from playledger import bookings, reservations, settings, stock
 from playledger.boards import advice, cavities, cells, claims, moves, rebuild, review, settle
 from playledger.boards import reports as board_reports
 from playledger.boards import sql as board_sql
+from playledger.console import archive, transcripts
 from playledger.console import reports as console_reports
 from playledger.console import sql as console_sql
-from playledger.console import transcripts
 from playledger.games import incremental, inputs, scoring, views
 from playledger.games import reports as game_reports
 from playledger.games import sql as game_sql
@@ -27,6 +27,7 @@ SQL = {
     transcripts.file_transcripts: console_sql.FILE_TRANSCRIPTS,
     transcripts.file_lines: console_sql.FILE_LINES,
     transcripts.exported_line_counts: console_sql.EXPORTED_LINE_COUNTS,
+    archive.archive_index: console_sql.ARCHIVE_INDEX,
     transcripts.rendered_turns: console_sql.RENDERED_TURNS,
     console_reports.lines_until_sentinel: console_sql.LINES_UNTIL_SENTINEL,
     console_reports.session_summary: console_sql.SESSION_SUMMARY,
@@ -81,6 +82,7 @@ SQL = {
     moves.best_drop_lane: board_sql.BEST_DROP_LANE,
     moves.rotation_kicks: board_sql.ROTATION_KICKS,
     bookings.supplier_calendars: bookings.SUPPLIER_CALENDARS,
+    reservations.order_reservations: reservations.ORDER_RESERVATIONS,
     lateness.late_arrival_profile: live_sql.LATE_ARRIVAL_PROFILE,
 }
 

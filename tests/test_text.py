@@ -9,6 +9,7 @@ from playledger import settings
 from playledger.sources.tables import CONSOLE_FILES
 from playledger.sources.text import read_folder, write_lines
 from tests.support.compare import assert_rows
+from tests.support.event_log import shuffling_of
 
 
 def expected_lines(body, until):
@@ -28,6 +29,7 @@ def test_files_of_any_size(spark, odd_rows, tmp_path, until, max_whole_bytes):
     long = "".join(f"줄 {n}" + dice.choice(["\n", "\r\n", "\r", "\n\n"]) for n in range(300))
     bodies = [file["body"] for file in odd_rows[CONSOLE_FILES] if file["body"] is not None]
     # The last one is deliberately corrupted for the test.
+    bodies += ["\ufeff".encode(), "\ufeff!quit\na\n!quit\nb".encode()]
     bodies += [f"\ufeff{long}!quit\n{long}".encode(), long.encode() + b"\xff"]
     expected = {}
     for number, body in enumerate(bodies):
@@ -72,10 +74,37 @@ def test_every_file_is_read_or_reported(spark, tmp_path, max_whole_bytes):
     }
 
 
+def test_a_large_file_is_numbered_without_storing_or_shuffling_its_text(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "numbers.txt").write_text("".join(f"{n}\n" for n in range(50_000)))
+
+    def read():
+        with settings.overridden(spark, {"spark.sql.files.maxPartitionBytes": 30_000}):
+            lines, _ = read_folder(spark, str(tmp_path / "in"), max_whole_bytes=0)
+        assert lines.where("line_no = bigint(line_text)").count() == 50_000
+        stored = [path for path in lines.inputFiles() if path.endswith(".parquet")]
+        assert spark.read.parquet(*stored).count() == 10
+
+    assert sum(task.rows_written for task in shuffling_of(spark, tmp_path / "log", read)) < 100
+
+
 def test_a_rerun_replaces_the_exported_lines_for_a_plain_reader(spark, tmp_path):
     for n_rows, n_parts in ((400, 5), (3, 2), (0, 1)):
         rows = spark.range(n_rows, numPartitions=n_parts).selectExpr(f"'{n_parts}-' || id AS text")
         write_lines(rows, "text", str(tmp_path))
-        written = b"".join(path.read_bytes() for path in (tmp_path / "lines").iterdir())
+        written = b"".join(path.read_bytes() for path in (tmp_path / "lines").glob("[!.]*"))
         assert sorted(written.decode().splitlines()) == sorted(row.text for row in rows.collect())
         assert spark.read.text(str(tmp_path / "lines")).count() == n_rows
+
+
+def test_text_is_written_and_read_on_a_store_that_only_spark_can_open(spark, tmp_path, mounted):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "part-00000-of-another-job.txt").write_text("theirs\n")
+    texts = ["\ufeffmarked", "", "가 나"]
+    for column in ("'stale'", "text"):
+        rows = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
+        write_lines(rows.selectExpr(f"{column} AS text"), "text", mounted)
+    for max_whole_bytes in (0, 10**6):
+        lines, _ = read_folder(spark, f"{mounted}/lines", max_whole_bytes=max_whole_bytes)
+        found = lines.select("line_no", "line_text").collect()
+        assert sorted(found) == sorted([*enumerate(texts), (0, "theirs")])
