@@ -40,6 +40,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(resolved).toUri().toASCIIString()
 
 
+def direct_uri(spark: SparkSession, folder: str) -> str:
+    """Create a folder, and name it for clients other than Hadoop's, such as Arrow's in a task.
+
+    Mount points are resolved, and Hadoop's schemes for S3 become the usual one.
+    """
+    system, resolved = _resolve(spark, folder)
+    system.mkdirs(resolved)
+    return re.sub("^s3[an]:", "s3:", system.resolvePath(resolved).toUri().toASCIIString())
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, of all files below a folder, or of all that a glob matches."""
     system, resolved = _resolve(spark, path)
