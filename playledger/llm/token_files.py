@@ -119,7 +119,8 @@ def write_tokens(
 ) -> DataFrame:
     """Write each text's ids, followed by ``end_id``, as a new corpus; returns its manifest.
 
-    ``folder`` is on a store that both Spark and Arrow can reach, and must not hold a corpus yet.
+    ``folder`` is named as for Spark, also by a mount point or ``s3a://``. Tasks write to the store
+    behind it through Arrow. It must not hold a corpus yet.
     A shard ends with its task, or with the document that brings it to ``shard_ids`` ids.
 
     Every row is written, repeated ones too. Null ids come first, and rows that share an id are
@@ -128,8 +129,7 @@ def write_tokens(
     """
     spark = docs.sparkSession
     tokenize, fields = tokenizing(spark, tokenizer_path, end_id), arrow_schema(_SHARDS)
-    filesystem.make_folder(spark, folder)
-    uri = filesystem.qualified(spark, folder)
+    uri = filesystem.direct_uri(spark, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, (store, root) = TaskContext.get().partitionId(), FileSystem.from_uri(uri)
@@ -147,7 +147,7 @@ def write_tokens(
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids`` of a corpus; ``start`` counts all ids before a document."""
-    uri, fields = filesystem.qualified(spark, folder), arrow_schema(_DOCUMENTS)
+    uri, fields = filesystem.direct_uri(spark, folder), arrow_schema(_DOCUMENTS)
 
     def documents(shard: Shard, origin: int) -> Iterator[pa.RecordBatch]:
         for step in stretches(shard.lengths, _STEP_IDS):

@@ -95,6 +95,12 @@ def test_odd_rows_come_back_in_order(spark, dice, vocabulary, ids_of, tmp_path):
     )
 
 
+def test_a_corpus_may_lie_behind_a_mount_point(spark, vocabulary, ids_of, mounted):
+    write_tokens(table(spark, [(1, "Some words.")]), f"{mounted}/corpus", vocabulary, end_id=2)
+    [stored] = read_tokens(spark, f"{mounted}/corpus").collect()
+    assert np.frombuffer(stored.ids, ID).tolist() == [*ids_of("Some words."), 2]
+
+
 def test_an_empty_corpus(spark, vocabulary, tmp_path):
     assert write_tokens(table(spark, []), str(tmp_path), vocabulary, end_id=2).isEmpty()
     assert read_tokens(spark, str(tmp_path)).isEmpty()
