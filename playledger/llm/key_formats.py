@@ -7,6 +7,8 @@ PROTOCOL.key and RFC 7515 (JWS). Public keys and certificates are no secrets and
 import base64
 import json
 import re
+from collections.abc import Iterator
+from itertools import islice
 
 # The ASN.1 tag of a sequence, and the bit of a tag that says its value holds further values.
 _SEQUENCE, _CONSTRUCTED = 0x30, 0x20
@@ -20,6 +22,9 @@ _VERSIONED_KEYS = {
 }
 _VERSIONS = ((0x02, b"\x00"), (0x02, b"\x01"))
 
+# No layout has more, so a sequence with one field beyond these matches none.
+_FIELDS_OF_AN_RSA_KEY = 10
+
 # The object identifiers below which PKCS #5 and PKCS #12 name their encryption schemes.
 _ENCRYPTION_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
@@ -41,8 +46,6 @@ _SIGNATURE_BYTES = {
     **{f"{rsa}{bits}": range(128, 2049) for rsa in ("RS", "PS") for bits in (256, 384, 512)},
 }
 
-_MAX_NESTING = 16
-
 
 def from_base64(text: str) -> bytes:
     """Decode either alphabet of base64, with or without padding; a spare character is ignored."""
@@ -61,31 +64,35 @@ def _der_value(data: memoryview) -> tuple[int, memoryview, memoryview]:
     return tag, data[head : head + length], data[head + length :]
 
 
-def _der_fields(data: memoryview, nesting: int = 0) -> list[tuple[int, memoryview]]:
-    """The values that fill ``data`` exactly; the same must hold inside each of them."""
-    if nesting > _MAX_NESTING:
-        raise ValueError("values are nested deeper than in any key")
-    fields = []
+def _der_fields(data: memoryview) -> Iterator[tuple[int, memoryview]]:
+    """The tags and contents of the values that fill ``data``, which they must do exactly."""
     while data:
         tag, content, data = _der_value(data)
-        if tag & _CONSTRUCTED:
-            _der_fields(content, nesting + 1)
-        fields.append((tag, content))
-    return fields
+        yield tag, content
+
+
+def _der_kind(content: memoryview) -> str:
+    """The kind of key whose fields are those of a sequence."""
+    fields = _der_fields(content)
+    first, *others = islice(fields, _FIELDS_OF_AN_RSA_KEY + 1)
+    tags = bytes(tag for tag, _ in others)
+    for kind, layout in _VERSIONED_KEYS.items():
+        if first in _VERSIONS and re.fullmatch(layout, tags):
+            return kind
+    if first[0] == _SEQUENCE and tags == b"\x04":
+        if bytes(_der_value(first[1])[1]).startswith(_ENCRYPTION_SCHEMES):
+            return "encrypted_key"
+    raise ValueError("not the layout of a private key")
 
 
 def _der_key(data: memoryview) -> tuple[str, memoryview]:
     tag, content, rest = _der_value(data)
-    if tag == _SEQUENCE:
-        first, *others = _der_fields(content)
-        tags = bytes(tag for tag, _ in others)
-        for kind, layout in _VERSIONED_KEYS.items():
-            if first in _VERSIONS and re.fullmatch(layout, tags):
-                return kind, rest
-        if first[0] == _SEQUENCE and tags == b"\x04":
-            if bytes(_der_value(first[1])[1]).startswith(_ENCRYPTION_SCHEMES):
-                return "encrypted_key", rest
-    raise ValueError("not the layout of a private key")
+    if tag != _SEQUENCE:
+        raise ValueError("a private key is a sequence")
+    kind, unchecked = _der_kind(content), [content]
+    while unchecked:
+        unchecked += [inner for tag, inner in _der_fields(unchecked.pop()) if tag & _CONSTRUCTED]
+    return kind, rest
 
 
 def _after_strings(data: memoryview, n_strings: int) -> memoryview:
@@ -104,9 +111,9 @@ def _openssh_key(data: memoryview) -> tuple[str, memoryview]:
     return "openssh_key", _after_strings(data[4:], int.from_bytes(data[:4]) + 1)
 
 
-def private_key(data: bytes) -> tuple[str, int] | None:
+def private_key(data: bytes | memoryview) -> tuple[str, int] | None:
     """The kind and length of the private key with which ``data`` begins, if it does."""
-    parse = _openssh_key if data.startswith(_OPENSSH_MAGIC) else _der_key
+    parse = _openssh_key if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC else _der_key
     try:
         kind, rest = parse(memoryview(data))
     except ValueError:

@@ -42,9 +42,6 @@ _HEX_RUN = re.compile(rf"[0-9A-Fa-f]{{32,}}(?:{_BREAK}[0-9A-Fa-f]+)*")
 _LINE_OF_RUN = re.compile(rf"(?:{_BREAK})?([^\s\\]+)")
 _TOKEN = re.compile(r"(?<![\w-])(?=([\w-]{16,}+)\.[\w-]*+\.([\w-]{43,}))", re.ASCII)
 
-# Enough digits to see how a key opens, and several times those of the largest RSA key in use.
-_OPENING_DIGITS, _MAX_KEY_DIGITS = 32, 2**16
-
 # Every finding holds one of these, and a finite automaton rules out most texts at once.
 _ANY_SIGN = rf"{_NAME}|AKIA|{_HEX.pattern}|[\w+/-]{{24}}"
 
@@ -74,11 +71,18 @@ class _Run:
         self._lines = list(_LINE_OF_RUN.finditer(match.string, *match.span()))
         self._firsts = list(accumulate((len(line[1]) for line in self._lines[:-1]), initial=0))
         self._digits = "".join(line[1] for line in self._lines)
-        self._span, self._is_hex = match.span(), is_hex
-
-    def _decoded(self, first: int, n_digits: int) -> bytes:
-        digits = self._digits[first : first + n_digits]
-        return bytes.fromhex(digits[: len(digits) & ~1]) if self._is_hex else from_base64(digits)
+        self._span, self._is_hex, self._by_phase = match.span(), is_hex, {}
+
+    def _decoded(self, first: int) -> memoryview:
+        """All bytes from a digit on. The run is decoded once for each way of grouping digits."""
+        n_digits, n_bytes = (2, 1) if self._is_hex else (4, 3)
+        n_groups, phase = divmod(first, n_digits)
+        if phase not in self._by_phase:
+            digits = self._digits[phase:]
+            pairs = digits[: len(digits) & ~1]
+            data = bytes.fromhex(pairs) if self._is_hex else from_base64(digits)
+            self._by_phase[phase] = memoryview(data)
+        return self._by_phase[phase][n_groups * n_bytes :]
 
     def _place_after(self, n_digits: int) -> int:
         number = bisect_left(self._firsts, n_digits) - 1
@@ -87,13 +91,11 @@ class _Run:
     def confirmed(self) -> Iterator[Secret]:
         """The private keys that begin on any line, and the whole run if it encodes a secret."""
         for line, first in zip(self._lines, self._firsts):
-            if not KEY_OPENING.match(self._decoded(first, _OPENING_DIGITS)):
-                continue
-            if key := private_key(self._decoded(first, _MAX_KEY_DIGITS)):
+            if KEY_OPENING.match(data := self._decoded(first)) and (key := private_key(data)):
                 kind, n_bytes = key
                 n_digits = 2 * n_bytes if self._is_hex else 4 * -(-n_bytes // 3)
                 yield Secret(kind, line.start(1), self._place_after(first + n_digits))
-        inner = secrets_in(self._decoded(0, len(self._digits)).decode("latin-1"))
+        inner = secrets_in(str(self._decoded(0), "latin-1"))
         if any(secret.kind != "hex" for secret in inner):
             yield Secret("encoded_secret", *self._span)
 

@@ -22,7 +22,8 @@ noise = Random(3).randbytes
 
 def der(tag, *parts):
     content = b"".join(parts)
-    length = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)
+    digits = len(content).to_bytes(2 if len(content) < 2**16 else 3)
+    length = bytes([len(content)] if len(content) < 128 else [0x80 + len(digits), *digits])
     return bytes([tag]) + length + content
 
 
@@ -96,6 +97,17 @@ def test_a_private_key_is_confirmed_in_any_encoding(kind):
         assert confirmed(f"é\U0001f600 -----\n{encoded}\nand then some prose") == [(kind, encoded)]
 
 
+def test_a_key_of_any_length_and_depth_is_confirmed():
+    nested = der(6, noise(8))
+    for _ in range(3000):
+        nested = der(0x30, nested)
+    long = der(0x30, ZERO, *(der(2, noise(20_000)) for _ in range(8)))
+    deep = der(0x30, ONE, der(4, noise(32)), der(0xA0, nested))
+    for kind, key in (("rsa_key", long), ("ec_key", deep)):
+        assert confirmed(b64(key)) == [(kind, b64(key))]
+    assert confirmed(b64(deep[:-9] + b"\x09" + deep[-8:])) == confirmed(b64(long[:-1])) == []
+
+
 def test_keys_are_found_in_a_list_with_one_value_per_line():
     listed = [b64(noise(31))[:-2], b64(RSA).rstrip("="), b64(KEYS["ec_key"])]
     found = [(kind, digits[:40]) for kind, digits in confirmed("\n".join(listed))]
