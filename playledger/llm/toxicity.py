@@ -4,6 +4,9 @@ A sentence is toxic with the chance ``sigmoid(bias + the weights of its terms)``
 words and their stems. A document is toxic if any of its sentences is, so its chance is their
 noisy-or, ``1 - prod(1 - p)``. Fitting that to the documents' labels moves the blame to the
 sentences that toxic documents have and clean ones lack.
+
+The chance that the bias alone gives is a *leak*. It is taken out of every sentence and counted
+once per document, so sentences without a weighted term add nothing, however many they are.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,7 +27,6 @@ from playledger.llm.words import Words, run_starts
 from playledger.sources.scratch import workspace
 
 MAX_DOCUMENTS = 200_000
-MAX_CUES = 20_000
 MAX_MENTIONS = 2_000_000
 
 # A word's beginnings of these lengths are its stems, through which its inflections share weight.
@@ -98,14 +100,15 @@ class ToxicityModel:
         found = _Sentences(texts)
         sentences, cues = found.mentions(self.table["term"].combine_chunks())
         weights = self.table["weight"].to_numpy()[cues]
-        hazards = np.logaddexp(0, self.bias + np.bincount(sentences, weights, found.bounds[-1]))
-        owners = np.repeat(np.arange(len(texts)), np.diff(found.bounds))
-        scores = 1 - np.exp(-np.bincount(owners, hazards, len(texts)))
+        logits = self.bias + np.bincount(sentences, weights, found.bounds[-1])
+        leak, n_sentences = np.logaddexp(0, self.bias), np.diff(found.bounds)
+        hazards, owners = np.logaddexp(0, logits) - leak, np.arange(len(texts)).repeat(n_sentences)
+        scores = 1 - np.exp(-np.bincount(owners, hazards, len(texts)) - leak * (n_sentences > 0))
         chances, worst = 1 - np.exp(-hazards), np.zeros(len(texts))
         np.maximum.at(worst, owners, chances)
 
         bar = np.where(scores >= threshold, np.minimum(worst, threshold), threshold)
-        blamed = np.flatnonzero(chances >= bar[owners])
+        blamed = np.flatnonzero((chances >= bar[owners]) & (chances > 0))
         starts = found.words.code_points(found.words.starts[found.edges[blamed]])
         ends = found.words.code_points(found.words.ends[found.edges[blamed + 1] - 1])
         listed = list(zip(starts.tolist(), ends.tolist(), chances[blamed].tolist()))
@@ -151,8 +154,8 @@ def _term_counts(labelled: DataFrame) -> DataFrame:
     return labelled.mapInArrow(count, _TERM_COUNTS).groupBy("term").agg(*sums)
 
 
-def _cues(labelled: DataFrame, max_cues: int) -> pa.Table:
-    """``term, evidence`` for those most clearly in more than their share of toxic documents."""
+def _cues(labelled: DataFrame) -> pa.Table:
+    """``term, evidence`` for all that are clearly in more than their share of toxic documents."""
     share = labelled.agg(F.avg("toxic")).first()[0] or 0.0
     n_toxic, n_all = F.col("n_toxic"), F.col("n_all")
 
@@ -164,9 +167,8 @@ def _cues(labelled: DataFrame, max_cues: int) -> pa.Table:
         _term_counts(labelled)
         .where((n_toxic > share * n_all) & (evidence >= _MIN_EVIDENCE))
         .select("term", evidence.alias("evidence"))
-        .sort(F.desc("evidence"), "term")
-        .limit(max_cues)
         .toArrow()
+        .sort_by("term")
     )
 
 
@@ -180,15 +182,15 @@ def _bags(labelled: DataFrame, cues: pa.Array) -> DataFrame:
         own = [part - first for part, first in zip(np.split(sentences, cuts), found.bounds)]
         return [np.diff(found.bounds), [part.tolist() for part in own], np.split(numbers, cuts)]
 
-    draw = F.pmod(F.xxhash64("text"), F.lit(2**32)) / 2**32
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**32)) / 2**32
     return annotate(labelled, reduced, _BAGS).withColumn("draw", draw).drop("text")
 
 
 class _Sample(NamedTuple):
-    """Documents as arrays. Only sentences that mention a cue are listed; the rest are counted."""
+    """Documents as arrays. Sentences with a cue are listed; ``n_leaks`` leaves one leak in all."""
 
     toxic: np.ndarray
-    n_plain: np.ndarray
+    n_leaks: np.ndarray
     owners: np.ndarray
     sentences: np.ndarray
     cues: np.ndarray
@@ -198,19 +200,23 @@ class _Sample(NamedTuple):
         documents = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["cues"]).to_numpy())
         is_new = run_starts(documents << 32 | pc.list_flatten(bags["sentences"]).to_numpy())
         owners, cues = documents[is_new], pc.list_flatten(bags["cues"]).to_numpy()
-        n_plain = bags["n_sentences"].to_numpy() - np.bincount(owners, minlength=len(bags))
-        return cls(bags["toxic"].to_numpy() == 1, n_plain, owners, is_new.cumsum() - 1, cues)
+        n_leaks = (bags["n_sentences"].to_numpy() > 0) - np.bincount(owners, minlength=len(bags))
+        return cls(bags["toxic"].to_numpy() == 1, n_leaks, owners, is_new.cumsum() - 1, cues)
 
     def gradient(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        """The slope of the noisy-or's log loss, for each weight and then the bias."""
+        """The slope of the noisy-or's log loss, for each weight and then the bias.
+
+        All clean documents joined are one more clean bag, so their sentences count twice.
+        """
         logits = bias + np.bincount(self.sentences, weights[self.cues], len(self.owners))
-        hazards, plain = np.logaddexp(0, logits), np.logaddexp(0, bias)
-        totals = np.bincount(self.owners, hazards, len(self.toxic)) + self.n_plain * plain
+        hazards, leak = np.logaddexp(0, logits), np.logaddexp(0, bias)
+        totals = np.bincount(self.owners, hazards, len(self.toxic)) + self.n_leaks * leak
         by_total = np.where(self.toxic, -1 / np.expm1(totals.clip(1e-12, 50)), 1.0)
-        by_logit = by_total[self.owners] * -np.expm1(-hazards)
+        in_long_bag = ~self.toxic[self.owners]
+        by_logit = (by_total[self.owners] + in_long_bag) * -np.expm1(-hazards)
         by_weight = np.bincount(self.cues, by_logit[self.sentences], len(weights))
-        by_bias = by_logit.sum() - by_total @ self.n_plain * np.expm1(-plain)
-        return np.append(by_weight, by_bias)
+        by_leak = by_total @ self.n_leaks + 1 - in_long_bag.sum()
+        return np.append(by_weight, by_logit.sum() - by_leak * np.expm1(-leak))
 
 
 def _fit(sample: _Sample, evidence: np.ndarray) -> tuple[np.ndarray, float]:
@@ -229,14 +235,14 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = MAX_DOCUMENTS,
-    max_cues: int = MAX_CUES,
     max_mentions: int = MAX_MENTIONS,
 ) -> ToxicityModel:
     """Learn from documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``max_documents`` labels are used, chosen by hash. Spark counts the terms of their
-    documents, picks at most ``max_cues``, and reduces each document to its mentions of these. The
-    weights are fitted locally, on as many of the documents as hold about ``max_mentions``.
+    documents, keeps every one with enough evidence as a cue, and reduces each document to its
+    mentions of these. The weights are fitted locally, on as many of the documents as hold about
+    ``max_mentions``.
 
     Labels with a null id or value are ignored, and of conflicting ones toxic wins. A repeated
     document counts each time. Without labels of both kinds, no term gets a weight.
@@ -246,8 +252,8 @@ def train_toxicity(
     with workspace(docs.sparkSession) as stored:
         chosen = stored(per_id.sort(F.xxhash64("doc_id")).limit(max_documents))
         texts = docs.select("doc_id", whole_text().alias("text"))
-        labelled = texts.join(F.broadcast(chosen), "doc_id").drop("doc_id")
-        cues, evidence = (column.combine_chunks() for column in _cues(labelled, max_cues).columns)
+        labelled = texts.join(F.broadcast(chosen), "doc_id")
+        cues, evidence = (column.combine_chunks() for column in _cues(labelled).columns)
         bags = stored(_bags(labelled, cues))
         share = max_mentions / (bags.agg(F.sum(F.size("cues"))).first()[0] or 1)
         sample = _Sample.of(bags.where(F.col("draw") < share).toArrow().sort_by("draw"))

@@ -4,6 +4,7 @@ from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from playledger.llm import queries
@@ -16,7 +17,7 @@ from playledger.llm.quality import (
     with_features,
 )
 from playledger.llm.text_features import FEATURES, text_features
-from playledger.llm.toxicity import ToxicityModel, train_toxicity
+from playledger.llm.toxicity import ToxicityModel, _Sample, _Sentences, train_toxicity
 from tests.llm.made_up import ODD_TEXTS, prose, sentence, table, very_long, with_clashes
 from tests.support.files import read_rows, write_tables
 
@@ -74,11 +75,58 @@ def test_offending_sentences_are_located_from_document_labels(spark, dice, toxic
         assert row.predicted == bool(planted[row.doc_id])
 
 
-def test_a_document_scores_the_noisy_or_of_its_sentences(spark, toxicity):
-    mild = ToxicityModel(toxicity.table.slice(0, 0), bias=-1.0)
-    [row] = mild.score(table(spark, [(1, "One. Two 3.5 too?\n\n...\nThree")])).collect()
-    assert row.score == pytest.approx(1 - (1 - 1 / (1 + np.e)) ** 3)
-    assert row.predicted == 1 and len(row.sentences) == 3
+def test_a_document_scores_the_noisy_or_of_its_sentences_and_one_leak(spark):
+    _, terms = _Sentences([b"one two"]).terms()
+    mild = ToxicityModel(pa.table({"term": terms, "weight": [1.0, 0.5]}), bias=-2.0)
+    [row] = mild.score(table(spark, [(1, "One. Two 3.5 two?\n\n...\nThree\nAnd one")])).collect()
+    is_clean, with_cues = (1 - 1 / (1 + np.exp(-logit)) for logit in (-2, -1))
+    assert row.score == pytest.approx(1 - is_clean * (with_cues / is_clean) ** 3)
+    [row] = mild.score(table(spark, [(1, "One. Plain. " * 4)])).collect()
+    assert row.predicted == 1 and [found.start for found in row.sentences] == [0, 12, 24, 36]
+
+
+def test_the_gradient_is_that_of_a_plain_loss():
+    bags = [(1, [[0, 1], [], [2]]), (0, [[1, 1], []]), (0, [[2]]), (1, [[], []]), (0, [])]
+
+    def loss(point):
+        *weights, bias = point
+        total, joined = 0, [cues for toxic, bag in bags if not toxic for cues in bag]
+        for toxic, bag in [*bags, (0, joined)]:
+            logits = [bias + sum(weights[cue] for cue in cues) for cues in bag]
+            ratios = [(1 + np.exp(bias)) / (1 + np.exp(logit)) for logit in logits]
+            is_clean = np.prod(ratios) / (1 + np.exp(bias)) if bag else 1
+            total -= np.log(1 - is_clean if toxic else is_clean)
+        return total
+
+    rows = [
+        {
+            "toxic": toxic,
+            "n_sentences": len(bag),
+            "sentences": [n for n, cues in enumerate(bag) for _ in cues],
+            "cues": sum(bag, []),
+        }
+        for toxic, bag in bags
+    ]
+    point = np.array([0.7, 1.9, 0.2, -2.5])
+    slopes = [(loss(point + nudge) - loss(point - nudge)) / 2e-6 for nudge in np.eye(4) * 1e-6]
+    gradient = _Sample.of(pa.Table.from_pylist(rows)).gradient(point[:3], point[3])
+    assert gradient == pytest.approx(slopes, abs=1e-6)
+
+
+def test_a_long_clean_text_stays_clean(spark, dice, toxicity):
+    books = ["The cat sat on the mat.\n" * 20_000, very_long(dice)]
+    for row in toxicity.score(table(spark, enumerate(books))).collect():
+        assert row.score < 0.1 and not row.sentences
+
+
+def test_every_term_with_evidence_gets_a_weight(spark):
+    planted = [f"{number:04x}" for number in range(21_000)]
+    texts = [" ".join(planted[first : first + 30]) for first in range(0, 21_000, 30)] * 4
+    rows = list(enumerate([*texts, *["All is well."] * 10_000]))
+    labels = table(spark, [(n, None, int(n < len(texts))) for n, _ in rows], LABELS.schema)
+    assert len(train_toxicity(table(spark, rows), labels).table) >= len(planted)
+    assert len(train_toxicity(table(spark, rows), labels, max_documents=50).table) == 0
+    assert 0 < len(train_toxicity(table(spark, rows), labels, max_mentions=3000).table) < 6000
 
 
 def test_odd_rows_get_sound_scores(spark, dice, toxicity, quality):
