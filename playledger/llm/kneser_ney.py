@@ -8,19 +8,19 @@ therefore gives the hash of a suffix and a shift that of the context, in NumPy a
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from playledger.llm.corpus import whole_text
-from playledger.llm.mapped_arrays import MappedArrays
+from playledger.llm.sharded_tables import ShardedTable, caching_reader, write_shard
 from playledger.llm.tasks import arrow_schema, batch_of, blocks, limit_batches
 from playledger.llm.words import spaced
-from playledger.sources.scratch import materialize, staged
+from playledger.sources import filesystem
+from playledger.sources.scratch import materialize, scratch_folder, staged
 
 SHARD_GRAMS = 500_000
 
@@ -29,22 +29,11 @@ _START, _FIRST_SYMBOL = 1, 2
 _DISCOUNT_RANGE = 0.25, 0.95
 
 _COUNTS = "lang string, held_back boolean, gram bigint, n bigint"
-_ARRAYS = {"grams": "int64", "own": "float64", "contexts": "int64", "backoff": "float64"}
-_PIECES = "key string, grams binary, own binary, contexts binary, backoff binary"
+_SHARD = "struct<first:bigint,n_entries:bigint,uri:string>"
+_SHARDS = f"lang string, own {_SHARD}, backoff {_SHARD}"
 
-
-class Table(NamedTuple):
-    """Values by hash, as two arrays sorted by the hashes."""
-
-    hashes: np.ndarray
-    values: np.ndarray
-
-    def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
-        """The value of each hash, by binary search."""
-        if not len(self.hashes):
-            return np.full(len(hashes), default)
-        places = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
-        return np.where(self.hashes[places] == hashes, self.values[places], default)
+# One language's ``own`` shares by gram, and its backoff weights by context.
+Tables = tuple[ShardedTable, ShardedTable]
 
 
 @dataclass(frozen=True)
@@ -148,35 +137,43 @@ class Grams:
                 rated = rated.where(F.col("rarity") < too_rare)
             return materialize(rated.drop("rarity"))
 
-    def share(self, estimated: DataFrame) -> MappedArrays:
-        """Send the estimates to every executor, holding about `SHARD_GRAMS` in memory at a time.
+    def share(self, estimated: DataFrame) -> list[Row]:
+        """Have tasks write the estimates to the shared folder, about `SHARD_GRAMS` at a time.
 
         A shard is a range of whole contexts, so it has all that their backoff weights need.
+        Only the names of the files come back.
         """
-        fields = arrow_schema(_PIECES)
+        spark, fields = estimated.sparkSession, arrow_schema(_SHARDS)
+        uri = filesystem.direct_uri(spark, scratch_folder(spark, "grams"))
 
-        def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not (batches := list(batches)):
                 return
             shard = pa.Table.from_batches(batches)
-            for lang in sorted(shard["lang"].unique().to_pylist()):
+            for lang in shard["lang"].unique().to_pylist():
                 rows = shard.filter(pc.equal(shard["lang"], lang)).sort_by("gram")
                 grams, own = rows["gram"].to_numpy(), rows["own"].to_numpy()
                 contexts, members = np.unique(grams >> self.bits, return_inverse=True)
-                arrays = grams, own, contexts, 1 - np.bincount(members, own)
-                yield batch_of([[lang], *([array.tobytes()] for array in arrays)], fields)
+                backoff = 1 - np.bincount(members, own)
+                told = lang, write_shard(uri, grams, own), write_shard(uri, contexts, backoff)
+                yield batch_of([[value] for value in told], fields)
 
         n_shards = estimated.count() // SHARD_GRAMS + 1
-        shards = estimated.repartitionByRange(n_shards, "lang", F.shiftright("gram", self.bits))
-        pieces = shards.mapInArrow(packed, _PIECES).toLocalIterator()
-        return MappedArrays.share(estimated.sparkSession, pieces, _ARRAYS)
+        ranges = estimated.repartitionByRange(n_shards, "lang", F.shiftright("gram", self.bits))
+        return sorted(ranges.mapInArrow(write, _SHARDS).collect())
+
+    def tables(self, shards: list[Row], languages: Iterable[str]) -> list[Tables]:
+        """Each language's tables, from the result of `share`, within one budget of memory."""
+        read = caching_reader([shard for _, *both in shards for shard in both])
+
+        def table(lang: str, name: str) -> ShardedTable:
+            return ShardedTable([row[name] for row in shards if row.lang == lang], read)
 
-    def tables(self, shared: MappedArrays, lang: str) -> tuple[Table, Table]:
-        """One language's ``own`` shares by gram and backoff weights by context."""
-        grams, own, contexts, backoff = (shared.get(lang, column) for column in _ARRAYS)
-        return Table(grams, own), Table(contexts, backoff)
+        return [(table(lang, "own"), table(lang, "backoff")) for lang in languages]
 
-    def probabilities(self, own: Table, backoff: Table, grams: np.ndarray) -> np.ndarray:
+    def probabilities(
+        self, own: ShardedTable, backoff: ShardedTable, grams: np.ndarray
+    ) -> np.ndarray:
         """The chance of each gram's last character after the others."""
         chances = np.full(len(grams), 1 / self.n_symbols)
         for length in range(1, self.order + 1):
@@ -185,7 +182,7 @@ class Grams:
         return chances
 
     def cross_entropies(
-        self, models: list[tuple[Table, Table]], texts: list[bytes]
+        self, models: list[Tables], texts: list[bytes]
     ) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character for each text and model, and the characters scored per text."""
         grams, lengths = self.hashes(texts)

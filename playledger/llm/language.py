@@ -2,14 +2,14 @@
 
 import json
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm.corpus import whole_text
 from playledger.llm.kneser_ney import Grams
-from playledger.llm.mapped_arrays import MappedArrays
 from playledger.llm.tasks import annotate, per_worker
 from playledger.sources import filesystem
 from playledger.sources.scratch import staged
@@ -48,11 +48,11 @@ class LanguageModel:
 
     ``usual`` is each language's median entropy. A text is rejected if it exceeds that by more
     than ``margin``, which is widened for short texts. Both are None where nothing was held back.
-    ``estimates`` has a row per language and gram, and ``table`` is the form that tasks look up.
+    ``estimates`` has a row per language and gram, and ``shards`` name the files that tasks read.
     """
 
     estimates: DataFrame
-    table: MappedArrays
+    shards: list[Row]
     order: int
     languages: list[str]
     usual: list[float | None]
@@ -74,10 +74,8 @@ class LanguageModel:
         return cls(estimates, Grams(settings["order"]).share(estimates), **settings)
 
     def _with_entropies(self, docs: DataFrame) -> DataFrame:
-        grams, languages = Grams(self.order), self.languages
-        models = per_worker(
-            docs.sparkSession, self.table, lambda rows: [grams.tables(rows, x) for x in languages]
-        )
+        grams, spark = Grams(self.order), docs.sparkSession
+        models = per_worker(spark, self.shards, partial(grams.tables, languages=self.languages))
 
         def entropies(texts: list[bytes]) -> list:
             bits, lengths = grams.cross_entropies(models(), texts)
@@ -155,4 +153,4 @@ def train_languages(
         unseen = labelled.where(F.col("held_back") & F.col("lang").isin(fitted))
         calibrated = trial.calibrated(unseen, reject_share)
         rows = grams.estimate(counts, max_grams)
-        return replace(calibrated, estimates=rows, table=grams.share(rows))
+        return replace(calibrated, estimates=rows, shards=grams.share(rows))

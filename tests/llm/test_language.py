@@ -1,3 +1,4 @@
+import pickle
 from collections import Counter
 from math import log2
 from random import Random
@@ -10,12 +11,18 @@ from playledger.llm import kneser_ney, queries
 from playledger.llm.corpus import DOCUMENTS
 from playledger.llm.kneser_ney import Grams
 from playledger.llm.language import LanguageModel, train_languages
+from playledger.llm.sharded_tables import read_shard
 from tests.llm.made_up import ODD_TEXTS, SYLLABLES, prose, table, very_long, with_clashes, words
 from tests.support.files import read_rows, write_tables
 
 LABELLED = "text string, lang string"
 
 
+def stored(shards, name):
+    """The hashes and the values of all shards, end to end."""
+    return [np.concatenate(parts) for parts in zip(*(read_shard(row[name].uri) for row in shards))]
+
+
 @pytest.fixture(scope="module")
 def corpus():
     dice = Random(4)
@@ -61,24 +68,31 @@ def test_millions_of_grams_are_all_kept(spark, dice):
     trained, grams = train_languages(table(spark, [(text, "wide")], LABELLED)), Grams(4)
     longest = grams.hashes([text.encode()])[0]
     expected = np.unique([longest & (2 ** (grams.bits * length) - 1) for length in range(1, 5)])
-    assert len(trained.table) == len(expected) > 2_000_000
-    assert np.array_equal(grams.tables(trained.table, "wide")[0].hashes, expected)
+    assert len(expected) > 2_000_000
+    assert np.array_equal(stored(trained.shards, "own")[0], expected)
+    [(own, _)] = grams.tables(trained.shards, ["wide"])
+    assert len(own) == len(expected) and own.get(expected, 0.0).all()
+    assert len(pickle.dumps(trained.shards)) < 10_000
 
 
 def test_the_size_of_shards_does_not_change_the_model(model, monkeypatch):
-    monkeypatch.setattr(kneser_ney, "SHARD_GRAMS", len(model.table) // 7)
+    monkeypatch.setattr(kneser_ney, "SHARD_GRAMS", model.estimates.count() // 7)
     grams = Grams(model.order)
     sharded = grams.share(model.estimates)
-    for lang in model.languages:
-        np.testing.assert_equal(grams.tables(sharded, lang), grams.tables(model.table, lang))
+    assert len(sharded) > len(model.shards)
+    for name in ("own", "backoff"):
+        np.testing.assert_equal(stored(sharded, name), stored(model.shards, name))
+    texts = [b"skorn holm", "lami 가나 unseen".encode()]
+    many, few = (grams.tables(shards, model.languages) for shards in (sharded, model.shards))
+    np.testing.assert_equal(grams.cross_entropies(many, texts), grams.cross_entropies(few, texts))
 
 
 def test_a_pruned_model_is_bounded_and_still_adds_up_to_one(spark, corpus):
     pruned, grams = train_languages(table(spark, corpus, LABELLED), max_grams=500), Grams(4)
-    assert 250 < len(pruned.table) <= 500
+    assert 250 < len(stored(pruned.shards, "own")[0]) <= 500
     for gram in grams.hashes([b"skorn q"])[0]:
         every_ending = (gram >> grams.bits << grams.bits) + np.arange(2, 2**grams.bits)
-        chances = grams.probabilities(*grams.tables(pruned.table, "north"), every_ending)
+        chances = grams.probabilities(*grams.tables(pruned.shards, ["north"])[0], every_ending)
         assert chances.sum() == pytest.approx(1)
 
 
