@@ -2,7 +2,8 @@
 
 1. Documents with the same shingles become one *set*, however many they are.
 2. Sets that stop at the same node of a `Forest` are candidates, if their signatures agree enough.
-3. In nodes too large for one task, the sets close to a common centre are linked as a clique.
+3. In nodes too large for one task, the sets close to a common centre are linked as a clique, and
+   those with too much text of their own, such as pages on one template, are kept apart.
 4. A `Tiling` compares the other candidates exactly, in tasks of bounded size.
 5. Connected sets form a class.
 
@@ -52,10 +53,31 @@ def _in_large_nodes(tiling: Tiling, members: DataFrame) -> DataFrame:
     return members.withColumn("stops", large).where(F.size("stops") > 0)
 
 
-def _cliques(tiling: Tiling, members: DataFrame) -> DataFrame:
-    stored = tiling.stored
+def _cliques_and_loners(tiling: Tiling, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    stored, threshold = tiling.stored, tiling.forest.threshold
     sets = stored(tiling.in_blocks(members.drop("stops", "signature"), "anchor"))
-    return stored(clique_links(stored(tiling.with_shingles(sets)), tiling.forest.threshold, stored))
+    sets = stored(tiling.with_shingles(sets))
+    return stored(clique_links(sets, threshold, stored)), stored(_loners(sets, threshold))
+
+
+def _loners(sets: DataFrame, threshold: float) -> DataFrame:
+    """The ``set_id`` of sets of which no two can be linked, by an exact prefix filter.
+
+    Of two linked sets, the smaller shares at least ``2t / (1 + t)`` of its shingles with the other.
+    A loner cannot be that one, because too many of its shingles are in no other of ``sets``.
+    """
+    uses = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
+    first_owner = (F.min(name).alias(name) for name in ("set_id", "size"))
+    owners = uses.groupBy("shingle").agg(*first_owner, F.count("*").alias("n_owners"))
+    own = owners.where(F.col("n_owners") == 1).groupBy("set_id", "size").count()
+    most_shared = F.col("size") - F.col("count")
+    return own.where(most_shared / (2 * F.col("size") - most_shared) < threshold).select("set_id")
+
+
+def _with_loners(kin: DataFrame, loners: DataFrame) -> DataFrame:
+    """``set_id`` and its kin, where the loners that have none yet are one more."""
+    rest = loners.join(kin, "set_id", "left_anti")
+    return kin.union(rest.withColumn("kin", F.lit(rest.agg(F.min("set_id")).first()[0])))
 
 
 def _classes(links: DataFrame, stored: Stored) -> DataFrame:
@@ -77,8 +99,9 @@ def _all_links(tiling: Tiling, members: DataFrame) -> DataFrame:
     crowd = _in_large_nodes(tiling, members)
     if crowd.isEmpty():
         return tiling.links(members)
-    cliques = _cliques(tiling, crowd)
-    return cliques.union(tiling.links(members, cliques.select("set_id", "root")))
+    cliques, loners = _cliques_and_loners(tiling, crowd)
+    kin = _with_loners(cliques.select("set_id", "root"), loners)
+    return cliques.union(tiling.links(members, kin))
 
 
 def _connecting_links(tiling: Tiling, members: DataFrame) -> DataFrame:
@@ -90,13 +113,13 @@ def _connecting_links(tiling: Tiling, members: DataFrame) -> DataFrame:
     crowd, stored = _in_large_nodes(tiling, members), tiling.stored
     if crowd.isEmpty():
         return tiling.links(members)
-    cliques = _cliques(tiling, crowd)
-    nearby = tiling.links(members, cliques.select("set_id", "root"), reach=1)
+    cliques, loners = _cliques_and_loners(tiling, crowd)
+    nearby = tiling.links(members, _with_loners(cliques.select("set_id", "root"), loners), reach=1)
     classes = stored(_classes(stored(cliques.union(nearby)), stored))
     # Each kin takes blocks of its own, which small classes would leave almost empty.
     is_large = 2 * F.col("n") > tiling.block_sets
     large = with_summary(classes, ["class_id"], "set_id", is_large, n=F.count("*"))
-    rest = tiling.links(crowd, large.select("set_id", "class_id"))
+    rest = tiling.links(crowd, _with_loners(large.select("set_id", "class_id"), loners))
     return rest.union(classes.select("set_id", "class_id", F.lit(0)))
 
 

@@ -4,7 +4,7 @@ Sets are gathered in *blocks* by their ``anchor``, the least id that they met. T
 candidate pair between them make a *tile*. A task compares the candidates of one tile exactly, and
 returns how many links each has and only enough of those links to keep them connected.
 
-Sets with the same ``kin`` are already known to belong together, and are never compared.
+Sets with the same ``kin`` are never compared, because their links are already known.
 """
 
 from collections.abc import Iterable, Iterator
@@ -149,8 +149,8 @@ class Tiling:
     ) -> DataFrame:
         """Per set and tile, its ``n_links`` documents there and the least set ``root`` among them.
 
-        ``kin`` names, for some ``set_id``, a set of the group that it is known to belong to. Links
-        within such a group are left out. With a ``reach``, so may be those between parts of a
+        ``kin`` names, for some ``set_id``, a set of a group whose inner links are known. Those
+        are left out. With a ``reach``, so may be those between parts of a
         large node that are further apart than that.
         """
         forest, block_sets, fields = self.forest, self.block_sets, arrow_schema(_WANTED)

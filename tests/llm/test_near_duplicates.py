@@ -26,6 +26,12 @@ def near_copies(dice, n_copies, most_edits, first=0):
         yield " ".join(parts)
 
 
+def template_pages(n_pages):
+    """Pages of 170 common words and 25 of their own, which makes any two 0.77 similar."""
+    firsts = range(10_000, 10_000 + 25 * n_pages, 25)
+    return [f"{numbered(5000, 5170)} {numbered(first, first + 25)}" for first in firsts]
+
+
 def brute_force(rows):
     sets = {}
     for doc_id, text in rows:
@@ -67,9 +73,10 @@ def test_links_and_classes_match_brute_force(spark, dice, block_sets):
 
 @pytest.fixture
 def large_groups(dice):
-    """A tight group with stragglers and exact copies, one that overlaps it, and a loose one."""
+    """A tight group with stragglers and exact copies, a neighbour, a loose one, and a template."""
     texts = [*near_copies(dice, 70, 1), *near_copies(dice, 50, 4), *near_copies(dice, 60, 1, 9)]
     texts += [*texts[:15], *texts[:5], *near_copies(dice, 90, 3, 1000)]
+    texts += [*template_pages(80), f"{template_pages(1)[0]} more", numbered(5008, 5170)]
     return list(zip(dice.sample(range(-999, 999), len(texts)), texts))
 
 
@@ -97,6 +104,18 @@ def test_a_tight_group_costs_in_proportion_to_its_size(spark, dice, tmp_path):
     assert rows_shuffled(400) < 5 * rows_shuffled(100)
 
 
+def test_pages_on_one_template_cost_in_proportion_to_their_number(spark, tmp_path):
+    def rows_shuffled(n_pages):
+        def join():
+            assert find_near_duplicates(docs, block_sets=12).where("n_links > 0").isEmpty()
+
+        docs = table(spark, enumerate(template_pages(n_pages)))
+        tasks = shuffling_of(spark, tmp_path / str(n_pages), join)
+        return sum(task.rows_written for task in tasks)
+
+    assert rows_shuffled(1200) < 5 * rows_shuffled(300)
+
+
 def test_pairs_exactly_at_the_threshold_are_met_as_often_as_promised():
     dice, forest = np.random.default_rng(2), Forest(recall=0.99, n_trees=16)
     larger = [
