@@ -8,11 +8,12 @@ whatever those are named, and give an empty table for an empty one. Texts are al
 """
 
 import argparse
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm.corpus import BENCHMARK, load_documents
+from playledger.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, load_documents
 from playledger.llm.decontamination import find_contamination
 from playledger.llm.line_dedup import remove_repeated_lines
 from playledger.llm.near_duplicates import drop_near_duplicates
@@ -91,13 +92,24 @@ STAGES = [
 ]
 
 
+def _fingerprint(spark: SparkSession, sf_dir: str) -> int | None:
+    """A hash of the name, size and time of every input file that has rows."""
+    file = F.xxhash64(*(f"_metadata.file_{n}" for n in ("path", "size", "modification_time")))
+    files = (table.load(spark, sf_dir).select(file) for table in (DOCUMENTS, LABELS, BENCHMARK))
+    return reduce(DataFrame.union, files).distinct().toDF("file").agg(F.bit_xor("file")).first()[0]
+
+
 def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
-    """Write each stage's table below ``output`` and return the last. A stopped run resumes."""
-    docs = load_documents(spark, sf_dir)
+    """Write each stage's table below ``output`` and return the last.
+
+    A stage notes what it was made from, and is reused only if that is unchanged. A stopped run
+    therefore resumes, and a run on other input starts afresh.
+    """
+    docs, source = load_documents(spark, sf_dir), _fingerprint(spark, sf_dir)
     for name, stage in STAGES:
-        store = Store(spark, filesystem.join(output, name))
-        if not store.n_versions():
-            with store.publish() as version:
+        store, label = Store(spark, filesystem.join(output, name)), f"from{source}"
+        if not store.n_versions() or store.latest().label != label:
+            with store.publish(label) as version:
                 version.write("rows", stage(spark, docs, sf_dir))
         docs = store.latest().read("rows")
     return docs
