@@ -61,6 +61,14 @@ def test_each_stage_removes_its_case_and_a_rerun_resumes(spark, texts, data_dir,
     assert {store.n_versions() for store in stores.values()} == {1}
 
 
+def test_a_run_on_other_input_never_returns_the_old_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    for folder, text in (("a", "first"), ("b", "second"), ("a", "third, in the first folder")):
+        tables = {DOCUMENTS: [{"doc_id": 1, "text": text}], LABELS: [], BENCHMARK: []}
+        data_dir = write_tables(tmp_path / folder, tables)
+        assert corpus_pipeline.run_into(spark, data_dir, str(tmp_path / "out")).first().text == text
+
+
 @pytest.mark.parametrize(
     ("name", "n_repeated", "n_blank"),
     [("quality", 2, 0), ("line_dedup", 1, 4), ("near_duplicates", 1, 1), ("decontamination", 2, 4)],
