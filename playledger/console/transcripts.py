@@ -87,7 +87,7 @@ def exported_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each text stands in the files that `run_line_export` writes."""
     output = scratch_folder(spark, "export")
     run_line_export(spark, CONSOLE_LINES.path(data_dir), output)
-    written = text.read_folder(spark, filesystem.join(output, "lines")).lines
+    written = text.read_files(spark, [filesystem.join(output, "lines")]).lines
     return written.groupBy("line_text").agg(F.count("*").alias("n_lines"))
 
 

@@ -37,7 +37,6 @@ _CHANGE_SCHEMA = (
     "total_units bigint, points bigint"
 )
 
-# A game that a late event has done away with keeps its row, without totals.
 SCORES = BucketedTable(
     "scores",
     "player_id bigint, game_no bigint, total_units bigint, points bigint",
@@ -50,7 +49,7 @@ EVENTS = BucketedTable("events", SCORING_SCHEMA, keys=["player_id", "event_id"])
 
 def read_scores(store: Store) -> DataFrame:
     """Each game's ``total_units`` and ``points`` as of the last finished load."""
-    return SCORES.read(store).dropna(subset="points")
+    return SCORES.read(store)
 
 
 def read_change_log(store: Store) -> DataFrame:
@@ -110,12 +109,11 @@ def apply_load(store: Store, load_week: date, events: DataFrame) -> bool:
         return False
     with store.publish(load_week.isoformat()) as version, workspace(store.spark) as stored:
         arrived = EVENTS.stage(store, scoring_events(events), stored)
-        history = EVENTS.read(store, arrived.buckets)
-        reopened = stored(_reopened(history, arrived.rows, arrived.n_rows))
+        reopened = stored(_reopened(arrived.stored, arrived.rows, arrived.n_rows))
         EVENTS.append(store, version, reopened.where(~F.col("known")))
         changes = _changes(reopened).withColumn("load_week", F.lit(load_week))
         logged = SCORES.stage(store, changes, partial(version.write, _CHANGE_LOG))
-        SCORES.upsert(store, version, logged)
+        SCORES.replace(store, version, logged, logged.rows.dropna(subset="points"))
     return True
 
 

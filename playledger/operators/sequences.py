@@ -52,11 +52,7 @@ def sessionize(timeline: Timeline, reset: Column, name: str = "session_no") -> T
 
 
 def mark_gated(
-    timeline: Timeline,
-    stop: Column,
-    reset: Column,
-    session: str | None = None,
-    starts_shut: Column | bool = False,
+    timeline: Timeline, stop: Column, reset: Column, session: str | None = None
 ) -> Timeline:
     """Add ``counted``, which is false between a stop and the next reset but true on both.
 
@@ -64,7 +60,7 @@ def mark_gated(
     """
     numbering = {session: total(reset)} if session else {}
     gated = timeline.scan(_shut=previous(F.when(stop, True).when(reset, False)), **numbering)
-    counted = holds(reset) | ~F.coalesce("_shut", F.lit(starts_shut))
+    counted = holds(reset) | ~holds(F.col("_shut"))
     return gated.with_columns(counted=counted).drop("_shut")
 
 

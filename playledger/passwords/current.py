@@ -23,7 +23,6 @@ ACCEPTED = BucketedTable(
     "prompt_id bigint, player_id bigint, ts timestamp_ntz, attempt_id bigint",
     keys=["prompt_id"],
 )
-# A null ``attempt_id`` marks a player whose only accepted attempt was displaced.
 CURRENT = BucketedTable(
     "current",
     "player_id bigint, attempt_id bigint, set_at timestamp_ntz, n_changes bigint",
@@ -31,10 +30,10 @@ CURRENT = BucketedTable(
 )
 
 
-def _gains_and_losses(store: Store, offered: Load) -> DataFrame:
+def _gains_and_losses(offered: Load) -> DataFrame:
     """The offers that prompts accept, with ``n_changes`` of 1, and what they displace, with -1."""
     choice = F.struct(F.col("ts").alias("set_at"), "attempt_id", "player_id")
-    held = ACCEPTED.matching(store, offered).select("prompt_id", choice.alias("held"))
+    held = ACCEPTED.matching(offered).select("prompt_id", choice.alias("held"))
     rivals = offered.rows.select("prompt_id", choice.alias("offer")).join(held, "prompt_id", "left")
     offer, held = F.col("offer"), F.col("held")
     both = F.array(offer.withField("n_changes", F.lit(1)), held.withField("n_changes", F.lit(-1)))
@@ -48,14 +47,13 @@ def _changed_players(store: Store, version: Version, changes: Load) -> DataFrame
     A gain is added to the player's stored row. Only a loss, which is rare, makes it necessary
     to look at all the prompts that the player holds.
     """
-    known = changes.rows.drop("prompt_id").unionByName(CURRENT.matching(store, changes))
+    known = changes.rows.drop("prompt_id").unionByName(CURRENT.matching(changes))
     losers = changes.rows.where(F.col("n_changes") < 0).select("player_id")
     if not losers.isEmpty():
         held = ACCEPTED.read(store, pending=version).join(losers, "player_id", "left_semi")
         as_changes = {"set_at": F.col("ts"), "n_changes": F.lit(1)}
         held = held.withColumns(as_changes).select(*known.columns)
-        recounted = held.unionByName(losers, allowMissingColumns=True).fillna({"n_changes": 0})
-        known = known.join(losers, "player_id", "left_anti").unionByName(recounted)
+        known = known.join(losers, "player_id", "left_anti").unionByName(held)
     latest = F.max(F.struct("set_at", "attempt_id"))
     return known.groupBy("player_id").agg(
         latest.attempt_id.alias("attempt_id"),
@@ -72,17 +70,16 @@ def apply_load(store: Store, load_week: date, attempts: DataFrame) -> bool:
     firsts = first_per_key(candidates, ["prompt_id"], ATTEMPT_ORDER)
     with store.publish(load_week.isoformat()) as version, workspace(store.spark) as stored:
         offered = ACCEPTED.stage(store, firsts, stored)
-        changes = CURRENT.stage(store, _gains_and_losses(store, offered), stored)
+        changes = CURRENT.stage(store, _gains_and_losses(offered), stored)
         gains = changes.rows.where(F.col("n_changes") > 0).withColumnRenamed("set_at", "ts")
-        ACCEPTED.upsert(store, version, offered._replace(rows=gains))
-        players = stored(_changed_players(store, version, changes))
-        CURRENT.upsert(store, version, changes._replace(rows=players))
+        ACCEPTED.replace(store, version, offered._replace(rows=gains), gains)
+        CURRENT.replace(store, version, changes, _changed_players(store, version, changes))
     return True
 
 
 def read_current(store: Store) -> DataFrame:
     """One row per player with an accepted attempt, as of the last finished load."""
-    return CURRENT.read(store).where(F.col("attempt_id").isNotNull())
+    return CURRENT.read(store)
 
 
 def run_password_merge(spark: SparkSession, attempts: str, output: str) -> Store:

@@ -15,6 +15,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playledger import settings
 from playledger.functions.constants import empty_table
@@ -29,13 +30,17 @@ BUCKET = "bucket"
 # The rows that a load leaves as they are stay in their tasks, until their files are this many.
 _MAX_FILES_PER_BUCKET = 8
 
+# By default Spark lists over 32 folders in a job with a task for each.
+_FEWER_LISTING_JOBS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 128}
+
 
 class Load(NamedTuple):
-    """Stored rows, with their number and the buckets into which they fall."""
+    """Computed rows with their number, their ``buckets``, and all that is ``stored`` in those."""
 
     rows: DataFrame
     n_rows: int
     buckets: list[int]
+    stored: DataFrame
 
 
 @dataclass(frozen=True)
@@ -46,11 +51,11 @@ class BucketedTable:
     schema: str
     keys: Sequence[str]
 
-    def _layout(self, store: Store, pending: Version | None = None) -> dict[str, Any]:
+    def _layout(self, store: Store, version: Version | None) -> dict[str, Any]:
         """``n_buckets``, which the first load fixes, and the ``loads`` that make up each one."""
-        if version := pending or store.numbered(store.n_versions()):
-            return version.read_note(self.name)
-        return {"n_buckets": settings.buckets(store.spark), "loads": {}}
+        if version is None:
+            return {"n_buckets": settings.buckets(store.spark), "loads": {}}
+        return version.read_note(self.name)
 
     def _bucket(self, layout: dict[str, Any]) -> Column:
         # As text, a key has the same hash in every integer type.
@@ -59,74 +64,76 @@ class BucketedTable:
     def _folder(self, store: Store, *load: str) -> str:
         return filesystem.join(store.root, self.name, *(f"load={name}" for name in load))
 
-    def read(
-        self, store: Store, buckets: Sequence[int] | None = None, pending: Version | None = None
-    ) -> DataFrame:
-        """The rows of some or all buckets, as published or as a ``pending`` version left them."""
+    def _rows(self, store: Store, layout: dict[str, Any], wanted: str = "true") -> DataFrame:
         folders = [
             filesystem.literally(filesystem.join(self._folder(store, load), f"{BUCKET}={bucket}"))
-            for bucket, loads in self._layout(store, pending)["loads"].items()
+            for bucket, loads in layout["loads"].items()
             for load in loads
         ]
         if not folders:
             return empty_table(store.spark, self.schema)
         reader = store.spark.read.schema(f"{self.schema}, load string, {BUCKET} int")
-        rows = reader.option("basePath", self._folder(store)).parquet(*folders)
-        if buckets is not None:
-            rows = rows.where(f"{BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
-        return rows.drop("load", BUCKET)
+        with settings.overridden(store.spark, _FEWER_LISTING_JOBS):
+            rows = reader.option("basePath", self._folder(store)).parquet(*folders)
+        return rows.where(wanted).drop("load", BUCKET)
 
-    def stage(self, store: Store, rows: DataFrame, stored: Stored) -> Load:
-        """Compute rows that have the table's first key once, and note their buckets on the way."""
-        seen, buckets = Observation(), F.collect_set(self._bucket(self._layout(store)))
-        rows = stored(rows.observe(seen, F.count("*").alias("n_rows"), buckets.alias("buckets")))
-        return Load(rows, **seen.get)
+    def read(self, store: Store, pending: Version | None = None) -> DataFrame:
+        """All rows, as published or as a ``pending`` version has left them."""
+        return self._rows(store, self._layout(store, pending or store.newest()))
 
-    def _joined(self, stored: DataFrame, load: Load, how: str) -> DataFrame:
-        wanted = broadcast_if_few(load.rows.select(*self.keys), load.n_rows)
+    def stage(self, store: Store, rows: DataFrame, stored: Stored) -> Load:
+        """Compute rows that have the table's keys once, and note their buckets on the way."""
+        seen, layout = Observation(), self._layout(store, store.newest())
+        told = F.count("*").alias("n_rows"), F.collect_set(self._bucket(layout)).alias("buckets")
+        rows = stored(rows.observe(seen, *told))
+        n_rows, buckets = seen.get.values()
+        is_touched = f"{BUCKET} IN ({', '.join(map(str, sorted(buckets))) or 'NULL'})"
+        return Load(rows, n_rows, buckets, self._rows(store, layout, is_touched))
+
+    def _joined(self, load: Load, how: str) -> DataFrame:
+        stored, wanted = load.stored, broadcast_if_few(load.rows.select(*self.keys), load.n_rows)
         return stored.join(wanted, [stored[key].eqNullSafe(wanted[key]) for key in self.keys], how)
 
-    def matching(self, store: Store, load: Load) -> DataFrame:
-        """The published rows whose keys occur in a load."""
-        return self._joined(self.read(store, load.buckets), load, "left_semi")
+    def matching(self, load: Load) -> DataFrame:
+        """The stored rows whose keys occur in a load."""
+        return self._joined(load, "left_semi")
 
-    def upsert(self, store: Store, version: Version, load: Load, order: Sequence[str] = ()) -> None:
-        """Rewrite a load's buckets, with its rows in place of the stored rows of their keys.
+    def replace(self, store: Store, version: Version, load: Load, rows: DataFrame) -> None:
+        """Rewrite a load's buckets, with ``rows`` in place of the `matching` ones.
 
-        With ``order``, each key keeps its last row of both. Writes may then come in any order,
-        and more than once.
+        Their keys must be among the load's, and a key of the load without a row is deleted.
         """
-        stored = self.read(store, load.buckets)
-        new = load.rows.select(*stored.columns)
-        if order:
-            rivals = self._joined(stored, load, "left_semi").unionByName(new)
-            new = last_per_key(rivals, self.keys, order)
-        kept = self._joined(stored, load, "left_anti")
-        if len(stored.inputFiles()) > _MAX_FILES_PER_BUCKET * self._layout(store)["n_buckets"]:
-            kept, new = kept.limit(0), kept.unionByName(new)
-        self._write(store, version, new, kept, replaced=load.buckets)
+        kept, rows = self._joined(load, "left_anti"), rows.select(*load.stored.columns)
+        layout = self._layout(store, store.numbered(version.number - 1))
+        if len(load.stored.inputFiles()) > _MAX_FILES_PER_BUCKET * layout["n_buckets"]:
+            kept, rows = None, kept.union(rows)
+        layout["loads"] |= {str(number): [] for number in load.buckets}
+        self._write(store, version, layout, rows, kept)
+
+    def upsert(self, store: Store, version: Version, load: Load, order: Sequence[str]) -> None:
+        """Give each key its last row by ``order``, so writes may come in any order and twice."""
+        rivals = self.matching(load).unionByName(load.rows)
+        self.replace(store, version, load, last_per_key(rivals, self.keys, order))
 
     def append(self, store: Store, version: Version, rows: DataFrame) -> None:
         """Add rows to their buckets, without reading those. Columns that they lack are null."""
-        self._write(store, version, rows)
+        self._write(store, version, self._layout(store, store.numbered(version.number - 1)), rows)
 
     def _write(
         self,
         store: Store,
         version: Version,
+        layout: dict[str, Any],
         new: DataFrame,
         kept: DataFrame | None = None,
-        replaced: Sequence[int] = (),
     ) -> None:
-        layout, folder = self._layout(store), self._folder(store, version.name)
-        bucket, loads = self._bucket(layout), layout["loads"]
-        rows = new.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+        folder, bucket = self._folder(store, version.name), self._bucket(layout)
+        rows = new.to(StructType.fromDDL(self.schema)).withColumn(BUCKET, bucket)
+        rows = rows.hint("rebalance", BUCKET)
         if kept is not None:
-            rows = kept.withColumn(BUCKET, bucket).unionByName(rows)
-        loads |= {str(number): [] for number in replaced}
-        columns = empty_table(store.spark, f"{self.schema}, {BUCKET} int").schema
-        rows.to(columns).write.partitionBy(BUCKET).parquet(folder)
+            rows = kept.withColumn(BUCKET, bucket).union(rows)
+        rows.write.partitionBy(BUCKET).parquet(folder)
         pattern = filesystem.join(filesystem.literally(folder), f"{BUCKET}=*")
         for name in filesystem.matching_names(store.spark, pattern):
-            loads.setdefault(name.partition("=")[2], []).append(version.name)
+            layout["loads"].setdefault(name.partition("=")[2], []).append(version.name)
         version.write_note(self.name, **layout)

@@ -102,9 +102,13 @@ class Store:
         attempts = self._listed(_LABELS, _checked(label))
         return any(self.numbered(attempt.number) == attempt for attempt in attempts)
 
+    def newest(self) -> Version | None:
+        """The version that was published last, if any has been."""
+        return self.numbered(self.n_versions())
+
     def latest(self) -> Version:
         """The newest version, which replaces the earlier ones for jobs that rerun in full."""
-        if not (newest := self.numbered(self.n_versions())):
+        if not (newest := self.newest()):
             raise FileNotFoundError(f"nothing has been published in {self.root}")
         return newest
 

@@ -68,7 +68,7 @@ class LiveClaimChecks(LiveJob):
     def answer(self, version: Version, claims: DataFrame, stored: Stored) -> None:
         """Write a verdict for each delivery of a request."""
         asked, shift = PACKED_BOARDS.stage(self.boards, claims, stored), F.col("lane_shift")
-        shifts = first_fit(asked.rows, PACKED_BOARDS.matching(self.boards, asked), "board_id")
+        shifts = first_fit(asked.rows, PACKED_BOARDS.matching(asked), "board_id")
         answers = spread_join(
             asked.rows.select("claim_id"), shifts.select("claim_id", shift), ["claim_id"]
         )

@@ -160,7 +160,7 @@ class EventTimeJob(LiveJob):
 
     def note(self) -> dict[str, Any]:
         """The tables' schemas, the ``newest`` arrival, and its ``lead`` on the wall clock."""
-        last = self.store.numbered(self.store.n_versions())
+        last = self.store.newest()
         return last.read_note() if last else {}
 
     def _watermark_for_late_rows(self, batch_id: int) -> int:

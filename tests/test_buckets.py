@@ -8,7 +8,7 @@ import pytest
 
 from playledger import settings
 from playledger.sources.buckets import BucketedTable
-from playledger.sources.scratch import workspace
+from playledger.sources.scratch import materialize, workspace
 from playledger.sources.store import Store
 from tests.support.event_log import shuffling_of
 
@@ -24,7 +24,11 @@ def upsert(store, rows, order=()):
     if isinstance(rows, list):
         rows = store.spark.createDataFrame(rows, TABLE.schema).coalesce(1)
     with store.publish() as version, workspace(store.spark) as stored:
-        TABLE.upsert(store, version, TABLE.stage(store, rows, stored), order)
+        load = TABLE.stage(store, rows, stored)
+        if order:
+            TABLE.upsert(store, version, load, order)
+        else:
+            TABLE.replace(store, version, load, load.rows.where("at >= 0"))
     return Path(store.root, TABLE.name, f"load={version.name}")
 
 
@@ -70,8 +74,14 @@ def test_a_load_reads_and_rewrites_only_its_buckets(spark, store, tmp_path):
 
 def test_spark_prunes_the_other_partitions(spark, store, capsys):
     upsert(store, many(spark, 100))
-    TABLE.read(store, [2, 5]).explain("formatted")
-    assert re.search(r"PartitionFilters: \[bucket#\d+ IN \(2,5\)\]", capsys.readouterr().out)
+    TABLE.stage(store, many(spark, 4), materialize).stored.explain("formatted")
+    assert re.search(r"PartitionFilters: \[bucket#\d+ IN \([\d,]{,7}\)\]", capsys.readouterr().out)
+
+
+def test_a_key_of_the_load_without_a_new_row_is_deleted(store):
+    upsert(store, [(1, "a", 0), (2, "b", 0)])
+    upsert(store, [(1, None, -1)])
+    assert content(store) == {2: "b"}
 
 
 def test_a_stopped_load_changes_nothing(store, stopped_before_publishing):
