@@ -1,15 +1,14 @@
 """The best resting place that each saved board's piece can reach by steps, turns and wall kicks.
 
 Spark packs the boards, works out each piece's orientations and where they have room, and later
-ranks the landings. Only the breadth-first search in between is Python. It keeps all places of
-one orientation as the bits of an integer, a level of the board after another.
+ranks the landings. Only the breadth-first search in between is Python, and all boards of a batch
+take each of its moves together. Places are sets of lanes, by orientation, level and board.
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import count
-from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,60 +23,86 @@ from playledger.sources.tables import BOARD_CELLS, BOARDS
 # The first turn cuts a ragged shape, so the fourth need not bring the saved one back.
 _AFTER_A_TURN = (1, 2, 3, 4, 1)
 
-# Levels are this many bits apart, so that no sideways move can reach into another level.
-_STRIDE = 2 * BOARD.n_lanes
+# Boards are padded to the most levels among those searched together, so by fewer than this.
+_LEVEL_BAND = 32
 
 _LANDINGS = "array<struct<n_turns:int,level:int,edge:int,n_moves:bigint>>"
+_LANDING = pa.struct(
+    {"n_turns": pa.int32(), "level": pa.int32(), "edge": pa.int32(), "n_moves": pa.int64()}
+)
 
 
-def _shifted(places: int, lanes: int) -> int:
-    if abs(lanes) >= BOARD.n_lanes:
-        return 0
-    return places << lanes if lanes >= 0 else places >> -lanes
+def _shifted(places: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+    right, left = (by.clip(0, BOARD.n_lanes).astype(np.uint16) for by in (lanes, -lanes))
+    return places << right >> left
 
 
-def _one_move_on(frontier: list[int], rooms: list[int], lefts: list[int]) -> list[int]:
-    """The places, per orientation, that one step or turn leads to."""
-    reached = [(at << 1 | at >> 1 | at << _STRIDE) & room for at, room in zip(frontier, rooms)]
+def _one_move_on(frontier: np.ndarray, rooms: np.ndarray, lefts: np.ndarray) -> np.ndarray:
+    """The places that one step or turn leads to."""
+    reached = frontier << 1 | frontier >> 1
+    reached[:, 1:] |= frontier[:, :-1]
     for unturned, left, turned in zip(frontier, lefts, _AFTER_A_TURN):
-        for kick in slots.SHIFTS if unturned else ():
+        for kick in slots.SHIFTS:
             sideways = lefts[turned] - left + kick
             fitting = _shifted(unturned, sideways) & rooms[turned]
             reached[turned] |= fitting
-            unturned &= ~_shifted(fitting, -sideways)
-    return reached
+            unturned = unturned & ~_shifted(fitting, -sideways)
+    return reached & rooms
 
 
-def _falls(places: int, room: int, passed: int) -> tuple[int, int]:
-    """Where pieces falling straight come to rest, unless on the way of an earlier one."""
-    resting = 0
-    while places := places & ~passed:
-        passed |= places
-        resting |= places & ~(room >> _STRIDE)
-        places = places << _STRIDE & room
-    return resting, passed
+def _fallen_through(places: np.ndarray, rooms: np.ndarray, levels: slice) -> np.ndarray:
+    """All places that the pieces at some ``levels`` pass when they fall straight."""
+    passed = np.zeros_like(places)
+    passed[:, levels] = places[:, levels]
+    for level in range(1, rooms.shape[1]):
+        passed[:, level] |= passed[:, level - 1] & rooms[:, level]
+    return passed
 
 
 def _search(
-    levels: list[list[int]], lefts: list[int], edge: int, n_skipped: int
-) -> Iterator[tuple[int, int, int, int]]:
-    """Each landing with the fewest moves to it: from the first level, and from any lower one."""
-    rooms = [reduce(or_, (int(at) << n * _STRIDE for n, at in enumerate(own))) for own in levels]
-    lefts, first_level = list(map(int, lefts)), (1 << _STRIDE) - 1
-    frontier = seen = [_shifted(1, int(edge)) & rooms[0], *[0] * (len(rooms) - 1)]
-    passed = {}
-    for n_moves in count():
-        for n_turns, places in enumerate(frontier):
-            for band, extra in ((first_level, 0), (~first_level, n_skipped)):
-                way = n_turns, extra
-                resting, passed[way] = _falls(places & band, rooms[n_turns], passed.get(way, 0))
-                while resting:
-                    yield n_turns, *divmod(resting.bit_length() - 1, _STRIDE), n_moves + extra
-                    resting ^= 1 << resting.bit_length() - 1
-        frontier = [new & ~old for new, old in zip(_one_move_on(frontier, rooms, lefts), seen)]
-        seen = list(map(or_, seen, frontier))
-        if not any(frontier):
-            return
+    rooms: np.ndarray, lefts: np.ndarray, edges: np.ndarray, n_skipped: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Arrays of ``board, n_turns, level, edge, n_moves`` for the landings of many boards.
+
+    A landing comes with the fewest moves to it from the first level, and from any lower one.
+    """
+    frontier, grounded = np.zeros_like(rooms), rooms.copy()
+    frontier[0, 0] = _shifted(np.uint16(1), edges) & rooms[0, 0]
+    grounded[:, :-1] &= ~rooms[:, 1:]
+    ways = (slice(1), 0 * n_skipped, grounded), (slice(1, None), n_skipped, grounded.copy())
+    seen, n_moves = frontier, 0
+    while frontier.any():
+        for levels, extra, unreached in ways:
+            resting = _fallen_through(frontier, rooms, levels) & unreached
+            unreached ^= resting
+            sets = np.flatnonzero(resting > 0)
+            member, edge = np.nonzero(resting.take(sets)[:, None] >> np.arange(BOARD.n_lanes) & 1)
+            n_turns, level, board = np.unravel_index(sets[member], rooms.shape)
+            yield board, n_turns, level, edge, n_moves + extra[board]
+        frontier = _one_move_on(frontier, rooms, lefts) & ~seen
+        seen, n_moves = seen | frontier, n_moves + 1
+
+
+def _landings(rooms: pa.Array, lefts: pa.Array, edges: pa.Array, n_skipped: pa.Array) -> pa.Array:
+    """The `_LANDINGS` of each board of a batch; its ``rooms`` are by orientation and level."""
+    n_boards, n_turns = len(rooms), len(_AFTER_A_TURN)
+    sets = rooms.flatten().flatten().to_numpy().astype(np.uint16)
+    lengths = rooms.flatten().value_lengths().to_numpy()
+    firsts, n_levels = (lengths.cumsum() - lengths).reshape(-1, n_turns).T, lengths[::n_turns]
+    lefts = lefts.flatten().to_numpy().reshape(-1, n_turns).T
+    edges, n_skipped = edges.to_numpy(), n_skipped.to_numpy()
+
+    found = [np.empty((1 + len(_LANDING), 0), np.int64)]
+    for band in np.unique(n_levels // _LEVEL_BAND):
+        own = np.flatnonzero(n_levels // _LEVEL_BAND == band)
+        level = np.arange(n_levels[own].max())[:, None]
+        padded = sets.take(firsts[:, None, own] + level, mode="clip") * (level < n_levels[own])
+        for board, *fields in _search(padded, lefts[:, own], edges[own], n_skipped[own]):
+            found.append(np.stack([own[board], *fields]))
+    found = np.hstack(found)
+    boards, *fields = found[:, np.argsort(found[0], kind="stable")]
+    landings = pa.StructArray.from_arrays(fields, _LANDING.names).cast(_LANDING)
+    return pa.ListArray.from_arrays(np.searchsorted(boards, np.arange(n_boards + 1)), landings)
 
 
 def _outlines(shape: Column) -> Column:
@@ -119,7 +144,7 @@ def advise(boards: DataFrame, cells: DataFrame) -> DataFrame:
     The best landing completes most rows; then it is the deepest, and then has the least cells.
     A piece far above the board is searched from just above it, and the steps down are added.
     """
-    search = F.udf(lambda *board: list(_search(*board)), _LANDINGS, useArrow=True)
+    search = F.arrow_udf(_landings, _LANDINGS)
     reach = F.array_max(F.transform("outlines", lambda outline: F.array_max(outline.pos)))
     lefts = F.transform("outlines", lambda outline: F.coalesce(F.array_min(outline.lane), F.lit(0)))
     full = F.filter("rows", lambda row: F.bit_count(row) == BOARD.n_lanes)

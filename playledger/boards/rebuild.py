@@ -2,12 +2,14 @@
 
 Whether a placement is possible depends on every one before it, so this is an ordered fold.
 Spark works out the pieces' cells, drops repeats, sorts and scores. The fold itself only
-carries the board, as one integer with a bit for each cell.
+carries the boards: those of a batch as a matrix of packed lanes, which take each move together,
+and that of a recording which outlasts the others as one integer with a bit for each cell.
 """
 
 from collections.abc import Sequence
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ _ONE_LANE = (1 << _HEIGHT) - 1
 _TOP_ROW = sum(1 << start for start in _LANE_STARTS)
 _WORD_BITS = 62 // _HEIGHT * _HEIGHT
 _WORDS = [f"word_{start}" for start in range(0, _LANE_STARTS.stop, _WORD_BITS)]
+_WORD_OF_LANE, _START_IN_WORD = np.divmod(_LANE_STARTS, _WORD_BITS)
 
 # The slices of one recording run one after another, so larger ones save jobs.
 _SLICE_FACTOR = 20
@@ -59,11 +62,28 @@ def _place(board: int, outside: bool, *words: int) -> tuple[int, int]:
     return board, n_full
 
 
-_PLACEMENT = Machine(
+def _place_all(
+    boards: np.ndarray, outside: np.ndarray, *words: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    pieces = np.column_stack(words)[:, _WORD_OF_LANE] >> _START_IN_WORD & _ONE_LANE
+    outcomes = np.where(outside, _OUTSIDE, _OVERLAP * (boards & pieces).any(axis=1))
+    boards = boards | pieces * (outcomes == 0)[:, None]
+    full = np.bitwise_and.reduce(boards, axis=1)
+    while len(clearing := np.flatnonzero(full)):
+        row = (full & -full)[clearing, None]
+        above = boards[clearing] & row - 1
+        boards[clearing] = boards[clearing] - row - above | above << 1
+        outcomes[clearing] += 1
+        full &= full - 1
+    return boards, outcomes
+
+
+PLACEMENT = Machine(
     _place,
     ["outside", *_WORDS],
     load=lambda lanes: sum(lane << start for lane, start in zip(lanes, _LANE_STARTS)),
     dump=lambda board: [board >> start & _ONE_LANE for start in _LANE_STARTS],
+    step_all=_place_all,
 )
 
 
@@ -94,7 +114,7 @@ def replay_moves(locks: DataFrame, keep: Sequence[str] = (), traced: bool = Fals
     moves = locks.select(*dict.fromkeys([*needed, *keep]))
     slice_rows = _SLICE_FACTOR * settings.slice_rows(locks.sparkSession)
     timeline = Timeline.of(moves, ["recording_id"], MOVE_ORDER, slice_rows=slice_rows)
-    machine = replace(_PLACEMENT, traced=traced)
+    machine = replace(PLACEMENT, traced=traced)
     return fold(timeline.transform(_as_bits), machine, BOARD.empty(), [*MOVE_ORDER, *keep])
 
 

@@ -3,13 +3,15 @@
 No window expresses such a fold, so Spark sorts the rows and streams them through a small
 step function in Arrow batches; memory use does not grow with the length of a key. The state can
 be anything, so it has to be relayed from one slice of a heavy key to the next. Where it is an
-integer, `tabulated` and `intervals` fold all slices at once and without a call per row.
+integer, `tabulated` and `intervals` fold all slices at once and without a call per row. Where it is
+an array of integers, all keys of a batch take each step together.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from playledger.sources.scratch import scratch_folder, temporary_folder, written
 
 ENTRY, CLOSES = "_entry", "_closes"
 
+# A step in NumPy costs about as much as this many plain ones, however few runs take it.
+_FEW_RUNS = 16
+
 
 def _unchanged(state: Any) -> Any:
     return state
@@ -33,6 +38,9 @@ class Machine:
 
     ``inputs`` names non-null columns. ``load`` and ``dump`` convert the state from and to its
     Spark value. If ``traced``, every row reports the state that it met.
+
+    If that value is an array of one length, ``step_all`` may give the same rule for many keys: it
+    takes a matrix with a value per row and an array per input, and returns a matrix and an array.
     """
 
     step: Callable[..., tuple[Any, int]]
@@ -40,6 +48,7 @@ class Machine:
     load: Callable[[Any], Any] = _unchanged
     dump: Callable[[Any], Any] = _unchanged
     traced: bool = False
+    step_all: Callable[..., tuple[np.ndarray, np.ndarray]] | None = None
 
 
 def fold(
@@ -68,6 +77,42 @@ def in_runs(rows: DataFrame, run: list[str], order: list[str], columns: list[str
     return ordered.select(*dict.fromkeys([*columns, ENTRY, CLOSES]))
 
 
+def side_by_side(
+    machine: Machine, entries: np.ndarray, bounds: np.ndarray, inputs: Sequence[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fold run ``r``, the rows ``bounds[r]:bounds[r + 1]``, from the state ``entries[r]``.
+
+    All runs take their first step together, then their second, until only the few longest are
+    left to finish alone. Returns each row's outcome, the state that each met if the machine is
+    traced, and each run's last state.
+    """
+    states, outcomes = entries.copy(), np.empty(bounds[-1], np.int64)
+    met = np.empty((bounds[-1] if machine.traced else 0, states.shape[1]), states.dtype)
+    runs, places = np.arange(len(states)), bounds[:-1]
+    while len(runs) > _FEW_RUNS:
+        if machine.traced:
+            met[places] = states[runs]
+        own = (column[places] for column in inputs)
+        states[runs], outcomes[places] = machine.step_all(states[runs], *own)
+        goes_on = places + 1 < bounds[runs + 1]
+        runs, places = runs[goes_on], places[goes_on] + 1
+    for run, first in zip(runs, places):
+        state = machine.load(states[run].tolist())
+        rest = zip(*(column[first : bounds[run + 1]].tolist() for column in inputs))
+        for place, row in enumerate(rest, first):
+            if machine.traced:
+                met[place] = machine.dump(state)
+            state, outcomes[place] = machine.step(state, *row)
+        states[run] = machine.dump(state)
+    return outcomes, met, states
+
+
+def _as_lists(states: np.ndarray, is_present: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The rows of a matrix, in order, at the places that are present, and null at the others."""
+    offsets = np.append(0, is_present.cumsum()) * states.shape[1]
+    return pa.ListArray.from_arrays(offsets, states.ravel(), kind, mask=pa.array(~is_present))
+
+
 def _trace(
     rows: DataFrame, run: list[str], order: list[str], machine: Machine, keep: list[str]
 ) -> DataFrame:
@@ -90,10 +135,26 @@ def _trace(
             results = [*batch.select(keep).columns, pa.array(outcomes, pa.int64()), *states]
             yield pa.record_batch(results, schema.names)
 
+    def walk_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = None
+        for batch in filter(len, batches):
+            closes, *inputs = (batch[name].to_numpy(False) for name in [CLOSES, *machine.inputs])
+            bounds = np.flatnonzero(np.concatenate([[True], closes[:-1], [True]]))
+            firsts = batch[ENTRY].take(bounds[:-1])
+            entries = firsts.flatten().to_numpy(False, writable=True).reshape(len(firsts), -1)
+            if unfinished is not None:
+                entries[0] = unfinished
+            outcomes, met, exits = side_by_side(machine, entries, bounds, inputs)
+            unfinished = None if closes[-1] else exits[-1]
+            before = _as_lists(met, np.full(len(batch), machine.traced), firsts.type)
+            results = pa.array(outcomes), before, _as_lists(exits, closes, firsts.type)
+            yield pa.record_batch([*batch.select(keep).columns, *results], schema.names)
+
     schema = StructType([rows.schema[name] for name in keep]).add("outcome", "long")
     for name in ("state_before", "final_state"):
         schema.add(name, rows.schema[ENTRY].dataType)
-    return in_runs(rows, run, order, [*keep, *machine.inputs]).mapInArrow(walk, schema)
+    runs = in_runs(rows, run, order, [*keep, *machine.inputs])
+    return runs.mapInArrow(walk_together if machine.step_all else walk, schema)
 
 
 def _relayed(
