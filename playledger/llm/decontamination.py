@@ -11,8 +11,11 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.llm.corpus import whole_text
 from playledger.llm.tasks import annotate, per_worker
 from playledger.llm.window_matcher import WindowMatcher
+from playledger.plans.skew import heavy_keys, join_around
+from playledger.sources.scratch import materialize
 
 WINDOW_WORDS = 13
 MAX_AUTOMATON_BYTES = 16 * 2**20
@@ -52,16 +55,18 @@ def _merged(passages: Column) -> Column:
     return F.aggregate(F.sort_array(passages), F.array().cast(_PASSAGES), add)
 
 
-def _with_more_hits(found: DataFrame, scans: Sequence[DataFrame]) -> DataFrame:
-    """Add the hits of further scans of the same documents."""
-    text_key = F.sha2(F.col("text"), 256)
+def _with_more_hits(docs: DataFrame, found: DataFrame, scans: Sequence[DataFrame]) -> DataFrame:
+    """Add the hits of further scans of ``docs``. A text with very many copies is not shuffled."""
+    text_key = F.sha2(whole_text(), 256).alias("key")
     hits = (
         reduce(DataFrame.union, scans)
         .where(F.size("passages") > 0)
-        .groupBy(text_key.alias("key"))
+        .groupBy(text_key)
         .agg(*(F.flatten(F.collect_set(name)).alias(name) for name in ("passages", "item_ids")))
     )
-    joined = found.alias("found").join(hits.alias("more"), text_key == F.col("more.key"), "left")
+    more = materialize(hits.select("key", F.struct("passages", "item_ids").alias("more")))
+    keyed = found.select(text_key, F.struct("*").alias("found"))
+    joined = join_around(keyed, more, ["key"], "left", heavy_keys(docs.select(text_key), ["key"]))
 
     def both(name: str) -> Column:
         return F.array_union(f"found.{name}", F.coalesce(f"more.{name}", f"found.{name}"))
@@ -104,7 +109,7 @@ def find_contamination(
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
     found, *others = (_scanned(docs, items.where(part == k), window_words) for k in range(n_parts))
     if others:
-        found = _with_more_hits(found, others)
+        found = _with_more_hits(docs, found, others)
 
     n_hit = F.aggregate(
         "passages", F.lit(0).cast("long"), lambda n, run: n + run["end_word"] - run["first_word"]

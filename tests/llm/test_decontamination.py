@@ -132,3 +132,17 @@ def test_the_query_matches_brute_force(spark, small):
         )
     assert any(row["contaminated"] for row in expected)
     assert_rows(queries.contamination(spark, small).drop("passages"), expected)
+
+
+def test_many_copies_get_the_hits_of_every_automaton(spark, dice, small_slices):
+    items = [(number, sentence(dice, 15)) for number in range(8)]
+    hot = " ".join(text for _, text in items)
+    rows = [(n, [hot, None, f"{items[n % 8][1]} {n}"][n % 3]) for n in range(900)]
+    benchmark = table(spark, items, ITEMS)
+
+    found = find_contamination(table(spark, rows), benchmark, max_automaton_bytes=700).collect()
+
+    assert sorted(row[:2] for row in found) == rows
+    for row in found:
+        n_words, hit, item_ids = brute_force(row.text, items)
+        assert (row.n_words, row.n_hit, row.item_ids) == (n_words, len(hit), item_ids)
