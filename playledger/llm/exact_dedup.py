@@ -91,7 +91,7 @@ def _counted(rows: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch_of(batch["digest"].value_counts().flatten(), fields) for batch in batches)
 
-    return rows.select("digest").mapInArrow(count, _COUNTS)
+    return rows.select("digest").dropna().mapInArrow(count, _COUNTS)
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,8 @@ class DigestIndex:
     """How many live documents have each text.
 
     Methods take rows from `with_digest`, best stored ones, because they may be read twice.
-    An index never changes: `insert` and `delete` return a new one.
+    A null digest is never stored, deleted or found. An index never changes: `insert` and `delete`
+    return a new one.
     """
 
     buckets: DataFrame

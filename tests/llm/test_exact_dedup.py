@@ -50,6 +50,13 @@ def test_an_index_follows_insertions_and_deletions(spark, tmp_path):
     assert dict(grown.counts().collect()) == dict(grown.lookup(rows(asked)).collect()) == live
 
 
+def test_a_null_digest_is_never_stored_deleted_or_found(spark):
+    [digest] = digests(0, 1)
+    rows = table(spark, [(None,), (digest,), (None,)], "digest binary")
+    index = DigestIndex.empty(spark).insert(rows).delete(rows.where("digest IS NULL"))
+    assert index.counts().collect() == index.lookup(rows).collect() == [(digest, 1)]
+
+
 def test_texts_whose_digests_collide_are_told_apart_by_content(spark, monkeypatch):
     colliding = F.lit(bytes(32))
     monkeypatch.setattr(
