@@ -175,6 +175,17 @@ def find_near_duplicates(
     return _self_join(docs, forest, shingle_words, block_sets, _all_links)
 
 
+def _surplus(docs: DataFrame, forest: Forest, shingle_words: int, block_sets: int) -> DataFrame:
+    """Every ``doc_id`` that is not the least of its class."""
+    texts = docs.select("doc_id", "text")
+    classes = _self_join(texts, forest, shingle_words, block_sets, _connecting_links)
+    return classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
+
+
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return docs.join(broadcast_if_few(ids), docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     forest: Forest = Forest(),
@@ -183,7 +194,29 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the least id of each class of `find_near_duplicates`, and those without id."""
     docs = one_row_per_id(docs)
-    texts = docs.select("doc_id", "text")
-    classes = _self_join(texts, forest, shingle_words, block_sets, _connecting_links)
-    surplus = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    return docs.join(broadcast_if_few(surplus), docs["doc_id"] == surplus["doc_id"], "left_anti")
+    return _without(docs, _surplus(docs, forest, shingle_words, block_sets))
+
+
+def drop_remnants(
+    docs: DataFrame,
+    uncut: DataFrame,
+    forest: Forest = Forest(),
+    shingle_words: int = SHINGLE_WORDS,
+    block_sets: int = BLOCK_SETS,
+) -> DataFrame:
+    """Drop what is left of near duplicates whose shared passages have been cut out.
+
+    Cutting hides their similarity, so the documents are classed by their texts in ``uncut``. A row
+    goes if its text is shorter than it was, and its class has a lesser id that is still in
+    ``docs``. All other rows stay, as do those with a null id or text, or without an uncut text.
+    Rows that share an id count once, every column is kept, and an empty table gives no rows.
+    """
+    docs, size = one_row_per_id(docs), F.octet_length("text")
+    with workspace(docs.sparkSession) as stored:
+        left = broadcast_if_few(stored(docs.select("doc_id", size.alias("n_left"))))
+        originals = one_row_per_id(uncut.select("doc_id", "text")).join(left, "doc_id")
+        shortened = stored(originals.where(F.col("n_left") < size).select("doc_id"))
+        if shortened.isEmpty():
+            return docs
+        surplus = _surplus(originals, forest, shingle_words, block_sets)
+        return _without(docs, materialize(surplus.join(shortened, "doc_id")))
