@@ -3,8 +3,9 @@
     python corpus_pipeline.py <data folder> <output folder>
 
 A stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data
-folder, for ``labels`` and ``benchmark``. All but the last return the columns that they were given,
-whatever those are named, and give an empty table for an empty one. Texts are always read whole.
+folder, for ``labels``, ``benchmark`` and the uncut texts. All but the last return the columns that
+they were given, whatever those are named, and give an empty table for an empty one. Texts are
+always read whole.
 """
 
 import argparse
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from playledger.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, load_documents
 from playledger.llm.decontamination import find_contamination
 from playledger.llm.line_dedup import remove_repeated_lines
-from playledger.llm.near_duplicates import drop_near_duplicates
+from playledger.llm.near_duplicates import drop_near_duplicates, drop_remnants
 from playledger.llm.packing import pack, pieces_of
 from playledger.llm.quality import train_quality, with_features
 from playledger.llm.queries import PACKED_END_ID, VOCABULARY, training_labels
@@ -60,10 +61,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near duplicates, keep the document with the least id.
 
-    Null and empty texts form one class, and rows with a null id all stay. Of rows that share an
-    id, the one whose text sorts last counts.
+    A document that lost passages to the stage before is judged by its uncut text too, so that no
+    remnant of a near copy stays. Null and empty texts form one class, and rows with a null id all
+    stay. Of rows that share an id, the one whose text sorts last counts.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(drop_remnants(docs, load_documents(spark, sf_dir)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
