@@ -9,7 +9,7 @@ from playledger.sources.store import Store
 from tests.llm.made_up import ODD_TEXTS, prose, sentence, table, very_long, with_clashes
 from tests.support.files import write_tables
 
-JUNK, COPY, PADDED, NEAR_COPY, LEAK = range(100, 105)
+JUNK, COPY, PADDED, NEAR_COPY, LEAK, REMNANT = range(100, 106)
 STAGES = dict(corpus_pipeline.STAGES)
 
 
@@ -20,6 +20,7 @@ def texts():
     made = [prose(dice, dice.randint(1, 20)) for _ in range(100)]
     made = [text if n % 5 else text.replace(" ", " | ") for n, text in enumerate(made)]
     made[1:4] = (prose(dice, 8) for _ in range(3))
+    made[6] = prose(dice, 40)
     near_copy = made[3].replace(".\n", ";\n") + " Holm."
     return [
         *made,
@@ -28,6 +29,7 @@ def texts():
         f"{prose(dice)}\n{made[2]}",
         near_copy,
         prose(dice),
+        f"{made[6]}\n{prose(dice, 3)}",
     ]
 
 
@@ -50,7 +52,8 @@ def test_each_stage_removes_its_case_and_a_rerun_resumes(spark, texts, data_dir,
     for name, store in stores.items():
         kept = {row.doc_id for row in store.latest().read("rows").collect()}
         gone[name], left = left - kept, kept
-    assert list(gone.values()) == [{*range(0, 100, 5), JUNK}, {COPY}, {NEAR_COPY}, {LEAK}, set()]
+    unfit = {*range(0, 100, 5), JUNK}
+    assert list(gone.values()) == [unfit, {COPY}, {NEAR_COPY, REMNANT}, {LEAK}, set()]
 
     cleaned = stores["decontamination"].latest().read("rows")
     [padded] = cleaned.where(f"doc_id = {PADDED}").collect()
