@@ -2,13 +2,13 @@
 
 A late reset renumbers all of a player's later games, and a late lock changes the tier at
 which later ones are paid. A load therefore restates each player that it mentions, from the game
-in which their earliest new event falls. It works from the few events that matter to a score,
-which the store keeps. Raw events are read only once, older games are never shuffled, and the
-buckets of other players are not opened.
+in which their earliest new event falls. Each stored game notes the reset that opened it, so that
+point is found without reading an event. The load then works from the few events that matter to a
+score, which the store keeps. Raw events are read only once, older games are never shuffled, and
+the buckets of other players are not opened.
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,8 @@ from playledger.games.events import (
 from playledger.operators.sequences import holds, tiered_earnings
 from playledger.plans.skew import broadcast_if_few
 from playledger.plans.timeline import Timeline
-from playledger.sources.buckets import BucketedTable
-from playledger.sources.loads import weekly_loads
+from playledger.sources.buckets import BucketedTable, Load
+from playledger.sources.loads import side_jobs, weekly_loads
 from playledger.sources.scratch import scratch_folder, workspace
 from playledger.sources.store import Store
 from playledger.sources.tables import GAME_EVENTS
@@ -39,7 +39,8 @@ _CHANGE_SCHEMA = (
 
 SCORES = BucketedTable(
     "scores",
-    "player_id bigint, game_no bigint, total_units bigint, points bigint",
+    "player_id bigint, game_no bigint, total_units bigint, points bigint, "
+    "opened struct<ts:timestamp_ntz,event_id:bigint>",
     keys=["player_id", "game_no"],
 )
 
@@ -49,7 +50,7 @@ EVENTS = BucketedTable("events", SCORING_SCHEMA, keys=["player_id", "event_id"])
 
 def read_scores(store: Store) -> DataFrame:
     """Each game's ``total_units`` and ``points`` as of the last finished load."""
-    return SCORES.read(store)
+    return SCORES.read(store).drop("opened")
 
 
 def read_change_log(store: Store) -> DataFrame:
@@ -57,34 +58,41 @@ def read_change_log(store: Store) -> DataFrame:
     return store.appended(_CHANGE_LOG, _CHANGE_SCHEMA)
 
 
-def _reopened(history: DataFrame, arrived: DataFrame, n_players_at_most: int) -> DataFrame:
-    """Each affected player's distinct events from the last reset before their earliest new one.
+def _resume_points(games: DataFrame, arrived: Load) -> DataFrame:
+    """Per player of a load, the last reset before their earliest new event, if any: ``resumed``.
 
-    ``known`` marks those already stored, and ``n_skipped`` counts the resets before that one.
+    ``n_skipped`` counts the resets before that one.
     """
-    place = F.struct(*EVENT_ORDER)
-    known = history.select(*arrived.columns, F.lit(True).alias("known"))
-    events = known.union(arrived.withColumn("known", F.lit(False)))
-    earliest = arrived.groupBy("player_id").agg(F.min(place).alias("earliest"))
-    settled_reset = F.when(is_type(*RESETS) & (place < F.col("earliest")), place)
-    resumptions = (
-        events.join(broadcast_if_few(earliest, n_players_at_most), "player_id")
+    earliest = F.min(F.struct(*EVENT_ORDER)).alias("earliest")
+    players = arrived.rows.groupBy("player_id").agg(earliest)
+    n_skipped = F.greatest(F.max("game_no") - 1, F.lit(0))
+    return (
+        games.join(broadcast_if_few(players, arrived.n_rows), "player_id")
+        .where(F.col("opened") < F.col("earliest"))
+        .unionByName(arrived.rows.select("player_id"), allowMissingColumns=True)
         .groupBy("player_id")
-        .agg(
-            F.max(settled_reset).alias("resumed"),
-            F.greatest(F.count(settled_reset) - 1, F.lit(0)).alias("n_skipped"),
-        )
+        .agg(F.max("opened").alias("resumed"), n_skipped.alias("n_skipped"))
     )
+
+
+def _reopened(games: DataFrame, arrived: Load) -> DataFrame:
+    """Each affected player's distinct events from their resume point; stored ones are ``known``."""
+    columns, points = arrived.rows.columns, _resume_points(games, arrived)
     return (
-        events.join(broadcast_if_few(resumptions, n_players_at_most), "player_id")
-        .where(~holds(place < F.col("resumed")))
-        .groupBy(*arrived.columns, "n_skipped")
+        arrived.stored.select(*columns, F.lit(True).alias("known"))
+        .union(arrived.rows.withColumn("known", F.lit(False)))
+        .join(broadcast_if_few(points, arrived.n_rows), "player_id")
+        .where(~holds(F.struct(*EVENT_ORDER) < F.col("resumed")))
+        .groupBy(*columns, "n_skipped")
         .agg(F.bool_or("known").alias("known"))
     )
 
 
 def _changes(reopened: DataFrame) -> DataFrame:
-    """Score the reopened games without and with the new events, and keep those that differ."""
+    """Score the reopened games without and with the new events, and keep those that differ.
+
+    A game that has the same score, and only another reset as ``opened``, has no ``change_type``.
+    """
     sides = F.when(F.col("known"), F.lit([False, True])).otherwise(F.lit([True]))
     twice, after = reopened.withColumn("after", F.explode(sides)), F.col("after")
     games = in_games(Timeline.of(twice, ["player_id", "after"], EVENT_ORDER, repeats="absent"))
@@ -93,13 +101,22 @@ def _changes(reopened: DataFrame) -> DataFrame:
         units, points = (F.sum(F.when(side, F.col(name))) for name in ("units", "earned"))
         return F.struct(units.alias("total_units"), points.alias("points"))
 
-    change_type = F.when(F.isnull("old.points"), "insert").when(F.isnull("new.points"), "delete")
+    def opened(side: Column) -> Column:
+        fields = (F.max(F.when(side & is_type(*RESETS), F.col(n))).alias(n) for n in EVENT_ORDER)
+        return F.struct(*fields)
+
+    change_type = (
+        F.when(F.isnull("old.points"), "insert")
+        .when(F.isnull("new.points"), "delete")
+        .when(F.col("old") != F.col("new"), "update")
+    )
     return (
         tiered_earnings(games, cleared_rows(), within="game_no")
         .rows.groupBy("player_id", (F.col("game_no") + F.col("n_skipped")).alias("game_no"))
-        .agg(score(~after).alias("old"), score(after).alias("new"))
-        .where(F.col("old") != F.col("new"))
-        .select(*SCORES.keys, change_type.otherwise("update").alias("change_type"), "new.*")
+        .agg(score(~after), score(after), opened(~after), opened(after))
+        .toDF(*SCORES.keys, "old", "new", "was_opened", "opened")
+        .where((F.col("old") != F.col("new")) | (F.col("was_opened") != F.col("opened")))
+        .select(*SCORES.keys, change_type.alias("change_type"), "new.*", "opened")
     )
 
 
@@ -109,11 +126,13 @@ def apply_load(store: Store, load_week: date, events: DataFrame) -> bool:
         return False
     with store.publish(load_week.isoformat()) as version, workspace(store.spark) as stored:
         arrived = EVENTS.stage(store, scoring_events(events), stored)
-        reopened = stored(_reopened(arrived.stored, arrived.rows, arrived.n_rows))
-        EVENTS.append(store, version, reopened.where(~F.col("known")))
-        changes = _changes(reopened).withColumn("load_week", F.lit(load_week))
-        logged = SCORES.stage(store, changes, partial(version.write, _CHANGE_LOG))
-        SCORES.replace(store, version, logged, logged.rows.dropna(subset="points"))
+        reopened = stored(_reopened(SCORES.in_buckets(store, arrived.buckets), arrived))
+        with side_jobs(store.spark) as start:
+            start(EVENTS.append, store, version, reopened.where(~F.col("known")))
+            changes = SCORES.stage(store, _changes(reopened), stored)
+            logged = changes.rows.dropna(subset="change_type").drop("opened")
+            start(version.write, _CHANGE_LOG, logged.withColumn("load_week", F.lit(load_week)))
+            SCORES.replace(store, version, changes, changes.rows.dropna(subset="points"))
     return True
 
 

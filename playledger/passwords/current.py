@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from playledger.operators.records import first_per_key
 from playledger.passwords.attempts import ATTEMPT_ORDER, valid
 from playledger.sources.buckets import BucketedTable, Load
-from playledger.sources.loads import weekly_loads
+from playledger.sources.loads import side_jobs, weekly_loads
 from playledger.sources.scratch import scratch_folder, workspace
-from playledger.sources.store import Store, Version
+from playledger.sources.store import Store
 from playledger.sources.tables import PASSWORD_ATTEMPTS
 
 ACCEPTED = BucketedTable(
@@ -41,7 +41,7 @@ def _gains_and_losses(offered: Load) -> DataFrame:
     return changed.select("prompt_id", F.inline(F.array_compact(both)))
 
 
-def _changed_players(store: Store, version: Version, changes: Load) -> DataFrame:
+def _changed_players(store: Store, changes: Load) -> DataFrame:
     """The current password of each player who gained or lost a prompt.
 
     A gain is added to the player's stored row. Only a loss, which is rare, makes it necessary
@@ -50,9 +50,16 @@ def _changed_players(store: Store, version: Version, changes: Load) -> DataFrame
     known = changes.rows.drop("prompt_id").unionByName(CURRENT.matching(changes))
     losers = changes.rows.where(F.col("n_changes") < 0).select("player_id")
     if not losers.isEmpty():
-        held = ACCEPTED.read(store, pending=version).join(losers, "player_id", "left_semi")
-        as_changes = {"set_at": F.col("ts"), "n_changes": F.lit(1)}
-        held = held.withColumns(as_changes).select(*known.columns)
+        held = (
+            ACCEPTED.read(store)
+            .withColumnRenamed("ts", "set_at")
+            .withColumn("n_changes", F.lit(1))
+            .unionByName(changes.rows)
+            .join(losers, "player_id", "left_semi")
+            .groupBy("player_id", "set_at", "attempt_id")
+            .agg(F.sum("n_changes").alias("n_changes"))
+            .where(F.col("n_changes") > 0)
+        )
         known = known.join(losers, "player_id", "left_anti").unionByName(held)
     latest = F.max(F.struct("set_at", "attempt_id"))
     return known.groupBy("player_id").agg(
@@ -72,8 +79,9 @@ def apply_load(store: Store, load_week: date, attempts: DataFrame) -> bool:
         offered = ACCEPTED.stage(store, firsts, stored)
         changes = CURRENT.stage(store, _gains_and_losses(offered), stored)
         gains = changes.rows.where(F.col("n_changes") > 0).withColumnRenamed("set_at", "ts")
-        ACCEPTED.replace(store, version, offered._replace(rows=gains), gains)
-        CURRENT.replace(store, version, changes, _changed_players(store, version, changes))
+        with side_jobs(store.spark) as start:
+            start(ACCEPTED.replace, store, version, offered._replace(rows=gains), gains)
+            CURRENT.replace(store, version, changes, _changed_players(store, changes))
     return True
 
 

@@ -34,6 +34,10 @@ _MAX_FILES_PER_BUCKET = 8
 _FEWER_LISTING_JOBS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 128}
 
 
+def _is_one_of(buckets: Sequence[int]) -> str:
+    return f"{BUCKET} IN ({', '.join(map(str, sorted(buckets))) or 'NULL'})"
+
+
 class Load(NamedTuple):
     """Computed rows with their number, their ``buckets``, and all that is ``stored`` in those."""
 
@@ -77,9 +81,13 @@ class BucketedTable:
             rows = reader.option("basePath", self._folder(store)).parquet(*folders)
         return rows.where(wanted).drop("load", BUCKET)
 
-    def read(self, store: Store, pending: Version | None = None) -> DataFrame:
-        """All rows, as published or as a ``pending`` version has left them."""
-        return self._rows(store, self._layout(store, pending or store.newest()))
+    def read(self, store: Store) -> DataFrame:
+        """All published rows."""
+        return self._rows(store, self._layout(store, store.newest()))
+
+    def in_buckets(self, store: Store, buckets: Sequence[int]) -> DataFrame:
+        """The published rows of some buckets. Tables with one first key number theirs alike."""
+        return self._rows(store, self._layout(store, store.newest()), _is_one_of(buckets))
 
     def stage(self, store: Store, rows: DataFrame, stored: Stored) -> Load:
         """Compute rows that have the table's keys once, and note their buckets on the way."""
@@ -87,8 +95,7 @@ class BucketedTable:
         told = F.count("*").alias("n_rows"), F.collect_set(self._bucket(layout)).alias("buckets")
         rows = stored(rows.observe(seen, *told))
         n_rows, buckets = seen.get.values()
-        is_touched = f"{BUCKET} IN ({', '.join(map(str, sorted(buckets))) or 'NULL'})"
-        return Load(rows, n_rows, buckets, self._rows(store, layout, is_touched))
+        return Load(rows, n_rows, buckets, self._rows(store, layout, _is_one_of(buckets)))
 
     def _joined(self, load: Load, how: str) -> DataFrame:
         stored, wanted = load.stored, broadcast_if_few(load.rows.select(*self.keys), load.n_rows)

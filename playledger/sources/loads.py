@@ -5,9 +5,13 @@ log. One pass therefore notes when the files with each load's rows were written
 named. A load opens only the files within both spans; the names still tell after a bulk copy.
 """
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import monday_of
@@ -24,3 +28,16 @@ def weekly_loads(log: DataFrame) -> dict[date, DataFrame]:
         )
         for week, written, named in sorted(spans.collect())
     }
+
+
+@contextmanager
+def side_jobs(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Gives ``start(write, *arguments)``, for the writes on which the rest of a load does not wait.
+
+    The block ends only when all of them have, and fails if one did.
+    """
+    started, in_session = [], inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        yield lambda write, *arguments: started.append(pool.submit(in_session(write), *arguments))
+    for job in started:
+        job.result()

@@ -7,7 +7,7 @@ import pytest
 
 from playledger.games import incremental
 from playledger.passwords import current
-from playledger.sources.loads import weekly_loads
+from playledger.sources.loads import side_jobs, weekly_loads
 from playledger.sources.store import Store
 from playledger.sources.tables import CONSOLE_LINES, PIECE_CLAIMS, PIECE_KINDS
 from playledger.streaming.boards import LiveClaimChecks
@@ -72,6 +72,27 @@ def test_a_load_shuffles_no_more_after_ten_times_the_history(spark, odd_dir, tmp
     assert 0 < cost_after(40_000) <= 1.1 * cost_after(4_000)
 
 
+def test_a_late_reset_moves_the_resume_points_of_games_that_keep_their_score(spark, tmp_path):
+    store, log = Store(spark, str(tmp_path)), made_up_log(spark, 0, 100)
+    # Player 1 restarts at the multiples of 21 and clears a row at the other multiples of 3.
+    for week, ids in enumerate(["21, 42, 63", "0", "45"]):
+        load_week = MONDAY.date() + timedelta(weeks=week)
+        incremental.apply_load(store, load_week, log.where(f"event_id IN ({ids})"))
+
+    changes = incremental.read_change_log(store).where("load_week > '2025-03-03'").sort("load_week")
+    assert changes.select("game_no", "change_type", "points").collect() == [
+        (4, "insert", 0),
+        (3, "update", 100),
+    ]
+
+
+def test_a_failed_side_job_keeps_its_load_unpublished(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with pytest.raises(ZeroDivisionError), store.publish(), side_jobs(spark) as start:
+        start(divmod, 1, 0)
+    assert store.n_versions() == 0
+
+
 def test_a_batch_of_claims_reads_few_of_the_saved_boards(spark, tmp_path):
     n_boards, cells, inbox = 300_000, str(tmp_path / "cells"), tmp_path / "inbox"
     one_cell_each = "id AS board_id", "19 AS pos", "4 AS lane", "'I' AS kind"
