@@ -175,15 +175,21 @@ def find_near_duplicates(
     return _self_join(docs, forest, shingle_words, block_sets, _all_links)
 
 
-def _surplus(docs: DataFrame, forest: Forest, shingle_words: int, block_sets: int) -> DataFrame:
-    """Every ``doc_id`` that is not the least of its class."""
-    texts = docs.select("doc_id", "text")
-    classes = _self_join(texts, forest, shingle_words, block_sets, _connecting_links)
-    return classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
+def _versions(texts: DataFrame, uncut: DataFrame, stored: Stored) -> DataFrame:
+    """Each text, and the uncut form of each shortened one, with its ``owner`` and a new id."""
+    size = F.octet_length("text")
+    left = broadcast_if_few(stored(texts.select("doc_id", size.alias("n_left"))))
+    originals = one_row_per_id(uncut.select("doc_id", "text")).join(left, "doc_id")
+    both = texts.union(originals.where(F.col("n_left") < size).drop("n_left")).toDF("owner", "text")
+    return stored(both.dropna(subset="owner").withColumn("doc_id", F.monotonically_increasing_id()))
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(broadcast_if_few(ids), docs["doc_id"] == ids["doc_id"], "left_anti")
+def _least_owners(versions: DataFrame, classes: DataFrame) -> DataFrame:
+    """``doc_id, class_id`` for the versions that are not alone, in the ids of their owners."""
+    owned = classes.join(versions.drop("text").hint("merge"), "doc_id")
+    told = {"n": F.count("*"), "least": F.min("owner")}
+    named = with_summary(owned, ["class_id"], "owner", F.col("n") > 1, **told)
+    return named.select("owner", "least").toDF("doc_id", "class_id")
 
 
 def drop_near_duplicates(
@@ -191,32 +197,25 @@ def drop_near_duplicates(
     forest: Forest = Forest(),
     shingle_words: int = SHINGLE_WORDS,
     block_sets: int = BLOCK_SETS,
+    uncut: DataFrame | None = None,
 ) -> DataFrame:
-    """The row with the least id of each class of `find_near_duplicates`, and those without id."""
-    docs = one_row_per_id(docs)
-    return _without(docs, _surplus(docs, forest, shingle_words, block_sets))
+    """The row with the least id of each class of `find_near_duplicates`, and those without id.
 
+    Cutting shared passages out of a near copy hides its similarity. Given the ``uncut`` documents,
+    one whose text is now shorter therefore enters the join with both texts, and goes if either is
+    in a class with a lesser id. Uncut documents that are no longer in ``docs`` take no part.
+    """
 
-def drop_remnants(
-    docs: DataFrame,
-    uncut: DataFrame,
-    forest: Forest = Forest(),
-    shingle_words: int = SHINGLE_WORDS,
-    block_sets: int = BLOCK_SETS,
-) -> DataFrame:
-    """Drop what is left of near duplicates whose shared passages have been cut out.
+    def classes_of(texts: DataFrame) -> DataFrame:
+        return _self_join(texts, forest, shingle_words, block_sets, _connecting_links)
 
-    Cutting hides their similarity, so the documents are classed by their texts in ``uncut``. A row
-    goes if its text is shorter than it was, and its class has a lesser id that is still in
-    ``docs``. All other rows stay, as do those with a null id or text, or without an uncut text.
-    Rows that share an id count once, every column is kept, and an empty table gives no rows.
-    """
-    docs, size = one_row_per_id(docs), F.octet_length("text")
-    with workspace(docs.sparkSession) as stored:
-        left = broadcast_if_few(stored(docs.select("doc_id", size.alias("n_left"))))
-        originals = one_row_per_id(uncut.select("doc_id", "text")).join(left, "doc_id")
-        shortened = stored(originals.where(F.col("n_left") < size).select("doc_id"))
-        if shortened.isEmpty():
-            return docs
-        surplus = _surplus(originals, forest, shingle_words, block_sets)
-        return _without(docs, materialize(surplus.join(shortened, "doc_id")))
+    docs = one_row_per_id(docs)
+    texts = docs.select("doc_id", "text")
+    if uncut is None:
+        classes = classes_of(texts)
+    else:
+        with workspace(docs.sparkSession) as stored:
+            versions = _versions(texts, uncut, stored)
+            classes = materialize(_least_owners(versions, classes_of(versions.drop("owner"))))
+    surplus = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
+    return docs.join(broadcast_if_few(surplus), docs["doc_id"] == surplus["doc_id"], "left_anti")

@@ -1,8 +1,8 @@
-from playledger.llm.near_duplicates import drop_remnants
+from playledger.llm.near_duplicates import drop_near_duplicates
 from tests.llm.made_up import prose, sentence, table, with_clashes
 
 
-def test_only_what_is_left_of_a_near_copy_goes(spark, dice):
+def test_what_is_left_of_a_near_copy_goes_if_its_original_stays(spark, dice):
     original, lost, own = prose(dice, 40), prose(dice, 40), [sentence(dice) for _ in range(6)]
     rows = [
         (1, original, original[: len(original) // 2]),
@@ -14,10 +14,10 @@ def test_only_what_is_left_of_a_near_copy_goes(spark, dice):
         (None, f"{original}\n{own[4]}", own[4]),
     ]
     uncut = table(spark, [(0, lost), *(row[:2] for row in rows), rows[1][:2]])
-    docs = with_clashes(table(spark, [*(row[::2] for row in rows), (7, own[5])]), "n_left")
+    docs = with_clashes(table(spark, [*(row[::2] for row in rows), (7, own[5])]), "owner")
 
-    kept = drop_remnants(docs, uncut)
+    kept = drop_near_duplicates(docs, uncut=uncut)
 
     assert kept.dtypes == docs.dtypes
-    assert [row.doc_id for row in kept.sort("doc_id").collect()] == [None, 1, 3, 4, 5, 6, 7]
-    assert drop_remnants(table(spark, []), uncut).isEmpty()
+    assert [row.doc_id for row in kept.sort("doc_id").collect()] == [None, 1, 4, 5, 6, 7]
+    assert drop_near_duplicates(table(spark, []), uncut=uncut).isEmpty()
