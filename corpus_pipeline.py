@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playledger.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, load_documents
 from playledger.llm.decontamination import find_contamination
 from playledger.llm.line_dedup import remove_repeated_lines
-from playledger.llm.near_duplicates import drop_near_duplicates, drop_remnants
+from playledger.llm.near_duplicates import drop_near_duplicates
 from playledger.llm.packing import pack, pieces_of
 from playledger.llm.quality import train_quality, with_features
 from playledger.llm.queries import PACKED_END_ID, VOCABULARY, training_labels
@@ -37,7 +37,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop what the quality model, learned from the labelled documents, puts below its bar.
 
     Null and blank texts are always dropped, and nothing else is if there is nothing to learn
-    from. Repeated rows and rows with a null id are judged like any other.
+    from. Documents that tie at the bar all stay. Repeated rows and rows with a null id are judged
+    like any other.
     """
     measured = with_features(_boxed(docs))
     model = train_quality(measured, training_labels(spark, sf_dir))
@@ -65,7 +66,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     remnant of a near copy stays. Null and empty texts form one class, and rows with a null id all
     stay. Of rows that share an id, the one whose text sorts last counts.
     """
-    return drop_near_duplicates(drop_remnants(docs, load_documents(spark, sf_dir)))
+    return drop_near_duplicates(docs, uncut=DOCUMENTS.load(spark, sf_dir))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
