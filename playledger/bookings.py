@@ -34,11 +34,12 @@ def _availability(packed: DataFrame, key: str, grid: Grid) -> DataFrame:
 
 
 def run_booking_calendars(
-    occupied: DataFrame, requests: DataFrame, key: str, grid: Grid, output: str
+    occupied: DataFrame, requests: DataFrame, key: str, grid: Grid, output: str, runs: bool = False
 ) -> Version:
     """Answer ``requests`` against the ``occupied`` cells of the calendars named by ``key``.
 
-    The inputs are the slots and claims of `slots`; every request row counts. Publishes:
+    The inputs are the slots and claims of `slots`, and every request row counts. With ``runs``,
+    each occupied row has a ``length``, as for `slots.pack_runs`. Publishes:
 
     - ``answers``: each request's ``lane_shift`` and, if it fits unshifted, its ``slack``;
     - ``availability``: every day's ``free_lanes`` and ``n_free``, and its ``compact_pos`` once
@@ -46,8 +47,9 @@ def run_booking_calendars(
     - ``calendars``: the occupied ``lanes`` of the other days at their new ``pos``.
     """
     keys = dealt_by(occupied.select(key).union(requests.select(key)).distinct(), key)
+    pack = slots.pack_runs if runs else slots.pack_lanes
     with (
-        staged(slots.with_lanes(keys, occupied, key, grid)) as packed,
+        staged(slots.with_lanes(keys, occupied, key, grid, pack)) as packed,
         Store(occupied.sparkSession, output).publish() as version,
     ):
         version.write("answers", slots.answer_claims(requests, packed, key, grid))
@@ -71,13 +73,15 @@ def run_bookings(
     output: str,
     n_days: int = YEAR.n_pos,
     n_slots: int = YEAR.n_lanes,
+    runs: bool = False,
 ) -> Version:
     """Answer booking requests, publish availability and remove sold-out days.
 
     ``occupied`` is a Parquet table of ``key, pos, lane``; ``requests`` also has a ``shape``.
+    With ``runs``, an occupied row books ``length`` slots, which may go on into the next days.
     """
     tables = spark.read.parquet(occupied), spark.read.parquet(requests)
-    return run_booking_calendars(*tables, key, Grid(n_days, n_slots), output)
+    return run_booking_calendars(*tables, key, Grid(n_days, n_slots), output, runs)
 
 
 def _supplier_bookings(items: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -95,20 +99,18 @@ def _supplier_bookings(items: DataFrame) -> tuple[DataFrame, DataFrame]:
         return F.least(quantity, F.lit(longest)).cast("int")
 
     # A booking runs on into the next days. All requests longer than a day are refused alike.
-    first, cell = YEAR.cell_number(F.col("pos"), F.col("lane")), F.col("cell")
-    covered = F.sequence(first, first + length(YEAR.n_pos * YEAR.n_lanes) - 1)
-    occupied = runs.where(is_finished).select("l_suppkey", F.explode(covered).alias("cell"))
-    place = F.floor(cell / YEAR.n_lanes).alias("pos"), (cell % YEAR.n_lanes).alias("lane")
+    booked = length(YEAR.n_pos * YEAR.n_lanes).alias("length")
+    occupied = runs.where(is_finished).select("l_suppkey", "pos", "lane", booked)
     shape = F.array(F.array_repeat(F.lit(1), length(YEAR.n_lanes + 1))).alias("shape")
     requests = runs.where(~is_finished).select("l_orderkey", "l_suppkey", "pos", "lane", shape)
-    return occupied.select("l_suppkey", *place), requests
+    return occupied, requests
 
 
 def supplier_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per supplier and day of the year: its free slots, and how its requests were answered."""
     bookings = _supplier_bookings(LINEITEM.load(spark, data_dir))
     output = scratch_folder(spark, "calendars")
-    version = run_booking_calendars(*bookings, "l_suppkey", YEAR, output)
+    version = run_booking_calendars(*bookings, "l_suppkey", YEAR, output, runs=True)
     shift = F.col("lane_shift")
     counts = {
         "n_accepted": F.count_if(shift == 0),

@@ -8,7 +8,7 @@ A `Grid` may have any bounds, but claims meet it as one bit per cell. For a long
 for claims that list their cells, use `calendars`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +84,51 @@ def pack_lanes(slots: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
     return sets.groupBy(key).agg(lanes.alias("lanes"))
 
 
+def pack_runs(runs: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
+    """`pack_lanes` for runs of ``length`` cells from ``pos, lane``, without a row for each cell.
+
+    Runs may overlap, go on into the following positions and end at the floor. Those that begin
+    outside the grid or have no positive length are ignored. A run is cut only where it enters
+    another strip of lanes, and each piece sets the bits of all its lanes in one aggregation step.
+    """
+    width = min(grid.n_lanes, _MAX_SETS_AS_COLUMNS)
+    n_strips = -(-grid.n_lanes // width)
+
+    def divided(number: Column, by: int) -> tuple[Column, Column]:
+        return F.call_function("div", number, F.lit(by)), number % by
+
+    def piece_of(cell: Column) -> Column:
+        pos, lane = divided(cell, grid.n_lanes)
+        return pos * n_strips + divided(lane, width)[0]
+
+    first = grid.cell_number(F.col("pos").cast("long"), F.col("lane"))
+    end = first + F.least(F.col("length"), grid.n_pos * grid.n_lanes - first)
+    covered = F.explode(F.sequence(piece_of(first), piece_of(end - 1)))
+    pieces = within(runs, grid).where(F.col("length") > 0).select(key, first, end, covered)
+
+    pos, strip = divided(F.col("_piece"), n_strips)
+    (band, place), origin = grid.banded(pos), grid.cell_number(pos, strip * width)
+    edges = F.col("_first") - origin, F.col("_end") - origin
+    placed = (
+        pieces.toDF(key, "_first", "_end", "_piece")
+        .select(key, band, strip * width, bits.only(place), *edges)
+        .toDF(key, "_band", "_lane", "_bit", "_first", "_end")
+    )
+
+    def members(offset: int) -> Column:
+        is_covered = (F.col("_first") <= offset) & (F.col("_end") > offset)
+        return F.bit_or(F.when(is_covered, F.col("_bit")).otherwise(0))
+
+    def entry(found: Column, offset: Column) -> Column:
+        number = grid.set_number(F.col("_band"), F.col("_lane") + offset)
+        return F.struct(number.alias("number"), found.alias("members"))
+
+    sets = F.slice(F.array(*map(members, range(width))), 1, grid.n_lanes - F.col("_lane"))
+    strips = placed.groupBy(key, "_band", "_lane").agg(sets.alias("_sets"))
+    entries = F.flatten(F.collect_list(F.transform("_sets", entry)))
+    return strips.groupBy(key).agg(_scattered(entries, grid.n_bands * grid.n_lanes).alias("lanes"))
+
+
 def pack_rows(slots: DataFrame, key: str, grid: Board = BOARD) -> DataFrame:
     """One row per grid with ``rows``, the occupied lanes of each position."""
     rows = _sets(F.col("pos"), F.col("lane"), grid.n_pos)
@@ -107,9 +152,15 @@ def join_contents(grids: DataFrame, contents: DataFrame, key: str) -> DataFrame:
     return grids.join(contents.hint("merge"), key, "left")
 
 
-def with_lanes(grids: DataFrame, slots: DataFrame, key: str, grid: Grid = BOARD) -> DataFrame:
+def with_lanes(
+    grids: DataFrame,
+    slots: DataFrame,
+    key: str,
+    grid: Grid = BOARD,
+    pack: Callable[[DataFrame, str, Grid], DataFrame] = pack_lanes,
+) -> DataFrame:
     """Add ``lanes`` to a frame with one row per grid."""
-    joined = join_contents(grids, pack_lanes(slots, key, grid), key)
+    joined = join_contents(grids, pack(slots, key, grid), key)
     return joined.withColumn("lanes", F.coalesce("lanes", grid.empty()))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger.boards.claims import grant_claims
 from playledger.bookings import run_booking_calendars
-from playledger.functions.grid import Board, Grid, rotated
+from playledger.functions.grid import BAND, Board, Grid, rotated
 from playledger.operators import calendars, slots
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Store
@@ -194,3 +194,22 @@ def test_a_booking_job_publishes_answers_availability_and_compacted_days(spark,
     assert [day.free_lanes for day in days[:6]] == [[0, 1, 2], [0, 1, 2], [1, 2], [], [0, 2], []]
     assert [day.compact_pos for day in days] == [2, 3, 4, None, 5, None, *range(6)]
     assert sorted(version.read("calendars").collect()) == [(1, 4, [0], 2), (1, 5, [1], 4)]
+
+
+@pytest.mark.parametrize("grid", [SMALL, Grid(n_pos=130, n_lanes=70)], ids=["small", "banded"])
+def test_runs_are_packed_like_the_cells_that_they_cover(spark, grid):
+    dice, n_cells = Random(3), grid.n_pos * grid.n_lanes
+    places = (divmod(dice.randrange(n_cells), grid.n_lanes) for _ in range(200))
+    runs = [(dice.randrange(60), *at, dice.randint(1, 3 * grid.n_lanes)) for at in places]
+    runs += [runs[0], (60, 1, 1, 2**63 - 1), (None, 0, 0, 1)]
+    ignored = [(61, -1, 0, 9), (61, 0, grid.n_lanes, 1), (61, None, 0, 1)]
+    ignored += [(61, 0, 0, length) for length in (0, -4, None)]
+
+    wanted = {key: [0] * (grid.n_bands * grid.n_lanes) for key, *_ in runs}
+    for key, pos, lane, length in runs:
+        for cell in range(pos * grid.n_lanes + lane, n_cells)[:length]:
+            band, place = divmod(cell // grid.n_lanes, BAND)
+            wanted[key][band * grid.n_lanes + cell % grid.n_lanes] |= 1 << place
+
+    given = spark.createDataFrame(runs + ignored, "site int, pos int, lane int, length bigint")
+    assert dict(slots.pack_runs(given, "site", grid).collect()) == wanted
