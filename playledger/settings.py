@@ -9,9 +9,10 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SLICE_ROWS = "spark.playledger.sliceRows"
 BUCKETS = "spark.playledger.buckets"
 TRIGGER_BYTES = "spark.playledger.triggerBytes"
+TASK_BYTES = "spark.playledger.taskBytes"
 
 _DEFAULT_SLICE_ROWS = 100_000
-_DEFAULT_TRIGGER_BYTES_PER_CORE = 256 * 2**20
+_DEFAULT_TASK_BYTES = 256 * 2**20
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -29,9 +30,14 @@ def buckets(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS, str(shuffle_partitions(spark))))
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """About how many bytes of a micro-batch's files may end up in one task."""
+    return int(spark.conf.get(TASK_BYTES, str(_DEFAULT_TASK_BYTES)))
+
+
 def trigger_bytes(spark: SparkSession) -> int:
     """About how many bytes of new files one micro-batch reads; the rest wait for the next."""
-    default = _DEFAULT_TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    default = task_bytes(spark) * spark.sparkContext.defaultParallelism
     return int(spark.conf.get(TRIGGER_BYTES, str(default)))
 
 

@@ -98,7 +98,7 @@ class LiveAllocation(EventTimeJob):
     """
 
     inputs = (PIECE_CLAIMS, CELL_WRITES)
-    keys = ("board_id",)
+    keys, followed_key = ("board_id",), "board_id"
     output = "answers"
     output_schema = "claim_id bigint, board_id bigint, lane_shift int, n_occupied bigint"
 

@@ -3,24 +3,25 @@
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playledger.console.sessions import ECHO_TEMPLATE, LINE_ORDER, is_sentinel
 from playledger.operators.records import format_records
 from playledger.sources.tables import CONSOLE_LINES
 from playledger.streaming.event_time import EventTimeJob
 from playledger.streaming.operators import stream_take_until
-from playledger.streaming.ordered import busy_keys, shards_of
+from playledger.streaming.shards import busy_keys, shards_of
 
 
 class _SessionJob(EventTimeJob):
     inputs = (CONSOLE_LINES,)
-    keys = ("session_id",)
+    keys, followed_key = ("session_id",), "session_id"
 
     def needed(self, lines: DataFrame) -> list[DataFrame]:
         return [lines.drop("player_id")]
 
     def choose_layout(self, lines: DataFrame) -> dict[str, Any]:
-        return {"busy": busy_keys(lines, "session_id", is_sentinel())}
+        return {"busy": busy_keys(lines, "session_id", F.count_if(is_sentinel()))}
 
     def until_sentinel(self, lines: DataFrame, inclusive: bool) -> DataFrame:
         """Each session's lines before its first sentinel, or through it."""

@@ -29,6 +29,7 @@ from playledger.streaming.arrivals import (
     watermark_delay,
 )
 from playledger.streaming.job import CHECKPOINT, LiveJob
+from playledger.streaming.shards import bearable_bytes
 from playledger.streaming.ticks import Pacemaker, Ticks
 
 PATIENCE = timedelta(minutes=1)
@@ -47,11 +48,16 @@ class EventTimeJob(LiveJob):
 
     With ``patience``, a job that was started lets time pass on an input that has been silent for
     that long. Without it, the job waits for every input.
+
+    A job that takes the rows of a ``followed_key`` in order reads a skewed backlog in smaller
+    micro-batches, so that its busiest key, or shard of one, fits a task. That size is measured
+    anew at every start.
     """
 
     output: str
     output_schema: str | None = None
     keys: Sequence[str] = ()
+    followed_key: str | None = None
     time, arrival = "ts", "received_at"
     patience: timedelta | None = None
 
@@ -66,6 +72,7 @@ class EventTimeJob(LiveJob):
         self.delay, self.patience = delay, patience or self.patience
         self.ticks = Ticks(spark, self.path("ticks"))
         self.layout: dict[str, Any] = {}
+        self.batch_bytes = settings.trigger_bytes(spark)
 
     def needed(self, *streams: DataFrame) -> Sequence[DataFrame]:
         """What the job needs of each input. Nothing else is shuffled, held or set aside."""
@@ -131,7 +138,8 @@ class EventTimeJob(LiveJob):
         return self.store.appended("late", self.store.latest().read_note()["late"]).distinct()
 
     def start(self, *paths: str, **trigger: object) -> StreamingQuery:
-        streams = self._prepared(paths)
+        self._prepare(paths)
+        streams = self._paced_streams(paths)
         query = self.launch(self.writer(*streams), **trigger)
         if self.patience is not None:
             watched = query, self.ticks, _input_names(streams), self.patience
@@ -140,10 +148,12 @@ class EventTimeJob(LiveJob):
 
     def catch_up(self, *paths: str) -> Self:
         """Process the files that have arrived. Those of a first run may be in any order."""
+        self._prepare(paths)
         return self._drain(paths, timedelta() if self.note() else self._disorder(paths))
 
     def finish(self, *paths: str) -> Self:
         """Process the last files, in any order, and then let time run to its `end`."""
+        self._prepare(paths)
         # The last tick may share a micro-batch with the last files, but must not overtake them.
         if not (paths and self._fit_one_batch(paths)):
             self._drain(paths, self._disorder(paths))
@@ -174,23 +184,32 @@ class EventTimeJob(LiveJob):
     def _logs(self, paths: Sequence[str]) -> list[DataFrame]:
         return [table.read(self.spark, at) for table, at in zip(self.inputs, paths, strict=True)]
 
-    def _prepared(self, paths: Sequence[str]) -> list[DataFrame]:
-        """The input streams, once the layout is that of the checkpoint."""
+    def _prepare(self, paths: Sequence[str]) -> None:
+        """Take on the layout of the checkpoint, and size the micro-batches of this start."""
         kept = Store(self.spark, self.path("layout"))
         if not kept.n_versions():
             with kept.publish() as version:
                 version.write_note(**self.choose_layout(*self._logs(paths)))
         self.layout = kept.latest().read_note()
-        return self.streams(*paths)
+        self.batch_bytes = settings.trigger_bytes(self.spark)
+        if self.followed_key is not None:
+            key, busy = self.followed_key, self.layout.get("busy", ())
+            self.batch_bytes = min(
+                bearable_bytes(log, filesystem.total_bytes(self.spark, path), key, busy)
+                for log, path in zip(self._logs(paths), paths)
+            )
+
+    def _paced_streams(self, paths: Sequence[str]) -> list[DataFrame]:
+        with settings.overridden(self.spark, {settings.TRIGGER_BYTES: self.batch_bytes}):
+            return self.streams(*paths)
 
     def _drain(self, paths: Sequence[str], disorder: timedelta = timedelta()) -> Self:
-        writer = self.writer(*self._prepared(paths), disorder=disorder)
+        writer = self.writer(*self._paced_streams(paths), disorder=disorder)
         self.launch(writer, availableNow=True).awaitTermination()
         return self
 
     def _fit_one_batch(self, paths: Sequence[str]) -> bool:
-        limit = settings.trigger_bytes(self.spark)
-        return all(filesystem.total_bytes(self.spark, path) <= limit for path in paths)
+        return all(filesystem.total_bytes(self.spark, path) <= self.batch_bytes for path in paths)
 
     def _disorder(self, paths: Sequence[str]) -> timedelta:
         """How far arrival times step back from file to file, if that can matter."""

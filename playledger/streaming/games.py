@@ -22,7 +22,8 @@ from playledger.sources.tables import GAME_EVENTS
 from playledger.streaming import steps
 from playledger.streaming.event_time import PATIENCE, EventTimeJob
 from playledger.streaming.operators import accrual_inputs, stream_accrual, stream_idle_timeouts
-from playledger.streaming.ordered import Rows, Rule, State, busy_keys, flag, in_order, shards_of
+from playledger.streaming.ordered import Rows, Rule, State, flag, in_order
+from playledger.streaming.shards import busy_keys, shards_of
 
 _SCORED_TYPES = ("lock", *RESETS, *STOPS)
 
@@ -40,6 +41,7 @@ class LiveScores(_PlayerJob):
     """Appends the points, tier and fall interval of a player's current game after every lock."""
 
     payload = ("event_type", "cleared")
+    followed_key = "player_id"
     output = "scores"
     output_schema = (
         "event_id bigint, player_id bigint, game_no bigint, total_units bigint, "
@@ -48,7 +50,7 @@ class LiveScores(_PlayerJob):
 
     def choose_layout(self, events: DataFrame) -> dict[str, Any]:
         scored = events.where(is_type(*_SCORED_TYPES))
-        return {"busy": busy_keys(scored, "player_id", affects_score())}
+        return {"busy": busy_keys(scored, "player_id", F.count_if(affects_score()))}
 
     def transform(self, events: DataFrame) -> DataFrame:
         accrued = stream_accrual(
@@ -83,6 +85,7 @@ class LiveGravity(_PlayerJob):
     """Appends a trigger whenever a game's fall timer reaches the interval of its current tier."""
 
     payload = ("event_type", "cleared", "dt_ms")
+    followed_key = "player_id"
     output = "triggers"
     output_schema = "event_id bigint, player_id bigint, elapsed_ms bigint, interval_ms bigint"
 

@@ -39,6 +39,7 @@ class LiveLoyalty(EventTimeJob):
 
     inputs = (SHOP_EVENTS,)
     keys, arrival = ("user_id",), "ts"
+    followed_key = "user_id"
     patience = PATIENCE
     output = "visits"
     output_schema = (

@@ -1,4 +1,4 @@
-"""The cut, the accrual and the idle timeout, from a streaming DataFrame to a streaming DataFrame.
+"""The cut, retries, the accrual and the idle timeout, from one streaming DataFrame to another.
 
 The input needs a watermark: take the ``on_time`` rows of `screen`, or call ``withWatermark`` on
 the time with which ``order`` begins. Rows equal in ``keys`` and ``order`` count once, and in
@@ -59,6 +59,28 @@ def stream_take_until(
     return marked.observe("cut", *counts).where(taken).drop("_taken")
 
 
+def stream_tries(
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    ok: Column,
+    shards: Column | None = None,
+) -> DataFrame:
+    """Number each key's rows as ``try_no`` through its first that is ``ok``, and close the key.
+
+    The ``shards`` of a key take slices of time in turn, and share only two counts per slice.
+    """
+
+    def advance(state: State, rows: Rows, now: int) -> Rows:
+        was_read = steps.cut(state, rows["n_ok"], inclusive=True)
+        try_no = steps.running(state, "n_tries", rows["n_rows"][was_read])
+        return {ROW: rows[ROW][was_read], "try_no": try_no}
+
+    inputs = {"n_rows": F.lit(1).cast("long"), "n_ok": flag(ok)}
+    rule = Rule(inputs, steps.CUT | {"n_tries": 0}, ["try_no"], advance, sums=list(inputs))
+    return answer_rows(stream, keys, order, rule, shards)
+
+
 def accrual_inputs(units: Column, stop: Column, reset: Column) -> dict[str, Column]:
     """The inputs of `steps.accrue`. Null and negative units count as none."""
     return {"units": non_negative(units), "stop": flag(stop), "reset": flag(reset)}

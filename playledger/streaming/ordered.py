@@ -4,13 +4,11 @@ Rows reach a stateful function unsorted. They wait in their key's reorder buffer
 watermark passes them, and an event-time timeout wakes the keys that get no further row. A task
 holds a key's rows of one micro-batch and one allowed delay, never its history.
 
-Where most rows only *read* the state, a busy key is split into shards. Each shard gets all rows
-that change the state, and so has its own copy of it, but only its share of the others.
+A busy key is split as described in `shards`, if the rule allows it.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -20,16 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from playledger import settings
 from playledger.functions.clock import micros_of
 from playledger.streaming.arrivals import EventTime
+from playledger.streaming.shards import N_SHARDS, SHARD, dealt_with_copies, dealt_with_tallies
 
 Rows = dict[str, np.ndarray]
 State = dict[str, Any]
 
 TIME, ROW = "time", "row"
 
-_KEY, _SHARD = "_key", "_shard"
+_KEY, _CHANGES = "_key", "_changes"
 
 # Keys and rows pass through Python as JSON, because pandas would turn a bigint column with a null
 # into floats, and cannot hold every timestamp.
@@ -54,7 +52,10 @@ class Rule:
     for `TIME`, `ROW` and the ``inputs``, which are non-null bigints or strings. It updates
     ``state``, which begins as ``opening``, and returns an array for each of the bigint
     ``outputs``, and `ROW` if columns are kept. ``due(state)`` is the time at which it must run
-    even without a row. ``changes`` holds for all rows that can change the state.
+    even without a row.
+
+    Either of two promises lets a key be split: ``changes`` holds for all rows that can change the
+    state, or consecutive rows leave the same state as one row with the ``sums`` of those inputs.
     """
 
     inputs: Mapping[str, Column]
@@ -63,6 +64,7 @@ class Rule:
     advance: Callable[[State, Rows, int], Rows]
     due: Callable[[State], int | None] = _never
     changes: Column | None = None
+    sums: Sequence[str] = ()
 
 
 def flag(condition: Column) -> Column:
@@ -120,6 +122,12 @@ def _reordering(rule: Rule, buffered: T.StructType, order: Sequence[str]) -> Cal
     return handle
 
 
+def _in_shards(narrow: DataFrame, rule: Rule, order: Sequence[str]) -> DataFrame:
+    if rule.sums:
+        return dealt_with_tallies(narrow, _KEY, TIME, rule.sums, ROW)
+    return dealt_with_copies(narrow, F.xxhash64(*order), F.col(_CHANGES), ROW)
+
+
 def in_order(
     stream: DataFrame,
     keys: Sequence[str],
@@ -131,34 +139,34 @@ def in_order(
     """Apply a rule to each key's rows of a watermarked stream, by event time and then ``ties``.
 
     Returns a stream of the keys, the ``keep`` columns and the rule's outputs. Null is a key like
-    any other. ``shards`` gives each key's number of shards, for a rule that names its ``changes``
-    and answers row by row. Like the keys, it must stay the same for the life of a checkpoint.
+    any other. ``shards`` gives each key's number of shards, for a rule that can be split and
+    answers row by row. Like the keys, it must stay the same for the life of a checkpoint.
     """
-    event_time, group = EventTime.of(stream), list(keys)
+    event_time, group = EventTime.of(stream), [_KEY]
     sortable = {f"tie_{number}": _sortable(stream, name) for number, name in enumerate(ties)}
     carried = {ROW: F.to_json(F.struct(*keep), _JSON)} if keep else {}
+    columns = [
+        F.to_json(F.struct(*keys), _JSON).alias(_KEY),
+        event_time.derived(event_time.micros, TIME),
+        *(column.alias(name) for name, column in {**sortable, **rule.inputs, **carried}.items()),
+    ]
+    narrow, order = stream.select(*columns), [TIME, *sortable]
     if shards is not None:
-        if rule.changes is None or not keep:
+        if not keep or (rule.changes is None and not rule.sums):
             raise ValueError("this rule cannot be split into shards")
-        home = F.pmod(F.xxhash64(event_time.micros, *ties), shards)
-        places = F.when(rule.changes, F.sequence(F.lit(0), shards - 1)).otherwise(F.array(home))
-        stream, group = stream.withColumn(_SHARD, F.explode(places)), [*keys, _SHARD]
-        carried[ROW] = F.when(F.col(_SHARD) == home, carried[ROW])
+        flags = [] if rule.sums else [rule.changes.alias(_CHANGES)]
+        marked, group = stream.select(*columns, shards.alias(N_SHARDS), *flags), [_KEY, SHARD]
+        narrow = _in_shards(marked, rule, order).select(*narrow.columns, SHARD)
 
-    narrow = stream.select(
-        F.to_json(F.struct(*group), _JSON).alias(_KEY),
-        event_time.derived(event_time.micros, TIME),
-        *(column.alias(name) for name, column in {**sortable, **rule.inputs, **carried}.items()),
-    )
-    buffered, stored = narrow.drop(_KEY).schema, T.StructType()
+    buffered, stored = narrow.drop(*group).schema, T.StructType()
     for name, value in rule.opening.items():
         stored.add(name, "binary" if isinstance(value, bytes) else "long")
     for field in buffered:
         is_text = field.dataType == T.StringType()
         stored.add(f"waiting_{field.name}", T.ArrayType(field.dataType) if is_text else "binary")
     told = [*(f"{name} string" for name in [_KEY, *carried]), *(f"{o} long" for o in rule.outputs)]
-    results = narrow.groupBy(_KEY).applyInPandasWithState(
-        _reordering(rule, buffered, [TIME, *sortable]),
+    results = narrow.groupBy(*group).applyInPandasWithState(
+        _reordering(rule, buffered, order),
         ", ".join(told),
         stored,
         "append",
@@ -169,27 +177,3 @@ def in_order(
     parsed = {c: F.from_json(c, stream.select(*names).schema, _JSON) for c, names in packed.items()}
     answers = results.dropna(subset=list(packed)).withColumns(parsed)
     return answers.select(*(f"{column}.*" for column in packed), *rule.outputs)
-
-
-def busy_keys(log: DataFrame, key: str, changes: Column) -> list[tuple[Any, int]]:
-    """The keys of a stored log that are worth splitting, each with a number of shards.
-
-    They have more rows than a shuffle partition should, so there are fewer of them than
-    partitions. Copying a key's ``changes`` to its shards at most doubles its rows.
-    """
-    spark, n_rows = log.sparkSession, log.count()
-    fair_share = max(settings.slice_rows(spark), n_rows // settings.shuffle_partitions(spark))
-    if n_rows <= fair_share:
-        return []
-    size = F.count("*")
-    n_shards = F.ceil(F.least(4 * size / fair_share, size / (F.count_if(changes) + 1)))
-    sized = log.groupBy(key).agg(F.when(size > fair_share, n_shards).alias("n_shards"))
-    return [tuple(row) for row in sized.dropna().where(F.col("n_shards") > 1).collect()]
-
-
-def shards_of(key: str, busy: Sequence[Sequence[Any]]) -> Column | None:
-    """The argument ``shards`` for the result of `busy_keys`."""
-    if not busy:
-        return None
-    sizes = F.create_map(*map(F.lit, chain.from_iterable(busy)))
-    return F.coalesce(F.try_element_at(sizes, key), F.lit(1))

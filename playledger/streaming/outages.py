@@ -134,6 +134,7 @@ class LiveOutages(EventTimeJob):
         return stream_outages(rows, self.sources, self.time, self.interval)
 
     def finish(self, *paths: str) -> Self:
+        self._prepare(paths)
         # The end is not known until the last row has been read.
         self._drain(paths, self._disorder(paths))
         return super().finish(*paths)

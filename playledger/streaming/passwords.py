@@ -1,18 +1,20 @@
 """Live password prompts. Attempts are judged on arrival, so no state or output holds their text."""
 
-import numpy as np
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from playledger.functions.clock import micros_of
 from playledger.operators.validation import check_policy
 from playledger.passwords.attempts import ATTEMPT_ORDER, judged
 from playledger.sources.tables import PASSWORD_ATTEMPTS
-from playledger.streaming import steps
 from playledger.streaming.arrivals import EVENT_TIME, EventTime
 from playledger.streaming.event_time import EventTimeJob
 from playledger.streaming.job import LiveJob
-from playledger.streaming.ordered import Rows, Rule, State, flag, in_order
+from playledger.streaming.operators import stream_tries
+from playledger.streaming.shards import busy_keys, shards_of, time_slice
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_SLIDE = "15 minutes"
@@ -33,29 +35,26 @@ class LiveValidation(LiveJob):
         return reader.parquet(self.path("attempts")).select("attempt_id", "is_valid", "violations")
 
 
-def _read_tries(state: State, rows: Rows, now: int) -> Rows:
-    was_read = steps.cut(state, rows["accepted"], inclusive=True)
-    read = {name: rows[name][was_read] for name in ("attempt_id", "accepted")}
-    return read | {"try_no": steps.running(state, "n_tries", np.ones_like(read["accepted"]))}
-
-
 class LivePasswordSetup(EventTimeJob):
     """Numbers and judges each prompt's tries, and closes the prompt when it accepts one."""
 
     inputs = (PASSWORD_ATTEMPTS,)
-    keys = ("prompt_id",)
+    keys, followed_key = ("prompt_id",), "prompt_id"
     output = "verdicts"
     output_schema = "attempt_id bigint, prompt_id bigint, try_no bigint, accepted boolean"
 
     def needed(self, attempts: DataFrame) -> list[DataFrame]:
         return [judged(attempts, "prompt_id", *ATTEMPT_ORDER, self.arrival, "is_valid")]
 
+    def choose_layout(self, attempts: DataFrame) -> dict[str, Any]:
+        n_tallies = F.approx_count_distinct(time_slice(micros_of(attempts, self.time)))
+        return {"busy": busy_keys(attempts, "prompt_id", n_tallies)}
+
     def transform(self, attempts: DataFrame) -> DataFrame:
-        inputs = {"attempt_id": F.col("attempt_id"), "accepted": flag(F.col("is_valid"))}
-        rule = Rule(inputs, steps.CUT | {"n_tries": 0}, [*inputs, "try_no"], _read_tries)
-        distinct = attempts.dropDuplicatesWithinWatermark(["attempt_id"])
-        tries = in_order(distinct, self.keys, ["attempt_id"], rule)
-        return tries.withColumn("accepted", F.col("accepted") > 0)
+        accepted, shards = F.col("is_valid"), shards_of("prompt_id", self.layout["busy"])
+        attempts = attempts.drop(self.arrival)
+        tries = stream_tries(attempts, self.keys, ATTEMPT_ORDER, accepted, shards)
+        return tries.select("attempt_id", "prompt_id", "try_no", accepted.alias("accepted"))
 
 
 class LiveRejectionRates(EventTimeJob):

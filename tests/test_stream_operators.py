@@ -18,7 +18,12 @@ from playledger.sources.tables import Table
 from playledger.streaming import steps
 from playledger.streaming.arrivals import account, screen
 from playledger.streaming.event_time import StreamJob
-from playledger.streaming.operators import stream_accrual, stream_idle_timeouts, stream_take_until
+from playledger.streaming.operators import (
+    stream_accrual,
+    stream_idle_timeouts,
+    stream_take_until,
+    stream_tries,
+)
 from playledger.streaming.outages import OutageWatch
 from tests.support.compare import assert_rows, records
 from tests.support.files import deliver, write_backlog
@@ -126,6 +131,29 @@ def test_any_stream_can_accrue(finished, readings, n_shards):
     ]
 
 
+def test_shards_number_tries_like_one_loop_despite_disorder_copies_and_a_restart(plain_query):
+    def tries(stream):
+        on_time = screen(stream, "at", KEYS, delay=MINUTE, arrival="seen").on_time
+        return stream_tries(on_time, KEYS, ORDER, is_signal("ok"), shards=F.col("meter"))
+
+    dice, rows, wanted = Random(5), [], []
+    for meter, first_ok in ((1, 90), (2, 0), (3, 150), (4, 999), (7, 201)):
+        for number, second in enumerate(sorted(dice.sample(range(400), 250))):
+            choices = ["on", None] if number < first_ok else ["on", "ok"]
+            signal = "ok" if number == first_ok else dice.choice(choices)
+            for delay in dice.sample(range(61), dice.choice([1, 2])):
+                rows.append(reading(second / 60, signal, second, meter, delay=delay * SECOND))
+            if number <= first_ok:
+                wanted.append((meter, second, number + 1))
+    rows.sort(key=lambda row: row["seen"])
+
+    early, _ = plain_query(tries, rows[: len(rows) // 2])
+    rest, _ = plain_query(tries, [*rows[len(rows) // 2 :], reading(60, site="b")])
+
+    assert early and rest
+    assert sorted((row["meter"], row["amount"], row["try_no"]) for row in early + rest) == wanted
+
+
 def test_any_stream_can_time_out(finished, readings):
     job = finished(lambda rows: stream_idle_timeouts(rows, KEYS, ORDER, MINUTE), readings)
     fired = [(row.meter, row.fired_at.minute, row.n_events) for row in job.results().collect()]

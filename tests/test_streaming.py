@@ -290,6 +290,7 @@ def skewed_dir(spark, tmp_path_factory):
     rows = spark.range(30_000).selectExpr(
         *(f"id AS {name}_id" for name in ("event", "line", "claim", "write", "attempt")),
         *(f"if(id % 3 = 0, -1, id % 500) AS {name}_id" for name in ("player", "session", "board")),
+        "player_id AS prompt_id",
         "TIMESTAMP_NTZ '2025-03-03' + id * INTERVAL 1 SECOND AS ts",
         "ts AS received_at",
         "'lock' AS event_type",
@@ -308,6 +309,7 @@ def skewed_dir(spark, tmp_path_factory):
         (games.live_idle_timeouts, 30_000, 5_000),
         (games.live_scores, 30_000, 7_500),
         (console.live_lines_until_sentinel, 30_000, 5_000),
+        (passwords.live_tries, 30_000, 7_500),
         (invalidations.live_invalidations, 30_000, 12_000),
         (outages.live_outages, 12, 1_000),
     ],
@@ -324,6 +326,22 @@ def test_no_task_gets_all_rows_of_a_key_with_a_third_of_them(
     assert 0 < max(task.rows_read for task in tasks) < most_rows
 
 
+def test_a_key_that_cannot_be_split_is_read_a_task_full_at_a_time(spark, skewed_dir, tmp_path):
+    events = GAME_EVENTS.load(spark, skewed_dir).drop("dt_ms").selectExpr("*", "70 AS dt_ms")
+    inbox = Path(GAME_EVENTS.path(tmp_path))
+    write_backlog(inbox, GAME_EVENTS, events.sort("ts").toArrow().to_pylist(), n_files=6)
+    n_bytes = sum(path.stat().st_size for path in inbox.iterdir())
+    job = games.LiveGravity(spark, str(tmp_path / "output"))
+
+    sizes = {settings.TRIGGER_BYTES: n_bytes, settings.TASK_BYTES: n_bytes // 8}
+    with settings.overridden(spark, sizes):
+        tasks = shuffling_of(spark, tmp_path / "log", lambda: job.backfill(str(inbox)))
+
+    assert job.batch_bytes == pytest.approx(3 * n_bytes / 8, rel=0.01)
+    assert 0 < max(task.rows_read for task in tasks) < 5_000
+    assert_rows(job.results(), brute_force.live_gravity_ticks(str(tmp_path)))
+
+
 def test_a_batch_cut_off_before_publishing_is_redone(
     spark, odd_dir, tmp_path, stopped_before_publishing
 ):
