@@ -29,6 +29,9 @@ from playledger.sources.scratch import Stored, materialize, workspace
 SHINGLE_WORDS = 5
 BLOCK_SETS = 1024
 
+# A part of a large node and its two neighbours.
+_NEARBY_PARTS = 3
+
 
 def _sketches(docs: DataFrame, forest: Forest, n_words: int) -> DataFrame:
     def sketch(texts: list[bytes]) -> list[list]:
@@ -104,17 +107,29 @@ def _all_links(tiling: Tiling, members: DataFrame) -> DataFrame:
     return cliques.union(tiling.links(members, kin))
 
 
+def _most_strangers(crowd: DataFrame, kin: DataFrame) -> int:
+    """The most sets that any node holds beside its largest kin."""
+    stops = crowd.join(kin.toDF("set_id", "kin"), "set_id", "left").select("kin", F.inline("stops"))
+    sizes = stops.groupBy("node", "n", "kin").agg(F.count("kin").alias("n_kin"))
+    others = sizes.groupBy("node").agg(F.min(F.col("n") - F.col("n_kin")).alias("n_others"))
+    return others.agg(F.max("n_others")).first()[0]
+
+
 def _connecting_links(tiling: Tiling, members: DataFrame) -> DataFrame:
     """Enough of `_all_links` to give the same classes.
 
     Each part of a large node first meets only its neighbours, which connects most of a group of
-    near copies. All parts then meet, except where both are in the same class by now.
+    near copies. All parts then meet, except where both are in the same class by now. If no node
+    has more parts to compare than a neighbourhood, that saves nothing, and they all meet at once.
     """
     crowd, stored = _in_large_nodes(tiling, members), tiling.stored
     if crowd.isEmpty():
         return tiling.links(members)
     cliques, loners = _cliques_and_loners(tiling, crowd)
-    nearby = tiling.links(members, _with_loners(cliques.select("set_id", "root"), loners), reach=1)
+    kin = _with_loners(cliques.select("set_id", "root"), loners)
+    if _most_strangers(crowd, kin) <= _NEARBY_PARTS * tiling.block_sets:
+        return cliques.union(tiling.links(members, kin))
+    nearby = tiling.links(members, kin, reach=1)
     classes = stored(_classes(stored(cliques.union(nearby)), stored))
     # Each kin takes blocks of its own, which small classes would leave almost empty.
     is_large = 2 * F.col("n") > tiling.block_sets

@@ -85,8 +85,9 @@ def test_links_in_and_around_cliques_count_once(spark, large_groups):
     assert sorted(found.collect()) == brute_force(large_groups)
 
 
-def test_dropping_keeps_one_of_each_class_in_large_groups(spark, large_groups):
-    kept = drop_near_duplicates(table(spark, large_groups), block_sets=12).select("doc_id")
+@pytest.mark.parametrize("block_sets", [12, 48], ids=["neighbours_first", "all_at_once"])
+def test_dropping_keeps_one_of_each_class_in_large_groups(spark, large_groups, block_sets):
+    kept = drop_near_duplicates(table(spark, large_groups), block_sets=block_sets).select("doc_id")
     classes = {(class_id,) for _, class_id, *_ in brute_force(large_groups)}
     assert sorted(kept.collect()) == sorted(classes)
 
