@@ -10,9 +10,13 @@ SLICE_ROWS = "spark.playledger.sliceRows"
 BUCKETS = "spark.playledger.buckets"
 TRIGGER_BYTES = "spark.playledger.triggerBytes"
 TASK_BYTES = "spark.playledger.taskBytes"
+TASK_ROWS = "spark.playledger.taskRows"
+STATE_GROUPS = "spark.playledger.stateGroups"
 
 _DEFAULT_SLICE_ROWS = 100_000
 _DEFAULT_TASK_BYTES = 256 * 2**20
+_DEFAULT_TASK_ROWS = 500_000
+_DEFAULT_STATE_GROUPS = 1_024
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -35,6 +39,16 @@ def task_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_BYTES, str(_DEFAULT_TASK_BYTES)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows one task should sort or hold at once, however well they compress."""
+    return int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
+
+
+def state_groups(spark: SparkSession, default: int = _DEFAULT_STATE_GROUPS) -> int:
+    """The number of groups in which a stream's keys keep their state; fixed for a checkpoint."""
+    return int(spark.conf.get(STATE_GROUPS, str(default)))
+
+
 def trigger_bytes(spark: SparkSession) -> int:
     """About how many bytes of new files one micro-batch reads; the rest wait for the next."""
     default = task_bytes(spark) * spark.sparkContext.defaultParallelism

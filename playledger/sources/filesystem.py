@@ -5,8 +5,9 @@ They go through Hadoop's ``FileSystem``, so they work on every store Spark can r
 
 import atexit
 import re
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager, suppress
 
 from py4j.protocol import Py4JError
@@ -104,6 +105,13 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise OSError(f"could not publish {name} in {folder}")
 
 
+def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give files ascending modification times, a second apart, where the store allows that."""
+    for second, path in enumerate(paths, int(time.time()) - len(paths)):
+        system, resolved = _resolve(spark, path)
+        system.setTimes(resolved, second * 1000, -1)
+
+
 def clear_text(spark: SparkSession, path: str) -> None:
     """Rewrite a file so that it holds nothing."""
     system, resolved = _resolve(spark, path)

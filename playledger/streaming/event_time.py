@@ -6,6 +6,7 @@ table, and the rows that could not count to another.
 """
 
 import json
+import math
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -21,6 +22,7 @@ from playledger.functions.clock import MICROSECOND, MILLISECOND, micros_at, micr
 from playledger.sources import filesystem
 from playledger.sources.scratch import cached
 from playledger.sources.store import Store, schema_of
+from playledger.sources.tables import Table
 from playledger.streaming.arrivals import (
     ALLOWED_DELAY,
     EVENT_TIME,
@@ -28,6 +30,7 @@ from playledger.streaming.arrivals import (
     screen,
     watermark_delay,
 )
+from playledger.streaming.backlog import SortedBacklog
 from playledger.streaming.job import CHECKPOINT, LiveJob
 from playledger.streaming.shards import bearable_bytes
 from playledger.streaming.ticks import Pacemaker, Ticks
@@ -35,6 +38,8 @@ from playledger.streaming.ticks import Pacemaker, Ticks
 PATIENCE = timedelta(minutes=1)
 
 _END_OF_TIME = 2**60
+_GROUPS_PER_PARTITION = 32
+_FILES_PER_TASK = 2
 
 
 class EventTimeJob(LiveJob):
@@ -51,7 +56,8 @@ class EventTimeJob(LiveJob):
 
     A job that takes the rows of a ``followed_key`` in order reads a skewed backlog in smaller
     micro-batches, so that its busiest key, or shard of one, fits a task. That size is measured
-    anew at every start.
+    anew at every start. If it begins with a backfill of large logs whose files are out of order or
+    too large for a micro-batch, it reads them through a `SortedBacklog` in its output folder.
     """
 
     output: str
@@ -71,11 +77,13 @@ class EventTimeJob(LiveJob):
         super().__init__(spark, output)
         self.delay, self.patience = delay, patience or self.patience
         self.ticks = Ticks(spark, self.path("ticks"))
+        self.backlog = SortedBacklog(Store(spark, self.path("backlog")))
+        self._copied: dict[str, Table] = {}
         self.layout: dict[str, Any] = {}
         self.batch_bytes = settings.trigger_bytes(spark)
 
     def needed(self, *streams: DataFrame) -> Sequence[DataFrame]:
-        """What the job needs of each input. Nothing else is shuffled, held or set aside."""
+        """What the job needs of each input. Nothing else is shuffled, stored or set aside."""
         return streams
 
     @abstractmethod
@@ -86,13 +94,21 @@ class EventTimeJob(LiveJob):
         """How to spread the state, given the files at the first start. It is kept as `layout`."""
         return {}
 
+    def streams(self, *paths: str) -> list[DataFrame]:
+        return [table.stream(self.spark, at) for table, at in self._tables(paths)]
+
     def writer(self, *streams: DataFrame, disorder: timedelta = timedelta()) -> DataStreamWriter:
+        return self._writer_of_needed(*self.needed(*streams), disorder=disorder)
+
+    def _writer_of_needed(self, *streams: DataFrame, disorder: timedelta) -> DataStreamWriter:
         names, rules = _input_names(streams), (self.time, self.keys, self.delay, self.arrival)
         arrivals = [
             screen(stream, *rules, name=name, ticks=ticks, disorder=disorder)
-            for stream, name, ticks in zip(self.needed(*streams), names, self.ticks.streams(names))
+            for stream, name, ticks in zip(streams, names, self.ticks.streams(names))
         ]
-        results = self.transform(*(on_time for on_time, _ in arrivals))
+        n_groups = self.layout.get("state_groups") or settings.state_groups(self.spark)
+        with settings.overridden(self.spark, {settings.STATE_GROUPS: n_groups}):
+            results = self.transform(*(on_time for on_time, _ in arrivals))
         combine = partial(DataFrame.unionByName, allowMissingColumns=True)
         judged = reduce(combine, (rows for _, rows in arrivals))
         row = F.struct(*judged.drop(EVENT_TIME, REASON).columns).alias("row")
@@ -138,6 +154,8 @@ class EventTimeJob(LiveJob):
         return self.store.appended("late", self.store.latest().read_note()["late"]).distinct()
 
     def start(self, *paths: str, **trigger: object) -> StreamingQuery:
+        if self.backlog.exists():
+            raise ValueError("a backfill of unordered logs goes on with finish() or catch_up()")
         self._prepare(paths)
         streams = self._paced_streams(paths)
         query = self.launch(self.writer(*streams), **trigger)
@@ -149,11 +167,16 @@ class EventTimeJob(LiveJob):
     def catch_up(self, *paths: str) -> Self:
         """Process the files that have arrived. Those of a first run may be in any order."""
         self._prepare(paths)
+        if self.backlog.exists():
+            paths = self._sorted(paths)
+            return self._drain(paths, self._disorder(paths))
         return self._drain(paths, timedelta() if self.note() else self._disorder(paths))
 
     def finish(self, *paths: str) -> Self:
         """Process the last files, in any order, and then let time run to its `end`."""
         self._prepare(paths)
+        if self.backlog.exists() or self._needs_sorting(paths):
+            paths = self._sorted(paths)
         # The last tick may share a micro-batch with the last files, but must not overtake them.
         if not (paths and self._fit_one_batch(paths)):
             self._drain(paths, self._disorder(paths))
@@ -181,16 +204,26 @@ class EventTimeJob(LiveJob):
         _, recorded, *_ = filesystem.read_text(self.spark, entry).splitlines()
         return json.loads(recorded)["batchWatermarkMs"] * 1000
 
+    def _tables(self, paths: Sequence[str]) -> list[tuple[Table, str]]:
+        """Each path with the table at it: an input, or its copy in the `backlog`."""
+        given = zip(self.inputs, paths, strict=True)
+        return [(self._copied.get(at, table), at) for table, at in given]
+
     def _logs(self, paths: Sequence[str]) -> list[DataFrame]:
-        return [table.read(self.spark, at) for table, at in zip(self.inputs, paths, strict=True)]
+        return [table.read(self.spark, at) for table, at in self._tables(paths)]
 
     def _prepare(self, paths: Sequence[str]) -> None:
         """Take on the layout of the checkpoint, and size the micro-batches of this start."""
         kept = Store(self.spark, self.path("layout"))
         if not kept.n_versions():
+            usual = _GROUPS_PER_PARTITION * settings.shuffle_partitions(self.spark)
+            n_groups = settings.state_groups(self.spark, usual)
             with kept.publish() as version:
-                version.write_note(**self.choose_layout(*self._logs(paths)))
+                version.write_note(state_groups=n_groups, **self.choose_layout(*self._logs(paths)))
         self.layout = kept.latest().read_note()
+        self._size_batches(paths)
+
+    def _size_batches(self, paths: Sequence[str]) -> None:
         self.batch_bytes = settings.trigger_bytes(self.spark)
         if self.followed_key is not None:
             key, busy = self.followed_key, self.layout.get("busy", ())
@@ -199,12 +232,48 @@ class EventTimeJob(LiveJob):
                 for log, path in zip(self._logs(paths), paths)
             )
 
-    def _paced_streams(self, paths: Sequence[str]) -> list[DataFrame]:
-        with settings.overridden(self.spark, {settings.TRIGGER_BYTES: self.batch_bytes}):
+    def _needs_sorting(self, paths: Sequence[str]) -> bool:
+        """Whether a first run could not read these logs a bounded stretch of time at a time."""
+        if self.followed_key is None or self._fit_one_batch(paths):
+            return False
+        has_begun = filesystem.any_match(self.spark, filesystem.literally(self.path(CHECKPOINT)))
+        if has_begun or self._n_tasks_filled(paths) <= 1:
+            return False
+        sizes = (log.agg(F.max("_metadata.file_size")).first()[0] for log in self._logs(paths))
+        return self._disorder(paths) > self.delay or max(filter(None, sizes)) > self.batch_bytes
+
+    def _n_tasks_filled(self, paths: Sequence[str]) -> int:
+        """The size of the largest log, in tasks."""
+        spark, n_rows = self.spark, max(log.count() for log in self._logs(paths))
+        n_bytes = max(filesystem.total_bytes(spark, path) for path in paths)
+        size = max(n_rows / settings.task_rows(spark), n_bytes / settings.task_bytes(spark))
+        return min(math.ceil(size), n_rows)
+
+    def _sorted(self, paths: Sequence[str]) -> list[str]:
+        """Copy what is `needed` to the `backlog`, and return the paths to read instead."""
+        n_files = _FILES_PER_TASK * max(self._n_tasks_filled(paths), 1)
+        logs = self.needed(*self._logs(paths))
+        copies = self.backlog.update(logs, self.arrival, n_files)
+        for table, log, copy in zip(self.inputs, logs, copies):
+            self._copied[copy] = Table(table.name, schema_of(log))
+        self._size_batches(copies)
+        return copies
+
+    def _paced_streams(self, paths: Sequence[str], share: float = 1) -> list[DataFrame]:
+        pace = {settings.TRIGGER_BYTES: max(int(self.batch_bytes * share), 1)}
+        with settings.overridden(self.spark, pace):
             return self.streams(*paths)
 
+    def _streams_in_step(self, paths: Sequence[str]) -> list[DataFrame]:
+        """Read the same share of each backlog at a time: what runs ahead waits in the state."""
+        if self.followed_key is None or self._fit_one_batch(paths):
+            return self._paced_streams(paths)
+        sizes = [filesystem.total_bytes(self.spark, path) for path in paths]
+        return [self._paced_streams(paths, size / max(sizes))[n] for n, size in enumerate(sizes)]
+
     def _drain(self, paths: Sequence[str], disorder: timedelta = timedelta()) -> Self:
-        writer = self.writer(*self._paced_streams(paths), disorder=disorder)
+        build = self._writer_of_needed if self._copied.keys() & set(paths) else self.writer
+        writer = build(*self._streams_in_step(paths), disorder=disorder)
         self.launch(writer, availableNow=True).awaitTermination()
         return self
 
@@ -226,10 +295,12 @@ def _input_names(streams: Sequence[DataFrame]) -> list[str]:
 def _largest_step_back(log: DataFrame, arrived: Column) -> int:
     """Spark reads files by their modification times, and those with equal times in any order."""
     written = F.unix_millis("_metadata.file_modification_time").alias("written")
+    # The least and greatest of a string would make Spark sort all rows.
+    file = F.xxhash64("_metadata.file_path")
     files = log.groupBy(written).agg(
         F.min(arrived).alias("oldest"),
         F.max(arrived).alias("newest"),
-        (F.min("_metadata.file_path") < F.max("_metadata.file_path")).alias("tied"),
+        (F.min(file) < F.max(file)).alias("tied"),
     )
     earlier = Window.orderBy("written").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.greatest(F.max("newest").over(earlier), F.when(F.col("tied"), F.col("newest")))

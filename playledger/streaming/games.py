@@ -109,11 +109,18 @@ class LiveIdleTimeouts(_PlayerJob):
 
     gap = timedelta(milliseconds=GAME_SCHEME.schedule.start_ms)
     patience = PATIENCE
+    followed_key = "player_id"
     output = "timeouts"
     output_schema = "player_id bigint, fired_at timestamp_ntz, n_events bigint"
 
+    def choose_layout(self, events: DataFrame) -> dict[str, Any]:
+        return {"busy": busy_keys(events, "player_id", F.lit(0))}
+
     def transform(self, events: DataFrame) -> DataFrame:
-        return stream_idle_timeouts(events.drop(self.arrival), self.keys, EVENT_ORDER, self.gap)
+        players = [player for player, _ in self.layout["busy"]]
+        busy = F.col("player_id").isin(players) if players else False
+        events = events.drop(self.arrival)
+        return stream_idle_timeouts(events, self.keys, EVENT_ORDER, self.gap, busy=busy)
 
 
 def live_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from playledger.functions.clock import MICROSECOND
 from playledger.functions.tiers import Scheme, non_negative
 from playledger.streaming import steps
 from playledger.streaming.arrivals import EVENT_TIME, EventTime
-from playledger.streaming.ordered import ROW, Rows, Rule, State, flag, in_order
+from playledger.streaming.ordered import ROW, TIME, Rows, Rule, State, flag, in_order
 
 SLICE_LENGTH = timedelta(seconds=10)
 
@@ -125,9 +125,45 @@ def stream_idle_timeouts(
     order: Sequence[str],
     gap: timedelta,
     slice_length: timedelta = SLICE_LENGTH,
+    busy: Column | bool = True,
 ) -> DataFrame:
     """``keys, fired_at, n_events`` whenever a key has been quiet for more than ``gap``.
 
+    Keys that are ``busy``, by default all, are spread over tasks in slices of time, at the price of
+    an entry in the state for each waiting row. The others wait compressed in a reorder buffer.
+    A condition must depend only on the keys, and stay the same for the life of a checkpoint.
+    """
+    if min(gap, slice_length) < MICROSECOND:
+        raise ValueError("the gap and the slice length must be positive")
+    if busy is True:
+        return _sliced_timeouts(stream, keys, order, gap, slice_length)
+    if busy is False:
+        return _ordered_timeouts(stream, keys, order, gap)
+    is_busy = busy.eqNullSafe(True)
+    sliced = _sliced_timeouts(stream.where(is_busy), keys, order, gap, slice_length)
+    return _ordered_timeouts(stream.where(~is_busy), keys, order, gap).unionByName(sliced)
+
+
+def _ordered_timeouts(
+    stream: DataFrame, keys: Sequence[str], order: Sequence[str], gap: timedelta
+) -> DataFrame:
+    def advance(state: State, rows: Rows, now: int) -> Rows:
+        return steps.bursts(state, rows[TIME], now, gap // MICROSECOND, {}, {})
+
+    rule = Rule({}, steps.open_burst(), ["fired_at", "n_events"], advance, steps.burst_due)
+    fired_at = EventTime.of(stream).restored(F.col("fired_at"), stream.schema[order[0]].dataType)
+    return in_order(stream, keys, order[1:], rule, distinct=True).withColumn("fired_at", fired_at)
+
+
+def _sliced_timeouts(
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    gap: timedelta,
+    slice_length: timedelta,
+) -> DataFrame:
+    """The timeouts of keys of any size.
+
     Session windows are first found per key and slice of time, so a busy key is spread like any
     other. A slice has at most two that are near enough to its edges to go on beyond them, and only
     those meet the rest of their key, in a second session window that stitches them. They wait for
@@ -135,8 +171,6 @@ def stream_idle_timeouts(
     """
     event_time, kind = EventTime.of(stream), stream.schema[order[0]].dataType
     gap_us, slice_us = gap // MICROSECOND, slice_length // MICROSECOND
-    if min(gap_us, slice_us) < 1:
-        raise ValueError("the gap and the slice length must be positive")
     reach, time = min(gap_us, slice_us), event_time.micros
     in_slices = (
         stream.dropDuplicatesWithinWatermark([*keys, *order])

@@ -4,6 +4,9 @@ Rows reach a stateful function unsorted. They wait in their key's reorder buffer
 watermark passes them, and an event-time timeout wakes the keys that get no further row. A task
 holds a key's rows of one micro-batch and one allowed delay, never its history.
 
+Spark spends milliseconds on each call of a stateful Python function. Keys are therefore hashed into
+`settings.state_groups`, and one call serves all keys of a group.
+
 A busy key is split as described in `shards`, if the rule allows it.
 """
 
@@ -13,11 +16,14 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from playledger import settings
 from playledger.functions.clock import micros_of
 from playledger.streaming.arrivals import EventTime
 from playledger.streaming.shards import N_SHARDS, SHARD, dealt_with_copies, dealt_with_tallies
@@ -27,7 +33,9 @@ State = dict[str, Any]
 
 TIME, ROW = "time", "row"
 
-_KEY, _CHANGES = "_key", "_changes"
+_KEY, _GROUP, _CHANGES, _DUE, _N_COPIES = "_key", "_group", "_changes", "_due", "_n_copies"
+
+_RESULTS_AT_ONCE = 50_000
 
 # Keys and rows pass through Python as JSON, because pandas would turn a bigint column with a null
 # into floats, and cannot hold every timestamp.
@@ -84,48 +92,123 @@ def _sortable(stream: DataFrame, name: str) -> Column:
     return F.coalesce(F.concat(F.lit("."), F.make_valid_utf8(column.cast("string"))), F.lit(""))
 
 
-def _reordering(rule: Rule, buffered: T.StructType, order: Sequence[str]) -> Callable:
-    """The function for ``applyInPandasWithState``: a reorder buffer in front of the rule."""
-    advance, due, opening = rule.advance, rule.due, dict(rule.opening)
-    numeric = {T.LongType(): "int64", T.DoubleType(): "float64"}
-    dtypes = {field.name: numeric.get(field.dataType, "object") for field in buffered}
+def _unsorted_part(stream: DataFrame, name: str) -> Column:
+    """What tells apart the values of a column that `_sortable` makes equal."""
+    exact = T.IntegralType | T.BooleanType | T.TimestampType | T.TimestampNTZType
+    return F.isnull(name) if isinstance(stream.schema[name].dataType, exact) else F.col(name)
+
+
+def _packed(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
-    def loaded(column: bytes | list, dtype: str) -> np.ndarray:
-        return np.array(column, object) if dtype == "object" else np.frombuffer(column, dtype)
 
-    def dumped(column: np.ndarray) -> bytes | list:
-        return column.tolist() if column.dtype == object else column.tobytes()
+def _by_key(rows: pa.Table, order: Sequence[str], distinct: bool) -> tuple[Rows, dict[str, slice]]:
+    """The rows sorted by key and ``order``, and where each key's rows lie."""
+    keys = pc.unique(rows[_KEY])
+    owners = pc.index_in(rows[_KEY], keys).to_numpy()
+    columns = {name: rows[name].to_numpy() for name in rows.column_names if name != _KEY}
+    places = [owners, *(columns[name] for name in order)]
+    ranked = np.lexsort(places[::-1])
+    if distinct and len(ranked):
+        is_copy = np.ones(len(ranked) - 1, bool)
+        for place in (column[ranked] for column in places):
+            is_nan = pd.isna(place)
+            is_copy &= (place[1:] == place[:-1]) | (is_nan[1:] & is_nan[:-1])
+        ranked = ranked[np.append(True, ~is_copy)]
+    bounds = np.searchsorted(owners[ranked], np.arange(len(keys) + 1)).tolist()
+    spans = dict(zip(keys.to_pylist(), map(slice, bounds, bounds[1:])))
+    return {name: column[ranked] for name, column in columns.items()}, spans
+
+
+def _reordering(
+    rule: Rule, buffered: T.StructType, order: Sequence[str], distinct: bool
+) -> Callable:
+    """The function for ``applyInPandasWithState``: a reorder buffer in front of the rule.
+
+    A group stores two tables: its waiting rows, and its keys that are not in the opening state.
+    """
+    advance, due, opening = rule.advance, rule.due, dict(rule.opening)
+    kinds = {T.LongType(): pa.int64(), T.DoubleType(): pa.float64()}
+    of_rows = pa.schema({f.name: kinds.get(f.dataType, pa.large_string()) for f in buffered})
+    fields = {n: pa.binary() if isinstance(v, bytes) else pa.int64() for n, v in opening.items()}
+    of_keys = pa.schema({_KEY: pa.large_string(), _DUE: pa.int64(), **fields})
+    blank = dict.fromkeys({ROW} & set(buffered.names)) | dict.fromkeys(rule.outputs, 0)
+
+    def advanced(
+        known: pa.Table, rows: Rows, spans: Mapping[str, slice], now: int
+    ) -> tuple[pa.Table, dict[str, Rows]]:
+        """Run the keys that have rows or are due. Returns all states, and the results by key."""
+        has_rows = pc.is_in(known[_KEY], pa.array(list(spans), pa.large_string()))
+        is_woken = pc.or_(has_rows, pc.less_equal(known[_DUE], now).fill_null(False))
+        woken = {entry[_KEY]: entry for entry in known.filter(is_woken).to_pylist()}
+        changed, results = [], {}
+        for key, entry in (dict.fromkeys(spans, opening) | woken).items():
+            state, span = {name: entry[name] for name in opening}, spans.get(key, slice(0))
+            found = advance(state, {name: column[span] for name, column in rows.items()}, now)
+            if any(map(len, found.values())):
+                results[key] = found
+            values = {name: type(first)(state[name]) for name, first in opening.items()}
+            if (timer := due(values)) is not None or values != opening:
+                changed.append({_KEY: key, _DUE: timer, **values})
+        asleep = known.filter(pc.invert(is_woken))
+        return pa.concat_tables([asleep, pa.Table.from_pylist(changed, of_keys)]), results
+
+    def as_frames(results: Mapping[str, Rows]) -> Iterator[pd.DataFrame]:
+        sizes = [max(map(len, found.values())) for found in results.values()]
+        columns = {name: np.concatenate([r[name] for r in results.values()]) for name in blank}
+        columns[_KEY] = np.repeat(np.array(list(results), object), sizes)
+        for first in range(0, sum(sizes), _RESULTS_AT_ONCE):
+            some = {name: column[first:][:_RESULTS_AT_ONCE] for name, column in columns.items()}
+            yield pd.DataFrame({**some, _N_COPIES: 0})
 
     def handle(
-        key: tuple, frames: Iterable[pd.DataFrame], stored: GroupState
+        _: tuple, frames: Iterable[pd.DataFrame], stored: GroupState
     ) -> Iterator[pd.DataFrame]:
-        parts = [{n: frame[n].to_numpy(dtype) for n, dtype in dtypes.items()} for frame in frames]
-        state, now = dict(opening), stored.getCurrentWatermarkMs() * 1000
+        # Otherwise every worker keeps the memory of the largest group that it ever had.
+        pa.default_memory_pool().release_unused()
+        parts = [
+            pa.table([pa.array(frame[f.name].to_numpy(), f.type) for f in of_rows], schema=of_rows)
+            for frame in filter(len, frames)
+        ]
         if stored.exists:
-            state, waiting = dict(zip(opening, stored.get)), stored.get[len(opening) :]
-            parts.append({name: loaded(c, dtypes[name]) for name, c in zip(dtypes, waiting)})
-        rows = {name: np.concatenate([part[name] for part in parts]) for name in dtypes}
-        ranked = np.lexsort([rows[name] for name in reversed(order)])
-        ready, early = np.split(ranked, [np.count_nonzero(rows[TIME] <= now)])
-
-        timer, results = due(state), {}
-        if len(ready) or (timer is not None and timer <= now):
-            results = advance(state, {name: column[ready] for name, column in rows.items()}, now)
-        values = (type(first)(state[name]) for name, first in opening.items())
-        stored.update((*values, *(dumped(column[early]) for column in rows.values())))
-        if wanted := [at for at in (due(state), *rows[TIME][early[:1]]) if at is not None]:
+            known, waiting = map(_unpacked, stored.get)
+        else:
+            known, waiting = of_keys.empty_table(), of_rows.empty_table()
+        held, now = pa.concat_tables([waiting, *parts]), stored.getCurrentWatermarkMs() * 1000
+        is_ready = pc.less_equal(held[TIME], now)
+        ready, waiting = held.filter(is_ready), held.filter(pc.invert(is_ready))
+
+        rows, spans = _by_key(ready, order, distinct)
+        known, results = advanced(known, rows, spans, now)
+        stored.update((_packed(known), _packed(waiting)))
+        if wanted := {pc.min(known[_DUE]).as_py(), pc.min(waiting[TIME]).as_py()} - {None}:
             # A timeout fires once the watermark, in milliseconds, is beyond it.
-            stored.setTimeoutTimestamp((int(min(wanted)) - 1) // 1000)
-        if any(map(len, results.values())):
-            yield pd.DataFrame({_KEY: key[0], **results})
+            stored.setTimeoutTimestamp((min(wanted) - 1) // 1000)
+        if results:
+            yield from as_frames(results)
+        if n_copies := len(ready) - len(rows[TIME]):
+            yield pd.DataFrame([{**blank, _KEY: None, _N_COPIES: n_copies}])
 
     return handle
 
 
-def _in_shards(narrow: DataFrame, rule: Rule, order: Sequence[str]) -> DataFrame:
-    if rule.sums:
-        return dealt_with_tallies(narrow, _KEY, TIME, rule.sums, ROW)
-    return dealt_with_copies(narrow, F.xxhash64(*order), F.col(_CHANGES), ROW)
+def _in_shards(narrow: DataFrame, rule: Rule, order: Sequence[str], distinct: bool) -> DataFrame:
+    if not rule.sums:
+        return dealt_with_copies(narrow, F.xxhash64(*order), F.col(_CHANGES), ROW)
+    whole, split = narrow.where(F.col(N_SHARDS) == 1), narrow.where(F.col(N_SHARDS) > 1)
+    if distinct:
+        # Once it is in a tally, a copy can no longer be told from its original.
+        split = split.dropDuplicatesWithinWatermark([_KEY, *order])
+    dealt = dealt_with_tallies(split, _KEY, TIME, rule.sums, ROW)
+    return whole.withColumn(SHARD, F.lit(0).cast("long")).unionByName(dealt)
 
 
 def in_order(
@@ -135,15 +218,22 @@ def in_order(
     rule: Rule,
     keep: Sequence[str] = (),
     shards: Column | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Apply a rule to each key's rows of a watermarked stream, by event time and then ``ties``.
 
     Returns a stream of the keys, the ``keep`` columns and the rule's outputs. Null is a key like
     any other. ``shards`` gives each key's number of shards, for a rule that can be split and
-    answers row by row. Like the keys, it must stay the same for the life of a checkpoint.
+    answers row by row. Like the keys and `settings.state_groups`, it must stay the same for the
+    life of a checkpoint.
+
+    With ``distinct``, a key's rows that are equal in time and ``ties`` count once. They meet in the
+    reorder buffer, so that needs no state of its own. The observed metrics ``copies`` count them.
     """
-    event_time, group = EventTime.of(stream), [_KEY]
+    event_time, group = EventTime.of(stream), [_GROUP]
     sortable = {f"tie_{number}": _sortable(stream, name) for number, name in enumerate(ties)}
+    if distinct and ties:
+        sortable["tie_last"] = F.xxhash64(*(_unsorted_part(stream, name) for name in ties))
     carried = {ROW: F.to_json(F.struct(*keep), _JSON)} if keep else {}
     columns = [
         F.to_json(F.struct(*keys), _JSON).alias(_KEY),
@@ -151,27 +241,27 @@ def in_order(
         *(column.alias(name) for name, column in {**sortable, **rule.inputs, **carried}.items()),
     ]
     narrow, order = stream.select(*columns), [TIME, *sortable]
+    buffered = narrow.schema
     if shards is not None:
         if not keep or (rule.changes is None and not rule.sums):
             raise ValueError("this rule cannot be split into shards")
         flags = [] if rule.sums else [rule.changes.alias(_CHANGES)]
-        marked, group = stream.select(*columns, shards.alias(N_SHARDS), *flags), [_KEY, SHARD]
-        narrow = _in_shards(marked, rule, order).select(*narrow.columns, SHARD)
-
-    buffered, stored = narrow.drop(*group).schema, T.StructType()
-    for name, value in rule.opening.items():
-        stored.add(name, "binary" if isinstance(value, bytes) else "long")
-    for field in buffered:
-        is_text = field.dataType == T.StringType()
-        stored.add(f"waiting_{field.name}", T.ArrayType(field.dataType) if is_text else "binary")
-    told = [*(f"{name} string" for name in [_KEY, *carried]), *(f"{o} long" for o in rule.outputs)]
-    results = narrow.groupBy(*group).applyInPandasWithState(
-        _reordering(rule, buffered, order),
-        ", ".join(told),
-        stored,
+        marked, group = stream.select(*columns, shards.alias(N_SHARDS), *flags), [_GROUP, SHARD]
+        narrow = _in_shards(marked, rule, order, distinct).select(*narrow.columns, SHARD)
+
+    n_groups = settings.state_groups(stream.sparkSession)
+    grouped = narrow.withColumn(_GROUP, F.pmod(F.xxhash64(_KEY), n_groups)).groupBy(*group)
+    texts, numbers = [_KEY, *carried], [*rule.outputs, _N_COPIES]
+    results = grouped.applyInPandasWithState(
+        _reordering(rule, buffered, order, distinct),
+        ", ".join([*(f"{name} string" for name in texts), *(f"{name} long" for name in numbers)]),
+        "known binary, waiting binary",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
+    if distinct:
+        n_copies = F.coalesce(F.sum(_N_COPIES), F.lit(0))
+        results = results.observe("copies", n_copies.alias("n_copies"))
 
     packed = {_KEY: keys, **dict.fromkeys(carried, keep)}
     parsed = {c: F.from_json(c, stream.select(*names).schema, _JSON) for c, names in packed.items()}

@@ -119,13 +119,18 @@ def shards_of(key: str, busy: BusyKeys) -> Column | None:
 
 
 def bearable_bytes(log: DataFrame, n_bytes: int, key: str, busy: BusyKeys = ()) -> int:
-    """The size of a micro-batch in which no key or shard of a log has more than a task's bytes.
+    """The size of a micro-batch in which no key or shard of a log has more than fits a task.
 
-    It is at most `settings.trigger_bytes`. The largest share is estimated from that much of the
-    log's ``n_bytes``, in whole files, so a key that is busy in only a few files can exceed it.
+    It is at most `settings.trigger_bytes`, and holds about `settings.task_rows` at most for each
+    task that can run. The largest share is estimated from that much of the log's ``n_bytes``, in
+    whole files, so a key that is busy in only a few files can exceed it.
     """
-    spark = log.sparkSession
+    spark, n_rows = log.sparkSession, log.count()
     most, per_task = settings.trigger_bytes(spark), settings.task_bytes(spark)
+    if n_rows:
+        by_rows = max(n_bytes * settings.task_rows(spark) // n_rows, 1)
+        n_tasks = min(settings.shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        most, per_task = min(most, by_rows * n_tasks), min(per_task, by_rows)
     if min(most, n_bytes) <= per_task:
         return most
     sample = log.where(F.pmod(F.xxhash64("_metadata.file_name"), max(n_bytes // most, 1)) == 0)
