@@ -97,8 +97,7 @@ class LiveGravity(_PlayerJob):
         }
         outputs = ["event_id", "elapsed_ms", "interval_ms"]
         rule = Rule(inputs, steps.ACCRUAL | {"timer": 0}, outputs, _run_fall_timer)
-        distinct = events.dropDuplicatesWithinWatermark(["event_id"])
-        return in_order(distinct, self.keys, ["event_id"], rule)
+        return in_order(events, self.keys, ["event_id"], rule, distinct=True)
 
 
 class LiveIdleTimeouts(_PlayerJob):

@@ -58,10 +58,9 @@ class LiveLoyalty(EventTimeJob):
             _close_visits,
             steps.burst_due,
         )
-        distinct = events.dropDuplicatesWithinWatermark([*self.keys, self.time, *ties])
         fired_at = EventTime.of(events).restored(F.col("fired_at"), events.schema["ts"].dataType)
         derived = {"fired_at": fired_at, "tier": REWARDS.tier(F.col("total_units"))}
-        return in_order(distinct, self.keys, ties, rule).withColumns(derived)
+        return in_order(events, self.keys, ties, rule, distinct=True).withColumns(derived)
 
 
 def live_visits(spark: SparkSession, data_dir: str) -> DataFrame:
