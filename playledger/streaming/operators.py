@@ -31,8 +31,8 @@ def answer_rows(
     """The distinct rows that a rule returns, in their own columns, with the rule's outputs."""
     columns = stream.drop(EVENT_TIME, *rule.outputs).columns
     others = [name for name in columns if name not in keys]
-    distinct = stream.dropDuplicatesWithinWatermark([*keys, *order])
-    return in_order(distinct, keys, order[1:], rule, others, shards).select(*columns, *rule.outputs)
+    answers = in_order(stream, keys, order[1:], rule, others, shards, distinct=True)
+    return answers.select(*columns, *rule.outputs)
 
 
 def stream_take_until(

@@ -292,3 +292,16 @@ def test_steps_do_not_depend_on_where_batches_end(batches):
 
     events = [event for batch in batches for event in batch]
     assert run(batches) == run([events]) == run([[event] for event in events])
+
+
+def test_only_true_copies_are_dropped_where_ties_sort_alike(finished):
+    def passed(rows):
+        exact = "CAST(if(signal = 'exact', amount, 0) AS decimal(19, 0)) AS exact"
+        plain = "if(signal = 'exact', 0, amount) AS plain"
+        tied = rows.selectExpr("*", exact, plain, "double('NaN') AS odd")
+        return stream_take_until(tied, KEYS, [*ORDER, "exact", "plain", "odd"], F.lit(False))
+
+    ties = {("exact", 2**60), ("exact", 2**60 + 1), ("on", None), ("on", -(2**63))}
+    job = finished(passed, [reading(0, *tie) for tie in [*ties, *ties]])
+    found = job.results().select("signal", "amount").collect()
+    assert len(found) == len(ties) and set(found) == ties
