@@ -69,6 +69,7 @@ def test_the_state_has_no_entry_per_row_or_key(spark, logs_dir, tmp_path, job_ty
     "job_type",
     [
         LiveIdleTimeouts,
+        LiveScores,
     ],
 )
 def test_an_unordered_backfill_is_answered_a_part_at_a_time(spark, logs_dir, tmp_path, job_type):
