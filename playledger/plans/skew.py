@@ -24,10 +24,12 @@ _SAMPLES_PER_SLICE = 64
 _SAMPLE_SEED = 7
 
 
-def _sample(rows: DataFrame, slice_rows: int | None) -> tuple[DataFrame, int] | None:
+def _sample(
+    rows: DataFrame, slice_rows: int | None, n_rows: int | None = None
+) -> tuple[DataFrame, int] | None:
     """A sample of bounded size and how many of its rows stand for one slice."""
     slice_rows = slice_rows or settings.slice_rows(rows.sparkSession)
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     if n_rows <= slice_rows:
         return None
     slice_rows = max(slice_rows, -(-n_rows // MAX_SLICES))
@@ -51,10 +53,14 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_rows: int | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame | None:
     """The places in ``order`` at which heavy keys start a new slice, or None if there are none."""
-    sampled = _sample(rows.select(*keys, *order), slice_rows)
+    sampled = _sample(rows.select(*keys, *order), slice_rows, n_rows)
     if sampled is None:
         return None
     sample, per_slice = sampled
@@ -127,6 +133,19 @@ def broadcast_if_few(ids: DataFrame, n_rows: int | None = None) -> DataFrame:
     return F.broadcast(ids) if n_rows <= MAX_BROADCAST_IDS else ids
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle about ``n_rows`` by ``keys``, into so many tasks that each has `settings.task_rows`.
+
+    Spark merges small partitions but does not split those of a window or an aggregate. With the
+    session's number of them, a task's memory would grow with the input.
+    """
+    spark = rows.sparkSession
+    n_tasks = min(-(-n_rows // settings.task_rows(spark)), MAX_SLICES)
+    if n_tasks <= settings.shuffle_partitions(spark):
+        return rows.repartition(*keys)
+    return rows.repartition(n_tasks, *keys)
+
+
 def dealt_by(rows: DataFrame, key: str) -> DataFrame:
     """Spread small rows that each take much work, which Spark would merge into a few tasks."""
     return rows.repartition(settings.shuffle_partitions(rows.sparkSession), key)

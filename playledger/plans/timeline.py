@@ -15,7 +15,7 @@ from typing import Literal, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playledger.plans.skew import cut_points, join_bounded
+from playledger.plans.skew import cut_points, in_bounded_tasks, join_bounded
 from playledger.sources.scratch import cached
 
 SLICE = "_slice"
@@ -131,22 +131,25 @@ class Timeline:
         costly to compute, pass a cheaper frame with similar keys as ``sized_like``.
         """
         keys, order = tuple(keys), tuple(order)
-        cuts = cut_points(rows if sized_like is None else sized_like, keys, order, slice_rows)
+        measured = rows if sized_like is None else sized_like
+        n_rows = measured.count()
+        cuts = cut_points(measured, keys, order, slice_rows, n_rows)
         if cuts is None:
-            return cls(keys, order, _whole_keys(rows, keys, order, repeats))
+            return cls(keys, order, _whole_keys(rows, keys, order, repeats, n_rows))
 
         places = F.sort_array(F.collect_list(F.struct(*order)))
         cuts_by_key = cuts.coalesce(1).groupBy(*keys).agg(places.alias("_cuts"))
         most_cuts, cut_twice = cuts_by_key.agg(
             F.max(F.size("_cuts")), F.bool_or(F.size(F.array_distinct("_cuts")) < F.size("_cuts"))
         ).first()
-        light = _whole_keys(join_bounded(rows, cuts, keys, "left_anti"), keys, order, repeats)
+        ordinary = join_bounded(rows, cuts, keys, "left_anti")
+        light = _whole_keys(ordinary, keys, order, repeats, n_rows)
         heavy = _number_slices(join_bounded(rows, cuts_by_key, keys, "inner"), order, most_cuts)
         if cut_twice:
             # The copies of one row fill a slice and no cut can part them: combine them first.
-            heavy = _collapse(heavy, repeats).repartition(*keys, SLICE)
+            heavy = in_bounded_tasks(_collapse(heavy, repeats), [*keys, SLICE], n_rows)
         else:
-            heavy = _collapse(heavy.repartition(*keys, SLICE), repeats)
+            heavy = _collapse(in_bounded_tasks(heavy, [*keys, SLICE], n_rows), repeats)
         return cls(keys, order, light, heavy, cuts_by_key.select(*keys))
 
     @property
@@ -244,11 +247,12 @@ def _collapse(rows: DataFrame, repeats: Repeats) -> DataFrame:
 
 
 def _whole_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], repeats: Repeats
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], repeats: Repeats, n_rows: int
 ) -> DataFrame:
     """Bring each key's rows together. Copies are dropped in the sort that scans need anyway."""
+    rows = in_bounded_tasks(rows, keys, n_rows)
     if repeats != "drop":
-        return _collapse(rows.repartition(*keys), repeats)
+        return _collapse(rows, repeats)
     window = Window.partitionBy(*keys).orderBy(*order)
     is_first_copy = F.rank().over(window) == F.row_number().over(window)
     return rows.withColumn("_first_copy", is_first_copy).where("_first_copy").drop("_first_copy")
