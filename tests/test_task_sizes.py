@@ -50,6 +50,7 @@ def tables_dir(spark, tmp_path_factory):
         game_scores,
         next_event_predictions,
         event_transitions,
+        unusual_games,
     ],
 )
 def test_more_rows_make_more_tasks_and_the_same_result(spark, tables_dir, tmp_path, query):
