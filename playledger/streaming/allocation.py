@@ -121,12 +121,11 @@ class LiveAllocation(EventTimeJob):
             .union(_changes(writes, F.col(EVENT_TIME), F.col("write_id")))
             .union(_changes(saved, F.timestamp_seconds(F.lit(1))))
             .withColumn("is_claim", F.col("action") == _CLAIM)
-            .dropDuplicatesWithinWatermark(["board_id", EVENT_TIME, "is_claim", "id"])
         )
         inputs = {name: F.col(name).cast("long") for name in ("id", "action", "left", "room")}
         outputs = ["claim_id", "shift", "n_occupied"]
         rule = Rule(inputs | {"cells": F.col("cells")}, {"board": b""}, outputs, _allocate)
-        answers = in_order(rows, self.keys, ["is_claim", "id"], rule)
+        answers = in_order(rows, self.keys, ["is_claim", "id"], rule, distinct=True)
         lane_shift = F.nullif("shift", F.lit(_REFUSED)).cast("int").alias("lane_shift")
         return answers.select("claim_id", "board_id", lane_shift, "n_occupied")
 

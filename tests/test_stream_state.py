@@ -53,6 +53,7 @@ def logs_dir(spark, tmp_path_factory):
         LiveIdleTimeouts,
         LiveGravity,
         LivePasswordSetup,
+        LiveAllocation,
     ],
 )
 def test_the_state_has_no_entry_per_row_or_key(spark, logs_dir, tmp_path, job_type):
@@ -70,6 +71,7 @@ def test_the_state_has_no_entry_per_row_or_key(spark, logs_dir, tmp_path, job_ty
     [
         LiveIdleTimeouts,
         LiveScores,
+        LiveAllocation,
     ],
 )
 def test_an_unordered_backfill_is_answered_a_part_at_a_time(spark, logs_dir, tmp_path, job_type):
