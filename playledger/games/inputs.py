@@ -7,6 +7,7 @@ from playledger.functions.clock import MICROSECOND, elapsed
 from playledger.games.events import INPUTS, RESETS, is_deal, is_type, player_timeline
 from playledger.operators.ranking import top_per_group
 from playledger.operators.sequences import with_next
+from playledger.plans.skew import in_bounded_tasks
 from playledger.plans.timeline import upcoming
 from playledger.sources.scratch import materialize, staged
 from playledger.sources.tables import GAME_EVENTS
@@ -69,7 +70,8 @@ def _leading_sequences(parts: DataFrame, max_length: int) -> DataFrame:
     """The top sequences, where all those of one length over ``max_length`` count as one."""
     short_part = F.when(F.col("length") <= max_length, F.col("part"))
     spelled = F.when(F.sum("length") <= max_length, _joined_in_order(F.col("slice_no"), short_part))
-    sequences = parts.groupBy("player_id", "lock_id", F.col("piece").alias("kind")).agg(
+    by_lock = in_bounded_tasks(parts, ["player_id", "lock_id"], parts.count())
+    sequences = by_lock.groupBy("player_id", "lock_id", F.col("piece").alias("kind")).agg(
         F.sum("length").alias("n_inputs"), spelled.alias("inputs")
     )
     counts = sequences.groupBy("kind", "n_inputs", "inputs").agg(F.count("*").alias("n_locks"))

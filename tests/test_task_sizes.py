@@ -53,6 +53,7 @@ def tables_dir(spark, tmp_path_factory):
         unusual_games,
         counted_events,
         game_numbers,
+        frequent_input_sequences,
     ],
 )
 def test_more_rows_make_more_tasks_and_the_same_result(spark, tables_dir, tmp_path, query):
