@@ -54,6 +54,7 @@ def tables_dir(spark, tmp_path_factory):
         counted_events,
         game_numbers,
         frequent_input_sequences,
+        stock_balance,
     ],
 )
 def test_more_rows_make_more_tasks_and_the_same_result(spark, tables_dir, tmp_path, query):
