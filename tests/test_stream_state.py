@@ -54,6 +54,7 @@ def logs_dir(spark, tmp_path_factory):
         LiveGravity,
         LivePasswordSetup,
         LiveAllocation,
+        LiveEcho,
     ],
 )
 def test_the_state_has_no_entry_per_row_or_key(spark, logs_dir, tmp_path, job_type):
