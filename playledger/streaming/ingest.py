@@ -15,7 +15,7 @@ from playledger.functions.tiers import ROW_POINTS
 from playledger.games.events import EVENT_TYPES, is_type
 from playledger.operators.records import lookup_default
 from playledger.operators.sequences import holds
-from playledger.plans.skew import MAX_BROADCAST_IDS
+from playledger.plans.skew import MAX_BROADCAST_IDS, in_bounded_tasks
 from playledger.sources import filesystem
 from playledger.sources.tables import GAME_EVENTS, PIECE_KINDS
 from playledger.streaming.job import LiveJob
@@ -96,7 +96,8 @@ class EventIngest(LiveJob):
         spans = sorted(days.collect(), key=lambda day: day[1])
         if not spans:
             return
-        new = dated.distinct().join(self._stored_ids(dated, spans), "event_id", "left_anti")
+        by_id = in_bounded_tasks(dated, ["event_id"], sum(n for _, n, _, _ in spans))
+        new = by_id.distinct().join(self._stored_ids(dated, spans), "event_id", "left_anti")
         destination = F.when(F.col("status") == "ok", CLEAN).otherwise(QUARANTINE)
         (
             with_status(new, PIECE_KINDS.read(self.spark, self.kinds))

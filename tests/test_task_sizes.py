@@ -55,6 +55,7 @@ def tables_dir(spark, tmp_path_factory):
         game_numbers,
         frequent_input_sequences,
         stock_balance,
+        ingest_summary,
     ],
 )
 def test_more_rows_make_more_tasks_and_the_same_result(spark, tables_dir, tmp_path, query):
