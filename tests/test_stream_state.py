@@ -55,6 +55,7 @@ def logs_dir(spark, tmp_path_factory):
         LivePasswordSetup,
         LiveAllocation,
         LiveEcho,
+        LiveTakeUntil,
     ],
 )
 def test_the_state_has_no_entry_per_row_or_key(spark, logs_dir, tmp_path, job_type):
