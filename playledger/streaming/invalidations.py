@@ -97,7 +97,7 @@ class LiveInvalidations(EventTimeJob):
             lambda state, rows, now: _count_hits(state, rows, now, horizon),
         )
         cells = marks.withColumn("cell", F.explode("cells"))
-        outcomes = in_order(cells, ["group"], ["claim", "id", "cell"], rule)
+        outcomes = in_order(cells, ["group"], ["claim", "id", "cell"], rule, few_keys=True)
         hit_at = event_time.restored(F.col("hit_at"), claims.schema[self.time].dataType)
         first_hit_at = F.when(F.col("n_hits") > 0, hit_at).alias("first_hit_at")
         return outcomes.select("claim_id", "n_hits", first_hit_at)

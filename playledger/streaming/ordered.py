@@ -219,6 +219,7 @@ def in_order(
     keep: Sequence[str] = (),
     shards: Column | None = None,
     distinct: bool = False,
+    few_keys: bool = False,
 ) -> DataFrame:
     """Apply a rule to each key's rows of a watermarked stream, by event time and then ``ties``.
 
@@ -229,6 +230,7 @@ def in_order(
 
     With ``distinct``, a key's rows that are equal in time and ``ties`` count once. They meet in the
     reorder buffer, so that needs no state of its own. The observed metrics ``copies`` count them.
+    With ``few_keys``, each key is a group of its own, which spreads them more evenly over tasks.
     """
     event_time, group = EventTime.of(stream), [_GROUP]
     sortable = {f"tie_{number}": _sortable(stream, name) for number, name in enumerate(ties)}
@@ -250,7 +252,8 @@ def in_order(
         narrow = _in_shards(marked, rule, order, distinct).select(*narrow.columns, SHARD)
 
     n_groups = settings.state_groups(stream.sparkSession)
-    grouped = narrow.withColumn(_GROUP, F.pmod(F.xxhash64(_KEY), n_groups)).groupBy(*group)
+    home = F.col(_KEY) if few_keys else F.pmod(F.xxhash64(_KEY), n_groups)
+    grouped = narrow.withColumn(_GROUP, home).groupBy(*group)
     texts, numbers = [_KEY, *carried], [*rule.outputs, _N_COPIES]
     results = grouped.applyInPandasWithState(
         _reordering(rule, buffered, order, distinct),
