@@ -1,9 +1,13 @@
 """The rules for placing a piece, applied to booking calendars: a day per row, a slot per lane."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions import bits
+from playledger.functions import grid_batches
 from playledger.functions.grid import Grid
 from playledger.operators import slots
 from playledger.plans.skew import dealt_by
@@ -14,23 +18,26 @@ from playledger.sources.tables import LINEITEM
 # The days of a leap year, and the quarter-hours of a day.
 YEAR = Grid(n_pos=366, n_lanes=96)
 
+_CELLS_AT_ONCE = 2**21
 
-def _availability(packed: DataFrame, key: str, grid: Grid) -> DataFrame:
-    pos, full = F.col("pos"), F.col("full")
-    band, place = grid.banded(pos)
-    days = (
-        dealt_by(packed, key)
-        .withColumn("full", grid.full_positions(F.col("lanes")))
-        .withColumn("pos", F.explode(grid.positions()))
-    )
-    # As a generator's output, a day's sets and bit are worked out once and not for every lane.
-    sets = F.slice("lanes", grid.set_number(band, F.lit(0)) + 1, grid.n_lanes)
-    of_day = F.inline(F.array(F.struct(sets.alias("sets"), bits.only(place).alias("bit"))))
-    free = F.filter(grid.lane_numbers(), lambda n: F.get("sets", n).bitwiseAND(F.col("bit")) == 0)
-    compact_pos = F.when(~grid.is_among(pos, full), grid.compacted_pos(pos, full))
-    return days.select(key, pos, full, of_day).select(
-        key, pos, free.alias("free_lanes"), compact_pos.alias("compact_pos")
-    )
+
+def _days(packed: DataFrame, key: str, grid: Grid, occupied: bool) -> DataFrame:
+    """Every day's ``pos``, its occupied or else its free ``lanes``, and its ``compact_pos``."""
+    step = max(_CELLS_AT_ONCE // (grid.n_pos * grid.n_lanes), 1)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (b.slice(first, step) for b in batches for first in range(0, len(b), step)):
+            cells = grid_batches.occupancy(grid_batches.sets_of(some["lanes"], grid), grid)
+            is_full = cells.all(axis=2)
+            n_later = is_full[:, ::-1].cumsum(axis=1)[:, ::-1].ravel()
+            calendar, pos = np.indices(is_full.shape, np.int32).reshape(2, -1)
+            lanes = grid_batches.lane_lists(cells == occupied)
+            compact_pos = pa.array(pos + n_later, pa.int32(), mask=is_full.ravel())
+            yield pa.record_batch([some[0].take(calendar), pos, lanes, compact_pos], schema.names)
+
+    added = "int(NULL) AS pos", "CAST(NULL AS array<int>) AS lanes", "int(NULL) AS compact_pos"
+    schema = packed.select(key, *map(F.expr, added)).schema
+    return dealt_by(packed.select(key, "lanes"), key).mapInArrow(unpack, schema)
 
 
 def run_booking_calendars(
@@ -53,13 +60,11 @@ def run_booking_calendars(
         Store(occupied.sparkSession, output).publish() as version,
     ):
         version.write("answers", slots.answer_claims(requests, packed, key, grid))
-        days = _availability(packed, key, grid)
-        days = version.write("availability", days.withColumn("n_free", F.size("free_lanes")))
-        booked = days.where(F.col("n_free").between(1, grid.n_lanes - 1)).select(
-            key,
-            F.col("compact_pos").alias("pos"),
-            F.array_except(grid.lane_numbers(), "free_lanes").alias("lanes"),
-            F.col("pos").alias("old_pos"),
+        free = _days(packed, key, grid, occupied=False).withColumnRenamed("lanes", "free_lanes")
+        version.write("availability", free.withColumn("n_free", F.size("free_lanes")))
+        days = _days(packed, key, grid, occupied=True)
+        booked = days.where(F.size("lanes").between(1, grid.n_lanes - 1)).select(
+            key, F.col("compact_pos").alias("pos"), "lanes", F.col("pos").alias("old_pos")
         )
         version.write("calendars", booked)
     return version

@@ -8,12 +8,13 @@ A `Grid` may have any bounds, but claims meet it as one bit per cell. For a long
 for claims that list their cells, use `calendars`.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions import bits
+from playledger.functions import bits, grid_batches
 from playledger.functions.grid import BOARD, Board, Grid, covered_cells
 from playledger.plans.skew import dealt_by, spread_join
 from playledger.plans.timeline import Timeline, total
@@ -220,15 +221,23 @@ def answer_claims(
     shifts: Sequence[int] = SHIFTS,
 ) -> DataFrame:
     """`first_fit` and `next_blocker` in one pass, for every row of ``claims``, repeated or not."""
-    cells, lanes = F.col("_cells"), F.col("lanes")
-    shift = F.coalesce(*(F.when(grid.fits(cells, lanes, shift), shift) for shift in shifts))
-    return (
-        spread_join(claims, dealt_by(packed, key).hint("merge"), [key])
-        .withColumns({"lanes": F.coalesce(lanes, grid.empty()), "_cells": piece_cells()})
-        .withColumn("lane_shift", shift)
-        .withColumn("slack", F.when(F.col("lane_shift") == 0, grid.slack(cells, lanes)))
-        .drop("shape", "lanes", "_cells")
-    )
+    as_bytes = F.arrow_udf(grid_batches.as_bytes, "binary")
+    grids = packed.withColumn("lanes", as_bytes(F.coalesce("lanes", grid.empty())))
+    placed = spread_join(claims, dealt_by(grids, key).hint("merge"), [key])
+    kept = placed.drop("shape", "lanes", "lane_shift", "slack")
+    names = kept.columns
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            sets = grid_batches.sets_of_bytes(batch["lanes"], grid)
+            pieces = batch["shape"], (batch["_pos"], batch["_lane"])
+            shift, slack = grid_batches.shifts_and_slacks(sets, *pieces, grid, shifts)
+            answered = batch.select(names).append_column("lane_shift", shift)
+            yield answered.append_column("slack", slack)
+
+    origin = {f"_{name}": F.col(name).cast("long") for name in ("pos", "lane")}
+    answers = kept.selectExpr("*", "int(NULL) AS lane_shift", "bigint(NULL) AS slack")
+    return placed.withColumns(origin).mapInArrow(answer, answers.schema)
 
 
 def footprints(claims: DataFrame, packed: DataFrame, key: str, grid: Board = BOARD) -> DataFrame:

@@ -213,3 +213,27 @@ def test_runs_are_packed_like_the_cells_that_they_cover(spark, grid):
 
     given = spark.createDataFrame(runs + ignored, "site int, pos int, lane int, length bigint")
     assert dict(slots.pack_runs(given, "site", grid).collect()) == wanted
+
+
+def test_odd_claims_are_answered_by_the_grids_rules_without_a_lambda_per_cell(
+    spark, calendar, capsys
+):
+    (_, occupied), dice = calendar, Random(8)
+    shapes = [None, [], [None, []], [[0, 0]], [[None, 2], None, [1, 0, 1]], [[1] * 40], [[1]]]
+    origins = [None, -9, -1, 0, 61, 62, 200, 499, 500], [None, -1, 0, 30, 60, 99, 100]
+    rows = [
+        (n, dice.choice([1, 1, 2, None]), dice.choice(shapes), *map(dice.choice, origins))
+        for n in range(900)
+    ]
+    claims = spark.createDataFrame(rows, CLAIM_SCHEMA)
+    packed = materialize(slots.pack_lanes(occupied, "board_id", LARGE))
+    answers = slots.answer_claims(claims, packed, "board_id", LARGE)
+    answers.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+
+    piece = slots.piece_cells(), F.coalesce("lanes", LARGE.empty())
+    shift = F.coalesce(*(F.when(LARGE.fits(*piece, shift), shift) for shift in slots.SHIFTS))
+    slack = F.when(shift == 0, LARGE.slack(*piece))
+    wanted = claims.join(packed, "board_id", "left").select("claim_id", shift, slack)
+    found = answers.select("claim_id", "lane_shift", "slack")
+    assert sorted(found.collect()) == sorted(wanted.collect())
