@@ -62,6 +62,7 @@ class LiveScores(_PlayerJob):
             stop=is_type(*STOPS),
             reset=is_type(*RESETS),
             shards=shards_of("player_id", self.layout["busy"]),
+            keep=["event_id", "event_type"],
         )
         game = "player_id", F.col("session_no").alias("game_no")
         locks = accrued.where(F.col("counted") & is_type("lock"))

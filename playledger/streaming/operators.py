@@ -27,9 +27,14 @@ def answer_rows(
     order: Sequence[str],
     rule: Rule,
     shards: Column | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The distinct rows that a rule returns, in their own columns, with the rule's outputs."""
-    columns = stream.drop(EVENT_TIME, *rule.outputs).columns
+    """The distinct rows that a rule returns, in their own columns, with the rule's outputs.
+
+    With ``keep``, only the keys and those columns pass through Python, wait and are returned.
+    """
+    own = stream.select(*dict.fromkeys([*keys, *keep])) if keep else stream
+    columns = own.drop(EVENT_TIME, *rule.outputs).columns
     others = [name for name in columns if name not in keys]
     answers = in_order(stream, keys, order[1:], rule, others, shards, distinct=True)
     return answers.select(*columns, *rule.outputs)
@@ -95,11 +100,13 @@ def stream_accrual(
     stop: Column,
     reset: Column,
     shards: Column | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``session_no, counted, total_units, points, tier, interval_ms`` as of each row.
 
     A reset zeroes the totals, and a stop freezes them until the next reset. The ``shards`` of a
-    key share its stops, its resets and the rows that earn something.
+    key share its stops, its resets and the rows that earn something. Rows take less memory if
+    ``keep`` names the columns that are wanted beside the keys.
     """
 
     def advance(state: State, rows: Rows, now: int) -> Rows:
@@ -111,7 +118,7 @@ def stream_accrual(
     outputs = ["session_no", "counted", "total_units", "points"]
     rule = Rule(inputs, steps.ACCRUAL, outputs, advance, changes=changes)
     derived = {"counted": F.col("counted") > 0, **scheme.standing(F.col("total_units"))}
-    return answer_rows(stream, keys, order, rule, shards).withColumns(derived)
+    return answer_rows(stream, keys, order, rule, shards, keep).withColumns(derived)
 
 
 def _duration(micros: Column) -> Column:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from playledger import settings
 from playledger.sources import tables
 from playledger.sources.tables import GAME_EVENTS
+from playledger.streaming import operators
 from playledger.streaming.allocation import LiveAllocation
 from playledger.streaming.console import LiveEcho, LiveTakeUntil
 from playledger.streaming.games import LiveGravity, LiveIdleTimeouts, LiveScores
+from playledger.streaming.ordered import in_order
 from playledger.streaming.passwords import LivePasswordSetup
 from tests.support.compare import assert_rows
 from tests.support.files import write_rows
@@ -118,3 +120,25 @@ def test_a_sorted_backlog_holds_no_password(spark, logs_dir, tmp_path):
         job.backfill(tables.PASSWORD_ATTEMPTS.path(logs_dir))
     assert "candidate" not in job.backlog.store.latest().read("input-0").columns
     assert_rows(job.results(), expected(LivePasswordSetup, logs_dir))
+
+
+@pytest.mark.parametrize(
+    ("job_type", "wanted"),
+    [
+        (LiveScores, {"event_id", "event_type"}),
+    ],
+)
+def test_only_what_the_results_need_passes_through_python(
+    spark, logs_dir, tmp_path, monkeypatch, job_type, wanted
+):
+    carried = set()
+
+    def recording(stream, keys, ties, rule, keep, *others, **options):
+        carried.update(keep)
+        return in_order(stream, keys, ties, rule, keep, *others, **options)
+
+    monkeypatch.setattr(operators, "in_order", recording)
+    job = job_type(spark, str(tmp_path))
+    job.backfill(*(table.path(logs_dir) for table in job.inputs))
+    assert carried == wanted
+    assert_rows(job.results(), expected(job_type, logs_dir))
