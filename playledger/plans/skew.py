@@ -136,14 +136,16 @@ def broadcast_if_few(ids: DataFrame, n_rows: int | None = None) -> DataFrame:
 def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Shuffle about ``n_rows`` by ``keys``, into so many tasks that each has `settings.task_rows`.
 
-    Spark merges small partitions but does not split those of a window or an aggregate. With the
-    session's number of them, a task's memory would grow with the input.
+    The number of tasks is fixed here. Spark does not split the partitions of a window if the
+    session has few, and merges them by their compressed size if it has many. Either way, a task's
+    memory would grow with the input.
     """
     spark = rows.sparkSession
     n_tasks = min(-(-n_rows // settings.task_rows(spark)), MAX_SLICES)
-    if n_tasks <= settings.shuffle_partitions(spark):
+    if n_tasks <= 1:
         return rows.repartition(*keys)
-    return rows.repartition(n_tasks, *keys)
+    n_at_once = min(settings.shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(n_tasks, n_at_once), *keys)
 
 
 def dealt_by(rows: DataFrame, key: str) -> DataFrame:

@@ -66,3 +66,19 @@ def test_more_rows_make_more_tasks_and_the_same_result(spark, tables_dir, tmp_pa
         )
     assert 0 < max(task.rows_read for task in tasks) < 2 * TASK_ROWS
     assert_rows(query(spark, tables_dir), found)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        next_event_predictions,
+    ],
+)
+def test_many_partitions_are_not_merged_into_large_tasks(spark, tables_dir, tmp_path, query):
+    many_partitions = SMALL_TASKS | {
+        "spark.sql.shuffle.partitions": 2 * N_ROWS // TASK_ROWS,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+    }
+    with settings.overridden(spark, many_partitions):
+        tasks = shuffling_of(spark, tmp_path / "log", lambda: records(query(spark, tables_dir)))
+    assert 0 < max(task.rows_read for task in tasks) < 2 * TASK_ROWS
