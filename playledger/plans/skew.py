@@ -22,6 +22,7 @@ MAX_BROADCAST_IDS = 2_000_000
 
 _SAMPLES_PER_SLICE = 64
 _SAMPLE_SEED = 7
+_MAX_TASK_STRETCH = 8
 
 
 def _sample(
@@ -139,11 +140,18 @@ def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataF
     The number of tasks is fixed here. Spark does not split the partitions of a window if the
     session has few, and merges them by their compressed size if it has many. Either way, a task's
     memory would grow with the input.
+
+    Beyond `settings.unsorted_partitions`, a scan task must hold its whole split to sort it, and a
+    well compressed split has the rows of dozens of tasks. Tasks may therefore grow up to
+    eightfold to stay within that number.
     """
     spark = rows.sparkSession
     n_tasks = min(-(-n_rows // settings.task_rows(spark)), MAX_SLICES)
     if n_tasks <= 1:
         return rows.repartition(*keys)
+    n_unsorted = settings.unsorted_partitions(spark)
+    if n_tasks <= _MAX_TASK_STRETCH * n_unsorted:
+        n_tasks = min(n_tasks, n_unsorted)
     n_at_once = min(settings.shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return rows.repartition(max(n_tasks, n_at_once), *keys)
 

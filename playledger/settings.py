@@ -29,6 +29,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unsorted_partitions(spark: SparkSession) -> int:
+    """The most partitions to which a task can shuffle its rows without holding and sorting them."""
+    return int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def buckets(spark: SparkSession) -> int:
     """The number of hash buckets with which a stored table is created."""
     return int(spark.conf.get(BUCKETS, str(shuffle_partitions(spark))))

@@ -13,6 +13,7 @@ class Task(NamedTuple):
     rows_read: int
     rows_written: int
     rows_scanned: int
+    peak_bytes: int
 
 
 def shuffling_of(spark: SparkSession, folder: Path, work: Callable[[], object]) -> list[Task]:
@@ -39,6 +40,7 @@ def shuffling_of(spark: SparkSession, folder: Path, work: Callable[[], object])
             event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"],
             event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"],
             event["Task Metrics"]["Input Metrics"]["Records Read"],
+            event["Task Metrics"]["Peak Execution Memory"],
         )
         for event in events
         if "Task Metrics" in event

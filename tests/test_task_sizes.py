@@ -8,6 +8,7 @@ from playledger.games.scoring import game_scores
 from playledger.games.views import counted_events, game_numbers
 from playledger.models.anomalies import unusual_games
 from playledger.models.next_event import next_event_predictions
+from playledger.plans.skew import in_bounded_tasks
 from playledger.sources.tables import GAME_EVENTS, LINEITEM, PIECE_KINDS
 from playledger.stock import stock_balance
 from playledger.streaming.ingest import ingest_summary
@@ -72,6 +73,7 @@ def test_more_rows_make_more_tasks_and_the_same_result(spark, tables_dir, tmp_pa
     "query",
     [
         next_event_predictions,
+        event_transitions,
     ],
 )
 def test_many_partitions_are_not_merged_into_large_tasks(spark, tables_dir, tmp_path, query):
@@ -82,3 +84,17 @@ def test_many_partitions_are_not_merged_into_large_tasks(spark, tables_dir, tmp_
     with settings.overridden(spark, many_partitions):
         tasks = shuffling_of(spark, tmp_path / "log", lambda: records(query(spark, tables_dir)))
     assert 0 < max(task.rows_read for task in tasks) < 2 * TASK_ROWS
+
+
+def test_a_scan_does_not_hold_its_split_to_feed_hundreds_of_tasks(spark, tables_dir, tmp_path):
+    events = GAME_EVENTS.load(spark, tables_dir).select("event_id")
+    with settings.overridden(spark, {settings.TASK_ROWS: N_ROWS // 800}):
+        dealt = in_bounded_tasks(events, ["event_id"], N_ROWS)
+    tasks = shuffling_of(spark, tmp_path / "log", dealt.collect)
+    assert {task.peak_bytes for task in tasks if task.rows_scanned} == {0}
+    assert 0 < max(task.rows_read for task in tasks) < 8 * N_ROWS // 800
+
+
+def test_tasks_are_added_again_before_they_grow_too_large(spark):
+    dealt = in_bounded_tasks(spark.range(1), ["id"], 2_000 * settings.task_rows(spark))
+    assert dealt.rdd.getNumPartitions() == 2_000
