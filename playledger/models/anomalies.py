@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from playledger.functions.clock import MILLISECOND, elapsed
 from playledger.functions.tiers import ROW_POINTS
-from playledger.games.events import INPUTS, in_games, is_type, player_timeline
+from playledger.games.events import INPUTS, RESETS, in_games, is_type, player_timeline
+from playledger.operators.sequences import holds
 from playledger.plans.timeline import Timeline, previous, total
 from playledger.sources.scratch import materialize
 from playledger.sources.tables import GAME_EVENTS
@@ -40,10 +41,13 @@ _MIN_DEVIATION = 0.05
 
 def game_signals(events: DataFrame) -> DataFrame:
     """One row per game with its ``n_locks`` and `SIGNALS`; a signal without evidence is null."""
-    games = in_games(player_timeline(events, "event_type", "dt_ms", "cleared"))
-    timed = games.scan(within="game_no", ts_before=previous(F.col("ts"))).rows
+    timeline = player_timeline(events, "event_type", "dt_ms", "cleared")
+    timed = in_games(timeline.scan(ts_before=previous(F.col("ts")))).rows
+    # A game's counted events are consecutive and only a reset follows another game's event, so
+    # the events need no second sort by game.
+    ts_before = F.when(~holds(is_type(*RESETS)), F.col("ts_before"))
 
-    client_ms, wall_ms = F.col("dt_ms"), elapsed(F.col("ts_before"), F.col("ts"), MILLISECOND)
+    client_ms, wall_ms = F.col("dt_ms"), elapsed(ts_before, F.col("ts"), MILLISECOND)
     drift = F.tanh(F.log1p(client_ms) - F.log1p(wall_ms))
     log_gap = F.when(is_type(*INPUTS) & client_ms.between(0, _PAUSE_MS), F.log1p(client_ms))
     rows = F.when(is_type("lock") & F.col("cleared").isin(0, *ROW_POINTS), F.col("cleared"))

@@ -6,7 +6,7 @@ from playledger import settings
 from playledger.games.inputs import event_transitions, frequent_input_sequences
 from playledger.games.scoring import game_scores
 from playledger.games.views import counted_events, game_numbers
-from playledger.models.anomalies import unusual_games
+from playledger.models.anomalies import game_signals, unusual_games
 from playledger.models.next_event import next_event_predictions
 from playledger.plans.skew import in_bounded_tasks
 from playledger.sources.tables import GAME_EVENTS, LINEITEM, PIECE_KINDS
@@ -74,6 +74,7 @@ def test_more_rows_make_more_tasks_and_the_same_result(spark, tables_dir, tmp_pa
     [
         next_event_predictions,
         event_transitions,
+        unusual_games,
     ],
 )
 def test_many_partitions_are_not_merged_into_large_tasks(spark, tables_dir, tmp_path, query):
@@ -98,3 +99,25 @@ def test_a_scan_does_not_hold_its_split_to_feed_hundreds_of_tasks(spark, tables_
 def test_tasks_are_added_again_before_they_grow_too_large(spark):
     dealt = in_bounded_tasks(spark.range(1), ["id"], 2_000 * settings.task_rows(spark))
     assert dealt.rdd.getNumPartitions() == 2_000
+
+
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_signals_of_games_take_one_sort_of_the_events(spark, tables_dir):
+    assert plan_of(game_signals(GAME_EVENTS.load(spark, tables_dir))).count("- Sort [") == 1
+
+
+@pytest.mark.parametrize("slice_rows", [2, 100])
+def test_the_time_between_two_games_is_no_clock_drift(spark, slice_rows):
+    types = ["left", "lock", "start", None, "game_over", "left", "restart", "restart", "lock"]
+    seconds = [0, 1, 50, 51, 52, 60, 70, 80, 81]
+    rows = spark.createDataFrame(list(zip(types, seconds)), "event_type string, event_id long")
+    events = rows.selectExpr(
+        *("*", "1L AS player_id", "1000 AS dt_ms", "0 AS cleared"),
+        "TIMESTAMP_NTZ '2025-03-03' + event_id * INTERVAL 1 SECOND AS ts",
+    )
+    with settings.overridden(spark, {settings.SLICE_ROWS: slice_rows}):
+        drifts = dict(game_signals(events).select("game_no", "clock_drift").collect())
+    assert drifts == {0: 0.0, 1: 0.0, 2: None, 3: 0.0}
