@@ -149,7 +149,7 @@ class Timeline:
             # The copies of one row fill a slice and no cut can part them: combine them first.
             heavy = in_bounded_tasks(_collapse(heavy, repeats), [*keys, SLICE], n_rows)
         else:
-            heavy = _collapse(in_bounded_tasks(heavy, [*keys, SLICE], n_rows), repeats)
+            heavy = _whole_keys(heavy, [*keys, SLICE], order, repeats, n_rows)
         return cls(keys, order, light, heavy, cuts_by_key.select(*keys))
 
     @property

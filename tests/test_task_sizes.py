@@ -3,6 +3,7 @@
 import pytest
 
 from playledger import settings
+from playledger.games.events import player_timeline
 from playledger.games.inputs import event_transitions, frequent_input_sequences
 from playledger.games.scoring import game_scores
 from playledger.games.views import counted_events, game_numbers
@@ -75,6 +76,7 @@ def test_more_rows_make_more_tasks_and_the_same_result(spark, tables_dir, tmp_pa
         next_event_predictions,
         event_transitions,
         unusual_games,
+        counted_events,
     ],
 )
 def test_many_partitions_are_not_merged_into_large_tasks(spark, tables_dir, tmp_path, query):
@@ -121,3 +123,11 @@ def test_the_time_between_two_games_is_no_clock_drift(spark, slice_rows):
     with settings.overridden(spark, {settings.SLICE_ROWS: slice_rows}):
         drifts = dict(game_signals(events).select("game_no", "clock_drift").collect())
     assert drifts == {0: 0.0, 1: 0.0, 2: None, 3: 0.0}
+
+
+def test_a_heavy_key_drops_its_copies_without_a_hash_table(spark, tables_dir):
+    events = GAME_EVENTS.load(spark, tables_dir)
+    with settings.overridden(spark, {settings.SLICE_ROWS: TASK_ROWS}):
+        heavy = player_timeline(events.union(events), "event_type").heavy
+    assert "- HashAggregate(" not in plan_of(heavy)
+    assert sorted(row["event_id"] for row in records(heavy)) == list(range(0, N_ROWS, 2))
