@@ -34,8 +34,8 @@ def enriched_locks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game that each event belongs to."""
-    timeline = player_timeline(GAME_EVENTS.load(spark, data_dir), "event_type")
-    numbered = sessionize(timeline, is_type(*RESETS), "game_no")
+    events = GAME_EVENTS.load(spark, data_dir).withColumn("resets", is_type(*RESETS))
+    numbered = sessionize(player_timeline(events, "resets"), F.col("resets"), "game_no")
     return numbered.rows.select("event_id", "player_id", "game_no")
 
 

@@ -14,6 +14,7 @@ class Task(NamedTuple):
     rows_written: int
     rows_scanned: int
     peak_bytes: int
+    bytes_written: int
 
 
 def shuffling_of(spark: SparkSession, folder: Path, work: Callable[[], object]) -> list[Task]:
@@ -41,6 +42,7 @@ def shuffling_of(spark: SparkSession, folder: Path, work: Callable[[], object])
             event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"],
             event["Task Metrics"]["Input Metrics"]["Records Read"],
             event["Task Metrics"]["Peak Execution Memory"],
+            event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"],
         )
         for event in events
         if "Task Metrics" in event

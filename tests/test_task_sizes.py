@@ -77,6 +77,7 @@ def test_more_rows_make_more_tasks_and_the_same_result(spark, tables_dir, tmp_pa
         event_transitions,
         unusual_games,
         counted_events,
+        game_numbers,
     ],
 )
 def test_many_partitions_are_not_merged_into_large_tasks(spark, tables_dir, tmp_path, query):
@@ -131,3 +132,12 @@ def test_a_heavy_key_drops_its_copies_without_a_hash_table(spark, tables_dir):
         heavy = player_timeline(events.union(events), "event_type").heavy
     assert "- HashAggregate(" not in plan_of(heavy)
     assert sorted(row["event_id"] for row in records(heavy)) == list(range(0, N_ROWS, 2))
+
+
+def test_games_are_numbered_without_sorting_the_text_of_event_types(spark, tables_dir, tmp_path):
+    # Made-up garbled types, of 128 characters that hardly compress.
+    garbled = "sha2(string(event_id), 512) AS event_type"
+    events = GAME_EVENTS.load(spark, tables_dir).selectExpr("event_id", "player_id", "ts", garbled)
+    events.write.parquet(GAME_EVENTS.path(tmp_path))
+    tasks = shuffling_of(spark, tmp_path / "log", lambda: records(game_numbers(spark, tmp_path)))
+    assert 0 < sum(task.bytes_written for task in tasks) < 48 * N_ROWS
