@@ -249,13 +249,17 @@ def _collapse(rows: DataFrame, repeats: Repeats) -> DataFrame:
 def _whole_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], repeats: Repeats, n_rows: int
 ) -> DataFrame:
-    """Bring each key's rows together. Copies are dropped in the sort that scans need anyway."""
+    """Bring each key's rows together. Copies meet in the sort that scans need anyway."""
     rows = in_bounded_tasks(rows, keys, n_rows)
-    if repeats != "drop":
-        return _collapse(rows, repeats)
+    if repeats == "absent":
+        return rows
     window = Window.partitionBy(*keys).orderBy(*order)
-    is_first_copy = F.rank().over(window) == F.row_number().over(window)
-    return rows.withColumn("_first_copy", is_first_copy).where("_first_copy").drop("_first_copy")
+    rank = F.rank().over(window)
+    added = {"_first_copy": rank == F.row_number().over(window)}
+    if repeats == "count":
+        # A running count reaches through the last of the rows that are equal in order.
+        added[COPIES] = F.count("*").over(window) - rank + 1
+    return rows.withColumns(added).where("_first_copy").drop("_first_copy")
 
 
 def _number_slices(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """A task gets a bounded number of rows, however few shuffle partitions the session has."""
 
+from datetime import datetime
+
 import pytest
 
 from playledger import settings
@@ -78,6 +80,7 @@ def test_more_rows_make_more_tasks_and_the_same_result(spark, tables_dir, tmp_pa
         unusual_games,
         counted_events,
         game_numbers,
+        stock_balance,
     ],
 )
 def test_many_partitions_are_not_merged_into_large_tasks(spark, tables_dir, tmp_path, query):
@@ -141,3 +144,12 @@ def test_games_are_numbered_without_sorting_the_text_of_event_types(spark, table
     events.write.parquet(GAME_EVENTS.path(tmp_path))
     tasks = shuffling_of(spark, tmp_path / "log", lambda: records(game_numbers(spark, tmp_path)))
     assert 0 < sum(task.bytes_written for task in tasks) < 48 * N_ROWS
+
+
+def test_repeated_movements_are_counted_without_a_hash_table(spark, tmp_path):
+    shipment = {"l_partkey": 1, "l_orderkey": 1, "l_shipdate": datetime(2025, 3, 3)}
+    returned = shipment | {"l_orderkey": 2, "l_quantity": 70.0, "l_returnflag": "R"}
+    movements = 4 * [shipment | {"l_quantity": 30.0}] + 3 * [returned]
+    balances = stock_balance(spark, write_tables(tmp_path, {LINEITEM: movements}))
+    assert "HashAggregate" not in plan_of(balances)
+    assert balances.collect() == [(1, 150, 5, 2)]
