@@ -26,7 +26,8 @@ class _SessionJob(EventTimeJob):
     def until_sentinel(self, lines: DataFrame, inclusive: bool) -> DataFrame:
         """Each session's lines before its first sentinel, or through it."""
         lines, shards = lines.drop(self.arrival), shards_of("session_id", self.layout["busy"])
-        return stream_take_until(lines, self.keys, LINE_ORDER, is_sentinel(), inclusive, shards)
+        stop, keep = is_sentinel(), ["line_id", "line_text"]
+        return stream_take_until(lines, self.keys, LINE_ORDER, stop, inclusive, shards, keep)
 
 
 class LiveTakeUntil(_SessionJob):

@@ -47,11 +47,13 @@ def stream_take_until(
     stop: Column,
     inclusive: bool = False,
     shards: Column | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Pass each key's rows before its first stop, or through it, and close the key for good.
 
     The observed metrics ``cut`` count them as ``n_passed`` and ``n_cut``. A key with several
-    ``shards`` is spread over as many tasks, which share only its stops; see `busy_keys`.
+    ``shards`` is spread over as many tasks, which share only its stops; see `busy_keys`. Rows
+    pass faster if ``keep`` names the columns that are wanted beside the keys.
     """
 
     def advance(state: State, rows: Rows, now: int) -> Rows:
@@ -60,7 +62,7 @@ def stream_take_until(
     rule = Rule({"stop": flag(stop)}, steps.CUT, ["_taken"], advance, changes=stop)
     taken = F.col("_taken") > 0
     counts = F.count_if(taken).alias("n_passed"), F.count_if(~taken).alias("n_cut")
-    marked = answer_rows(stream, keys, order, rule, shards)
+    marked = answer_rows(stream, keys, order, rule, shards, keep)
     return marked.observe("cut", *counts).where(taken).drop("_taken")
 
 
