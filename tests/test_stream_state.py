@@ -127,6 +127,7 @@ def test_a_sorted_backlog_holds_no_password(spark, logs_dir, tmp_path):
     [
         (LiveScores, {"event_id", "event_type"}),
         (LiveEcho, {"line_id", "line_text"}),
+        (LiveTakeUntil, {"line_id", "line_text"}),
     ],
 )
 def test_only_what_the_results_need_passes_through_python(
