@@ -34,6 +34,11 @@ def unsorted_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
 
 
+def is_elastic(spark: SparkSession) -> bool:
+    """Whether executors come and go with the load, so that the present cores say little."""
+    return spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+
+
 def buckets(spark: SparkSession) -> int:
     """The number of hash buckets with which a stored table is created."""
     return int(spark.conf.get(BUCKETS, str(shuffle_partitions(spark))))

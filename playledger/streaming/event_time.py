@@ -9,6 +9,7 @@ import json
 import math
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 from typing import Any, Self
@@ -39,6 +40,7 @@ PATIENCE = timedelta(minutes=1)
 
 _END_OF_TIME = 2**60
 _GROUPS_PER_PARTITION = 32
+_PARTITIONS_PER_CORE = 4
 _FILES_PER_TASK = 2
 
 
@@ -58,6 +60,10 @@ class EventTimeJob(LiveJob):
     micro-batches, so that its busiest key, or shard of one, fits a task. That size is measured
     anew at every start. If it begins with a backfill of large logs whose files are out of order or
     too large for a micro-batch, it reads them through a `SortedBacklog` in its output folder.
+
+    Each micro-batch pays for every partition and group of the state, yet holds only what the cores
+    can take at once. If such a job begins with complete logs, its state is therefore spread to suit
+    the cores. One that goes on, or whose cluster grows on demand, uses all shuffle partitions.
     """
 
     output: str
@@ -153,6 +159,10 @@ class EventTimeJob(LiveJob):
         """The distinct rows that were set aside, with the ``reason``."""
         return self.store.appended("late", self.store.latest().read_note()["late"]).distinct()
 
+    def launch(self, writer: DataStreamWriter, **trigger: object) -> StreamingQuery:
+        with self._in_state_partitions():
+            return super().launch(writer, **trigger)
+
     def start(self, *paths: str, **trigger: object) -> StreamingQuery:
         if self.backlog.exists():
             raise ValueError("a backfill of unordered logs goes on with finish() or catch_up()")
@@ -174,7 +184,7 @@ class EventTimeJob(LiveJob):
 
     def finish(self, *paths: str) -> Self:
         """Process the last files, in any order, and then let time run to its `end`."""
-        self._prepare(paths)
+        self._prepare(paths, complete=True)
         if self.backlog.exists() or self._needs_sorting(paths):
             paths = self._sorted(paths)
         # The last tick may share a micro-batch with the last files, but must not overtake them.
@@ -212,25 +222,43 @@ class EventTimeJob(LiveJob):
     def _logs(self, paths: Sequence[str]) -> list[DataFrame]:
         return [table.read(self.spark, at) for table, at in self._tables(paths)]
 
-    def _prepare(self, paths: Sequence[str]) -> None:
+    def _prepare(self, paths: Sequence[str], complete: bool = False) -> None:
         """Take on the layout of the checkpoint, and size the micro-batches of this start."""
         kept = Store(self.spark, self.path("layout"))
-        if not kept.n_versions():
-            usual = _GROUPS_PER_PARTITION * settings.shuffle_partitions(self.spark)
-            n_groups = settings.state_groups(self.spark, usual)
-            with kept.publish() as version:
-                version.write_note(state_groups=n_groups, **self.choose_layout(*self._logs(paths)))
-        self.layout = kept.latest().read_note()
+        chosen = kept.newest()
+        self.layout = chosen.read_note() if chosen else self.choose_layout(*self._logs(paths))
         self._size_batches(paths)
+        if not chosen:
+            # This comes last, as a session that has not yet run a task may not know its cores.
+            with kept.publish() as version:
+                version.write_note(**self._state_spread(complete), **self.layout)
+            self.layout = kept.latest().read_note()
+
+    def _state_spread(self, complete: bool) -> dict[str, int]:
+        """The groups of a new state, and its partitions if they are fewer than the session's."""
+        width, spread = settings.shuffle_partitions(self.spark), {}
+        if complete and self.followed_key is not None and not settings.is_elastic(self.spark):
+            n_cores = self.spark.sparkContext.defaultParallelism
+            if width > _PARTITIONS_PER_CORE * n_cores:
+                spread["state_partitions"] = _PARTITIONS_PER_CORE * n_cores
+            width = min(width, n_cores)
+        n_groups = settings.state_groups(self.spark, _GROUPS_PER_PARTITION * width)
+        return {"state_groups": n_groups, **spread}
+
+    def _in_state_partitions(self) -> AbstractContextManager[None]:
+        n_partitions = self.layout.get("state_partitions")
+        fewer = {"spark.sql.shuffle.partitions": n_partitions} if n_partitions else {}
+        return settings.overridden(self.spark, fewer)
 
     def _size_batches(self, paths: Sequence[str]) -> None:
         self.batch_bytes = settings.trigger_bytes(self.spark)
         if self.followed_key is not None:
             key, busy = self.followed_key, self.layout.get("busy", ())
-            self.batch_bytes = min(
-                bearable_bytes(log, filesystem.total_bytes(self.spark, path), key, busy)
-                for log, path in zip(self._logs(paths), paths)
-            )
+            with self._in_state_partitions():
+                self.batch_bytes = min(
+                    bearable_bytes(log, filesystem.total_bytes(self.spark, path), key, busy)
+                    for log, path in zip(self._logs(paths), paths)
+                )
 
     def _needs_sorting(self, paths: Sequence[str]) -> bool:
         """Whether a first run could not read these logs a bounded stretch of time at a time."""

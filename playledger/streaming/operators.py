@@ -16,7 +16,7 @@ from playledger.functions.clock import MICROSECOND
 from playledger.functions.tiers import Scheme, non_negative
 from playledger.streaming import steps
 from playledger.streaming.arrivals import EVENT_TIME, EventTime
-from playledger.streaming.ordered import ROW, TIME, Rows, Rule, State, flag, in_order
+from playledger.streaming.ordered import OWNER, ROW, TIME, Rows, Rule, State, flag, in_order
 
 SLICE_LENGTH = timedelta(seconds=10)
 
@@ -57,9 +57,10 @@ def stream_take_until(
     """
 
     def advance(state: State, rows: Rows, now: int) -> Rows:
-        return {ROW: rows[ROW], "_taken": steps.cut(state, rows["stop"], inclusive).astype(int)}
+        is_taken = steps.cut_together(state, rows[OWNER], rows["stop"], inclusive)
+        return {ROW: rows[ROW], "_taken": is_taken.astype(int)}
 
-    rule = Rule({"stop": flag(stop)}, steps.CUT, ["_taken"], advance, changes=stop)
+    rule = Rule({"stop": flag(stop)}, steps.CUT, ["_taken"], advance, changes=stop, together=True)
     taken = F.col("_taken") > 0
     counts = F.count_if(taken).alias("n_passed"), F.count_if(~taken).alias("n_cut")
     marked = answer_rows(stream, keys, order, rule, shards, keep)

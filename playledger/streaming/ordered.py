@@ -31,7 +31,7 @@ from playledger.streaming.shards import N_SHARDS, SHARD, dealt_with_copies, deal
 Rows = dict[str, np.ndarray]
 State = dict[str, Any]
 
-TIME, ROW = "time", "row"
+TIME, ROW, OWNER = "time", "row", "owner"
 
 _KEY, _GROUP, _CHANGES, _DUE, _N_COPIES = "_key", "_group", "_changes", "_due", "_n_copies"
 
@@ -64,6 +64,10 @@ class Rule:
 
     Either of two promises lets a key be split: ``changes`` holds for all rows that can change the
     state, or consecutive rows leave the same state as one row with the ``sums`` of those inputs.
+
+    A rule that answers every row and is never due can take many keys ``together``. Each field of
+    ``state`` is then an array with a value per key, and the rows come key by key, with their key's
+    place in those arrays as `OWNER`.
     """
 
     inputs: Mapping[str, Column]
@@ -73,6 +77,7 @@ class Rule:
     due: Callable[[State], int | None] = _never
     changes: Column | None = None
     sums: Sequence[str] = ()
+    together: bool = False
 
 
 def flag(condition: Column) -> Column:
@@ -110,8 +115,10 @@ def _unpacked(packed: bytes) -> pa.Table:
     return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
-def _by_key(rows: pa.Table, order: Sequence[str], distinct: bool) -> tuple[Rows, dict[str, slice]]:
-    """The rows sorted by key and ``order``, and where each key's rows lie."""
+def _by_key(
+    rows: pa.Table, order: Sequence[str], distinct: bool
+) -> tuple[Rows, pa.Array, np.ndarray]:
+    """The rows sorted by key and ``order``, their keys, and each row's place among those."""
     keys = pc.unique(rows[_KEY])
     owners = pc.index_in(rows[_KEY], keys).to_numpy()
     columns = {name: rows[name].to_numpy() for name in rows.column_names if name != _KEY}
@@ -123,9 +130,7 @@ def _by_key(rows: pa.Table, order: Sequence[str], distinct: bool) -> tuple[Rows,
             is_nan = pd.isna(place)
             is_copy &= (place[1:] == place[:-1]) | (is_nan[1:] & is_nan[:-1])
         ranked = ranked[np.append(True, ~is_copy)]
-    bounds = np.searchsorted(owners[ranked], np.arange(len(keys) + 1)).tolist()
-    spans = dict(zip(keys.to_pylist(), map(slice, bounds, bounds[1:])))
-    return {name: column[ranked] for name, column in columns.items()}, spans
+    return {name: column[ranked] for name, column in columns.items()}, keys, owners[ranked]
 
 
 def _reordering(
@@ -142,11 +147,13 @@ def _reordering(
     of_keys = pa.schema({_KEY: pa.large_string(), _DUE: pa.int64(), **fields})
     blank = dict.fromkeys({ROW} & set(buffered.names)) | dict.fromkeys(rule.outputs, 0)
 
-    def advanced(
-        known: pa.Table, rows: Rows, spans: Mapping[str, slice], now: int
-    ) -> tuple[pa.Table, dict[str, Rows]]:
-        """Run the keys that have rows or are due. Returns all states, and the results by key."""
-        has_rows = pc.is_in(known[_KEY], pa.array(list(spans), pa.large_string()))
+    def one_by_one(
+        known: pa.Table, rows: Rows, keys: pa.Array, owners: np.ndarray, now: int
+    ) -> tuple[pa.Table, Rows]:
+        """Run the keys that have rows or are due. Returns all states, and any results."""
+        bounds = np.searchsorted(owners, np.arange(len(keys) + 1)).tolist()
+        spans = dict(zip(keys.to_pylist(), map(slice, bounds, bounds[1:])))
+        has_rows = pc.is_in(known[_KEY], keys)
         is_woken = pc.or_(has_rows, pc.less_equal(known[_DUE], now).fill_null(False))
         woken = {entry[_KEY]: entry for entry in known.filter(is_woken).to_pylist()}
         changed, results = [], {}
@@ -159,14 +166,36 @@ def _reordering(
             if (timer := due(values)) is not None or values != opening:
                 changed.append({_KEY: key, _DUE: timer, **values})
         asleep = known.filter(pc.invert(is_woken))
-        return pa.concat_tables([asleep, pa.Table.from_pylist(changed, of_keys)]), results
+        return pa.concat_tables([asleep, pa.Table.from_pylist(changed, of_keys)]), joined(results)
 
-    def as_frames(results: Mapping[str, Rows]) -> Iterator[pd.DataFrame]:
+    def joined(results: Mapping[str, Rows]) -> Rows:
+        if not results:
+            return {}
         sizes = [max(map(len, found.values())) for found in results.values()]
         columns = {name: np.concatenate([r[name] for r in results.values()]) for name in blank}
-        columns[_KEY] = np.repeat(np.array(list(results), object), sizes)
-        for first in range(0, sum(sizes), _RESULTS_AT_ONCE):
-            some = {name: column[first:][:_RESULTS_AT_ONCE] for name, column in columns.items()}
+        return {**columns, _KEY: np.repeat(np.array(list(results), object), sizes)}
+
+    def together(
+        known: pa.Table, rows: Rows, keys: pa.Array, owners: np.ndarray, now: int
+    ) -> tuple[pa.Table, Rows]:
+        """Run all keys that have rows in one step. Returns all states, and any results."""
+        if not len(keys):
+            return known, {}
+        has_rows = pc.is_in(known[_KEY], keys)
+        woken, asleep = known.filter(has_rows), known.filter(pc.invert(has_rows))
+        entries = woken.take(pc.index_in(keys, woken[_KEY].combine_chunks()))
+        state = {name: np.array(entries[name].fill_null(first)) for name, first in opening.items()}
+        found = advance(state, {**rows, OWNER: owners}, now)
+        states = pa.table({_KEY: keys, _DUE: pa.nulls(len(keys)), **state}, schema=of_keys)
+        changed = states.filter(np.any([state[n] != first for n, first in opening.items()], axis=0))
+        results = {**found, _KEY: keys.to_numpy(zero_copy_only=False)[owners]}
+        return pa.concat_tables([asleep, changed]), results
+
+    advanced = together if rule.together else one_by_one
+
+    def as_frames(results: Rows) -> Iterator[pd.DataFrame]:
+        for first in range(0, len(results[_KEY]), _RESULTS_AT_ONCE):
+            some = {name: column[first:][:_RESULTS_AT_ONCE] for name, column in results.items()}
             yield pd.DataFrame({**some, _N_COPIES: 0})
 
     def handle(
@@ -186,8 +215,8 @@ def _reordering(
         is_ready = pc.less_equal(held[TIME], now)
         ready, waiting = held.filter(is_ready), held.filter(pc.invert(is_ready))
 
-        rows, spans = _by_key(ready, order, distinct)
-        known, results = advanced(known, rows, spans, now)
+        rows, keys, owners = _by_key(ready, order, distinct)
+        known, results = advanced(known, rows, keys, owners, now)
         stored.update((_packed(known), _packed(waiting)))
         if wanted := {pc.min(known[_DUE]).as_py(), pc.min(waiting[TIME]).as_py()} - {None}:
             # A timeout fires once the watermark, in milliseconds, is beyond it.

@@ -30,6 +30,15 @@ def cut(state: State, stop: np.ndarray, inclusive: bool) -> np.ndarray:
     return running(state, "closed", stop) == inclusive * stop
 
 
+def cut_together(state: State, owner: np.ndarray, stop: np.ndarray, inclusive: bool) -> np.ndarray:
+    """`cut` for a `Rule` that takes many keys together."""
+    closed = state["closed"]
+    n_stops = np.bincount(owner[stop > 0], minlength=len(closed))
+    of_earlier_keys = n_stops.cumsum() - n_stops
+    state["closed"] = closed + n_stops
+    return stop.cumsum() + (closed - of_earlier_keys)[owner] == inclusive * stop
+
+
 def accrue(
     state: State, units: np.ndarray, stop: np.ndarray, reset: np.ndarray, scheme: Scheme
 ) -> Rows:

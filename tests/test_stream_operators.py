@@ -294,6 +294,18 @@ def test_steps_do_not_depend_on_where_batches_end(batches):
     assert run(batches) == run([events]) == run([[event] for event in events])
 
 
+@given(st.lists(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 1)))), st.booleans())
+def test_keys_are_cut_together_as_each_is_alone(batches, inclusive):
+    alone, together = [dict(steps.CUT) for _ in range(4)], {"closed": np.zeros(4, np.int64)}
+    for batch in batches:
+        owner, stop = np.array(sorted(batch, key=lambda row: row[0]), np.int64).reshape(-1, 2).T
+        taken = steps.cut_together(together, owner, stop, inclusive)
+        for key, state in enumerate(alone):
+            is_own = owner == key
+            assert list(taken[is_own]) == list(steps.cut(state, stop[is_own], inclusive))
+            assert together["closed"][key] == state["closed"]
+
+
 def test_only_true_copies_are_dropped_where_ties_sort_alike(finished):
     def passed(rows):
         exact = "CAST(if(signal = 'exact', amount, 0) AS decimal(19, 0)) AS exact"

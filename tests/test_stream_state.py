@@ -1,5 +1,6 @@
 """A live job's state and micro-batches stay small as its logs grow, with the same results."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from playledger.streaming import operators
 from playledger.streaming.allocation import LiveAllocation
 from playledger.streaming.console import LiveEcho, LiveTakeUntil
 from playledger.streaming.games import LiveGravity, LiveIdleTimeouts, LiveScores
+from playledger.streaming.job import CHECKPOINT
 from playledger.streaming.ordered import in_order
 from playledger.streaming.passwords import LivePasswordSetup
 from tests.support.compare import assert_rows
@@ -144,3 +146,43 @@ def test_only_what_the_results_need_passes_through_python(
     job.backfill(*(table.path(logs_dir) for table in job.inputs))
     assert carried == wanted
     assert_rows(job.results(), expected(job_type, logs_dir))
+
+
+def test_the_cut_takes_no_python_step_per_session(spark, logs_dir, tmp_path, monkeypatch):
+    n_steps = spark.sparkContext.accumulator(0)
+
+    def counting(stream, keys, ties, rule, *others, **options):
+        advance = rule.advance
+
+        def counted(*arguments):
+            n_steps.add(1)
+            return advance(*arguments)
+
+        return in_order(stream, keys, ties, replace(rule, advance=counted), *others, **options)
+
+    monkeypatch.setattr(operators, "in_order", counting)
+    job = LiveTakeUntil(spark, str(tmp_path)).backfill(tables.CONSOLE_LINES.path(logs_dir))
+    assert 0 < n_steps.value < N_KEYS / 5
+    assert_rows(job.results(), expected(LiveTakeUntil, logs_dir))
+
+
+def test_the_state_of_a_backfill_does_not_widen_with_the_shuffle(spark, logs_dir, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    with settings.overridden(spark, {"spark.sql.shuffle.partitions": 6 * n_cores}):
+        job = LiveTakeUntil(spark, str(tmp_path)).backfill(tables.CONSOLE_LINES.path(logs_dir))
+        assert settings.shuffle_partitions(spark) == 6 * n_cores
+    assert len(list(Path(job.path(CHECKPOINT)).glob("state/0/[0-9]*"))) == 4 * n_cores
+    assert job.layout["state_groups"] == 32 * n_cores
+    assert_rows(job.results(), expected(LiveTakeUntil, logs_dir))
+
+
+@pytest.mark.parametrize(("begin", "is_elastic"), [("catch_up", False), ("backfill", True)])
+def test_a_job_that_may_get_more_cores_uses_all_partitions(
+    spark, logs_dir, tmp_path, monkeypatch, begin, is_elastic
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(settings, "is_elastic", lambda _: is_elastic)
+    job = LiveTakeUntil(spark, str(tmp_path))
+    with settings.overridden(spark, {"spark.sql.shuffle.partitions": 5}):
+        getattr(job, begin)(tables.CONSOLE_LINES.path(logs_dir))
+    assert len(list(Path(job.path(CHECKPOINT)).glob("state/0/[0-9]*"))) == 5
